@@ -1,17 +1,26 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+import sys
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from threadmill.queries import all_queries
 from threadmill.schemas import TABLES
 
+QUERIES = all_queries()
+STATED_IN_SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in the folder."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     database.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
@@ -20,6 +29,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows that DuckDB gives for the tables in the folder."""
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def _sort_key(value):
     if isinstance(value, float):
         return f"{value + 0.0:.5f}"

@@ -22,11 +22,17 @@ def constant_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schem
 def constant_lookup(entries: Mapping[str, Any], value_type: str) -> Callable[[Column], Column]:
     """A function from a string column to its value in ``entries``, null if it has none.
 
-    Unlike a join it can be applied to the elements of an array without exploding it. Spark searches
-    a map from end to end, so the entries are spread over an array of tiny maps picked by hash.
+    Unlike a join it can be applied to the elements of an array without exploding it. The entries sit in
+    an array of short lists picked by hash. A map constant would be searched from end to end, and two
+    copies of one never compare equal, which stops Spark from reusing a shuffle that depends on it.
     """
-    buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) + 1)]
+    buckets: list[list[dict[str, Any]]] = [[] for _ in range(2 * len(entries) + 1)]
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    table = constant_array([bucket or None for bucket in buckets], f"map<string, {value_type}>")
-    return lambda key: F.get(table, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+        buckets[zlib.crc32(key.encode()) % len(buckets)].append({"key": key, "value": value})
+    table = constant_array([bucket or None for bucket in buckets], f"array<struct<key: string, value: {value_type}>>")
+
+    def look_up(key: Column) -> Column:
+        bucket = F.get(table, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))
+        return F.get(F.filter(bucket, lambda entry: entry.key == key), 0).value
+
+    return look_up

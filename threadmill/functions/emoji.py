@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.binding import let
 from threadmill.functions.constants import constant_lookup
 from threadmill.limits import small_rows
 
@@ -21,21 +21,34 @@ def _escaped(text: str) -> str:
     return "".join(f"\\x{{{ord(character):x}}}" for character in text)
 
 
-def _longest_match_pattern(sequences: Iterable[str]) -> str:
-    """A Java regular expression for the longest of ``sequences`` that starts at a place."""
-    endings: dict[str, list[str]] = {}
-    for sequence in sorted(sequences, key=lambda sequence: (sequence[0], -len(sequence), sequence)):
-        endings.setdefault(sequence[0], []).append(_escaped(sequence[1:]))
+def _ranges(characters: Iterable[str], run: Callable[[int, str], object]) -> list[str]:
+    """Character ranges for a regular expression: one for each stretch with the same ``run`` value."""
+    stretches = (list(same) for _, same in groupby(enumerate(sorted(characters)), lambda pair: run(*pair)))
+    return [f"{_escaped(stretch[0][1])}-{_escaped(stretch[-1][1])}" for stretch in stretches]
+
+
+def _piece_pattern(sequences: Iterable[str]) -> str:
+    """A Java regular expression that cuts a text into the longest listed sequences and the rest.
+
+    Ordinary text is passed over in runs, by a few coarse ranges. First characters that allow the same
+    endings share one alternative, which keeps the alternatives few.
+    """
+    endings = defaultdict(list)
+    for sequence in sorted(sequences, key=lambda sequence: (-len(sequence), sequence)):
+        endings[sequence[0]].append(_escaped(sequence[1:]))
     if not endings:
-        return "(?!)"
-    # A few coarse ranges rule out ordinary characters before any alternative is tried.
-    blocks = [list(starts) for _, starts in groupby(endings, key=lambda start: len(start.encode()))]
-    ranges = "".join(f"{_escaped(block[0])}-{_escaped(block[-1])}" for block in blocks)
-    alternatives = "|".join(
-        _escaped(start) + (f"(?:{'|'.join(rests)})" if len(rests) > 1 else rests[0])
-        for start, rests in endings.items()
-    )
-    return f"(?=[{ranges}])(?:{alternatives})"
+        return "(?s).+"
+    starts = defaultdict(list)
+    for start, rests in endings.items():
+        starts["|".join(rests)].append(start)
+
+    narrow = _escaped("".join(start for start in endings if start.isascii()))
+    wide = _ranges((start for start in endings if not start.isascii()), lambda _, start: len(start.encode()))
+    alternatives = [f"[^{narrow}{''.join(wide)}]++"]
+    for rests, characters in starts.items():
+        neighbours = _ranges(characters, lambda place, start: ord(start) - place)
+        alternatives.append(f"[{''.join(neighbours)}](?:{rests})")
+    return "(?s)" + "|".join([*alternatives, "."])
 
 
 class EmojiNames:
@@ -47,7 +60,7 @@ class EmojiNames:
 
     def __init__(self, names: Mapping[str, str]):
         self._names = {emoji: name for emoji, name in names.items() if emoji}
-        self._pattern = _longest_match_pattern(self._names)
+        self._pattern = _piece_pattern(self._names)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> EmojiNames:
@@ -55,26 +68,24 @@ class EmojiNames:
         return cls(dict(small_rows(table.select("emoji", "name"), MAX_EMOJI, "emoji names")))
 
     @cached_property
-    def _lookup(self):
+    def _lookup(self) -> Callable[[Column], Column]:
         return constant_lookup(self._names, "string")
 
+    def _pieces(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+
     def name(self, emoji: Column) -> Column:
         """The name of one emoji, null if it is not listed."""
         return self._lookup(emoji)
 
     def find(self, text: Column) -> Column:
         """The listed emoji in the text, in order, repeats included."""
-        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+        return F.filter(self._pieces(text), lambda piece: self.name(piece).isNotNull())
 
     def replace(self, text: Column) -> Column:
         """The text with each listed emoji written as ``:name:``."""
-        between = F.regexp_extract_all(text, F.lit(f"(?s)(.*?)(?:{self._pattern}|\\z)"), 1)
-
-        def followed_by_name(piece: Column, emoji: Column) -> Column:
-            return F.concat_ws("", piece, F.concat(F.lit(":"), self.name(emoji), F.lit(":")))
 
-        def rebuilt(found: Column) -> Column:
-            named = F.array_join(F.zip_with(between, found, followed_by_name), "")
-            return F.when(F.size(found) > 0, named).otherwise(text)
+        def written(piece: Column) -> Column:
+            return F.coalesce(F.concat(F.lit(":"), self.name(piece), F.lit(":")), piece)
 
-        return let(self.find(text), rebuilt)
+        return F.array_join(F.transform(self._pieces(text), written), "")

@@ -7,6 +7,7 @@ assigned to the task, or the machine's first one, and otherwise the CPU.
 """
 
 import json
+import os
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -41,6 +42,8 @@ def _onnx_network(folder: Path, budget: int) -> Network:
     import onnxruntime
     from tokenizers import Tokenizer
 
+    # Spark already runs one worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
     tokenizer.enable_truncation(budget)
     tokenizer.enable_padding(pad_id=_config(folder).get("pad_token_id") or 0)
@@ -56,7 +59,7 @@ def _onnx_network(folder: Path, budget: int) -> Network:
     wanted = {entry.name: encoding_fields[entry.name] for entry in session.get_inputs()}
 
     def run(inputs: list) -> np.ndarray:
-        encodings = tokenizer.encode_batch_fast(inputs)
+        encodings = tokenizer.encode_batch(inputs)
         feed = {
             name: np.array([getattr(encoding, field) for encoding in encodings], dtype=np.int64)
             for name, field in wanted.items()

@@ -8,7 +8,7 @@ leading principal components of that matrix, rotated until each rests on few wor
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmill.functions.constants import constant_table
@@ -39,21 +39,29 @@ def _varimax(axes: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.
     return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
 
 
-def _loadings(word_sets: DataFrame, vocabulary: list[str], texts: int, max_subjects: int) -> np.ndarray:
-    """One row of word loadings per subject, the strongest subject first."""
-    if len(vocabulary) < 2:
-        return np.empty((0, len(vocabulary)))
+def _correlations(word_sets: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How the words go together across texts, with long texts scaled down to the weight of short ones."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(word_sets))
     # Every partition yields one partial matrix, so there should be no more of them than cores.
     vectors = vectors.coalesce(word_sets.sparkSession.sparkContext.defaultParallelism)
-    correlations = np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
+    return np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
 
+
+def _loadings(word_sets: DataFrame, common: list[Row], texts: int, max_subjects: int) -> np.ndarray:
+    """One row of loadings of the ``common`` words per subject, the strongest subject first."""
+    nothing = np.empty((0, len(common)))
+    if len(common) < 2:
+        return nothing
+    correlations = _correlations(word_sets, [row.word for row in common])
     strengths, axes = np.linalg.eigh(correlations)
     # Unrelated words reach this strength by chance (Marchenko and Pastur, 1967).
-    chance = (1 + np.sqrt(len(vocabulary) / texts)) ** 2
-    leading = axes[:, strengths > chance][:, -max_subjects:]
-    subjects = _varimax(leading).T
+    leading = axes[:, strengths > (1 + np.sqrt(len(common) / texts)) ** 2][:, ::-1]
+    if not leading.size:
+        return nothing
+    # Correlations show only how k subjects differ, in k - 1 axes. The average text supplies the last one.
+    average = np.sqrt([row.n for row in common])
+    subjects = _varimax(np.linalg.qr(np.column_stack([leading[:, : max_subjects - 1], average]))[0]).T
     return subjects[np.argsort(-((subjects @ correlations) * subjects).sum(axis=1), kind="stable")]
 
 
@@ -70,7 +78,7 @@ def find_subjects(word_sets: DataFrame, max_subjects: int = 48, vocabulary_size:
         .take(vocabulary_size)
     )
     classes, weights = [], []
-    for position, loadings in enumerate(_loadings(word_sets, [row.word for row in common], texts, max_subjects)):
+    for position, loadings in enumerate(_loadings(word_sets, common, texts, max_subjects)):
         ranked = np.argsort(-loadings, kind="stable")
         members = [index for index in ranked if loadings[index] >= MIN_RELATIVE_LOADING * loadings.max()]
         label = " ".join(common[index].word for index in members[:KEYWORDS])

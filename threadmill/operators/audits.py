@@ -9,7 +9,7 @@ from threadmill.operators.pages import (
     THREADS,
     as_requests,
     mark_chain,
-    parse_pages,
+    parse_outcomes,
     parse_search_pages,
     parse_thread_pages,
 )
@@ -23,7 +23,7 @@ REQUEST_KEY = ["source", "request_key"]
 def all_requests(search_pages: DataFrame, thread_pages: DataFrame) -> DataFrame:
     """The recorded rows of both feeds with the ``reason`` of those that failed. Works on streams too."""
     pages = as_requests(search_pages, SEARCH).unionByName(as_requests(thread_pages, THREADS))
-    return parse_pages(pages).select(*REQUEST_KEY, "page_no", "fetch_id", "fetched_at", "reason")
+    return parse_outcomes(pages).select(*REQUEST_KEY, "page_no", "fetch_id", "fetched_at", "reason")
 
 
 def fetch_errors(search_pages: DataFrame, thread_pages: DataFrame) -> DataFrame:

@@ -53,18 +53,27 @@ _THREAD_ITEM = """struct<
             publishedAt: string, likeCount: bigint>>>>"""
 
 
-def parse_pages(pages: DataFrame, item_type: str = _ANY_ITEM) -> DataFrame:
-    """Replace ``body`` and ``error`` by ``items``, ``next_token`` and ``reason`` (null on a good page)."""
-    content = F.when(F.isnull("error"), parse_whole("body", f"struct<items: array<{item_type}>, nextPageToken: string>"))
+def _with_content(pages: DataFrame, body_type: str) -> DataFrame:
+    content = F.when(F.isnull("error"), parse_whole("body", body_type))
     failure = f"coalesce(get(error.details, 0).reason, error.message, '{BAD_BODY}')"
     return with_costly_column(pages, "content", content).selectExpr(
-        "* except (body, error, content)",
-        "coalesce(content.items, array()) as items",
+        "* except (body, error)",
         "nullif(content.nextPageToken, '') as next_token",
         f"if(content is null, {failure}, null) as reason",
     )
 
 
+def parse_outcomes(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` and ``error`` by ``next_token`` and by ``reason``, which is null on a good page."""
+    return _with_content(pages, "struct<nextPageToken: string>").drop("content")
+
+
+def parse_pages(pages: DataFrame, item_type: str = _ANY_ITEM) -> DataFrame:
+    """Like :func:`parse_outcomes`, and add the ``items``. A failed page has none."""
+    parsed = _with_content(pages, f"struct<items: array<{item_type}>, nextPageToken: string>")
+    return parsed.selectExpr("* except (content)", "coalesce(content.items, array()) as items")
+
+
 def _entries(fields: Callable[[Column], Mapping[str, Column]], required: Callable[[Column], Column]) -> Column:
     """``item_no`` and ``fields`` of the items that have their ``required`` value."""
 

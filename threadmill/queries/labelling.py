@@ -133,13 +133,15 @@ def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.truncation_report(_texts(data), data.labeller())
 
 
-TRUNCATION_REPORT_SQL = f"""WITH {_SCORED_STORE}, {scores_of("uncut", budgets=False)}
-SELECT task, budget, count(*) AS texts, count(*) FILTER (len(tokens) > budget) AS truncated,
-       sum(greatest(len(tokens) - budget, 0))::BIGINT AS tokens_dropped,
-       count(*) FILTER (cut.label <> uncut.label) AS labels_changed
-FROM stored_comments JOIN named USING (comment)
-JOIN (SELECT *, if(task = 'theme', 127, 512) AS budget FROM scores) cut USING (comment) JOIN uncut USING (comment, task)
-WHERE cut.place = 1 AND uncut.place = 1 GROUP BY task, budget"""
+TRUNCATION_REPORT_SQL = f"""WITH {_SCORED_STORE}, {scores_of("uncut", budgets=False)},
+compared AS (
+    SELECT task, len(tokens) AS length, scores.label <> uncut.label AS changed
+    FROM stored_comments JOIN named USING (comment) JOIN scores USING (comment) JOIN uncut USING (comment, task)
+    WHERE scores.place = 1 AND uncut.place = 1)
+SELECT task, budget, count(length) AS texts, count(*) FILTER (length > budget) AS truncated,
+       sum(greatest(length - budget, 0))::BIGINT AS tokens_dropped, count(*) FILTER (changed) AS labels_changed
+FROM (VALUES ('sentiment', 512), ('emotion', 512), ('intention', 512), ('theme', 127)) budgets(task, budget)
+LEFT JOIN compared USING (task) GROUP BY task, budget"""
 
 
 def emoji_label_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.pages import Feed, follow_chain, parse_pages
+from threadmill.operators.pages import Feed, follow_chain, parse_outcomes
 from threadmill.operators.scaling import join_lookup
 from threadmill.operators.versions import drop_copies
 from threadmill.sources.folders import staged
@@ -39,7 +39,7 @@ class RecordedService:
     @cached_property
     def _answers(self) -> DataFrame:
         """The raw pages of all chains, sorted so that a request for later pages skips the early ones."""
-        links = parse_pages(self._pages).select(self.feed.key, "page_no", "fetch_id", "fetched_at", "next_token")
+        links = parse_outcomes(self._pages).select(self.feed.key, "page_no", "fetch_id", "fetched_at", "next_token")
         reachable = follow_chain(links, self.feed).select("fetch_id")
         answers = drop_copies(self._pages, "fetch_id").join(reachable, "fetch_id")
         return staged(answers.sortWithinPartitions("page_no"))

@@ -4,6 +4,7 @@ Every table write carries its batch's number. A batch that Spark plays again aft
 finds its finished writes and repeats only the others.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def start(
     """Handle a batch ``every`` so often, such as ``"1 minute"``; without it, catch up and end."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-    with _state_defaults(rows.sparkSession):
+    with _starting, _state_defaults(rows.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")
 
 
