@@ -10,6 +10,9 @@ from types import SimpleNamespace
 import numpy as np
 import onnxruntime
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.builders import rows_of
@@ -18,6 +21,7 @@ from threadmill.models import pretrained, weights
 from threadmill.models.batch import BatchModel, entailment_model, in_batches, predict_in_batches
 from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
+from threadmill.models.mllib import FittedModel
 from threadmill.operators.collection import thread_languages
 from threadmill.schemas import LABEL_TASKS
 from threadmill.sources.dataset import Dataset
@@ -91,6 +95,14 @@ def test_zero_shot_themes_compare_entailment_within_each_pair(make):
     assert rows_of(labeller.label(make.comments(("a", "x"), ("b", ""))), "theme") == ["Music", "Music"]
 
 
+def test_a_fitted_mllib_classifier_can_label(make):
+    examples = make.columns(tokens=[["joy"], ["tears"]], label=[1.0, 0.0])
+    fitted = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="features"), NaiveBayes()]).fit(examples)
+    labeller = Labeller(make.labeller().emoji, {"emotion": FittedModel(["sadness", "joy"], fitted)})
+    labelled = labeller.label(make.comments(("a", "😂"), ("b", "Tears")))
+    assert rows_of(labelled, "comment_id", "emotion") == [("a", "joy"), ("b", "sadness")]
+
+
 @pytest.fixture
 def model_folder(tmp_path):
     (tmp_path / "config.json").write_text(json.dumps({"id2label": {"1": "yes", "0": "no"}, "pad_token_id": 3}))

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -25,6 +26,14 @@ def test_a_table_is_its_last_full_write_and_the_later_parts(spark, tmp_path):
     assert rows_of(table.read(before=1)) == [0, 1, 2, 3, 4]
 
 
+def test_only_a_runs_own_old_versions_are_removed(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(1))
+    table = Table(spark, str(tmp_path))
+    for size in range(4):
+        table.replace(spark.range(size))
+    assert [write.number for write in table.writes()] == [0, 3, 4]
+
+
 def test_a_numbered_write_happens_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert [table.append(spark.range(2), 7), table.append(spark.range(2), 7)] == [2, 0]
@@ -62,7 +71,10 @@ def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, make
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in folders.staged(spark.range(3)).inputFiles())
+    with folders.staging(spark.range(3)) as rows:
+        files = [Path(urlsplit(file).path) for file in rows.inputFiles()]
+        assert files and all(file.is_relative_to(shared) for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

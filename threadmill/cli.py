@@ -84,7 +84,7 @@ def _pages(data: Dataset, args: Namespace, feed: Feed) -> fetch.PageSource:
 
 
 def _store(data: Dataset, path: str | None, name: str) -> DataFrame:
-    return data.table(name) if path is None else Table(data.spark, path, TABLES[name]).read()
+    return data.store(name) if path is None else Table(data.spark, path, TABLES[name]).read()
 
 
 def _rule(data: Dataset, args: Namespace) -> CollectionRule:

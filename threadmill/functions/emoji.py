@@ -72,7 +72,11 @@ class EmojiNames:
         return constant_lookup(self._names, "string")
 
     def _pieces(self, text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+        pieces = F.regexp_extract_all(text, F.lit(self._pattern), 0)
+        if any(emoji.isascii() for emoji in self._names):
+            return pieces
+        # Most comments are plain ASCII and need not be searched.
+        return F.when(F.octet_length(text) == F.length(text), F.array(text)).otherwise(pieces)
 
     def name(self, emoji: Column) -> Column:
         """The name of one emoji, null if it is not listed."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.emoji import EmojiNames
 from threadmill.functions.logits import best_label
 from threadmill.functions.text import tokens
-from threadmill.models.weights import load_weight_models
+from threadmill.models.weights import WeightModel, add_joint_logits, load_weight_models
 from threadmill.operators.scaling import with_costly_column
 from threadmill.schemas import LABEL_TASKS
 from threadmill.session import together
@@ -34,13 +34,26 @@ def with_tokens(texts: DataFrame) -> DataFrame:
     return texts.withColumn("tokens", tokens("comment"))
 
 
+def add_logits(texts: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
+    """Add each model's logits to tokenized texts, in a column ``<key>_logits``."""
+    columns = {f"{name}_logits": model for name, model in models.items()}
+    inline = {
+        column: model
+        for column, model in columns.items()
+        if isinstance(model, WeightModel) and model.inline is not None
+    }
+    scored = add_joint_logits(texts, inline) if len(inline) > 1 else texts
+    for column, model in columns.items():
+        if column not in scored.columns:
+            scored = model.add_logits(scored, column)
+    return scored.select(*texts.columns, *columns)
+
+
 def add_labels(texts: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Add each model's best label to tokenized texts, in a column named by its key."""
-    scored = texts
-    for name, model in models.items():
-        scored = model.add_logits(scored, f"_{name}_logits")
-    best = (best_label(F.col(f"_{name}_logits"), model.labels).alias(name) for name, model in models.items())
-    return with_costly_column(scored, "_labels", F.struct(*best)).select(*texts.columns, "_labels.*")
+    best = (best_label(F.col(f"{name}_logits"), model.labels).alias(name) for name, model in models.items())
+    labelled = with_costly_column(add_logits(texts, models), "_labels", F.struct(*best))
+    return labelled.select(*texts.columns, "_labels.*")
 
 
 @dataclass(frozen=True)
@@ -64,10 +77,7 @@ class Labeller:
 
     def logits(self, comments: DataFrame) -> DataFrame:
         """The rows with a text, emoji replaced, and a column ``<task>_logits`` per task."""
-        scored = model_inputs(comments, self.emoji)
-        for task, model in self.models.items():
-            scored = model.add_logits(scored, f"{task}_logits")
-        return scored.drop("tokens")
+        return add_logits(model_inputs(comments, self.emoji), self.models).drop("tokens")
 
     def label(self, comments: DataFrame) -> DataFrame:
         """The rows with a text, emoji replaced, and a column of labels per task."""

@@ -57,14 +57,7 @@ class WeightModel:
 
     def scores(self, tokens: Column) -> Column:
         """One score per class, or null if no token has a weight. Only for inline models."""
-        vectors = F.transform(self._within_budget(tokens), constant_lookup(self.inline, "array<bigint>"))
-        if len(set(self.budgets)) > 1:
-            vectors = F.transform(vectors, self._for_classes_still_reading)
-
-        def total(known: Column) -> Column:
-            return F.when(F.size(known) > 0, F.aggregate(known, self._biases(), _add_vectors))
-
-        return let(F.array_compact(vectors), total)
+        return self._total(F.transform(tokens, constant_lookup(self.inline, "array<bigint>")))
 
     def add_scores(self, texts: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Add :meth:`scores` as the column ``output``, for a model of any size."""
@@ -78,15 +71,29 @@ class WeightModel:
 
     def add_logits(self, texts: DataFrame, output: str) -> DataFrame:
         """Add one logit per class, from the column ``tokens``. Without known tokens the biases decide."""
-        scores = F.coalesce(output, self._biases())
-        scored = self.add_scores(texts, F.col("tokens"), output)
-        return scored.withColumn(output, F.transform(scores, lambda score: score / HUNDREDTHS))
+        return self.add_scores(texts, F.col("tokens"), output).withColumn(output, self._logits(F.col(output)))
+
+    def logits_of_vectors(self, vectors: Column) -> Column:
+        """The logits for a text whose tokens are already replaced by their ``inline`` weights."""
+        return self._logits(self._total(vectors))
 
     def _biases(self) -> Column:
         return constant_array(self.classes.biases, "bigint")
 
-    def _within_budget(self, tokens: Column) -> Column:
-        return F.slice(tokens, 1, max(self.budgets)) if self.budgets else tokens
+    def _logits(self, scores: Column) -> Column:
+        return F.transform(F.coalesce(scores, self._biases()), lambda score: score / HUNDREDTHS)
+
+    def _within_budget(self, per_token: Column) -> Column:
+        return F.slice(per_token, 1, max(self.budgets)) if self.budgets else per_token
+
+    def _total(self, vectors: Column) -> Column:
+        def add(total: Column, vector: Column) -> Column:
+            return F.coalesce(F.zip_with(vector, F.coalesce(total, self._biases()), lambda a, b: a + b), total)
+
+        vectors = self._within_budget(vectors)
+        if len(set(self.budgets)) > 1:
+            vectors = F.transform(vectors, self._for_classes_still_reading)
+        return F.aggregate(vectors, F.lit(None).cast("array<bigint>"), add)
 
     def _for_classes_still_reading(self, vector: Column, place: Column) -> Column:
         budgets = constant_array(self.budgets, "int")
@@ -101,8 +108,19 @@ class WeightModel:
         return join_lookup(occurrences, self.table, ["token"]).groupBy("_text").agg(F.array(*scores))
 
 
-def _add_vectors(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
+def add_joint_logits(texts: DataFrame, models: Mapping[str, WeightModel]) -> DataFrame:
+    """Add each inline model's logits under its key, looking every token up once for all of them."""
+    by_token: dict[str, dict[str, Sequence[int]]] = {}
+    for name, model in models.items():
+        for token, vector in model.inline.items():
+            by_token.setdefault(token, {})[name] = vector
+    fields = ", ".join(f"`{name}`: array<bigint>" for name in models)
+
+    def logits(found: Column) -> Column:
+        return F.struct(*(model.logits_of_vectors(found[name]).alias(name) for name, model in models.items()))
+
+    weights = F.transform("tokens", constant_lookup(by_token, f"struct<{fields}>"))
+    return texts.withColumn("_logits", let(weights, logits)).select(*texts.columns, "_logits.*")
 
 
 def _budgets(task: str, classes: Classes) -> tuple[int, ...]:

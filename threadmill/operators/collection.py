@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import percentage, strip_padding
 from threadmill.limits import require_positive
 from threadmill.models.language import LanguageDetector
-from threadmill.operators.pages import THREADS, follow_chain, parse_thread_pages
+from threadmill.operators.pages import PLACE_IN_CHAIN, THREADS, follow_chain, parse_thread_pages
 from threadmill.operators.scaling import join_lookup, sums_before
 from threadmill.operators.versions import drop_copies
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH
@@ -177,6 +177,15 @@ def open_requests(ids: DataFrame, read: DataFrame, cap: int) -> DataFrame:
     )
 
 
+def video_languages(read: DataFrame) -> DataFrame:
+    """Examined threads per video and language, with the ``place`` in the chain of the first one."""
+    return (
+        read.selectExpr("video_id", "page_no", "inline(seen)")
+        .groupBy("video_id", "lang")
+        .agg(F.expr("count(*) as n"), F.expr(f"min({PLACE_IN_CHAIN}) as place"))
+    )
+
+
 def language_counts(ids: DataFrame, read: DataFrame) -> DataFrame:
     """Examined threads per language and where each language was first seen.
 
@@ -184,9 +193,7 @@ def language_counts(ids: DataFrame, read: DataFrame) -> DataFrame:
     """
     listings = ids.groupBy("video_id").agg(F.expr("count(*) as listed"), F.expr("min(line_no) as line_no"))
     return (
-        read.selectExpr("video_id", "page_no", "inline(seen)")
-        .groupBy("video_id", "lang")
-        .agg(F.expr("count(*) as n"), F.expr("min(shiftleft(bigint(page_no), 32) + item_no) as place"))
+        video_languages(read)
         .join(listings, "video_id")
         .groupBy("lang")
         .agg(F.expr("sum(n * listed) as n"), F.expr("min(struct(line_no, place)) as first_seen"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.limits import require_positive
-from threadmill.operators.pages import SEARCH, follow_chain, parse_search_pages
+from threadmill.operators.pages import PLACE_IN_CHAIN, SEARCH, follow_chain, parse_search_pages
 from threadmill.operators.scaling import first_per_key, join_lookup
 from threadmill.schemas import VIDEOS_PER_TOPIC
 
@@ -34,11 +34,10 @@ def search_chains(pages: DataFrame) -> DataFrame:
 
 def first_appearances(chains: DataFrame) -> DataFrame:
     """Each video once per topic, at the ``page_no`` and ``item_no`` where the chain first shows it."""
-    # One packed number instead of a struct keeps this a hash aggregation.
     return (
         chains.selectExpr("topic", "page_no", "inline(hits)")
         .groupBy("topic", "video_id")
-        .agg(F.expr("min(shiftleft(bigint(page_no), 32) + item_no) as place"))
+        .agg(F.expr(f"min({PLACE_IN_CHAIN}) as place"))
         .selectExpr(
             "topic", "video_id", "int(shiftright(place, 32)) as page_no", "int(place & 4294967295) as item_no"
         )

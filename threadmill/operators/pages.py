@@ -22,6 +22,9 @@ QUOTA_EXCEEDED = "quotaExceeded"
 FETCH_ORDER = ("fetched_at", "fetch_id")
 THREAD_FIELDS = ("comment_id", *COMMENT_DETAILS)
 
+# The order of a chain's items as one number. Unlike a struct, it can be hash-aggregated.
+PLACE_IN_CHAIN = "shiftleft(bigint(page_no), 32) + item_no"
+
 # A task scans at most this many consecutive pages of one key.
 PAGES_PER_BLOCK = 1024
 

@@ -153,8 +153,7 @@ def fetch_all(keys: DataFrame, service: PageService, output: str) -> DataFrame:
     """Fetch every key to its last page, and return the saved raw pages."""
     pages = _page_table(keys, service.feed, output)
     if not pages.has(1):
-        requests = first_cursors(keys, service.feed).selectExpr("*", "int(null) as max_pages")
-        pages.append(service.fetch(requests, 0), 1)
+        pages.append(service.fetch(first_cursors(keys, service.feed), 0), 1)
     return pages.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import audits, collection
-from threadmill.operators.pages import THREADS
+from threadmill.operators.pages import THREAD_FIELDS, THREADS
 from threadmill.plans import collect, extract, fetch
 from threadmill.queries import sql_terms
 from threadmill.queries.sql_terms import COLLECTION, DETAILS, LISTED, PAGES, STORES, TAGGED_THREADS
@@ -138,10 +138,21 @@ EXAMINED_PREFIX_SQL = f"""WITH {COLLECTION}
 SELECT video_id, page_no, item_no, pos AS english_before, lang, lang = 'en' AS kept FROM examined"""
 
 
+def cap_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1000 English comments of every fetched video, listed or not, without touching the store."""
+    data = Dataset(spark, data_dir)
+    read = collection.pages_read(data.texts("thread_pages"), data.english_rule(), THREAD_FIELDS)
+    return collection.kept_threads(read)
+
+
+CAP_COMMENTS_PER_VIDEO_SQL = f"""WITH {COLLECTION}
+SELECT video_id, pos, page_no, item_no, comment_id, {DETAILS} FROM kept"""
+
+
 def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the comment store after adding each listed video's first 1000 English comments."""
     data = Dataset(spark, data_dir)
-    lines, pages, stored = data.table("video_id_lines"), data.texts("thread_pages"), data.table("stored_comments")
+    lines, pages, stored = data.table("video_id_lines"), data.texts("thread_pages"), data.store("stored_comments")
     run = collect.collect_comments(lines, pages, stored, data.english_rule(), scratch_folder(spark))
     return run.store.drop("record_no", "collected_at")
 
@@ -152,6 +163,16 @@ FROM stored_comments
 UNION ALL SELECT 'new', line_no, pos, comment_id, video_id, {DETAILS} FROM listed JOIN kept USING (video_id)"""
 
 
+def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examined comments of every fetched video by language, to see where the filter rejects most."""
+    data = Dataset(spark, data_dir)
+    read = collection.pages_read(data.texts("thread_pages"), data.english_rule())
+    return collection.video_languages(read).drop("place")
+
+
+LANGUAGE_COUNTS_SQL = f"WITH {COLLECTION} SELECT video_id, lang, count(*) AS n FROM examined GROUP BY ALL"
+
+
 def collection_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of all comments that a collection run examines, commonest first."""
     data = Dataset(spark, data_dir)
@@ -198,7 +219,7 @@ WHERE pages IS NULL OR (added < 1000 AND (last.reason IS NOT NULL OR last.next_t
 def collect_comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store after merging a collection run into it by comment id."""
     data = Dataset(spark, data_dir)
-    lines, pages, stored = data.table("video_id_lines"), data.texts("thread_pages"), data.table("stored_comments")
+    lines, pages, stored = data.table("video_id_lines"), data.texts("thread_pages"), data.store("stored_comments")
     return collect.merge_comments(lines, pages, stored, data.english_rule(), scratch_folder(spark))
 
 

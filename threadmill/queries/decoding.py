@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import decoding
 from threadmill.plans.maintain import merge_outputs
-from threadmill.queries.sql_terms import OUTPUTS, STORES
+from threadmill.queries.sql_terms import LABEL_PER_TASK, OUTPUTS, STORES
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.folders import scratch_folder
 
@@ -42,6 +42,17 @@ TOP_THEME_SQL = f"""WITH {OUTPUTS}
 SELECT output_id, comment_id, label AS theme, 1 / (1 + exp(-logits[best])) AS score FROM decoded WHERE task = 'theme'"""
 
 
+def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four class names of every output, null where an array is unusable."""
+    data = Dataset(spark, data_dir)
+    return decoding.decode_labels(data.table("model_outputs"), data.classes()).distinct()
+
+
+DECODE_LABELS_SQL = f"""WITH {OUTPUTS}
+SELECT output_id, outputs.comment_id, scored_at, {LABEL_PER_TASK}
+FROM outputs LEFT JOIN decoded USING (output_id) GROUP BY ALL"""
+
+
 def label_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure the outside classifiers are of each label, in tenths."""
     data = Dataset(spark, data_dir)

@@ -52,6 +52,14 @@ def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_HITS_SQL = f"WITH {HITS} SELECT fetch_id, item_no, topic, page_no, video_id FROM hits"
 
 
+def first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct videos of every searched topic, without a cap, at the place where each first appears."""
+    return discovery.first_appearances(discovery.search_chains(Dataset(spark, data_dir).table("search_pages")))
+
+
+FIRST_SEEN_IDS_SQL = f"WITH {HITS} SELECT * FROM first_hits"
+
+
 def topic_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's first 100 distinct videos, in the order found."""
     data = Dataset(spark, data_dir)

@@ -184,7 +184,7 @@ FROM kept JOIN model_labels USING (comment) GROUP BY sentiment"""
 def label_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: the results store after adding four labels for every stored text."""
     data = Dataset(spark, data_dir)
-    comments, results = data.table("stored_comments"), data.table("stored_results")
+    comments, results = data.store("stored_comments"), data.store("stored_results")
     return label.label_comments(comments, results, data.labeller(), scratch_folder(spark)).store.drop("result_no")
 
 
@@ -196,7 +196,7 @@ UNION ALL SELECT 'new', record_no, comment_id, text, {LABELS} FROM stored_commen
 def label_comments_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per comment, after labelling only those that had none."""
     data = Dataset(spark, data_dir)
-    comments, results = data.table("stored_comments"), data.table("stored_results")
+    comments, results = data.store("stored_comments"), data.store("stored_results")
     return label.label_missing(comments, results, data.labeller(), scratch_folder(spark)).store
 
 

@@ -3,6 +3,12 @@
 They are written for plainness, not speed, and use other methods than the Spark code on purpose.
 """
 
+from threadmill.schemas import COMMENT_DETAILS, LABEL_TASKS
+
+LABELS = ", ".join(LABEL_TASKS)
+DETAILS = ", ".join(COMMENT_DETAILS)
+LABEL_PER_TASK = ", ".join(f"any_value(label) FILTER (task = '{task}') AS {task}" for task in LABEL_TASKS)
+
 
 def tokens_of(text: str) -> str:
     """SQL for the tokens of a text."""
@@ -147,14 +153,8 @@ def model_labels_of(table: str) -> str:
     """``named``, ``scores`` and ``model_labels``, the four labels of each distinct ``comment`` of ``table``."""
     return f"""{named_texts_of(table)}, {scores_of("scores")},
 model_labels AS (
-    SELECT comment, text,
-           any_value(label) FILTER (task = 'sentiment') AS sentiment, any_value(label) FILTER (task = 'emotion') AS emotion,
-           any_value(label) FILTER (task = 'intention') AS intention, any_value(label) FILTER (task = 'theme') AS theme
-    FROM scores WHERE place = 1 GROUP BY ALL)"""
-
+    SELECT comment, text, {LABEL_PER_TASK} FROM scores WHERE place = 1 GROUP BY ALL)"""
 
-LABELS = "sentiment, emotion, intention, theme"
-DETAILS = "comment, author, author_channel_id, published_at, like_count, reply_count"
 
 STORES = f"""
 records AS (
@@ -170,7 +170,7 @@ labelled AS (
     FROM records JOIN results USING (comment_id))"""
 
 KNOWN_LABELS = " AND ".join(
-    f"{task} IN (SELECT label FROM model_classes WHERE task = '{task}')" for task in LABELS.split(", ")
+    f"{task} IN (SELECT label FROM model_classes WHERE task = '{task}')" for task in LABEL_TASKS
 )
 
 FILES = """

@@ -11,6 +11,7 @@ from threadmill.models.language import LanguageDetector
 from threadmill.operators.collection import CollectionRule
 from threadmill.operators.scaling import spread
 from threadmill.schemas import LABEL_TASKS, TABLES
+from threadmill.sources.tables import Table
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
@@ -26,6 +27,10 @@ class Dataset:
         """Scan a table."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def store(self, name: str) -> DataFrame:
+        """Scan a store that jobs add to. Before the first run it is missing, and so empty."""
+        return Table(self.spark, f"{self.folder}/{name}.parquet", TABLES[name]).read()
+
     def texts(self, name: str) -> DataFrame:
         """Scan a table for parsing or scoring, which is worth using every core for."""
         return spread(self.table(name))

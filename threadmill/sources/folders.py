@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +25,30 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that hold a ``_SUCCESS`` marker, sorted."""
-    files, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """The sorted names of the folders in ``parent`` that start with ``prefix`` and hold a ``_SUCCESS`` marker."""
+    files, pattern = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
 
 
+class NewFolder:
+    """A folder with a random name that this run makes inside ``parent``: the only kind ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._files, self._location = _locate(spark, self.path)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now and have it removed when the application ends."""
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -40,13 +60,20 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_scratch(spark: SparkSession) -> NewFolder:
+    folder = NewFolder(spark, _shared_root(spark), "threadmill")
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/threadmill-{uuid.uuid4().hex}"
-    files, location = _locate(spark, path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return path
+    return _new_scratch(spark).path
+
+
+def _written_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -55,7 +82,14 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and every later reader gets
     column pruning and the true size of the data.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`staged`, but the copy is removed at the end of the block."""
+    folder = _new_scratch(rows.sparkSession)
+    try:
+        yield _written_and_read(rows, folder.path)
+    finally:
+        folder.remove()

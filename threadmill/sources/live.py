@@ -60,7 +60,7 @@ def _json_field(body: str | None, *path: str) -> object:
 
 @dataclass(frozen=True)
 class _Client:
-    """One worker's connection to one listing. ``url`` lacks only the value of the key parameter."""
+    """One worker's connection to one listing. ``url`` lacks only the topic or video id at its end."""
 
     url: str
     key_variable: str
@@ -159,7 +159,7 @@ class LiveService:
                 for batch in batches
                 for request in batch.to_pylist()
                 for page in islice(
-                    client.pages(request[key], request["first_page"], request["cursor"]), request["max_pages"]
+                    client.pages(request[key], request["first_page"], request["cursor"]), request.get("max_pages")
                 )
             )
             own_part = len(range(TaskContext.get().partitionId(), left, workers))
@@ -167,5 +167,4 @@ class LiveService:
             while rows := list(islice(pages, PAGES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-        dealt = requests.select(key, "first_page", "cursor", "max_pages").repartition(workers)
-        return dealt.mapInArrow(answer, schema)
+        return requests.repartition(workers).mapInArrow(answer, schema)

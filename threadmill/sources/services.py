@@ -13,16 +13,16 @@ from threadmill.sources.folders import staged
 
 
 class PageService(Protocol):
-    """Answers requests for the pages of one feed."""
+    """Answers requests for the pages of one feed, ``feed.page_size`` items to a page."""
 
     feed: Feed
 
     def fetch(self, requests: DataFrame, spent: int) -> DataFrame:
         """The raw pages for ``requests``, in the layout of ``search_pages`` or ``thread_pages``.
 
-        A request names its key, ``first_page``, the ``cursor`` for that page and ``max_pages``, which is
-        null for no limit. The service follows the cursors from there and stops after a page that failed
-        or is the last; it never retries. ``spent`` is the number of pages that the run already fetched.
+        A request names its key, ``first_page`` and the ``cursor`` for that page. The service follows the
+        cursors from there, for at most ``max_pages`` if the table has that column. It stops after a page
+        that failed and never retries. ``spent`` is the number of pages that the run already fetched.
         """
 
 
@@ -36,20 +36,27 @@ class RecordedService:
         self.feed = feed
         self._pages = pages
 
-    @cached_property
-    def _answers(self) -> DataFrame:
-        """The raw pages of all chains, sorted so that a request for later pages skips the early ones."""
-        links = parse_outcomes(self._pages).select(self.feed.key, "page_no", "fetch_id", "fetched_at", "next_token")
-        reachable = follow_chain(links, self.feed).select("fetch_id")
-        answers = drop_copies(self._pages, "fetch_id").join(reachable, "fetch_id")
-        return staged(answers.sortWithinPartitions("page_no"))
-
     def fetch(self, requests: DataFrame, spent: int = 0) -> DataFrame:
         """See :meth:`PageService.fetch`. A page that was never recorded ends its key without a row."""
-        lowest = requests.agg(F.min("first_page")).scalar()
-        asked = requests.select(self.feed.key, "first_page", "max_pages")
-        return (
-            join_lookup(self._answers.where(F.col("page_no") >= lowest), asked, [self.feed.key])
-            .where("page_no >= first_page and (max_pages is null or page_no - first_page < max_pages)")
-            .select(*self._pages.columns)
-        )
+        if "max_pages" not in requests.columns:
+            return self._raw_pages(self._from_first_page(self._chains(), requests))
+        lowest = requests.selectExpr("min(first_page)").scalar()
+        highest = requests.selectExpr("max(first_page + max_pages - 1)").scalar()
+        near = self._by_page_no.where(F.col("page_no").between(lowest, highest))
+        wanted = self._from_first_page(near, requests).where("page_no < first_page + max_pages")
+        return wanted.select(*self._pages.columns)
+
+    def _chains(self) -> DataFrame:
+        links = parse_outcomes(self._pages).drop("page_token", "reason")
+        return follow_chain(links, self.feed)
+
+    def _raw_pages(self, chains: DataFrame) -> DataFrame:
+        return drop_copies(self._pages, "fetch_id").join(chains.select("fetch_id"), "fetch_id")
+
+    def _from_first_page(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
+        return join_lookup(pages, requests, [self.feed.key]).where("page_no >= first_page")
+
+    @cached_property
+    def _by_page_no(self) -> DataFrame:
+        """A sorted copy of the chains, in which each of many limited requests reads only its own stretch."""
+        return staged(self._raw_pages(self._chains()).sortWithinPartitions("page_no"))

@@ -3,12 +3,12 @@
 Every write goes to a new, numbered folder inside the table's folder and counts once it is marked as
 finished::
 
-    comments/0000000000-full-1f0c2a9b/    the whole table at that point
-    comments/0000000001-part-77e0d4c1/    rows added to it
+    comments/0000000000-full-<random>/    the whole table at that point
+    comments/0000000001-part-<random>/    rows added to it
 
-The table is its last ``full`` folder plus the later ``part`` folders. Nothing is overwritten or deleted,
-so a job can never destroy its own input, and readers see either the old table or the new one. A table
-takes one writer at a time.
+The table is its last ``full`` folder plus the later ``part`` folders. Nothing is overwritten and nothing
+from an earlier run is removed, so a job can never destroy its own input, and readers see either the old
+table or the new one. A table takes one writer at a time.
 """
 
 import re
@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from threadmill.operators.scaling import join_lookup
 from threadmill.operators.versions import latest
-from threadmill.sources.folders import exists, finished_folders, touch
+from threadmill.sources.folders import NewFolder, exists, finished_folders, touch
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]{8}")
+_FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false"}
 
 Check = Callable[[DataFrame], None]
@@ -58,16 +58,19 @@ class Table:
         self.root = root
         self.schema = schema
         self.form = form
-
-    def writes(self) -> list[Write]:
-        """All finished writes in order, including those that were replaced."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.root)))
-        found = (Write(int(name[1]), name[2] == "full", f"{self.root}/{name[0]}") for name in names)
+        self._own_current: list[NewFolder] = []
+        self._own_replaced: list[NewFolder] = []
+
+    def writes(self, number: int | None = None) -> list[Write]:
+        """The finished writes in order, replaced ones included; or only the one with ``number``."""
+        names = finished_folders(self.spark, self.root, "" if number is None else f"{number:010d}")
+        parts = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        found = (Write(int(part[1]), part[2] == "full", f"{self.root}/{part[0]}") for part in parts)
         return list({write.number: write for write in found}.values())
 
     def has(self, number: int) -> bool:
         """Whether the write ``number`` has finished."""
-        return any(write.number == number for write in self.writes())
+        return bool(self.writes(number))
 
     def paths(self, before: int | None = None) -> list[str]:
         """The folders that make up the table now, or did before the write number ``before``."""
@@ -84,7 +87,7 @@ class Table:
 
     def read_write(self, number: int) -> DataFrame:
         """The rows of one write."""
-        return self._load([write.path for write in self.writes() if write.number == number])
+        return self._load([write.path for write in self.writes(number)])
 
     def replace(self, rows: DataFrame, number: int | None = None, check: Check | None = None) -> int:
         """Make ``rows`` the whole table, unless ``check`` raises on seeing them as they were written."""
@@ -104,19 +107,26 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, number: int | None, check: Check | None = None) -> int:
         if self.schema is None:
             self.schema = rows.schema
-        finished = [write.number for write in self.writes()]
         if number is None:
-            number = max(finished, default=-1) + 1
-        elif number in finished:
+            number = max((write.number for write in self.writes()), default=-1) + 1
+        elif self.has(number):
             return 0
-        written = Observation()
-        path = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.observe(written, F.expr("count(*) as rows")).write.save(path, self.form, **_WRITE_OPTIONS)
+        folder, written = NewFolder(self.spark, self.root, f"{number:010d}-{kind}"), Observation()
+        rows.observe(written, F.expr("count(*) as rows")).write.save(folder.path, self.form, **_WRITE_OPTIONS)
         if check is not None:
-            check(self._load([path]))
-        touch(self.spark, f"{path}/_SUCCESS")
+            check(self._load([folder.path]))
+        touch(self.spark, f"{folder.path}/_SUCCESS")
+        if kind == "full":
+            self._retire_own_writes()
+        self._own_current.append(folder)
         return written.get["rows"]
 
+    def _retire_own_writes(self) -> None:
+        """Remove what this object wrote two versions ago. Readers may still be using the version between."""
+        for folder in self._own_replaced:
+            folder.remove()
+        self._own_replaced, self._own_current = self._own_current, []
+
 
 class KeyedTable:
     """A table with one row per ``keys``: of all rows ever upserted, the greatest in ``order``.

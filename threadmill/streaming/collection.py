@@ -10,7 +10,7 @@ from threadmill.operators.scaling import spread
 from threadmill.operators.versions import latest
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, ENGLISH
 from threadmill.session import together
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staging
 from threadmill.sources.tables import KeyedTable, Table
 from threadmill.streaming.runner import StreamJob, start
 
@@ -27,6 +27,17 @@ _KEPT = (
 )
 
 
+def _newest_threads(rows: DataFrame, language: str) -> DataFrame:
+    wanted = rows.where(F.isnotnull("comment_id") & (F.col("lang") == language))
+    return latest(wanted.select(*COMMENT_COLUMNS, *_VERSION_ORDER), ["comment_id"], _VERSION_ORDER)
+
+
+def _rejected(rows: DataFrame) -> DataFrame:
+    unusable = rows.where("reason is not null or (item_no is not null and comment_id is null)")
+    cause = "coalesce(reason, 'no_comment_id') as cause"
+    return unusable.selectExpr("fetch_id", "video_id", "page_no", "item_no", "comment", cause).distinct()
+
+
 def upsert_threads(
     pages: DataFrame, detector: LanguageDetector, output: str, language: str = ENGLISH, every: str | None = None
 ) -> StreamJob:
@@ -40,17 +51,13 @@ def upsert_threads(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         tagged = tagged_pages(spread(batch), detector, THREAD_FIELDS)
-        rows = staged(tagged.selectExpr("video_id", "page_no", *FETCH_ORDER, "reason", "inline_outer(threads)"))
-        wanted = rows.where(F.isnotnull("comment_id") & (F.col("lang") == language))
-        newest = latest(wanted.select(*COMMENT_COLUMNS, *_VERSION_ORDER), ["comment_id"], _VERSION_ORDER)
-        rejected = rows.where("reason is not null or (item_no is not null and comment_id is null)").selectExpr(
-            "fetch_id", "video_id", "page_no", "item_no", "comment", "coalesce(reason, 'no_comment_id') as cause"
-        )
-        together(
-            spark,
-            lambda: comments.upsert(newest, batch_no),
-            lambda: quarantine.append(rejected.distinct(), batch_no),
-        )
+        flat = tagged.selectExpr("video_id", "page_no", *FETCH_ORDER, "reason", "inline_outer(threads)")
+        with staging(flat) as rows:
+            together(
+                spark,
+                lambda: comments.upsert(_newest_threads(rows, language), batch_no),
+                lambda: quarantine.append(_rejected(rows), batch_no),
+            )
 
     return StreamJob(start(pages, output, store, every), lambda: comments.read().drop("fetch_id", "item_no"))
 
