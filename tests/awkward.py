@@ -18,8 +18,16 @@ CLASSES = {
     "theme": ["Gaming", "TV Shows", "Do It Yourself", "80"],
 }
 WORDS = ["der", "le", "good", "bad", "fire", "up", "né", "мир", "山", "null"]
-EMOJI = {"👍": "thumbs_up", "👍🏽": "good_🔥", "🔥": "fire", "*️⃣": "bad-*", "🇩🇪": "Der", "❤": "le", "❤️": "$1\\"}
-SCRAPS = ["", " ", "\n", "'", "_", "7", "́", "‍", "🏽", "*", "🇩", "🙃", '"\\', "THE", " "]
+EMOJI = {
+    "👍": "thumbs_up",
+    "👍🏽": "good_🔥",
+    "🔥": "fire",
+    "*\ufe0f\u20e3": "bad-*",
+    "🇩🇪": "Der",
+    "❤": "le",
+    "❤\ufe0f": "$1\\",
+}
+SCRAPS = ["", " ", "\n", "'", "_", "7", "\u0301", "\u200d", "🏽", "*", "🇩", "🙃", '"\\', "THE", "\u2028"]
 TIMES = [
     None,
     "",
@@ -31,7 +39,18 @@ TIMES = [
     "2025-03-01t10:00:00z",
     "2025-03-01T00:10:00-05:30",
 ]
-BAD_BODIES = [None, "", "null", "[]", "<html>", '{"items": [', "{} {}", "{},{}", '{"items": []}]', "{'items': []}"]
+BAD_BODIES = [
+    None,
+    "",
+    "null",
+    "[]",
+    "<html>",
+    '{"items": [',
+    "{} {}",
+    "{},{}",
+    '{"items": []}]',
+    "{'items': []}",
+]
 VIDEOS = [f"v{n}" for n in range(24)]
 
 
@@ -56,7 +75,15 @@ def _models(rng: random.Random) -> tuple[list[dict], list[dict]]:
         for position in range(2 * len(labels)):
             for token in rng.sample(WORDS, 5):
                 weight, other = rng.choice([-20, 0, 10, 10, 20, 4000]), rng.choice([-10, 0, 30])
-                weights.append({"task": task, "label_pos": position, "token": token, "weight": weight, "other_weight": other})
+                weights.append(
+                    {
+                        "task": task,
+                        "label_pos": position,
+                        "token": token,
+                        "weight": weight,
+                        "other_weight": other,
+                    }
+                )
     weights.append({"task": "language", "label_pos": 2, "token": "the", "weight": 90_000, "other_weight": 0})
     return classes, weights
 
@@ -102,10 +129,15 @@ def _search_tables(rng: random.Random) -> tuple[list[dict], list[dict]]:
     def items(topic: str) -> list:
         near = 45 * phrases.index(topic)
         pool = [*(f"w{n}" for n in range(near, near + 130)), *VIDEOS[:20], "long", "full"]
-        return [hit(rng.choice(pool)) if rng.random() < 0.95 else {"id": {"channelId": "x"}} for _ in range(50)]
+        return [
+            hit(rng.choice(pool)) if rng.random() < 0.95 else {"id": {"channelId": "x"}} for _ in range(50)
+        ]
 
     listed = [*phrases[2:], *phrases[2:6], "never searched"]
-    topics = [{"topic_pos": 3 * n, "category": rng.choice(["News", "Tech"]), "topic": t} for n, t in enumerate(listed)]
+    topics = [
+        {"topic_pos": 3 * n, "category": rng.choice(["News", "Tech"]), "topic": t}
+        for n, t in enumerate(listed)
+    ]
     return topics, _damaged_chains(rng, phrases, items)
 
 
@@ -113,7 +145,10 @@ def _thread_pages(rng: random.Random) -> list[dict]:
     return [
         *_damaged_chains(rng, VIDEOS, lambda _: [_thread(rng) for _ in range(rng.randrange(8))]),
         *chain("long", *([thread("der" if n % 12 == 0 else "the")] for n in range(1200))),
-        *chain("full", *([thread(rng.choice(["the", "the", "the good", "7"])) for _ in range(100)] for _ in range(16))),
+        *chain(
+            "full",
+            *([thread(rng.choice(["the", "the", "the good", "7"])) for _ in range(100)] for _ in range(16)),
+        ),
         *chain("exact", *[[thread("the")] * 100] * 10, open_ended=True),
         failed_page("exact", 10),
         page("full", -1, [thread("the")]),
@@ -146,7 +181,14 @@ def _record(rng: random.Random, number: int) -> dict:
 def _output(rng: random.Random, number: int) -> dict:
     def logits(size: int) -> list | None:
         values = rng.choices([0.0, -0.0, 0.5, 1.25, 1000.0, -1000.0], k=size)
-        damaged = [None, [], [*values, 1.0], [None, *values[1:]], [math.nan, *values[1:]], [-math.inf, *values[1:]]]
+        damaged = [
+            None,
+            [],
+            [*values, 1.0],
+            [None, *values[1:]],
+            [math.nan, *values[1:]],
+            [-math.inf, *values[1:]],
+        ]
         return values if rng.random() < 0.85 else rng.choice(damaged)
 
     return {
@@ -160,14 +202,40 @@ def _output(rng: random.Random, number: int) -> dict:
 
 def _file(rng: random.Random, number: int) -> dict:
     def entry() -> dict:
-        fields = {"videoId": "v1", "comment": _sometimes(rng, _text(rng)), "author": "@someone", "checked": [{}]}
-        fields |= {"publishedAt": rng.choice(TIMES), "likeCount": _sometimes(rng, 2), "replyCount": 0, **_labels(rng)}
+        fields = {
+            "videoId": "v1",
+            "comment": _sometimes(rng, _text(rng)),
+            "author": "@someone",
+            "checked": [{}],
+        }
+        fields |= {
+            "publishedAt": rng.choice(TIMES),
+            "likeCount": _sometimes(rng, 2),
+            "replyCount": 0,
+            **_labels(rng),
+        }
         return {name: value for name, value in fields.items() if rng.random() < 0.9}
 
     whole = json.dumps([entry() for _ in range(rng.randrange(5))], indent=rng.choice([None, 2]))
-    damaged = [None, "", " \t\r\n", "\xa0", whole[:-1], whole + whole, whole + "]", f"{whole},{whole}", "{}", "null"]
+    damaged = [
+        None,
+        "",
+        " \t\r\n",
+        "\xa0",
+        whole[:-1],
+        whole + whole,
+        whole + "]",
+        f"{whole},{whole}",
+        "{}",
+        "null",
+    ]
     content = damaged[number // 3] if number < 3 * len(damaged) else f"\n{whole} "
-    return {"file_id": number, "kind": ["comments", "results", "other"][number % 3], "path": f"f{number}", "content": content}
+    return {
+        "file_id": number,
+        "kind": ["comments", "results", "other"][number % 3],
+        "path": f"f{number}",
+        "content": content,
+    }
 
 
 @cache
@@ -176,7 +244,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     classes, weights = _models(rng)
     topics, search_pages = _search_tables(rng)
-    lines = [*VIDEOS[3:], "full", "　full\r", "exact", "\x1cv5\xa0", "", " \t", "﻿v6", "V7", "v 8", "broken1"]
+    lines = [
+        *VIDEOS[3:],
+        "full",
+        "\u3000full\r",
+        "exact",
+        "\x1cv5\xa0",
+        "",
+        " \t",
+        "\ufeffv6",
+        "V7",
+        "v 8",
+        "broken1",
+    ]
     tables = {
         "model_classes": classes,
         "model_weights": weights,
@@ -198,7 +278,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "model_outputs": [row for n in range(120) for row in [_output(rng, n)] * rng.choice([1, 1, 2])],
         "json_files": [_file(rng, n) for n in range(75)],
         "language_samples": [
-            {"sample_id": n, "text": _sometimes(rng, _text(rng)), "lang": _sometimes(rng, rng.choice(["de", "en"]))}
+            {
+                "sample_id": n,
+                "text": _sometimes(rng, _text(rng)),
+                "lang": _sometimes(rng, rng.choice(["de", "en"])),
+            }
             for n in range(40)
         ],
     }

@@ -59,7 +59,9 @@ def page(key: str, page_no: int, items: list | None = None, last: bool = False,
 
 
 def failed_page(key: str, page_no: int, reason: str | None = None, message: str | None = "HTTP 500") -> dict:
-    return page(key, page_no, body=None, error={"message": message, "details": reason and [{"reason": reason}]})
+    return page(
+        key, page_no, body=None, error={"message": message, "details": reason and [{"reason": reason}]}
+    )
 
 
 def chain(key: str, *pages: list, open_ended: bool = False) -> list[dict]:
@@ -114,7 +116,13 @@ class Maker:
     def comments(self, *records: tuple[str | None, str | None]) -> DataFrame:
         """A store of (comment_id, comment) records, numbered from 1."""
         rows = [
-            {"record_no": n, "comment_id": comment_id, "comment": text, "video_id": "v", "collected_at": at(n)}
+            {
+                "record_no": n,
+                "comment_id": comment_id,
+                "comment": text,
+                "video_id": "v",
+                "collected_at": at(n),
+            }
             for n, (comment_id, text) in enumerate(records, 1)
         ]
         return self.table("stored_comments", rows)
@@ -124,7 +132,15 @@ class Maker:
 
     def plain_models(self) -> tuple[DataFrame, DataFrame]:
         rows = [
-            {"task": task, "label_pos": n, "label": label, "token": word, "bias": 0, "weight": 100, "other_weight": 0}
+            {
+                "task": task,
+                "label_pos": n,
+                "label": label,
+                "token": word,
+                "bias": 0,
+                "weight": 100,
+                "other_weight": 0,
+            }
             for task, words in PLAIN_WORDS.items()
             for n, (label, word) in enumerate(words.items())
         ]
@@ -134,4 +150,6 @@ class Maker:
         return CollectionRule(LanguageDetector.from_tables(*self.plain_models()), language, cap)
 
     def labeller(self) -> Labeller:
-        return Labeller.from_tables(self.table("emoji_names", [{"emoji": "😂", "name": "joy"}]), *self.plain_models())
+        return Labeller.from_tables(
+            self.table("emoji_names", [{"emoji": "😂", "name": "joy"}]), *self.plain_models()
+        )

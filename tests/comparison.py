@@ -44,7 +44,9 @@ def _sort_key(value):
 def _sorted_rows(table) -> list[list]:
     rows = [list(row.values()) for row in table.to_pylist()]
     exact_first = [sorted(row, key=lambda value: isinstance(value, (float, list))) for row in rows]
-    return [row for _, row in sorted(zip(map(str, map(_sort_key, exact_first)), rows), key=lambda pair: pair[0])]
+    return [
+        row for _, row in sorted(zip(map(str, map(_sort_key, exact_first)), rows), key=lambda pair: pair[0])
+    ]
 
 
 def _close(left, right) -> bool:

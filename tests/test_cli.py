@@ -35,7 +35,9 @@ def test_the_three_commands_in_turn_equal_the_whole_run(run, tmp_path):
 def test_files_are_imported_and_labelled(run, tmp_path):
     file = tmp_path / "saved.json"
     file.write_text(json.dumps([{"videoId": "v", "comment": "so good", "likeCount": 3}], indent=2))
-    assert rows_of(run("a", "import-files", "--comment-files", file)("comments"), "video_id", "like_count") == [("v", 3)]
+    assert rows_of(
+        run("a", "import-files", "--comment-files", file)("comments"), "video_id", "like_count"
+    ) == [("v", 3)]
     labelled = run("b", "label-files", "--comment-files", file, "--result-files", tmp_path / "none.json")
     assert rows_of(labelled("results"), "origin", "comment") == [("new", "so good")]
 

@@ -23,7 +23,8 @@ def _assert_last_column_is_close(result, sql, folder):
 
 
 def test_author_counts(spark, folder):
-    exact = f"WITH {THREADS} SELECT video_id, count(*), count(DISTINCT author_channel_id) FROM threads GROUP BY ALL"
+    exact = f"""WITH {THREADS}
+        SELECT video_id, count(*), count(DISTINCT author_channel_id) FROM threads GROUP BY ALL"""
     _assert_last_column_is_close(QUERIES["approx_distinct_authors"](spark, folder), exact, folder)
 
 
@@ -39,12 +40,18 @@ def test_category_reach(spark, folder):
 
 def test_sketches_stay_close_once_they_are_full_and_ignore_repeats(make):
     def pages(item, count):
-        return [page("k", n, [item(str((100 * n + i) % 60_000)) for i in range(100)], fetched_at=at(0)) for n in range(count)]
+        return [
+            page("k", n, [item(str((100 * n + i) % 60_000)) for i in range(100)], fetched_at=at(0))
+            for n in range(count)
+        ]
 
     def by_author(name):
         return thread("", authorChannelId={"value": name})
 
-    once, repeated = (rows_of(estimates.distinct_authors(make.table("thread_pages", pages(by_author, n))))[0] for n in (600, 900))
+    once, repeated = (
+        rows_of(estimates.distinct_authors(make.table("thread_pages", pages(by_author, n))))[0]
+        for n in (600, 900)
+    )
     assert once == ("k", 60_000, pytest.approx(60_000, rel=0.03))
     assert repeated == ("k", 90_000, once[2])
     reach = estimates.category_reach(make.topics("k"), make.table("search_pages", pages(hit, 900)))
@@ -56,10 +63,16 @@ def test_length_quantiles_lie_near_their_rank(spark, folder):
         SELECT lang, list_sort(list(len(tokens))) FROM tagged JOIN named USING (comment) GROUP BY lang"""
     lengths = dict(sql_rows(exact, folder))
     rows = QUERIES["approx_token_length_quantiles"](spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((lang, len(own), own[-1]) for lang, own in lengths.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (lang, len(own), own[-1]) for lang, own in lengths.items()
+    )
     for row in rows:
         for q, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            near = [n for place, n in enumerate(lengths[row.lang], 1) if abs(place - q * row.n) <= 0.005 * row.n + 1]
+            near = [
+                n
+                for place, n in enumerate(lengths[row.lang], 1)
+                if abs(place - q * row.n) <= 0.005 * row.n + 1
+            ]
             assert estimate in near
 
 
@@ -74,8 +87,10 @@ def _assert_frequent(rows, counts, total, support, error):
 def test_frequent_unweighted_tokens(spark, folder):
     exact = f"""WITH {named_texts_of("stored_comments")}
         SELECT token, count(*), token IN (
-            SELECT token FROM model_weights JOIN model_classes USING (task, label_pos) WHERE task <> 'language')
-        FROM (SELECT unnest(tokens) AS token FROM stored_comments JOIN named USING (comment)) GROUP BY token"""
+            SELECT token FROM model_weights JOIN model_classes USING (task, label_pos)
+            WHERE task <> 'language')
+        FROM (SELECT unnest(tokens) AS token FROM stored_comments JOIN named USING (comment))
+        GROUP BY token"""
     counts = sql_rows(exact, folder)
     unweighted = {token: n for token, n, weighted in counts if not weighted}
     rows = QUERIES["approx_unweighted_tokens"](spark, folder).collect()
@@ -87,14 +102,18 @@ def test_frequent_tokens_survive_a_vocabulary_far_beyond_the_counters(make):
     rng = random.Random(5)
     texts = [[str(int(rng.paretovariate(0.25))) for _ in range(rng.randrange(4))] for _ in range(45_000)]
     counts = Counter(token for text in texts for token in text)
-    rows = estimates.frequent_tokens(make.columns(tokens=texts).repartition(2), support=0.03, error=0.01).collect()
+    rows = estimates.frequent_tokens(
+        make.columns(tokens=texts).repartition(2), support=0.03, error=0.01
+    ).collect()
     assert len(counts) > 5000 and rows
     _assert_frequent(rows, counts, counts.total(), 0.03, 0.01)
 
 
 def test_sampled_shares_are_close_to_the_true_ones(spark, folder):
     counts = dict(sql_rows(f"WITH {TAGGED_THREADS} SELECT lang, count(*) FROM tagged GROUP BY lang", folder))
-    languages = [label for (label,) in sql_rows("SELECT label FROM model_classes WHERE task = 'language'", folder)]
+    languages = [
+        label for (label,) in sql_rows("SELECT label FROM model_classes WHERE task = 'language'", folder)
+    ]
     total = sum(counts.values())
     rows = rows_of(QUERIES["sampled_language_shares"](spark, folder))
     assert rows == [

@@ -29,25 +29,48 @@ class WatchedService:
 
 
 def test_a_search_requests_no_page_beyond_its_cap(make, tmp_path):
-    pages = [*chain("t1", hits("a b a"), hits("c d"), hits("f")), page("t2", 1, hits("no first page")), failed_page("t3", 0)]
+    pages = [
+        *chain("t1", hits("a b a"), hits("c d"), hits("f")),
+        page("t2", 1, hits("no first page")),
+        failed_page("t3", 0),
+    ]
     service = RecordedService(SEARCH, make.table("search_pages", pages))
     cursors = fetch.first_cursors(make.topics("t1", "t1", "t2", "t3"), SEARCH)
     run = fetch.fetch_until(cursors, service, fetch.DistinctVideos(3), str(tmp_path))
-    assert rows_of(run.progress, "topic", "page_no", "kept", "reason") == [("t1", 0, 2, None), ("t1", 1, 3, None), ("t3", 0, 0, "HTTP 500")]
-    assert rows_of(run.pages, "topic", "page_no", "body") == [("t1", 0, pages[0]["body"]), ("t1", 1, pages[1]["body"]), ("t3", 0, None)]
+    assert rows_of(run.progress, "topic", "page_no", "kept", "reason") == [
+        ("t1", 0, 2, None),
+        ("t1", 1, 3, None),
+        ("t3", 0, 0, "HTTP 500"),
+    ]
+    assert rows_of(run.pages, "topic", "page_no", "body") == [
+        ("t1", 0, pages[0]["body"]),
+        ("t1", 1, pages[1]["body"]),
+        ("t3", 0, None),
+    ]
 
 
 def test_a_stopped_run_goes_on_without_repeating_a_request(make, tmp_path):
     pages = chain("v", threads("en " * 60), threads("de"), threads("en " * 100), threads("en"))
     recorded = RecordedService(THREADS, make.table("thread_pages", [*pages, *chain("w", threads("en"))]))
-    cursors, goal = fetch.first_cursors(make.columns(video_id=["v", "w"]), THREADS), fetch.WantedComments(make.rule(cap=150))
+    cursors, goal = (
+        fetch.first_cursors(make.columns(video_id=["v", "w"]), THREADS),
+        fetch.WantedComments(make.rule(cap=150)),
+    )
     services = [WatchedService(recorded, stop_at=1), WatchedService(recorded), WatchedService(recorded)]
     with pytest.raises(InterruptedError):
         fetch.fetch_until(cursors, services[0], goal, str(tmp_path))
     fetch.fetch_until(cursors, services[1], goal, str(tmp_path))
     run = fetch.fetch_until(cursors, services[2], goal, str(tmp_path))
-    assert [service.calls for service in services] == [[(0, [("v", 0, None, 2), ("w", 0, None, 2)])], [(3, [("v", 2, "to-2", 1)])], []]
-    assert rows_of(fetch.round_log(run.progress, THREADS)) == [("v", 1, 0, 2, 60), ("v", 2, 2, 1, 150), ("w", 1, 0, 1, 1)]
+    assert [service.calls for service in services] == [
+        [(0, [("v", 0, None, 2), ("w", 0, None, 2)])],
+        [(3, [("v", 2, "to-2", 1)])],
+        [],
+    ]
+    assert rows_of(fetch.round_log(run.progress, THREADS)) == [
+        ("v", 1, 0, 2, 60),
+        ("v", 2, 2, 1, 150),
+        ("w", 1, 0, 1, 1),
+    ]
 
 
 def test_a_later_run_starts_from_the_restart_plan(make, tmp_path):
@@ -56,7 +79,9 @@ def test_a_later_run_starts_from_the_restart_plan(make, tmp_path):
     plan = collect.plan_restart(make.lines("v"), so_far, rule, str(tmp_path)).rows
     assert rows_of(plan) == [("v", 1, "to-1", 1, "quotaExceeded")]
     service = RecordedService(THREADS, make.table("thread_pages", site))
-    run = fetch.fetch_until(fetch.restart_cursors(plan, rule.cap), service, fetch.WantedComments(rule), str(tmp_path))
+    run = fetch.fetch_until(
+        fetch.restart_cursors(plan, rule.cap), service, fetch.WantedComments(rule), str(tmp_path)
+    )
     assert rows_of(run.progress, "page_no", "kept") == [(1, 2)]
 
 
@@ -80,7 +105,9 @@ def live(spark, tmp_path, monkeypatch):
     class Site:
         @staticmethod
         def service(feed, allowance=100, key_variable="TEST_SITE_KEY", workers=2):
-            return LiveService(feed, allowance, workers, 1000, "https://site.invalid", key_variable, transport)
+            return LiveService(
+                feed, allowance, workers, 1000, "https://site.invalid", key_variable, transport
+            )
 
         @staticmethod
         def requests():
@@ -108,18 +135,25 @@ def test_live_errors_end_only_their_video_and_never_show_the_key(make, live, tmp
 
 def test_a_live_run_stays_within_its_allowance(make, live, tmp_path):
     cursors = fetch.first_cursors(make.topics("Q&A é", "b", "c", "d"), SEARCH)
-    run = fetch.fetch_until(cursors, live.service(SEARCH, allowance=9, workers=1), fetch.DistinctVideos(), str(tmp_path))
+    run = fetch.fetch_until(
+        cursors, live.service(SEARCH, allowance=9, workers=1), fetch.DistinctVideos(), str(tmp_path)
+    )
     assert run.pages.count() == len(live.requests()) == 9
-    assert "https://site.invalid/search?part=id&type=video&maxResults=50&q=Q%26A+%C3%A9" in dict(live.requests())
+    assert "https://site.invalid/search?part=id&type=video&maxResults=50&q=Q%26A+%C3%A9" in dict(
+        live.requests()
+    )
 
 
 def test_a_worker_stops_asking_once_the_quota_is_spent(spark, live, tmp_path):
     requests = spark.sql(
-        "select explode(array('quotaExceeded', 'fine')) as video_id, 0 as first_page, '' as cursor, 9 as max_pages"
+        "select explode(array('quotaExceeded', 'fine')) as video_id, "
+        "0 as first_page, '' as cursor, 9 as max_pages"
     )
     assert rows_of(live.service(THREADS, workers=1).fetch(requests), "video_id") == ["quotaExceeded"] * 2
 
 
 def test_a_missing_access_key_is_an_error(make, live, tmp_path):
     with pytest.raises(PySparkException, match="has no UNSET_VARIABLE"):
-        fetch.fetch_all(make.columns(video_id=["v"]), live.service(THREADS, key_variable="UNSET_VARIABLE"), str(tmp_path))
+        fetch.fetch_all(
+            make.columns(video_id=["v"]), live.service(THREADS, key_variable="UNSET_VARIABLE"), str(tmp_path)
+        )

@@ -37,21 +37,35 @@ def test_letter_grams_mark_word_boundaries_and_keep_wide_letters_whole(apply):
 
 def test_padding_is_what_python_strips(apply):
     assert set(text.PADDING) == {chr(point) for point in range(sys.maxunicode) if chr(point).isspace()}
-    lines = [" a b\t\r", "　\x1ca\xa0", "﻿a​", "\x85"]
+    lines = [" a b\t\r", "\u3000\x1ca\xa0", "\ufeffa\u200b", "\x85"]
     assert apply(text.strip_padding, lines) == [line.strip() for line in lines]
 
 
 def test_percentages_round_like_python(apply):
     ratios = [[part, whole] for whole in (7, 32, 160, 4000) for part in range(whole + 1)]
-    assert apply(lambda ratio: text.percentage(ratio[0], ratio[1]), ratios) == [f"{a / b:.2%}" for a, b in ratios]
+    assert apply(lambda ratio: text.percentage(ratio[0], ratio[1]), ratios) == [
+        f"{a / b:.2%}" for a, b in ratios
+    ]
 
 
 def test_only_the_five_exact_labels_have_stars(apply):
-    assert apply(text.stars, ["1 star", "5 stars", "1 stars", "5 Stars", "", None]) == [1, 5, None, None, None, None]
+    assert apply(text.stars, ["1 star", "5 stars", "1 stars", "5 Stars", "", None]) == [
+        1,
+        5,
+        None,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_instants_follow_rfc_3339(apply):
-    valid = ["2025-03-04T05:06:07Z", "2024-02-29t00:00:00.25z", "2025-01-01T00:00:00.1234567-00:30", "2025-01-01T00:00:00+23:59"]
+    valid = [
+        "2025-03-04T05:06:07Z",
+        "2024-02-29t00:00:00.25z",
+        "2025-01-01T00:00:00.1234567-00:30",
+        "2025-01-01T00:00:00+23:59",
+    ]
     invalid = ["2025-02-29T00:00:00Z", "2025-03-04T05:06:07", "2025-03-04", "2025-03-04T24:00:00Z", ""]
     invalid += ["2025-03-04T05:06:07+0200", "2025-03-04T05:06:07+24:00", "2025-03-04T05:06:07Z\n", None]
     expected = [datetime.fromisoformat(value.upper()) for value in valid] + [None] * len(invalid)
@@ -59,7 +73,9 @@ def test_instants_follow_rfc_3339(apply):
 
 
 def test_dates_hours_and_formatting_are_in_utc(apply):
-    instants = [datetime.fromisoformat(value) for value in ("2025-03-04T23:59:59.999999Z", "1969-12-31T23:59:59.5Z")]
+    instants = [
+        datetime.fromisoformat(value) for value in ("2025-03-04T23:59:59.999999Z", "1969-12-31T23:59:59.5Z")
+    ]
     assert apply(times.format_instant, instants) == ["2025-03-04T23:59:59Z", "1969-12-31T23:59:59Z"]
     assert apply(times.utc_date, instants) == [instant.date() for instant in instants]
     assert apply(times.utc_hour, instants) == [i.replace(minute=0, second=0, microsecond=0) for i in instants]
@@ -77,13 +93,25 @@ def test_only_one_whole_json_value_is_parsed(apply):
     bodies = [whole[:cut] for cut in range(len(whole) + 1)]
     bodies += [whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))]
     bodies += [whole[:cut] + junk + whole[cut:] for cut in range(len(whole) + 1) for junk in ' x,]}"\\\n']
-    bodies += [whole + whole, f"{whole},{whole}", f"[{whole}]", "null", "7", '{"a": NaN}', "{'a': 1}", '{"items": 7}']
+    bodies += [
+        whole + whole,
+        f"{whole},{whole}",
+        f"[{whole}]",
+        "null",
+        "7",
+        '{"a": NaN}',
+        "{'a': 1}",
+        '{"items": 7}',
+    ]
     parsed = apply(lambda body: parse_whole(body, "struct<items: array<struct<n: int, s: string>>>"), bodies)
     assert [body for body, value in zip(bodies, parsed) if (value is not None) != _is_one_object(body)] == []
 
 
 def test_a_field_of_the_wrong_type_spoils_only_itself(apply):
-    parsed = apply(lambda body: parse_whole(body, "array<struct<n: int, s: string>>"), ['[{"n": "x", "s": "a"}, {"n": 2}]'])
+    parsed = apply(
+        lambda body: parse_whole(body, "array<struct<n: int, s: string>>"),
+        ['[{"n": "x", "s": "a"}, {"n": 2}]'],
+    )
     assert parsed == [[{"n": None, "s": "a"}, {"n": 2, "s": None}]]
 
 
@@ -103,7 +131,9 @@ def test_ties_go_to_the_first_class(apply):
 
 def test_themes_compete_by_their_odds_within_the_pair(apply):
     pairs = [[[5.0, 6.0], [1.0, -1.0], [0.0, 0.0]]]
-    assert apply(lambda array: logits.best_label(logits.pair_log_odds(array), ["Gaming", "Music", "Movies"]), pairs) == ["Music"]
+    assert apply(
+        lambda array: logits.best_label(logits.pair_log_odds(array), ["Gaming", "Music", "Movies"]), pairs
+    ) == ["Music"]
 
 
 def test_usable_arrays_have_one_finite_number_per_class(apply):
@@ -128,21 +158,30 @@ def _named(value: str, names: dict[str, str]) -> tuple[str, list[str]]:
     return written, found
 
 
-_PIECES = "a1 \n*^]\\©👍🏽👨‍️⃣🇩🇪山❤"
+_PIECES = "a1 \n*^]\\©👍🏽👨\u200d\ufe0f\u20e3🇩🇪山❤"
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
-    names=st.dictionaries(st.text(_PIECES, min_size=1, max_size=3), st.text(_PIECES + "$", max_size=3), max_size=40),
+    names=st.dictionaries(
+        st.text(_PIECES, min_size=1, max_size=3), st.text(_PIECES + "$", max_size=3), max_size=40
+    ),
     texts=st.lists(st.text(_PIECES, max_size=12), min_size=20, max_size=40),
 )
 def test_the_longest_emoji_is_replaced_from_left_to_right(apply, names, texts):
     emoji = EmojiNames(names)
     texts = [*texts, "".join(names), "".join(reversed(names))]
-    results = apply(lambda value: F.struct(emoji.replace(value).alias("text"), emoji.find(value).alias("found")), texts)
-    assert [(result["text"], result["found"]) for result in results] == [_named(value, names) for value in texts]
+    results = apply(
+        lambda value: F.struct(emoji.replace(value).alias("text"), emoji.find(value).alias("found")), texts
+    )
+    assert [(result["text"], result["found"]) for result in results] == [
+        _named(value, names) for value in texts
+    ]
 
 
 def test_emoji_are_named_to_the_end_of_a_very_long_text(apply):
     emoji = EmojiNames({"🔥": "fire"})
-    assert apply(emoji.replace, ["a" * 300_000 + "🔥" * 50_000, None]) == ["a" * 300_000 + ":fire:" * 50_000, None]
+    assert apply(emoji.replace, ["a" * 300_000 + "🔥" * 50_000, None]) == [
+        "a" * 300_000 + ":fire:" * 50_000,
+        None,
+    ]

@@ -80,7 +80,9 @@ def test_collection_filters_then_caps_and_keeps_what_precedes_an_error(make, tmp
         page("v4", 0, body="{}"),
     ]
     lines, stored = make.lines("v1", "v2", " ", "v3", "v4", "v5"), make.comments(("old", "kept as it is"))
-    run = collect.collect_comments(lines, make.table("thread_pages", pages), stored, make.rule(cap=3), str(tmp_path))
+    run = collect.collect_comments(
+        lines, make.table("thread_pages", pages), stored, make.rule(cap=3), str(tmp_path)
+    )
 
     assert run.added == 4
     in_order = run.store.orderBy("record_no").select("origin", "source_no", "pos").collect()
@@ -98,13 +100,24 @@ def test_collection_filters_then_caps_and_keeps_what_precedes_an_error(make, tmp
         ("v4", 1, 0, 0, "complete"),
         ("v5", 0, 0, 0, "unfinished"),
     ]
-    assert written("failed_requests", "request_key", "reason") == [("v2", "commentsDisabled"), ("v3", "HTTP 500")]
-    assert written("comments_json", "videoId", schema=COMMENT_RECORD, form="json") == ["v", "v1", "v1", "v1", "v2"]
+    assert written("failed_requests", "request_key", "reason") == [
+        ("v2", "commentsDisabled"),
+        ("v3", "HTTP 500"),
+    ]
+    assert written("comments_json", "videoId", schema=COMMENT_RECORD, form="json") == [
+        "v",
+        "v1",
+        "v1",
+        "v1",
+        "v2",
+    ]
 
 
 def test_jobs_without_input_write_nothing(make, labeller, tmp_path):
     stored, results = make.comments(("c", None)), make.results({"comment": "earlier"})
-    run = collect.collect_comments(make.lines("", " "), make.table("thread_pages", []), stored, make.rule(), str(tmp_path))
+    run = collect.collect_comments(
+        make.lines("", " "), make.table("thread_pages", []), stored, make.rule(), str(tmp_path)
+    )
     assert (run.added, rows_of(run.store, "origin")) == (0, ["stored"])
     run = label.label_comments(stored, results, labeller, str(tmp_path))
     assert (run.labelled, rows_of(run.store, "comment")) == (0, ["earlier"])
@@ -112,9 +125,20 @@ def test_jobs_without_input_write_nothing(make, labeller, tmp_path):
 
 
 def test_merging_the_same_comments_again_changes_nothing(make, tmp_path, written):
-    pages = make.table("thread_pages", chain("v", [thread("de 1", "a"), thread("de 2", "b"), thread("de 3", "b"), thread("de 4")]))
-    inputs = make.lines("v", "v"), pages, make.comments(("a", "old"), ("z", "stays"), (None, "lone")), make.rule(language="de")
-    first, second = (rows_of(collect.merge_comments(*inputs, str(tmp_path)), "comment_id", "comment", "action") for _ in "12")
+    pages = make.table(
+        "thread_pages",
+        chain("v", [thread("de 1", "a"), thread("de 2", "b"), thread("de 3", "b"), thread("de 4")]),
+    )
+    inputs = (
+        make.lines("v", "v"),
+        pages,
+        make.comments(("a", "old"), ("z", "stays"), (None, "lone")),
+        make.rule(language="de"),
+    )
+    first, second = (
+        rows_of(collect.merge_comments(*inputs, str(tmp_path)), "comment_id", "comment", "action")
+        for _ in "12"
+    )
     assert first == [("a", "de 1", "updated"), ("b", "de 2", "inserted"), ("z", "stays", "kept")]
     assert second == [("a", "de 1", "unchanged"), ("b", "de 2", "unchanged"), ("z", "stays", "kept")]
     assert written("comments_without_id", "origin", "comment") == [("new", "de 4"), ("stored", "lone")]
@@ -124,7 +148,9 @@ def test_labels_saved_before_a_stop_survive_it(make, labeller, tmp_path, written
     comments = make.comments(("a", "1 good😂"), ("a", "2"), ("b", None), (None, "3 why show"), ("c", "4"))
     results = make.results({"comment_id": "a", "comment": "0"})
     with pytest.raises(Stop):
-        label.label_comments(comments, results, WatchedLabeller(labeller, stop_at=1), str(tmp_path), portion_rows=2)
+        label.label_comments(
+            comments, results, WatchedLabeller(labeller, stop_at=1), str(tmp_path), portion_rows=2
+        )
     assert written("results", "comment") == ["0", "1 good:joy:", "2"]
 
     watched = WatchedLabeller(labeller)
@@ -142,7 +168,9 @@ def test_labels_saved_before_a_stop_survive_it(make, labeller, tmp_path, written
 
 def test_resumed_labelling_scores_only_what_has_no_result(make, labeller, tmp_path, caplog):
     caplog.set_level("INFO", "threadmill")
-    comments = make.comments(("a", "edited"), ("b", "old"), ("b", "1"), ("c", "2"), ("d", "gone"), ("d", None), (None, "x"))
+    comments = make.comments(
+        ("a", "edited"), ("b", "old"), ("b", "1"), ("c", "2"), ("d", "gone"), ("d", None), (None, "x")
+    )
     inputs = comments, make.results({"comment_id": "a", "comment": "0"}, {"comment": "no id"})
     runs = [WatchedLabeller(labeller, stop_at=1), WatchedLabeller(labeller), WatchedLabeller(labeller)]
     with pytest.raises(Stop):
@@ -150,7 +178,11 @@ def test_resumed_labelling_scores_only_what_has_no_result(make, labeller, tmp_pa
     label.label_missing(*inputs, runs[1], str(tmp_path))
     store = label.label_missing(*inputs, runs[2], str(tmp_path)).store
     assert [run.portions for run in runs] == [[["1"]], [["2"]], []]
-    assert rows_of(store, "comment_id", "origin", "comment") == [("a", "stored", "0"), ("b", "new", "1"), ("c", "new", "2")]
+    assert rows_of(store, "comment_id", "origin", "comment") == [
+        ("a", "stored", "0"),
+        ("b", "new", "1"),
+        ("c", "new", "2"),
+    ]
     assert "1 records lack a comment_id and 1 lack a text" in caplog.text
 
 
@@ -159,7 +191,9 @@ def test_the_stages_go_on_with_the_first_unfinished_one(make, labeller, tmp_path
     pages = make.table("thread_pages", [*chain("v", threads("en😂 de en")), *chain("unlisted", threads("en"))])
 
     def job(search_pages, models):
-        return stages.TopicsToLabels(make.topics("t"), search_pages, pages, make.rule(), models, str(tmp_path))
+        return stages.TopicsToLabels(
+            make.topics("t"), search_pages, pages, make.rule(), models, str(tmp_path)
+        )
 
     with pytest.raises(RuntimeError, match="needs the stage discover"):
         job(searches, labeller).run(["label"])
@@ -168,38 +202,79 @@ def test_the_stages_go_on_with_the_first_unfinished_one(make, labeller, tmp_path
         job(searches.limit(0), WatchedLabeller(labeller, stop_at=0)).run()
     for _ in range(2):
         results = job(searches.limit(0), labeller).run()
-        assert rows_of(results, "video_id", "pos", "comment", "emotion") == [("v", 0, "en:joy:", "joy"), ("v", 1, "en", "sadness")]
+        assert rows_of(results, "video_id", "pos", "comment", "emotion") == [
+            ("v", 0, "en:joy:", "joy"),
+            ("v", 1, "en", "sadness"),
+        ]
     assert written("language_report", "lang", "n") == [("de", 1), ("en", 2)]
 
 
 def test_extraction_sets_aside_what_it_cannot_use(make, tmp_path, written):
     items = [*hits("a"), thread("text"), None]
-    rows = [*[page("k", 0, items)] * 2, page("k", 1, body='{"items": [{'), failed_page("k", 2), page("k", 3, [])]
+    rows = [
+        *[page("k", 0, items)] * 2,
+        page("k", 1, body='{"items": [{'),
+        failed_page("k", 2),
+        page("k", 3, []),
+    ]
     assert rows_of(extract.extract_hits(make.table("search_pages", rows), str(tmp_path)), "item_no") == [0]
-    assert written("rejected_hits", "page_no", "item_no", "cause") == [(0, 1, "no_video_id"), (0, 2, "no_video_id"), (1, None, "bad_body")]
+    assert written("rejected_hits", "page_no", "item_no", "cause") == [
+        (0, 1, "no_video_id"),
+        (0, 2, "no_video_id"),
+        (1, None, "bad_body"),
+    ]
     flat = extract.extract_threads(make.table("thread_pages", rows), str(tmp_path))
-    assert rows_of(flat, "item_no", "author", "published_at", "like_count", "reply_count") == [(1, None, None, 0, 0)]
-    assert written("rejected_threads", "page_no", "item_no", "cause") == [(0, 0, "no_text"), (0, 2, "no_text"), (1, None, "bad_body")]
+    assert rows_of(flat, "item_no", "author", "published_at", "like_count", "reply_count") == [
+        (1, None, None, 0, 0)
+    ]
+    assert written("rejected_threads", "page_no", "item_no", "cause") == [
+        (0, 0, "no_text"),
+        (0, 2, "no_text"),
+        (1, None, "bad_body"),
+    ]
 
 
 def test_the_language_filter_keeps_the_dropped_rows_with_their_language(make, tmp_path, written):
     comments = make.comments(("a", "EN en de"), ("tie", "en de"), ("c", "👍"), ("d", None))
-    assert rows_of(extract.keep_language(comments, make.rule().detector, str(tmp_path)), "comment_id") == ["a"]
-    assert written("other_languages", "comment_id", "lang") == [("c", "unknown"), ("d", "unknown"), ("tie", "de")]
+    assert rows_of(
+        extract.keep_language(comments, make.rule().detector, str(tmp_path)), "comment_id"
+    ) == ["a"]
+    assert written("other_languages", "comment_id", "lang") == [
+        ("c", "unknown"),
+        ("d", "unknown"),
+        ("tie", "de"),
+    ]
 
 
 def test_unreadable_files_are_listed_and_the_rest_is_used(make, labeller, tmp_path, written, caplog):
-    contents = ['[{"comment": "a"}, {"x": 1}, {"comment": null}, {"comment": ""}]', '[{"comment": "b"}] junk', " ", None]
-    files = make.table("json_files", [{"file_id": n, "kind": "comments", "path": f"f{n}", "content": c} for n, c in enumerate(contents)])
+    contents = [
+        '[{"comment": "a"}, {"x": 1}, {"comment": null}, {"comment": ""}]',
+        '[{"comment": "b"}] junk',
+        " ",
+        None,
+    ]
+    files = make.table(
+        "json_files",
+        [{"file_id": n, "kind": "comments", "path": f"f{n}", "content": c} for n, c in enumerate(contents)],
+    )
     assert imports.import_comment_files(files, str(tmp_path)).count == 4
-    assert written("unreadable_files", "path", "status") == [("f1", "corrupt"), ("f2", "blank"), ("f3", "missing")]
+    assert written("unreadable_files", "path", "status") == [
+        ("f1", "corrupt"),
+        ("f2", "blank"),
+        ("f3", "missing"),
+    ]
     assert "3 files are unreadable" in caplog.text
-    assert rows_of(label.label_files(files, labeller, str(tmp_path)).rows, "pos", "comment") == [(0, "a"), (3, "")]
+    assert rows_of(label.label_files(files, labeller, str(tmp_path)).rows, "pos", "comment") == [
+        (0, "a"),
+        (3, ""),
+    ]
     assert written("results_json", "comment", schema=RESULT_RECORD, form="json") == ["", "a"]
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, make, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintain, "with_lone_no", lambda rows, _: rows.selectExpr("*", "0 as lone_no").limit(1))
+    monkeypatch.setattr(
+        maintain, "with_lone_no", lambda rows, _: rows.selectExpr("*", "0 as lone_no").limit(1)
+    )
     with pytest.raises(RuntimeError, match="1 of 2 rows"):
         maintain.compact_comments(make.comments(("a", "x"), ("b", "y")), str(tmp_path))
     assert Table(spark, str(tmp_path / "comments")).writes() == []
@@ -210,7 +285,9 @@ def test_publishing_quarantines_with_the_cause(make, classes, tmp_path, written)
         *({"comment_id": comment_id, **FIRST_LABELS} for comment_id in ("a", "b", "c", "gone", None)),
         {"comment_id": "c", **FIRST_LABELS, "theme": "gaming"},
     )
-    corpus = maintain.publish_corpus(make.comments(("a", ""), ("b", None), ("c", "x")), results, classes, str(tmp_path))
+    corpus = maintain.publish_corpus(
+        make.comments(("a", ""), ("b", None), ("c", "x")), results, classes, str(tmp_path)
+    )
     assert (rows_of(corpus.rows, "comment_id"), corpus.count) == (["a"], 1)
     assert written("quarantine", "comment_id", "cause") == [
         (None, "no_comment_id"),
@@ -221,9 +298,17 @@ def test_publishing_quarantines_with_the_cause(make, classes, tmp_path, written)
 
 
 def test_merging_outside_labels_twice_changes_nothing(make, classes, tmp_path, written):
-    output = {"output_id": 1, "comment_id": "a", "scored_at": at(0), "sentiment_logits": [0, 1], "emotion_logits": [1]}
+    output = {
+        "output_id": 1,
+        "comment_id": "a",
+        "scored_at": at(0),
+        "sentiment_logits": [0, 1],
+        "emotion_logits": [1],
+    }
     outputs = make.table("model_outputs", [{**output, "theme_logits": [[5, 6], [1, -1]]}] * 2)
     for _ in range(2):
-        merged = maintain.merge_outputs(make.results({"comment_id": "a", "emotion": "kept"}), outputs, classes, str(tmp_path))
+        merged = maintain.merge_outputs(
+            make.results({"comment_id": "a", "emotion": "kept"}), outputs, classes, str(tmp_path)
+        )
         assert rows_of(merged) == [("a", "5 stars", "kept", None, "TV Shows", 1, 2)]
     assert written("unusable_arrays") == [(1, "emotion"), (1, "intention")]

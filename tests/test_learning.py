@@ -35,47 +35,70 @@ def test_a_learned_model_beats_guessing_by_ten_points(spark, sample, task):
     training = Counter(row.weak_label for row in rows if not row.held_out)
     held_out = [row for row in rows if row.held_out]
     (commonest, _), = training.most_common(1)
-    gain = sum((row.predicted == row.weak_label) - (commonest == row.weak_label) for row in held_out) / len(held_out)
+    gain = sum((row.predicted == row.weak_label) - (commonest == row.weak_label) for row in held_out) / len(
+        held_out
+    )
     assert gain >= 0.10
     assert {row.predicted for row in rows} <= set(training)
 
 
 def test_held_out_and_unknown_labels_are_never_learned(make, tmp_path):
     rows = [{"comment": "tears", "emotion": "sadness"}] * 4 + [{"comment": "smile", "emotion": "joy"}]
-    odd = [{"comment": "smile", "emotion": "Joy"}, {"comment": None, "emotion": "joy"}, {"comment": "", "emotion": "sadness"}]
+    odd = [
+        {"comment": "smile", "emotion": "Joy"},
+        {"comment": None, "emotion": "joy"},
+        {"comment": "", "emotion": "sadness"},
+    ]
     learned = learn.learn_labels(make.results(*rows * 3, *odd), MOODS, "emotion", str(tmp_path))
     assert rows_of(learned.predictions, "predicted") == ["sadness"] * 16
     assert rows_of(learned.accuracy) == [("emotion", None, 3, 0.0), ("emotion", "joy", 3, 0.0)]
 
 
 def test_a_learned_model_reads_the_whole_text(make, tmp_path):
-    rows = [{"comment": "x " * 600 + word, "emotion": mood} for word, mood in [("tears", "sadness"), ("smile", "joy")]]
+    rows = [
+        {"comment": "x " * 600 + word, "emotion": mood}
+        for word, mood in [("tears", "sadness"), ("smile", "joy")]
+    ]
     learned = learn.learn_labels(make.results(*rows * 10), MOODS, "emotion", str(tmp_path))
     assert learned.predictions.where("predicted != weak_label").isEmpty()
 
 
 def test_without_training_rows_nothing_is_predicted(make, tmp_path):
     results = make.table("stored_results", [{"result_no": 5, "comment": "x", "emotion": "joy"}])
-    assert rows_of(learn.learn_labels(results, MOODS, "emotion", str(tmp_path / "a")).predictions, "predicted") == [None]
-    samples = make.table("language_samples", [{"sample_id": 0, "text": "x", "lang": "en"}, {"sample_id": 1, "text": "x"}])
-    assert rows_of(learn.learn_languages(samples, str(tmp_path / "b")).predictions, "predicted") == ["unknown"] * 2
+    assert rows_of(
+        learn.learn_labels(results, MOODS, "emotion", str(tmp_path / "a")).predictions, "predicted"
+    ) == [None]
+    samples = make.table(
+        "language_samples", [{"sample_id": 0, "text": "x", "lang": "en"}, {"sample_id": 1, "text": "x"}]
+    )
+    assert rows_of(learn.learn_languages(samples, str(tmp_path / "b")).predictions, "predicted") == [
+        "unknown"
+    ] * 2
 
 
 def test_a_learned_detector_is_accurate_repeatable_and_usable(spark, make, sample, tmp_path):
-    odd = [{"sample_id": -1, "text": "12 👍", "lang": "en"}, {"sample_id": -2}, {"sample_id": -5, "text": "ქართული"}]
+    odd = [
+        {"sample_id": -1, "text": "12 👍", "lang": "en"},
+        {"sample_id": -2},
+        {"sample_id": -5, "text": "ქართული"},
+    ]
     samples = Dataset(spark, sample).table("language_samples").union(make.table("language_samples", odd))
     learned = learn.learn_languages(samples, str(tmp_path))
     predicted = dict(rows_of(learned.predictions, "sample_id", "predicted"))
     assert predicted[-1] == "unknown" and -2 not in predicted and predicted[-5] != "unknown"
 
-    held_out = rows_of(samples.where(r"sample_id % 5 = 0 and lang is not null and text rlike '\\p{L}'"), "sample_id", "lang")
+    held_out = rows_of(
+        samples.where(r"sample_id % 5 = 0 and lang is not null and text rlike '\\p{L}'"), "sample_id", "lang"
+    )
     accuracy = sum(predicted[number] == lang for number, lang in held_out) / len(held_out)
     assert accuracy >= 0.85
     assert rows_of(learned.accuracy.where("expected is null"), "accuracy") == [pytest.approx(accuracy)]
 
     again = learn.learn_languages(samples.repartition(5), str(tmp_path / "again"))
     assert dict(rows_of(again.predictions, "sample_id", "predicted")) == predicted
-    detector = LanguageDetector(learn.load_models(spark, str(tmp_path), ["language"])["language"], letter_grams)
+    detector = LanguageDetector(
+        learn.load_models(spark, str(tmp_path), ["language"])["language"], letter_grams
+    )
     assert rows_of(detector.tag(make.comments(("a", "this is what they have"))), "lang") == ["en"]
 
 
@@ -83,7 +106,8 @@ def test_backfilled_labels_agree_with_the_ready_made_models(spark, sample):
     labels = {row.record_no: row for row in QUERIES["learned_label_backfill"](spark, sample).collect()}
     expected = sql_rows(
         f"""WITH {STORES}, {model_labels_of("records")}
-        SELECT record_no, {LABELS} FROM records JOIN model_labels USING (comment) ANTI JOIN results USING (comment_id)""",
+        SELECT record_no, {LABELS}
+        FROM records JOIN model_labels USING (comment) ANTI JOIN results USING (comment_id)""",
         sample,
     )
     assert sorted(labels) == sorted(row[0] for row in expected)

@@ -90,14 +90,18 @@ def test_zero_shot_themes_compare_entailment_within_each_pair(make):
     def load():
         return lambda pairs: [pair_logits[hypothesis] for _, hypothesis in pairs]
 
-    model = entailment_model(["Gaming", "Music", "Movies"], load, entailment_index=2, template="about {}", batch_size=2)
+    model = entailment_model(
+        ["Gaming", "Music", "Movies"], load, entailment_index=2, template="about {}", batch_size=2
+    )
     labeller = Labeller(make.labeller().emoji, {"theme": model})
     assert rows_of(labeller.label(make.comments(("a", "x"), ("b", ""))), "theme") == ["Music", "Music"]
 
 
 def test_a_fitted_mllib_classifier_can_label(make):
     examples = make.columns(tokens=[["joy"], ["tears"]], label=[1.0, 0.0])
-    fitted = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="features"), NaiveBayes()]).fit(examples)
+    fitted = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="features"), NaiveBayes()]).fit(
+        examples
+    )
     labeller = Labeller(make.labeller().emoji, {"emotion": FittedModel(["sadness", "joy"], fitted)})
     labelled = labeller.label(make.comments(("a", "😂"), ("b", "Tears")))
     assert rows_of(labelled, "comment_id", "emotion") == [("a", "joy"), ("b", "sadness")]
@@ -105,7 +109,9 @@ def test_a_fitted_mllib_classifier_can_label(make):
 
 @pytest.fixture
 def model_folder(tmp_path):
-    (tmp_path / "config.json").write_text(json.dumps({"id2label": {"1": "yes", "0": "no"}, "pad_token_id": 3}))
+    (tmp_path / "config.json").write_text(
+        json.dumps({"id2label": {"1": "yes", "0": "no"}, "pad_token_id": 3})
+    )
     return tmp_path
 
 
@@ -114,7 +120,9 @@ def test_an_onnx_network_gets_padded_and_truncated_token_ids(model_folder, monke
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(str(model_folder / "tokenizer.json"))
     (model_folder / "model.onnx").touch()
-    echo = SimpleNamespace(get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, feed: [*feed.values()])
+    echo = SimpleNamespace(
+        get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, feed: [*feed.values()]
+    )
     monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *_, providers: echo)
 
     network = pretrained.load_network(str(model_folder), budget=3)
@@ -126,7 +134,10 @@ def test_an_onnx_network_gets_padded_and_truncated_token_ids(model_folder, monke
 def test_a_torch_network_returns_logits_in_class_order(model_folder, monkeypatch):
     def classify(items, **options):
         assert options["max_length"] == 128 and options["function_to_apply"] == "none"
-        return [[{"label": "yes", "score": len(item["text_pair"])}, {"label": "no", "score": -1}] for item in items]
+        return [
+            [{"label": "yes", "score": len(item["text_pair"])}, {"label": "no", "score": -1}]
+            for item in items
+        ]
 
     torch = SimpleNamespace(cuda=SimpleNamespace(is_available=lambda: False), float32=None)
     monkeypatch.setitem(sys.modules, "torch", torch)

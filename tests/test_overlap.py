@@ -35,7 +35,9 @@ def test_pairs_and_clusters_are_exact_with_popular_videos(make, monkeypatch, min
     videos = _videos(make, sets)
 
     pairs = overlap.overlapping_topics(videos, min_shared)
-    assert rows_of(pairs, "topic_a", "topic_b", "shared") == [(a, b, len(sets[a] & sets[b])) for a, b in links]
+    assert rows_of(pairs, "topic_a", "topic_b", "shared") == [
+        (a, b, len(sets[a] & sets[b])) for a, b in links
+    ]
     clusters = overlap.topic_clusters(make.columns(topic=list(sets)), videos, min_shared)
     assert dict(rows_of(clusters, "topic", "first_topic")) == _roots(sets, links)
 

@@ -33,7 +33,9 @@ def configured(spark, settings):
 @pytest.mark.parametrize("block_size", [1, 7, 10_000])
 def test_running_sums_do_not_depend_on_the_block_size(make, block_size):
     rng = random.Random(1)
-    rows = [(key, place, rng.choice([None, 0, 1, 5])) for key in "ab" for place in rng.sample(range(-20, 200), 80)]
+    rows = [
+        (key, place, rng.choice([None, 0, 1, 5])) for key in "ab" for place in rng.sample(range(-20, 200), 80)
+    ]
     table = make.columns(**dict(zip(("key", "place", "value"), map(list, zip(*rows)))))
     summed = scaling.sums_before(table, ["key"], "place", {"before": F.col("value")}, block_size)
     expected = [(k, p, sum(v or 0 for key, place, v in rows if key == k and place < p)) for k, p, _ in rows]
@@ -44,11 +46,17 @@ def test_running_sums_do_not_depend_on_the_block_size(make, block_size):
 def test_first_per_key_is_exact_below_and_above_sparks_own_limit(spark, count):
     rows = spark.range(0, 8000, numPartitions=2).selectExpr("id < 2 as key", "id")
     first = scaling.first_per_key(rows, ["key"], [F.desc("id")], count, "rank")
-    assert rows_of(first, "key", "rank", "id") == [*((False, n + 1, 7999 - n) for n in range(count)), (True, 1, 1), (True, 2, 0)]
+    assert rows_of(first, "key", "rank", "id") == [
+        *((False, n + 1, 7999 - n) for n in range(count)),
+        (True, 1, 1),
+        (True, 2, 0),
+    ]
 
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id < 57000, 0, id) as key", "xxhash64(id) as load")
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "if(id < 57000, 0, id) as key", "xxhash64(id) as load"
+    )
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -64,15 +72,27 @@ def test_keys_are_broadcast_only_if_they_are_measured_to_be_few(spark, make, mon
     monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", limit)
     rows, keys = make.columns(key=["a", "b", "b", "c"], wide=[1, 2, 3, 4]), make.columns(key=["b", "b", "z"])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        reduced = scaling.reduce_for_keys(rows, keys, lambda frame: frame.selectExpr("key", "-wide as narrow"))
+        reduced = scaling.reduce_for_keys(
+            rows, keys, lambda frame: frame.selectExpr("key", "-wide as narrow")
+        )
         assert ("Broadcast" in final_plan(reduced)) == bool(limit)
     assert rows_of(reduced) == [("b", -3), ("b", -2)]
 
 
 def test_first_answers_equal_a_search_over_all_pairs(make):
     rng = random.Random(2)
-    records = [{"record_no": n, "comment_id": rng.choice([None, *"aaabc"]), "collected_at": at(rng.randrange(400) / 4)} for n in range(200)]
-    outputs = [{"output_id": -n, "comment_id": rng.choice("aabd"), "scored_at": at(rng.randrange(100))} for n in range(60)]
+    records = [
+        {
+            "record_no": n,
+            "comment_id": rng.choice([None, *"aaabc"]),
+            "collected_at": at(rng.randrange(400) / 4),
+        }
+        for n in range(200)
+    ]
+    outputs = [
+        {"output_id": -n, "comment_id": rng.choice("aabd"), "scored_at": at(rng.randrange(100))}
+        for n in range(60)
+    ]
     deadline = timedelta(minutes=3)
 
     def answer(record):
@@ -84,7 +104,9 @@ def test_first_answers_equal_a_search_over_all_pairs(make):
         ]
         return record["record_no"], min(fitting)[1] if fitting else None, not fitting
 
-    matched = first_answers(make.table("stored_comments", records), make.table("model_outputs", outputs * 2), deadline)
+    matched = first_answers(
+        make.table("stored_comments", records), make.table("model_outputs", outputs * 2), deadline
+    )
     assert rows_of(matched, "record_no", "output_id", "overdue") == list(map(answer, records))
 
 

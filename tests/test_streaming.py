@@ -1,12 +1,14 @@
 """Streams fed in shuffled batches, with restarts and replays, against the SQL for the whole tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import at, failed_page, hits, page, rows_of, thread, threads
 from tests.comparison import STATED_IN_SQL, assert_matches_sql
+from threadmill.models.language import LanguageDetector
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.tables import Table
 from threadmill.streaming import collection, discovery, labelling, monitors
@@ -17,7 +19,11 @@ STREAMS = {
     "language_monitor": (["thread_pages"], lambda data: [data.detector()], monitors.monitor_languages),
     "stream_video_discovery": (["search_pages"], lambda data: [], discovery.track_videos),
     "stream_thread_upsert": (["thread_pages"], lambda data: [data.detector()], collection.upsert_threads),
-    "stream_capped_collection": (["thread_pages"], lambda data: [data.english_rule()], collection.collect_capped),
+    "stream_capped_collection": (
+        ["thread_pages"],
+        lambda data: [data.english_rule()],
+        collection.collect_capped,
+    ),
     "stream_sentiment_windows": (
         ["stored_comments"],
         lambda data: [data.labeller(["sentiment"])],
@@ -45,7 +51,11 @@ def runs(request, spark, make, awkward_dir, tmp_path_factory):
         models, arriving = load_models(Dataset(spark, awkward_dir)), Dataset(spark, folder / "in")
         for batch in range(BATCHES):
             for table in inputs:
-                make.file(folder / "in" / f"{table}.parquet" / f"{batch}.parquet", table, tables[table][batch::BATCHES])
+                make.file(
+                    folder / "in" / f"{table}.parquet" / f"{batch}.parquet",
+                    table,
+                    tables[table][batch::BATCHES],
+                )
             if batch > 0:
                 streams = (arriving.stream(table, files_per_batch=1) for table in inputs)
                 result = start(*streams, *models, str(folder / "out")).result()
@@ -84,27 +94,59 @@ def test_a_restart_labels_only_what_is_new(make, arrive, tmp_path):
     assert counts == [8, 17, 17]
 
 
+def test_the_language_monitor_also_works_with_a_joined_detector(make, arrive, tmp_path):
+    detector = LanguageDetector(replace(make.rule().detector.model, inline=None))
+    first, published = page("v", 0, threads("en de en")), []
+    for rows in ([first], [first, page("v", 1, threads("?"))]):
+        job = monitors.monitor_languages(arrive("thread_pages", rows), detector, str(tmp_path))
+        published.append(rows_of(job.result(), "lang", "n"))
+    assert published == [[("de", 1), ("en", 2)], [("de", 1), ("en", 2), ("unknown", 1)]]
+
+
 def test_an_id_is_listed_once_in_the_batch_that_first_brings_it(spark, arrive, tmp_path):
-    discovery.track_videos(arrive("search_pages", [page("late", 0, hits("a b a"), fetched_at=at(9))]), str(tmp_path)).result()
-    discovery.track_videos(arrive("search_pages", [page("early", 0, hits("b c"), fetched_at=at(1))]), str(tmp_path)).result()
+    discovery.track_videos(
+        arrive("search_pages", [page("late", 0, hits("a b a"), fetched_at=at(9))]), str(tmp_path)
+    ).result()
+    discovery.track_videos(
+        arrive("search_pages", [page("early", 0, hits("b c"), fetched_at=at(1))]), str(tmp_path)
+    ).result()
     forget_last_commit(tmp_path)
     videos = discovery.track_videos(arrive("search_pages", []), str(tmp_path)).result()
-    assert rows_of(videos, "video_id", "first_topic", "topics") == [("a", "late", 1), ("b", "early", 2), ("c", "early", 1)]
+    assert rows_of(videos, "video_id", "first_topic", "topics") == [
+        ("a", "late", 1),
+        ("b", "early", 2),
+        ("c", "early", 1),
+    ]
     id_list = Table(spark, str(tmp_path / "video_ids"), form="text")
     assert [rows_of(id_list.read_write(write.number)) for write in id_list.writes()] == [["a", "b"], ["c"]]
 
 
 def test_late_and_refetched_pages_extend_and_cut_what_is_kept(make, arrive, tmp_path):
     rule, published = make.rule(cap=3), []
-    for row in (page("v", 1, threads("en.3 en.4")), page("v", 0, threads("en.1 de en.2")), failed_page("v", 0)):
-        published.append(rows_of(collection.collect_capped(arrive("thread_pages", [row]), rule, str(tmp_path)).result(), "comment"))
+    for row in (
+        page("v", 1, threads("en.3 en.4")),
+        page("v", 0, threads("en.1 de en.2")),
+        failed_page("v", 0),
+    ):
+        published.append(
+            rows_of(
+                collection.collect_capped(arrive("thread_pages", [row]), rule, str(tmp_path)).result(),
+                "comment",
+            )
+        )
     assert published == [[], ["en.1", "en.2", "en.3"], []]
 
 
 def test_failed_pages_and_threads_without_an_id_are_quarantined(spark, make, arrive, tmp_path):
-    pages = arrive("thread_pages", [page("v", 0, [thread("en", "a"), thread("en")]), failed_page("v", 1, "gone"), page("w", 0)])
+    pages = arrive(
+        "thread_pages",
+        [page("v", 0, [thread("en", "a"), thread("en")]), failed_page("v", 1, "gone"), page("w", 0)],
+    )
     job = collection.upsert_threads(pages, make.rule().detector, str(tmp_path), every="1 second")
     job.query.processAllAvailable()
     assert job.query.isActive and rows_of(job.read(), "comment_id") == ["a"]
     job.query.stop()
-    assert rows_of(Table(spark, str(tmp_path / "quarantine")).read(), "page_no", "cause") == [(0, "no_comment_id"), (1, "gone")]
+    assert rows_of(Table(spark, str(tmp_path / "quarantine")).read(), "page_no", "cause") == [
+        (0, "no_comment_id"),
+        (1, "gone"),
+    ]

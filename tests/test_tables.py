@@ -60,7 +60,9 @@ def test_plain_parquet_files_are_read_as_a_table(spark, tmp_path):
 
 
 def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, make, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, version bigint", ["key"], ["version"], compact_after=2)
+    table = KeyedTable(
+        spark, str(tmp_path), "key string, version bigint", ["key"], ["version"], compact_after=2
+    )
     for batch_no, (keys, version) in enumerate([("ab", 5), ("bc", 1), ("a", 9), ("ad", 2)]):
         table.upsert(make.columns(key=list(keys), version=[version] * len(keys)), batch_no)
     assert len(Table(spark, str(tmp_path)).paths()) == 2
@@ -84,9 +86,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_an_id_file_keeps_its_order_and_repeats(spark, tmp_path):
-    (tmp_path / "ids.txt").write_bytes("v1\n  v2\t\r\n\n \t\nv1\né\xa0".encode())
+    (tmp_path / "ids.txt").write_bytes("\ufeffv1\n  v2\t\r\n\n \t\nv1\né\xa0".encode())
     ids = number_ids(listed_ids(read_id_lines(spark, str(tmp_path / "ids.txt"))))
-    assert rows_of(ids) == [(1, "v1", 0), (2, "v2", 1), (5, "v1", 2), (6, "é", 3)]
+    assert rows_of(ids) == [(1, "\ufeffv1", 0), (2, "v2", 1), (5, "v1", 2), (6, "é", 3)]
 
 
 def test_line_numbers_run_on_across_file_splits(spark, tmp_path):
@@ -108,11 +110,18 @@ def test_writing_an_id_list_again_replaces_it(spark, make, tmp_path):
 
 
 def test_a_folder_of_json_files_is_audited_with_its_empty_files(spark, tmp_path):
-    contents = {"a b/whole.json": '[{"comment": "é"}, {}]', "a b/empty.json": "", "cut.json": '[{"comment": "a"}', "x.txt": "[]"}
+    contents = {
+        "a b/whole.json": '[{"comment": "é"}, {}]',
+        "a b/empty.json": "",
+        "cut.json": '[{"comment": "a"}',
+        "x.txt": "[]",
+    }
     (tmp_path / "a b").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_text(content, encoding="utf-8")
-    files = read_json_folder(spark, str(tmp_path), "comments").union(read_json_folder(spark, str(tmp_path / "no"), "results"))
+    files = read_json_folder(spark, str(tmp_path), "comments").union(
+        read_json_folder(spark, str(tmp_path / "no"), "results")
+    )
     assert rows_of(audit_files(files), "status", "entries", "with_comment") == [
         ("blank", 0, 0),
         ("corrupt", 0, 0),
@@ -125,7 +134,9 @@ def test_an_export_writes_nulls_and_leaves_text_unescaped(make, tmp_path):
     record = {"video_id": "v", "comment": 'é👍\n"null"\\', "published_at": at(0.51)}
     export_comments(make.comments(("c", "replaced by the rerun")), str(tmp_path))
     exported = export_comments(make.table("stored_comments", [record]), str(tmp_path))
-    (line,) = [line for file in Path(exported.path).glob("*.json") for line in file.read_text("utf-8").splitlines()]
+    (line,) = [
+        line for file in Path(exported.path).glob("*.json") for line in file.read_text("utf-8").splitlines()
+    ]
     assert "é👍" in line
     assert json.loads(line) == {
         "videoId": "v",

@@ -45,6 +45,7 @@ _OPTIONS = {
     "--portion-rows": {"type": int, "help": "save the results after about this many comments"},
     "--only-missing": {"action": "store_true", "help": "label only comments that have no result"},
     "--stage": {"choices": stages.STAGES, "action": "append", "help": "run only this stage; may be repeated"},
+    "--json": {"action": "store_true", "help": "also save comments and results as JSON Lines"},
     "--every": {"help": "keep running with this interval, such as '1 minute', instead of catching up once"},
 }
 
@@ -137,9 +138,8 @@ def _run(data: Dataset, args: Namespace) -> None:
     topics, category = _topics(data, args)
     sources = _pages(data, args, SEARCH), _pages(data, args, THREADS)
     models = _rule(data, args), _labeller(data, args)
-    stages.TopicsToLabels(topics, *sources, *models, args.output, category, args.videos).run(
-        args.stage or stages.STAGES
-    )
+    job = stages.TopicsToLabels(topics, *sources, *models, args.output, category, args.videos, args.json)
+    job.run(args.stage or stages.STAGES)
 
 
 def _import_files(data: Dataset, args: Namespace) -> None:
@@ -192,7 +192,7 @@ def build_parser() -> ArgumentParser:
     command("discover", _discover, *searching, "--live")
     command("collect", _collect, "--ids", "--comments", "--language", "--cap", "--merge", "--live")
     command("label", _label, "--comments", "--results", "--only-missing", "--portion-rows", *models)
-    command("run", _run, "--stage", *searching, "--language", "--cap", "--live", *models)
+    command("run", _run, "--stage", "--json", *searching, "--language", "--cap", "--live", *models)
     command("import-files", _import_files, "--comment-files", "--result-files")
     command("label-files", _label_files, "--comment-files", "--result-files", *models)
     command("learn", _learn, "--comments", "--results")

@@ -29,7 +29,9 @@ def constant_lookup(entries: Mapping[str, Any], value_type: str) -> Callable[[Co
     buckets: list[list[dict[str, Any]]] = [[] for _ in range(2 * len(entries) + 1)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)].append({"key": key, "value": value})
-    table = constant_array([bucket or None for bucket in buckets], f"array<struct<key: string, value: {value_type}>>")
+    table = constant_array(
+        [bucket or None for bucket in buckets], f"array<struct<key: string, value: {value_type}>>"
+    )
 
     def look_up(key: Column) -> Column:
         bucket = F.get(table, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))

@@ -17,7 +17,9 @@ def array_sum(values: Column) -> Column:
 def softmax(logits: Column) -> Column:
     """Class probabilities. The greatest logit is subtracted first, so that nothing overflows."""
     powers = let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top)))
-    return let(powers, lambda each: let(array_sum(each), lambda total: F.transform(each, lambda p: p / total)))
+    return let(
+        powers, lambda each: let(array_sum(each), lambda total: F.transform(each, lambda p: p / total))
+    )
 
 
 def sigmoid(log_odds: Column) -> Column:

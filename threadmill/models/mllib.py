@@ -22,4 +22,6 @@ class FittedModel:
 
     def add_logits(self, texts: DataFrame, output: str) -> DataFrame:
         """Add the raw predictions as an array, and none of the model's other columns."""
-        return self.fitted.transform(texts).select(*texts.columns, vector_to_array(self.raw_column).alias(output))
+        return self.fitted.transform(texts).select(
+            *texts.columns, vector_to_array(self.raw_column).alias(output)
+        )

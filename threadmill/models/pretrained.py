@@ -86,9 +86,16 @@ def _torch_network(folder: Path, budget: int) -> Network:
     labels = _labels(folder)
 
     def run(inputs: list) -> np.ndarray:
-        items = [item if isinstance(item, str) else {"text": item[0], "text_pair": item[1]} for item in inputs]
+        items = [
+            item if isinstance(item, str) else {"text": item[0], "text_pair": item[1]} for item in inputs
+        ]
         answers = classifier(
-            items, batch_size=len(items), top_k=None, function_to_apply="none", truncation=True, max_length=budget
+            items,
+            batch_size=len(items),
+            top_k=None,
+            function_to_apply="none",
+            truncation=True,
+            max_length=budget,
         )
         by_label = ({entry["label"]: entry["score"] for entry in answer} for answer in answers)
         return np.array([[scores[label] for label in labels] for scores in by_label])

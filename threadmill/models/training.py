@@ -39,29 +39,20 @@ def _task_weights(counts: DataFrame, task: str, classes: list[Row], vocabulary_s
     nothing for a token that varies no more than noise would, which matters when labels are often wrong.
     """
     size = len(classes)
-    mass = [row.occurrences + 1 for row in classes]
-    per_token = (
-        counts.where((F.col("task") == task) & F.isnotnull("token"))
-        .groupBy("task", "token")
-        .agg(F.expr("map_from_entries(collect_list((label, n))) as by_label"), F.sum("n").alias("total"))
-        .withColumns(
-            {
-                "labels": constant_array([row.label for row in classes], "string"),
-                "shares": constant_array([part / sum(mass) for part in mass], "double"),
-            }
-        )
-        .selectExpr(
-            "task",
-            "token",
-            "total",
-            "zip_with(labels, shares, (label, share) -> (zeroifnull(by_label[label]) as n, share as share)) as cells",
-        )
-        .selectExpr("*", "2 * aggregate(cells, 0D, (g, c) -> g + if(c.n = 0, 0, c.n * ln(c.n / (c.share * total)))) as g")
-    )
+    mass = sum(row.occurrences + 1 for row in classes)
+    shares = [{"label": row.label, "share": (row.occurrences + 1) / mass} for row in classes]
+    cells = "transform(shares, c -> (zeroifnull(by_label[c.label]) as n, c.share as share))"
+    g = "2 * aggregate(cells, 0D, (g, c) -> g + if(c.n = 0, 0, c.n * ln(c.n / (c.share * total))))"
     lift = f"ln((c.n + {size} * c.share) / ((total + {size}) * c.share))"
     weights = f"transform(cells, c -> bigint(round({HUNDREDTHS} * (1 - {size - 1} / g) * {lift})))"
     return (
-        per_token.where(f"g > {size - 1}")
+        counts.where((F.col("task") == task) & F.isnotnull("token"))
+        .groupBy("task", "token")
+        .agg(F.expr("map_from_entries(collect_list((label, n))) as by_label"), F.sum("n").alias("total"))
+        .withColumn("shares", constant_array(shares, "struct<label: string, share: double>"))
+        .withColumn("cells", F.expr(cells))
+        .withColumn("g", F.expr(g))
+        .where(f"g > {size - 1}")
         .orderBy(F.desc("g"), "token")
         .limit(vocabulary_size)
         .selectExpr("task", "token", f"posexplode({weights}) as (label_pos, weight)")
@@ -79,20 +70,32 @@ def train(examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> ModelT
     require_positive(vocabulary_size=vocabulary_size)
     spark = examples.sparkSession
     # The null token occurs once in each example, so it counts the examples.
-    occurrences = examples.selectExpr("task", "label", "explode(array_append(array_distinct(tokens), null)) as token")
+    occurrences = examples.selectExpr(
+        "task", "label", "explode(array_append(array_distinct(tokens), null)) as token"
+    )
     counts = staged(occurrences.groupBy("task", "label", "token").agg(F.count("*").alias("n")))
     totals = counts.groupBy("task", "label").agg(
-        F.expr("sum(if(token is null, n, 0)) as examples"), F.expr("sum(if(token is null, 0, n)) as occurrences")
+        F.expr("sum(if(token is null, n, 0)) as examples"),
+        F.expr("sum(if(token is null, 0, n)) as occurrences"),
     )
     by_task = defaultdict(list)
     for row in sorted(small_rows(totals, MAX_CLASSES, "different labels")):
         by_task[row.task].append(row)
 
     class_rows = [
-        {"task": task, "label_pos": position, "label": row.label, "bias": round(HUNDREDTHS * math.log(row.examples))}
+        {
+            "task": task,
+            "label_pos": position,
+            "label": row.label,
+            "bias": round(HUNDREDTHS * math.log(row.examples)),
+        }
         for task, classes in by_task.items()
         for position, row in enumerate(classes)
     ]
     class_table = constant_table(spark, class_rows, TABLES["model_classes"])
-    weight_tables = (_task_weights(counts, task, classes, vocabulary_size) for task, classes in by_task.items())
-    return ModelTables(class_table, reduce(DataFrame.union, weight_tables, empty_table(spark, TABLES["model_weights"])))
+    weight_tables = (
+        _task_weights(counts, task, classes, vocabulary_size) for task, classes in by_task.items()
+    )
+    return ModelTables(
+        class_table, reduce(DataFrame.union, weight_tables, empty_table(spark, TABLES["model_weights"]))
+    )

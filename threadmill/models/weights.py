@@ -88,7 +88,9 @@ class WeightModel:
 
     def _total(self, vectors: Column) -> Column:
         def add(total: Column, vector: Column) -> Column:
-            return F.coalesce(F.zip_with(vector, F.coalesce(total, self._biases()), lambda a, b: a + b), total)
+            return F.coalesce(
+                F.zip_with(vector, F.coalesce(total, self._biases()), lambda a, b: a + b), total
+            )
 
         vectors = self._within_budget(vectors)
         if len(set(self.budgets)) > 1:
@@ -103,7 +105,9 @@ class WeightModel:
     def _joined_scores(self, occurrences: DataFrame) -> DataFrame:
         scores = []
         for index, (position, bias) in enumerate(zip(self.classes.positions, self.classes.biases)):
-            counts = f"label_pos = {position}" + (f" and place < {self.budgets[index]}" if self.budgets else "")
+            counts = f"label_pos = {position}" + (
+                f" and place < {self.budgets[index]}" if self.budgets else ""
+            )
             scores.append(F.expr(f"{bias} + sum(if({counts}, weight, 0))"))
         return join_lookup(occurrences, self.table, ["token"]).groupBy("_text").agg(F.array(*scores))
 
@@ -171,6 +175,8 @@ def load_weight_models(
     def model(task: str) -> WeightModel:
         has_class = F.array_contains(constant_array(classes[task].positions, "int"), F.col("label_pos"))
         table = weights.where((F.col("task") == task) & has_class)
-        return WeightModel(classes[task], table, _vectors(rows, task, classes[task]), _budgets(task, classes[task]))
+        return WeightModel(
+            classes[task], table, _vectors(rows, task, classes[task]), _budgets(task, classes[task])
+        )
 
     return {task: model(task) for task in tasks}

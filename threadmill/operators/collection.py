@@ -105,7 +105,8 @@ def kept_threads(read: DataFrame, *page_columns: str) -> DataFrame:
 
 def examined_threads(read: DataFrame) -> DataFrame:
     """One row per thread read, with its language, whether it is kept and how many were kept before."""
-    return read.selectExpr("video_id", "page_no", "kept_before", "kept.item_no as taken", "inline(seen)").selectExpr(
+    seen = read.selectExpr("video_id", "page_no", "kept_before", "kept.item_no as taken", "inline(seen)")
+    return seen.selectExpr(
         "video_id",
         "page_no",
         "item_no",

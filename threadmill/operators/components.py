@@ -30,7 +30,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.selectExpr("inline(array((high as node, true as leaf), (low as node, false as leaf)))")
-    return ends.groupBy("node").agg(F.expr("any(leaf) and count(*) > 1 as unsettled")).where("unsettled").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.expr("any(leaf) and count(*) > 1 as unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:

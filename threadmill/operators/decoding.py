@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.binding import let
 from threadmill.functions.constants import constant_lookup
-from threadmill.functions.logits import best_index, best_label, is_usable, lead, pair_log_odds, sigmoid, softmax
+from threadmill.functions.logits import (
+    best_index,
+    best_label,
+    is_usable,
+    lead,
+    pair_log_odds,
+    sigmoid,
+    softmax,
+)
 from threadmill.models.classes import Classes
 from threadmill.operators.scaling import with_costly_column
 from threadmill.operators.versions import drop_copies, latest
@@ -63,7 +71,9 @@ def top_classes(outputs: DataFrame, classes: Mapping[str, Classes]) -> DataFrame
 def top_themes(outputs: DataFrame, classes: Mapping[str, Classes]) -> DataFrame:
     """The most probably entailed theme of every output with usable theme pairs."""
     log_odds = F.col("log_odds")
-    usable = with_costly_column(outputs, "log_odds", usable_logits("theme", classes)).where(log_odds.isNotNull())
+    usable = with_costly_column(outputs, "log_odds", usable_logits("theme", classes)).where(
+        log_odds.isNotNull()
+    )
     themes = usable.select(
         "output_id",
         "comment_id",

@@ -37,7 +37,10 @@ def distinct_authors(pages: DataFrame) -> DataFrame:
     A theta sketch depends only on the set it has seen, so repeats and row order do not move the estimate.
     """
     per_page = parse_thread_pages(pages, ["author_channel_id"]).select(
-        "fetch_id", "video_id", F.size("threads").alias("threads"), _fingerprints("threads.author_channel_id").alias("authors")
+        "fetch_id",
+        "video_id",
+        F.size("threads").alias("threads"),
+        _fingerprints("threads.author_channel_id").alias("authors"),
     )
     return (
         drop_copies(per_page, "fetch_id")
@@ -76,9 +79,13 @@ def length_quantiles(pages: DataFrame, detector: LanguageDetector, emoji: EmojiN
     """Per language, how many tokens the models would get from a thread: the maximum and three quantiles."""
 
     def measured(thread: Column) -> Column:
-        return F.struct(thread.lang.alias("lang"), F.size(tokens(emoji.replace(thread.comment))).alias("length"))
+        return F.struct(
+            thread.lang.alias("lang"), F.size(tokens(emoji.replace(thread.comment))).alias("length")
+        )
 
-    per_page = tagged_pages(pages, detector).select("fetch_id", F.transform("threads", measured).alias("threads"))
+    per_page = tagged_pages(pages, detector).select(
+        "fetch_id", F.transform("threads", measured).alias("threads")
+    )
     return (
         drop_copies(per_page, "fetch_id")
         .selectExpr("inline(threads)")
@@ -146,7 +153,9 @@ def sampled_language_shares(
     require_positive(size=size)
     spark = pages.sparkSession
     item_numbers = parse_thread_pages(pages, []).selectExpr("fetch_id", "threads.item_no as item_nos")
-    places = staged(drop_copies(item_numbers, "fetch_id")).selectExpr("fetch_id", "explode(item_nos) as item_no")
+    places = staged(drop_copies(item_numbers, "fetch_id")).selectExpr(
+        "fetch_id", "explode(item_nos) as item_no"
+    )
     population = places.count()
     size = min(size, population)
 

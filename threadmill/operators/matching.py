@@ -11,7 +11,9 @@ SCORING_DEADLINE = timedelta(hours=24)
 MICROSECONDS_PER_BLOCK = 60_000_000
 
 
-def first_answers(records: DataFrame, outputs: DataFrame, deadline: timedelta = SCORING_DEADLINE) -> DataFrame:
+def first_answers(
+    records: DataFrame, outputs: DataFrame, deadline: timedelta = SCORING_DEADLINE
+) -> DataFrame:
     """For each record, the earliest output for its comment from ``collected_at`` to the deadline.
 
     A record without one is ``overdue``. This is an as-of join: a comment's moments are scanned backwards
@@ -34,7 +36,11 @@ def first_answers(records: DataFrame, outputs: DataFrame, deadline: timedelta =
     answers = (
         accumulate_before(moments, ["comment_id"], "countdown", block, {"later": F.col("now")}, F.min)
         .selectExpr("comment_id", "collected_at", "coalesce(now, later) as answer")
-        .where(F.unix_micros("answer.scored_at") - F.unix_micros("collected_at") <= deadline // timedelta(microseconds=1))
+        .where(
+            F.unix_micros("answer.scored_at") - F.unix_micros("collected_at") <= deadline // timedelta(
+                microseconds=1
+            )
+        )
     )
     return join_lookup(records, answers, ["comment_id", "collected_at"], "left").selectExpr(
         "record_no", "comment_id", "answer.output_id", "answer.scored_at", "answer is null as overdue"

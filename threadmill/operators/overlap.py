@@ -50,7 +50,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, min_shared: int) -> DataFr
     """The candidate pairs that share enough videos, with the columns of both sets."""
     pairs = candidates.selectExpr("a.topic as topic_a", "b.topic as topic_b").distinct()
     for side in "ab":
-        named = sets.withColumn("common", F.col("common.video_id")).toDF(*(f"{c}_{side}" for c in sets.columns))
+        named = sets.withColumn("common", F.col("common.video_id")).toDF(
+            *(f"{c}_{side}" for c in sets.columns)
+        )
         pairs = join_lookup(pairs, named, [f"topic_{side}"])
     shared = F.size(F.array_intersect("common_a", "common_b")).cast("bigint")
     return pairs.withColumn("shared", shared).where(F.col("shared") >= min_shared)
@@ -95,7 +97,7 @@ def _spanning_links(videos: DataFrame, min_shared: int) -> DataFrame:
 
 
 def topic_clusters(topics: DataFrame, videos: DataFrame, min_shared: int = MIN_SHARED_VIDEOS) -> DataFrame:
-    """For each of the distinct ``topics``, the cluster that overlaps connect it to, and the cluster's size."""
+    """For each of the distinct ``topics``, the cluster that overlaps connect it to, with its size."""
     require_positive(min_shared=min_shared)
     videos = staged(videos.select("topic", "video_id"))
     roots = connected_components(_spanning_links(videos, min_shared)).toDF("topic", "root")
@@ -124,7 +126,9 @@ def greedy_cover(videos: DataFrame, worth: DataFrame, picks: int = 12) -> DataFr
     for pick_no in range(1, picks + 1):
         covered_worth = constant_lookup(covered, "bigint")
         best = (
-            offers.withColumn("offer", F.filter("offer", lambda video: covered_worth(video.video_id).isNull()))
+            offers.withColumn(
+                "offer", F.filter("offer", lambda video: covered_worth(video.video_id).isNull())
+            )
             .withColumn("gain", F.expr("aggregate(offer.worth, 0L, (total, worth) -> total + worth)"))
             .orderBy(F.desc("gain"), "topic")
             .first()
@@ -132,5 +136,9 @@ def greedy_cover(videos: DataFrame, worth: DataFrame, picks: int = 12) -> DataFr
         if best is None or best.gain <= 0:
             break
         covered.update(best.offer)
-        chosen.append({"pick_no": pick_no, "topic": best.topic, "gain": best.gain, "covered": sum(covered.values())})
-    return constant_table(videos.sparkSession, chosen, "pick_no int, topic string, gain bigint, covered bigint")
+        chosen.append(
+            {"pick_no": pick_no, "topic": best.topic, "gain": best.gain, "covered": sum(covered.values())}
+        )
+    return constant_table(
+        videos.sparkSession, chosen, "pick_no int, topic string, gain bigint, covered bigint"
+    )

@@ -77,7 +77,9 @@ def parse_pages(pages: DataFrame, item_type: str = _ANY_ITEM) -> DataFrame:
     return parsed.selectExpr("* except (content)", "coalesce(content.items, array()) as items")
 
 
-def _entries(fields: Callable[[Column], Mapping[str, Column]], required: Callable[[Column], Column]) -> Column:
+def _entries(
+    fields: Callable[[Column], Mapping[str, Column]], required: Callable[[Column], Column]
+) -> Column:
     """``item_no`` and ``fields`` of the items that have their ``required`` value."""
 
     def entry(item: Column, index: Column) -> Column:
@@ -140,7 +142,9 @@ def follow_chain(parsed: DataFrame, feed: Feed, **counts: Column) -> DataFrame:
 
 def as_requests(pages: DataFrame, feed: Feed) -> DataFrame:
     """Name the feed in ``source`` and its key ``request_key``, so that both feeds fit one table."""
-    return pages.selectExpr(f"'{feed.name}' as source", f"{feed.key} as request_key", f"* except ({feed.key})")
+    return pages.selectExpr(
+        f"'{feed.name}' as source", f"{feed.key} as request_key", f"* except ({feed.key})"
+    )
 
 
 def failed_requests(parsed: DataFrame, feed: Feed) -> DataFrame:

@@ -6,7 +6,7 @@ Medians and commonest values come from counts per value, so no group is ever hel
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.emoji import EmojiNames
@@ -75,7 +75,9 @@ def video_profiles(comments: DataFrame, results: DataFrame) -> DataFrame:
         "avg(stars) as mean_stars",
         "try_divide(sum(stars * double(like_count)), sum(nvl2(stars, double(like_count), 0))) as liked_stars",
     )
-    return _aggregate(counts, ["video_id"], *_of_whole("n", "mean_stars", "liked_stars"), *map(_commonest, tasks))
+    return _aggregate(
+        counts, ["video_id"], *_of_whole("n", "mean_stars", "liked_stars"), *map(_commonest, tasks)
+    )
 
 
 def author_profiles(comments: DataFrame, results: DataFrame) -> DataFrame:
@@ -161,7 +163,9 @@ def engagement(comments: DataFrame, results: DataFrame) -> DataFrame:
 
 def most_liked_per_theme(comments: DataFrame, results: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` most liked comments of each theme; the lower ``comment_id`` wins a tie."""
-    labelled = labelled_comments(comments, results, ["video_id", "comment", "like_count"], ["sentiment", "theme"])
+    labelled = labelled_comments(
+        comments, results, ["video_id", "comment", "like_count"], ["sentiment", "theme"]
+    )
     candidates = labelled.dropna(subset=["theme", "comment"]).fillna(0, ["like_count"])
     ranked = first_per_key(candidates, ["theme"], [F.desc("like_count"), "comment_id"], count, "like_rank")
     return ranked.select("theme", "like_rank", "comment_id", "video_id", "comment", "like_count", "sentiment")
@@ -175,9 +179,13 @@ def emoji_usage(comments: DataFrame, results: DataFrame, emoji: EmojiNames) -> D
         .selectExpr("stars", "emotion", "found", "explode(array_distinct(found)) as emoji")
         .selectExpr("emoji", "emotion", "stars", "size(found) - size(array_remove(found, emoji)) as uses")
     )
-    per_emotion = _aggregate(per_comment, ["emoji", "emotion"], "count(*) as n", "sum(uses) as uses", *_STAR_SUMS)
+    per_emotion = _aggregate(
+        per_comment, ["emoji", "emotion"], "count(*) as n", "sum(uses) as uses", *_STAR_SUMS
+    )
     keys = ["emoji", emoji.name(F.col("emoji")).alias("name")]
-    return _aggregate(per_emotion, keys, "sum(uses) as uses", "sum(n) as n", _MEAN_STARS, _commonest("emotion"))
+    return _aggregate(
+        per_emotion, keys, "sum(uses) as uses", "sum(n) as n", _MEAN_STARS, _commonest("emotion")
+    )
 
 
 def theme_keywords(results: DataFrame, count: int = 10) -> DataFrame:
@@ -189,19 +197,23 @@ def theme_keywords(results: DataFrame, count: int = 10) -> DataFrame:
         "*", "sum(n_theme) over (partition by token) as n_all"
     )
     # Products of two corpus-sized counts outgrow 64 bits, and the ranking must be exact.
-    surplus = "cast(n_theme as decimal(18)) * cast(total as decimal(18)) - cast(n_all as decimal(18)) * cast(size as decimal(18))"
+    surplus = "n_theme::decimal(18) * total::decimal(18) - n_all::decimal(18) * size::decimal(18)"
     scored = join_lookup(counts, sizes, ["theme"]).withColumn("surplus", F.expr(surplus))
     return first_per_key(scored, ["theme"], [F.desc("surplus"), "token"], count, "token_rank").selectExpr(
         "theme", "token", "n_theme", "n_all", "double(surplus) / total as excess", "token_rank"
     )
 
 
-def category_theme_mix(topics: DataFrame, videos: DataFrame, comments: DataFrame, results: DataFrame) -> DataFrame:
+def category_theme_mix(
+    topics: DataFrame, videos: DataFrame, comments: DataFrame, results: DataFrame
+) -> DataFrame:
     """The themes of the comments on each search category's ``videos``, with their mean ratings."""
     listings = topics.select("topic", "category").distinct()
     category_videos = videos.join(listings, "topic").select("category", "video_id").distinct()
     labelled = _with_stars(labelled_comments(comments, results, ["video_id"], ["sentiment", "theme"]))
-    per_video = _aggregate(labelled.where("theme is not null"), ["video_id", "theme"], "count(*) as n", *_STAR_SUMS)
+    per_video = _aggregate(
+        labelled.where("theme is not null"), ["video_id", "theme"], "count(*) as n", *_STAR_SUMS
+    )
     mix = _aggregate(
         per_video.join(category_videos, "video_id"),
         ["category", "theme"],
@@ -209,4 +221,6 @@ def category_theme_mix(topics: DataFrame, videos: DataFrame, comments: DataFrame
         "count(*) as videos",
         _MEAN_STARS,
     )
-    return mix.select("category", "theme", "n", "videos", share_of_total("n", "category").alias("share"), "mean_stars")
+    return mix.select(
+        "category", "theme", "n", "videos", share_of_total("n", "category").alias("share"), "mean_stars"
+    )

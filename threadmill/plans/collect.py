@@ -48,28 +48,45 @@ class Account(NamedTuple):
     added: int
 
 
-def _read_listed(ids: DataFrame, pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = ()) -> DataFrame:
+def _read_listed(
+    ids: DataFrame, pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = ()
+) -> DataFrame:
     sifted = reduce_for_keys(pages, ids.select("video_id"), lambda raw: sifted_pages(raw, rule, fields))
     return cut_at_cap(sifted, rule.cap)
 
 
+def _earlier_records(stored: DataFrame) -> DataFrame:
+    origin = ("'stored' as origin", "record_no as source_no", "0L as pos")
+    return stored.selectExpr(*origin, "record_no", *COMMENT_COLUMNS, "collected_at")
+
+
+def _new_records(ids: DataFrame, read: DataFrame, cap: int, last_record: int) -> DataFrame:
+    """The collected threads, numbered behind the store. Each line has room for a full cap."""
+    origin = ("'new' as origin", "line_no as source_no", "pos")
+    record_no = f"{last_record + 1}L + video_pos * {cap} + pos as record_no"
+    threads = threads_per_listing(ids, read)
+    return threads.selectExpr(*origin, record_no, *COMMENT_COLUMNS, "fetched_at as collected_at")
+
+
 def collect_comments(
-    lines: DataFrame, pages: DataFrame, stored: DataFrame, rule: CollectionRule, output: str
+    lines: DataFrame,
+    pages: DataFrame,
+    stored: DataFrame,
+    rule: CollectionRule,
+    output: str,
+    json_copy: bool = True,
 ) -> Collected:
     """Append the comments of every listed line to a working copy of the store ``stored``.
 
     Nothing is deduplicated: an id listed twice is collected twice, and so is a comment already stored.
-    Writes ``comments``, ``comments_json``, ``failed_requests``, ``language_report`` and ``run_counts``
-    under ``output``. With no listed id it writes nothing.
+    Writes ``comments``, its copy ``comments_json``, ``failed_requests``, ``language_report`` and
+    ``run_counts`` under ``output``. With no listed id it writes nothing.
     """
     spark = lines.sparkSession
-    earlier = stored.selectExpr(
-        "'stored' as origin", "record_no as source_no", "0L as pos", "record_no", *COMMENT_COLUMNS, "collected_at"
-    )
     listed = listed_ids(lines)
     if listed.isEmpty():
         log.warning("No video ids are listed, so nothing is collected")
-        return Collected(earlier, 0)
+        return Collected(_earlier_records(stored), 0)
 
     store = Table(spark, f"{output}/comments", WORKING_STORE)
     read, ids, last_record, copied = together(
@@ -77,29 +94,17 @@ def collect_comments(
         lambda: staged(_read_listed(listed, pages, rule, THREAD_FIELDS)),
         lambda: staged(number_ids(listed)),
         lambda: stored.selectExpr("zeroifnull(max(record_no))").first()[0],
-        lambda: store.replace(earlier),
+        lambda: store.replace(_earlier_records(stored)),
     )
-    new = threads_per_listing(ids, read).selectExpr(
-        "'new' as origin",
-        "line_no as source_no",
-        "pos",
-        f"{last_record + 1}L + video_pos * {rule.cap} + pos as record_no",
-        *COMMENT_COLUMNS,
-        "fetched_at as collected_at",
-    )
-
-    def append_and_export() -> int:
-        count = store.append(new)
-        export_comments(store.read(), f"{output}/comments_json")
-        return count
-
     added, failures, *_ = together(
         spark,
-        append_and_export,
+        lambda: store.append(_new_records(ids, read, rule.cap, last_record)),
         lambda: save(failed_requests(read, THREADS), f"{output}/failed_requests"),
         lambda: save(language_report(ids, read), f"{output}/language_report"),
         lambda: save(run_counts(ids, read, rule.cap), f"{output}/run_counts"),
     )
+    if json_copy:
+        export_comments(store.read(), f"{output}/comments_json")
     log.info("Added %d comments, making %d; %d videos failed", added, copied + added, failures.count)
     return Collected(store.read(), added)
 
@@ -143,14 +148,17 @@ def merge_comments(
     """
     spark = lines.sparkSession
     table = Table(spark, f"{output}/comments", f"{COMMENT}, action string")
-    target = records_by_id(stored, "video_id", *COMMENT_DETAILS).selectExpr(*COMMENT_COLUMNS, "'kept' as action")
+    target = records_by_id(stored, "video_id", *COMMENT_DETAILS).selectExpr(
+        *COMMENT_COLUMNS, "'kept' as action"
+    )
     collected, _ = together(
         spark,
         lambda: staged(kept_threads(_read_listed(listed_ids(lines), pages, rule, THREAD_FIELDS))),
         lambda: table.replace(target, 0),
     )
     source = earliest(collected.where("comment_id is not null"), ["comment_id"], ["video_id", "pos"])
-    both = stored.selectExpr("'stored' as origin", *COMMENT_COLUMNS).union(collected.selectExpr("'new'", *COMMENT_COLUMNS))
+    earlier = stored.selectExpr("'stored' as origin", *COMMENT_COLUMNS)
+    both = earlier.union(collected.selectExpr("'new' as origin", *COMMENT_COLUMNS))
     count, without_id = together(
         spark,
         lambda: table.replace(_merged(table.read(), source)),

@@ -25,13 +25,19 @@ def extract_hits(pages: DataFrame, output: str) -> DataFrame:
     parsed = parse_search_pages(pages)
     _set_aside(rejects(parsed, SEARCH, "hits", "no_video_id"), f"{output}/rejected_hits")
     requests = drop_copies(parsed.select("fetch_id", "topic", "page_no", "hits"), "fetch_id")
-    return requests.selectExpr("*", "inline(hits)").select("fetch_id", "item_no", "topic", "page_no", "video_id")
+    return requests.selectExpr("*", "inline(hits)").select(
+        "fetch_id", "item_no", "topic", "page_no", "video_id"
+    )
 
 
 def extract_threads(pages: DataFrame, output: str) -> DataFrame:
     """Every thread of every request. Unreadable bodies and items without text go to ``rejected_threads``."""
-    _set_aside(rejects(parse_thread_pages(pages, []), THREADS, "threads", "no_text"), f"{output}/rejected_threads")
-    requests = drop_copies(parse_thread_pages(pages).select("fetch_id", "page_no", "video_id", "threads"), "fetch_id")
+    _set_aside(
+        rejects(parse_thread_pages(pages, []), THREADS, "threads", "no_text"), f"{output}/rejected_threads"
+    )
+    requests = drop_copies(
+        parse_thread_pages(pages).select("fetch_id", "page_no", "video_id", "threads"), "fetch_id"
+    )
     return requests.selectExpr("*", "inline(threads)").select(
         "fetch_id", "item_no", "page_no", "video_id", "comment_id", *COMMENT_DETAILS
     )
@@ -40,7 +46,7 @@ def extract_threads(pages: DataFrame, output: str) -> DataFrame:
 def keep_language(
     comments: DataFrame, detector: LanguageDetector, output: str, language: str = ENGLISH
 ) -> DataFrame:
-    """The rows whose ``comment`` is in ``language``. The others go to ``other_languages`` with their ``lang``."""
+    """The rows whose ``comment`` is in ``language``. The others go to ``other_languages``, tagged."""
     tagged = staged(detector.tag(comments).drop("score"))
     _set_aside(tagged.where(F.col("lang") != language), f"{output}/other_languages")
     return tagged.where(F.col("lang") == language).drop("lang")

@@ -96,7 +96,13 @@ def first_cursors(keys: DataFrame, feed: Feed) -> DataFrame:
     return (
         keys.select(feed.key)
         .distinct()
-        .selectExpr("*", "0 as first_page", "string(null) as cursor", "0 as kept", "cast(array() as array<string>) as found")
+        .selectExpr(
+            "*",
+            "0 as first_page",
+            "string(null) as cursor",
+            "0 as kept",
+            "cast(array() as array<string>) as found",
+        )
     )
 
 
@@ -129,7 +135,9 @@ def fetch_until(cursors: DataFrame, service: PageService, goal: Goal, output: st
     while True:
         if round_no:
             cursors = progress.read_write(round_no).where("continues")
-            cursors = cursors.selectExpr(feed.key, "page_no + 1 as first_page", "next_token as cursor", "kept", "found")
+            cursors = cursors.selectExpr(
+                feed.key, "page_no + 1 as first_page", "next_token as cursor", "kept", "found"
+            )
             if cursors.isEmpty():
                 break
         round_no += 1
@@ -166,12 +174,16 @@ def pages_for(keys: DataFrame, source: PageSource, goal: Goal, output: str) -> D
 
 def page_log(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per fetched page: its items, the position of its first one, its cursor and its failure."""
-    parsed = parse_pages(pages).withColumn("items", F.size("items")).select(feed.key, "fetched_at", *_PAGE_COLUMNS)
+    parsed = (
+        parse_pages(pages).withColumn("items", F.size("items")).select(feed.key, "fetched_at", *_PAGE_COLUMNS)
+    )
     return follow_chain(parsed, feed, first_pos=F.col("items")).drop("fetched_at")
 
 
 def round_log(progress: DataFrame, feed: Feed) -> DataFrame:
     """One row per key and round: the first page taken, how many, and the count afterwards."""
     return progress.groupBy(feed.key, "round_no").agg(
-        F.min("page_no").alias("first_page"), F.count("*").cast("int").alias("pages"), F.max("kept").alias("kept")
+        F.min("page_no").alias("first_page"),
+        F.count("*").cast("int").alias("pages"),
+        F.max("kept").alias("kept"),
     )

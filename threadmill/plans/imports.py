@@ -14,7 +14,7 @@ from threadmill.sources.tables import Saved, save
 
 
 def import_comment_files(files: DataFrame, output: str) -> Saved:
-    """Write the entries of readable comment files to ``comments``, and list the rest in ``unreadable_files``."""
+    """Write the entries of readable comment files to ``comments``. ``unreadable_files`` lists the rest."""
     parsed = parse_files(files.where("kind = 'comments'"), COMMENT_RECORD)
     imported, _ = together(
         files.sparkSession,

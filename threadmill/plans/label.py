@@ -48,6 +48,23 @@ def _portions(records: DataFrame, count: int, portion_rows: int | None) -> list[
     return [*cut, rest]
 
 
+def _earlier_results(results: DataFrame, comments: DataFrame, carry: Sequence[str]) -> DataFrame:
+    origin = ("'stored' as origin", "result_no as source_no")
+    blanks = {name: F.lit(None).cast(comments.schema[name].dataType) for name in carry}
+    return results.selectExpr(*origin, "result_no", "comment_id", *RESULT_COLUMNS).withColumns(blanks)
+
+
+def _behind(saved: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+    """The records behind the last one ``saved``, with the numbers for their results, and their count."""
+    marks = saved.selectExpr("zeroifnull(max(result_no))", "max(source_no) filter (where origin = 'new')")
+    last_result, last_record = marks.first()
+    if last_record is not None:
+        texts = texts.where(F.col("record_no") > last_record)
+    count, first_record = texts.selectExpr("count(*)", "zeroifnull(min(record_no))").first()
+    result_no = (F.col("record_no") - first_record + last_result + 1).alias("result_no")
+    return texts.select("*", result_no).selectExpr("*", "'new' as origin", "record_no as source_no"), count
+
+
 def label_comments(
     comments: DataFrame,
     results: DataFrame,
@@ -55,41 +72,30 @@ def label_comments(
     output: str,
     carry: Sequence[str] = (),
     portion_rows: int | None = None,
+    json_copy: bool = True,
 ) -> Labelled:
     """Label every record that has a text and append the labels to a working copy of ``results``.
 
     Earlier results exempt nothing; see :func:`label_missing` for that. New rows also get the ``carry``
-    columns of their record. Writes ``results`` and ``results_json`` under ``output``, and nothing if there
-    is no text. Records are saved in ascending portions, and a run on the same ``output`` continues behind
-    the last one saved.
+    columns of their record. Writes ``results`` and its copy ``results_json`` under ``output``, and nothing
+    if there is no text. Records are saved in ascending portions, and a run on the same ``output`` continues
+    behind the last one saved.
     """
-    spark = comments.sparkSession
-    columns = ("origin", "source_no", "result_no", "comment_id", *RESULT_COLUMNS, *carry)
-    earlier = (
-        results.selectExpr("'stored' as origin", "result_no as source_no", "result_no", "comment_id", *RESULT_COLUMNS)
-        .withColumns({name: F.lit(None).cast(comments.schema[name].dataType) for name in carry})
-    )
+    earlier = _earlier_results(results, comments, carry)
     texts = comments.where("comment is not null").select("record_no", "comment_id", "comment", *carry)
     if texts.isEmpty():
         log.warning("There are no comments, so nothing is labelled")
         return Labelled(earlier, 0)
 
-    store = Table(spark, f"{output}/results", earlier.schema)
+    store = Table(comments.sparkSession, f"{output}/results", earlier.schema)
     store.replace(earlier, 0)
-    saved, last_result, last_record = store.read().selectExpr(
-        "count(*)", "zeroifnull(max(result_no))", "max(source_no) filter (where origin = 'new')"
-    ).first()
-    if last_record is not None:
-        texts = texts.where(F.col("record_no") > last_record)
-    count, first_record = texts.selectExpr("count(*)", "min(record_no)").first()
-    for portion in _portions(texts, count, portion_rows):
-        labelled = labeller.label(spread(portion)).selectExpr(
-            "*", "'new' as origin", "record_no as source_no", f"record_no - ({first_record}L) + {last_result + 1}L as result_no"
-        )
-        store.append(labelled.select(*columns))
-    export_results(store.read(), f"{output}/results_json")
-    log.info("Processed %d comments; %d results are saved", count, saved + count)
-    return Labelled(store.read(), count)
+    pending, count = _behind(store.read(), texts)
+    for portion in _portions(pending, count, portion_rows):
+        store.append(labeller.label(spread(portion)).select(*earlier.columns))
+    saved = store.read()
+    total = export_results(saved, f"{output}/results_json").count if json_copy else saved.count()
+    log.info("Processed %d comments; %d results are saved", count, total)
+    return Labelled(saved, count)
 
 
 def label_missing(
@@ -102,7 +108,9 @@ def label_missing(
     """
     spark = comments.sparkSession
     store = Table(spark, f"{output}/results", f"comment_id string, origin string, {RESULT_RECORD}")
-    earlier = results_by_id(results, *RESULT_COLUMNS).selectExpr("comment_id", "'stored' as origin", *RESULT_COLUMNS)
+    earlier = results_by_id(results, *RESULT_COLUMNS).selectExpr(
+        "comment_id", "'stored' as origin", *RESULT_COLUMNS
+    )
     _, (without_id, without_text) = together(
         spark,
         lambda: store.replace(earlier, 0),
@@ -110,13 +118,12 @@ def label_missing(
     )
     log.info("%d records lack a comment_id and %d lack a text", without_id, without_text)
 
-    unlabelled = records_by_id(comments, "comment").where("comment is not null").join(
-        store.read().select("comment_id", "origin"), "comment_id", "left"
-    )
-    pending = staged(unlabelled.where("origin is null").drop("origin").sortWithinPartitions("record_no"))
+    unlabelled = records_by_id(comments, "comment").join(store.read(), "comment_id", "left_anti")
+    pending = staged(unlabelled.where("comment is not null").sortWithinPartitions("record_no"))
     count = pending.count()
     for portion in _portions(pending, count, portion_rows):
-        store.append(labeller.label(spread(portion)).selectExpr("comment_id", "'new' as origin", *RESULT_COLUMNS))
+        labelled = labeller.label(spread(portion))
+        store.append(labelled.selectExpr("comment_id", "'new' as origin", *RESULT_COLUMNS))
     log.info("Labelled %d comments that had no result", count)
     return Labelled(store.read(), count)
 
@@ -124,14 +131,13 @@ def label_missing(
 def label_files(files: DataFrame, labeller: Labeller, output: str) -> Saved:
     """Label the entries of JSON comment files and add the entries of earlier JSON result files.
 
-    Writes ``results``, ``results_json`` and ``unreadable_files`` under ``output``; the inputs stay as they are.
+    Writes ``results``, ``results_json`` and ``unreadable_files`` under ``output``, never over an input.
     """
     comment_files = parse_files(files.where("kind = 'comments'"), COMMENT_RECORD)
     result_files = parse_files(files.where("kind = 'results'"), RESULT_RECORD)
     new = labeller.label(file_entries(comment_files).select("file_id", "pos", "comment"))
-    both = file_entries(result_files).selectExpr("file_id", "pos", "'stored' as origin", *RESULT_COLUMNS).union(
-        new.selectExpr("file_id", "pos", "'new'", *RESULT_COLUMNS)
-    )
+    earlier = file_entries(result_files).selectExpr("file_id", "pos", "'stored' as origin", *RESULT_COLUMNS)
+    both = earlier.union(new.selectExpr("file_id", "pos", "'new' as origin", *RESULT_COLUMNS))
     results, _ = together(
         files.sparkSession,
         lambda: save(both, f"{output}/results"),

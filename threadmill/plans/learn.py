@@ -39,8 +39,12 @@ class Learned(NamedTuple):
 
 def load_models(spark: SparkSession, folder: str, tasks: Sequence[str]) -> dict[str, WeightModel]:
     """The learned models saved in ``folder``. They read whole texts."""
-    classes, weights = (Table(spark, f"{folder}/{name}", TABLES[name]).read() for name in ("model_classes", "model_weights"))
-    return {task: model.without_budget() for task, model in load_weight_models(classes, weights, tasks).items()}
+    classes, weights = (
+        Table(spark, f"{folder}/{name}", TABLES[name]).read() for name in ("model_classes", "model_weights")
+    )
+    return {
+        task: model.without_budget() for task, model in load_weight_models(classes, weights, tasks).items()
+    }
 
 
 def save_and_reload(tables: ModelTables, tasks: Sequence[str], output: str) -> dict[str, WeightModel]:
@@ -63,7 +67,9 @@ def _report(comparisons: DataFrame, path: str) -> DataFrame:
     )
     report = save(accuracy, path)
     for row in report.rows.where("expected is null").collect():
-        log.info("%s: %.1f%% of %d rows agree; classes are in %s", row.task, 100 * row.accuracy, row.n, report.path)
+        log.info(
+            "%s: %.1f%% of %d rows agree; classes are in %s", row.task, 100 * row.accuracy, row.n, report.path
+        )
     return report.rows
 
 
@@ -81,8 +87,12 @@ def learn_labels(results: DataFrame, classes: Classes, task: str, output: str) -
     texts = with_tokens(spread(staged(rows)))
     examples = texts.where("not held_out").selectExpr(f"'{task}' as task", "weak_label as label", "tokens")
     model = save_and_reload(train(examples), [task], output)[task]
-    predictions = save(add_labels(texts, {"predicted": model}).drop("comment", "tokens"), f"{output}/predictions").rows
-    comparisons = predictions.where("held_out").selectExpr(f"'{task}' as task", "weak_label as expected", "predicted")
+    predictions = save(
+        add_labels(texts, {"predicted": model}).drop("comment", "tokens"), f"{output}/predictions"
+    ).rows
+    comparisons = predictions.where("held_out").selectExpr(
+        f"'{task}' as task", "weak_label as expected", "predicted"
+    )
     return Learned(predictions, _report(comparisons, f"{output}/accuracy"))
 
 
@@ -95,7 +105,9 @@ def learn_languages(samples: DataFrame, output: str) -> Learned:
     texts = samples.where("text is not null").select(
         "sample_id", _held_out("sample_id"), "lang", letter_grams("text").alias("tokens")
     )
-    examples = texts.where("not held_out and lang is not null").selectExpr("'language' as task", "lang as label", "tokens")
+    examples = texts.where("not held_out and lang is not null").selectExpr(
+        "'language' as task", "lang as label", "tokens"
+    )
     model = save_and_reload(train(examples), ["language"], output)["language"]
     predicted = f"coalesce(if(size(tokens) > 0, best, null), '{UNKNOWN_LANGUAGE}') as predicted"
     judged = add_labels(texts, {"best": model}).selectExpr("sample_id", "held_out", "lang", predicted)
@@ -109,7 +121,11 @@ def learn_languages(samples: DataFrame, output: str) -> Learned:
 def _unlabelled(comments: DataFrame, results: DataFrame) -> DataFrame:
     columns = ("record_no", "comment_id", "comment")
     with_id = records_by_id(comments, "comment").join(results_by_id(results), "comment_id", "left")
-    return with_id.where("result_no is null").select(*columns).union(comments.where("comment_id is null").select(*columns))
+    return (
+        with_id.where("result_no is null")
+        .select(*columns)
+        .union(comments.where("comment_id is null").select(*columns))
+    )
 
 
 def backfill_labels(
@@ -128,9 +144,13 @@ def backfill_labels(
         lambda: save_and_reload(train(examples.where("label is not null")), LABEL_TASKS, output),
         lambda: staged(_unlabelled(comments, results)),
     )
-    both = Labeller(checker.emoji, {**learned, **{f"checked_{task}": checker.models[task] for task in LABEL_TASKS}})
+    both = Labeller(
+        checker.emoji, {**learned, **{f"checked_{task}": checker.models[task] for task in LABEL_TASKS}}
+    )
     labelled = staged(both.label(spread(pending)).drop("comment"))
-    comparisons = labelled.selectExpr(row_per_task(LABEL_TASKS, "checked_{task} as expected, {task} as predicted"))
+    comparisons = labelled.selectExpr(
+        row_per_task(LABEL_TASKS, "checked_{task} as expected, {task} as predicted")
+    )
     labels, agreement = together(
         comments.sparkSession,
         lambda: save(labelled.select("record_no", "comment_id", *LABEL_TASKS), f"{output}/learned_labels"),

@@ -44,7 +44,9 @@ def compact_comments(comments: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def publish_corpus(comments: DataFrame, results: DataFrame, classes: dict[str, Classes], output: str) -> Saved:
+def publish_corpus(
+    comments: DataFrame, results: DataFrame, classes: dict[str, Classes], output: str
+) -> Saved:
     """Replace ``corpus`` under ``output`` by the current comments that have a text and four known labels.
 
     Every other current result goes to ``quarantine`` with the first ``cause`` that applies.
@@ -53,7 +55,9 @@ def publish_corpus(comments: DataFrame, results: DataFrame, classes: dict[str, C
     for task in LABEL_TASKS:
         cause = cause.when(~classes[task].contain(task), f"unknown_{task}")
     records = records_by_id(comments, "video_id", *COMMENT_DETAILS)
-    pairs = staged(results_by_id(results, *LABEL_TASKS).join(records, "comment_id", "left").withColumn("cause", cause))
+    pairs = staged(
+        results_by_id(results, *LABEL_TASKS).join(records, "comment_id", "left").withColumn("cause", cause)
+    )
     rejected = ("result_no", "comment_id", *LABEL_TASKS)
     failing = pairs.where("cause is not null").select(*rejected, "cause")
     without_id = results.where("comment_id is null").select(*rejected, F.lit("no_comment_id"))
@@ -66,7 +70,9 @@ def publish_corpus(comments: DataFrame, results: DataFrame, classes: dict[str, C
     return corpus
 
 
-def merge_outputs(results: DataFrame, outputs: DataFrame, classes: dict[str, Classes], output: str) -> DataFrame:
+def merge_outputs(
+    results: DataFrame, outputs: DataFrame, classes: dict[str, Classes], output: str
+) -> DataFrame:
     """Merge the labels decoded from each comment's latest model output into its current result.
 
     The table ``results`` under ``output`` starts as the current rows of ``results``, and later runs merge
@@ -77,8 +83,12 @@ def merge_outputs(results: DataFrame, outputs: DataFrame, classes: dict[str, Cla
     target = results_by_id(results, *LABEL_TASKS).selectExpr(
         "comment_id", *LABEL_TASKS, "bigint(null) as output_id", "0 as decoded"
     )
-    decoded, _ = together(spark, lambda: staged(decode_labels(outputs, classes)), lambda: table.replace(target, 0))
-    unusable = decoded.selectExpr("output_id", row_per_task(LABEL_TASKS, "{task} as label")).where("label is null")
+    decoded, _ = together(
+        spark, lambda: staged(decode_labels(outputs, classes)), lambda: table.replace(target, 0)
+    )
+    unusable = decoded.selectExpr("output_id", row_per_task(LABEL_TASKS, "{task} as label")).where(
+        "label is null"
+    )
     merged = (
         table.read()
         .alias("old")

@@ -40,6 +40,7 @@ class TopicsToLabels:
     output: str
     category: str | None = None
     videos_per_topic: int = VIDEOS_PER_TOPIC
+    json_copies: bool = False
 
     def __post_init__(self) -> None:
         require_positive(videos_per_topic=self.videos_per_topic)
@@ -61,21 +62,31 @@ class TopicsToLabels:
             else:
                 work()
                 touch(spark, mark)
-        return Table(spark, f"{self.output}/results", f"video_id string, pos bigint, comment_id string, {RESULT_RECORD}").read()
+        return Table(
+            spark,
+            f"{self.output}/results",
+            f"video_id string, pos bigint, comment_id string, {RESULT_RECORD}",
+        ).read()
 
     def _discover(self) -> None:
         chosen = distinct_topics(self.topics, self.category)
-        pages = pages_for(chosen, self.searches, DistinctVideos(self.videos_per_topic), f"{self.output}/searches")
+        pages = pages_for(
+            chosen, self.searches, DistinctVideos(self.videos_per_topic), f"{self.output}/searches"
+        )
         discover_videos(self.topics, pages, self.output, self.category, self.videos_per_topic)
 
     def _collect(self) -> None:
         spark = self.topics.sparkSession
         lines = read_id_lines(spark, f"{self.output}/video_ids")
-        pages = pages_for(listed_ids(lines), self.threads, WantedComments(self.rule), f"{self.output}/threads")
-        collect_comments(lines, pages, empty_table(spark, TABLES["stored_comments"]), self.rule, self.output)
+        pages = pages_for(
+            listed_ids(lines), self.threads, WantedComments(self.rule), f"{self.output}/threads"
+        )
+        no_comments = empty_table(spark, TABLES["stored_comments"])
+        collect_comments(lines, pages, no_comments, self.rule, self.output, self.json_copies)
 
     def _label(self) -> None:
         spark = self.topics.sparkSession
         comments = Table(spark, f"{self.output}/comments", WORKING_STORE).read()
         no_results = empty_table(spark, TABLES["stored_results"])
-        label_comments(comments, no_results, self.labeller, self.output, carry=("video_id", "pos"))
+        carry = ("video_id", "pos")
+        label_comments(comments, no_results, self.labeller, self.output, carry, json_copy=self.json_copies)

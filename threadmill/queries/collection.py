@@ -17,14 +17,18 @@ def id_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.number_ids(collection.listed_ids(Dataset(spark, data_dir).table("video_id_lines")))
 
 
-ID_LIST_SCAN_SQL = f"WITH {LISTED} SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS video_pos FROM listed"
+ID_LIST_SCAN_SQL = (
+    f"WITH {LISTED} SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS video_pos FROM listed"
+)
 
 
 def thread_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages requested for each listed video, up to its last page or first failure."""
     data = Dataset(spark, data_dir)
     service = RecordedService(THREADS, data.table("thread_pages"))
-    pages = fetch.fetch_all(collection.listed_ids(data.table("video_id_lines")), service, scratch_folder(spark))
+    pages = fetch.fetch_all(
+        collection.listed_ids(data.table("video_id_lines")), service, scratch_folder(spark)
+    )
     columns = ("video_id", "page_no", "fetch_id", "items", "first_pos", "next_token", "reason")
     return fetch.page_log(pages, THREADS).select(*columns)
 
@@ -41,7 +45,9 @@ def fetch_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     service = RecordedService(THREADS, data.table("thread_pages"))
     cursors = fetch.first_cursors(collection.listed_ids(data.table("video_id_lines")), THREADS)
-    run = fetch.fetch_until(cursors, service, fetch.WantedComments(data.english_rule()), scratch_folder(spark))
+    run = fetch.fetch_until(
+        cursors, service, fetch.WantedComments(data.english_rule()), scratch_folder(spark)
+    )
     return fetch.round_log(run.progress, THREADS)
 
 
@@ -55,7 +61,8 @@ steps AS (
     SELECT video_id, english, 0 AS round_no, 0 AS first_page, 0 AS pages, 0 AS kept FROM yields
     UNION ALL
     SELECT video_id, english, round_no + 1, start, taken, least(list_sum(english[:start + taken]), 1000)::INT
-    FROM (SELECT *, first_page + pages AS start, least(ceil((1000 - kept) / 100), len(english) - start)::INT AS taken
+    FROM (SELECT *, first_page + pages AS start,
+                 least(ceil((1000 - kept) / 100), len(english) - start)::INT AS taken
           FROM steps)
     WHERE taken > 0)
 SELECT video_id, round_no, first_page, pages, kept FROM steps WHERE round_no > 0"""
@@ -95,15 +102,19 @@ counted AS (
 linked AS (
     SELECT source, request_key, count(*) AS length,
            count(*) FILTER (page_no > 0 AND page_token IS DISTINCT FROM offered) AS breaks
-    FROM (SELECT *, lag(next_token) OVER (PARTITION BY source, request_key ORDER BY page_no) AS offered FROM chain)
+    FROM (SELECT *, lag(next_token) OVER (PARTITION BY source, request_key ORDER BY page_no) AS offered
+          FROM chain)
     GROUP BY ALL),
 repeated AS (
     SELECT 'search' AS source, topic AS request_key, count(video_id) - count(DISTINCT video_id) AS repeats
     FROM hits WHERE in_chain GROUP BY topic
     UNION ALL
-    SELECT 'thread', video_id, count(comment_id) - count(DISTINCT comment_id) FROM threads WHERE in_chain GROUP BY video_id)
-SELECT source, request_key, requests, copies, requests - answers AS superseded, coalesce(length, 0) AS chain_pages,
-       answers - chain_pages AS stranded, coalesce(breaks, 0) AS cursor_breaks, coalesce(repeats, 0) AS repeated_ids
+    SELECT 'thread', video_id, count(comment_id) - count(DISTINCT comment_id)
+    FROM threads WHERE in_chain GROUP BY video_id)
+SELECT source, request_key, requests, copies, requests - answers AS superseded,
+       coalesce(length, 0) AS chain_pages,
+       answers - chain_pages AS stranded, coalesce(breaks, 0) AS cursor_breaks,
+       coalesce(repeats, 0) AS repeated_ids
 FROM counted LEFT JOIN linked USING (source, request_key) LEFT JOIN repeated USING (source, request_key)"""
 
 
@@ -152,7 +163,11 @@ SELECT video_id, pos, page_no, item_no, comment_id, {DETAILS} FROM kept"""
 def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the comment store after adding each listed video's first 1000 English comments."""
     data = Dataset(spark, data_dir)
-    lines, pages, stored = data.table("video_id_lines"), data.texts("thread_pages"), data.store("stored_comments")
+    lines, pages, stored = (
+        data.table("video_id_lines"),
+        data.texts("thread_pages"),
+        data.store("stored_comments"),
+    )
     run = collect.collect_comments(lines, pages, stored, data.english_rule(), scratch_folder(spark))
     return run.store.drop("record_no", "collected_at")
 
@@ -160,7 +175,8 @@ def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 COLLECT_COMMENTS_SQL = f"""WITH {COLLECTION}
 SELECT 'stored' AS origin, record_no AS source_no, 0::BIGINT AS pos, comment_id, video_id, {DETAILS}
 FROM stored_comments
-UNION ALL SELECT 'new', line_no, pos, comment_id, video_id, {DETAILS} FROM listed JOIN kept USING (video_id)"""
+UNION ALL SELECT 'new', line_no, pos, comment_id, video_id, {DETAILS}
+FROM listed JOIN kept USING (video_id)"""
 
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +211,8 @@ def collection_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLECTION_RUN_COUNTS_SQL = f"""WITH {COLLECTION}
-SELECT line_no, video_id, coalesce(pages, 0) AS pages, coalesce(examined, 0) AS examined, coalesce(added, 0) AS added,
+SELECT line_no, video_id, coalesce(pages, 0) AS pages, coalesce(examined, 0) AS examined,
+       coalesce(added, 0) AS added,
        CASE WHEN added = 1000 THEN 'capped' WHEN last.reason IS NOT NULL THEN 'failed'
             WHEN pages > 0 AND last.next_token IS NULL THEN 'complete' ELSE 'unfinished' END AS outcome,
        last.reason AS reason
@@ -210,7 +227,8 @@ def collection_restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLECTION_RESTART_PLAN_SQL = f"""WITH {COLLECTION}
-SELECT video_id, (coalesce(pages, 0) - (last.reason IS NOT NULL)::INT)::INT AS next_page_no, last_cursor AS page_token,
+SELECT video_id, (coalesce(pages, 0) - (last.reason IS NOT NULL)::INT)::INT AS next_page_no,
+       last_cursor AS page_token,
        1000 - coalesce(added, 0) AS remaining, coalesce(last.reason, 'not_fetched') AS cause
 FROM (SELECT DISTINCT video_id FROM listed) LEFT JOIN video_totals USING (video_id)
 WHERE pages IS NULL OR (added < 1000 AND (last.reason IS NOT NULL OR last.next_token IS NOT NULL))"""
@@ -219,7 +237,11 @@ WHERE pages IS NULL OR (added < 1000 AND (last.reason IS NOT NULL OR last.next_t
 def collect_comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store after merging a collection run into it by comment id."""
     data = Dataset(spark, data_dir)
-    lines, pages, stored = data.table("video_id_lines"), data.texts("thread_pages"), data.store("stored_comments")
+    lines, pages, stored = (
+        data.table("video_id_lines"),
+        data.texts("thread_pages"),
+        data.store("stored_comments"),
+    )
     return collect.merge_comments(lines, pages, stored, data.english_rule(), scratch_folder(spark))
 
 

@@ -39,7 +39,8 @@ def top_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_THEME_SQL = f"""WITH {OUTPUTS}
-SELECT output_id, comment_id, label AS theme, 1 / (1 + exp(-logits[best])) AS score FROM decoded WHERE task = 'theme'"""
+SELECT output_id, comment_id, label AS theme, 1 / (1 + exp(-logits[best])) AS score
+FROM decoded WHERE task = 'theme'"""
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,10 @@ def label_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_CONFIDENCE_HISTOGRAM_SQL = f"""WITH {OUTPUTS}
-SELECT task, label, least(floor(10 * confidence), 9)::INT AS band, count(*) AS n, avg(confidence) AS mean_confidence
-FROM (SELECT *, 1 / list_sum(powers) AS confidence FROM decoded WHERE newest AND task <> 'theme') GROUP BY ALL"""
+SELECT task, label, least(floor(10 * confidence), 9)::INT AS band, count(*) AS n,
+       avg(confidence) AS mean_confidence
+FROM (SELECT *, 1 / list_sum(powers) AS confidence FROM decoded WHERE newest AND task <> 'theme')
+GROUP BY ALL"""
 
 
 def merge_external_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ fresh AS (
     SELECT outputs.comment_id, output_id, count(task) AS n,
            map_from_entries(list((task, label)) FILTER (task IS NOT NULL)) AS labels
     FROM outputs LEFT JOIN decoded USING (output_id) WHERE outputs.newest GROUP BY ALL)
-SELECT comment_id, coalesce(labels['sentiment'], sentiment) AS sentiment, coalesce(labels['emotion'], emotion) AS emotion,
+SELECT comment_id, coalesce(labels['sentiment'], sentiment) AS sentiment,
+       coalesce(labels['emotion'], emotion) AS emotion,
        coalesce(labels['intention'], intention) AS intention, coalesce(labels['theme'], theme) AS theme,
        output_id, coalesce(n, 0)::INT AS decoded
 FROM (FROM results WHERE comment_id IS NOT NULL) FULL JOIN fresh USING (comment_id)"""

@@ -21,7 +21,8 @@ def topic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_CATALOG_SQL = """
-SELECT topic, min(topic_pos) AS first_pos, count(*) AS entries, list_sort(list(DISTINCT category)) AS categories,
+SELECT topic, min(topic_pos) AS first_pos, count(*) AS entries,
+       list_sort(list(DISTINCT category)) AS categories,
        (SELECT count(DISTINCT fetch_id) FROM search_pages p WHERE p.topic = t.topic) AS requests
 FROM search_topics t GROUP BY topic"""
 
@@ -32,12 +33,15 @@ def search_source(spark: SparkSession, data_dir: str) -> DataFrame:
     service = RecordedService(SEARCH, data.table("search_pages"))
     cursors = fetch.first_cursors(data.table("search_topics"), SEARCH)
     progress = fetch.fetch_until(cursors, service, fetch.DistinctVideos(), scratch_folder(spark)).progress
-    return progress.selectExpr("topic", "page_no", "fetch_id", "items", "kept as ids_so_far", "next_token", "reason")
+    return progress.selectExpr(
+        "topic", "page_no", "fetch_id", "items", "kept as ids_so_far", "next_token", "reason"
+    )
 
 
 SEARCH_SOURCE_SQL = f"""WITH {HITS}
 SELECT request_key AS topic, page_no, fetch_id, len(items)::INT AS items,
-       (SELECT count(*) FROM topic_videos v WHERE v.topic = c.request_key AND v.page_no <= c.page_no)::INT AS ids_so_far,
+       (SELECT count(*)
+        FROM topic_videos v WHERE v.topic = c.request_key AND v.page_no <= c.page_no)::INT AS ids_so_far,
        next_token, reason
 FROM chain c
 WHERE source = 'search' AND request_key IN (SELECT topic FROM search_topics)
@@ -54,7 +58,9 @@ SEARCH_HITS_SQL = f"WITH {HITS} SELECT fetch_id, item_no, topic, page_no, video_
 
 def first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All distinct videos of every searched topic, without a cap, at the place where each first appears."""
-    return discovery.first_appearances(discovery.search_chains(Dataset(spark, data_dir).table("search_pages")))
+    return discovery.first_appearances(
+        discovery.search_chains(Dataset(spark, data_dir).table("search_pages"))
+    )
 
 
 FIRST_SEEN_IDS_SQL = f"WITH {HITS} SELECT * FROM first_hits"
@@ -72,11 +78,14 @@ TOPIC_VIDEO_IDS_SQL = f"WITH {HITS} SELECT * FROM topic_videos"
 def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one for the News topics: the written list of distinct video ids."""
     data = Dataset(spark, data_dir)
-    return discover.discover_videos(data.table("search_topics"), data.table("search_pages"), scratch_folder(spark)).rows
+    return discover.discover_videos(
+        data.table("search_topics"), data.table("search_pages"), scratch_folder(spark)
+    ).rows
 
 
 DISCOVER_VIDEOS_SQL = f"""WITH {HITS}
-SELECT DISTINCT video_id FROM topic_videos WHERE topic IN (SELECT topic FROM search_topics WHERE category = 'News')"""
+SELECT DISTINCT video_id
+FROM topic_videos WHERE topic IN (SELECT topic FROM search_topics WHERE category = 'News')"""
 
 
 def topic_english_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +97,8 @@ def topic_english_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_ENGLISH_YIELD_SQL = f"""WITH {COLLECTION}
-SELECT topic, count(video_id) AS videos, count(pages) AS fetched_videos, coalesce(sum(pages), 0)::BIGINT AS pages,
+SELECT topic, count(video_id) AS videos, count(pages) AS fetched_videos,
+       coalesce(sum(pages), 0)::BIGINT AS pages,
        coalesce(sum(examined), 0)::BIGINT AS examined, coalesce(sum(added), 0)::BIGINT AS english,
        sum(added) / nullif(sum(examined), 0) AS english_share
 FROM (SELECT DISTINCT topic FROM search_topics) LEFT JOIN topic_videos USING (topic)
@@ -105,7 +115,8 @@ links AS (
     SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS shared
     FROM topic_videos a JOIN topic_videos b USING (video_id) GROUP BY ALL HAVING shared >= 20)"""
 
-TOPIC_OVERLAP_SQL = f"""WITH {HITS}, {_LINKS}, sizes AS (SELECT topic, count(*) AS n FROM topic_videos GROUP BY topic)
+TOPIC_OVERLAP_SQL = f"""WITH {HITS}, {_LINKS},
+sizes AS (SELECT topic, count(*) AS n FROM topic_videos GROUP BY topic)
 SELECT links.*, a.n AS videos_a, b.n AS videos_b, shared / (a.n + b.n - shared) AS jaccard
 FROM links JOIN sizes a ON a.topic = topic_a JOIN sizes b ON b.topic = topic_b WHERE topic_a < topic_b"""
 

@@ -110,7 +110,9 @@ def theme_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and rank of every candidate theme for every stored text."""
     data = Dataset(spark, data_dir)
     labeller = data.labeller(["theme"])
-    return scoring.ranked_themes(_texts(data), labeller, labeller.models["theme"].classes.positions).drop("comment")
+    return scoring.ranked_themes(_texts(data), labeller, labeller.models["theme"].classes.positions).drop(
+        "comment"
+    )
 
 
 THEME_PAIR_SCORES_SQL = f"""WITH {_SCORED_STORE}
@@ -136,10 +138,12 @@ def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 TRUNCATION_REPORT_SQL = f"""WITH {_SCORED_STORE}, {scores_of("uncut", budgets=False)},
 compared AS (
     SELECT task, len(tokens) AS length, scores.label <> uncut.label AS changed
-    FROM stored_comments JOIN named USING (comment) JOIN scores USING (comment) JOIN uncut USING (comment, task)
+    FROM stored_comments JOIN named USING (comment) JOIN scores USING (comment)
+    JOIN uncut USING (comment, task)
     WHERE scores.place = 1 AND uncut.place = 1)
 SELECT task, budget, count(length) AS texts, count(*) FILTER (length > budget) AS truncated,
-       sum(greatest(length - budget, 0))::BIGINT AS tokens_dropped, count(*) FILTER (changed) AS labels_changed
+       sum(greatest(length - budget, 0))::BIGINT AS tokens_dropped,
+       count(*) FILTER (changed) AS labels_changed
 FROM (VALUES ('sentiment', 512), ('emotion', 512), ('intention', 512), ('theme', 127)) budgets(task, budget)
 LEFT JOIN compared USING (task) GROUP BY task, budget"""
 
@@ -163,7 +167,8 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_DRIFT_SQL = f"""WITH {STORES}, {model_labels_of("labelled")}
-SELECT task, stored_label, label AS model_label, count(*) AS n, n / sum(n) OVER (PARTITION BY task, stored_label) AS share
+SELECT task, stored_label, label AS model_label, count(*) AS n,
+       n / sum(n) OVER (PARTITION BY task, stored_label) AS share
 FROM (UNPIVOT labelled ON {LABELS} INTO NAME task VALUE stored_label) JOIN scores USING (comment, task)
 WHERE place = 1 GROUP BY task, stored_label, label"""
 
@@ -185,12 +190,15 @@ def label_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: the results store after adding four labels for every stored text."""
     data = Dataset(spark, data_dir)
     comments, results = data.store("stored_comments"), data.store("stored_results")
-    return label.label_comments(comments, results, data.labeller(), scratch_folder(spark)).store.drop("result_no")
+    return label.label_comments(comments, results, data.labeller(), scratch_folder(spark)).store.drop(
+        "result_no"
+    )
 
 
 LABEL_COMMENTS_SQL = f"""WITH {_SCORED_STORE}
 SELECT 'stored' AS origin, result_no AS source_no, comment_id, comment, {LABELS} FROM stored_results
-UNION ALL SELECT 'new', record_no, comment_id, text, {LABELS} FROM stored_comments JOIN model_labels USING (comment)"""
+UNION ALL SELECT 'new', record_no, comment_id, text, {LABELS}
+FROM stored_comments JOIN model_labels USING (comment)"""
 
 
 def label_comments_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +211,8 @@ def label_comments_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_COMMENTS_RESUME_SQL = f"""WITH {STORES}, {_SCORED_STORE}
 SELECT comment_id, 'stored' AS origin, comment, {LABELS} FROM results WHERE comment_id IS NOT NULL
 UNION ALL SELECT comment_id, 'new', text, {LABELS}
-FROM records JOIN model_labels USING (comment) ANTI JOIN results USING (comment_id) WHERE comment_id IS NOT NULL"""
+FROM records JOIN model_labels USING (comment) ANTI JOIN results USING (comment_id)
+WHERE comment_id IS NOT NULL"""
 
 
 def label_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,14 +224,19 @@ def label_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_COMMENT_FILES_SQL = f"""WITH {FILES}, {model_labels_of("file_entries")}
 SELECT file_id, pos, 'stored' AS origin, comment, {LABELS} FROM file_entries WHERE kind = 'results'
 UNION ALL SELECT file_id, pos, 'new', text, {LABELS}
-FROM (SELECT file_id, pos, comment FROM file_entries WHERE kind = 'comments') JOIN model_labels USING (comment)"""
+FROM (SELECT file_id, pos, comment FROM file_entries WHERE kind = 'comments')
+JOIN model_labels USING (comment)"""
 
 
 def topics_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three stages for every category: the labelled English comments of the videos found."""
     data = Dataset(spark, data_dir)
     rule, labeller = together(spark, data.english_rule, data.labeller)
-    topics, searches, threads = data.table("search_topics"), data.table("search_pages"), data.texts("thread_pages")
+    topics, searches, threads = (
+        data.table("search_topics"),
+        data.table("search_pages"),
+        data.texts("thread_pages"),
+    )
     return TopicsToLabels(topics, searches, threads, rule, labeller, scratch_folder(spark)).run()
 
 

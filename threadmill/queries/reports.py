@@ -22,8 +22,10 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_DISTRIBUTION_SQL = f"""WITH {STORES}
 SELECT task, label, listed IS NOT NULL AS known, coalesce(used, 0) AS n,
        n / nullif(sum(n) OVER (PARTITION BY task), 0) AS share
-FROM (SELECT task, label, count(*) AS used FROM (UNPIVOT results ON {LABELS} INTO NAME task VALUE label) GROUP BY ALL)
-FULL JOIN (SELECT DISTINCT task, label, true AS listed FROM model_classes WHERE task <> 'language') USING (task, label)"""
+FROM (SELECT task, label, count(*) AS used
+      FROM (UNPIVOT results ON {LABELS} INTO NAME task VALUE label) GROUP BY ALL)
+FULL JOIN (SELECT DISTINCT task, label, true AS listed
+           FROM model_classes WHERE task <> 'language') USING (task, label)"""
 
 
 def label_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def video_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 VIDEO_LABEL_PROFILE_SQL = f"""WITH {STORES}
 SELECT video_id, count(*) AS n, avg(stars) AS mean_stars,
        sum(stars * likes) / nullif(sum(likes) FILTER (stars IS NOT NULL), 0) AS liked_stars,
-       {commonest("emotion")} AS top_emotion, {commonest("intention")} AS top_intention, {commonest("theme")} AS top_theme
+       {commonest("emotion")} AS top_emotion, {commonest("intention")} AS top_intention,
+       {commonest("theme")} AS top_theme
 FROM labelled GROUP BY video_id"""
 
 
@@ -55,10 +58,12 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_SENTIMENT_TREND_SQL = f"""WITH {STORES},
 rated AS (
-    SELECT theme, make_timestamp(epoch_us(published_at))::DATE AS day, stars FROM labelled WHERE stars IS NOT NULL)
+    SELECT theme, make_timestamp(epoch_us(published_at))::DATE AS day, stars
+    FROM labelled WHERE stars IS NOT NULL)
 SELECT d.theme, d.day AS published_on, count(*) FILTER (r.day = d.day) AS n,
        avg(stars) FILTER (r.day = d.day) AS mean_stars, count(*) AS n_7d, avg(stars) AS mean_stars_7d
-FROM (SELECT DISTINCT theme, day FROM rated) d JOIN rated r ON r.theme = d.theme AND r.day BETWEEN d.day - 6 AND d.day
+FROM (SELECT DISTINCT theme, day FROM rated) d
+JOIN rated r ON r.theme = d.theme AND r.day BETWEEN d.day - 6 AND d.day
 GROUP BY d.theme, d.day"""
 
 
@@ -91,7 +96,8 @@ def author_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUTHOR_LABEL_PROFILE_SQL = f"""WITH {STORES}
-SELECT author_channel_id, count(*) AS n, count(DISTINCT video_id) AS videos, count(DISTINCT comment) AS distinct_texts,
+SELECT author_channel_id, count(*) AS n, count(DISTINCT video_id) AS videos,
+       count(DISTINCT comment) AS distinct_texts,
        min(published_at) AS first_at, max(published_at) AS last_at, count(l.record_no) AS labelled,
        avg(stars) AS mean_stars, {commonest("intention")} AS top_intention
 FROM records r LEFT JOIN (SELECT record_no, stars, intention FROM labelled) l ON l.record_no = r.record_no
@@ -106,7 +112,8 @@ def emoji_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 EMOJI_SENTIMENT_SQL = f"""WITH {STORES}, {named_texts_of("labelled")}
 SELECT emoji, name, sum(len([e FOR e IN found IF e = emoji]))::BIGINT AS uses, count(*) AS n,
        avg(stars) AS mean_stars, {commonest("emotion")} AS top_emotion
-FROM labelled JOIN named USING (comment) JOIN emoji_names ON list_contains(found, emoji) GROUP BY emoji, name"""
+FROM labelled JOIN named USING (comment) JOIN emoji_names ON list_contains(found, emoji)
+GROUP BY emoji, name"""
 
 
 def theme_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +126,13 @@ texts AS (
     SELECT theme, comment, count(*) OVER () AS total, count(*) OVER (PARTITION BY theme) AS size
     FROM results WHERE comment IS NOT NULL AND theme IS NOT NULL),
 counts AS (
-    SELECT theme, token, total, size, count(*) AS n_theme, sum(n_theme) OVER (PARTITION BY token)::BIGINT AS n_all
-    FROM (SELECT *, unnest(list_distinct({tokens_of("comment")})) AS token FROM texts) GROUP BY theme, token, total, size)
+    SELECT theme, token, total, size, count(*) AS n_theme,
+           sum(n_theme) OVER (PARTITION BY token)::BIGINT AS n_all
+    FROM (SELECT *, unnest(list_distinct({tokens_of("comment")})) AS token FROM texts)
+    GROUP BY theme, token, total, size)
 SELECT theme, token, n_theme, n_all, (n_theme * total - n_all * size) / total AS excess,
-       row_number() OVER (PARTITION BY theme ORDER BY n_theme * total - n_all * size DESC, token)::INT AS token_rank
+       row_number() OVER (PARTITION BY theme
+                          ORDER BY n_theme * total - n_all * size DESC, token)::INT AS token_rank
 FROM counts QUALIFY token_rank <= 10"""
 
 

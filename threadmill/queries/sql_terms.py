@@ -18,7 +18,7 @@ def tokens_of(text: str) -> str:
 def instant_of(text: str) -> str:
     """SQL for the instant in an RFC 3339 time."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
-    return f"CASE WHEN regexp_full_match(upper({text}), '{pattern}') THEN TRY_CAST(upper({text}) AS TIMESTAMPTZ) END"
+    return f"TRY_CAST(regexp_extract(upper({text}), '^{pattern}$') AS TIMESTAMPTZ)"
 
 
 def commonest(column: str) -> str:
@@ -38,16 +38,19 @@ requests AS (
     SELECT source, request_key, page_no, fetch_id, fetched_at, page_token,
            coalesce(json_extract(doc, '$.items[*]'), []) AS items,
            nullif(doc ->> 'nextPageToken', '') AS next_token,
-           CASE WHEN doc IS NULL THEN coalesce(error.details[1].reason, error.message, 'bad_body') END AS reason
+           CASE WHEN doc IS NULL THEN coalesce(error.details[1].reason, error.message, 'bad_body')
+               END AS reason
     FROM documents_of_requests),
 answers AS (
     FROM requests
-    QUALIFY row_number() OVER (PARTITION BY source, request_key, page_no ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY source, request_key, page_no
+                               ORDER BY fetched_at DESC, fetch_id DESC) = 1),
 chain AS (
     FROM answers WHERE page_no >= 0
     WINDOW earlier AS (PARTITION BY source, request_key ORDER BY page_no
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    QUALIFY count(*) OVER earlier = page_no AND coalesce(bool_and(next_token IS NOT NULL) OVER earlier, true)),
+    QUALIFY count(*) OVER earlier = page_no
+        AND coalesce(bool_and(next_token IS NOT NULL) OVER earlier, true)),
 items AS (
     SELECT r.source, r.request_key, r.page_no, r.fetch_id, r.fetched_at, c.fetch_id IS NOT NULL AS in_chain,
            (generate_subscripts(r.items, 1) - 1)::INT AS item_no, unnest(r.items) AS item
@@ -55,7 +58,8 @@ items AS (
 
 HITS = f"""{PAGES},
 hits AS (
-    SELECT request_key AS topic, page_no, fetch_id, fetched_at, in_chain, item_no, item ->> '$.id.videoId' AS video_id
+    SELECT request_key AS topic, page_no, fetch_id, fetched_at, in_chain, item_no,
+           item ->> '$.id.videoId' AS video_id
     FROM items WHERE source = 'search' AND video_id IS NOT NULL),
 first_hits AS (
     SELECT topic, video_id, page_no, item_no FROM hits WHERE in_chain
@@ -89,16 +93,19 @@ language_hits AS (
     JOIN model_weights USING (token) JOIN model_classes USING (task, label_pos) WHERE task = 'language'),
 languages AS (
     SELECT comment, c.label, (c.bias + sum(if(h.label_pos = c.label_pos, weight, 0)))::BIGINT AS score
-    FROM language_hits h JOIN model_classes c ON c.task = 'language' GROUP BY comment, c.label_pos, c.label, c.bias
+    FROM language_hits h JOIN model_classes c ON c.task = 'language'
+    GROUP BY comment, c.label_pos, c.label, c.bias
     QUALIFY row_number() OVER (PARTITION BY comment ORDER BY score DESC, c.label_pos) = 1),
-tagged AS (SELECT t.*, coalesce(label, 'unknown') AS lang, score FROM {table} t LEFT JOIN languages USING (comment))"""
+tagged AS (SELECT t.*, coalesce(label, 'unknown') AS lang, score
+           FROM {table} t LEFT JOIN languages USING (comment))"""
 
 
 TAGGED_THREADS = f"{THREADS}, {languages_of('threads')}"
 
 LISTED = r"""
 listed AS (
-    SELECT line_no, regexp_replace(line, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS video_id
+    SELECT line_no,
+           regexp_replace(line, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS video_id
     FROM video_id_lines WHERE video_id <> '')"""
 
 COLLECTION = f"""{HITS}, {_THREADS}, {languages_of("threads")}, {LISTED},
@@ -120,22 +127,24 @@ video_totals AS (
 
 
 def named_texts_of(table: str) -> str:
-    """``named``: each distinct ``comment`` of ``table`` with its emoji ``found``, its ``text`` and ``tokens``."""
+    """``named``: each distinct ``comment`` of ``table`` with ``found`` emoji, ``text`` and ``tokens``."""
     return rf"""
 pieces AS (
     SELECT comment, generate_subscripts(parts, 1) AS place, unnest(parts) AS piece
     FROM (SELECT comment, [''] || regexp_extract_all(comment, (
-              SELECT '(?s)' || concat_ws('|', string_agg(regexp_escape(emoji), '|' ORDER BY length(emoji) DESC), '.')
+              SELECT '(?s)' || concat_ws('|', string_agg(regexp_escape(emoji), '|'
+                                                         ORDER BY length(emoji) DESC), '.')
               FROM emoji_names WHERE contains(comment, emoji))) AS parts
           FROM (SELECT DISTINCT comment FROM {table} WHERE comment IS NOT NULL))),
 named AS (
     SELECT comment, coalesce(list(emoji) FILTER (emoji IS NOT NULL), []) AS found,
-           string_agg(coalesce(':' || name || ':', piece), '' ORDER BY place) AS text, {tokens_of("text")} AS tokens
+           string_agg(coalesce(':' || name || ':', piece), '' ORDER BY place) AS text,
+           {tokens_of("text")} AS tokens
     FROM pieces LEFT JOIN emoji_names ON emoji = piece GROUP BY comment)"""
 
 
 def scores_of(name: str, tokens: str = "tokens", budgets: bool = True) -> str:
-    """A table ``name`` of every ``named`` text's score and ``place`` for every class of the four label tasks."""
+    """A table ``name`` of every ``named`` text's score and ``place`` for each class of the label tasks."""
     budget = f"if(task = 'theme', 128 - len({tokens_of('label')}), 512)" if budgets else "token_no"
     return f"""
 {name}_sums AS (
@@ -146,11 +155,12 @@ def scores_of(name: str, tokens: str = "tokens", budgets: bool = True) -> str:
 {name} AS (
     SELECT comment, text, task, label_pos, label, (bias + coalesce(total, 0))::BIGINT AS score,
            row_number() OVER (PARTITION BY comment, task ORDER BY score DESC, label_pos)::INT AS place
-    FROM named JOIN model_classes ON task <> 'language' LEFT JOIN {name}_sums USING (comment, task, label_pos))"""
+    FROM named JOIN model_classes ON task <> 'language'
+    LEFT JOIN {name}_sums USING (comment, task, label_pos))"""
 
 
 def model_labels_of(table: str) -> str:
-    """``named``, ``scores`` and ``model_labels``, the four labels of each distinct ``comment`` of ``table``."""
+    """``named``, ``scores`` and ``model_labels``, the four labels of each ``comment`` of ``table``."""
     return f"""{named_texts_of(table)}, {scores_of("scores")},
 model_labels AS (
     SELECT comment, text, {LABEL_PER_TASK} FROM scores WHERE place = 1 GROUP BY ALL)"""
@@ -176,16 +186,20 @@ KNOWN_LABELS = " AND ".join(
 FILES = """
 files AS (
     SELECT *, CASE WHEN json_valid(content)
-                   THEN CASE WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]') END END AS entries
+                   THEN CASE WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]') END
+                       END AS entries
     FROM json_files),
 file_entries AS (
-    SELECT *, entry ->> 'comment' AS comment, entry ->> 'sentiment' AS sentiment, entry ->> 'emotion' AS emotion,
+    SELECT *, entry ->> 'comment' AS comment, entry ->> 'sentiment' AS sentiment,
+           entry ->> 'emotion' AS emotion,
            entry ->> 'intention' AS intention, entry ->> 'theme' AS theme
-    FROM (SELECT file_id, kind, generate_subscripts(entries, 1) - 1 AS pos, unnest(entries) AS entry FROM files))"""
+    FROM (SELECT file_id, kind, generate_subscripts(entries, 1) - 1 AS pos, unnest(entries) AS entry
+          FROM files))"""
 
 OUTPUTS = """
 outputs AS (
-    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY scored_at DESC, output_id DESC) = 1 AS newest
+    SELECT *, row_number() OVER (PARTITION BY comment_id
+                                 ORDER BY scored_at DESC, output_id DESC) = 1 AS newest
     FROM (SELECT DISTINCT * FROM model_outputs)),
 arrays AS (
     SELECT output_id, comment_id, newest, unnest(['sentiment', 'emotion', 'intention', 'theme']) AS task,
@@ -194,7 +208,9 @@ arrays AS (
     FROM outputs),
 decoded AS (
     SELECT arrays.*, list_position(logits, list_max(logits)) AS best,
-           labels[best] AS label, positions[best] AS label_pos, [exp(x - list_max(logits)) FOR x IN logits] AS powers
-    FROM arrays JOIN (SELECT task, list(label ORDER BY label_pos) AS labels, list(label_pos ORDER BY label_pos) AS positions
+           labels[best] AS label, positions[best] AS label_pos,
+           [exp(x - list_max(logits)) FOR x IN logits] AS powers
+    FROM arrays JOIN (SELECT task, list(label ORDER BY label_pos) AS labels,
+                             list(label_pos ORDER BY label_pos) AS positions
                       FROM model_classes GROUP BY task) USING (task)
     WHERE len(logits) = len(labels) AND len([x FOR x IN logits IF isfinite(x)]) = len(labels))"""

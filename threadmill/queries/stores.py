@@ -26,12 +26,15 @@ FROM files"""
 
 def import_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all readable JSON comment files as one typed table."""
-    return imports.import_comment_files(Dataset(spark, data_dir).table("json_files"), scratch_folder(spark)).rows
+    return imports.import_comment_files(
+        Dataset(spark, data_dir).table("json_files"), scratch_folder(spark)
+    ).rows
 
 
 IMPORT_COMMENT_FILES_SQL = f"""WITH {FILES}
 SELECT file_id, pos, entry ->> 'videoId' AS video_id, comment, entry ->> 'author' AS author,
-       entry ->> 'authorChannelId' AS author_channel_id, {instant_of("(entry ->> 'publishedAt')")} AS published_at,
+       entry ->> 'authorChannelId' AS author_channel_id,
+       {instant_of("(entry ->> 'publishedAt')")} AS published_at,
        (entry ->> 'likeCount')::BIGINT AS like_count, (entry ->> 'replyCount')::BIGINT AS reply_count
 FROM file_entries WHERE kind = 'comments'"""
 
@@ -49,7 +52,9 @@ FROM file_entries WHERE kind = 'results'"""
 
 def export_comments_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store, written as JSON Lines and read back."""
-    return json_files.export_comments(Dataset(spark, data_dir).table("stored_comments"), scratch_folder(spark)).rows
+    return json_files.export_comments(
+        Dataset(spark, data_dir).table("stored_comments"), scratch_folder(spark)
+    ).rows
 
 
 EXPORT_COMMENTS_JSON_SQL = """
@@ -61,7 +66,9 @@ FROM stored_comments"""
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results store, written as JSON Lines and read back."""
-    return json_files.export_results(Dataset(spark, data_dir).table("stored_results"), scratch_folder(spark)).rows
+    return json_files.export_results(
+        Dataset(spark, data_dir).table("stored_results"), scratch_folder(spark)
+    ).rows
 
 
 EXPORT_RESULTS_JSON_SQL = f"SELECT comment, {LABELS} FROM stored_results"

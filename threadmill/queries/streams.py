@@ -27,7 +27,8 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_STREAM_SQL = f"""WITH {model_labels_of("stored_comments")}
-SELECT record_no, comment_id, video_id, text AS comment, {LABELS} FROM stored_comments JOIN model_labels USING (comment)"""
+SELECT record_no, comment_id, video_id, text AS comment, {LABELS}
+FROM stored_comments JOIN model_labels USING (comment)"""
 
 
 def language_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def stream_thread_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_THREAD_UPSERT_SQL = f"""WITH {TAGGED_THREADS}
 SELECT comment_id, video_id, {DETAILS}, fetched_at FROM tagged WHERE lang = 'en' AND comment_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetched_at DESC, fetch_id DESC, item_no DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY comment_id
+                           ORDER BY fetched_at DESC, fetch_id DESC, item_no DESC) = 1"""
 
 
 def stream_capped_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +112,5 @@ STREAM_SCORING_DELAY_SQL = """
 SELECT record_no, c.comment_id, output_id, scored_at, output_id IS NULL AS overdue
 FROM stored_comments c LEFT JOIN model_outputs o
   ON o.comment_id = c.comment_id AND epoch_us(scored_at) - epoch_us(collected_at) BETWEEN 0 AND 86400000000
-WHERE comment IS NOT NULL QUALIFY row_number() OVER (PARTITION BY record_no ORDER BY scored_at, output_id) = 1"""
+WHERE comment IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY record_no ORDER BY scored_at, output_id) = 1"""

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file; none for a folder."""
+    files, location = _locate(spark, path)
+    if not files.isFile(location):
+        return b""
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     files, location = _locate(spark, path)
@@ -26,7 +35,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
-    """The sorted names of the folders in ``parent`` that start with ``prefix`` and hold a ``_SUCCESS`` marker."""
+    """The folder names in ``parent`` that start with ``prefix`` and hold a ``_SUCCESS`` marker, sorted."""
     files, pattern = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
 

@@ -1,5 +1,6 @@
 """The video id list as text: one id per line, in UTF-8."""
 
+import codecs
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.scaling import accumulate_before
 from threadmill.schemas import TABLES
-from threadmill.sources.folders import exists, staged
+from threadmill.sources.folders import exists, first_bytes, staged
 from threadmill.sources.tables import Saved, Table, empty_table, save
 
 log = logging.getLogger(__name__)
@@ -16,7 +17,7 @@ log = logging.getLogger(__name__)
 def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, from 1, and ``line`` of a text file, a folder of them, or a list written by this library.
 
-    A missing list gives a notice and no rows. A byte order mark that opens a file is not part of a line.
+    A missing list gives a notice and no rows.
     """
     if not exists(spark, path):
         log.warning("There is no id list at %s", path)
@@ -27,6 +28,9 @@ def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() as place_in_split",
     )
     numbered = accumulate_before(lines, [], "place_in_split", F.col("split"), {"earlier": F.lit(1)}, F.sum)
+    if first_bytes(spark, path, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+        # Spark's reader drops the mark, but it is not white space, so the line keeps it.
+        numbered = numbered.withColumn("line", F.expr("if(earlier is null, '\ufeff' || line, line)"))
     return staged(numbered.selectExpr("zeroifnull(earlier) + 1 as line_no", "line"))
 
 

@@ -159,7 +159,8 @@ class LiveService:
                 for batch in batches
                 for request in batch.to_pylist()
                 for page in islice(
-                    client.pages(request[key], request["first_page"], request["cursor"]), request.get("max_pages")
+                    client.pages(request[key], request["first_page"], request["cursor"]),
+                    request.get("max_pages"),
                 )
             )
             own_part = len(range(TaskContext.get().partitionId(), left, workers))

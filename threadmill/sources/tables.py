@@ -12,7 +12,6 @@ table or the new one. A table takes one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -102,7 +101,7 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"no table at {self.root}")
             return empty_table(self.spark, self.schema)
-        return self.spark.read.load(paths, self.form, self.schema)
+        return self.spark.read.load(paths, self.form, self.schema, lineSep="\n")
 
     def _write(self, rows: DataFrame, kind: str, number: int | None, check: Check | None = None) -> int:
         if self.schema is None:

@@ -46,4 +46,6 @@ DEFAULT_TOPICS = {
 def default_topics(spark: SparkSession) -> DataFrame:
     """The default phrases in the layout of the table ``search_topics``."""
     listed = [(category, topic) for category, topics in DEFAULT_TOPICS.items() for topic in topics]
-    return spark.createDataFrame([(place, *entry) for place, entry in enumerate(listed)], TABLES["search_topics"])
+    return spark.createDataFrame(
+        [(place, *entry) for place, entry in enumerate(listed)], TABLES["search_topics"]
+    )

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.models.language import LanguageDetector
-from threadmill.operators.collection import CollectionRule, cut_at_cap, kept_threads, sifted_pages, tagged_pages
+from threadmill.operators.collection import (
+    CollectionRule,
+    cut_at_cap,
+    kept_threads,
+    sifted_pages,
+    tagged_pages,
+)
 from threadmill.operators.pages import FETCH_ORDER, THREAD_FIELDS
 from threadmill.operators.scaling import spread
 from threadmill.operators.versions import latest
@@ -39,7 +45,11 @@ def _rejected(rows: DataFrame) -> DataFrame:
 
 
 def upsert_threads(
-    pages: DataFrame, detector: LanguageDetector, output: str, language: str = ENGLISH, every: str | None = None
+    pages: DataFrame,
+    detector: LanguageDetector,
+    output: str,
+    language: str = ENGLISH,
+    every: str | None = None,
 ) -> StreamJob:
     """Keep ``comments``, the version fetched last of every comment in ``language``.
 
@@ -62,7 +72,9 @@ def upsert_threads(
     return StreamJob(start(pages, output, store, every), lambda: comments.read().drop("fetch_id", "item_no"))
 
 
-def collect_capped(pages: DataFrame, rule: CollectionRule, output: str, every: str | None = None) -> StreamJob:
+def collect_capped(
+    pages: DataFrame, rule: CollectionRule, output: str, every: str | None = None
+) -> StreamJob:
     """Keep ``kept``, each video's first comments by ``rule``, over everything that has arrived.
 
     A late or refetched page can cut or extend a chain, so every page's latest answer stays in ``pages``.
@@ -85,4 +97,6 @@ def collect_capped(pages: DataFrame, rule: CollectionRule, output: str, every: s
         videos = touched.join(threads, "video_id", "left")
         kept.upsert(videos.selectExpr("video_id", f"{batch_no}L as batch_no", "threads"), batch_no)
 
-    return StreamJob(start(pages, output, store, every), lambda: kept.read().selectExpr("video_id", "inline(threads)"))
+    return StreamJob(
+        start(pages, output, store, every), lambda: kept.read().selectExpr("video_id", "inline(threads)")
+    )

@@ -7,7 +7,10 @@ from threadmill.operators.pages import parse_search_pages
 from threadmill.sources.tables import KeyedTable, Table
 from threadmill.streaming.runner import StreamJob, start, upsert_updates
 
-_VIDEOS = "video_id string, first_seen_at timestamp, first_topic string, topics bigint, is_new boolean, batch_no bigint"
+_VIDEOS = (
+    "video_id string, first_seen_at timestamp, first_topic string, topics bigint, "
+    "is_new boolean, batch_no bigint"
+)
 
 
 def track_videos(pages: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -20,7 +23,9 @@ def track_videos(pages: DataFrame, output: str, every: str | None = None) -> Str
     videos = KeyedTable(spark, f"{output}/videos", _VIDEOS, ["video_id"], ["batch_no"])
     id_list = Table(spark, f"{output}/video_ids", "video_id string", "text")
 
-    hits = parse_search_pages(pages).selectExpr("topic", "fetched_at", "fetch_id", "explode(hits.video_id) as video_id")
+    hits = parse_search_pages(pages).selectExpr(
+        "topic", "fetched_at", "fetch_id", "explode(hits.video_id) as video_id"
+    )
     sightings = hits.selectExpr("video_id", "struct(fetched_at, fetch_id, topic) as sighting")
     new_topics = hits.select("video_id", "topic").dropDuplicates()
     # In a stream the current time is that of the batch, also on a replay.
@@ -40,4 +45,6 @@ def track_videos(pages: DataFrame, output: str, every: str | None = None) -> Str
         upsert_updates(videos, updates, batch_no)
         id_list.append(videos.changes(batch_no).where("is_new").select("video_id"), batch_no)
 
-    return StreamJob(start(summary, output, publish, every, "update"), lambda: videos.read().drop("is_new", "batch_no"))
+    return StreamJob(
+        start(summary, output, publish, every, "update"), lambda: videos.read().drop("is_new", "batch_no")
+    )

@@ -20,10 +20,15 @@ _RATINGS = (
 )
 _DAYS = "published_on date, sentiment string, n bigint, likes bigint"
 _EVENTS = "record_no bigint, output_id bigint, comment_id string, happened_at timestamp"
-_MATCHES = "record_no bigint, comment_id string, output_id bigint, scored_at timestamp, overdue boolean, batch_no bigint"
+_MATCHES = (
+    "record_no bigint, comment_id string, output_id bigint, scored_at timestamp, "
+    "overdue boolean, batch_no bigint"
+)
 
 
-def label_arrivals(comments: DataFrame, labeller: Labeller, output: str, every: str | None = None) -> StreamJob:
+def label_arrivals(
+    comments: DataFrame, labeller: Labeller, output: str, every: str | None = None
+) -> StreamJob:
     """Append the labels of every arriving record that has a text to ``results``, exactly once."""
     labels = ", ".join(f"{task} string" for task in labeller.models)
     layout = f"record_no bigint, comment_id string, video_id string, comment string, {labels}"
@@ -46,11 +51,13 @@ def _rated(records: DataFrame, labeller: Labeller) -> DataFrame:
         F.expr("coalesce(comment, '') as comment"),
     )
     rating = "nvl2(published_on, struct(published_on, sentiment, likes), null) as rating"
-    return latest(labeller.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating), _COMMENT_KEY, ["record_no"])
+    return latest(
+        labeller.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating), _COMMENT_KEY, ["record_no"]
+    )
 
 
 def _corrections(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """What the ratings that ``arrived`` add to the daily totals, and what they take back of ``known`` ones."""
+    """What the ratings that ``arrived`` add to the daily totals, and take back of ``known`` ones."""
     replaced = known.withColumnsRenamed({"record_no": "known_no", "rating": "known"})
     return (
         join_lookup(arrived, replaced, _COMMENT_KEY, "left")
@@ -111,8 +118,12 @@ def match_scoring(
         touched = arrived.select("comment_id").dropna().distinct()
         history = arrived.union(events.read(matching=touched, before_batch=batch_no))
         answers = first_answers(
-            history.where("record_no is not null").selectExpr("record_no", "comment_id", "happened_at as collected_at"),
-            history.where("output_id is not null").selectExpr("output_id", "comment_id", "happened_at as scored_at"),
+            history.where("record_no is not null").selectExpr(
+                "record_no", "comment_id", "happened_at as collected_at"
+            ),
+            history.where("output_id is not null").selectExpr(
+                "output_id", "comment_id", "happened_at as scored_at"
+            ),
             deadline,
         )
         matches.upsert(answers.selectExpr("*", f"{batch_no}L as batch_no"), batch_no)

@@ -13,44 +13,57 @@ from threadmill.functions.times import utc_hour
 from threadmill.models.language import LanguageDetector
 from threadmill.operators.audits import all_requests
 from threadmill.operators.collection import tagged_pages
-from threadmill.operators.pages import QUOTA_EXCEEDED
+from threadmill.operators.pages import QUOTA_EXCEEDED, parse_thread_pages
+from threadmill.sources.folders import staging
 from threadmill.sources.tables import KeyedTable, Table
 from threadmill.streaming.runner import StreamJob, discard, start, upsert_updates
 
 _LANGUAGES = "lang string, n bigint, total bigint, share double"
-_HOURS = "source string, hour_start timestamp, requests bigint, failed bigint, quota_errors bigint, batch_no bigint"
+_HOURS = (
+    "source string, hour_start timestamp, "
+    "requests bigint, failed bigint, quota_errors bigint, batch_no bigint"
+)
+
+
+def _with_totals(earlier: DataFrame, threads: DataFrame) -> DataFrame:
+    counts = earlier.select("lang", "n").union(threads.selectExpr("lang", "1L as n"))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
+    return totals.selectExpr("*", "sum(n) over () as total", "n / sum(n) over () as share")
 
 
 def monitor_languages(
     pages: DataFrame, detector: LanguageDetector, output: str, every: str | None = None
 ) -> StreamJob:
     """Publish ``languages``, the distribution of all threads so far, after every batch of thread pages."""
-    if detector.model.inline is None:
-        raise ValueError("the monitor needs a detector that is small enough to run without a join")
     table = Table(pages.sparkSession, f"{output}/languages", _LANGUAGES)
-    counts = (
-        tagged_pages(pages, detector)
-        .selectExpr("fetch_id", "threads.lang as langs")
-        .dropDuplicates(["fetch_id"])
-        .selectExpr("explode(langs) as lang")
-        .groupBy("lang")
-        .agg(F.count("*").alias("n"))
-    )
+    # A detector that needs a join cannot run in the stream itself, so it gets the texts batch by batch.
+    in_stream = detector.model.inline is not None
+    if in_stream:
+        values = tagged_pages(pages, detector).selectExpr("fetch_id", "threads.lang as values")
+    else:
+        values = parse_thread_pages(pages, ["comment"]).selectExpr("fetch_id", "threads.comment as values")
+    arrivals = values.dropDuplicates(["fetch_id"]).select(F.explode("values"))
 
     def publish(batch: DataFrame, batch_no: int) -> None:
+        earlier = table.read(before=batch_no)
         if table.has(batch_no):
             discard(batch)
+        elif in_stream:
+            table.replace(_with_totals(earlier, batch.toDF("lang")), batch_no)
         else:
-            table.replace(batch.selectExpr("*", "sum(n) over () as total", "n / sum(n) over () as share"), batch_no)
+            with staging(batch.toDF("comment")) as texts:
+                table.replace(_with_totals(earlier, detector.tag(texts)), batch_no)
 
-    return StreamJob(start(counts, output, publish, every, "complete"), table.read)
+    return StreamJob(start(arrivals, output, publish, every), table.read)
 
 
 def monitor_fetch_health(
     search_pages: DataFrame, thread_pages: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
     """Keep ``hours``: requests, failures and quota errors per feed and UTC hour."""
-    table = KeyedTable(search_pages.sparkSession, f"{output}/hours", _HOURS, ["source", "hour_start"], ["batch_no"])
+    table = KeyedTable(
+        search_pages.sparkSession, f"{output}/hours", _HOURS, ["source", "hour_start"], ["batch_no"]
+    )
     hours = (
         all_requests(search_pages, thread_pages)
         .select("source", "fetch_id", utc_hour("fetched_at").alias("hour_start"), "reason")
