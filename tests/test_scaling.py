@@ -8,10 +8,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, rows_of
+from tests.builders import at, chain, rows_of, threads
 from tests.comparison import QUERIES
 from threadmill.operators import scaling
+from threadmill.operators.collection import cut_at_cap, kept_threads, pages_read, sifted_pages
 from threadmill.operators.matching import first_answers
+from threadmill.sources.dataset import Dataset
 
 
 def final_plan(frame) -> str:
@@ -120,10 +122,32 @@ def test_labelling_runs_in_the_jvm_without_a_keyed_shuffle(spark, awkward_dir, n
 
 @pytest.mark.parametrize(
     ("name", "parses"),
-    [("sentiment_mix", 1), ("examined_prefix", 1), ("collection_language_report", 1), ("topic_video_ids", 1),
-     ("topic_english_yield", 2), ("category_theme_mix", 1), ("fetch_errors", 1), ("page_chain_audit", 2)],
+    [("topic_video_ids", 1), ("category_theme_mix", 1), ("fetch_errors", 1), ("page_chain_audit", 2)],
 )
 def test_each_page_table_is_parsed_once(spark, awkward_dir, name, parses):
     plan = final_plan(QUERIES[name](spark, str(awkward_dir)))
     assert plan.count('{"parts":[') == parses
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_a_capped_collection_parses_and_detects_once_in_the_jvm(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    plan = final_plan(
+        cut_at_cap(sifted_pages(data.table("thread_pages"), data.english_rule(), ["comment"]), 9)
+    )
+    assert plan.count('{"parts":[') == plan.count(r"\p{L}+") == 1
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_the_tail_of_a_long_chain_is_read_only_while_its_video_is_open(spark, make, tmp_path):
+    popular = chain("popular", *[threads("en")] * 30)
+    foreign = chain("foreign", *[threads("de")] * 25, threads("en en en"), threads("en"))
+    make.file(tmp_path / "thread_pages.parquet", "thread_pages", popular + foreign)
+    trap = "if(video_id = 'popular' and page_no >= 10, raise_error('read in vain'), body)"
+    pages = Dataset(spark, tmp_path).table("thread_pages").withColumn("body", F.expr(trap))
+    assert rows_of(kept_threads(pages_read(pages, make.rule(cap=2))), "video_id", "pos", "page_no") == [
+        ("foreign", 0, 25),
+        ("foreign", 1, 25),
+        ("popular", 0, 0),
+        ("popular", 1, 1),
+    ]

@@ -121,20 +121,17 @@ def test_an_id_is_listed_once_in_the_batch_that_first_brings_it(spark, arrive, t
     assert [rows_of(id_list.read_write(write.number)) for write in id_list.writes()] == [["a", "b"], ["c"]]
 
 
-def test_late_and_refetched_pages_extend_and_cut_what_is_kept(make, arrive, tmp_path):
-    rule, published = make.rule(cap=3), []
-    for row in (
-        page("v", 1, threads("en.3 en.4")),
-        page("v", 0, threads("en.1 de en.2")),
-        failed_page("v", 0),
-    ):
-        published.append(
-            rows_of(
-                collection.collect_capped(arrive("thread_pages", [row]), rule, str(tmp_path)).result(),
-                "comment",
-            )
-        )
-    assert published == [[], ["en.1", "en.2", "en.3"], []]
+def test_late_and_refetched_pages_extend_shift_and_cut_what_is_kept(make, arrive, tmp_path):
+    rule = make.rule(cap=3)
+    steps = [
+        (page("v", 1, threads("en.3 en.4")), []),
+        (page("v", 0, threads("en.1 de en.2")), ["en.1", "en.2", "en.3"]),
+        (page("v", 0, threads("en.0")), ["en.0", "en.3", "en.4"]),
+        (failed_page("v", 0), []),
+    ]
+    for row, expected in steps:
+        kept = collection.collect_capped(arrive("thread_pages", [row]), rule, str(tmp_path)).result()
+        assert rows_of(kept, "pos", "comment") == list(enumerate(expected))
 
 
 def test_failed_pages_and_threads_without_an_id_are_quarantined(spark, make, arrive, tmp_path):

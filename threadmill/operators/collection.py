@@ -5,8 +5,10 @@ others lie between. Threads stay inside their page's row until the end, so the s
 video move one row per page, and only the fields that the caller asked for.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +17,14 @@ from threadmill.functions.text import percentage, strip_padding
 from threadmill.limits import require_positive
 from threadmill.models.language import LanguageDetector
 from threadmill.operators.pages import PLACE_IN_CHAIN, THREADS, follow_chain, parse_thread_pages
-from threadmill.operators.scaling import join_lookup, sums_before
+from threadmill.operators.scaling import join_lookup, reduce_for_keys, sums_before
 from threadmill.operators.versions import drop_copies
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH
+from threadmill.sources.folders import staged
+
+# The first stretch of a chain that is read could hold the cap ten times over.
+FIRST_STRETCH_IN_CAPS = 10
+STRETCH_GROWTH = 30
 
 LINES_PER_BLOCK = 100_000
 LISTINGS_PER_TASK = 256
@@ -91,9 +98,32 @@ def cut_at_cap(sifted: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def pages_read(pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = ()) -> DataFrame:
-    """What a collection run reads of every video in ``pages``; see :func:`cut_at_cap`."""
-    return cut_at_cap(sifted_pages(pages, rule, fields), rule.cap)
+def _read_chains(
+    pages: DataFrame, rule: CollectionRule, fields: Sequence[str], videos: DataFrame | None
+) -> DataFrame:
+    sift = partial(sifted_pages, rule=rule, fields=fields)
+    sifted = sift(pages) if videos is None else reduce_for_keys(pages, videos.select("video_id"), sift)
+    return cut_at_cap(sifted, rule.cap)
+
+
+def pages_read(
+    pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = (), videos: DataFrame | None = None
+) -> DataFrame:
+    """What a collection run reads of ``videos``, or of all; see :func:`cut_at_cap`. The result is staged.
+
+    Nearly every video ends or reaches its cap early. So chains are read in stretches of growing length,
+    each only for the videos that are still open, and the long tail of a popular video is never parsed.
+    """
+    stretches, start, end = [], 0, FIRST_STRETCH_IN_CAPS * math.ceil(rule.cap / THREADS.page_size)
+    while True:
+        chains = _read_chains(pages.where(f"page_no < {end}"), rule, fields, videos)
+        stretches.append(staged(chains.where(f"page_no >= {start}")))
+        videos = stretches[-1].where(
+            f"page_no = {end - 1} and next_token is not null and kept_before + size(kept) < {rule.cap}"
+        )
+        if videos.isEmpty():
+            return reduce(DataFrame.union, stretches)
+        start, end = end, end * STRETCH_GROWTH
 
 
 def kept_threads(read: DataFrame, *page_columns: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Stage two: from a list of video ids to stored comments."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,18 +8,16 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.collection import (
     CollectionRule,
-    cut_at_cap,
     kept_threads,
     language_report,
     listed_ids,
     number_ids,
     open_requests,
+    pages_read,
     run_counts,
-    sifted_pages,
     threads_per_listing,
 )
 from threadmill.operators.pages import THREAD_FIELDS, THREADS, failed_requests
-from threadmill.operators.scaling import reduce_for_keys
 from threadmill.operators.versions import earliest, records_by_id
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, COMMENT_DETAILS, TABLES
 from threadmill.session import together
@@ -48,13 +45,6 @@ class Account(NamedTuple):
     added: int
 
 
-def _read_listed(
-    ids: DataFrame, pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = ()
-) -> DataFrame:
-    sifted = reduce_for_keys(pages, ids.select("video_id"), lambda raw: sifted_pages(raw, rule, fields))
-    return cut_at_cap(sifted, rule.cap)
-
-
 def _earlier_records(stored: DataFrame) -> DataFrame:
     origin = ("'stored' as origin", "record_no as source_no", "0L as pos")
     return stored.selectExpr(*origin, "record_no", *COMMENT_COLUMNS, "collected_at")
@@ -91,7 +81,7 @@ def collect_comments(
     store = Table(spark, f"{output}/comments", WORKING_STORE)
     read, ids, last_record, copied = together(
         spark,
-        lambda: staged(_read_listed(listed, pages, rule, THREAD_FIELDS)),
+        lambda: pages_read(pages, rule, THREAD_FIELDS, listed),
         lambda: staged(number_ids(listed)),
         lambda: stored.selectExpr("zeroifnull(max(record_no))").first()[0],
         lambda: store.replace(_earlier_records(stored)),
@@ -112,7 +102,8 @@ def collect_comments(
 def account_for_run(lines: DataFrame, pages: DataFrame, rule: CollectionRule, output: str) -> Account:
     """Write ``run_counts``, the outcome of every listed line, and total the comments added."""
     ids = listed_ids(lines)
-    counts = save(run_counts(ids, _read_listed(ids, pages, rule), rule.cap), f"{output}/run_counts").rows
+    read = pages_read(pages, rule, videos=ids)
+    counts = save(run_counts(ids, read, rule.cap), f"{output}/run_counts").rows
     added = counts.selectExpr("zeroifnull(sum(added))").first()[0]
     log.info("The run adds %d comments in total", added)
     return Account(counts, added)
@@ -121,7 +112,8 @@ def account_for_run(lines: DataFrame, pages: DataFrame, rule: CollectionRule, ou
 def plan_restart(lines: DataFrame, pages: DataFrame, rule: CollectionRule, output: str) -> Saved:
     """Write ``open_requests``, from which :func:`threadmill.plans.fetch.restart_cursors` starts a run."""
     ids = listed_ids(lines)
-    plan = save(open_requests(ids, _read_listed(ids, pages, rule), rule.cap), f"{output}/open_requests")
+    read = pages_read(pages, rule, videos=ids)
+    plan = save(open_requests(ids, read, rule.cap), f"{output}/open_requests")
     log.info("%d videos are unfinished", plan.count)
     return plan
 
@@ -153,7 +145,7 @@ def merge_comments(
     )
     collected, _ = together(
         spark,
-        lambda: staged(kept_threads(_read_listed(listed_ids(lines), pages, rule, THREAD_FIELDS))),
+        lambda: kept_threads(pages_read(pages, rule, THREAD_FIELDS, listed_ids(lines))),
         lambda: table.replace(target, 0),
     )
     source = earliest(collected.where("comment_id is not null"), ["comment_id"], ["video_id", "pos"])

@@ -50,7 +50,7 @@ WHERE source = 'search' AND request_key IN (SELECT topic FROM search_topics)
 
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per video on every good search page."""
-    return extract.extract_hits(Dataset(spark, data_dir).table("search_pages"), scratch_folder(spark))
+    return extract.extract_hits(Dataset(spark, data_dir).texts("search_pages"), scratch_folder(spark))
 
 
 SEARCH_HITS_SQL = f"WITH {HITS} SELECT fetch_id, item_no, topic, page_no, video_id FROM hits"
@@ -58,9 +58,8 @@ SEARCH_HITS_SQL = f"WITH {HITS} SELECT fetch_id, item_no, topic, page_no, video_
 
 def first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All distinct videos of every searched topic, without a cap, at the place where each first appears."""
-    return discovery.first_appearances(
-        discovery.search_chains(Dataset(spark, data_dir).table("search_pages"))
-    )
+    chains = discovery.search_chains(Dataset(spark, data_dir).texts("search_pages"))
+    return discovery.first_appearances(chains)
 
 
 FIRST_SEEN_IDS_SQL = f"WITH {HITS} SELECT * FROM first_hits"
@@ -69,7 +68,7 @@ FIRST_SEEN_IDS_SQL = f"WITH {HITS} SELECT * FROM first_hits"
 def topic_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's first 100 distinct videos, in the order found."""
     data = Dataset(spark, data_dir)
-    return discovery.topic_videos(data.table("search_topics"), data.table("search_pages"))
+    return discovery.topic_videos(data.table("search_topics"), data.texts("search_pages"))
 
 
 TOPIC_VIDEO_IDS_SQL = f"WITH {HITS} SELECT * FROM topic_videos"
@@ -78,9 +77,8 @@ TOPIC_VIDEO_IDS_SQL = f"WITH {HITS} SELECT * FROM topic_videos"
 def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one for the News topics: the written list of distinct video ids."""
     data = Dataset(spark, data_dir)
-    return discover.discover_videos(
-        data.table("search_topics"), data.table("search_pages"), scratch_folder(spark)
-    ).rows
+    topics, pages = data.table("search_topics"), data.texts("search_pages")
+    return discover.discover_videos(topics, pages, scratch_folder(spark)).rows
 
 
 DISCOVER_VIDEOS_SQL = f"""WITH {HITS}

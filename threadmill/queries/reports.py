@@ -140,7 +140,7 @@ def category_theme_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the comments that each search category leads to."""
     data = Dataset(spark, data_dir)
     topics = data.table("search_topics")
-    videos = topic_videos(topics, data.table("search_pages"))
+    videos = topic_videos(topics, data.texts("search_pages"))
     return reports.category_theme_mix(topics, videos, *_stores(spark, data_dir))
 
 

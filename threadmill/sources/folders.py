@@ -80,18 +80,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_scratch(spark).path
 
 
-def _written_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and every later reader gets
     column pruning and the true size of the data.
     """
-    return _written_and_read(rows, scratch_folder(rows.sparkSession))
+    return _written_and_read(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager

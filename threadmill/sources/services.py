@@ -40,9 +40,12 @@ class RecordedService:
         """See :meth:`PageService.fetch`. A page that was never recorded ends its key without a row."""
         if "max_pages" not in requests.columns:
             return self._raw_pages(self._from_first_page(self._chains(), requests))
-        lowest = requests.selectExpr("min(first_page)").scalar()
-        highest = requests.selectExpr("max(first_page + max_pages - 1)").scalar()
-        near = self._by_page_no.where(F.col("page_no").between(lowest, highest))
+        bounds = ("zeroifnull(min(first_page))", "zeroifnull(max(first_page + max_pages - 1))")
+        lowest, highest = requests.selectExpr(*bounds).first()
+        near = self._by_page_no.where(
+            F.col("bits").between(lowest.bit_length(), highest.bit_length())
+            & F.col("page_no").between(lowest, highest)
+        )
         wanted = self._from_first_page(near, requests).where("page_no < first_page + max_pages")
         return wanted.select(*self._pages.columns)
 
@@ -58,5 +61,7 @@ class RecordedService:
 
     @cached_property
     def _by_page_no(self) -> DataFrame:
-        """A sorted copy of the chains, in which each of many limited requests reads only its own stretch."""
-        return staged(self._raw_pages(self._chains()).sortWithinPartitions("page_no"))
+        """A copy of the chains, filed by the bit length of ``page_no``, for many requests of a few pages."""
+        bits = F.expr("length(trim(leading '0' from bin(page_no)))")
+        pages = self._raw_pages(self._chains()).withColumn("bits", bits)
+        return staged(pages.sortWithinPartitions("bits", "page_no"), partition_by="bits")

@@ -163,10 +163,20 @@ class KeyedTable:
         """The rows that one batch stored."""
         return self._versions.read_write(2 * batch_no)
 
-    def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of distinct values, only those that it names."""
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        before_batch: int | None = None,
+        prune: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The current rows; with ``matching``, a table of distinct values, only those that it names.
+
+        ``prune`` is applied to the scan. It may drop columns, and rows that are known not to win.
+        """
         before = None if before_batch is None else 2 * before_batch
         rows = self._versions.read(before)
+        if prune is not None:
+            rows = prune(rows)
         if matching is not None:
             rows = join_lookup(rows, matching, matching.columns, "left_semi")
         if len(self._versions.paths(before)) <= 1:

@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.models.language import LanguageDetector
-from threadmill.operators.collection import (
-    CollectionRule,
-    cut_at_cap,
-    kept_threads,
-    sifted_pages,
-    tagged_pages,
-)
-from threadmill.operators.pages import FETCH_ORDER, THREAD_FIELDS
+from threadmill.operators.collection import CollectionRule, kept_threads, sifted_pages, tagged_pages
+from threadmill.operators.pages import FETCH_ORDER, THREAD_FIELDS, THREADS, follow_chain
 from threadmill.operators.scaling import spread
 from threadmill.operators.versions import latest
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, ENGLISH
@@ -22,15 +16,14 @@ from threadmill.streaming.runner import StreamJob, start
 
 _VERSION_ORDER = (*FETCH_ORDER, "item_no")
 _COMMENTS = f"{COMMENT}, fetched_at timestamp, fetch_id bigint, item_no int"
-_PAGES = (
-    "video_id string, page_no int, fetch_id bigint, fetched_at timestamp, next_token string, reason string, "
-    "seen array<struct<item_no: int, lang: string>>, "
-    "kept array<struct<item_no: int, comment_id: string, comment: string>>"
-)
-_KEPT = (
-    "video_id string, batch_no bigint, "
-    "threads array<struct<pos: bigint, page_no: int, item_no: int, comment_id: string, comment: string>>"
+
+_PAGE_KEY = ["video_id", "page_no"]
+_WANTED = "kept array<struct<item_no: int, comment_id: string, comment: string>>"
+_ANSWERS = (
+    "video_id string, page_no int, fetched_at timestamp, fetch_id bigint, next_token string, "
+    f"batch_no bigint, wanted int, {_WANTED}"
 )
+_SHOWN = f"video_id string, page_no int, batch_no bigint, fetch_id bigint, kept_before bigint, {_WANTED}"
 
 
 def _newest_threads(rows: DataFrame, language: str) -> DataFrame:
@@ -72,31 +65,61 @@ def upsert_threads(
     return StreamJob(start(pages, output, store, every), lambda: comments.read().drop("fetch_id", "item_no"))
 
 
+def _new_answers(batch: DataFrame, rule: CollectionRule, batch_no: int) -> DataFrame:
+    sifted = sifted_pages(spread(batch), rule, ["comment_id", "comment"]).selectExpr(
+        *_PAGE_KEY, *FETCH_ORDER, "next_token", f"{batch_no}L as batch_no", "size(kept) as wanted", "kept"
+    )
+    return latest(sifted, _PAGE_KEY, FETCH_ORDER)
+
+
+def _moved_pages(answers: KeyedTable, shown: KeyedTable, cap: int, batch_no: int) -> DataFrame:
+    """The pages that a batch adds to the kept ones, replaces, shifts or (with null values) takes out."""
+
+    def without_texts(pages: DataFrame) -> DataFrame:
+        return pages.drop("kept")
+
+    touched = answers.changes(batch_no).select("video_id").distinct()
+    chains = follow_chain(answers.read(touched, prune=without_texts), THREADS, kept_before=F.col("wanted"))
+    due = chains.where(f"wanted > 0 and kept_before < {cap}")
+    return (
+        due.alias("due")
+        .join(shown.read(touched, batch_no, without_texts).alias("old"), _PAGE_KEY, "full")
+        .where("not (due.fetch_id <=> old.fetch_id and due.kept_before <=> old.kept_before)")
+        .selectExpr(*_PAGE_KEY, "due.fetch_id", "due.kept_before", "due.batch_no as arrived_in")
+    )
+
+
+def _with_texts(moved: DataFrame, answers: KeyedTable, cap: int, batch_no: int) -> DataFrame:
+    """The moved pages with their threads up to the cap. Batches older than all of them are not read."""
+    oldest = moved.selectExpr("min(arrived_in)").scalar()
+    texts = answers.read(
+        moved.select(*_PAGE_KEY), prune=lambda pages: pages.where(F.col("batch_no") >= oldest)
+    )
+    return moved.join(texts.select(*_PAGE_KEY, "kept"), _PAGE_KEY, "left").selectExpr(
+        *_PAGE_KEY,
+        f"{batch_no}L as batch_no",
+        "fetch_id",
+        "kept_before",
+        f"filter(kept, (thread, place) -> kept_before + place < {cap}) as kept",
+    )
+
+
 def collect_capped(
     pages: DataFrame, rule: CollectionRule, output: str, every: str | None = None
 ) -> StreamJob:
     """Keep ``kept``, each video's first comments by ``rule``, over everything that has arrived.
 
     A late or refetched page can cut or extend a chain, so every page's latest answer stays in ``pages``.
-    Each batch recomputes the videos it touches. A video's comments are one row, at most ``rule.cap`` long,
-    so they are replaced in one step.
+    A batch works out the chains of the videos it touches from counts alone, and then rewrites, in one step,
+    only the pages whose place has changed.
     """
     spark = pages.sparkSession
-    answers = KeyedTable(spark, f"{output}/pages", _PAGES, ["video_id", "page_no"], FETCH_ORDER)
-    kept = KeyedTable(spark, f"{output}/kept", _KEPT, ["video_id"], ["batch_no"])
+    answers = KeyedTable(spark, f"{output}/pages", _ANSWERS, _PAGE_KEY, FETCH_ORDER)
+    shown = KeyedTable(spark, f"{output}/kept", _SHOWN, _PAGE_KEY, ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        sifted = sifted_pages(spread(batch), rule, ["comment_id", "comment"])
-        answers.upsert(latest(sifted, ["video_id", "page_no"], FETCH_ORDER), batch_no)
-        touched = answers.changes(batch_no).select("video_id").distinct()
-        threads = (
-            kept_threads(cut_at_cap(answers.read(matching=touched), rule.cap))
-            .groupBy("video_id")
-            .agg(F.expr("collect_list(struct(pos, page_no, item_no, comment_id, comment)) as threads"))
-        )
-        videos = touched.join(threads, "video_id", "left")
-        kept.upsert(videos.selectExpr("video_id", f"{batch_no}L as batch_no", "threads"), batch_no)
-
-    return StreamJob(
-        start(pages, output, store, every), lambda: kept.read().selectExpr("video_id", "inline(threads)")
-    )
+        answers.upsert(_new_answers(batch, rule, batch_no), batch_no)
+        with staging(_moved_pages(answers, shown, rule.cap, batch_no)) as moved:
+            shown.upsert(_with_texts(moved, answers, rule.cap, batch_no), batch_no)
+
+    return StreamJob(start(pages, output, store, every), lambda: kept_threads(shown.read()))
