@@ -11,6 +11,7 @@ from threadmill.operators.pages import SEARCH, THREADS
 from threadmill.plans import collect, fetch
 from threadmill.sources.live import LiveService
 from threadmill.sources.services import RecordedService
+from threadmill.sources.tables import Table
 
 MADE_UP_KEY = "made-up-key-for-tests"
 
@@ -73,16 +74,17 @@ def test_a_stopped_run_goes_on_without_repeating_a_request(make, tmp_path):
     ]
 
 
-def test_a_later_run_starts_from_the_restart_plan(make, tmp_path):
-    rule, site = make.rule(cap=2), chain("v", threads("en"), threads("en"), threads("en"))
-    so_far = make.table("thread_pages", [site[0], failed_page("v", 1, "quotaExceeded")])
-    plan = collect.plan_restart(make.lines("v"), so_far, rule, str(tmp_path)).rows
+def test_a_later_run_starts_from_the_restart_plan(spark, make, tmp_path):
+    lines, rule = make.lines("v"), make.rule(cap=2)
+    first_day = [page("v", 0, threads("en")), failed_page("v", 1, "quotaExceeded")]
+    second_day = chain("v", threads("en"), threads("en"), threads("en"))
+    for site in (first_day, second_day):
+        service = WatchedService(RecordedService(THREADS, make.table("thread_pages", site)))
+        pages = collect.fetch_remaining(lines, service, rule, str(tmp_path))
+    plan = Table(spark, str(tmp_path / "open_requests")).read()
     assert rows_of(plan) == [("v", 1, "to-1", 1, "quotaExceeded")]
-    service = RecordedService(THREADS, make.table("thread_pages", site))
-    run = fetch.fetch_until(
-        fetch.restart_cursors(plan, rule.cap), service, fetch.WantedComments(rule), str(tmp_path)
-    )
-    assert rows_of(run.progress, "page_no", "kept") == [(1, 2)]
+    assert service.calls == [(0, [("v", 1, "to-1", 1)])]
+    assert rows_of(pages, "page_no", "error.message") == [(0, None), (1, None), (1, "HTTP 500")]
 
 
 @pytest.fixture

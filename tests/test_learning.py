@@ -12,10 +12,12 @@ from threadmill.functions.emoji import EmojiNames
 from threadmill.functions.text import letter_grams
 from threadmill.models.classes import Classes
 from threadmill.models.language import LanguageDetector
+from threadmill.models.training import ModelTables
 from threadmill.plans import learn, themes
 from threadmill.queries.sql_terms import LABELS, STORES, model_labels_of
 from threadmill.schemas import LABEL_TASKS
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.tables import Table
 
 MOODS = Classes((0, 1), ("sadness", "joy"), (0, 0))
 
@@ -63,6 +65,15 @@ def test_a_learned_model_reads_the_whole_text(make, tmp_path):
     assert learned.predictions.where("predicted != weak_label").isEmpty()
 
 
+def test_a_half_saved_model_is_never_loaded(spark, make, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        learn.load_models(spark, str(tmp_path), ["emotion"])
+    classes, weights = make.plain_models()
+    learn.save_and_reload(ModelTables(classes, weights), ["emotion"], str(tmp_path))
+    Table(spark, str(tmp_path / "model_classes")).replace(classes.withColumn("label", F.lit("newer")))
+    assert learn.load_models(spark, str(tmp_path), ["emotion"])["emotion"].labels == MOODS.labels
+
+
 def test_without_training_rows_nothing_is_predicted(make, tmp_path):
     results = make.table("stored_results", [{"result_no": 5, "comment": "x", "emotion": "joy"}])
     assert rows_of(

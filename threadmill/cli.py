@@ -35,6 +35,8 @@ _OPTIONS = {
     "--cap": {"type": int, "default": COMMENTS_PER_VIDEO, "help": "comments per video"},
     "--merge": {"action": "store_true", "help": "merge by comment id instead of appending"},
     "--live": {"type": int, "metavar": "N", "help": "fetch from the site, at most N requests per feed"},
+    "--allowance": {"type": int, "required": True, "help": "requests that this run may make"},
+    "--pages": {"help": "pages saved by the fetch command, instead of thread_pages"},
     "--comments": {"help": "comment store, instead of stored_comments; a missing one is empty"},
     "--results": {"help": "results store, instead of stored_results; a missing one is empty"},
     "--comment-files": {"required": True, "help": "JSON array of comments, or a folder of them"},
@@ -88,6 +90,10 @@ def _store(data: Dataset, path: str | None, name: str) -> DataFrame:
     return data.store(name) if path is None else Table(data.spark, path, TABLES[name]).read()
 
 
+def _lines(data: Dataset, args: Namespace) -> DataFrame:
+    return data.table("video_id_lines") if args.ids is None else read_id_lines(data.spark, args.ids)
+
+
 def _rule(data: Dataset, args: Namespace) -> CollectionRule:
     return CollectionRule(data.detector(), args.language, args.cap)
 
@@ -115,12 +121,17 @@ def _discover(data: Dataset, args: Namespace) -> None:
     discover.discover_videos(topics, pages, args.output, category, args.videos)
 
 
+def _fetch(data: Dataset, args: Namespace) -> None:
+    """Fetch from the site the pages that the listed videos still lack."""
+    service = LiveService(THREADS, args.allowance)
+    collect.fetch_remaining(_lines(data, args), service, _rule(data, args), args.output)
+
+
 def _collect(data: Dataset, args: Namespace) -> None:
     """Collect the comments of the listed videos."""
-    rule = _rule(data, args)
-    lines = data.table("video_id_lines") if args.ids is None else read_id_lines(data.spark, args.ids)
-    source, goal = _pages(data, args, THREADS), fetch.WantedComments(rule)
-    pages = fetch.pages_for(listed_ids(lines), source, goal, f"{args.output}/threads")
+    lines, rule = _lines(data, args), _rule(data, args)
+    source = _store(data, args.pages, "thread_pages") if args.pages else _pages(data, args, THREADS)
+    pages = fetch.pages_for(listed_ids(lines), source, fetch.WantedComments(rule), f"{args.output}/threads")
     job = collect.merge_comments if args.merge else collect.collect_comments
     job(lines, pages, _store(data, args.comments, "stored_comments"), rule, args.output)
 
@@ -190,7 +201,8 @@ def build_parser() -> ArgumentParser:
     searching = ("--category", "--default-topics", "--videos")
     models = ("--pretrained", "--learned", "--batch-size")
     command("discover", _discover, *searching, "--live")
-    command("collect", _collect, "--ids", "--comments", "--language", "--cap", "--merge", "--live")
+    command("fetch", _fetch, "--ids", "--language", "--cap", "--allowance")
+    command("collect", _collect, "--ids", "--pages", "--comments", "--language", "--cap", "--merge", "--live")
     command("label", _label, "--comments", "--results", "--only-missing", "--portion-rows", *models)
     command("run", _run, "--stage", "--json", *searching, "--language", "--cap", "--live", *models)
     command("import-files", _import_files, "--comment-files", "--result-files")

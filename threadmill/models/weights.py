@@ -60,7 +60,10 @@ class WeightModel:
         return self._total(F.transform(tokens, constant_lookup(self.inline, "array<bigint>")))
 
     def add_scores(self, texts: DataFrame, tokens: Column, output: str) -> DataFrame:
-        """Add :meth:`scores` as the column ``output``, for a model of any size."""
+        """Add :meth:`scores` as the column ``output``, for a model of any size.
+
+        A large model is joined to the tokens of the distinct texts, which are identified by a digest.
+        """
         if self.inline is not None:
             return texts.withColumn(output, self.scores(tokens))
         tokens = self._within_budget(tokens)
@@ -88,9 +91,8 @@ class WeightModel:
 
     def _total(self, vectors: Column) -> Column:
         def add(total: Column, vector: Column) -> Column:
-            return F.coalesce(
-                F.zip_with(vector, F.coalesce(total, self._biases()), lambda a, b: a + b), total
-            )
+            summed = F.zip_with(vector, F.coalesce(total, self._biases()), lambda a, b: a + b)
+            return F.coalesce(summed, total)
 
         vectors = self._within_budget(vectors)
         if len(set(self.budgets)) > 1:
@@ -105,10 +107,8 @@ class WeightModel:
     def _joined_scores(self, occurrences: DataFrame) -> DataFrame:
         scores = []
         for index, (position, bias) in enumerate(zip(self.classes.positions, self.classes.biases)):
-            counts = f"label_pos = {position}" + (
-                f" and place < {self.budgets[index]}" if self.budgets else ""
-            )
-            scores.append(F.expr(f"{bias} + sum(if({counts}, weight, 0))"))
+            in_budget = f"place < {self.budgets[index]}" if self.budgets else "true"
+            scores.append(F.expr(f"{bias} + sum(if(label_pos = {position} and {in_budget}, weight, 0))"))
         return join_lookup(occurrences, self.table, ["token"]).groupBy("_text").agg(F.array(*scores))
 
 
@@ -173,10 +173,9 @@ def load_weight_models(
     )
 
     def model(task: str) -> WeightModel:
-        has_class = F.array_contains(constant_array(classes[task].positions, "int"), F.col("label_pos"))
+        own = classes[task]
+        has_class = F.array_contains(constant_array(own.positions, "int"), F.col("label_pos"))
         table = weights.where((F.col("task") == task) & has_class)
-        return WeightModel(
-            classes[task], table, _vectors(rows, task, classes[task]), _budgets(task, classes[task])
-        )
+        return WeightModel(own, table, _vectors(rows, task, own), _budgets(task, own))
 
     return {task: model(task) for task in tasks}

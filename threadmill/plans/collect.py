@@ -19,10 +19,12 @@ from threadmill.operators.collection import (
 )
 from threadmill.operators.pages import THREAD_FIELDS, THREADS, failed_requests
 from threadmill.operators.versions import earliest, records_by_id
+from threadmill.plans.fetch import WantedComments, fetch_until, restart_cursors
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, COMMENT_DETAILS, TABLES
 from threadmill.session import together
 from threadmill.sources.folders import staged
 from threadmill.sources.json_files import export_comments
+from threadmill.sources.services import PageService
 from threadmill.sources.tables import Saved, Table, save
 
 log = logging.getLogger(__name__)
@@ -110,7 +112,7 @@ def account_for_run(lines: DataFrame, pages: DataFrame, rule: CollectionRule, ou
 
 
 def plan_restart(lines: DataFrame, pages: DataFrame, rule: CollectionRule, output: str) -> Saved:
-    """Write ``open_requests``, from which :func:`threadmill.plans.fetch.restart_cursors` starts a run."""
+    """Write ``open_requests``, where each unfinished video must go on."""
     ids = listed_ids(lines)
     read = pages_read(pages, rule, videos=ids)
     plan = save(open_requests(ids, read, rule.cap), f"{output}/open_requests")
@@ -118,6 +120,20 @@ def plan_restart(lines: DataFrame, pages: DataFrame, rule: CollectionRule, outpu
     return plan
 
 
+def fetch_remaining(lines: DataFrame, service: PageService, rule: CollectionRule, output: str) -> DataFrame:
+    """Fetch what the listed videos still lack, and return all of ``thread_pages`` under ``output``.
+
+    Each run starts from the restart plan for the pages of the runs before it. Run it whenever the
+    allowance is renewed, until ``open_requests`` holds only failures that will not go away.
+    """
+    pages = Table(lines.sparkSession, f"{output}/thread_pages", TABLES["thread_pages"])
+    run_no = len(pages.writes())
+    cursors = restart_cursors(plan_restart(lines, pages.read(), rule, output).rows, rule.cap)
+    fetched = fetch_until(cursors, service, WantedComments(rule), f"{output}/runs/{run_no}")
+    pages.append(fetched.pages, run_no)
+    return pages.read()
+
+
 def _merged(target: DataFrame, source: DataFrame) -> DataFrame:
     values = F.struct("video_id", *COMMENT_DETAILS)
     action = """case when new is null then 'kept' when old is null then 'inserted'

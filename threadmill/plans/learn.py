@@ -37,23 +37,33 @@ class Learned(NamedTuple):
     accuracy: DataFrame
 
 
+def _model_tables(spark: SparkSession, folder: str) -> list[Table]:
+    return [Table(spark, f"{folder}/{name}", TABLES[name]) for name in ("model_classes", "model_weights")]
+
+
+def _versions(table: Table) -> set[int]:
+    return {write.number for write in table.writes()}
+
+
 def load_models(spark: SparkSession, folder: str, tasks: Sequence[str]) -> dict[str, WeightModel]:
-    """The learned models saved in ``folder``. They read whole texts."""
-    classes, weights = (
-        Table(spark, f"{folder}/{name}", TABLES[name]).read() for name in ("model_classes", "model_weights")
-    )
-    return {
-        task: model.without_budget() for task, model in load_weight_models(classes, weights, tasks).items()
-    }
+    """The last learned models of which ``folder`` holds both tables. They read whole texts."""
+    classes, weights = _model_tables(spark, folder)
+    version = max(_versions(classes) & _versions(weights), default=None)
+    if version is None:
+        raise FileNotFoundError(f"no models are saved in {folder}")
+    models = load_weight_models(classes.read_write(version), weights.read_write(version), tasks)
+    return {task: model.without_budget() for task, model in models.items()}
 
 
 def save_and_reload(tables: ModelTables, tasks: Sequence[str], output: str) -> dict[str, WeightModel]:
     """Save freshly trained models under ``output`` and load them from there."""
     spark = tables.classes.sparkSession
+    classes, weights = _model_tables(spark, output)
+    version = max(_versions(classes) | _versions(weights), default=-1) + 1
     together(
         spark,
-        lambda: save(tables.classes, f"{output}/model_classes"),
-        lambda: save(tables.weights, f"{output}/model_weights"),
+        lambda: classes.replace(tables.classes, version),
+        lambda: weights.replace(tables.weights, version),
     )
     return load_models(spark, output, tasks)
 
@@ -66,10 +76,8 @@ def _report(comparisons: DataFrame, path: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.expr("avg(int(predicted <=> expected)) as accuracy"))
     )
     report = save(accuracy, path)
-    for row in report.rows.where("expected is null").collect():
-        log.info(
-            "%s: %.1f%% of %d rows agree; classes are in %s", row.task, 100 * row.accuracy, row.n, report.path
-        )
+    for task, _, n, share in report.rows.where("expected is null").collect():
+        log.info("%s: %.1f%% of %d rows agree; see %s for each class", task, 100 * share, n, report.path)
     return report.rows
 
 
@@ -85,14 +93,12 @@ def learn_labels(results: DataFrame, classes: Classes, task: str, output: str) -
     usable = current_results(results, "comment", task).where(F.isnotnull("comment") & classes.contain(task))
     rows = usable.select("result_no", F.col(task).alias("weak_label"), _held_out("result_no"), "comment")
     texts = with_tokens(spread(staged(rows)))
-    examples = texts.where("not held_out").selectExpr(f"'{task}' as task", "weak_label as label", "tokens")
+    named = f"'{task}' as task"
+    examples = texts.where("not held_out").selectExpr(named, "weak_label as label", "tokens")
     model = save_and_reload(train(examples), [task], output)[task]
-    predictions = save(
-        add_labels(texts, {"predicted": model}).drop("comment", "tokens"), f"{output}/predictions"
-    ).rows
-    comparisons = predictions.where("held_out").selectExpr(
-        f"'{task}' as task", "weak_label as expected", "predicted"
-    )
+    judged = add_labels(texts, {"predicted": model}).drop("comment", "tokens")
+    predictions = save(judged, f"{output}/predictions").rows
+    comparisons = predictions.where("held_out").selectExpr(named, "weak_label as expected", "predicted")
     return Learned(predictions, _report(comparisons, f"{output}/accuracy"))
 
 
@@ -105,16 +111,14 @@ def learn_languages(samples: DataFrame, output: str) -> Learned:
     texts = samples.where("text is not null").select(
         "sample_id", _held_out("sample_id"), "lang", letter_grams("text").alias("tokens")
     )
-    examples = texts.where("not held_out and lang is not null").selectExpr(
-        "'language' as task", "lang as label", "tokens"
-    )
+    named = "'language' as task"
+    examples = texts.where("not held_out and lang is not null").selectExpr(named, "lang as label", "tokens")
     model = save_and_reload(train(examples), ["language"], output)["language"]
     predicted = f"coalesce(if(size(tokens) > 0, best, null), '{UNKNOWN_LANGUAGE}') as predicted"
     judged = add_labels(texts, {"best": model}).selectExpr("sample_id", "held_out", "lang", predicted)
     predictions = save(judged, f"{output}/predictions").rows
-    comparisons = predictions.where(f"held_out and predicted != '{UNKNOWN_LANGUAGE}'").selectExpr(
-        "'language' as task", "lang as expected", "predicted"
-    )
+    measurable = predictions.where(f"held_out and predicted != '{UNKNOWN_LANGUAGE}'")
+    comparisons = measurable.selectExpr(named, "lang as expected", "predicted")
     return Learned(predictions, _report(comparisons, f"{output}/accuracy"))
 
 
@@ -144,16 +148,12 @@ def backfill_labels(
         lambda: save_and_reload(train(examples.where("label is not null")), LABEL_TASKS, output),
         lambda: staged(_unlabelled(comments, results)),
     )
-    both = Labeller(
-        checker.emoji, {**learned, **{f"checked_{task}": checker.models[task] for task in LABEL_TASKS}}
-    )
-    labelled = staged(both.label(spread(pending)).drop("comment"))
-    comparisons = labelled.selectExpr(
-        row_per_task(LABEL_TASKS, "checked_{task} as expected, {task} as predicted")
-    )
+    checks = {f"checked_{task}": checker.models[task] for task in LABEL_TASKS}
+    labelled = staged(Labeller(checker.emoji, learned | checks).label(spread(pending)).drop("comment"))
+    pairs = row_per_task(LABEL_TASKS, "checked_{task} as expected, {task} as predicted")
     labels, agreement = together(
         comments.sparkSession,
         lambda: save(labelled.select("record_no", "comment_id", *LABEL_TASKS), f"{output}/learned_labels"),
-        lambda: _report(comparisons, f"{output}/agreement"),
+        lambda: _report(labelled.selectExpr(pairs), f"{output}/agreement"),
     )
     return Learned(labels.rows, agreement)

@@ -55,9 +55,8 @@ def publish_corpus(
     for task in LABEL_TASKS:
         cause = cause.when(~classes[task].contain(task), f"unknown_{task}")
     records = records_by_id(comments, "video_id", *COMMENT_DETAILS)
-    pairs = staged(
-        results_by_id(results, *LABEL_TASKS).join(records, "comment_id", "left").withColumn("cause", cause)
-    )
+    joined = results_by_id(results, *LABEL_TASKS).join(records, "comment_id", "left")
+    pairs = staged(joined.withColumn("cause", cause))
     rejected = ("result_no", "comment_id", *LABEL_TASKS)
     failing = pairs.where("cause is not null").select(*rejected, "cause")
     without_id = results.where("comment_id is null").select(*rejected, F.lit("no_comment_id"))
@@ -86,9 +85,8 @@ def merge_outputs(
     decoded, _ = together(
         spark, lambda: staged(decode_labels(outputs, classes)), lambda: table.replace(target, 0)
     )
-    unusable = decoded.selectExpr("output_id", row_per_task(LABEL_TASKS, "{task} as label")).where(
-        "label is null"
-    )
+    labels = decoded.selectExpr("output_id", row_per_task(LABEL_TASKS, "{task} as label"))
+    unusable = labels.where("label is null").select("output_id", "task").distinct()
     merged = (
         table.read()
         .alias("old")
@@ -103,7 +101,7 @@ def merge_outputs(
     count, quarantine = together(
         spark,
         lambda: table.replace(merged),
-        lambda: save(unusable.select("output_id", "task").distinct(), f"{output}/unusable_arrays"),
+        lambda: save(unusable, f"{output}/unusable_arrays"),
     )
     log.info("The merged table holds %d results; %d arrays were unusable", count, quarantine.count)
     return table.read()

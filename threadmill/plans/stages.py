@@ -22,6 +22,7 @@ from threadmill.sources.tables import Table, empty_table
 log = logging.getLogger(__name__)
 
 STAGES = ("discover", "collect", "label")
+_RESULTS = f"video_id string, pos bigint, comment_id string, {RESULT_RECORD}"
 
 
 @dataclass(frozen=True)
@@ -62,25 +63,19 @@ class TopicsToLabels:
             else:
                 work()
                 touch(spark, mark)
-        return Table(
-            spark,
-            f"{self.output}/results",
-            f"video_id string, pos bigint, comment_id string, {RESULT_RECORD}",
-        ).read()
+        return Table(spark, f"{self.output}/results", _RESULTS).read()
 
     def _discover(self) -> None:
         chosen = distinct_topics(self.topics, self.category)
-        pages = pages_for(
-            chosen, self.searches, DistinctVideos(self.videos_per_topic), f"{self.output}/searches"
-        )
+        goal = DistinctVideos(self.videos_per_topic)
+        pages = pages_for(chosen, self.searches, goal, f"{self.output}/searches")
         discover_videos(self.topics, pages, self.output, self.category, self.videos_per_topic)
 
     def _collect(self) -> None:
         spark = self.topics.sparkSession
         lines = read_id_lines(spark, f"{self.output}/video_ids")
-        pages = pages_for(
-            listed_ids(lines), self.threads, WantedComments(self.rule), f"{self.output}/threads"
-        )
+        goal = WantedComments(self.rule)
+        pages = pages_for(listed_ids(lines), self.threads, goal, f"{self.output}/threads")
         no_comments = empty_table(spark, TABLES["stored_comments"])
         collect_comments(lines, pages, no_comments, self.rule, self.output, self.json_copies)
 
