@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -Xmn1g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
     }
     session = build_session(4, settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,14 +1,15 @@
 """Finding subjects in unlabelled texts.
 
-Words about one subject occur together. Spark measures how the corpus's common words correlate; the
+Words about one subject occur together. Spark measures how alike the corpus's common words are; the
 leading principal components of that matrix, rotated until each rests on few words, are the subjects
 (Rohe and Zeng, 2023). The matrix has a fixed size whatever the corpus, and nothing is random.
 """
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Row
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.constants import constant_table
@@ -18,6 +19,7 @@ from threadmill.models.weights import HUNDREDTHS
 from threadmill.schemas import TABLES
 
 TASK = "subject"
+MAX_SUBJECTS = 64
 KEYWORDS = 8
 
 # A subject word occurs in some texts but not in too many, and has a fair part of its subject's top loading.
@@ -39,33 +41,32 @@ def _varimax(axes: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.
     return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
 
 
-def _correlations(word_sets: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How the words go together across texts, with long texts scaled down to the weight of short ones."""
+def _similarities(word_sets: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The cosine of every two words over all texts, a long text weighing no more than a short one."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(word_sets))
     # Every partition yields one partial matrix, so there should be no more of them than cores.
-    vectors = vectors.coalesce(word_sets.sparkSession.sparkContext.defaultParallelism)
-    return np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
+    vectors = vectors.select("unit").coalesce(word_sets.sparkSession.sparkContext.defaultParallelism)
+    products = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+    lengths = np.sqrt(products.diagonal())
+    return products / np.outer(lengths, lengths)
 
 
-def _loadings(word_sets: DataFrame, common: list[Row], texts: int, max_subjects: int) -> np.ndarray:
-    """One row of loadings of the ``common`` words per subject, the strongest subject first."""
-    nothing = np.empty((0, len(common)))
-    if len(common) < 2:
-        return nothing
-    correlations = _correlations(word_sets, [row.word for row in common])
-    strengths, axes = np.linalg.eigh(correlations)
+def _loadings(word_sets: DataFrame, vocabulary: list[str], texts: int, max_subjects: int) -> np.ndarray:
+    """One row of word loadings per subject, the strongest subject first."""
+    if not vocabulary:
+        return np.empty((0, 0))
+    similarities = _similarities(word_sets, vocabulary)
+    strengths, axes = np.linalg.eigh(similarities)
     # Unrelated words reach this strength by chance (Marchenko and Pastur, 1967).
-    leading = axes[:, strengths > (1 + np.sqrt(len(common) / texts)) ** 2][:, ::-1]
-    if not leading.size:
-        return nothing
-    # Correlations show only how k subjects differ, in k - 1 axes. The average text supplies the last one.
-    average = np.sqrt([row.n for row in common])
-    subjects = _varimax(np.linalg.qr(np.column_stack([leading[:, : max_subjects - 1], average]))[0]).T
-    return subjects[np.argsort(-((subjects @ correlations) * subjects).sum(axis=1), kind="stable")]
+    chance = (1 + np.sqrt(len(vocabulary) / texts)) ** 2
+    subjects = _varimax(axes[:, strengths > chance][:, -max_subjects:]).T
+    return subjects[np.argsort(-((subjects @ similarities) * subjects).sum(axis=1), kind="stable")]
 
 
-def find_subjects(word_sets: DataFrame, max_subjects: int = 48, vocabulary_size: int = 1000) -> ModelTables:
+def find_subjects(
+    word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS, vocabulary_size: int = 1000
+) -> ModelTables:
     """A weight model of the subjects in the arrays of distinct ``words``. Labels are the keywords."""
     require_positive(max_subjects=max_subjects, vocabulary_size=vocabulary_size)
     texts = word_sets.count()
@@ -77,17 +78,18 @@ def find_subjects(word_sets: DataFrame, max_subjects: int = 48, vocabulary_size:
         .orderBy(F.desc("n"), "word")
         .take(vocabulary_size)
     )
+    vocabulary = [row.word for row in common]
     classes, weights = [], []
-    for position, loadings in enumerate(_loadings(word_sets, common, texts, max_subjects)):
+    for position, loadings in enumerate(_loadings(word_sets, vocabulary, texts, max_subjects)):
         ranked = np.argsort(-loadings, kind="stable")
         members = [index for index in ranked if loadings[index] >= MIN_RELATIVE_LOADING * loadings.max()]
-        label = " ".join(common[index].word for index in members[:KEYWORDS])
+        label = " ".join(vocabulary[index] for index in members[:KEYWORDS])
         subject = {"task": TASK, "label_pos": position}
         classes.append({**subject, "label": label, "bias": 0})
         for index in members:
             # Loadings apply to standardised counts, in which a rarer word weighs more.
             weight = round(HUNDREDTHS * loadings[index] * np.sqrt(texts / common[index].n))
-            weights.append({**subject, "token": common[index].word, "weight": weight, "other_weight": 0})
+            weights.append({**subject, "token": vocabulary[index], "weight": weight, "other_weight": 0})
     spark = word_sets.sparkSession
     return ModelTables(
         constant_table(spark, classes, TABLES["model_classes"]),

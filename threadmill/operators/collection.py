@@ -17,7 +17,7 @@ from threadmill.functions.text import percentage, strip_padding
 from threadmill.limits import require_positive
 from threadmill.models.language import LanguageDetector
 from threadmill.operators.pages import PLACE_IN_CHAIN, THREADS, follow_chain, parse_thread_pages
-from threadmill.operators.scaling import join_lookup, reduce_for_keys, sums_before
+from threadmill.operators.scaling import deal_out, join_lookup, reduce_for_keys, sums_before
 from threadmill.operators.versions import drop_copies
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH
 from threadmill.sources.folders import staged
@@ -156,7 +156,7 @@ def threads_per_listing(ids: DataFrame, read: DataFrame) -> DataFrame:
         F.collect_list(F.struct("line_no", "video_pos")).alias("listings")
     )
     pages = read.where("size(kept) > 0").select("video_id", "page_no", "fetched_at", "kept_before", "kept")
-    dealt = join_lookup(bundles, pages, ["video_id"]).repartition("video_id", "bundle", "page_no")
+    dealt = deal_out(join_lookup(bundles, pages, ["video_id"]), "video_id", "bundle", "page_no")
     return kept_threads(dealt.selectExpr("*", "inline(listings)"), "line_no", "video_pos", "fetched_at")
 
 

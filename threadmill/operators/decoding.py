@@ -71,10 +71,8 @@ def top_classes(outputs: DataFrame, classes: Mapping[str, Classes]) -> DataFrame
 def top_themes(outputs: DataFrame, classes: Mapping[str, Classes]) -> DataFrame:
     """The most probably entailed theme of every output with usable theme pairs."""
     log_odds = F.col("log_odds")
-    usable = with_costly_column(outputs, "log_odds", usable_logits("theme", classes)).where(
-        log_odds.isNotNull()
-    )
-    themes = usable.select(
+    checked = with_costly_column(outputs, "log_odds", usable_logits("theme", classes))
+    themes = checked.where(log_odds.isNotNull()).select(
         "output_id",
         "comment_id",
         best_label(log_odds, classes["theme"].labels).alias("theme"),

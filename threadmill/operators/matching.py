@@ -33,14 +33,11 @@ def first_answers(
         )
     )
     block = F.expr(f"countdown div {MICROSECONDS_PER_BLOCK}")
+    allowed = deadline // timedelta(microseconds=1)
     answers = (
         accumulate_before(moments, ["comment_id"], "countdown", block, {"later": F.col("now")}, F.min)
         .selectExpr("comment_id", "collected_at", "coalesce(now, later) as answer")
-        .where(
-            F.unix_micros("answer.scored_at") - F.unix_micros("collected_at") <= deadline // timedelta(
-                microseconds=1
-            )
-        )
+        .where(f"unix_micros(answer.scored_at) - unix_micros(collected_at) <= {allowed}")
     )
     return join_lookup(records, answers, ["comment_id", "collected_at"], "left").selectExpr(
         "record_no", "comment_id", "answer.output_id", "answer.scored_at", "answer is null as overdue"

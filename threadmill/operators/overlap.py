@@ -8,18 +8,20 @@ videos ordered from rare to popular, two topics that share t videos share one ou
 both. So a topic's most popular videos count when a pair is checked, but never propose one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmill.functions.constants import constant_lookup, constant_table
 from threadmill.limits import require_positive
 from threadmill.operators.components import connected_components
-from threadmill.operators.scaling import join_lookup
+from threadmill.operators.scaling import deal_out, join_lookup
 from threadmill.sources.folders import staged
 
 MIN_SHARED_VIDEOS = 20
 TOPICS_PER_SLICE = 256
 
+_PICKS = "pick_no int, topic string, gain bigint, covered bigint"
+
 
 def _video_sets(videos: DataFrame, min_shared: int) -> DataFrame:
     """Per topic that could have a partner: its ``size`` and the videos it has in ``common`` with any."""
@@ -43,16 +45,15 @@ def _meetings(seekers: DataFrame, rare: DataFrame) -> DataFrame:
     """Join seekers (``a``) to the topics (``b``) with the same rare video, a slice of seekers per task."""
     a = seekers.selectExpr("video_id", "pmod(hash(topic), slices) as slice", "struct(*) as a")
     b = rare.selectExpr("video_id", "explode(sequence(0, slices - 1)) as slice", "struct(*) as b")
-    return a.repartition("video_id", "slice").join(b, ["video_id", "slice"])
+    return deal_out(a, "video_id", "slice").join(b, ["video_id", "slice"])
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
     """The candidate pairs that share enough videos, with the columns of both sets."""
     pairs = candidates.selectExpr("a.topic as topic_a", "b.topic as topic_b").distinct()
+    id_sets = sets.withColumn("common", F.col("common.video_id"))
     for side in "ab":
-        named = sets.withColumn("common", F.col("common.video_id")).toDF(
-            *(f"{c}_{side}" for c in sets.columns)
-        )
+        named = id_sets.toDF(*(f"{column}_{side}" for column in sets.columns))
         pairs = join_lookup(pairs, named, [f"topic_{side}"])
     shared = F.size(F.array_intersect("common_a", "common_b")).cast("bigint")
     return pairs.withColumn("shared", shared).where(F.col("shared") >= min_shared)
@@ -86,9 +87,8 @@ def _spanning_links(videos: DataFrame, min_shared: int) -> DataFrame:
     within_families = join_lookup(sets, heads, ["family"]).select("topic", "head")
 
     rare = _rare_videos(sets, min_shared, "family")
-    largest = rare.groupBy("video_id", "family").count().groupBy("video_id").agg(
-        F.expr("max_by(family, struct(count, family)) as largest")
-    )
+    sizes = rare.groupBy("video_id", "family").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("video_id").agg(F.expr("max_by(family, struct(n, family)) as largest"))
     seekers = join_lookup(rare, largest, ["video_id"]).where("family != largest")
     candidates = _meetings(seekers, rare).where(
         "a.family != b.family and (a.topic < b.topic or b.family = a.largest)"
@@ -110,6 +110,17 @@ def topic_clusters(topics: DataFrame, videos: DataFrame, min_shared: int = MIN_S
     return join_lookup(members, sizes, ["first_topic"])
 
 
+def _best_offer(offers: DataFrame, covered: dict[str, int]) -> Row | None:
+    """The topic with the greatest ``gain``, and the videos of its ``offer`` that are not yet covered."""
+    covered_worth = constant_lookup(covered, "bigint")
+    return (
+        offers.withColumn("offer", F.filter("offer", lambda video: covered_worth(video.video_id).isNull()))
+        .withColumn("gain", F.expr("aggregate(offer.worth, 0L, (total, worth) -> total + worth)"))
+        .orderBy(F.desc("gain"), "topic")
+        .first()
+    )
+
+
 def greedy_cover(videos: DataFrame, worth: DataFrame, picks: int = 12) -> DataFrame:
     """Pick topics one by one, each time the one whose uncovered videos have the most ``worth``.
 
@@ -124,21 +135,10 @@ def greedy_cover(videos: DataFrame, worth: DataFrame, picks: int = 12) -> DataFr
     covered: dict[str, int] = {}
     chosen = []
     for pick_no in range(1, picks + 1):
-        covered_worth = constant_lookup(covered, "bigint")
-        best = (
-            offers.withColumn(
-                "offer", F.filter("offer", lambda video: covered_worth(video.video_id).isNull())
-            )
-            .withColumn("gain", F.expr("aggregate(offer.worth, 0L, (total, worth) -> total + worth)"))
-            .orderBy(F.desc("gain"), "topic")
-            .first()
-        )
+        best = _best_offer(offers, covered)
         if best is None or best.gain <= 0:
             break
         covered.update(best.offer)
-        chosen.append(
-            {"pick_no": pick_no, "topic": best.topic, "gain": best.gain, "covered": sum(covered.values())}
-        )
-    return constant_table(
-        videos.sparkSession, chosen, "pick_no int, topic string, gain bigint, covered bigint"
-    )
+        total = sum(covered.values())
+        chosen.append({"pick_no": pick_no, "topic": best.topic, "gain": best.gain, "covered": total})
+    return constant_table(videos.sparkSession, chosen, _PICKS)

@@ -17,6 +17,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Adaptive execution would merge them by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for an expression that must run only once per row.
 

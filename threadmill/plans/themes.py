@@ -1,35 +1,42 @@
 """Grouping comments by subject without labels, to see what the fixed candidate themes miss."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.constants import constant_array
 from threadmill.functions.emoji import EmojiNames
 from threadmill.functions.logits import best_index
-from threadmill.models.labeller import model_inputs
-from threadmill.models.subjects import TASK, find_subjects
-from threadmill.operators.scaling import share_of_total, spread, with_costly_column
+from threadmill.functions.text import tokens
+from threadmill.models.subjects import MAX_SUBJECTS, TASK, find_subjects
+from threadmill.operators.scaling import share_of_total, spread
 from threadmill.operators.versions import current_records
 from threadmill.plans.learn import save_and_reload
 from threadmill.sources.folders import staged
 from threadmill.sources.tables import save
 
 
-def discover_themes(comments: DataFrame, emoji: EmojiNames, output: str, max_subjects: int = 48) -> DataFrame:
+def _words(text: Column, emoji: EmojiNames) -> Column:
+    """The distinct words of a text. An emoji's name stays one word, or its parts would form a subject."""
+    names = F.transform(emoji.find(text), lambda found: F.concat(F.lit(":"), emoji.name(found), F.lit(":")))
+    return F.sort_array(F.array_union(tokens(text), names))
+
+
+def discover_themes(
+    comments: DataFrame, emoji: EmojiNames, output: str, max_subjects: int = MAX_SUBJECTS
+) -> DataFrame:
     """One row per subject among the current comments: its keywords, size and most typical comment.
 
     Comments with no subject word form the group with a null ``subject_no``. Texts with the same words
     count once in finding the subjects, so that repeated spam does not become one. Writes the subjects as
     a model, and every comment's subject to ``assignments``, under ``output``.
     """
-    words = "sort_array(array_distinct(tokens)) as words"
-    current = model_inputs(current_records(comments, "comment"), emoji)
-    texts = staged(current.selectExpr("record_no", "comment_id", "comment", words))
+    current = current_records(comments, "comment").where("comment is not null")
+    texts = staged(current.withColumn("words", _words(F.col("comment"), emoji)))
     tables = find_subjects(staged(texts.select("words").distinct()), max_subjects)
     model = save_and_reload(tables, [TASK], output)[TASK]
 
     scores = F.col("scores")
-    scored = with_costly_column(model.add_scores(spread(texts), F.col("words"), "scores"), "scores", scores)
+    scored = model.add_scores(spread(texts), F.col("words"), "scores")
     assigned = scored.select(
         "record_no",
         "comment_id",

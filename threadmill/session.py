@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording a Python call site for every column expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
