@@ -81,6 +81,14 @@ def test_dates_hours_and_formatting_are_in_utc(apply):
     assert apply(times.utc_hour, instants) == [i.replace(minute=0, second=0, microsecond=0) for i in instants]
 
 
+def test_times_survive_the_hour_that_the_sessions_zone_skips(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    texts = session.sql("select explode(array('2025-03-09T02:34:12Z', '2025-03-09T12:34:12+10:00')) as text")
+    written = texts.select(times.format_instant(times.parse_instant(F.col("text"))))
+    assert written.collect() == [("2025-03-09T02:34:12Z",)] * 2
+
+
 def _is_one_object(body: str) -> bool:
     try:
         return isinstance(json.loads(body, parse_constant=int), dict)

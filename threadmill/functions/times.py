@@ -22,7 +22,9 @@ def _utc_clock(instant: Column | str) -> Column:
 
 def format_instant(instant: Column | str) -> Column:
     """An instant written like ``2025-03-04T05:06:07Z``, without fractions of a second."""
-    return F.date_format(_utc_clock(instant), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    # ``date_format`` would pass through the session's zone, which lacks an hour when summer time begins.
+    whole_seconds = F.substring_index(_utc_clock(instant).cast("string"), ".", 1)
+    return F.concat(F.translate(whole_seconds, " ", "T"), F.lit("Z"))
 
 
 def utc_date(instant: Column | str) -> Column:

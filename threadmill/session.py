@@ -21,8 +21,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Without Hadoop's native library, every checksum file and rename on a local disk forks a process.
 LOCAL_SETTINGS = {
+    # A single user has no artifacts to keep apart, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Without Hadoop's native library, every checksum file and rename on a local disk forks a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
