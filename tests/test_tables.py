@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import at, rows_of
 from threadmill.operators.collection import listed_ids, number_ids
+from threadmill.session import together
 from threadmill.sources import folders
 from threadmill.sources.id_list import read_id_lines, write_id_list
 from threadmill.sources.json_files import audit_files, export_comments, read_json_folder
@@ -71,9 +72,10 @@ def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, make
     assert rows_of(table.changes(2)) == [("a", 9)]
 
 
-def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
+def test_scratch_space_is_in_the_shared_folder_and_goes_with_its_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    with folders.staging(spark.range(3)) as rows:
+    with folders.staging_scope():
+        (rows,) = together(spark, lambda: folders.staged(spark.range(3)))
         files = [Path(urlsplit(file).path) for file in rows.inputFiles()]
         assert files and all(file.is_relative_to(shared) for file in files)
     assert not any(file.exists() for file in files)

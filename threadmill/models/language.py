@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +43,20 @@ class LanguageDetector:
     def tag_threads(self, pages: DataFrame) -> DataFrame:
         """Add ``lang`` and ``score`` to each of the ``threads`` of parsed pages."""
         if self.model.inline is not None:
-            return with_costly_column(pages, "threads", F.transform("threads", self._tagged))
+            return with_costly_column(pages, "threads", self._tagged_threads)
         page = [name for name in pages.columns if name != "threads"]
         tagged = self.tag(pages.select(*page, F.inline_outer("threads")))
         thread = F.struct(*(name for name in tagged.columns if name not in page))
         threads = F.sort_array(F.collect_set(F.when(F.isnotnull("item_no"), thread)))
         return tagged.groupBy(*page).agg(threads.alias("threads"))
 
-    def _tagged(self, thread: Column) -> Column:
-        scores = self.model.scores(self.features(thread.comment))
-        return let(scores, lambda known: self._with_verdict(thread, known))
+    @cached_property
+    def _tagged_threads(self) -> Column:
+        def tagged(thread: Column) -> Column:
+            scores = self.model.scores(self.features(thread.comment))
+            return let(scores, lambda known: self._with_verdict(thread, known))
+
+        return F.transform("threads", tagged)
 
     def _with_verdict(self, record: Column, scores: Column) -> Column:
         lang = F.coalesce(best_label(scores, self.model.labels), F.lit(UNKNOWN_LANGUAGE))

@@ -18,7 +18,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply. Adaptive execution would merge them by their present size."""
+    """Shuffle rows that mean more work than their size shows, without letting Spark merge partitions."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

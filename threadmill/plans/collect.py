@@ -22,7 +22,7 @@ from threadmill.operators.versions import earliest, records_by_id
 from threadmill.plans.fetch import WantedComments, fetch_until, restart_cursors
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, COMMENT_DETAILS, TABLES
 from threadmill.session import together
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.json_files import export_comments
 from threadmill.sources.services import PageService
 from threadmill.sources.tables import Saved, Table, save
@@ -60,6 +60,7 @@ def _new_records(ids: DataFrame, read: DataFrame, cap: int, last_record: int) ->
     return threads.selectExpr(*origin, record_no, *COMMENT_COLUMNS, "fetched_at as collected_at")
 
 
+@staging_scope()
 def collect_comments(
     lines: DataFrame,
     pages: DataFrame,
@@ -101,6 +102,7 @@ def collect_comments(
     return Collected(store.read(), added)
 
 
+@staging_scope()
 def account_for_run(lines: DataFrame, pages: DataFrame, rule: CollectionRule, output: str) -> Account:
     """Write ``run_counts``, the outcome of every listed line, and total the comments added."""
     ids = listed_ids(lines)
@@ -111,6 +113,7 @@ def account_for_run(lines: DataFrame, pages: DataFrame, rule: CollectionRule, ou
     return Account(counts, added)
 
 
+@staging_scope()
 def plan_restart(lines: DataFrame, pages: DataFrame, rule: CollectionRule, output: str) -> Saved:
     """Write ``open_requests``, where each unfinished video must go on."""
     ids = listed_ids(lines)
@@ -146,6 +149,7 @@ def _merged(target: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+@staging_scope()
 def merge_comments(
     lines: DataFrame, pages: DataFrame, stored: DataFrame, rule: CollectionRule, output: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from threadmill.operators.pages import SEARCH, failed_requests, follow_chain, pa
 from threadmill.operators.scaling import reduce_for_keys
 from threadmill.schemas import VIDEOS_PER_TOPIC
 from threadmill.session import together
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.id_list import write_id_list
 from threadmill.sources.tables import Saved, save
 from threadmill.sources.topics import DEFAULT_CATEGORY
@@ -18,6 +18,7 @@ from threadmill.sources.topics import DEFAULT_CATEGORY
 log = logging.getLogger(__name__)
 
 
+@staging_scope()
 def discover_videos(
     topics: DataFrame,
     pages: DataFrame,

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.models.language import LanguageDetector
-from threadmill.operators.pages import SEARCH, THREADS, parse_search_pages, parse_thread_pages, rejects
+from threadmill.operators.pages import (
+    SEARCH,
+    THREAD_FIELDS,
+    THREADS,
+    parse_search_pages,
+    parse_thread_pages,
+    rejects,
+)
 from threadmill.operators.versions import drop_copies
-from threadmill.schemas import COMMENT_DETAILS, ENGLISH
+from threadmill.schemas import ENGLISH
 from threadmill.sources.folders import staged
 from threadmill.sources.tables import save
 
@@ -25,22 +32,17 @@ def extract_hits(pages: DataFrame, output: str) -> DataFrame:
     parsed = parse_search_pages(pages)
     _set_aside(rejects(parsed, SEARCH, "hits", "no_video_id"), f"{output}/rejected_hits")
     requests = drop_copies(parsed.select("fetch_id", "topic", "page_no", "hits"), "fetch_id")
-    return requests.selectExpr("*", "inline(hits)").select(
-        "fetch_id", "item_no", "topic", "page_no", "video_id"
-    )
+    hits = requests.selectExpr("*", "inline(hits)")
+    return hits.select("fetch_id", "item_no", "topic", "page_no", "video_id")
 
 
 def extract_threads(pages: DataFrame, output: str) -> DataFrame:
     """Every thread of every request. Unreadable bodies and items without text go to ``rejected_threads``."""
-    _set_aside(
-        rejects(parse_thread_pages(pages, []), THREADS, "threads", "no_text"), f"{output}/rejected_threads"
-    )
-    requests = drop_copies(
-        parse_thread_pages(pages).select("fetch_id", "page_no", "video_id", "threads"), "fetch_id"
-    )
-    return requests.selectExpr("*", "inline(threads)").select(
-        "fetch_id", "item_no", "page_no", "video_id", "comment_id", *COMMENT_DETAILS
-    )
+    without_fields = parse_thread_pages(pages, [])
+    _set_aside(rejects(without_fields, THREADS, "threads", "no_text"), f"{output}/rejected_threads")
+    parsed = parse_thread_pages(pages).select("fetch_id", "page_no", "video_id", "threads")
+    threads = drop_copies(parsed, "fetch_id").selectExpr("*", "inline(threads)")
+    return threads.select("fetch_id", "item_no", "page_no", "video_id", *THREAD_FIELDS)
 
 
 def keep_language(

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from threadmill.limits import require_positive
 from threadmill.models.labeller import Labeller
-from threadmill.operators.scaling import spread
+from threadmill.operators.scaling import deal_out, spread
 from threadmill.operators.versions import records_by_id, results_by_id
 from threadmill.schemas import COMMENT_RECORD, RESULT_COLUMNS, RESULT_RECORD
 from threadmill.session import together
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.json_files import export_results, file_entries, parse_files, quarantine_unreadable
 from threadmill.sources.tables import Saved, Table, save
 
@@ -98,6 +98,7 @@ def label_comments(
     return Labelled(saved, count)
 
 
+@staging_scope()
 def label_missing(
     comments: DataFrame, results: DataFrame, labeller: Labeller, output: str, portion_rows: int | None = None
 ) -> Labelled:
@@ -135,7 +136,9 @@ def label_files(files: DataFrame, labeller: Labeller, output: str) -> Saved:
     """
     comment_files = parse_files(files.where("kind = 'comments'"), COMMENT_RECORD)
     result_files = parse_files(files.where("kind = 'results'"), RESULT_RECORD)
-    new = labeller.label(file_entries(comment_files).select("file_id", "pos", "comment"))
+    # One task must parse a file, but all of them can label its entries.
+    entries = file_entries(comment_files).select("file_id", "pos", "comment")
+    new = labeller.label(deal_out(entries, "file_id", "pos"))
     earlier = file_entries(result_files).selectExpr("file_id", "pos", "'stored' as origin", *RESULT_COLUMNS)
     both = earlier.union(new.selectExpr("file_id", "pos", "'new' as origin", *RESULT_COLUMNS))
     results, _ = together(

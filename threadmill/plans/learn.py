@@ -21,7 +21,7 @@ from threadmill.operators.scoring import row_per_task
 from threadmill.operators.versions import current_results, records_by_id, results_by_id
 from threadmill.schemas import LABEL_TASKS, TABLES, UNKNOWN_LANGUAGE
 from threadmill.session import together
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.tables import Table, save
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,7 @@ def _held_out(number: str) -> Column:
     return (F.pmod(number, F.lit(HOLD_OUT_EVERY)) == 0).alias("held_out")
 
 
+@staging_scope()
 def learn_labels(results: DataFrame, classes: Classes, task: str, output: str) -> Learned:
     """Learn one task from the current results whose label is one of ``classes``, and predict them all.
 
@@ -102,6 +103,7 @@ def learn_labels(results: DataFrame, classes: Classes, task: str, output: str) -
     return Learned(predictions, _report(comparisons, f"{output}/accuracy"))
 
 
+@staging_scope()
 def learn_languages(samples: DataFrame, output: str) -> Learned:
     """Learn languages from hand-tagged samples by their letter sequences, and predict every sample.
 
@@ -132,6 +134,7 @@ def _unlabelled(comments: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+@staging_scope()
 def backfill_labels(
     comments: DataFrame, results: DataFrame, classes: Mapping[str, Classes], checker: Labeller, output: str
 ) -> Learned:

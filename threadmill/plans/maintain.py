@@ -11,7 +11,7 @@ from threadmill.operators.scoring import row_per_task
 from threadmill.operators.versions import latest, records_by_id, results_by_id, with_lone_no
 from threadmill.schemas import COMMENT_COLUMNS, COMMENT_DETAILS, LABEL_TASKS
 from threadmill.session import together
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.tables import Saved, Table, save
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def compact_comments(comments: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+@staging_scope()
 def publish_corpus(
     comments: DataFrame, results: DataFrame, classes: dict[str, Classes], output: str
 ) -> Saved:
@@ -69,6 +70,7 @@ def publish_corpus(
     return corpus
 
 
+@staging_scope()
 def merge_outputs(
     results: DataFrame, outputs: DataFrame, classes: dict[str, Classes], output: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from threadmill.models.subjects import MAX_SUBJECTS, TASK, find_subjects
 from threadmill.operators.scaling import share_of_total, spread
 from threadmill.operators.versions import current_records
 from threadmill.plans.learn import save_and_reload
-from threadmill.sources.folders import staged
+from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.tables import save
 
 
@@ -21,6 +21,7 @@ def _words(text: Column, emoji: EmojiNames) -> Column:
     return F.sort_array(F.array_union(tokens(text), names))
 
 
+@staging_scope()
 def discover_themes(
     comments: DataFrame, emoji: EmojiNames, output: str, max_subjects: int = MAX_SUBJECTS
 ) -> DataFrame:

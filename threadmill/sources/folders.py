@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged_in_scope: ContextVar[list["NewFolder"]] = ContextVar("staged_in_scope")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -80,25 +83,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_scratch(spark).path
 
 
-def _written_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what a block or a decorated function staged as soon as it ends."""
+    folders: list[NewFolder] = []
+    outer = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and every later reader gets
-    column pruning and the true size of the data.
+    column pruning and the true size of the data. The copy lasts until the end of the surrounding
+    :func:`staging_scope`, or else of the application.
     """
-    return _written_and_read(rows, scratch_folder(rows.sparkSession), partition_by)
-
-
-@contextmanager
-def staging(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`staged`, but the copy is removed at the end of the block."""
     folder = _new_scratch(rows.sparkSession)
-    try:
-        yield _written_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    _staged_in_scope.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

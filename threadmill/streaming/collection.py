@@ -10,7 +10,7 @@ from threadmill.operators.scaling import spread
 from threadmill.operators.versions import latest
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, ENGLISH
 from threadmill.session import together
-from threadmill.sources.folders import staging
+from threadmill.sources.folders import staged
 from threadmill.sources.tables import KeyedTable, Table
 from threadmill.streaming.runner import StreamJob, start
 
@@ -54,13 +54,12 @@ def upsert_threads(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         tagged = tagged_pages(spread(batch), detector, THREAD_FIELDS)
-        flat = tagged.selectExpr("video_id", "page_no", *FETCH_ORDER, "reason", "inline_outer(threads)")
-        with staging(flat) as rows:
-            together(
-                spark,
-                lambda: comments.upsert(_newest_threads(rows, language), batch_no),
-                lambda: quarantine.append(_rejected(rows), batch_no),
-            )
+        rows = staged(tagged.selectExpr(*_PAGE_KEY, *FETCH_ORDER, "reason", "inline_outer(threads)"))
+        together(
+            spark,
+            lambda: comments.upsert(_newest_threads(rows, language), batch_no),
+            lambda: quarantine.append(_rejected(rows), batch_no),
+        )
 
     return StreamJob(start(pages, output, store, every), lambda: comments.read().drop("fetch_id", "item_no"))
 
@@ -119,7 +118,7 @@ def collect_capped(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         answers.upsert(_new_answers(batch, rule, batch_no), batch_no)
-        with staging(_moved_pages(answers, shown, rule.cap, batch_no)) as moved:
-            shown.upsert(_with_texts(moved, answers, rule.cap, batch_no), batch_no)
+        moved = staged(_moved_pages(answers, shown, rule.cap, batch_no))
+        shown.upsert(_with_texts(moved, answers, rule.cap, batch_no), batch_no)
 
     return StreamJob(start(pages, output, store, every), lambda: kept_threads(shown.read()))

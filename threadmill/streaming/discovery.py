@@ -28,7 +28,8 @@ def track_videos(pages: DataFrame, output: str, every: str | None = None) -> Str
     )
     sightings = hits.selectExpr("video_id", "struct(fetched_at, fetch_id, topic) as sighting")
     new_topics = hits.select("video_id", "topic").dropDuplicates()
-    # In a stream the current time is that of the batch, also on a replay.
+    # In a stream the current time is that of the batch, also on a replay. A video that has seen only one
+    # such time is therefore new in this batch.
     summary = (
         sightings.unionByName(new_topics, allowMissingColumns=True)
         .withColumn("batch_time", F.current_timestamp())
@@ -45,6 +46,7 @@ def track_videos(pages: DataFrame, output: str, every: str | None = None) -> Str
         upsert_updates(videos, updates, batch_no)
         id_list.append(videos.changes(batch_no).where("is_new").select("video_id"), batch_no)
 
-    return StreamJob(
-        start(summary, output, publish, every, "update"), lambda: videos.read().drop("is_new", "batch_no")
-    )
+    def read() -> DataFrame:
+        return videos.read().drop("is_new", "batch_no")
+
+    return StreamJob(start(summary, output, publish, every, "update"), read)

@@ -51,9 +51,8 @@ def _rated(records: DataFrame, labeller: Labeller) -> DataFrame:
         F.expr("coalesce(comment, '') as comment"),
     )
     rating = "nvl2(published_on, struct(published_on, sentiment, likes), null) as rating"
-    return latest(
-        labeller.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating), _COMMENT_KEY, ["record_no"]
-    )
+    rated = labeller.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating)
+    return latest(rated, _COMMENT_KEY, ["record_no"])
 
 
 def _corrections(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -96,6 +95,12 @@ def total_daily_sentiment(
     return StreamJob(start(records, output, store, every), days.read)
 
 
+def _matched(events: DataFrame, deadline: timedelta) -> DataFrame:
+    records = events.selectExpr("record_no", "comment_id", "happened_at as collected_at")
+    outputs = events.selectExpr("output_id", "comment_id", "happened_at as scored_at")
+    return first_answers(records.dropna(subset="record_no"), outputs.dropna(subset="output_id"), deadline)
+
+
 def match_scoring(
     comments: DataFrame,
     outputs: DataFrame,
@@ -117,16 +122,7 @@ def match_scoring(
         arrived = events.changes(batch_no)
         touched = arrived.select("comment_id").dropna().distinct()
         history = arrived.union(events.read(matching=touched, before_batch=batch_no))
-        answers = first_answers(
-            history.where("record_no is not null").selectExpr(
-                "record_no", "comment_id", "happened_at as collected_at"
-            ),
-            history.where("output_id is not null").selectExpr(
-                "output_id", "comment_id", "happened_at as scored_at"
-            ),
-            deadline,
-        )
-        matches.upsert(answers.selectExpr("*", f"{batch_no}L as batch_no"), batch_no)
+        matches.upsert(_matched(history, deadline).selectExpr("*", f"{batch_no}L as batch_no"), batch_no)
 
     collected = comments.where("comment is not null").selectExpr(
         "record_no", "bigint(null) as output_id", "comment_id", "collected_at as happened_at"

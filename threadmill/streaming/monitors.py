@@ -14,7 +14,7 @@ from threadmill.models.language import LanguageDetector
 from threadmill.operators.audits import all_requests
 from threadmill.operators.collection import tagged_pages
 from threadmill.operators.pages import QUOTA_EXCEEDED, parse_thread_pages
-from threadmill.sources.folders import staging
+from threadmill.sources.folders import staged
 from threadmill.sources.tables import KeyedTable, Table
 from threadmill.streaming.runner import StreamJob, discard, start, upsert_updates
 
@@ -45,14 +45,11 @@ def monitor_languages(
     arrivals = values.dropDuplicates(["fetch_id"]).select(F.explode("values"))
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        earlier = table.read(before=batch_no)
         if table.has(batch_no):
             discard(batch)
-        elif in_stream:
-            table.replace(_with_totals(earlier, batch.toDF("lang")), batch_no)
         else:
-            with staging(batch.toDF("comment")) as texts:
-                table.replace(_with_totals(earlier, detector.tag(texts)), batch_no)
+            threads = batch.toDF("lang") if in_stream else detector.tag(staged(batch.toDF("comment")))
+            table.replace(_with_totals(table.read(before=batch_no), threads), batch_no)
 
     return StreamJob(start(arrivals, output, publish, every), table.read)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadmill.sources.folders import staging_scope
 from threadmill.sources.tables import KeyedTable
 
 # State is kept without a watermark, so it belongs on disk rather than on the heap.
@@ -60,7 +61,7 @@ def start(
 ) -> StreamingQuery:
     """Handle a batch ``every`` so often, such as ``"1 minute"``; without it, catch up and end."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(staging_scope()(handle_batch)).trigger(**trigger)
     with _starting, _state_defaults(rows.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")
 
