@@ -42,9 +42,11 @@ def test_pairs_and_clusters_are_exact_with_popular_videos(make, monkeypatch, min
     assert dict(rows_of(clusters, "topic", "first_topic")) == _roots(sets, links)
 
 
-def test_a_crowd_of_near_identical_topics_costs_one_link_each(make):
-    sets = {f"t{n:04}": {*range(30), f"own{n // 2}"} for n in range(1000)}
-    assert overlap._spanning_links(_videos(make, sets), 20).count() == len(sets)
+@pytest.mark.parametrize("held", [30, 27])
+def test_a_crowd_of_similar_topics_is_connected_without_a_spare_link(make, held):
+    rng = random.Random(held)
+    sets = {f"t{n:04}": {*rng.sample(range(30), held), f"own{n // 2}"} for n in range(1000)}
+    assert overlap._spanning_links(_videos(make, sets), 20).count() == len(sets) - 1
 
 
 def test_components_span_long_paths_and_hubs(make):

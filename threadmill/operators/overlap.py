@@ -41,16 +41,17 @@ def _rare_videos(sets: DataFrame, min_shared: int, *columns: str) -> DataFrame:
     return sets.selectExpr("topic", *columns, prefix).selectExpr("* except (finders)", slices)
 
 
-def _meetings(seekers: DataFrame, rare: DataFrame) -> DataFrame:
+def _meetings(seekers: DataFrame, rare: DataFrame, condition: str) -> DataFrame:
     """Join seekers (``a``) to the topics (``b``) with the same rare video, a slice of seekers per task."""
     a = seekers.selectExpr("video_id", "pmod(hash(topic), slices) as slice", "struct(*) as a")
     b = rare.selectExpr("video_id", "explode(sequence(0, slices - 1)) as slice", "struct(*) as b")
-    return deal_out(a, "video_id", "slice").join(b, ["video_id", "slice"])
+    met = deal_out(a, "video_id", "slice").join(b, ["video_id", "slice"])
+    return met.where(condition).select("a.topic", "b.topic")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
     """The candidate pairs that share enough videos, with the columns of both sets."""
-    pairs = candidates.selectExpr("a.topic as topic_a", "b.topic as topic_b").distinct()
+    pairs = candidates.toDF("topic_a", "topic_b").distinct()
     id_sets = sets.withColumn("common", F.col("common.video_id"))
     for side in "ab":
         named = id_sets.toDF(*(f"{column}_{side}" for column in sets.columns))
@@ -64,7 +65,7 @@ def overlapping_topics(videos: DataFrame, min_shared: int = MIN_SHARED_VIDEOS) -
     require_positive(min_shared=min_shared)
     sets = staged(_video_sets(staged(videos.select("topic", "video_id")), min_shared))
     rare = _rare_videos(sets, min_shared)
-    return _verified(_meetings(rare, rare).where("a.topic < b.topic"), sets, min_shared).selectExpr(
+    return _verified(_meetings(rare, rare, "a.topic < b.topic"), sets, min_shared).selectExpr(
         "topic_a",
         "topic_b",
         "shared",
@@ -74,26 +75,32 @@ def overlapping_topics(videos: DataFrame, min_shared: int = MIN_SHARED_VIDEOS) -
     )
 
 
+def _crowd_heads(sets: DataFrame, min_shared: int) -> DataFrame:
+    """Join up crowds cheaply: each topic with a crowded rare video is checked against two of its finders."""
+    crowded = _rare_videos(sets, min_shared).where("slices > 1")
+    drawn = (F.min_by("topic", F.xxhash64(F.lit(draw), "video_id", "topic")) for draw in range(2))
+    pivots = crowded.groupBy("video_id").agg(F.array(*drawn).alias("pivots"))
+    candidates = join_lookup(crowded, pivots, ["video_id"]).selectExpr("topic", "explode(pivots)")
+    links = _verified(candidates, sets, min_shared).select("topic_a", "topic_b")
+    return connected_components(links).toDF("topic", "head")
+
+
 def _spanning_links(videos: DataFrame, min_shared: int) -> DataFrame:
     """Enough links between overlapping topics to connect every cluster.
 
-    Topics whose ``min_shared`` most popular videos are the same are linked without a check and form a
-    family. For each video, only topics outside its largest family look for partners, so a crowd of
-    near-identical topics costs one link each instead of one per pair.
+    Topics under one head are already connected and form a family. For each video, only topics outside its
+    largest family look for partners, so a crowd of similar topics costs one link each, not one per pair.
     """
-    family = f"sha2(to_json(slice(common.video_id, -{min_shared}, {min_shared})), 256)"
-    sets = staged(_video_sets(videos, min_shared).withColumn("family", F.expr(family)))
-    heads = sets.groupBy("family").agg(F.min("topic").alias("head"))
-    within_families = join_lookup(sets, heads, ["family"]).select("topic", "head")
-
-    rare = _rare_videos(sets, min_shared, "family")
+    sets = staged(_video_sets(videos, min_shared))
+    heads = _crowd_heads(sets, min_shared)
+    families = sets.join(heads, "topic", "left").withColumn("family", F.coalesce("head", "topic"))
+    rare = _rare_videos(families, min_shared, "family")
     sizes = rare.groupBy("video_id", "family").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("video_id").agg(F.expr("max_by(family, struct(n, family)) as largest"))
     seekers = join_lookup(rare, largest, ["video_id"]).where("family != largest")
-    candidates = _meetings(seekers, rare).where(
-        "a.family != b.family and (a.topic < b.topic or b.family = a.largest)"
-    )
-    return within_families.union(_verified(candidates, sets, min_shared).select("topic_a", "topic_b"))
+    across = "a.family != b.family and (a.topic < b.topic or b.family = a.largest)"
+    links = _verified(_meetings(seekers, rare, across), sets, min_shared)
+    return heads.union(links.select("topic_a", "topic_b"))
 
 
 def topic_clusters(topics: DataFrame, videos: DataFrame, min_shared: int = MIN_SHARED_VIDEOS) -> DataFrame:
