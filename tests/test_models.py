@@ -22,6 +22,7 @@ from threadmill.models.batch import BatchModel, entailment_model, in_batches, pr
 from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
 from threadmill.models.mllib import FittedModel
+from threadmill.operators import scoring
 from threadmill.operators.collection import thread_languages
 from threadmill.schemas import LABEL_TASKS
 from threadmill.sources.dataset import Dataset
@@ -43,6 +44,22 @@ def test_models_too_large_to_inline_are_joined_with_the_same_result(data):
     assert rows_of(replace(inline, models=joined).logits(texts)) == rows_of(inline.logits(texts))
 
 
+def test_a_task_without_classes_gives_no_label(make):
+    classes, weight_table = make.plain_models()
+    tables = classes.where("task = 'sentiment'"), weight_table
+    labeller = Labeller.from_tables(make.table("emoji_names", []), *tables)
+    comments = make.comments(("a", "good joy game en"))
+    assert rows_of(labeller.label(comments), *LABEL_TASKS) == [("5 stars", None, None, None)]
+    assert rows_of(scoring.classify(comments, labeller, "emotion"), "emotion", "probability") == [
+        (None, None)
+    ]
+    assert rows_of(scoring.best_theme(comments, labeller), "theme", "score") == [(None, None)]
+    assert rows_of(scoring.truncation_report(comments, labeller), "texts", "labels_changed") == [(1, 0)] * 4
+    assert rows_of(LanguageDetector.from_tables(*tables).tag(comments), "lang", "score") == [
+        ("unknown", None)
+    ]
+
+
 def test_sizes_are_checked_before_tables_are_held_in_memory(data, monkeypatch):
     monkeypatch.setattr(weights, "MAX_INLINE_CELLS", 5)
     assert data.detector().model.inline is None
