@@ -62,7 +62,8 @@ def runs(request, spark, make, awkward_dir, tmp_path_factory):
                 forget_last_commit(folder / "out")
         return result
 
-    names = [item.callspec.params["stream"] for item in request.session.items if "runs" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["stream"] for item in own if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
     pool.shutdown(cancel_futures=True)
