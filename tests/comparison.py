@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from threadmill.queries import all_queries
-from threadmill.schemas import TABLES
 
 QUERIES = all_queries()
 STATED_IN_SQL = {
@@ -22,10 +21,9 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in the folder."""
     database = duckdb.connect(config={"threads": 2})
     database.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 

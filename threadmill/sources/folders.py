@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and working folder that Spark would assume for it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """Up to ``count`` bytes from the start of a file; none for a folder."""
     files, location = _locate(spark, path)
