@@ -1,17 +1,12 @@
 """Conversations repaired to a legal order of roles at the least cost, and rendered in a chat template.
 
-The legal orders are those of an automaton: an optional system message, then user and assistant in turn,
-ending with the assistant. Its state is the role that spoke last. Each turn is kept, relabelled or merged
-into the message before it, empty messages may be inserted, and dynamic programming finds the cheapest way.
-
-A long conversation is cut into parts. Each part reports its cheapest cost between every two states, a
-second, much smaller recursion over these picks the states at the cuts, and the parts are repaired apart.
-So no task holds a whole conversation, and the repair is still the cheapest overall.
+A long conversation is cut into parts. Each part reports its cheapest cost between every two states of the
+:mod:`~threadmill.llm.role_automaton`, a second and much smaller recursion over these picks the states at
+the cuts, and the parts are repaired apart. So no task holds a whole conversation, and the repair is still
+the cheapest overall. Only roles go to Python; the texts are merged and rendered by Spark.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,137 +15,63 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from threadmill.limits import require_positive
+from threadmill.llm.role_automaton import ASSISTANT, START, SYSTEM, USER, RepairCosts, RoleRepairer
 from threadmill.operators.scaling import join_lookup
 
 PART_TURNS = 4096
-CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
+BETWEEN_MERGED = "\n\n"
 
-START, SYSTEM, USER, ASSISTANT = STATES = ("start", "system", "user", "assistant")
-LEGAL_NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
+# What stands before and after a message in ChatML.
+OPENING, CLOSING = "<|im_start|>%s\n", "<|im_end|>\n"
 
 # Other names that chat logs use for the three roles.
 ROLE_NAMES = {SYSTEM: ("developer",), USER: ("human",), ASSISTANT: ("bot", "model")}
 
-# For each state before and state after, the cost of getting from one to the other.
-Transitions = Mapping[tuple[str, str], float]
-
-
-@dataclass(frozen=True)
-class RepairCosts:
-    """The price of each kind of repair. ``assign`` is for giving a role to a turn that has no known one."""
-
-    merge: int = 1
-    assign: int = 1
-    insert: int = 2
-    relabel: int = 3
-
-
-class _Move(NamedTuple):
-    cost: int
-    inserted: tuple[str, ...]
-    merges: bool
-
-
-def _walks(state: str, max_length: int) -> Iterator[tuple[str, ...]]:
-    """All legal sequences of at most ``max_length`` roles after ``state``."""
-    yield ()
-    for role in LEGAL_NEXT[state] if max_length else ():
-        yield from ((role, *rest) for rest in _walks(role, max_length - 1))
-
-
-def _moves(given: str | None, costs: RepairCosts) -> dict[tuple[str, str], _Move]:
-    """The cheapest way to take in a turn with the role ``given``, for each state before and after it."""
-
-    def naming(role: str) -> int:
-        return 0 if role == given else costs.relabel if given else costs.assign
-
-    options = [((role, role), _Move(costs.merge + naming(role), (), True)) for role in ROLE_NAMES]
-    for state in STATES:
-        for *inserted, role in filter(None, _walks(state, 3)):
-            options.append(((state, role), _Move(costs.insert * len(inserted) + naming(role), tuple(inserted), False)))
-    return dict(sorted(options, key=lambda option: option[1], reverse=True))
-
-
-def _cheapest(entry: str, steps: Sequence[Transitions]) -> tuple[dict[str, float], list[dict[str, str]]]:
-    """The least cost of reaching each state after ``steps``, and for each step where each state came from."""
-    best, origins = {entry: 0}, []
-    for step in steps:
-        options = [(best[old] + cost, old, new) for (old, new), cost in step.items() if old in best]
-        options.sort(reverse=True)
-        best = {new: cost for cost, _, new in options}
-        origins.append({new: old for _, old, new in options})
-    return best, origins
-
-
-class _Repairer:
-    def __init__(self, costs: RepairCosts):
-        self._moves = {given: _moves(given, costs) for given in (None, *ROLE_NAMES)}
-        self._steps = {given: {ends: move.cost for ends, move in moves.items()} for given, moves in self._moves.items()}
-        self._closing = {
-            state: min((walk for walk in _walks(state, 2) if (state, *walk)[-1] == ASSISTANT), key=len)
-            for state in STATES
-        }
-        self._insert_cost = costs.insert
-
-    def _states(self, steps: Sequence[Transitions], entry: str, last: str | None) -> list[str]:
-        """The states along the cheapest way to ``last``, or else to a finished conversation."""
-        best, origins = _cheapest(entry, steps)
-        states = [last or min(sorted(best), key=lambda end: best[end] + self._insert_cost * len(self._closing[end]))]
-        for origin in reversed(origins):
-            states.append(origin[states[-1]])
-        return states[::-1]
-
-    def crossings(self, roles: Sequence[str | None]) -> list[dict]:
-        """A part's least cost from every state to every state that it can lead to."""
-        steps = [self._steps[role] for role in roles]
-        reached = {old: _cheapest(old, steps)[0] for old in STATES}
-        return [{"old": old, "new": new, "cost": cost} for old in STATES for new, cost in reached[old].items()]
-
-    def cuts(self, parts: Sequence[dict]) -> list[dict]:
-        """The state in which each part starts and, unless it is the last, the one in which it must end."""
-        steps = [{(way["old"], way["new"]): way["cost"] for way in part["crossings"]} for part in parts]
-        states = [*self._states(steps, START, None)[:-1], None]
-        return [{"part": part["part"], "entry": old, "last": new} for part, old, new in zip(parts, states, states[1:])]
-
-    def repair(self, roles: Sequence[str | None], entry: str | None, last: str | None) -> dict:
-        """A part's messages, each a role and a run of its turns, and the cost of the repairs."""
-        states = self._states([self._steps[role] for role in roles], entry or START, last)
-        messages, cost = [], 0
-        for turn, (given, old, new) in enumerate(zip(roles, states, states[1:])):
-            move = self._moves[given][old, new]
-            opened = () if move.merges else (*move.inserted, new)
-            messages += [{"role": role, "first": turn, "turns": 0} for role in opened]
-            messages[-1]["turns"] += 1
-            cost += move.cost
-        closing = () if last else self._closing[states[-1]]
-        return {
-            "messages": messages + [{"role": role, "first": 0, "turns": 0} for role in closing],
-            "cost": cost + self._insert_cost * len(closing),
-            "n_relabelled": sum(given != new for given, new in zip(roles, states[1:])),
-        }
-
-
-def _per_row(function: Callable, kind: str, *columns: Column | str) -> Column:
-    """``function`` applied to each row of Arrow batches. It gets roles and costs only, never a text."""
+_CROSSINGS = "array<struct<old string, new string, cost long>>"
+_CUTS = "array<struct<part long, entry string, last string>>"
+_REPAIR = (
+    "messages array<struct<role string, first int, turns int, continues boolean>>, "
+    "cost long, n_relabelled long"
+)
+
+
+def _per_row(function: Callable, kind: str, *columns: str) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
     def each_row(arguments: pa.Array) -> pa.Array:
         return pa.array([function(*row.values()) for row in arguments.to_pylist()], arrow_type)
 
+    # Marked so that Catalyst does not evaluate it once for every use of the result.
     return each_row.asNondeterministic()(F.struct(*columns))
 
 
-def _known_role(role: Column) -> Column:
-    name = F.lower(F.trim(role.cast("string")))
-    return F.coalesce(*(F.when(name.isin(known, *others), known) for known, others in ROLE_NAMES.items()))
+def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    name = F.lower(F.trim(F.col("role").cast("string")))
+    role = F.coalesce(*(F.when(name.isin(known, *others), known) for known, others in ROLE_NAMES.items()))
+    turn = F.struct("turn", role.alias("role"), F.expr("coalesce(string(text), '') as text"))
+    part = F.expr(f"greatest(turn, 0) div {part_turns} as part")
+    return turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+
+def _cuts(parts: DataFrame, repairer: RoleRepairer) -> DataFrame:
+    return (
+        parts.withColumn("crossings", _per_row(repairer.crossings, _CROSSINGS, "turns.role"))
+        .groupBy("conv_id")
+        .agg(F.expr("sort_array(collect_list(struct(part, crossings))) as summaries"))
+        .withColumn("cuts", _per_row(repairer.cuts, _CUTS, "summaries"))
+        .select("conv_id", F.inline("cuts"))
+    )
 
 
-def repair_roles(turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turns: int = PART_TURNS) -> DataFrame:
+def repair_roles(
+    turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """Repair the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     There is a row for each ``conv_id`` and ``part``, a stretch of ``part_turns`` turn numbers, so an
-    ordinary conversation is one row. It has the legal ``messages`` (``role``, ``content``), ``n_turns``,
+    ordinary conversation is one row that both ``opens`` and ``closes`` it. The row has the legal
+    ``messages`` (``role``, ``content``, and whether one ``continues`` from the part before), ``n_turns``,
     ``n_merged``, ``n_relabelled``, ``n_inserted`` and the ``cost``. No text is lost: merged turns are
     joined by a blank line.
 
@@ -160,42 +81,44 @@ def repair_roles(turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turn
     columns are ignored.
     """
     require_positive(part_turns=part_turns)
-    repairer, key = _Repairer(costs), ["conv_id", "part"]
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    parts = turns.groupBy("conv_id", F.expr(f"greatest(turn, 0) div {part_turns}").alias("part")).agg(
-        F.sort_array(F.collect_set(F.struct("turn", _known_role(F.col("role")).alias("role"), text))).alias("turns")
-    )
-
+    repairer, parts = RoleRepairer(costs), _parts(turns, part_turns)
     long = turns.where(F.col("turn") >= part_turns).select("conv_id").distinct()
-    crossings = _per_row(repairer.crossings, "array<struct<old string, new string, cost long>>", "turns.role")
-    cuts = (
-        join_lookup(parts, long, ["conv_id"], "left_semi")
-        .select("conv_id", F.struct("part", crossings.alias("crossings")).alias("summary"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-        .select("conv_id", _per_row(repairer.cuts, "array<struct<part long, entry string, last string>>", "summaries").alias("cuts"))
-        .select("conv_id", F.inline("cuts"))
-    )
-
-    kind = "messages array<struct<role string, first int, turns int>>, cost long, n_relabelled long"
-    plan = _per_row(repairer.repair, kind, "turns.role", "entry", "last")
-    return join_lookup(parts, cuts, key, "left").withColumn("plan", plan).selectExpr(
-        *key,
-        r"""transform(plan.messages, m -> named_struct(
-            'role', m.role, 'content', array_join(array_remove(slice(turns.text, m.first + 1, m.turns), ''), '\n\n')
-        )) as messages""",
-        "bigint(size(turns)) as n_turns",
-        "bigint(size(turns) - size(filter(plan.messages, m -> m.turns > 0))) as n_merged",
-        "plan.n_relabelled",
-        "bigint(size(filter(plan.messages, m -> m.turns = 0))) as n_inserted",
-        "plan.cost",
+    cuts = _cuts(join_lookup(parts, long, ["conv_id"], "left_semi"), repairer)
+
+    def message(run: Column) -> Column:
+        content = F.array_join(F.slice("turns.text", run.first + 1, run.turns), BETWEEN_MERGED)
+        return F.struct(run.role.alias("role"), content.alias("content"), run.continues.alias("continues"))
+
+    return (
+        join_lookup(parts, cuts, ["conv_id", "part"], "left")
+        .fillna(START, ["entry"])
+        .withColumn("repair", _per_row(repairer.repair, _REPAIR, "turns.role", "entry", "last"))
+        .withColumn("messages", F.transform("repair.messages", message))
+        .selectExpr(
+            "conv_id",
+            "part",
+            f"entry = '{START}' as opens",
+            "last is null as closes",
+            "messages",
+            "bigint(size(turns)) as n_turns",
+            "bigint(size(turns) - size(filter(repair.messages, run -> run.turns > 0))) as n_merged",
+            "repair.n_relabelled",
+            "bigint(size(filter(repair.messages, run -> run.turns = 0))) as n_inserted",
+            "repair.cost",
+        )
     )
 
 
-def render_chats(chats: DataFrame, template: str = CHATML) -> DataFrame:
-    """Add ``text``: the ``messages`` in turn, each with its role and content in the two ``%s`` of ``template``.
+def render_chats(chats: DataFrame, opening: str = OPENING, closing: str = CLOSING) -> DataFrame:
+    """Add ``text``: each repaired message between ``opening``, whose ``%s`` is the role, and ``closing``.
 
     The texts of a conversation's parts, joined in their order, are the text of the whole.
     """
-    rendered = F.transform("messages", lambda message: F.format_string(template, message.role, message.content))
-    return chats.withColumn("text", F.array_join(rendered, ""))
+
+    def rendered(message: Column, place: Column) -> Column:
+        header = F.format_string(opening, message.role)
+        lead = F.when(message.continues, BETWEEN_MERGED).when(F.col("opens") & (place == 0), header)
+        return F.concat(lead.otherwise(F.concat(F.lit(closing), header)), message.content)
+
+    ending = F.when(F.col("closes"), closing).otherwise("")
+    return chats.withColumn("text", F.concat(F.array_join(F.transform("messages", rendered), ""), ending))

@@ -18,7 +18,7 @@ from threadmill.llm.arrays import as_lists, distinct, owners, ranges, sums
 from threadmill.llm.fm_index import FMIndex
 from threadmill.llm.tasks import PORTION_BYTES, Columns, per_worker, text_portions, with_text_columns
 from threadmill.llm.words import ALPHANUMERIC, Words
-from threadmill.sources.folders import qualified, scratch_folder
+from threadmill.sources.folders import as_uri, scratch_folder
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -38,9 +38,10 @@ def _item_blocks(benchmark: DataFrame, max_broadcast_bytes: int) -> Callable[[],
     if size <= max_broadcast_bytes:
         table = items.toArrow().combine_chunks()
         return per_worker(spark, lambda: table.to_batches())
-    path = qualified(spark, f"{scratch_folder(spark)}/items")
+    path = f"{scratch_folder(spark)}/items"
     items.write.parquet(path)
-    return lambda: dataset(path).to_batches(batch_size=1024, batch_readahead=1, fragment_readahead=1)
+    uri = as_uri(spark, path)
+    return lambda: dataset(uri).to_batches(batch_size=1024, batch_readahead=1, fragment_readahead=1)
 
 
 class _Shard:

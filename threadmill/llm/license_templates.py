@@ -26,6 +26,7 @@ EXACT_PHRASES = (
 NOTICES = (
     Template("agpl", "under the terms of the GNU Affero General Public License", ("Affero General Public",)),
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
+    Template("apache-2.0", "Apache License 2.0", ("Apache License 2.0",)),
     Template("apache-2.0", "SPDX-License-Identifier: Apache-2.0", ("Identifier: Apache-2.0",)),
     Template(
         "bsd",

@@ -3,7 +3,7 @@
 1. Every word of the templates gets its inverse document frequency in the corpus. A template's rarest
    words are its *anchors*, and the index lists where each anchor stands in it.
 2. Each anchor in a document is looked up, and votes for the place at which the template would start.
-3. Where enough anchors agree on a start, the words around it must hold the template's key phrases.
+3. Where most anchors agree on a start, the words around it must hold the template's key phrases.
 """
 
 import json
@@ -55,7 +55,7 @@ def _postings(number: int, template: Template, rarity: Mapping[str, float]) -> l
         "template": number,
         "label": template.label,
         "exact": exact,
-        "votes_needed": len(anchors) if exact else math.ceil(len(anchors) / 2),
+        "votes_needed": len(anchors) if exact else len(anchors) // 2 + 1,
         "length": len(words),
         "key_phrases": phrases,
         "weights": [{"word": word, "share": rarity[word] / total} for word in words],

@@ -75,7 +75,8 @@ class NeighbourModel:
     neighbours: int
     temperature: float
 
-    def _vote(self, vectors: np.ndarray) -> np.ndarray:
+    def vote(self, vectors: np.ndarray) -> np.ndarray:
+        """The weighted share of label 1 among the nearest neighbours of each unit vector."""
         cosines = vectors @ self.vectors.T
         nearest = min(self.neighbours, len(self.labels))
         least = np.partition(cosines, -nearest, axis=1)[:, -nearest]
@@ -84,12 +85,12 @@ class NeighbourModel:
         return np.bincount(rows, weights * self.labels[voters]) / np.bincount(rows, weights)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The weighted share of label 1 among each text's nearest neighbours."""
+        """The vote on each text."""
         if not len(self.labels):
             return np.ones(len(texts))
         vectors = _unit_rows(_term_weights(texts) @ self.projection)
         blocks = np.split(vectors, range(_BLOCK_ROWS, len(vectors), _BLOCK_ROWS))
-        return np.concatenate([self._vote(block) for block in blocks]).round(9)
+        return np.concatenate([self.vote(block) for block in blocks]).round(9)
 
 
 def fit_neighbours(

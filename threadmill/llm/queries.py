@@ -179,7 +179,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, as ChatML text, and what the repair took."""
-    return render_chats(repair_roles(table(spark, data_dir, "conversations"))).drop("messages")
+    repaired = repair_roles(table(spark, data_dir, "conversations"))
+    return render_chats(repaired).drop("messages", "opens", "closes")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

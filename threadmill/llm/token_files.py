@@ -33,7 +33,7 @@ from threadmill.llm.arrays import as_lists, bounds_of
 from threadmill.llm.tasks import Columns, map_batches, map_portions, per_worker, text_portions
 from threadmill.llm.tokenizing import TextEncoder
 from threadmill.operators.scaling import deal_out, spread, sums_before
-from threadmill.sources.folders import qualified
+from threadmill.sources.folders import as_uri
 
 FRAME_TEXT_BYTES = 4 * 1024 * 1024
 _SHARDS_PER_BLOCK = 256
@@ -81,6 +81,7 @@ def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
 
 
 def _write_shards(ordered: DataFrame, tokenize: Tokenize, ids_by_rank: np.ndarray, folder: str) -> DataFrame:
+    shards_uri = as_uri(ordered.sparkSession, f"{folder}/shards")
     rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
@@ -90,7 +91,7 @@ def _write_shards(ordered: DataFrame, tokenize: Tokenize, ids_by_rank: np.ndarra
             return
         shard = TaskContext.get().partitionId()
         name = f"{shard:06}-{uuid.uuid4().hex[:12]}.bin"
-        files, root = FileSystem.from_uri(f"{folder}/shards")
+        files, root = FileSystem.from_uri(shards_uri)
         files.create_dir(root)
         with files.open_output_stream(f"{root}/{name}") as output:
             for batch in chain([first], batches):
@@ -117,7 +118,7 @@ def write_token_files(
     Texts are encoded once to count and once to write, which is cheaper than storing all ids in between.
     """
     spark = docs.sparkSession
-    folder, definition = qualified(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = per_worker(spark, lambda: TextEncoder(definition))
 
     def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,11 +139,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     The columns are ``doc_id``, ``start`` (the number of ids before it), ``n_tokens``, ``ids_crc32`` (of its
     ids as little-endian unsigned 32-bit integers) and, unless only these are wanted, ``ids``.
     """
-    folder = qualified(spark, folder)
-    ids_by_rank = _ids_by_rank(spark, folder)
+    shards_uri, ids_by_rank = as_uri(spark, f"{folder}/shards"), _ids_by_rank(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        files, root = FileSystem.from_uri(f"{folder}/shards")
+        files, root = FileSystem.from_uri(shards_uri)
         for frame in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{root}/{frame['file']}") as shard:
                 doc_ids, lengths, ranks = _unpack_frame(shard.read_at(frame["size"], frame["offset"]))
