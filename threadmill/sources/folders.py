@@ -22,10 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the file system and working folder that Spark would assume for it."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI, with the file system and working folder that Spark would assume for it."""
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toString()
+    return files.makeQualified(location).toUri().toASCIIString()
 
 
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
