@@ -76,7 +76,8 @@ def test_documents_get_their_marginal_probability(spark, prior_uses, common_word
     for row in scored:
         probability = shares[END] * math.prod(marginal(word, shares) for word in texts[row.doc_id])
         assert row.score == pytest.approx(math.log10(probability), abs=1e-3)
-    assert Counter(row[:5] for row in scored) == {(1, True, 4, 4, 9): 2, (2, False, 3, 2, 9): 1, (None, True, 1, 1, 9): 1}
+    counts = {(1, True, 4, 4, 9): 2, (2, False, 3, 2, 9): 1, (None, True, 1, 1, 9): 1}
+    assert Counter(row[:5] for row in scored) == counts
 
 
 def test_learning_favours_held_out_texts_of_the_same_kind(spark):

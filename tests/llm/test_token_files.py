@@ -69,7 +69,8 @@ def test_odd_repeated_and_unnamed_rows_come_back_in_order(spark, tmp_path):
     rows = [(None, "no id", 0), (-5, "twice", 0), (-5, "twice", 0)]
     rows += [(2**40 + place, text, 0) for place, text in enumerate(ODD_TEXTS)]
     folder = str(tmp_path / "with space")
-    write_token_files(frame(spark, rows, "doc_id long, text string, ids int"), folder, tokenizer_file(TOKENIZER), 70_000)
+    docs = frame(spark, rows, "doc_id long, text string, ids int")
+    write_token_files(docs, folder, tokenizer_file(TOKENIZER), 70_000)
     # What a task attempt on a lost executor would leave behind.
     Path(folder, "shards", "000000-lost.bin").write_bytes(b"TMTOKEN1")
 

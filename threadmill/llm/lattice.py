@@ -39,7 +39,9 @@ def read_piece_scores(model_file: str) -> dict[bytes, float]:
     return {**pieces, END: np.quantile(weights, 0.999)}
 
 
-def _log_sums(origins: np.ndarray, targets: np.ndarray, steps: np.ndarray, scores: np.ndarray, nodes: int) -> np.ndarray:
+def _log_sums(
+    origins: np.ndarray, targets: np.ndarray, steps: np.ndarray, scores: np.ndarray, nodes: int
+) -> np.ndarray:
     """For each node, the log of the summed weights of all paths into it; 0 where paths begin.
 
     ``steps`` says for each edge how far its target lies from the beginning of its word's paths.

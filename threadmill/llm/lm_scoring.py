@@ -31,6 +31,7 @@ _PORTION_BYTES = 6 * 1024 * 1024
 _SCORE_UNIT = 2.0**-32
 
 _SUMS = ("n_known", "base_score", "score")
+_SUM_TYPES = "n_known long, base_score long, score long"
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -75,10 +76,10 @@ def _score_words(counts: DataFrame, model: PieceModel, denominator: float) -> Da
             "score": np.rint(shared().log_likelihoods(batch["word"]) / math.log(10) / _SCORE_UNIT),
         }
 
-    return map_portions(counts, score, "word binary, seen long, n_known long, base_score long, score long", "word")
+    return map_portions(counts, score, f"word binary, seen long, {_SUM_TYPES}", "word")
 
 
-def _sum_common_words(texts: DataFrame, common: pa.RecordBatch) -> DataFrame:
+def _sum_common_words(texts: DataFrame, common: Mapping[str, pa.Array]) -> DataFrame:
     """For each text: the sums over its words that are in ``common``, and a list of its ``rare`` ones."""
     shared = per_worker(texts.sparkSession, lambda: common)
 
@@ -95,7 +96,7 @@ def _sum_common_words(texts: DataFrame, common: pa.RecordBatch) -> DataFrame:
             "rare": as_lists(words.vocabulary.take(words.ids[rare]), bounds_of(sums(rare, words.bounds))),
         }
 
-    schema = "doc_id long, training boolean, n_tokens long, n_known long, base_score long, score long, rare array<binary>"
+    schema = f"doc_id long, training boolean, n_tokens long, {_SUM_TYPES}, rare array<binary>"
     return map_portions(texts, add_up, schema, capacity=_PORTION_BYTES)
 
 
@@ -103,7 +104,7 @@ def _sum_words(texts: DataFrame, vocabulary: DataFrame, common_words: int) -> Da
     """For each text: ``n_tokens`` and the sums of the vocabulary's figures over its words."""
     short = vocabulary.where(F.length("word") <= _MAX_COMMON_BYTES)
     common = short.orderBy(F.desc("seen")).limit(common_words).drop("seen").toArrow()
-    partial = _sum_common_words(texts, pa.record_batch([each.combine_chunks() for each in common.columns], common.schema))
+    partial = _sum_common_words(texts, {name: common[name].combine_chunks() for name in common.column_names})
     partial = staged(partial.withColumn("row", F.monotonically_increasing_id()))
     rest = (
         partial.select("row", F.explode("rare").alias("word"))

@@ -44,10 +44,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         shifted = (values[shift : shift + count] for shift in range(1, length))
         return reduce(lambda head, word: scramble(head) ^ word, shifted, values[:count])
 
-    shingles, bounds = runs(hashed, width), words.bounds.tolist()
+    shingles = runs(hashed, width)
     return [
-        distinct(shingles[start : stop - width + 1]) if stop - start >= width else runs(hashed[start:stop], stop - start)
-        for start, stop in zip(bounds, bounds[1:])
+        distinct(shingles[start:][: count - width + 1]) if count >= width else runs(hashed[start:][:count], count)
+        for start, count in zip(words.bounds.tolist(), words.counts.tolist())
     ]
 
 
