@@ -5,10 +5,11 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import chain, failed_page, hits, page, rows_of, thread, threads
 from threadmill.operators.pages import SEARCH, THREADS
-from threadmill.plans import collect, fetch
+from threadmill.plans import collect, fetch, stages
 from threadmill.sources.live import LiveService
 from threadmill.sources.services import RecordedService
 from threadmill.sources.tables import Table
@@ -21,6 +22,7 @@ class WatchedService:
 
     def __init__(self, service, stop_at=None):
         self.feed, self.service, self.stop_at, self.calls = service.feed, service, stop_at, []
+        self.allowance = service.allowance
 
     def fetch(self, requests, spent):
         if len(self.calls) == self.stop_at:
@@ -64,7 +66,7 @@ def test_a_stopped_run_goes_on_without_repeating_a_request(make, tmp_path):
     run = fetch.fetch_until(cursors, services[2], goal, str(tmp_path))
     assert [service.calls for service in services] == [
         [(0, [("v", 0, None, 2), ("w", 0, None, 2)])],
-        [(3, [("v", 2, "to-2", 1)])],
+        [(0, [("v", 2, "to-2", 1)])],
         [],
     ]
     assert rows_of(fetch.round_log(run.progress, THREADS)) == [
@@ -92,6 +94,7 @@ def live(spark, tmp_path, monkeypatch):
     """Builds live services whose transport answers in process, and reads back what they asked."""
     monkeypatch.setitem(spark.sparkContext.environment, "TEST_SITE_KEY", MADE_UP_KEY)
     journal, item = tmp_path / "requests.jsonl", thread("en")
+    renewed = tmp_path / "renewed"
 
     def transport(url, headers):
         with journal.open("a") as file:
@@ -100,11 +103,15 @@ def live(spark, tmp_path, monkeypatch):
         key, number = asked.get("videoId") or asked["q"], int(asked.get("pageToken", 0))
         if key == "unreachable":
             raise TimeoutError(f"timed out with {headers}")
-        if key in ("commentsDisabled", "quotaExceeded") and number == 1:
+        if key in ("commentsDisabled", "quotaExceeded") and number == 1 and not renewed.exists():
             return 403, json.dumps({"error": {"message": f"refused {headers}", "errors": [{"reason": key}]}})
-        return 200, json.dumps({"items": [item], "nextPageToken": str(number + 1) if number < 2 else None})
+        items = [{"id": {"videoId": f"{key}{number}"}} if "q" in asked else item]
+        is_last = number == (9 if key == "long" else 2)
+        return 200, json.dumps({"items": items, "nextPageToken": None if is_last else str(number + 1)})
 
     class Site:
+        renew_quota = staticmethod(renewed.touch)
+
         @staticmethod
         def service(feed, allowance=100, key_variable="TEST_SITE_KEY", workers=2):
             return LiveService(
@@ -146,6 +153,49 @@ def test_a_live_run_stays_within_its_allowance(make, live, tmp_path):
     )
 
 
+def test_one_long_chain_gets_the_allowance_that_other_workers_leave(make, live, tmp_path):
+    ids = make.columns(video_id=["long", "a", "b"])
+    pages = fetch.fetch_all(ids, live.service(THREADS, allowance=16, workers=8), str(tmp_path))
+    assert rows_of(pages.where("video_id = 'long'"), "page_no") == list(range(10))
+    assert len(live.requests()) == 16
+
+
+def test_a_key_refused_for_lack_of_quota_stays_open(make, live, tmp_path):
+    inputs = make.columns(video_id=["quotaExceeded"]), live.service(THREADS), fetch.WantedComments(make.rule())
+    with pytest.raises(fetch.FetchUnfinished, match="1 keys"):
+        fetch.pages_for(*inputs, str(tmp_path))
+    live.renew_quota()
+    log = fetch.page_log(fetch.pages_for(*inputs, str(tmp_path)), THREADS)
+    assert rows_of(log, "page_no", "reason") == [(0, None), (1, None), (2, None)]
+    assert len(live.requests()) == 4
+
+
+def test_a_stage_stays_open_until_its_pages_are_all_fetched(make, live, tmp_path):
+    models, finished = (make.rule(), make.labeller()), []
+    for allowance in (2, 4, 100):
+        services = (live.service(feed, allowance) for feed in (SEARCH, THREADS))
+        results = stages.TopicsToLabels(make.topics("t"), *services, *models, str(tmp_path)).run()
+        finished.append(sorted(mark.name for mark in tmp_path.glob("finished/[!.]*")))
+    assert finished == [[], ["discover"], ["collect", "discover", "label"]]
+    assert rows_of(results, "video_id", "pos") == [(f"t{video}", n) for video in range(3) for n in range(3)]
+    assert len(dict(live.requests())) == len(live.requests()) == 12
+
+
+def test_a_round_takes_all_the_pages_that_a_large_cap_needs(make, tmp_path):
+    service = WatchedService(RecordedService(THREADS, make.table("thread_pages", chain("v", threads("en")))))
+    cursors = fetch.first_cursors(make.columns(video_id=["v"]), THREADS)
+    fetch.fetch_until(cursors, service, fetch.WantedComments(make.rule(cap=500_000)), str(tmp_path))
+    assert service.calls == [(0, [("v", 0, None, 5000)])]
+
+
+def test_the_body_of_an_unrequested_key_is_never_touched(make, tmp_path):
+    make.file(tmp_path / "pages", "thread_pages", [*chain("v", threads("en")), *chain("other", [])])
+    pages = make.spark.read.parquet(str(tmp_path / "pages"))
+    trapped = pages.withColumn("body", F.expr("if(video_id = 'v', body, raise_error('touched'))"))
+    fetched = fetch.fetch_all(make.columns(video_id=["v"]), RecordedService(THREADS, trapped), str(tmp_path / "a"))
+    assert rows_of(fetched, "video_id") == ["v"]
+
+
 def test_a_worker_stops_asking_once_the_quota_is_spent(spark, live, tmp_path):
     requests = spark.sql(
         "select explode(array('quotaExceeded', 'fine')) as video_id, "

@@ -42,17 +42,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _fit_for_broadcast(keys: DataFrame) -> bool:
+    (key,) = keys.columns
+    size = keys.selectExpr(f"zeroifnull(sum(octet_length({key}) + {_BYTES_PER_HASH_ENTRY}))").first()[0]
+    return size <= MAX_BROADCAST_BYTES
+
+
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is in the one string column of ``keys``, which is broadcast if measured small."""
+    return rows.join(F.broadcast(keys) if _fit_for_broadcast(keys) else keys, keys.columns, "left_semi")
+
+
 def reduce_for_keys(rows: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``reduce`` applied to the wide ``rows`` whose key is in the one string column of ``keys``.
 
     Keys that are measured to be few are broadcast and applied first, so no other row is reduced.
     Otherwise they are applied last, so that only reduced rows are shuffled.
     """
-    (key,) = keys.columns
-    size = keys.selectExpr(f"zeroifnull(sum(octet_length({key}) + {_BYTES_PER_HASH_ENTRY}))").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
-        return reduce(rows.join(F.broadcast(keys), key, "left_semi"))
-    return join_lookup(reduce(rows), keys.distinct(), [key], "left_semi")
+    if _fit_for_broadcast(keys):
+        return reduce(rows.join(F.broadcast(keys), keys.columns, "left_semi"))
+    return join_lookup(reduce(rows), keys.distinct(), keys.columns, "left_semi")
 
 
 def first_per_key(

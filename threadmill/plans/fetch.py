@@ -5,7 +5,8 @@ pages so far. So fetching goes in rounds. In each, a key asks for the pages that
 item on them counts. The raw pages are saved before anything reads them.
 
 Tables written under the output folder: ``pages``, the raw answers, and ``progress``, each page's count
-and cursor. Running again on the same folder continues after the last finished write.
+and cursor. Running again on the same folder continues after the last finished write. That is also how a
+run goes on whose allowance or quota ran out: the keys that it could not finish stay open.
 """
 
 import logging
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from threadmill.limits import require_positive
 from threadmill.operators.collection import CollectionRule, tagged_pages
-from threadmill.operators.pages import PAGES_PER_BLOCK, Feed, follow_chain, parse_pages, parse_search_pages
+from threadmill.operators.pages import QUOTA_EXCEEDED, Feed, follow_chain, parse_pages, parse_search_pages
 from threadmill.operators.scaling import spread
+from threadmill.operators.versions import latest
 from threadmill.schemas import TABLES, VIDEOS_PER_TOPIC
 from threadmill.sources.services import PageService
 from threadmill.sources.tables import Table
@@ -28,18 +30,23 @@ log = logging.getLogger(__name__)
 _PAGE_COLUMNS = ("page_no", "fetch_id", "items", "next_token", "reason")
 _PROGRESS = (
     "page_no int, fetch_id bigint, items int, next_token string, reason string, "
-    "round_no int, kept int, found array<string>, continues boolean"
+    "round_no int, kept int, resume struct<first_page int, cursor string, found array<string>>"
 )
+_REFUSED = f"reason <=> '{QUOTA_EXCEEDED}'"
 
 PageSource = DataFrame | PageService
 
 
+class FetchUnfinished(RuntimeError):
+    """The allowance or the site's quota ran out while keys were still open."""
+
+
 class Goal(Protocol):
     """What a key is fetched for."""
 
     @property
-    def cap(self) -> int:
-        """The count at which a key is done."""
+    def cap(self) -> int | None:
+        """The count at which a key is done; None if only its last page ends it."""
 
     def advance(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
         """The parsed pages joined to their requests, with ``kept`` and ``found`` as of each page's end."""
@@ -84,11 +91,23 @@ class WantedComments:
         )
 
 
+@dataclass(frozen=True)
+class WholeChain:
+    """Read a key to its last page."""
+
+    feed: Feed
+    cap = None
+
+    def advance(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
+        return parse_pages(pages).withColumn("items", F.size("items")).join(requests, self.feed.key)
+
+
 class Fetched(NamedTuple):
-    """The two tables of a run, as read back."""
+    """The two tables of a run, as read back, and the number of keys that a further run must continue."""
 
     pages: DataFrame
     progress: DataFrame
+    open_keys: int
 
 
 def first_cursors(keys: DataFrame, feed: Feed) -> DataFrame:
@@ -121,55 +140,90 @@ def _page_table(keys: DataFrame, feed: Feed, output: str) -> Table:
     return Table(keys.sparkSession, f"{output}/pages", TABLES[f"{feed.name}_pages"])
 
 
+def _progress_of(pages: DataFrame, goal: Goal, service: PageService, round_no: int) -> DataFrame:
+    """Each advanced page's count, and where its key would ``resume`` if this were its last page so far."""
+    leads_on = "next_token is not null" + ("" if goal.cap is None else f" and kept < {goal.cap}")
+    resume = f"if({leads_on}, (page_no + 1 as first_page, next_token as cursor, found), null)"
+    if service.allowance is None:
+        # Such a service gives all that it has, so a key that got fewer pages than it asked for has no more.
+        resume = f"if(page_no - first_page + 1 = max_pages, {resume}, null)"
+    else:
+        resume = f"if({_REFUSED}, (page_no as first_page, page_token as cursor, found), {resume})"
+    kept = "kept" if goal.cap is None else f"int(least(kept, {goal.cap})) as kept"
+    return pages.selectExpr(
+        service.feed.key, *_PAGE_COLUMNS, f"{round_no} as round_no", kept, f"{resume} as resume"
+    )
+
+
+def _open_cursors(cursors: DataFrame, progress: Table, service: PageService, round_no: int) -> DataFrame:
+    """Where the keys go on that are not done after ``round_no`` rounds."""
+    key = service.feed.key
+
+    def resumed(pages: DataFrame) -> DataFrame:
+        return pages.where("resume is not null").select(key, "kept", "resume.*")
+
+    if not round_no:
+        return cursors
+    if service.allowance is None:
+        return resumed(progress.read_write(round_no))
+    # A key may have had no turn in the last round, or in any.
+    last_pages = latest(progress.read(), [key], ["round_no", "page_no"])
+    return resumed(last_pages).unionByName(cursors.join(last_pages, key, "left_anti"))
+
+
 def fetch_until(cursors: DataFrame, service: PageService, goal: Goal, output: str) -> Fetched:
-    """Fetch from ``cursors`` on until each key reaches its goal, fails or runs out of pages."""
+    """Fetch from ``cursors`` on until each key reaches its goal, fails or runs out of pages.
+
+    What a round leaves of the service's allowance goes to the next. The run ends early, with keys open,
+    when the allowance is spent or the site refuses a request for lack of quota.
+    """
     feed = service.feed
     pages = _page_table(cursors, feed, output)
     progress = Table(cursors.sparkSession, f"{output}/progress", f"{feed.key} string, {_PROGRESS}")
-    # The limit per round bounds the rows that one key brings to a task. Further pages follow later.
-    needed = f"int(least(ceil(({goal.cap} - kept) / {feed.page_size}), {PAGES_PER_BLOCK})) as max_pages"
-    continues = f"page_no - first_page + 1 = max_pages and next_token is not null and kept < {goal.cap}"
-
-    round_no = max((write.number for write in progress.writes()), default=0)
-    spent = progress.read().count() if round_no else 0
-    while True:
-        if round_no:
-            cursors = progress.read_write(round_no).where("continues")
-            cursors = cursors.selectExpr(
-                feed.key, "page_no + 1 as first_page", "next_token as cursor", "kept", "found"
-            )
-            if cursors.isEmpty():
-                break
+    needed = [] if goal.cap is None else [f"int(ceil(({goal.cap} - kept) / {feed.page_size})) as max_pages"]
+
+    round_no, spent, stopped = max((write.number for write in progress.writes()), default=0), 0, False
+    requests = _open_cursors(cursors, progress, service, round_no).selectExpr("*", *needed)
+    while not (stopped or round_no and requests.isEmpty()):
         round_no += 1
-        requests = cursors.selectExpr("*", needed)
-        if not pages.has(round_no):
-            pages.append(service.fetch(requests, spent), round_no)
-        counted = goal.advance(pages.read_write(round_no), requests).selectExpr(
-            feed.key,
-            *_PAGE_COLUMNS,
-            f"{round_no} as round_no",
-            f"int(least(kept, {goal.cap})) as kept",
-            f"if({continues}, found, null) as found",
-            f"{continues} as continues",
-        )
-        spent += progress.append(counted, round_no)
+        fetched = 0 if pages.has(round_no) else pages.append(service.fetch(requests, spent), round_no)
+        advanced = goal.advance(pages.read_write(round_no), requests)
+        answered = progress.append(_progress_of(advanced, goal, service, round_no), round_no)
+        spent += fetched
+        if service.allowance is not None:
+            refused = fetched and not progress.read_write(round_no).where(_REFUSED).isEmpty()
+            stopped = refused or not answered or spent >= service.allowance
+        requests = _open_cursors(cursors, progress, service, round_no).selectExpr("*", *needed)
+
+    open_keys = requests.count() if stopped else 0
     log.info("Fetched %d %s pages", spent, feed.name)
-    return Fetched(pages.read(), progress.read())
+    if open_keys:
+        log.warning("%d keys are still open; run again on %s to go on with them", open_keys, output)
+    return Fetched(pages.read(), progress.read(), open_keys)
 
 
 def fetch_all(keys: DataFrame, service: PageService, output: str) -> DataFrame:
-    """Fetch every key to its last page, and return the saved raw pages."""
+    """Fetch every key to its last page, as far as the allowance goes, and return the saved raw pages."""
+    cursors = first_cursors(keys, service.feed)
+    if service.allowance is not None:
+        return fetch_until(cursors, service, WholeChain(service.feed), output).pages
     pages = _page_table(keys, service.feed, output)
     if not pages.has(1):
-        pages.append(service.fetch(first_cursors(keys, service.feed), 0), 1)
+        pages.append(service.fetch(cursors, 0), 1)
     return pages.read()
 
 
 def pages_for(keys: DataFrame, source: PageSource, goal: Goal, output: str) -> DataFrame:
-    """Raw pages that cover ``keys``: a recorded table as it is, or what a service gives for ``goal``."""
+    """Raw pages that cover ``keys``: a recorded table as it is, or what a service gives for ``goal``.
+
+    Raises :class:`FetchUnfinished` rather than return less. What was fetched is saved for the next run.
+    """
     if isinstance(source, DataFrame):
         return source
-    return fetch_until(first_cursors(keys, source.feed), source, goal, output).pages
+    fetched = fetch_until(first_cursors(keys, source.feed), source, goal, output)
+    if fetched.open_keys:
+        raise FetchUnfinished(f"{fetched.open_keys} keys still lack {source.feed.name} pages")
+    return fetched.pages
 
 
 def page_log(pages: DataFrame, feed: Feed) -> DataFrame:

@@ -12,7 +12,7 @@ from threadmill.operators.collection import CollectionRule, listed_ids
 from threadmill.operators.discovery import distinct_topics
 from threadmill.plans.collect import WORKING_STORE, collect_comments
 from threadmill.plans.discover import discover_videos
-from threadmill.plans.fetch import DistinctVideos, PageSource, WantedComments, pages_for
+from threadmill.plans.fetch import DistinctVideos, FetchUnfinished, PageSource, WantedComments, pages_for
 from threadmill.plans.label import label_comments
 from threadmill.schemas import RESULT_RECORD, TABLES, VIDEOS_PER_TOPIC
 from threadmill.sources.folders import exists, touch
@@ -30,7 +30,8 @@ class TopicsToLabels:
     """From search topics to labelled comments, starting with empty stores.
 
     Each stage reads what the one before wrote under ``output`` and leaves a mark in ``output/finished``.
-    A marked stage is never run again, so a restart goes on with the first unfinished one.
+    A marked stage is never run again, so a restart goes on with the first unfinished one. A stage whose
+    allowance runs out is not marked, and ends the run.
     """
 
     topics: DataFrame
@@ -61,7 +62,11 @@ class TopicsToLabels:
             elif skipped:
                 raise RuntimeError(f"the stage {stage} needs the stage {skipped} to finish first")
             else:
-                work()
+                try:
+                    work()
+                except FetchUnfinished as lack:
+                    log.warning("The stage %s stays open: %s", stage, lack)
+                    break
                 touch(spark, mark)
         return Table(spark, f"{self.output}/results", _RESULTS).read()
 

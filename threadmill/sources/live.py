@@ -119,8 +119,8 @@ class LiveService:
 
     ``allowance`` is the number of requests that a run may make and ``requests_per_second`` its pace; both
     are divided among the workers. A worker stops when its part is spent or the site says that the quota
-    is. Whatever it leaves shows up in the restart plan. A task that is lost and run again repeats its own
-    requests, so keep speculative execution off.
+    is, and the keys that it leaves stay open for the next round or run. A task that is lost and run again
+    repeats its own requests, so keep speculative execution off.
 
     The access key is read from the workers' environment and sent in a header. It never appears in a plan,
     an address or a stored row.
@@ -148,8 +148,9 @@ class LiveService:
 
     def fetch(self, requests: DataFrame, spent: int = 0) -> DataFrame:
         """See :meth:`PageService.fetch`. Every action on the result makes the requests again, so save it."""
-        key, client, workers = self.feed.key, self._client(), self.workers
-        left = max(self.allowance - spent, 0)
+        key, client, left = self.feed.key, self._client(), max(self.allowance - spent, 0)
+        # No worker is left without a part of the allowance, so every round gets somewhere.
+        workers = max(1, requests.limit(min(self.workers, left)).count())
         schema = StructType.fromDDL(TABLES[f"{self.feed.name}_pages"])
         arrow_schema = to_arrow_schema(schema)
 

@@ -1,21 +1,25 @@
 """What answers page requests, and a service that answers them from a recording."""
 
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.pages import Feed, follow_chain, parse_outcomes
-from threadmill.operators.scaling import join_lookup
+from threadmill.operators.scaling import join_lookup, only_keys
 from threadmill.operators.versions import drop_copies
 from threadmill.sources.folders import staged
 
 
 class PageService(Protocol):
-    """Answers requests for the pages of one feed, ``feed.page_size`` items to a page."""
+    """Answers requests for the pages of one feed, ``feed.page_size`` items to a page.
+
+    ``allowance`` is the number of pages that one run may fetch. A service that has one may leave requests
+    unanswered, to be made again. With None, a page that it does not give does not exist.
+    """
 
     feed: Feed
+    allowance: int | None
 
     def fetch(self, requests: DataFrame, spent: int) -> DataFrame:
         """The raw pages for ``requests``, in the layout of ``search_pages`` or ``thread_pages``.
@@ -29,39 +33,44 @@ class PageService(Protocol):
 class RecordedService:
     """Answers each page with the latest answer in a table of recorded pages.
 
-    A request for many pages is one join, however long the chain is.
+    A request for many pages is one join, however long the chain is. Pages of keys that a run does not ask
+    for are dropped at the scan.
     """
 
+    allowance = None
+
     def __init__(self, feed: Feed, pages: DataFrame):
         self.feed = feed
         self._pages = pages
+        self._filed: DataFrame | None = None
 
     def fetch(self, requests: DataFrame, spent: int = 0) -> DataFrame:
         """See :meth:`PageService.fetch`. A page that was never recorded ends its key without a row."""
         if "max_pages" not in requests.columns:
-            return self._raw_pages(self._from_first_page(self._chains(), requests))
+            return self._from_first_page(self._chains(requests), requests).select(*self._pages.columns)
+        if self._filed is None or not spent:
+            # The first requests of a run name all its keys.
+            self._filed = self._file_by_page_no(self._chains(requests))
         bounds = ("zeroifnull(min(first_page))", "zeroifnull(max(first_page + max_pages - 1))")
         lowest, highest = requests.selectExpr(*bounds).first()
-        near = self._by_page_no.where(
+        near = self._filed.where(
             F.col("bits").between(lowest.bit_length(), highest.bit_length())
             & F.col("page_no").between(lowest, highest)
         )
         wanted = self._from_first_page(near, requests).where("page_no < first_page + max_pages")
         return wanted.select(*self._pages.columns)
 
-    def _chains(self) -> DataFrame:
-        links = parse_outcomes(self._pages).drop("page_token", "reason")
-        return follow_chain(links, self.feed)
-
-    def _raw_pages(self, chains: DataFrame) -> DataFrame:
-        return drop_copies(self._pages, "fetch_id").join(chains.select("fetch_id"), "fetch_id")
+    def _chains(self, requests: DataFrame) -> DataFrame:
+        """The raw pages of the requested keys' chains."""
+        pages = only_keys(self._pages, requests.select(self.feed.key))
+        chains = follow_chain(parse_outcomes(pages).drop("page_token", "reason"), self.feed)
+        return drop_copies(pages, "fetch_id").join(chains.select("fetch_id"), "fetch_id")
 
     def _from_first_page(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
         return join_lookup(pages, requests, [self.feed.key]).where("page_no >= first_page")
 
-    @cached_property
-    def _by_page_no(self) -> DataFrame:
-        """A copy of the chains, filed by the bit length of ``page_no``, for many requests of a few pages."""
+    @staticmethod
+    def _file_by_page_no(pages: DataFrame) -> DataFrame:
+        """A copy filed by the bit length of ``page_no``, so that a round scans only pages near its own."""
         bits = F.expr("length(trim(leading '0' from bin(page_no)))")
-        pages = self._raw_pages(self._chains()).withColumn("bits", bits)
-        return staged(pages.sortWithinPartitions("bits", "page_no"), partition_by="bits")
+        return staged(pages.withColumn("bits", bits).sortWithinPartitions("bits", "page_no"), "bits")
