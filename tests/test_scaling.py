@@ -151,3 +151,16 @@ def test_the_tail_of_a_long_chain_is_read_only_while_its_video_is_open(spark, ma
         ("popular", 0, 0),
         ("popular", 1, 1),
     ]
+
+
+def test_no_page_is_sifted_in_two_stretches(make, monkeypatch):
+    sifted = []
+
+    def watched(pages, **options):
+        sifted.extend(rows_of(pages, "page_no"))
+        return sifted_pages(pages, **options)
+
+    monkeypatch.setattr("threadmill.operators.collection.sifted_pages", watched)
+    pages = make.table("thread_pages", chain("v", threads("en"), *[threads("de")] * 12, threads("en en")))
+    assert rows_of(kept_threads(pages_read(pages, make.rule(cap=2))), "pos", "page_no") == [(0, 0), (1, 13)]
+    assert sifted == list(range(14))

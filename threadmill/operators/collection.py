@@ -68,8 +68,13 @@ def thread_languages(pages: DataFrame, detector: LanguageDetector) -> DataFrame:
     return requests.selectExpr("fetch_id", "inline(verdicts)")
 
 
-def sifted_pages(pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = ()) -> DataFrame:
-    """Parsed thread pages with ``seen``, every thread's language, and ``kept``, the wanted ones' fields."""
+def sifted_pages(
+    pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = (), seen_fields: Sequence[str] = ()
+) -> DataFrame:
+    """Parsed thread pages with ``seen``, every thread's language, and ``kept``, the wanted ones' fields.
+
+    ``seen_fields`` are those of ``fields`` that are needed of the unwanted threads as well.
+    """
     wanted = F.filter("threads", lambda thread: thread.lang == rule.language)
     return tagged_pages(pages, rule.detector, fields).select(
         "video_id",
@@ -78,51 +83,58 @@ def sifted_pages(pages: DataFrame, rule: CollectionRule, fields: Sequence[str] =
         "fetched_at",
         "next_token",
         "reason",
-        _narrowed("threads", ["item_no", "lang"]).alias("seen"),
+        _narrowed("threads", ["item_no", "lang", *seen_fields]).alias("seen"),
         _narrowed(wanted, ["item_no", *fields]).alias("kept"),
     )
 
 
-def cut_at_cap(sifted: DataFrame, cap: int) -> DataFrame:
+def cut_at_cap(sifted: DataFrame, cap: int, start: int = 0, so_far: DataFrame | None = None) -> DataFrame:
     """The chain pages up to each video's cap, the last one cut behind the thread that reaches it.
 
-    ``kept_before`` counts the threads kept from earlier pages.
+    ``kept_before`` counts the threads kept from earlier pages. Chains can be taken up at page ``start``,
+    given the count that each ``video_id`` has ``reached`` in the table ``so_far``.
     """
-    chain = follow_chain(sifted, THREADS, kept_before=F.size("kept")).where(F.col("kept_before") < cap)
+    chain = follow_chain(sifted, THREADS, start, kept_before=F.size("kept"))
+    if start:
+        chain = join_lookup(chain, so_far, ["video_id"])
+        chain = chain.withColumn("kept_before", F.expr("reached + kept_before")).drop("reached")
     last_item = F.expr(f"get(kept, try_cast({cap} - kept_before - 1 as int)).item_no")
     cut = "if(last_item is null, {0}, filter({0}, thread -> thread.item_no <= last_item))"
     return (
-        chain.withColumn("last_item", last_item)
+        chain.where(F.col("kept_before") < cap)
+        .withColumn("last_item", last_item)
         .withColumns({name: F.expr(cut.format(name)) for name in ("seen", "kept")})
         .drop("last_item")
     )
 
 
-def _read_chains(
-    pages: DataFrame, rule: CollectionRule, fields: Sequence[str], videos: DataFrame | None
-) -> DataFrame:
-    sift = partial(sifted_pages, rule=rule, fields=fields)
-    sifted = sift(pages) if videos is None else reduce_for_keys(pages, videos.select("video_id"), sift)
-    return cut_at_cap(sifted, rule.cap)
-
-
 def pages_read(
-    pages: DataFrame, rule: CollectionRule, fields: Sequence[str] = (), videos: DataFrame | None = None
+    pages: DataFrame,
+    rule: CollectionRule,
+    fields: Sequence[str] = (),
+    videos: DataFrame | None = None,
+    seen_fields: Sequence[str] = (),
 ) -> DataFrame:
     """What a collection run reads of ``videos``, or of all; see :func:`cut_at_cap`. The result is staged.
 
     Nearly every video ends or reaches its cap early. So chains are read in stretches of growing length,
-    each only for the videos that are still open, and the long tail of a popular video is never parsed.
+    each only for the videos that are still open and from the counts that they have reached. No page is
+    parsed twice, and the long tail of a popular video is never parsed.
     """
+    sift = partial(sifted_pages, rule=rule, fields=fields, seen_fields=seen_fields)
     stretches, start, end = [], 0, FIRST_STRETCH_IN_CAPS * math.ceil(rule.cap / THREADS.page_size)
     while True:
-        chains = _read_chains(pages.where(f"page_no < {end}"), rule, fields, videos)
-        stretches.append(staged(chains.where(f"page_no >= {start}")))
-        videos = stretches[-1].where(
-            f"page_no = {end - 1} and next_token is not null and kept_before + size(kept) < {rule.cap}"
+        near = pages.where(f"page_no >= {start} and page_no < {end}")
+        sifted = sift(near) if videos is None else reduce_for_keys(near, videos.select("video_id"), sift)
+        stretches.append(staged(cut_at_cap(sifted, rule.cap, start, videos)))
+        videos = (
+            stretches[-1]
+            .where(f"page_no = {end - 1} and next_token is not null")
+            .selectExpr("video_id", "kept_before + size(kept) as reached")
+            .where(F.col("reached") < rule.cap)
         )
         if videos.isEmpty():
-            return reduce(DataFrame.union, stretches)
+            return reduce(DataFrame.unionByName, stretches)
         start, end = end, end * STRETCH_GROWTH
 
 
@@ -133,13 +145,14 @@ def kept_threads(read: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def examined_threads(read: DataFrame) -> DataFrame:
+def examined_threads(read: DataFrame, *seen_fields: str) -> DataFrame:
     """One row per thread read, with its language, whether it is kept and how many were kept before."""
     seen = read.selectExpr("video_id", "page_no", "kept_before", "kept.item_no as taken", "inline(seen)")
     return seen.selectExpr(
         "video_id",
         "page_no",
         "item_no",
+        *seen_fields,
         "kept_before + size(filter(taken, earlier -> earlier < item_no)) as kept_before",
         "lang",
         "array_contains(taken, item_no) as kept",

@@ -122,22 +122,23 @@ def parse_thread_pages(pages: DataFrame, fields: Sequence[str] = THREAD_FIELDS)
     return parse_pages(pages, item_type).withColumns({"threads": threads, "items": F.size("items")})
 
 
-def mark_chain(parsed: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
+def mark_chain(parsed: DataFrame, keys: Sequence[str], start: int = 0, **counts: Column) -> DataFrame:
     """The latest answers, with ``in_chain`` and with each of ``counts`` summed over the earlier pages.
 
     Page n is in the chain exactly if n earlier pages lead on, so chains are found by a running count
-    and no task has to walk one from end to end.
+    and no task has to walk one from end to end. Chains that are known to lead to page ``start`` can be
+    followed from there.
     """
     values = {"_links": F.expr("int(next_token is not null)"), **counts}
-    from_page_zero = {name: F.when(F.expr("page_no >= 0"), value) for name, value in values.items()}
+    from_start = {name: F.when(F.col("page_no") >= start, value) for name, value in values.items()}
     answers = latest(parsed, [*keys, "page_no"], FETCH_ORDER)
-    counted = sums_before(answers, keys, "page_no", from_page_zero, PAGES_PER_BLOCK)
-    return counted.selectExpr("* except (_links)", "_links = page_no as in_chain")
+    counted = sums_before(answers, keys, "page_no", from_start, PAGES_PER_BLOCK)
+    return counted.selectExpr("* except (_links)", f"{start} + _links = page_no as in_chain")
 
 
-def follow_chain(parsed: DataFrame, feed: Feed, **counts: Column) -> DataFrame:
+def follow_chain(parsed: DataFrame, feed: Feed, start: int = 0, **counts: Column) -> DataFrame:
     """The pages of every key's chain, with each of ``counts`` summed over the pages before."""
-    return mark_chain(parsed, [feed.key], **counts).where("in_chain").drop("in_chain")
+    return mark_chain(parsed, [feed.key], start, **counts).where("in_chain").drop("in_chain")
 
 
 def as_requests(pages: DataFrame, feed: Feed) -> DataFrame:

@@ -27,21 +27,24 @@ def _set_aside(rows: DataFrame, path: str) -> None:
     log.info("Set %d rows aside in %s", saved.count, saved.path)
 
 
+def _each_request_once(parsed: DataFrame) -> DataFrame:
+    """Parsed pages without their copies, staged so that the good and the rejected rows share one parse."""
+    return staged(drop_copies(parsed.drop("page_token", "next_token", "fetched_at"), "fetch_id"))
+
+
 def extract_hits(pages: DataFrame, output: str) -> DataFrame:
     """Every video hit of every request. Unreadable bodies and other items go to ``rejected_hits``."""
-    parsed = parse_search_pages(pages)
+    parsed = _each_request_once(parse_search_pages(pages))
     _set_aside(rejects(parsed, SEARCH, "hits", "no_video_id"), f"{output}/rejected_hits")
-    requests = drop_copies(parsed.select("fetch_id", "topic", "page_no", "hits"), "fetch_id")
-    hits = requests.selectExpr("*", "inline(hits)")
+    hits = parsed.selectExpr("*", "inline(hits)")
     return hits.select("fetch_id", "item_no", "topic", "page_no", "video_id")
 
 
 def extract_threads(pages: DataFrame, output: str) -> DataFrame:
     """Every thread of every request. Unreadable bodies and items without text go to ``rejected_threads``."""
-    without_fields = parse_thread_pages(pages, [])
-    _set_aside(rejects(without_fields, THREADS, "threads", "no_text"), f"{output}/rejected_threads")
-    parsed = parse_thread_pages(pages).select("fetch_id", "page_no", "video_id", "threads")
-    threads = drop_copies(parsed, "fetch_id").selectExpr("*", "inline(threads)")
+    parsed = _each_request_once(parse_thread_pages(pages))
+    _set_aside(rejects(parsed, THREADS, "threads", "no_text"), f"{output}/rejected_threads")
+    threads = parsed.selectExpr("*", "inline(threads)")
     return threads.select("fetch_id", "item_no", "page_no", "video_id", *THREAD_FIELDS)
 
 

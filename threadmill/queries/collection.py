@@ -192,8 +192,9 @@ LANGUAGE_COUNTS_SQL = f"WITH {COLLECTION} SELECT video_id, lang, count(*) AS n F
 def collection_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of all comments that a collection run examines, commonest first."""
     data = Dataset(spark, data_dir)
-    read = collection.pages_read(data.texts("thread_pages"), data.english_rule())
-    return collection.language_report(collection.listed_ids(data.table("video_id_lines")), read)
+    ids = collection.listed_ids(data.table("video_id_lines"))
+    read = collection.pages_read(data.texts("thread_pages"), data.english_rule(), videos=ids)
+    return collection.language_report(ids, read)
 
 
 COLLECTION_LANGUAGE_REPORT_SQL = f"""WITH {COLLECTION}

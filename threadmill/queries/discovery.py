@@ -10,7 +10,7 @@ from threadmill.operators.versions import current_records
 from threadmill.plans import discover, extract, fetch
 from threadmill.queries.sql_terms import COLLECTION, HITS, STORES
 from threadmill.sources.dataset import Dataset
-from threadmill.sources.folders import scratch_folder
+from threadmill.sources.folders import scratch_folder, staged
 from threadmill.sources.services import RecordedService
 
 
@@ -89,9 +89,9 @@ FROM topic_videos WHERE topic IN (SELECT topic FROM search_topics WHERE category
 def topic_english_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: the pages that its videos cost and the English comments that they give."""
     data = Dataset(spark, data_dir)
-    rule = data.english_rule()
-    outcomes = video_outcomes(pages_read(data.texts("thread_pages"), rule), rule.cap)
-    return discovery.topic_yield(data.table("search_topics"), topic_video_ids(spark, data_dir), outcomes)
+    rule, videos = data.english_rule(), staged(topic_video_ids(spark, data_dir))
+    outcomes = video_outcomes(pages_read(data.texts("thread_pages"), rule, videos=videos), rule.cap)
+    return discovery.topic_yield(data.table("search_topics"), videos, outcomes)
 
 
 TOPIC_ENGLISH_YIELD_SQL = f"""WITH {COLLECTION}
