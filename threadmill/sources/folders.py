@@ -28,6 +28,12 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """Up to ``count`` bytes from the start of a file; none for a folder."""
     files, location = _locate(spark, path)
@@ -102,6 +108,13 @@ def staging_scope() -> Iterator[None]:
             folder.remove()
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """A :func:`scratch_folder` that is removed as soon as the surrounding :func:`staging_scope` ends."""
+    folder = _new_scratch(spark)
+    _staged_in_scope.get([]).append(folder)
+    return folder.path
+
+
 def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
@@ -109,7 +122,6 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     column pruning and the true size of the data. The copy lasts until the end of the surrounding
     :func:`staging_scope`, or else of the application.
     """
-    folder = _new_scratch(rows.sparkSession)
-    _staged_in_scope.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = f"{staging_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,19 +13,25 @@ table or the new one. A table takes one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.limits import rows_if_small
 from threadmill.operators.scaling import join_lookup
 from threadmill.operators.versions import latest
-from threadmill.sources.folders import NewFolder, exists, finished_folders, touch
+from threadmill.sources.folders import NewFolder, exists, finished_folders, size_in_bytes, touch
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false"}
 
+# What opening a folder costs a reader, in bytes read, and how many keys a lookup hands to the Parquet scan.
+FOLDER_COST_BYTES = 4 * 1024 * 1024
+MAX_PUSHED_KEYS = 1000
+
 Check = Callable[[DataFrame], None]
 
 
@@ -130,8 +136,9 @@ class Table:
 class KeyedTable:
     """A table with one row per ``keys``: of all rows ever upserted, the greatest in ``order``.
 
-    An upsert stores only its own rows, and readers pick the winners. Once ``compact_after`` upserts have
-    piled up, the winners are written as a whole table again, which keeps reading cheap.
+    An upsert stores only its own rows, and readers pick the winners. Every ``compact_after`` upserts, the
+    winners are written as a whole table again if the upserts have grown as large as the last whole table. So
+    all the rewriting together stays in proportion to what was upserted.
     """
 
     def __init__(
@@ -155,9 +162,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows``, which hold each key at most once. A batch already stored is skipped."""
-        self._versions.append(rows, 2 * batch_no)
-        if len(self._versions.paths()) > self._compact_after:
-            self._versions.replace(self.read(), 2 * batch_no + 1)
+        self._versions.append(rows.sortWithinPartitions(*self._keys), 2 * batch_no)
+        base, *upserts = self._versions.paths()
+        if upserts and len(upserts) % self._compact_after == 0:
+            size = partial(size_in_bytes, rows.sparkSession)
+            if sum(FOLDER_COST_BYTES + size(path) for path in upserts) >= size(base):
+                self._versions.replace(self.read().orderBy(*self._keys), 2 * batch_no + 1)
 
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that one batch stored."""
@@ -171,18 +181,31 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows; with ``matching``, a table of distinct values, only those that it names.
 
-        ``prune`` is applied to the scan. It may drop columns, and rows that are known not to win.
+        ``prune`` is applied to the scan. It may drop columns, and rows that are known not to win. Files
+        are sorted by key, so a lookup of few keys skips the parts of them that cannot hold one.
         """
         before = None if before_batch is None else 2 * before_batch
-        rows = self._versions.read(before)
+        rows, writes = self._versions.read(before), len(self._versions.paths(before))
         if prune is not None:
             rows = prune(rows)
+        if matching is not None and writes > 1:
+            rows = self._near(rows, matching)
         if matching is not None:
             rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        if len(self._versions.paths(before)) <= 1:
+        if writes <= 1:
             return rows
         return latest(rows, self._keys, self._order).select(*rows.columns)
 
+    def _near(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """``rows`` behind a filter that reaches the scan, if ``matching`` has few values of its first column."""
+        column = matching.columns[0]
+        found = rows_if_small(matching.select(column).distinct(), MAX_PUSHED_KEYS)
+        if found is None:
+            return rows
+        values = [value for (value,) in found]
+        listed = F.col(column).isin([value for value in values if value is not None])
+        return rows.where(listed | F.isnull(column) if None in values else listed)
+
 
 class Saved(NamedTuple):
     """A table that was just written whole: its rows as read back, their number and their folder."""

@@ -7,17 +7,14 @@ from threadmill.operators.pages import parse_search_pages
 from threadmill.sources.tables import KeyedTable, Table
 from threadmill.streaming.runner import StreamJob, start, upsert_updates
 
-_VIDEOS = (
-    "video_id string, first_seen_at timestamp, first_topic string, topics bigint, "
-    "is_new boolean, batch_no bigint"
-)
+_VIDEOS = "video_id string, first_seen_at timestamp, first_topic string, topics bigint, batch_no bigint"
 
 
 def track_videos(pages: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep ``videos``, with each video's first sighting and number of topics, and the list ``video_ids``.
 
     An id is appended to the list in the batch that first brings it. The work of a batch depends only on
-    its own size: the state has one small row per video and one per pair of video and topic.
+    its own size: the state has three small rows per video and one per pair of video and topic.
     """
     spark = pages.sparkSession
     videos = KeyedTable(spark, f"{output}/videos", _VIDEOS, ["video_id"], ["batch_no"])
@@ -28,25 +25,22 @@ def track_videos(pages: DataFrame, output: str, every: str | None = None) -> Str
     )
     sightings = hits.selectExpr("video_id", "struct(fetched_at, fetch_id, topic) as sighting")
     new_topics = hits.select("video_id", "topic").dropDuplicates()
-    # In a stream the current time is that of the batch, also on a replay. A video that has seen only one
-    # such time is therefore new in this batch.
+    # These rows form groups of their own, each of which changes in just one batch: the video's first.
+    new_videos = hits.select("video_id").dropDuplicates().withColumn("is_new", F.lit(True))
     summary = (
         sightings.unionByName(new_topics, allowMissingColumns=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("video_id")
+        .unionByName(new_videos, allowMissingColumns=True)
+        .groupBy("video_id", "is_new")
         .agg(
             F.expr("min(sighting).fetched_at as first_seen_at"),
             F.expr("min(sighting).topic as first_topic"),
             F.expr("count(topic) as topics"),
-            F.expr("min(batch_time) = max(batch_time) as is_new"),
         )
     )
 
-    def publish(updates: DataFrame, batch_no: int) -> None:
-        upsert_updates(videos, updates, batch_no)
-        id_list.append(videos.changes(batch_no).where("is_new").select("video_id"), batch_no)
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        updates = staged(batch)
+        upsert_updates(videos, updates.where("is_new is null").drop("is_new"), batch_no)
+        id_list.append(updates.where("is_new").select("video_id"), batch_no)
 
-    def read() -> DataFrame:
-        return videos.read().drop("is_new", "batch_no")
-
-    return StreamJob(start(summary, output, publish, every, "update"), read)
+    return StreamJob(start(summary, output, publish, every, "update"), lambda: videos.read().drop("batch_no"))

@@ -1,5 +1,6 @@
 """Labelling comments as they arrive, and following their ratings and scoring."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ _RATINGS = (
     "rating struct<published_on: date, sentiment: string, likes: bigint>"
 )
 _DAYS = "published_on date, sentiment string, n bigint, likes bigint"
+_EVENT_KEY = ["comment_id", "record_no", "output_id"]
 _EVENTS = "record_no bigint, output_id bigint, comment_id string, happened_at timestamp"
 _MATCHES = (
     "record_no bigint, comment_id string, output_id bigint, scored_at timestamp, "
@@ -51,7 +53,8 @@ def _rated(records: DataFrame, labeller: Labeller) -> DataFrame:
         F.expr("coalesce(comment, '') as comment"),
     )
     rating = "nvl2(published_on, struct(published_on, sentiment, likes), null) as rating"
-    rated = labeller.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating)
+    rater = replace(labeller, models={"sentiment": labeller.models["sentiment"]})
+    rated = rater.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating)
     return latest(rated, _COMMENT_KEY, ["record_no"])
 
 
@@ -114,7 +117,7 @@ def match_scoring(
     matches the comments it touches again.
     """
     spark = comments.sparkSession
-    events = KeyedTable(spark, f"{output}/events", _EVENTS, ["record_no", "output_id"], ["happened_at"])
+    events = KeyedTable(spark, f"{output}/events", _EVENTS, _EVENT_KEY, ["happened_at"])
     matches = KeyedTable(spark, f"{output}/matches", _MATCHES, ["record_no"], ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
