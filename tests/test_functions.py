@@ -110,6 +110,12 @@ def test_only_one_whole_json_value_is_parsed(apply):
         '{"a": NaN}',
         "{'a': 1}",
         '{"items": 7}',
+        # Texts that try to close the frame in which they are parsed.
+        whole + '],"x":[1',
+        whole + '],"x":[{}',
+        whole + '],"closed":true}} junk',
+        whole + '],"parts":[' + whole,
+        whole + ']},"frame":{"parts":[' + whole,
     ]
     parsed = apply(lambda body: parse_whole(body, "struct<items: array<struct<n: int, s: string>>>"), bodies)
     assert [body for body, value in zip(bodies, parsed) if (value is not None) != _is_one_object(body)] == []

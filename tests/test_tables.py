@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from tests.builders import at, rows_of
 from threadmill.operators.collection import listed_ids, number_ids
 from threadmill.session import together
-from threadmill.sources import folders
+from threadmill.sources import folders, tables
 from threadmill.sources.id_list import read_id_lines, write_id_list
-from threadmill.sources.json_files import audit_files, export_comments, read_json_folder
+from threadmill.sources.json_files import audit_files, export_comments
+from threadmill.sources.json_pieces import read_json_folder
 from threadmill.sources.tables import KeyedTable, Table
 
 
@@ -72,6 +73,19 @@ def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, make
     assert rows_of(table.changes(2)) == [("a", 9)]
 
 
+def test_a_keyed_table_is_rewritten_only_when_it_has_doubled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDER_COST_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, version int", ["key"], ["version"], compact_after=1)
+    for batch_no, size in enumerate([10_000, 4000, 4000, 4000, 4000]):
+        keys = spark.range(size, numPartitions=1).selectExpr(f"xxhash64(id, {batch_no}) as key", "0 as version")
+        table.upsert(keys, batch_no)
+    assert [write.number // 2 for write in Table(spark, str(tmp_path)).writes() if write.full] == [3]
+
+    found = table.read(matching=keys.select("key").limit(2))
+    assert found.count() == 2
+    assert "In(key," in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scratch_space_is_in_the_shared_folder_and_goes_with_its_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     with folders.staging_scope():

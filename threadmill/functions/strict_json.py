@@ -1,5 +1,7 @@
 """All-or-nothing JSON parsing."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +13,23 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# No text can know this, and so none can close the frame or open another.
+_MARK = f"mark_{secrets.token_hex(8)}"
+
 
 def parse_whole(text: Column | str, value_type: str) -> Column:
     """The text as a struct or array of ``value_type``; null unless it is exactly one such JSON value.
 
-    ``from_json`` stops reading after the first value, so it cannot see junk behind it. Here the text
-    is parsed as the only element of a list that is followed by a closing mark. A field of the wrong
+    ``from_json`` stops reading after the first value, so it cannot see junk behind it. Here the text must
+    be the only element of a list, in a frame whose only other entry is an end mark. A field of the wrong
     type becomes null and does not spoil a text that is valid JSON.
     """
-    framed = F.concat(F.lit('{"parts":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"parts array<{value_type}>, closed boolean, rejected string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"parts":['), text, F.lit(f'],"{_MARK}":null}}}}'))
+    parsed = F.from_json(framed, f"{_MARK} map<string, array<{value_type}>>, rejected string", _STRICT)
 
-    def only_part(frame: Column) -> Column:
-        well_formed = frame.rejected.isNull() | F.try_parse_json(frame.rejected).isNotNull()
-        return F.when(frame.closed & (F.size(frame.parts) == 1) & well_formed, frame.parts[0])
+    def only_part(result: Column) -> Column:
+        parts, closed = result[_MARK]["parts"], F.map_keys(result[_MARK]) == F.lit(["parts", _MARK])
+        well_formed = result.rejected.isNull() | F.try_parse_json(result.rejected).isNotNull()
+        return F.when(closed & (F.size(parts) == 1) & well_formed, parts[0])
 
     return let(parsed, only_part)

@@ -46,6 +46,13 @@ def _of_whole(*columns: str) -> list[str]:
     return [f"max({column}) filter (where whole) as {column}" for column in columns]
 
 
+def commonest_labels(results: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: the number ``n`` of its results, and each task's commonest label among them."""
+    counted = _count_each(results, key, LABEL_TASKS)
+    tops = _aggregate(counted, [key], *_of_whole("n"), *map(_commonest, LABEL_TASKS))
+    return tops.toDF(key, "n", *LABEL_TASKS)
+
+
 def label_distribution(results: DataFrame, classes: DataFrame) -> DataFrame:
     """Count current results per label, including unused classes and labels that no model has."""
     used = current_results(results, *LABEL_TASKS).selectExpr(_ROW_PER_LABEL, "false as known", "1 as n")

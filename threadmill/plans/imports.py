@@ -8,27 +8,27 @@ from pyspark.sql import functions as F
 
 from threadmill.models.classes import Classes
 from threadmill.schemas import COMMENT_RECORD, LABEL_TASKS, RESULT_RECORD
-from threadmill.session import together
-from threadmill.sources.json_files import file_entries, parse_files, quarantine_unreadable, typed_comments
+from threadmill.sources.folders import staging_scope
+from threadmill.sources.json_files import readable_entries, typed_comments
 from threadmill.sources.tables import Saved, save
 
 
+@staging_scope()
 def import_comment_files(files: DataFrame, output: str) -> Saved:
     """Write the entries of readable comment files to ``comments``. ``unreadable_files`` lists the rest."""
-    parsed = parse_files(files.where("kind = 'comments'"), COMMENT_RECORD)
-    imported, _ = together(
-        files.sparkSession,
-        lambda: save(typed_comments(file_entries(parsed)), f"{output}/comments"),
-        lambda: quarantine_unreadable(parsed, f"{output}/unreadable_files"),
-    )
-    return imported
+    entries = readable_entries(files.where("kind = 'comments'"), COMMENT_RECORD, f"{output}/unreadable_files")
+    return save(typed_comments(entries), f"{output}/comments")
 
 
-def import_result_files(files: DataFrame, classes: dict[str, Classes], output: str) -> Saved:
-    """Write the entries of readable result files to ``results``.
+@staging_scope()
+def import_result_files(files: DataFrame, classes: dict[str, Classes] | None, output: str) -> Saved:
+    """Write the entries of readable result files to ``results``. ``unreadable_result_files`` lists the rest.
 
-    An entry is ``valid`` if it has a text and four labels that their tasks know.
+    Given ``classes``, an entry is marked ``valid`` if it has a text and four labels that their tasks know.
     """
-    entries = file_entries(parse_files(files.where("kind = 'results'"), RESULT_RECORD))
-    valid = reduce(and_, (classes[task].contain(task) for task in LABEL_TASKS), F.isnotnull("comment"))
-    return save(entries.withColumn("valid", valid), f"{output}/results")
+    quarantine = f"{output}/unreadable_result_files"
+    entries = readable_entries(files.where("kind = 'results'"), RESULT_RECORD, quarantine).drop("kind")
+    if classes is not None:
+        known = (classes[task].contain(task) for task in LABEL_TASKS)
+        entries = entries.withColumn("valid", reduce(and_, known, F.isnotnull("comment")))
+    return save(entries, f"{output}/results")

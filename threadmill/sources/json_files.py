@@ -1,37 +1,25 @@
-"""JSON exchange files: whole arrays from single-machine runs come in, JSON Lines go out."""
+"""JSON exchange files: arrays from single-machine runs and JSON Lines come in, JSON Lines go out.
+
+Files are given as the table ``json_files``, or as :func:`~threadmill.sources.json_pieces.read_json_folder`
+cuts them into pieces.
+"""
 
 import logging
-from collections.abc import Iterable
+import math
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.strict_json import parse_whole
 from threadmill.functions.times import format_instant, parse_instant
 from threadmill.operators.scaling import with_costly_column
 from threadmill.schemas import RESULT_COLUMNS
-from threadmill.sources.folders import exists
+from threadmill.sources.folders import staged
 from threadmill.sources.tables import Saved, save
 
 log = logging.getLogger(__name__)
 
-
-def read_json_folder(spark: SparkSession, path: str, kind: str, pattern: str = "*.json") -> DataFrame:
-    """A file, or the matching files below a folder, in the layout of the table ``json_files``.
-
-    ``file_id`` is a hash of the path. A path that does not exist is one missing file.
-    """
-    if exists(spark, path):
-        found = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-        filled = found.selectExpr("_metadata.file_path as path", "string(content) as content")
-        # Spark lists files of length 0 but gives no row for them.
-        listed = spark.createDataFrame([(name,) for name in found.inputFiles()], "path string")
-        same_path = F.expr("regexp_replace(path, '^file:/+', 'file:/') as path")
-        empty = listed.select(same_path).join(filled.select(same_path), "path", "left_anti")
-        files = filled.union(empty.withColumn("content", F.lit("")))
-    else:
-        files = spark.createDataFrame([(path, None)], "path string, content string")
-    return files.select(F.xxhash64("path").alias("file_id"), F.lit(kind).alias("kind"), "path", "content")
+WARNINGS_PER_CHUNK = 10_000
 
 
 def parse_files(files: DataFrame, record: str) -> DataFrame:
@@ -40,47 +28,46 @@ def parse_files(files: DataFrame, record: str) -> DataFrame:
     A file is ``readable`` if it is exactly one JSON array. Otherwise it is ``missing``, ``blank`` or
     ``corrupt`` and has no entries, not even those before the damage.
     """
+    if "first_pos" not in files.columns:
+        files = files.selectExpr("*", "0L as first_pos", "string(null) as flaw")
     return with_costly_column(files, "parsed", parse_whole("content", f"array<struct<{record}>>")).selectExpr(
         "file_id",
         "kind",
         "path",
-        """case when parsed is not null then 'readable'
+        """case when flaw is not null then flaw
+                when parsed is not null then 'readable'
                 when content is null then 'missing'
                 when btrim(content, ' \\t\\r\\n') = '' then 'blank'
                 else 'corrupt' end as status""",
+        "first_pos",
         "coalesce(parsed, array()) as entries",
     )
 
 
-def file_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry of parsed files, numbered from 0 within its file by ``pos``."""
-    entries = parsed.selectExpr("*", "posexplode(entries) as (pos, entry)")
-    return entries.selectExpr("file_id", "bigint(pos) as pos", "entry.*")
-
-
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status, its number of entries and how many of them have a comment."""
-    return parse_files(files, "comment string").selectExpr(
-        "file_id",
-        "kind",
-        "status",
-        "bigint(size(entries)) as entries",
-        "bigint(size(array_compact(entries.comment))) as with_comment",
+    pieces = parse_files(files, "comment string").groupBy("file_id", "kind", "status")
+    return pieces.agg(
+        F.expr("sum(size(entries)) as entries"),
+        F.expr("sum(size(array_compact(entries.comment))) as with_comment"),
     )
 
 
-def quarantine_unreadable(parsed: DataFrame, path: str) -> Saved:
-    """List the unreadable files in a table. The task that sees a file warns of it in its own log."""
-    unreadable = save(parsed.where("status != 'readable'").drop("entries"), path)
-
-    def warn(files: Iterable[Row]) -> None:
-        for file in files:
-            log.warning("%s is %s and counts as empty", file.path, file.status)
+def readable_entries(files: DataFrame, record: str, quarantine: str) -> DataFrame:
+    """One row per entry of the readable files, numbered from 0 within its file by ``pos``.
 
+    The other files are warned of and listed in the table at ``quarantine``. The parsed files are staged, so
+    each is parsed once for both.
+    """
+    parsed = staged(parse_files(files, record))
+    unreadable = save(parsed.where("status != 'readable'").drop("first_pos", "entries"), quarantine)
     if unreadable.count:
-        unreadable.rows.foreachPartition(warn)
+        chunks = math.ceil(unreadable.count / WARNINGS_PER_CHUNK)
+        for path, status in unreadable.rows.select("path", "status").repartition(chunks).toLocalIterator():
+            log.warning("%s is %s and counts as empty", path, status)
         log.warning("%d files are unreadable; they are listed in %s", unreadable.count, unreadable.path)
-    return unreadable
+    entries = parsed.selectExpr("*", "posexplode(entries) as (place, entry)")
+    return entries.selectExpr("file_id", "kind", "first_pos + place as pos", "entry.*")
 
 
 def typed_comments(entries: DataFrame) -> DataFrame:
@@ -104,9 +91,9 @@ def _export(records: DataFrame, path: str) -> Saved:
     return exported
 
 
-def export_comments(comments: DataFrame, path: str) -> Saved:
-    """Replace the export at ``path`` by the seven exchange fields, nulls written and nothing escaped."""
-    records = comments.select(
+def comment_records(comments: DataFrame, *carry: str) -> DataFrame:
+    """The seven exchange fields of each comment, followed by its ``carry`` columns."""
+    return comments.select(
         F.col("video_id").alias("videoId"),
         "comment",
         "author",
@@ -114,8 +101,13 @@ def export_comments(comments: DataFrame, path: str) -> Saved:
         format_instant("published_at").alias("publishedAt"),
         F.col("like_count").alias("likeCount"),
         F.col("reply_count").alias("replyCount"),
+        *carry,
     )
-    return _export(records, path)
+
+
+def export_comments(comments: DataFrame, path: str) -> Saved:
+    """Replace the export at ``path`` by the exchange fields, nulls written and nothing escaped."""
+    return _export(comment_records(comments), path)
 
 
 def export_results(results: DataFrame, path: str) -> Saved:
