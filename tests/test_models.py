@@ -70,10 +70,17 @@ def test_sizes_are_checked_before_tables_are_held_in_memory(data, monkeypatch):
 @pytest.mark.parametrize("batch_size", [1, 100])
 def test_logits_do_not_depend_on_the_batch_size(data, batch_size):
     texts, native = data.table("stored_comments").select("record_no", "comment"), data.labeller(["sentiment"])
-    batched = replace(native, models={"sentiment": in_batches(native.models["sentiment"], batch_size)})
+    batched = replace(native, models={"sentiment": in_batches([native.models["sentiment"]], batch_size)})
     assert rows_of(batched.logits(texts)) == rows_of(native.logits(texts))
 
 
+def test_a_model_that_cannot_run_in_batches_is_refused(make):
+    models = make.labeller().models
+    for unfit in ([replace(models["emotion"], inline=None)], [models["emotion"], models["theme"]]):
+        with pytest.raises(ValueError, match="can run in batches"):
+            in_batches(unfit)
+
+
 def test_a_short_last_batch_loses_no_rows():
     texts = ["x" * length for length in range(17, 0, -1)]
     logits = predict_in_batches(lambda batch: [[len(text), len(batch)] for text in batch], texts, 2, 8)

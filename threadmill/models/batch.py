@@ -1,7 +1,7 @@
 """Models written in Python that map a batch of texts to logits."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import TOKEN_PATTERN
 from threadmill.limits import require_positive
-from threadmill.models.labeller import TextModel
 from threadmill.models.weights import HUNDREDTHS, WeightModel
+from threadmill.operators.scaling import with_costly_column
 
 # This module's functions travel with their tasks, so workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,19 +100,23 @@ def entailment_model(
     return BatchModel(candidates, load_themes, batch_size)
 
 
-def in_batches(model: WeightModel, batch_size: int = BATCH_SIZE) -> TextModel:
-    """A weight model run as a NumPy batch model, with the same logits; a pattern for other models.
+def in_batches(models: Sequence[WeightModel], batch_size: int = BATCH_SIZE) -> BatchModel:
+    """Weight models run as one NumPy batch model with all their logits in a row; a pattern for other models.
 
-    A model too large to send to the workers, or whose classes differ in budget, is returned as it is.
+    Models that are too large to send to the workers, or that differ in their budgets, are refused.
     """
-    if model.inline is None or len(set(model.budgets)) > 1:
-        return model
-    vectors, biases, budget = dict(model.inline), model.classes.biases, max(model.budgets, default=None)
+    budgets = {budget for model in models if model.labels for budget in model.budgets or [None]}
+    if len(budgets) > 1 or any(model.inline is None for model in models):
+        raise ValueError("only weight models that fit into a task and share one budget can run in batches")
+    tables, budget = [(model.classes.biases, dict(model.inline)) for model in models], min(budgets, default=0)
 
     def load() -> Predict:
         find_tokens = regex.compile(TOKEN_PATTERN).findall
-        row_of = {token: row for row, token in enumerate(vectors, start=1)}
-        matrix = np.array([biases, *vectors.values()], dtype=np.int64)
+        known = sorted({token for _, vectors in tables for token in vectors})
+        row_of = {token: row for row, token in enumerate(known, start=1)}
+        matrix = np.hstack(
+            [[biases, *(rows.get(token, [0] * len(biases)) for token in known)] for biases, rows in tables]
+        )
 
         def predict(texts: list[str]) -> np.ndarray:
             starts, rows = [], []
@@ -123,4 +127,16 @@ def in_batches(model: WeightModel, batch_size: int = BATCH_SIZE) -> TextModel:
 
         return predict
 
-    return BatchModel(model.labels, load, batch_size)
+    return BatchModel([label for model in models for label in model.labels], load, batch_size)
+
+
+def add_batched_logits(
+    texts: DataFrame, models: Mapping[str, WeightModel], batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Add ``<key>_logits`` for each model. Every text goes to Python, and is tokenized, once for all."""
+    columns, first = {}, 1
+    for name, model in models.items():
+        columns[f"{name}_logits"] = F.slice("_logits", first, len(model.labels))
+        first += len(model.labels)
+    scored = in_batches(list(models.values()), batch_size).add_logits(texts, "_logits")
+    return with_costly_column(scored, "_logits", F.col("_logits")).withColumns(columns).drop("_logits")

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from threadmill.functions.emoji import EmojiNames
 from threadmill.functions.logits import best_label
 from threadmill.functions.text import tokens
-from threadmill.models.weights import WeightModel, add_joint_logits, load_weight_models
+from threadmill.models.weights import WeightModel, add_joined_logits, add_joint_logits, load_weight_models
 from threadmill.operators.scaling import with_costly_column
 from threadmill.schemas import LABEL_TASKS
 from threadmill.session import together
 
+# About what a core labels in a few seconds: with weight tables, and with models that run in Python.
+FAST_PORTION_ROWS = 25_000
+SLOW_PORTION_ROWS = 64
+
 
 class TextModel(Protocol):
     """What labelling needs from a model. A theme model's logits are log-odds of entailment."""
@@ -37,12 +41,11 @@ def with_tokens(texts: DataFrame) -> DataFrame:
 def add_logits(texts: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Add each model's logits to tokenized texts, in a column ``<key>_logits``."""
     columns = {f"{name}_logits": model for name, model in models.items()}
-    inline = {
-        column: model
-        for column, model in columns.items()
-        if isinstance(model, WeightModel) and model.inline is not None
-    }
-    scored = add_joint_logits(texts, inline) if len(inline) > 1 else texts
+    tables = {column: model for column, model in columns.items() if isinstance(model, WeightModel)}
+    inline = {column: model for column, model in tables.items() if model.inline is not None}
+    joined = {column: model for column, model in tables.items() if model.inline is None}
+    scored = add_joined_logits(texts, joined) if joined else texts
+    scored = add_joint_logits(scored, inline) if len(inline) > 1 else scored
     for column, model in columns.items():
         if column not in scored.columns:
             scored = model.add_logits(scored, column)
@@ -75,6 +78,12 @@ class Labeller:
         )
         return cls(names, models)
 
+    @property
+    def portion_rows_per_core(self) -> int:
+        """How many texts a core should label between two saves."""
+        fast = all(isinstance(model, WeightModel) for model in self.models.values())
+        return FAST_PORTION_ROWS if fast else SLOW_PORTION_ROWS
+
     def logits(self, comments: DataFrame) -> DataFrame:
         """The rows with a text, emoji replaced, and a column ``<task>_logits`` per task."""
         return add_logits(model_inputs(comments, self.emoji), self.models).drop("tokens")

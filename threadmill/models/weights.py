@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import regex
 from pyspark.sql import Column, DataFrame, Row
@@ -60,32 +61,27 @@ class WeightModel:
         return self._total(F.transform(tokens, constant_lookup(self.inline, "array<bigint>")))
 
     def add_scores(self, texts: DataFrame, tokens: Column, output: str) -> DataFrame:
-        """Add :meth:`scores` as the column ``output``, for a model of any size.
-
-        A large model is joined to the tokens of the distinct texts, which are identified by a digest.
-        """
+        """Add :meth:`scores` as the column ``output``, for a model of any size."""
         if self.inline is not None:
             return texts.withColumn(output, self.scores(tokens))
-        tokens = self._within_budget(tokens)
-        keyed = texts.withColumn("_text", F.unhex(F.sha2(F.to_json(tokens), 256)))
-        occurrences = keyed.select("_text", tokens.alias("_tokens")).distinct()
-        scored = self._joined_scores(occurrences.selectExpr("_text", "posexplode(_tokens) as (place, token)"))
-        return join_lookup(keyed, scored.toDF("_text", output), ["_text"], "left").drop("_text")
+        return _add_joined_scores(texts, tokens, {output: self})
 
     def add_logits(self, texts: DataFrame, output: str) -> DataFrame:
         """Add one logit per class, from the column ``tokens``. Without known tokens the biases decide."""
-        return self.add_scores(texts, F.col("tokens"), output).withColumn(output, self._logits(F.col(output)))
+        scored = self.add_scores(texts, F.col("tokens"), output)
+        return scored.withColumn(output, self.logits_of_scores(F.col(output)))
 
     def logits_of_vectors(self, vectors: Column) -> Column:
         """The logits for a text whose tokens are already replaced by their ``inline`` weights."""
-        return self._logits(self._total(vectors))
+        return self.logits_of_scores(self._total(vectors))
+
+    def logits_of_scores(self, scores: Column) -> Column:
+        """The logits for :meth:`scores`."""
+        return F.transform(F.coalesce(scores, self._biases()), lambda score: score / HUNDREDTHS)
 
     def _biases(self) -> Column:
         return constant_array(self.classes.biases, "bigint")
 
-    def _logits(self, scores: Column) -> Column:
-        return F.transform(F.coalesce(scores, self._biases()), lambda score: score / HUNDREDTHS)
-
     def _within_budget(self, per_token: Column) -> Column:
         return F.slice(per_token, 1, max(self.budgets)) if self.budgets else per_token
 
@@ -104,12 +100,32 @@ class WeightModel:
         masked = F.zip_with(vector, budgets, lambda weight, budget: weight * (place < budget).cast("int"))
         return F.when(place < min(self.budgets), vector).otherwise(masked)
 
-    def _joined_scores(self, occurrences: DataFrame) -> DataFrame:
+    def summed_scores(self, own: str) -> Column:
+        """The scores as an aggregate of the rows (``place``, ``label_pos``, ``weight``) that are ``own``."""
         scores = []
         for index, (position, bias) in enumerate(zip(self.classes.positions, self.classes.biases)):
-            in_budget = f"place < {self.budgets[index]}" if self.budgets else "true"
-            scores.append(F.expr(f"{bias} + sum(if(label_pos = {position} and {in_budget}, weight, 0))"))
-        return join_lookup(occurrences, self.table, ["token"]).groupBy("_text").agg(F.array(*scores))
+            counted = f"{own} and place < {self.budgets[index]}" if self.budgets else own
+            scores.append(F.expr(f"{bias} + sum(if({counted} and label_pos = {position}, weight, 0))"))
+        return F.array(*scores)
+
+
+def _add_joined_scores(texts: DataFrame, tokens: Column, models: Mapping[str, WeightModel]) -> DataFrame:
+    """Join the weights of all ``models`` at once to the tokens of the distinct texts, known by a digest."""
+    if all(model.budgets for model in models.values()):
+        tokens = F.slice(tokens, 1, max(max(model.budgets) for model in models.values()))
+    keyed = texts.withColumn("_text", F.unhex(F.sha2(F.to_json(tokens), 256)))
+    distinct = keyed.select("_text", tokens.alias("_tokens")).distinct()
+    occurrences = distinct.selectExpr("_text", "posexplode(_tokens) as (place, token)")
+    tables = (model.table.withColumn("model_no", F.lit(n)) for n, model in enumerate(models.values()))
+    sums = (model.summed_scores(f"model_no = {n}") for n, model in enumerate(models.values()))
+    scored = join_lookup(occurrences, reduce(DataFrame.union, tables), ["token"]).groupBy("_text").agg(*sums)
+    return join_lookup(keyed, scored.toDF("_text", *models), ["_text"], "left").drop("_text")
+
+
+def add_joined_logits(texts: DataFrame, models: Mapping[str, WeightModel]) -> DataFrame:
+    """Add the logits of models of any size under their keys, with one join for all of them."""
+    scored = _add_joined_scores(texts, F.col("tokens"), models)
+    return scored.withColumns({name: model.logits_of_scores(F.col(name)) for name, model in models.items()})
 
 
 def add_joint_logits(texts: DataFrame, models: Mapping[str, WeightModel]) -> DataFrame:

@@ -2,26 +2,35 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.text import stars
 from threadmill.limits import require_positive
+from threadmill.models.batch import BATCH_SIZE
 from threadmill.models.labeller import Labeller
-from threadmill.operators.scaling import deal_out, spread
+from threadmill.operators.scaling import deal_out, join_lookup, spread, sums_before
 from threadmill.operators.versions import records_by_id, results_by_id
-from threadmill.schemas import COMMENT_RECORD, RESULT_COLUMNS, RESULT_RECORD
+from threadmill.schemas import RESULT_COLUMNS, RESULT_RECORD
 from threadmill.session import together
 from threadmill.sources.folders import staged, staging_scope
-from threadmill.sources.json_files import export_results, file_entries, parse_files, quarantine_unreadable
+from threadmill.sources.json_files import export_results, readable_entries
 from threadmill.sources.tables import Saved, Table, save
 
 log = logging.getLogger(__name__)
 
-# The most work that a stop can lose. Lower it for slow models.
-PORTION_ROWS_PER_CORE = 2_000_000
+MIN_PORTIONS = 2
+REPORTED_SAVES = 20
+RECORDS_PER_BLOCK = 250_000
+
+_RESULT = ("result_no", "comment_id", *RESULT_COLUMNS)
+_PROGRESS = (
+    "save_no int, last_record_no bigint, labelled bigint, remaining bigint, results_saved bigint, "
+    "mean_stars double"
+)
 
 
 class Labelled(NamedTuple):
@@ -31,40 +40,45 @@ class Labelled(NamedTuple):
     labelled: int
 
 
-def _portions(records: DataFrame, count: int, portion_rows: int | None) -> list[DataFrame]:
-    """Cut ``count`` records into ascending ranges of ``record_no``, which a Parquet scan can skip to."""
+def _portions(records: DataFrame, labeller: Labeller, portion_rows: int | None) -> Iterator[DataFrame]:
+    """The records in portions by ascending ``record_no``, each with its ``place`` among them all.
+
+    They are filed by portion once, so no portion scans the source again. By default a portion is as much
+    as the models label in a few seconds, and never all of the work.
+    """
+    count = records.count()
     if portion_rows is None:
-        portion_rows = PORTION_ROWS_PER_CORE * records.sparkSession.sparkContext.defaultParallelism
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        portion_rows = min(cores * labeller.portion_rows_per_core, math.ceil(max(count, 1) / MIN_PORTIONS))
     require_positive(portion_rows=portion_rows)
-    portions = math.ceil(count / portion_rows)
-    if portions <= 1:
-        return [records] * portions
-    fractions = [part / portions for part in range(1, portions)]
-    bounds = records.agg(F.percentile_approx("record_no", fractions, 100 * portions)).first()[0]
-    number, rest, cut = F.col("record_no"), records, []
-    for bound in sorted(set(bounds)):
-        cut.append(rest.where(number <= bound))
-        rest = records.where(number > bound)
-    return [*cut, rest]
+    placed = sums_before(records, [], "record_no", {"place": F.lit(1)}, RECORDS_PER_BLOCK)
+    filed = staged(placed.withColumn("portion", F.expr(f"place div {portion_rows}")), partition_by="portion")
+    return (spread(filed.where(filed.portion == number)) for number in range(math.ceil(count / portion_rows)))
 
 
 def _earlier_results(results: DataFrame, comments: DataFrame, carry: Sequence[str]) -> DataFrame:
     origin = ("'stored' as origin", "result_no as source_no")
     blanks = {name: F.lit(None).cast(comments.schema[name].dataType) for name in carry}
-    return results.selectExpr(*origin, "result_no", "comment_id", *RESULT_COLUMNS).withColumns(blanks)
+    return results.selectExpr(*origin, *_RESULT).withColumns(blanks)
 
 
-def _behind(saved: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
-    """The records behind the last one ``saved``, with the numbers for their results, and their count."""
-    marks = saved.selectExpr("zeroifnull(max(result_no))", "max(source_no) filter (where origin = 'new')")
-    last_result, last_record = marks.first()
-    if last_record is not None:
-        texts = texts.where(F.col("record_no") > last_record)
-    count, first_record = texts.selectExpr("count(*)", "zeroifnull(min(record_no))").first()
-    result_no = (F.col("record_no") - first_record + last_result + 1).alias("result_no")
-    return texts.select("*", result_no).selectExpr("*", "'new' as origin", "record_no as source_no"), count
+def _start_from(store: Table, earlier: DataFrame) -> None:
+    """Make ``earlier`` the stored rows of a working copy, and keep behind them what earlier runs labelled."""
+    if not store.writes():
+        store.replace(earlier)
+        return
+    copied, own = (store.read().where(f"origin = '{origin}'") for origin in ("stored", "new"))
+    if copied.count() == earlier.count() and earlier.exceptAll(copied).isEmpty():
+        return
+    # The caller may have fed the labelled rows back into the store.
+    own = join_lookup(own, earlier.select(*_RESULT), _RESULT, "left_anti")
+    last_stored = earlier.selectExpr("zeroifnull(max(result_no))").first()[0]
+    first_own = own.selectExpr("zeroifnull(min(result_no))").first()[0]
+    moved = own.withColumn("result_no", F.col("result_no") - first_own + last_stored + 1)
+    store.replace(earlier.unionByName(moved))
 
 
+@staging_scope()
 def label_comments(
     comments: DataFrame,
     results: DataFrame,
@@ -73,78 +87,133 @@ def label_comments(
     carry: Sequence[str] = (),
     portion_rows: int | None = None,
     json_copy: bool = True,
+    after_save: Callable[[DataFrame], None] | None = None,
 ) -> Labelled:
     """Label every record that has a text and append the labels to a working copy of ``results``.
 
     Earlier results exempt nothing; see :func:`label_missing` for that. New rows also get the ``carry``
     columns of their record. Writes ``results`` and its copy ``results_json`` under ``output``, and nothing
-    if there is no text. Records are saved in ascending portions, and a run on the same ``output`` continues
-    behind the last one saved.
+    if there is no text. Records are saved in ascending portions, each of which ``after_save`` is shown. A run
+    on the same ``output`` takes over any change in ``results`` and continues behind the last record saved.
     """
-    earlier = _earlier_results(results, comments, carry)
+    spark, earlier = comments.sparkSession, _earlier_results(results, comments, carry)
     texts = comments.where("comment is not null").select("record_no", "comment_id", "comment", *carry)
     if texts.isEmpty():
         log.warning("There are no comments, so nothing is labelled")
         return Labelled(earlier, 0)
 
-    store = Table(comments.sparkSession, f"{output}/results", earlier.schema)
-    store.replace(earlier, 0)
-    pending, count = _behind(store.read(), texts)
-    for portion in _portions(pending, count, portion_rows):
-        store.append(labeller.label(spread(portion)).select(*earlier.columns))
+    store, count = Table(spark, f"{output}/results", earlier.schema), 0
+    if store.writes():
+        last_record = store.read().where("origin = 'new'").agg(F.max("source_no")).first()[0]
+        texts = texts if last_record is None else texts.where(F.col("record_no") > last_record)
+
+    def last_result_no() -> int:
+        _start_from(store, earlier)
+        return store.read().selectExpr("zeroifnull(max(result_no))").first()[0]
+
+    last_result, portions = together(spark, last_result_no, lambda: _portions(texts, labeller, portion_rows))
+    origin = ("'new' as origin", "record_no as source_no", f"{last_result + 1}L + place as result_no")
+    for portion in portions:
+        count += store.append(labeller.label(portion).selectExpr("*", *origin).select(*earlier.columns))
+        log.info("Saved the labels of %d comments", count)
+        if after_save is not None:
+            after_save(store.read_write(store.writes()[-1].number))
     saved = store.read()
     total = export_results(saved, f"{output}/results_json").count if json_copy else saved.count()
     log.info("Processed %d comments; %d results are saved", count, total)
     return Labelled(saved, count)
 
 
+def label_with_progress(
+    comments: DataFrame, results: DataFrame, labeller: Labeller, output: str, batches: int | None = None
+) -> DataFrame:
+    """:func:`label_comments` with a save after every ``batches`` of eight comments, and a log of the saves.
+
+    By default there are at most twenty. Each adds a row to ``progress`` under ``output`` at once, so the run
+    can be followed from outside. A restart gives the same log, even after a stop between a save and its row.
+    """
+    spark = comments.sparkSession
+    progress, store = Table(spark, f"{output}/progress", _PROGRESS), Table(spark, f"{output}/results")
+    total, earlier = together(spark, comments.where("comment is not null").count, results.count)
+    if batches is None:
+        batches = math.ceil(max(total, 1) / (REPORTED_SAVES * BATCH_SIZE))
+    portion_rows = batches * BATCH_SIZE
+
+    def report(portion: DataFrame) -> None:
+        saves = len(progress.writes())
+        before = progress.read_write(saves).first().labelled if saves else 0
+        labelled = F.count("*") + before
+        row = portion.agg(
+            F.lit(saves + 1).alias("save_no"),
+            F.max("source_no").alias("last_record_no"),
+            labelled.alias("labelled"),
+            (total - labelled).alias("remaining"),
+            (earlier + labelled).alias("results_saved"),
+            F.avg(stars(F.col("sentiment"))).alias("mean_stars"),
+        )
+        progress.append(row, saves + 1)
+
+    if store.writes():
+        reported = progress.read().agg(F.max("last_record_no")).scalar()
+        behind = reported.isNull() | (F.col("source_no") > reported)
+        unreported = store.read().where("origin = 'new'").where(behind)
+        if not unreported.isEmpty():
+            report(unreported)
+    label_comments(comments, results, labeller, output, (), portion_rows, json_copy=False, after_save=report)
+    return progress.read()
+
+
 @staging_scope()
 def label_missing(
     comments: DataFrame, results: DataFrame, labeller: Labeller, output: str, portion_rows: int | None = None
 ) -> Labelled:
     """Keep one result per ``comment_id``, labelling only the comments that have none.
 
-    The table ``results`` under ``output`` starts as the current rows of ``results`` and grows in portions.
-    What is in it is never scored again, so a run can be stopped and restarted at any point.
+    The table ``results`` under ``output`` takes over the current rows of ``results`` at the start of every
+    run and then grows in portions. What is in it is never scored again, so a run can be stopped and
+    restarted at any point.
     """
     spark = comments.sparkSession
     store = Table(spark, f"{output}/results", f"comment_id string, origin string, {RESULT_RECORD}")
     earlier = results_by_id(results, *RESULT_COLUMNS).selectExpr(
         "comment_id", "'stored' as origin", *RESULT_COLUMNS
     )
+
+    def take_over() -> None:
+        if not store.writes():
+            store.replace(earlier)
+        elif not earlier.exceptAll(store.read()).isEmpty():
+            store.replace(earlier.union(store.read().join(earlier, "comment_id", "left_anti")))
+
     _, (without_id, without_text) = together(
         spark,
-        lambda: store.replace(earlier, 0),
+        take_over,
         lambda: comments.selectExpr("count_if(comment_id is null)", "count_if(comment is null)").first(),
     )
     log.info("%d records lack a comment_id and %d lack a text", without_id, without_text)
 
-    unlabelled = records_by_id(comments, "comment").join(store.read(), "comment_id", "left_anti")
-    pending = staged(unlabelled.where("comment is not null").sortWithinPartitions("record_no"))
-    count = pending.count()
-    for portion in _portions(pending, count, portion_rows):
-        labelled = labeller.label(spread(portion))
-        store.append(labelled.selectExpr("comment_id", "'new' as origin", *RESULT_COLUMNS))
+    unlabelled, count = records_by_id(comments, "comment").join(store.read(), "comment_id", "left_anti"), 0
+    for portion in _portions(staged(unlabelled.where("comment is not null")), labeller, portion_rows):
+        labelled = labeller.label(portion)
+        count += store.append(labelled.selectExpr("comment_id", "'new' as origin", *RESULT_COLUMNS))
+        log.info("Saved the labels of %d comments", count)
     log.info("Labelled %d comments that had no result", count)
     return Labelled(store.read(), count)
 
 
+@staging_scope()
 def label_files(files: DataFrame, labeller: Labeller, output: str) -> Saved:
     """Label the entries of JSON comment files and add the entries of earlier JSON result files.
 
     Writes ``results``, ``results_json`` and ``unreadable_files`` under ``output``, never over an input.
     """
-    comment_files = parse_files(files.where("kind = 'comments'"), COMMENT_RECORD)
-    result_files = parse_files(files.where("kind = 'results'"), RESULT_RECORD)
-    # One task must parse a file, but all of them can label its entries.
-    entries = file_entries(comment_files).select("file_id", "pos", "comment")
-    new = labeller.label(deal_out(entries, "file_id", "pos"))
-    earlier = file_entries(result_files).selectExpr("file_id", "pos", "'stored' as origin", *RESULT_COLUMNS)
-    both = earlier.union(new.selectExpr("file_id", "pos", "'new' as origin", *RESULT_COLUMNS))
-    results, _ = together(
-        files.sparkSession,
-        lambda: save(both, f"{output}/results"),
-        lambda: quarantine_unreadable(comment_files, f"{output}/unreadable_files"),
-    )
+    known = files.where("kind in ('comments', 'results')")
+    entries = readable_entries(known, RESULT_RECORD, f"{output}/unreadable_files")
+    # One task parses a piece of a file, but all of them can label its entries.
+    texts = entries.where("kind = 'comments'").select("file_id", "pos", "comment")
+    new = labeller.label(deal_out(texts, "file_id", "pos")).withColumn("origin", F.lit("new"))
+    earlier = entries.where("kind = 'results'").withColumn("origin", F.lit("stored"))
+    columns = ("file_id", "pos", "origin", *RESULT_COLUMNS)
+    results = save(earlier.select(*columns).union(new.select(*columns)), f"{output}/results")
     export_results(results.rows, f"{output}/results_json")
     return results

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.models.batch import in_batches
-from threadmill.models.labeller import Labeller
+from threadmill.models.batch import add_batched_logits
+from threadmill.models.labeller import model_inputs
 from threadmill.operators import scoring
 from threadmill.operators.collection import kept_threads, pages_read
 from threadmill.plans import label
@@ -12,6 +12,7 @@ from threadmill.queries.sql_terms import (
     COLLECTION,
     FILES,
     LABELS,
+    STARS,
     STORES,
     model_labels_of,
     named_texts_of,
@@ -58,8 +59,8 @@ def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw logits of the three classifiers, run as replaceable batch models."""
     data = Dataset(spark, data_dir)
     ready_made = data.labeller(CLASSIFIER_TASKS)
-    models = {task: in_batches(model) for task, model in ready_made.models.items()}
-    return Labeller(ready_made.emoji, models).logits(_texts(data)).drop("comment")
+    named = model_inputs(_texts(data), ready_made.emoji).drop("tokens")
+    return add_batched_logits(named, ready_made.models).drop("comment")
 
 
 BATCH_INFERENCE_SQL = f"""WITH {_SCORED_STORE}
@@ -215,6 +216,24 @@ FROM records JOIN model_labels USING (comment) ANTI JOIN results USING (comment_
 WHERE comment_id IS NOT NULL"""
 
 
+def labelling_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a labelling run that saves up to twenty times: how far each save got, and its mean rating."""
+    data = Dataset(spark, data_dir)
+    comments, results = data.store("stored_comments"), data.store("stored_results")
+    return label.label_with_progress(comments, results, data.labeller(), scratch_folder(spark))
+
+
+LABELLING_PROGRESS_SQL = f"""WITH {_SCORED_STORE},
+placed AS (
+    SELECT record_no, {STARS} AS stars, count(*) OVER () AS total,
+           (row_number() OVER (ORDER BY record_no) - 1) // (8 * ((total + 159) // 160)) + 1 AS save_no
+    FROM stored_comments JOIN named USING (comment) LEFT JOIN model_labels USING (comment))
+SELECT save_no::INT AS save_no, max(record_no) AS last_record_no,
+       sum(count(*)) OVER (ORDER BY save_no)::BIGINT AS labelled, total - labelled AS remaining,
+       (SELECT count(*) FROM stored_results) + labelled AS results_saved, avg(stars) AS mean_stars
+FROM placed GROUP BY save_no, total"""
+
+
 def label_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three on JSON files: the earlier results, and labels for every entry of the comment files."""
     data = Dataset(spark, data_dir)

@@ -166,6 +166,9 @@ model_labels AS (
     SELECT comment, text, {LABEL_PER_TASK} FROM scores WHERE place = 1 GROUP BY ALL)"""
 
 
+STARS = """CASE sentiment WHEN '1 star' THEN 1 WHEN '2 stars' THEN 2 WHEN '3 stars' THEN 3
+                        WHEN '4 stars' THEN 4 WHEN '5 stars' THEN 5 END"""
+
 STORES = f"""
 records AS (
     FROM stored_comments
@@ -175,8 +178,7 @@ results AS (
     QUALIFY comment_id IS NULL OR result_no = max(result_no) OVER (PARTITION BY comment_id)),
 labelled AS (
     SELECT records.*, {LABELS}, coalesce(like_count, 0) AS likes, coalesce(reply_count, 0) AS replies,
-           CASE sentiment WHEN '1 star' THEN 1 WHEN '2 stars' THEN 2 WHEN '3 stars' THEN 3
-                          WHEN '4 stars' THEN 4 WHEN '5 stars' THEN 5 END AS stars
+           {STARS} AS stars
     FROM records JOIN results USING (comment_id))"""
 
 KNOWN_LABELS = " AND ".join(
