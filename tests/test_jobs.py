@@ -4,6 +4,7 @@ The damaged pages and files are made up for the tests.
 """
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import PLAIN_WORDS, at, chain, failed_page, hits, page, rows_of, thread, threads
 from threadmill.models.classes import load_classes
@@ -41,6 +42,7 @@ class WatchedLabeller:
 
     def __init__(self, labeller, stop_at=None):
         self.labeller, self.stop_at, self.portions = labeller, stop_at, []
+        self.portion_rows_per_core = labeller.portion_rows_per_core
 
     def label(self, comments):
         if len(self.portions) == self.stop_at:
@@ -186,6 +188,85 @@ def test_resumed_labelling_scores_only_what_has_no_result(make, labeller, tmp_pa
     assert "1 records lack a comment_id and 1 lack a text" in caplog.text
 
 
+@pytest.mark.parametrize("job", [label.label_comments, label.label_missing])
+def test_a_stop_under_default_settings_keeps_work_and_a_grown_store_is_taken_over(
+    make, labeller, tmp_path, written, job
+):
+    comments = make.comments(("a", "1"), ("b", "2"), ("c", "3 good"), ("d", "4"))
+    with pytest.raises(Stop):
+        job(comments, make.results(), WatchedLabeller(labeller, stop_at=1), str(tmp_path))
+    assert written("results", "comment") == ["1", "2"]
+
+    watched, grown = WatchedLabeller(labeller), make.results({"comment_id": "c", "sentiment": "1 star"})
+    store = job(comments, grown, watched, str(tmp_path)).store
+    exempt = job is label.label_missing
+    assert sum(watched.portions, []) == (["4"] if exempt else ["3 good", "4"])
+    assert rows_of(store.where("origin = 'stored'"), "comment_id", "sentiment") == [("c", "1 star")]
+    assert rows_of(store.where("origin = 'new'"), "comment_id") == list("abd" if exempt else "abcd")
+    assert exempt or rows_of(store, "result_no") == [1, 2, 3, 4, 5]
+
+
+def test_results_that_are_fed_back_are_not_doubled(make, labeller, tmp_path):
+    comments = make.comments(("a", "1"))
+    first = label.label_comments(comments, make.results(), labeller, str(tmp_path), json_copy=False).store
+    again = label.label_comments(comments, first, labeller, str(tmp_path), json_copy=False).store
+    assert rows_of(again, "origin", "comment") == [("stored", "1")]
+
+
+def test_the_progress_log_survives_a_stop_between_a_save_and_its_row(make, labeller, tmp_path, written):
+    comments = make.comments(*[("a", "good")] * 10, ("b", None), *[("c", "bad")] * 9)
+    inputs = comments, make.results({"comment": "earlier"})
+    with pytest.raises(Stop):
+        label.label_with_progress(*inputs, WatchedLabeller(labeller, stop_at=2), str(tmp_path))
+    assert written("progress", "save_no") == [1, 2]
+    max(tmp_path.glob("progress/*/_SUCCESS")).unlink()
+
+    watched = WatchedLabeller(labeller)
+    log = label.label_with_progress(*inputs, watched, str(tmp_path))
+    assert watched.portions == [["bad"] * 3]
+    assert rows_of(log) == [(1, 8, 8, 11, 9, 5.0), (2, 17, 16, 3, 17, 2.0), (3, 20, 19, 0, 20, 1.0)]
+
+
+def test_a_failed_rerun_leaves_the_collected_store_whole(make, tmp_path, written, monkeypatch):
+    pages = make.table("thread_pages", chain("v", threads("en en")))
+    inputs = make.lines("v"), pages, make.comments(("old", "x")), make.rule(), str(tmp_path)
+    collect.collect_comments(*inputs)
+    new_records = collect._new_records
+    monkeypatch.setattr(collect, "_new_records", lambda *given: new_records(*given).where("1 / pos > 0"))
+    with pytest.raises(PySparkException):
+        collect.collect_comments(*inputs)
+    assert written("comments", "origin") == ["new", "new", "stored"]
+
+
+def test_a_later_merge_takes_over_what_the_store_has_gained(make, tmp_path):
+    pages = make.table("thread_pages", chain("v", [thread("en fetched", "a")]))
+    records, rule = [("a", "old"), ("b", "old")], make.rule()
+    collect.merge_comments(make.lines("v"), pages, make.comments(*records), rule, str(tmp_path))
+    grown = make.comments(*records, ("b", "edited"), ("c", "added"))
+    merged = collect.merge_comments(make.lines("w"), pages, grown, rule, str(tmp_path))
+    assert rows_of(merged, "comment_id", "comment") == [("a", "en fetched"), ("b", "edited"), ("c", "added")]
+
+
+def test_only_a_complete_and_later_fetch_deletes_comments(make, tmp_path):
+    shown = [thread("en", "shown"), thread(None, "textless")]
+    rows = [*chain("v", shown, []), *chain("open", [], open_ended=True), failed_page("failed", 0)]
+    pages = make.table("thread_pages", [{**row, "fetched_at": at(10 + row["page_no"])} for row in rows])
+    stays = [("shown", "v", 0), ("textless", "v", 0), (None, "v", 0), ("x", "open", 0), ("y", "failed", 0)]
+    records = [*stays, ("twice", "v", 10), ("twice", "v", 9), ("gone", "v", 0)]
+    comments = make.table(
+        "stored_comments",
+        [
+            {"record_no": n, "comment_id": comment_id, "video_id": video, "collected_at": at(minute)}
+            for n, (comment_id, video, minute) in enumerate(records)
+        ],
+    )
+    results = make.results(*({"comment_id": name} for name in ("gone", "gone", "twice", "unstored", None)))
+    pruned = maintain.prune_deleted(pages, comments, results, str(tmp_path))
+    assert rows_of(pruned.comments, "record_no") == list(range(6))
+    assert rows_of(pruned.results, "comment_id") == [None, "twice", "unstored"]
+    assert (pruned.comments.columns, pruned[2:]) == (comments.columns, (2, 2))
+
+
 def test_the_stages_go_on_with_the_first_unfinished_one(make, labeller, tmp_path, written):
     searches = make.table("search_pages", chain("t", hits("v w v")))
     pages = make.table("thread_pages", [*chain("v", threads("en😂 de en")), *chain("unlisted", threads("en"))])
@@ -263,7 +344,7 @@ def test_unreadable_files_are_listed_and_the_rest_is_used(make, labeller, tmp_pa
         ("f2", "blank"),
         ("f3", "missing"),
     ]
-    assert "3 files are unreadable" in caplog.text
+    assert "3 files are unreadable" in caplog.text and "f2 is blank" in caplog.text
     assert rows_of(label.label_files(files, labeller, str(tmp_path)).rows, "pos", "comment") == [
         (0, "a"),
         (3, ""),

@@ -67,6 +67,16 @@ def results_by_id(results: DataFrame, *columns: str) -> DataFrame:
     return _last_by_id(results, "result_no", columns)
 
 
+def caught_up(working: DataFrame, current: DataFrame, number: str) -> DataFrame:
+    """A working copy of a store's ``current`` rows, with those rows that the store has gained since.
+
+    Both have one row per ``comment_id``. In the copy, ``number`` is that of the stored row that a row goes
+    back to, or null, so a stored row is taken over exactly if its own number is greater.
+    """
+    both = working.withColumn("_own", F.lit(True)).unionByName(current.withColumn("_own", F.lit(False)))
+    return latest(both, ["comment_id"], [number, "_own"]).drop("_own")
+
+
 def labelled_comments(
     comments: DataFrame, results: DataFrame, columns: Sequence[str], tasks: Sequence[str] = LABEL_TASKS
 ) -> DataFrame:

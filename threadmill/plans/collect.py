@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.collection import (
     CollectionRule,
+    examined_threads,
     kept_threads,
     language_report,
     listed_ids,
@@ -18,14 +19,14 @@ from threadmill.operators.collection import (
     threads_per_listing,
 )
 from threadmill.operators.pages import THREAD_FIELDS, THREADS, failed_requests
-from threadmill.operators.versions import earliest, records_by_id
+from threadmill.operators.versions import caught_up, earliest, records_by_id
 from threadmill.plans.fetch import WantedComments, fetch_until, restart_cursors
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, COMMENT_DETAILS, TABLES
 from threadmill.session import together
 from threadmill.sources.folders import staged, staging_scope
 from threadmill.sources.json_files import export_comments
 from threadmill.sources.services import PageService
-from threadmill.sources.tables import Saved, Table, save
+from threadmill.sources.tables import Saved, Table, empty_table, save
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,30 @@ def _new_records(ids: DataFrame, read: DataFrame, cap: int, last_record: int) ->
     return threads.selectExpr(*origin, record_no, *COMMENT_COLUMNS, "fetched_at as collected_at")
 
 
+def _publish(
+    ids: DataFrame, read: DataFrame, stored: DataFrame, cap: int, output: str, json_copy: bool
+) -> Collected:
+    spark = ids.sparkSession
+    store = Table(spark, f"{output}/comments", WORKING_STORE)
+
+    def write_store() -> tuple[int, int]:
+        copied, last_record = stored.selectExpr("count(*)", "zeroifnull(max(record_no))").first()
+        total = store.replace(_earlier_records(stored).union(_new_records(ids, read, cap, last_record)))
+        if json_copy:
+            export_comments(store.read(), f"{output}/comments_json")
+        return total - copied, total
+
+    (added, total), failures, *_ = together(
+        spark,
+        write_store,
+        lambda: save(failed_requests(read, THREADS), f"{output}/failed_requests"),
+        lambda: save(language_report(ids, read), f"{output}/language_report"),
+        lambda: save(run_counts(ids, read, cap), f"{output}/run_counts"),
+    )
+    log.info("Added %d comments, making %d; %d videos failed", added, total, failures.count)
+    return Collected(store.read(), added)
+
+
 @staging_scope()
 def collect_comments(
     lines: DataFrame,
@@ -73,33 +98,38 @@ def collect_comments(
 
     Nothing is deduplicated: an id listed twice is collected twice, and so is a comment already stored.
     Writes ``comments``, its copy ``comments_json``, ``failed_requests``, ``language_report`` and
-    ``run_counts`` under ``output``. With no listed id it writes nothing.
+    ``run_counts`` under ``output``. The stored and the new comments are published in one step. With no listed
+    id it writes nothing.
     """
-    spark = lines.sparkSession
     listed = listed_ids(lines)
     if listed.isEmpty():
         log.warning("No video ids are listed, so nothing is collected")
         return Collected(_earlier_records(stored), 0)
 
-    store = Table(spark, f"{output}/comments", WORKING_STORE)
-    read, ids, last_record, copied = together(
-        spark,
-        lambda: pages_read(pages, rule, THREAD_FIELDS, listed),
+    ids, read = together(
+        lines.sparkSession,
         lambda: staged(number_ids(listed)),
-        lambda: stored.selectExpr("zeroifnull(max(record_no))").first()[0],
-        lambda: store.replace(_earlier_records(stored)),
+        lambda: pages_read(pages, rule, THREAD_FIELDS, listed),
     )
-    added, failures, *_ = together(
+    return _publish(ids, read, stored, rule.cap, output, json_copy)
+
+
+@staging_scope()
+def collect_with_trace(lines: DataFrame, pages: DataFrame, rule: CollectionRule, output: str) -> Saved:
+    """Collect each listed video once into a new store, and keep a trace by which to judge the detector.
+
+    Writes the tables of :func:`collect_comments`, and ``examined``: every thread read, with its id, text and
+    language and whether it was kept.
+    """
+    spark = lines.sparkSession
+    ids = staged(number_ids(earliest(listed_ids(lines), ["video_id"], ["line_no"])))
+    read = pages_read(pages, rule, THREAD_FIELDS, ids, seen_fields=("comment_id", "comment"))
+    trace, _ = together(
         spark,
-        lambda: store.append(_new_records(ids, read, rule.cap, last_record)),
-        lambda: save(failed_requests(read, THREADS), f"{output}/failed_requests"),
-        lambda: save(language_report(ids, read), f"{output}/language_report"),
-        lambda: save(run_counts(ids, read, rule.cap), f"{output}/run_counts"),
+        lambda: save(examined_threads(read, "comment_id", "comment"), f"{output}/examined"),
+        lambda: _publish(ids, read, empty_table(spark, TABLES["stored_comments"]), rule.cap, output, False),
     )
-    if json_copy:
-        export_comments(store.read(), f"{output}/comments_json")
-    log.info("Added %d comments, making %d; %d videos failed", added, copied + added, failures.count)
-    return Collected(store.read(), added)
+    return trace
 
 
 @staging_scope()
@@ -142,10 +172,10 @@ def _merged(target: DataFrame, source: DataFrame) -> DataFrame:
     action = """case when new is null then 'kept' when old is null then 'inserted'
                      when new <=> old then 'unchanged' else 'updated' end as action"""
     return (
-        target.select("comment_id", values.alias("old"))
+        target.select("comment_id", "record_no", values.alias("old"))
         .join(source.select("comment_id", values.alias("new")), "comment_id", "full")
-        .selectExpr("comment_id", "coalesce(new, old) as row", action)
-        .select("comment_id", "row.*", "action")
+        .selectExpr("comment_id", "coalesce(new, old) as row", action, "record_no")
+        .select("comment_id", "row.*", "action", "record_no")
     )
 
 
@@ -155,26 +185,23 @@ def merge_comments(
 ) -> DataFrame:
     """Collect the listed videos and merge their comments by id; ``action`` says what happened to each row.
 
-    The table ``comments`` under ``output`` starts as the current records of ``stored``, and later runs
-    merge into what is there. Rows that have no id to merge on go to ``comments_without_id``.
+    The table ``comments`` under ``output`` starts as the current records of ``stored``. Later runs merge
+    into what is there, together with the records that ``stored`` has gained. Rows that have no id to merge
+    on go to ``comments_without_id``.
     """
     spark = lines.sparkSession
-    table = Table(spark, f"{output}/comments", f"{COMMENT}, action string")
-    target = records_by_id(stored, "video_id", *COMMENT_DETAILS).selectExpr(
-        *COMMENT_COLUMNS, "'kept' as action"
-    )
-    collected, _ = together(
-        spark,
-        lambda: kept_threads(pages_read(pages, rule, THREAD_FIELDS, listed_ids(lines))),
-        lambda: table.replace(target, 0),
-    )
+    table = Table(spark, f"{output}/comments", f"{COMMENT}, action string, record_no bigint")
+    target = records_by_id(stored, "video_id", *COMMENT_DETAILS)
+    if table.writes():
+        target = caught_up(table.read().drop("action"), target, "record_no")
+    collected = kept_threads(pages_read(pages, rule, THREAD_FIELDS, listed_ids(lines)))
     source = earliest(collected.where("comment_id is not null"), ["comment_id"], ["video_id", "pos"])
     earlier = stored.selectExpr("'stored' as origin", *COMMENT_COLUMNS)
     both = earlier.union(collected.selectExpr("'new' as origin", *COMMENT_COLUMNS))
     count, without_id = together(
         spark,
-        lambda: table.replace(_merged(table.read(), source)),
+        lambda: table.replace(_merged(target, source)),
         lambda: save(both.where("comment_id is null"), f"{output}/comments_without_id"),
     )
     log.info("The merged table holds %d comments; %d rows have no id", count, without_id.count)
-    return table.read()
+    return table.read().drop("record_no")

@@ -1,14 +1,17 @@
 """Upkeep of the two stores, and publishing the corpus made from them."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.models.classes import Classes
 from threadmill.operators.decoding import SCORING_ORDER, decode_labels
+from threadmill.operators.pages import THREADS, follow_chain, parse_pages
+from threadmill.operators.scaling import join_lookup, spread
 from threadmill.operators.scoring import row_per_task
-from threadmill.operators.versions import latest, records_by_id, results_by_id, with_lone_no
+from threadmill.operators.versions import caught_up, latest, records_by_id, results_by_id, with_lone_no
 from threadmill.schemas import COMMENT_COLUMNS, COMMENT_DETAILS, LABEL_TASKS
 from threadmill.session import together
 from threadmill.sources.folders import staged, staging_scope
@@ -16,6 +19,17 @@ from threadmill.sources.tables import Saved, Table, save
 
 log = logging.getLogger(__name__)
 
+_SHOWN = ["video_id", "comment_id"]
+
+
+class Pruned(NamedTuple):
+    """Both stores after pruning, as read back, and the number of rows that each lost."""
+
+    comments: DataFrame
+    results: DataFrame
+    removed_comments: int
+    removed_results: int
+
 
 def compact_comments(comments: DataFrame, output: str) -> DataFrame:
     """Write each comment's last record to ``comments`` under ``output``, with a trace of its history.
@@ -76,28 +90,27 @@ def merge_outputs(
 ) -> DataFrame:
     """Merge the labels decoded from each comment's latest model output into its current result.
 
-    The table ``results`` under ``output`` starts as the current rows of ``results``, and later runs merge
-    into what is there. An unusable array leaves the stored label and is listed in ``unusable_arrays``.
+    The table ``results`` under ``output`` starts as the current rows of ``results``. Later runs merge into
+    what is there, together with the rows that ``results`` has gained. An unusable array leaves the stored
+    label and is listed in ``unusable_arrays``.
     """
     spark = results.sparkSession
     table = Table(spark, f"{output}/results")
-    target = results_by_id(results, *LABEL_TASKS).selectExpr(
-        "comment_id", *LABEL_TASKS, "bigint(null) as output_id", "0 as decoded"
-    )
-    decoded, _ = together(
-        spark, lambda: staged(decode_labels(outputs, classes)), lambda: table.replace(target, 0)
-    )
+    target = results_by_id(results, *LABEL_TASKS)
+    if table.writes():
+        target = caught_up(table.read().select(*target.columns), target, "result_no")
+    decoded = staged(decode_labels(outputs, classes))
     labels = decoded.selectExpr("output_id", row_per_task(LABEL_TASKS, "{task} as label"))
     unusable = labels.where("label is null").select("output_id", "task").distinct()
     merged = (
-        table.read()
-        .alias("old")
+        target.alias("old")
         .join(latest(decoded, ["comment_id"], SCORING_ORDER).alias("new"), "comment_id", "full")
         .selectExpr(
             "comment_id",
             *(f"coalesce(new.{task}, old.{task}) as {task}" for task in LABEL_TASKS),
             "new.output_id",
             " + ".join(f"int(new.{task} is not null)" for task in LABEL_TASKS) + " as decoded",
+            "result_no",
         )
     )
     count, quarantine = together(
@@ -106,4 +119,47 @@ def merge_outputs(
         lambda: save(unusable, f"{output}/unusable_arrays"),
     )
     log.info("The merged table holds %d results; %d arrays were unusable", count, quarantine.count)
-    return table.read()
+    return table.read().drop("result_no")
+
+
+def _deleted_records(pages: DataFrame, comments: DataFrame) -> DataFrame:
+    """``record_no`` of the records that a complete and wholly later fetch of their video does not show."""
+    parsed = parse_pages(spread(pages), "struct<id: string>").withColumn("items", F.col("items.id"))
+    chains = staged(follow_chain(parsed.drop("page_token"), THREADS))
+    complete = (
+        chains.groupBy("video_id")
+        .agg(F.min("fetched_at").alias("since"), F.expr("any(reason is null and next_token is null) as ended"))
+        .where("ended")
+    )
+    records = comments.where("comment_id is not null").select("record_no", *_SHOWN, "collected_at")
+    outdated = join_lookup(records, complete, ["video_id"]).where("collected_at < since")
+    shown = chains.select("video_id", F.explode("items").alias("comment_id")).distinct()
+    return join_lookup(outdated, shown, _SHOWN, "left_anti").select("record_no")
+
+
+@staging_scope()
+def prune_deleted(pages: DataFrame, comments: DataFrame, results: DataFrame, output: str) -> Pruned:
+    """Write ``comments`` and ``results`` under ``output`` without the comments that the site has deleted.
+
+    Only a chain that was fetched to its last page, all of it after the record was collected, can show that.
+    A result goes when all records of its comment do. Rows without a ``comment_id`` always stay.
+    """
+    spark = comments.sparkSession
+    deleted = staged(_deleted_records(pages, comments))
+    gone = (
+        comments.where("comment_id is not null")
+        .join(deleted.withColumn("deleted", F.lit(True)), "record_no", "left")
+        .groupBy("comment_id")
+        .agg(F.expr("count(deleted) = count(*) as wholly"))
+        .where("wholly")
+    )
+    kept_comments, kept_results, all_comments, all_results = together(
+        spark,
+        lambda: save(comments.join(deleted, "record_no", "left_anti"), f"{output}/comments"),
+        lambda: save(join_lookup(results, gone, ["comment_id"], "left_anti"), f"{output}/results"),
+        comments.count,
+        results.count,
+    )
+    removed = all_comments - kept_comments.count, all_results - kept_results.count
+    log.info("Removed %d deleted comments and %d of their results", *removed)
+    return Pruned(kept_comments.rows, kept_results.rows, *removed)

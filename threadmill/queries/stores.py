@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import audits
 from threadmill.plans import imports, maintain
-from threadmill.queries.sql_terms import DETAILS, FILES, KNOWN_LABELS, LABELS, STORES, instant_of
+from threadmill.queries.sql_terms import DETAILS, FILES, KNOWN_LABELS, LABELS, PAGES, STORES, instant_of
 from threadmill.sources import json_files
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.folders import scratch_folder
@@ -86,6 +86,29 @@ FROM stored_comments WINDOW history AS (PARTITION BY comment_id, if(comment_id I
 QUALIFY record_no = max(record_no) OVER history"""
 
 
+def prune_deleted_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of both stores when the comments that the site no longer shows are removed."""
+    tables = map(Dataset(spark, data_dir).table, ("thread_pages", "stored_comments", "stored_results"))
+    pruned, text = maintain.prune_deleted(*tables, scratch_folder(spark)), ("comment_id", "comment")
+    comments = pruned.comments.selectExpr("'comments' as store", "record_no as source_no", *text)
+    return comments.union(pruned.results.selectExpr("'results'", "result_no", *text))
+
+
+PRUNE_DELETED_COMMENTS_SQL = f"""WITH {PAGES},
+chains AS (FROM chain WHERE source = 'thread'),
+shown AS (SELECT request_key, item ->> 'id' AS id FROM items WHERE source = 'thread' AND in_chain),
+judged AS (
+    SELECT *, comment_id IS NOT NULL
+        AND EXISTS (FROM chains WHERE request_key = video_id AND reason IS NULL AND next_token IS NULL)
+        AND NOT EXISTS (FROM chains WHERE request_key = video_id AND fetched_at <= collected_at)
+        AND NOT EXISTS (FROM shown WHERE request_key = video_id AND id = comment_id) AS deleted
+    FROM stored_comments)
+SELECT 'comments' AS store, record_no AS source_no, comment_id, comment FROM judged WHERE NOT deleted
+UNION ALL
+SELECT 'results', result_no, comment_id, comment FROM stored_results
+ANTI JOIN (SELECT comment_id FROM judged GROUP BY ALL HAVING bool_and(deleted)) USING (comment_id)"""
+
+
 def publish_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end product: each comment once, with its details and four checked labels."""
     data = Dataset(spark, data_dir)
