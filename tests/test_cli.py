@@ -42,6 +42,27 @@ def test_files_are_imported_and_labelled(run, tmp_path):
     assert rows_of(labelled("results"), "origin", "comment") == [("new", "so good")]
 
 
+def test_exports_are_imported_and_restored(run, tmp_path):
+    labelled = run("a", "label", "--results", tmp_path / "none")("results")
+    exported = tmp_path / "a" / "results_json"
+    restored = run("b", "restore", "--comment-files", exported, "--result-files", exported, "--format", "lines")
+    assert rows_of(restored("corpus"), "comment", "theme") == rows_of(labelled, "comment", "theme")
+
+
+def test_a_learned_detector_chooses_what_is_collected(run, tmp_path):
+    run("detector", "learn-languages")
+    options = ("--detector", tmp_path / "detector", "--comments", tmp_path / "none", "--cap", 2)
+    learned, ready_made = run("a", "collect", *options), run("b", "collect", *options[2:])
+    assert max(rows_of(learned("run_counts"), "added")) == 2
+    assert rows_of(learned("language_report")) != rows_of(ready_made("language_report"))
+
+
+def test_learned_models_label_a_stream(run, tmp_path):
+    backfilled = run("models", "learn")("learned_labels")
+    streamed = run("s", "stream", "labels", "--learned", tmp_path / "models")("results")
+    assert set() < set(rows_of(backfilled)) < set(rows_of(streamed, *backfilled.columns))
+
+
 def test_queries_and_streams_run_by_name(run):
     assert run("q", "query", "label_distribution")().columns == ["task", "label", "known", "n", "share"]
     assert "en" in rows_of(run("s", "stream", "languages")("languages"), "lang")

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,17 +11,16 @@ from pyspark.sql import functions as F
 from tests.builders import rows_of
 from tests.comparison import QUERIES, sql_rows
 from threadmill.functions.emoji import EmojiNames
-from threadmill.functions.text import letter_grams
 from threadmill.models.classes import Classes
-from threadmill.models.language import LanguageDetector
 from threadmill.models.training import ModelTables
 from threadmill.plans import learn, themes
-from threadmill.queries.sql_terms import LABELS, STORES, model_labels_of
+from threadmill.queries.sql_terms import COLLECTION, LABELS, STORES, model_labels_of
 from threadmill.schemas import LABEL_TASKS
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.tables import Table
 
 MOODS = Classes((0, 1), ("sadness", "joy"), (0, 0))
+INVENTED_WORDS = list(map("".join, product(ascii_lowercase, repeat=3)))
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +28,13 @@ def sample(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("task", LABEL_TASKS)
-def test_a_learned_model_beats_guessing_by_ten_points(spark, sample, task):
+@pytest.mark.parametrize(
+    "task, size, floor",
+    [(task, "sf0.01", 0.10) for task in LABEL_TASKS]
+    + [(task, "sf0.1", 0.20 if task == "intention" else 0.25) for task in LABEL_TASKS],
+)
+def test_a_learned_model_beats_guessing(spark, data_root, task, size, floor):
+    sample = str(data_root / size)
     rows = QUERIES[f"learn_{task}"](spark, sample).collect()
     usable = f"""WITH {STORES} SELECT result_no, {task}, result_no % 5 = 0 FROM results
         WHERE comment IS NOT NULL AND {task} IN (SELECT label FROM model_classes WHERE task = '{task}')"""
@@ -40,7 +46,7 @@ def test_a_learned_model_beats_guessing_by_ten_points(spark, sample, task):
     gain = sum((row.predicted == row.weak_label) - (commonest == row.weak_label) for row in held_out) / len(
         held_out
     )
-    assert gain >= 0.10
+    assert gain >= floor
     assert {row.predicted for row in rows} <= set(training)
 
 
@@ -65,6 +71,16 @@ def test_a_learned_model_reads_the_whole_text(make, tmp_path):
     assert learned.predictions.where("predicted != weak_label").isEmpty()
 
 
+def test_a_learned_model_uses_its_whole_vocabulary(make, tmp_path):
+    rng, words = random.Random(2), INVENTED_WORDS[:10_000]
+    rows = [
+        {"comment": " ".join(rng.sample(words[n % 2 :: 2], 2)), "emotion": MOODS.labels[n % 2]}
+        for n in range(20_000)
+    ]
+    learned = learn.learn_labels(make.results(*rows), MOODS, "emotion", str(tmp_path))
+    assert learned.accuracy.where("expected is null").first().accuracy > 0.95
+
+
 def test_a_half_saved_model_is_never_loaded(spark, make, tmp_path):
     with pytest.raises(FileNotFoundError):
         learn.load_models(spark, str(tmp_path), ["emotion"])
@@ -87,7 +103,8 @@ def test_without_training_rows_nothing_is_predicted(make, tmp_path):
     ] * 2
 
 
-def test_a_learned_detector_is_accurate_repeatable_and_usable(spark, make, sample, tmp_path):
+def test_a_learned_detector_is_accurate_repeatable_and_usable(spark, make, data_root, tmp_path):
+    sample = data_root / "sf0.1"
     odd = [
         {"sample_id": -1, "text": "12 👍", "lang": "en"},
         {"sample_id": -2},
@@ -102,14 +119,12 @@ def test_a_learned_detector_is_accurate_repeatable_and_usable(spark, make, sampl
         samples.where(r"sample_id % 5 = 0 and lang is not null and text rlike '\\p{L}'"), "sample_id", "lang"
     )
     accuracy = sum(predicted[number] == lang for number, lang in held_out) / len(held_out)
-    assert accuracy >= 0.85
+    assert accuracy >= 0.95
     assert rows_of(learned.accuracy.where("expected is null"), "accuracy") == [pytest.approx(accuracy)]
 
     again = learn.learn_languages(samples.repartition(5), str(tmp_path / "again"))
     assert dict(rows_of(again.predictions, "sample_id", "predicted")) == predicted
-    detector = LanguageDetector(
-        learn.load_models(spark, str(tmp_path), ["language"])["language"], letter_grams
-    )
+    detector = learn.load_detector(spark, str(tmp_path))
     assert rows_of(detector.tag(make.comments(("a", "this is what they have"))), "lang") == ["en"]
 
 
@@ -128,13 +143,71 @@ def test_backfilled_labels_agree_with_the_ready_made_models(spark, sample):
         assert gain / len(expected) >= 0.10
 
 
+def test_a_learned_detector_collects_nearly_what_the_ready_made_one_does(spark, sample):
+    examined = {row[:3]: row for row in QUERIES["collect_with_learned_detector"](spark, sample).collect()}
+    threads = sql_rows(
+        f"""WITH {COLLECTION} SELECT video_id, page_no, item_no, comment_id, comment, lang
+        FROM tagged SEMI JOIN listed USING (video_id) WHERE in_chain ORDER BY ALL""",
+        sample,
+    )
+    kept, verdicts = Counter(), Counter()
+    for *thread, lang in threads:
+        if kept[thread[0]] < 1000:
+            row = examined.pop(tuple(thread[:3]))
+            assert row == (*thread, row.predicted, row.predicted == "en")
+            assert (row.predicted == "unknown") != any(map(str.isalpha, row.comment))
+            kept[row.video_id] += row.kept
+            verdicts[lang == "en", row.kept] += lang != "unknown"
+    assert not examined
+    for english in (True, False):
+        assert verdicts[english, english] >= 0.85 * (verdicts[english, True] + verdicts[english, False])
+
+
+def test_arriving_pages_get_labels_that_agree_with_the_ready_made_models(spark, sample):
+    rows = sorted(QUERIES["stream_pages_to_labels"](spark, sample).collect())
+    expected = sql_rows(
+        f"""WITH {COLLECTION}, {model_labels_of("kept")}
+        SELECT video_id, pos, comment_id, text, {LABELS} FROM kept JOIN model_labels USING (comment) ORDER BY ALL""",
+        sample,
+    )
+    assert [row[:4] for row in rows] == [row[:4] for row in expected]
+    for place, task in enumerate(LABEL_TASKS, 4):
+        ((commonest,),) = sql_rows(f"WITH {STORES} SELECT mode({task}) FROM results", sample)
+        gain = sum((got[task] == row[place]) - (commonest == row[place]) for got, row in zip(rows, expected))
+        assert gain / len(expected) >= 0.10
+
+
+def subjects_among(make, texts, folder):
+    comments = make.comments(*((None, " ".join(words)) for words in texts))
+    return rows_of(themes.discover_themes(comments, EmojiNames({}), str(folder)), F.sort_array("keywords"), "n")
+
+
+def test_subjects_of_a_quarter_of_all_comments_are_found(make, tmp_path):
+    rng, subjects = random.Random(5), [INVENTED_WORDS[first : first + 6] for first in range(0, 24, 6)]
+    texts = [rng.sample(subjects[n % 4], 3) + rng.sample(INVENTED_WORDS[24:88], 3) for n in range(1200)]
+    assert subjects_among(make, texts, tmp_path) == [(words, 300) for words in subjects]
+
+
+def test_a_subject_of_words_rarer_than_a_thousand_others_is_found(make, tmp_path):
+    rng, subject, filler = random.Random(6), INVENTED_WORDS[:6], INVENTED_WORDS[6:1206]
+    texts = [rng.sample(filler, 6) for _ in range(12_000)]
+    texts += [rng.sample(subject, 3) + rng.sample(filler, 3) for _ in range(60)]
+    assert subjects_among(make, texts, tmp_path) == [(None, 12_000), (subject, 60)]
+
+
+def test_the_search_widens_until_it_has_all_subjects(make, tmp_path):
+    rng, subjects = random.Random(7), [INVENTED_WORDS[first : first + 8] for first in range(0, 720, 8)]
+    texts = [rng.sample(words, 4) for words in subjects for _ in range(60)]
+    assert subjects_among(make, texts, tmp_path) == [(words, 60) for words in subjects]
+
+
 def test_planted_subjects_are_found_despite_spam(make, tmp_path):
     rng = random.Random(4)
     subjects = [[first + second for second in "abcdef"] for first in "abcdefghijkl"]
     filler = [first + second + "x" for first in "mnopqrst" for second in "mnopqrst"]
     texts = [" ".join(rng.sample(subjects[n % 12], 3) + rng.sample(filler, 3)) for n in range(1200)]
     comments = make.comments(*((None, text) for text in [*texts, *["buy my spam"] * 600, "", None]))
-    found = themes.discover_themes(comments, EmojiNames({}), str(tmp_path), max_subjects=12)
+    found = themes.discover_themes(comments, EmojiNames({}), str(tmp_path))
     groups = rows_of(found, F.sort_array("keywords"), "n")
     assert groups == [(None, 601), *((words, 100) for words in subjects)]
 

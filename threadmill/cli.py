@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 
 from threadmill.models.batch import BATCH_SIZE
 from threadmill.models.labeller import Labeller
+from threadmill.models.language import LanguageDetector
 from threadmill.models.pretrained import pretrained_models
 from threadmill.operators.collection import CollectionRule, listed_ids
 from threadmill.operators.discovery import distinct_topics
 from threadmill.operators.pages import SEARCH, THREADS, Feed
-from threadmill.plans import collect, discover, fetch, imports, label, learn, stages
+from threadmill.plans import collect, discover, fetch, imports, label, learn, restore, stages
 from threadmill.queries import all_queries
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH, LABEL_TASKS, TABLES, VIDEOS_PER_TOPIC
 from threadmill.session import build_session
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.id_list import read_id_lines
-from threadmill.sources.json_files import read_json_folder
+from threadmill.sources.json_pieces import ARRAY, FORMS, read_json_folder
 from threadmill.sources.live import LiveService
 from threadmill.sources.tables import Table, save
 from threadmill.sources.topics import DEFAULT_CATEGORY, default_topics
@@ -32,6 +33,7 @@ _OPTIONS = {
     "--videos": {"type": int, "default": VIDEOS_PER_TOPIC, "help": "videos per topic"},
     "--ids": {"help": "text list of video ids, instead of video_id_lines"},
     "--language": {"default": ENGLISH, "help": "language of the comments to keep"},
+    "--detector": {"help": "folder of the learn-languages command, instead of model_weights"},
     "--cap": {"type": int, "default": COMMENTS_PER_VIDEO, "help": "comments per video"},
     "--merge": {"action": "store_true", "help": "merge by comment id instead of appending"},
     "--live": {"type": int, "metavar": "N", "help": "fetch from the site, at most N requests per feed"},
@@ -39,8 +41,9 @@ _OPTIONS = {
     "--pages": {"help": "pages saved by the fetch command, instead of thread_pages"},
     "--comments": {"help": "comment store, instead of stored_comments; a missing one is empty"},
     "--results": {"help": "results store, instead of stored_results; a missing one is empty"},
-    "--comment-files": {"required": True, "help": "JSON array of comments, or a folder of them"},
-    "--result-files": {"help": "JSON array of results, or a folder of them"},
+    "--comment-files": {"required": True, "help": "JSON file of comments, or a folder of them"},
+    "--result-files": {"help": "JSON file of results, or a folder of them"},
+    "--format": {"choices": FORMS, "default": ARRAY, "help": "one array per file, or JSON Lines as exported"},
     "--pretrained": {"help": "folder of four downloaded models, instead of model_weights"},
     "--learned": {"help": "folder of four models saved by the learn command, instead of model_weights"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "texts per call of a downloaded model"},
@@ -51,29 +54,17 @@ _OPTIONS = {
     "--every": {"help": "keep running with this interval, such as '1 minute', instead of catching up once"},
 }
 
+# Per stream: the job, the tables that arrive, and the names of its further arguments.
 _STREAMS = {
-    "labels": lambda data, **place: labelling.label_arrivals(
-        data.stream("stored_comments"), data.labeller(), **place
-    ),
-    "daily-sentiment": lambda data, **place: labelling.total_daily_sentiment(
-        data.stream("stored_comments"), data.labeller(["sentiment"]), **place
-    ),
-    "scoring-delay": lambda data, **place: labelling.match_scoring(
-        data.stream("stored_comments"), data.stream("model_outputs"), **place
-    ),
-    "videos": lambda data, **place: discovery.track_videos(data.stream("search_pages"), **place),
-    "comments": lambda data, **place: collection.upsert_threads(
-        data.stream("thread_pages"), data.detector(), **place
-    ),
-    "capped-comments": lambda data, **place: collection.collect_capped(
-        data.stream("thread_pages"), data.english_rule(), **place
-    ),
-    "languages": lambda data, **place: monitors.monitor_languages(
-        data.stream("thread_pages"), data.detector(), **place
-    ),
-    "fetch-health": lambda data, **place: monitors.monitor_fetch_health(
-        data.stream("search_pages"), data.stream("thread_pages"), **place
-    ),
+    "labels": (labelling.label_arrivals, ["stored_comments"], ["labeller"]),
+    "daily-sentiment": (labelling.total_daily_sentiment, ["stored_comments"], ["labeller"]),
+    "scoring-delay": (labelling.match_scoring, ["stored_comments", "model_outputs"], []),
+    "videos": (discovery.track_videos, ["search_pages"], []),
+    "comments": (collection.upsert_threads, ["thread_pages"], ["detector", "language"]),
+    "capped-comments": (collection.collect_capped, ["thread_pages"], ["rule"]),
+    "labelled-comments": (collection.collect_capped, ["thread_pages"], ["rule", "labeller"]),
+    "languages": (monitors.monitor_languages, ["thread_pages"], ["detector"]),
+    "fetch-health": (monitors.monitor_fetch_health, ["search_pages", "thread_pages"], []),
 }
 
 
@@ -94,8 +85,12 @@ def _lines(data: Dataset, args: Namespace) -> DataFrame:
     return data.table("video_id_lines") if args.ids is None else read_id_lines(data.spark, args.ids)
 
 
+def _detector(data: Dataset, args: Namespace) -> LanguageDetector:
+    return learn.load_detector(data.spark, args.detector) if args.detector else data.detector()
+
+
 def _rule(data: Dataset, args: Namespace) -> CollectionRule:
-    return CollectionRule(data.detector(), args.language, args.cap)
+    return CollectionRule(_detector(data, args), args.language, args.cap)
 
 
 def _labeller(data: Dataset, args: Namespace) -> Labeller:
@@ -107,9 +102,9 @@ def _labeller(data: Dataset, args: Namespace) -> Labeller:
 
 
 def _files(data: Dataset, args: Namespace) -> DataFrame:
-    files = read_json_folder(data.spark, args.comment_files, "comments")
+    files = read_json_folder(data.spark, args.comment_files, "comments", form=args.format)
     if args.result_files:
-        files = files.union(read_json_folder(data.spark, args.result_files, "results"))
+        files = files.union(read_json_folder(data.spark, args.result_files, "results", form=args.format))
     return files
 
 
@@ -154,7 +149,7 @@ def _run(data: Dataset, args: Namespace) -> None:
 
 
 def _import_files(data: Dataset, args: Namespace) -> None:
-    """Load JSON array files into typed tables."""
+    """Load JSON files into typed tables."""
     files = _files(data, args)
     imports.import_comment_files(files, args.output)
     if args.result_files:
@@ -162,10 +157,20 @@ def _import_files(data: Dataset, args: Namespace) -> None:
 
 
 def _label_files(data: Dataset, args: Namespace) -> None:
-    """Label JSON array files of comments."""
+    """Label JSON files of comments."""
     label.label_files(_files(data, args), _labeller(data, args), args.output)
 
 
+def _restore(data: Dataset, args: Namespace) -> None:
+    """Rebuild the labelled corpus from JSON files of comments and of results."""
+    restore.restore_corpus(_files(data, args), data.emoji(), args.output)
+
+
+def _learn_languages(data: Dataset, args: Namespace) -> None:
+    """Train a language detector on the hand-tagged samples and measure it."""
+    learn.learn_languages(data.texts("language_samples"), args.output)
+
+
 def _learn(data: Dataset, args: Namespace) -> None:
     """Train four light models on the stored results and label the comments that have none."""
     comments = _store(data, args.comments, "stored_comments")
@@ -175,7 +180,10 @@ def _learn(data: Dataset, args: Namespace) -> None:
 
 def _stream(data: Dataset, args: Namespace) -> None:
     """Keep a table up to date while files arrive."""
-    _STREAMS[args.name](data, output=args.output, every=args.every).query.awaitTermination()
+    job, tables, needs = _STREAMS[args.name]
+    makers = {"labeller": _labeller, "detector": _detector, "rule": _rule, "language": lambda *_: args.language}
+    given = {name: makers[name](data, args) for name in needs}
+    job(*map(data.stream, tables), **given, output=args.output, every=args.every).query.awaitTermination()
 
 
 def _query(data: Dataset, args: Namespace) -> None:
@@ -200,15 +208,19 @@ def build_parser() -> ArgumentParser:
 
     searching = ("--category", "--default-topics", "--videos")
     models = ("--pretrained", "--learned", "--batch-size")
+    keeping = ("--detector", "--language", "--cap")
+    files = ("--comment-files", "--result-files", "--format")
     command("discover", _discover, *searching, "--live")
-    command("fetch", _fetch, "--ids", "--language", "--cap", "--allowance")
-    command("collect", _collect, "--ids", "--pages", "--comments", "--language", "--cap", "--merge", "--live")
+    command("fetch", _fetch, "--ids", *keeping, "--allowance")
+    command("collect", _collect, "--ids", "--pages", "--comments", *keeping, "--merge", "--live")
     command("label", _label, "--comments", "--results", "--only-missing", "--portion-rows", *models)
-    command("run", _run, "--stage", "--json", *searching, "--language", "--cap", "--live", *models)
-    command("import-files", _import_files, "--comment-files", "--result-files")
-    command("label-files", _label_files, "--comment-files", "--result-files", *models)
+    command("run", _run, "--stage", "--json", *searching, *keeping, "--live", *models)
+    command("import-files", _import_files, *files)
+    command("label-files", _label_files, *files, *models)
+    command("restore", _restore, *files)
+    command("learn-languages", _learn_languages)
     command("learn", _learn, "--comments", "--results")
-    command("stream", _stream, "--every").add_argument("name", choices=_STREAMS)
+    command("stream", _stream, "--every", *keeping, *models).add_argument("name", choices=_STREAMS)
     command("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     return parser
 
@@ -218,4 +230,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("threadmill").setLevel(logging.INFO)
-    args.action(Dataset(build_session(args.local), args.data), args)
+    try:
+        args.action(Dataset(build_session(args.local), args.data), args)
+    except fetch.FetchUnfinished as lack:
+        raise SystemExit(f"{lack}; run the same command again when the allowance is renewed") from None

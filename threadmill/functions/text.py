@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"\p{L}+"
+ANY_LETTERS = " "
 
 # The Unicode White_Space characters and the four information separators U+001C to U+001F.
 PADDING = (
@@ -24,10 +25,11 @@ def tokens(text: Column | str) -> Column:
 def letter_grams(text: Column | str) -> Column:
     """The letters and letter triples of a text, with a space standing for each word boundary.
 
-    They identify a language even from words never seen before (Cavnar and Trenkle, 1994).
+    They identify a language even from words never seen before (Cavnar and Trenkle, 1994). A text with any
+    letter also has :data:`ANY_LETTERS`, by which a model can tell it from a text without.
     """
     padded = F.concat(F.lit(" "), F.array_join(tokens(text), " "), F.lit(" "))
-    letters = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}"), 0)
+    letters = F.regexp_extract_all(padded, F.lit(rf"^{ANY_LETTERS}(?=\p{{L}})|\p{{L}}"), 0)
     return F.concat(letters, F.regexp_extract_all(padded, F.lit("(?=(...))."), 1))
 
 

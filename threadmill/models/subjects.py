@@ -1,32 +1,48 @@
 """Finding subjects in unlabelled texts.
 
-Words about one subject occur together. Spark measures how alike the corpus's common words are; the
-leading principal components of that matrix, rotated until each rests on few words, are the subjects
-(Rohe and Zeng, 2023). The matrix has a fixed size whatever the corpus, and nothing is random.
+Words about one subject occur together. The leading principal components of the words' similarities, rotated
+until each rests on few words, are the subjects (Rohe and Zeng, 2023). The similarity matrix is never built:
+each step of a subspace iteration is one pass of Spark over the texts. Every word takes part, by its hash, and
+is weighted down the commoner it is.
 """
 
+import logging
+import sys
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.constants import constant_table
 from threadmill.limits import require_positive
 from threadmill.models.training import ModelTables
 from threadmill.models.weights import HUNDREDTHS
-from threadmill.schemas import TABLES
+from threadmill.operators.scaling import first_per_key, spread
+from threadmill.sources.folders import staged
+
+# This module's functions travel with their tasks, so workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+log = logging.getLogger(__name__)
 
 TASK = "subject"
-MAX_SUBJECTS = 64
 KEYWORDS = 8
 
-# A subject word occurs in some texts but not in too many, and has a fair part of its subject's top loading.
-MIN_TEXTS = 5
-MAX_TEXT_SHARE = 0.1
+# These two bound the basis that is broadcast, at four bytes for each bucket and subject.
+WORD_BUCKETS = 1 << 18
+MAX_SUBJECTS = 256
+
+# Added to every word's mass, so that a few chance meetings of rare words do not look like a subject.
+MASS_OFFSET = 1.0
+# A word on its own has strength 1. A subject word has a fair part of its subject's top loading.
+MIN_STRENGTH = 1.3
 MIN_RELATIVE_LOADING = 0.3
 
+_FIRST_WIDTH, _SPARE_AXES, _PASSES = 80, 16, 9
+_TEXTS_AT_ONCE, _ROWS_PER_BLOCK = 2048, 2048
+
 
 def _varimax(axes: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
     """Rotate orthonormal axes until each has few large loadings, and point these upwards (Kaiser, 1958)."""
@@ -41,57 +57,119 @@ def _varimax(axes: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.
     return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
 
 
-def _similarities(word_sets: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The cosine of every two words over all texts, a long text weighing no more than a short one."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(word_sets))
-    # Every partition yields one partial matrix, so there should be no more of them than cores.
-    vectors = vectors.select("unit").coalesce(word_sets.sparkSession.sparkContext.defaultParallelism)
-    products = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
-    lengths = np.sqrt(products.diagonal())
-    return products / np.outer(lengths, lengths)
-
-
-def _loadings(word_sets: DataFrame, vocabulary: list[str], texts: int, max_subjects: int) -> np.ndarray:
-    """One row of word loadings per subject, the strongest subject first."""
-    if not vocabulary:
-        return np.empty((0, 0))
-    similarities = _similarities(word_sets, vocabulary)
-    strengths, axes = np.linalg.eigh(similarities)
-    # Unrelated words reach this strength by chance (Marchenko and Pastur, 1967).
-    chance = (1 + np.sqrt(len(vocabulary) / texts)) ** 2
-    subjects = _varimax(axes[:, strengths > chance][:, -max_subjects:]).T
-    return subjects[np.argsort(-((subjects @ similarities) * subjects).sum(axis=1), kind="stable")]
-
-
-def find_subjects(
-    word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS, vocabulary_size: int = 1000
-) -> ModelTables:
-    """A weight model of the subjects in the arrays of distinct ``words``. Labels are the keywords."""
-    require_positive(max_subjects=max_subjects, vocabulary_size=vocabulary_size)
-    texts = word_sets.count()
-    common = (
-        word_sets.selectExpr("explode(words) as word")
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n").between(MIN_TEXTS, MAX_TEXT_SHARE * texts))
-        .orderBy(F.desc("n"), "word")
-        .take(vocabulary_size)
+def _add_products(total: np.ndarray, rows: np.ndarray, bounds: np.ndarray, basis: np.ndarray) -> None:
+    """Add to each of a text's ``rows`` of ``total`` the mean of its rows of ``basis``."""
+    sizes = np.diff(bounds)
+    means = np.add.reduceat(basis[rows], bounds[:-1]) / sizes[:, None].astype(basis.dtype)
+    order = np.argsort(rows)
+    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    total[rows[order[firsts]]] += np.add.reduceat(np.repeat(means, sizes, axis=0)[order], firsts)
+
+
+def _multiply(texts: DataFrame, buckets: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The matrix of how much the ``buckets`` occur together in ``texts``, times ``basis``."""
+    shared, width = texts.sparkSession.sparkContext.broadcast((buckets, basis)), basis.shape[1]
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, axes = shared.value
+        total = np.zeros_like(axes)
+        for batch in batches:
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                lists = batch[0][first : first + _TEXTS_AT_ONCE]
+                bounds = lists.offsets.to_numpy()
+                _add_products(total, np.searchsorted(known, lists.flatten()), bounds - bounds[0], axes)
+        for first in range(0, len(total), _ROWS_PER_BLOCK):
+            yield pa.record_batch({"first": [first], "sums": [total[first:][:_ROWS_PER_BLOCK].tobytes()]})
+
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for part in parts:
+            total += sum(np.frombuffer(sums.as_py(), np.float32).astype(np.float64) for sums in part["sums"])
+        yield pa.record_batch({"first": part["first"][:1], "sums": [total.astype(np.float32).tobytes()]})
+
+    schema = "first long, sums binary"
+    blocks = texts.mapInArrow(products, schema).groupBy("first").applyInArrow(add_up, schema).collect()
+    shared.destroy()
+    return np.frombuffer(b"".join(sums for _, sums in sorted(blocks)), np.float32).reshape(-1, width)
+
+
+def _strong_axes(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, chance: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues above ``chance`` with their vectors. The basis is widened until it holds them all."""
+    random, image, width = np.random.default_rng(0), np.zeros((size, 0), np.float32), _FIRST_WIDTH
+    while True:
+        width = min(width, size, limit + _SPARE_AXES)
+        image = np.hstack([image, random.standard_normal((size, width - image.shape[1]), np.float32)])
+        for step in range(_PASSES if width < size else 1):
+            basis = np.linalg.qr(image)[0]
+            product = multiply(basis)
+            # Every other step damps the middle of the noise instead of its lower end.
+            image = product - np.float32(step % 2 * chance / 2) * basis
+        strengths, turns = np.linalg.eigh(basis.T @ product)
+        strong = np.flatnonzero(strengths > chance)
+        if len(strong) + _SPARE_AXES <= width or width == min(size, limit + _SPARE_AXES):
+            break
+        width *= 2
+    if len(strong) > limit:
+        log.warning("There are more than %d subjects; raise max_subjects to see the weaker ones", limit)
+    return strengths[strong[-limit:]], basis @ turns[:, strong[-limit:]]
+
+
+def _chance_strength(own_strengths: np.ndarray, texts: int) -> float:
+    """A little more than the strength that unrelated words reach (Silverstein and Choi, 1995)."""
+    trials = own_strengths.max() * (1 + np.geomspace(1e-3, 1e2, 60))
+    edge = min(trial * (1 + (own_strengths / (trial - own_strengths)).sum() / texts) for trial in trials)
+    return max(MIN_STRENGTH, 1.05 * edge)
+
+
+def _loadings(texts: DataFrame, max_subjects: int) -> pa.Table:
+    """For each subject, strongest first, its buckets with their relative ``loading`` and their ``weight``."""
+    cells = texts.selectExpr("explode(buckets) as bucket", "1 / size(buckets) as mass")
+    table = cells.groupBy("bucket").agg(F.sum("mass"), F.sum(F.sqrt("mass"))).toArrow().sort_by("bucket")
+    (buckets, mass, total), count = (column.to_numpy() for column in table.columns), texts.count()
+    scale = (1 / np.sqrt(mass + MASS_OFFSET)).astype(np.float32)[:, None]
+
+    subjects = np.zeros((0, 0))
+    if count:
+        chance = _chance_strength(mass / (mass + MASS_OFFSET), count)
+        strengths, axes = _strong_axes(
+            lambda basis: scale * _multiply(texts, buckets, scale * basis), len(buckets), chance, max_subjects
+        )
+        subjects = _varimax(axes)
+        # Words that are merely common also form an axis. Without the average text, it has no strength left.
+        net = strengths @ np.square(axes.T @ subjects) - np.square(total @ (scale * subjects)) / count
+        subjects = subjects[:, np.argsort(-net, kind="stable")[: np.count_nonzero(net > MIN_STRENGTH)]]
+    relative = subjects / subjects.max(axis=0, initial=0)
+    rows, numbers = members = np.nonzero(relative >= MIN_RELATIVE_LOADING)
+    weights = np.rint(HUNDREDTHS * np.sqrt(count) * (scale * subjects)[members]).astype(np.int64)
+    loadings = relative[members].astype(np.float64).round(3)
+    return pa.table({"bucket": buckets[rows], "label_pos": numbers, "loading": loadings, "weight": weights})
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
+
+
+def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> ModelTables:
+    """A weight model of the subjects in the arrays of distinct ``words``. Labels are the keywords.
+
+    It has every subject that is stronger than chance, or the ``max_subjects`` strongest with a warning.
+    """
+    require_positive(max_subjects=max_subjects)
+    filled = spread(word_sets.where("size(words) > 0"))
+    loadings = _loadings(staged(filled.select(F.transform("words", _bucket).alias("buckets"))), max_subjects)
+
+    # Where words share a bucket, its loading is that of the commonest.
+    words = filled.selectExpr("explode(words) as token").groupBy("token").count()
+    named = words.groupBy(_bucket(F.col("token")).alias("bucket")).agg(
+        F.expr("max_by(token, struct(count, token)) as token")
     )
-    vocabulary = [row.word for row in common]
-    classes, weights = [], []
-    for position, loadings in enumerate(_loadings(word_sets, vocabulary, texts, max_subjects)):
-        ranked = np.argsort(-loadings, kind="stable")
-        members = [index for index in ranked if loadings[index] >= MIN_RELATIVE_LOADING * loadings.max()]
-        label = " ".join(vocabulary[index] for index in members[:KEYWORDS])
-        subject = {"task": TASK, "label_pos": position}
-        classes.append({**subject, "label": label, "bias": 0})
-        for index in members:
-            # Loadings apply to standardised counts, in which a rarer word weighs more.
-            weight = round(HUNDREDTHS * loadings[index] * np.sqrt(texts / common[index].n))
-            weights.append({**subject, "token": vocabulary[index], "weight": weight, "other_weight": 0})
-    spark = word_sets.sparkSession
+    members = named.join(word_sets.sparkSession.createDataFrame(loadings), "bucket")
+    members = staged(members.selectExpr(f"'{TASK}' as task", "int(label_pos)", "token", "weight", "loading"))
+    keywords = first_per_key(members, ["label_pos"], [F.desc("loading"), "token"], KEYWORDS, "place")
+    label = F.expr("array_join(sort_array(collect_list(struct(place, token))).token, ' ') as label")
     return ModelTables(
-        constant_table(spark, classes, TABLES["model_classes"]),
-        constant_table(spark, weights, TABLES["model_weights"]),
+        keywords.groupBy("task", "label_pos").agg(label, F.expr("0L as bias")),
+        members.selectExpr("* except (loading)", "0L as other_weight"),
     )

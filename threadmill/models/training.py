@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmill.functions.constants import constant_array, constant_table
-from threadmill.limits import require_positive, small_rows
+from threadmill.limits import small_rows
 from threadmill.models.classes import MAX_CLASSES
 from threadmill.models.weights import HUNDREDTHS
 from threadmill.schemas import TABLES
 from threadmill.sources.folders import staged
 from threadmill.sources.tables import empty_table
 
-VOCABULARY_SIZE = 2000
-
 
 class ModelTables(NamedTuple):
     """Models in the layout of ``model_classes`` and ``model_weights``."""
@@ -31,12 +29,12 @@ class ModelTables(NamedTuple):
     weights: DataFrame
 
 
-def _task_weights(counts: DataFrame, task: str, classes: list[Row], vocabulary_size: int) -> DataFrame:
-    """The weights of the task's most telling tokens.
+def _task_weights(counts: DataFrame, task: str, classes: list[Row]) -> DataFrame:
+    """The weights of all the task's tokens.
 
     A weight is the log of a token's count in a class over the count that chance would give, smoothed
-    towards chance. The G statistic of those counts ranks the tokens. It also shrinks their weights, to
-    nothing for a token that varies no more than noise would, which matters when labels are often wrong.
+    towards chance. The G statistic of those counts shrinks the weights, to nothing for a token that varies
+    no more than noise would, which matters when labels are often wrong.
     """
     size = len(classes)
     mass = sum(row.occurrences + 1 for row in classes)
@@ -53,21 +51,17 @@ def _task_weights(counts: DataFrame, task: str, classes: list[Row], vocabulary_s
         .withColumn("cells", F.expr(cells))
         .withColumn("g", F.expr(g))
         .where(f"g > {size - 1}")
-        .orderBy(F.desc("g"), "token")
-        .limit(vocabulary_size)
         .selectExpr("task", "token", f"posexplode({weights}) as (label_pos, weight)")
         .where("weight != 0")
         .selectExpr("task", "label_pos", "token", "weight", "0L as other_weight")
     )
 
 
-def train(examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> ModelTables:
+def train(examples: DataFrame) -> ModelTables:
     """Train one model per ``task`` on rows of ``label`` and ``tokens``.
 
-    Every token of every example is counted, once per example. A model keeps the ``vocabulary_size``
-    tokens that say most about its labels.
+    Every token of every example is counted, once per example, and the vocabulary has no limit.
     """
-    require_positive(vocabulary_size=vocabulary_size)
     spark = examples.sparkSession
     # The null token occurs once in each example, so it counts the examples.
     occurrences = examples.selectExpr(
@@ -93,9 +87,7 @@ def train(examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> ModelT
         for position, row in enumerate(classes)
     ]
     class_table = constant_table(spark, class_rows, TABLES["model_classes"])
-    weight_tables = (
-        _task_weights(counts, task, classes, vocabulary_size) for task, classes in by_task.items()
-    )
+    weight_tables = (_task_weights(counts, task, classes) for task, classes in by_task.items())
     return ModelTables(
         class_table, reduce(DataFrame.union, weight_tables, empty_table(spark, TABLES["model_weights"]))
     )

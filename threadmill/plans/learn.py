@@ -1,7 +1,7 @@
 """Training light models, saving them and measuring the saved copies.
 
 Every job writes ``model_classes`` and ``model_weights`` under its output folder. :func:`load_models`
-reads them back for use in a labeller or a language detector.
+reads them back for a labeller, and :func:`load_detector` for a collection rule.
 """
 
 import logging
@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import letter_grams
+from threadmill.functions.text import ANY_LETTERS, letter_grams
 from threadmill.models.classes import Classes
 from threadmill.models.labeller import Labeller, add_labels, with_tokens
+from threadmill.models.language import LanguageDetector
 from threadmill.models.training import ModelTables, train
 from threadmill.models.weights import WeightModel, load_weight_models
 from threadmill.operators.scaling import spread
@@ -55,6 +56,11 @@ def load_models(spark: SparkSession, folder: str, tasks: Sequence[str]) -> dict[
     return {task: model.without_budget() for task, model in models.items()}
 
 
+def load_detector(spark: SparkSession, folder: str) -> LanguageDetector:
+    """The last language detector that was learned into ``folder``."""
+    return LanguageDetector(load_models(spark, folder, ["language"])["language"], letter_grams)
+
+
 def save_and_reload(tables: ModelTables, tasks: Sequence[str], output: str) -> dict[str, WeightModel]:
     """Save freshly trained models under ``output`` and load them from there."""
     spark = tables.classes.sparkSession
@@ -104,20 +110,41 @@ def learn_labels(results: DataFrame, classes: Classes, task: str, output: str) -
 
 
 @staging_scope()
+def train_label_models(
+    results: DataFrame, classes: Mapping[str, Classes], output: str
+) -> dict[str, WeightModel]:
+    """Learn all four tasks from all current results that have a text and a label of their ``classes``."""
+    known = {task: F.when(classes[task].contain(task), F.col(task)) for task in LABEL_TASKS}
+    weak = current_results(results, "comment", *LABEL_TASKS).where("comment is not null").withColumns(known)
+    examples = with_tokens(weak).selectExpr(row_per_task(LABEL_TASKS, "{task} as label"), "tokens")
+    return save_and_reload(train(examples.where("label is not null")), LABEL_TASKS, output)
+
+
+@staging_scope()
+def train_detector(samples: DataFrame, output: str) -> LanguageDetector:
+    """Learn languages by their letter sequences from all ``samples`` that have a text and a tag.
+
+    Unless there were none, the detector gives every text with a letter one of their languages.
+    """
+    tagged = samples.where("text is not null and lang is not null")
+    examples = tagged.select(F.lit("language"), "lang", letter_grams("text"))
+    classes, weights = train(examples.toDF("task", "label", "tokens"))
+    # With this known but weightless token, the biases decide for a text in an unseen script.
+    neutral = classes.select("task", "label_pos", F.lit(ANY_LETTERS), F.lit(0), F.lit(0))
+    weights = weights.where(F.col("token") != ANY_LETTERS).union(neutral)
+    models = save_and_reload(ModelTables(classes, weights), ["language"], output)
+    return LanguageDetector(models["language"], letter_grams)
+
+
 def learn_languages(samples: DataFrame, output: str) -> Learned:
-    """Learn languages from hand-tagged samples by their letter sequences, and predict every sample.
+    """:func:`train_detector` without a held-out part of the samples, and its prediction for every sample.
 
-    Writes ``predictions`` and the held-out ``accuracy``. To collect with the model, give it to a
-    :class:`~threadmill.models.language.LanguageDetector` together with ``letter_grams``.
+    Writes ``predictions`` and the held-out ``accuracy``.
     """
-    texts = samples.where("text is not null").select(
-        "sample_id", _held_out("sample_id"), "lang", letter_grams("text").alias("tokens")
-    )
-    named = "'language' as task"
-    examples = texts.where("not held_out and lang is not null").selectExpr(named, "lang as label", "tokens")
-    model = save_and_reload(train(examples), ["language"], output)["language"]
-    predicted = f"coalesce(if(size(tokens) > 0, best, null), '{UNKNOWN_LANGUAGE}') as predicted"
-    judged = add_labels(texts, {"best": model}).selectExpr("sample_id", "held_out", "lang", predicted)
+    texts = samples.where("text is not null").select("sample_id", _held_out("sample_id"), "lang", "text")
+    detector, named = train_detector(texts.where("not held_out"), output), "'language' as task"
+    tagged = detector.tag(texts.withColumnRenamed("lang", "given"), "text")
+    judged = tagged.selectExpr("sample_id", "held_out", "given as lang", "lang as predicted")
     predictions = save(judged, f"{output}/predictions").rows
     measurable = predictions.where(f"held_out and predicted != '{UNKNOWN_LANGUAGE}'")
     comparisons = measurable.selectExpr(named, "lang as expected", "predicted")
@@ -143,12 +170,9 @@ def backfill_labels(
     The new labels go to ``learned_labels``, apart from the results. The models of ``checker`` play no part
     in them; ``agreement`` says how often they would have given the same label.
     """
-    known = {task: F.when(classes[task].contain(task), F.col(task)) for task in LABEL_TASKS}
-    weak = current_results(results, "comment", *LABEL_TASKS).where("comment is not null").withColumns(known)
-    examples = with_tokens(weak).selectExpr(row_per_task(LABEL_TASKS, "{task} as label"), "tokens")
     learned, pending = together(
         comments.sparkSession,
-        lambda: save_and_reload(train(examples.where("label is not null")), LABEL_TASKS, output),
+        lambda: train_label_models(results, classes, output),
         lambda: staged(_unlabelled(comments, results)),
     )
     checks = {f"checked_{task}": checker.models[task] for task in LABEL_TASKS}

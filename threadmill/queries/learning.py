@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.plans import learn, themes
+from threadmill.models.labeller import Labeller
+from threadmill.operators.collection import CollectionRule
+from threadmill.plans import collect, learn, themes
+from threadmill.session import together
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.folders import scratch_folder
+from threadmill.streaming.collection import collect_capped
 
 
 def learn_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +17,14 @@ def learn_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.learn_languages(samples, scratch_folder(spark)).predictions.drop("lang")
 
 
+def collect_with_learned_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threads examined on the way to each listed video's 1000th English one, by a learned detector."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark)
+    rule = CollectionRule(learn.train_detector(data.texts("language_samples"), f"{output}/detector"))
+    trace = collect.collect_with_trace(data.table("video_id_lines"), data.texts("thread_pages"), rule, output)
+    return trace.rows.drop("kept_before").withColumnRenamed("lang", "predicted")
+
+
 def _learned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     results, classes = data.table("stored_results"), data.classes()[task]
@@ -48,6 +60,19 @@ def learned_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.backfill_labels(comments, results, classes, checker, scratch_folder(spark)).predictions
 
 
+def stream_pages_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's first 1000 English comments as its pages arrive, labelled by four learned models."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark)
+    rule, emoji, models = together(
+        spark,
+        data.english_rule,
+        data.emoji,
+        lambda: learn.train_label_models(data.table("stored_results"), data.classes(), f"{output}/models"),
+    )
+    job = collect_capped(data.stream("thread_pages"), rule, output, labeller=Labeller(emoji, models))
+    return job.result().drop("page_no", "item_no")
+
+
 def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of comments found without labels, each with its size, keywords and a typical comment."""
     data = Dataset(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
 from threadmill.operators.collection import CollectionRule, kept_threads, sifted_pages, tagged_pages
 from threadmill.operators.pages import FETCH_ORDER, THREAD_FIELDS, THREADS, follow_chain
@@ -18,12 +19,12 @@ _VERSION_ORDER = (*FETCH_ORDER, "item_no")
 _COMMENTS = f"{COMMENT}, fetched_at timestamp, fetch_id bigint, item_no int"
 
 _PAGE_KEY = ["video_id", "page_no"]
-_WANTED = "kept array<struct<item_no: int, comment_id: string, comment: string>>"
+_THREAD = "item_no int, comment_id string, comment string"
 _ANSWERS = (
     "video_id string, page_no int, fetched_at timestamp, fetch_id bigint, next_token string, "
-    f"batch_no bigint, wanted int, {_WANTED}"
+    f"batch_no bigint, wanted int, kept array<struct<{_THREAD}>>"
 )
-_SHOWN = f"video_id string, page_no int, batch_no bigint, fetch_id bigint, kept_before bigint, {_WANTED}"
+_SHOWN = "video_id string, page_no int, batch_no bigint, fetch_id bigint, kept_before bigint"
 
 
 def _newest_threads(rows: DataFrame, language: str) -> DataFrame:
@@ -103,22 +104,38 @@ def _with_texts(moved: DataFrame, answers: KeyedTable, cap: int, batch_no: int)
     )
 
 
+def _with_labels(pages: DataFrame, labeller: Labeller) -> DataFrame:
+    """The pages with the emoji of their ``kept`` threads named, and their labels added."""
+    page = pages.drop("kept").columns
+    labelled = labeller.label(spread(pages).select(*page, F.inline("kept")))
+    threads = F.sort_array(F.collect_list(F.struct(*labelled.columns[len(page) :]))).alias("kept")
+    withdrawn = pages.where("kept is null").select(*page)
+    return labelled.groupBy(*page).agg(threads).unionByName(withdrawn, allowMissingColumns=True)
+
+
 def collect_capped(
-    pages: DataFrame, rule: CollectionRule, output: str, every: str | None = None
+    pages: DataFrame,
+    rule: CollectionRule,
+    output: str,
+    every: str | None = None,
+    labeller: Labeller | None = None,
 ) -> StreamJob:
     """Keep ``kept``, each video's first comments by ``rule``, over everything that has arrived.
 
     A late or refetched page can cut or extend a chain, so every page's latest answer stays in ``pages``.
     A batch works out the chains of the videos it touches from counts alone, and then rewrites, in one step,
-    only the pages whose place has changed.
+    only the pages whose place has changed. With a ``labeller``, their comments are labelled on the way.
     """
     spark = pages.sparkSession
     answers = KeyedTable(spark, f"{output}/pages", _ANSWERS, _PAGE_KEY, FETCH_ORDER)
-    shown = KeyedTable(spark, f"{output}/kept", _SHOWN, _PAGE_KEY, ["batch_no"])
+    labels = "".join(f", {task} string" for task in labeller.models) if labeller else ""
+    layout = f"{_SHOWN}, kept array<struct<{_THREAD}{labels}>>"
+    shown = KeyedTable(spark, f"{output}/kept", layout, _PAGE_KEY, ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         answers.upsert(_new_answers(batch, rule, batch_no), batch_no)
         moved = staged(_moved_pages(answers, shown, rule.cap, batch_no))
-        shown.upsert(_with_texts(moved, answers, rule.cap, batch_no), batch_no)
+        changed = _with_texts(moved, answers, rule.cap, batch_no)
+        shown.upsert(_with_labels(staged(changed), labeller) if labeller else changed, batch_no)
 
     return StreamJob(start(pages, output, store, every), lambda: kept_threads(shown.read()))
