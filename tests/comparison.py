@@ -5,6 +5,7 @@ import sys
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadmill.queries import all_queries
@@ -39,8 +40,11 @@ def _sort_key(value):
     return [_sort_key(part) for part in value] if isinstance(value, list) else str(value)
 
 
-def _sorted_rows(table) -> list[list]:
-    rows = [list(row.values()) for row in table.to_pylist()]
+def _rows(table: pa.Table) -> list[list]:
+    return [list(row.values()) for row in table.to_pylist()]
+
+
+def _sorted_rows(rows: list[list]) -> list[list]:
     exact_first = [sorted(row, key=lambda value: isinstance(value, (float, list))) for row in rows]
     return [
         row for _, row in sorted(zip(map(str, map(_sort_key, exact_first)), rows), key=lambda pair: pair[0])
@@ -55,13 +59,18 @@ def _close(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
+def assert_same_rows(actual: pa.Table, expected: list[list]) -> None:
+    """Require the same rows in any order, with floats close to each other."""
+    for got, wanted in zip(_sorted_rows(_rows(actual)), _sorted_rows(expected)):
+        assert _close(got, wanted), f"got {got}, expected {wanted}"
+    assert actual.num_rows == len(expected)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
     """Require the same columns and rows, in any order. Returns the number of rows."""
     with connect(data_dir) as database:
         expected = database.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert _close(got, wanted), f"got {got}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert_same_rows(actual, _rows(expected))
     return actual.num_rows

@@ -7,6 +7,9 @@ from tests.awkward import awkward_tables
 from tests.builders import Maker
 from threadmill.session import build_session
 
+# The tests run many plans briefly, so the optimising compiler would cost more time than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
