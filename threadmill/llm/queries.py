@@ -93,7 +93,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names. The base columns count only the exact phrases."""
-    scanned = scan_licenses(spread(table(spark, data_dir, "documents").select("doc_id", "text")))
+    scanned = scan_licenses(table(spark, data_dir, "documents"))
     return scanned.withColumn("base", F.expr("filter(matches, found -> found.exact)")).selectExpr(
         "doc_id",
         "n_words",
