@@ -69,7 +69,8 @@ class BatchModel:
             offsets = np.arange(len(logits) + 1, dtype=np.int32) * classes
             return pa.ListArray.from_arrays(offsets, logits.ravel())
 
-        return texts.withColumn(output, batch_logits("comment"))
+        # Spark cannot plan a Python function whose argument holds lambdas, as the naming of emoji does.
+        return with_costly_column(texts, "comment", F.col("comment")).withColumn(output, batch_logits("comment"))
 
 
 def entailment_model(
@@ -139,4 +140,4 @@ def add_batched_logits(
         columns[f"{name}_logits"] = F.slice("_logits", first, len(model.labels))
         first += len(model.labels)
     scored = in_batches(list(models.values()), batch_size).add_logits(texts, "_logits")
-    return with_costly_column(scored, "_logits", F.col("_logits")).withColumns(columns).drop("_logits")
+    return scored.withColumns(columns).drop("_logits")
