@@ -147,10 +147,6 @@ def _loadings(texts: DataFrame, max_subjects: int) -> pa.Table:
     return pa.table({"bucket": buckets[rows], "label_pos": numbers, "loading": loadings, "weight": weights})
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
-
-
 def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> ModelTables:
     """A weight model of the subjects in the arrays of distinct ``words``. Labels are the keywords.
 
@@ -158,13 +154,16 @@ def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> Mod
     """
     require_positive(max_subjects=max_subjects)
     filled = spread(word_sets.where("size(words) > 0"))
-    loadings = _loadings(staged(filled.select(F.transform("words", _bucket).alias("buckets"))), max_subjects)
+    words = staged(filled.selectExpr("explode(words) as token").groupBy("token").count())
+    folded = words.count() > WORD_BUCKETS
 
-    # Where words share a bucket, its loading is that of the commonest.
-    words = filled.selectExpr("explode(words) as token").groupBy("token").count()
-    named = words.groupBy(_bucket(F.col("token")).alias("bucket")).agg(
-        F.expr("max_by(token, struct(count, token)) as token")
-    )
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)) if folded else F.xxhash64(word)
+
+    loadings = _loadings(staged(filled.select(F.transform("words", bucket).alias("buckets"))), max_subjects)
+    # Words share buckets only if they outnumber them. A bucket's loading is then that of its commonest word.
+    commonest = F.expr("max_by(token, struct(count, token)) as token")
+    named = words.groupBy(bucket(F.col("token")).alias("bucket")).agg(commonest)
     members = named.join(word_sets.sparkSession.createDataFrame(loadings), "bucket")
     members = staged(members.selectExpr(f"'{TASK}' as task", "int(label_pos)", "token", "weight", "loading"))
     keywords = first_per_key(members, ["label_pos"], [F.desc("loading"), "token"], KEYWORDS, "place")
