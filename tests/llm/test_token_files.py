@@ -49,8 +49,9 @@ def test_cut_off_data_is_refused():
 def test_the_word_cache_never_changes_an_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 4000)
     chance, encoder = random.Random(1), tokenizing.TextEncoder(Path(tokenizer_file(name)).read_text())
+    assert encoder.by_word == (name == TOKENIZER)
     for _ in range(6):
-        noise = ["".join(chance.choices("aB' s1.\n\t é́̈Σ😀", k=40)) for _ in range(30)]
+        noise = ["".join(chance.choices("aBJ' s1.,\u030c\n\t é́̈Σ😀", k=40)) for _ in range(30)]
         texts = [*chance.sample(ODD_TEXTS, 8), *noise, prose(chance, 300)]
         ids, bounds = encoder.encode(pa.array(texts))
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
@@ -81,7 +82,9 @@ def test_odd_repeated_and_unnamed_rows_come_back_in_order(spark, tmp_path):
 
     counts = sorted(Counter(sum(expected, [])).items(), key=lambda entry: (-entry[1], entry[0]))
     assert [row[1:] for row in sorted(spark.read.parquet(f"{folder}/ranks").collect())] == counts
-    assert sum(file.stat().st_size for file in Path(folder, "shards").iterdir()) < 1.2 * read[-1].start + 5000
+    # So few different ids all have ranks of one byte, beside a quarter of a control byte.
+    size = sum(file.stat().st_size for file in Path(folder, "shards").iterdir())
+    assert size < 1.25 * sum(map(len, expected)) + 500
 
 
 def test_an_earlier_output_is_never_overwritten(spark, tmp_path):

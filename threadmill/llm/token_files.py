@@ -17,9 +17,11 @@ the ranks are stored in :mod:`~threadmill.llm.stream_vbyte` coding. An output fo
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import stream_vbyte
 from threadmill.llm.arrays import as_lists, bounds_of
-from threadmill.llm.tasks import Columns, map_batches, map_portions, per_worker, text_portions
+from threadmill.llm.stream_vbyte import control_size, decode, encode
+from threadmill.llm.tasks import Columns, map_batches, per_worker, releasing_shuffles, text_portions
 from threadmill.llm.tokenizing import TextEncoder
-from threadmill.operators.scaling import deal_out, spread, sums_before
-from threadmill.sources.folders import as_uri
+from threadmill.operators.scaling import deal_out, sums_before
+from threadmill.sources.folders import as_uri, staged, staging_folder, staging_scope
 
-FRAME_TEXT_BYTES = 4 * 1024 * 1024
+FRAME_TEXT_BYTES = 6 * 1024 * 1024
 _SHARDS_PER_BLOCK = 256
 
 # Magic bytes; then the numbers of documents, of leading documents without an id, and of tokens.
@@ -43,34 +45,73 @@ _HEADER = "<8sQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"TMTOKEN1"
 
-Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+_ENTRY = "shard long, file string, offset long, size long, tokens long"
 
 
-def _pack_frame(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> bytes:
-    header = struct.pack(_HEADER, _MAGIC, len(doc_ids), doc_ids.null_count, len(ranks))
-    directory = np.concatenate([doc_ids.fill_null(0).to_numpy(), lengths]).astype("<i8")
-    return b"".join([header, directory, *stream_vbyte.encode(ranks)])
+class _Frame(NamedTuple):
+    """Some consecutive documents: their ids, their numbers of tokens, and a value for each token."""
 
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    values: np.ndarray
 
-def _unpack_frame(frame: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    magic, documents, unnamed, tokens = struct.unpack_from(_HEADER, frame)
+
+def _pack(frame: _Frame) -> bytes:
+    header = struct.pack(_HEADER, _MAGIC, len(frame.doc_ids), frame.doc_ids.null_count, len(frame.values))
+    directory = np.concatenate([frame.doc_ids.fill_null(0).to_numpy(), frame.lengths]).astype("<i8")
+    return b"".join([header, directory, *encode(frame.values)])
+
+
+def _unpack(packed: bytes) -> _Frame:
+    magic, documents, unnamed, tokens = struct.unpack_from(_HEADER, packed)
     if magic != _MAGIC:
         raise ValueError("not a frame of token ids")
-    directory = np.frombuffer(frame, "<i8", 2 * documents, _HEADER_BYTES)
-    coded = np.frombuffer(frame, np.uint8, offset=_HEADER_BYTES + directory.nbytes)
-    control, data = np.split(coded, [stream_vbyte.control_size(tokens)])
+    directory = np.frombuffer(packed, "<i8", 2 * documents, _HEADER_BYTES)
+    coded = np.frombuffer(packed, np.uint8, offset=_HEADER_BYTES + directory.nbytes)
     doc_ids = pa.array(directory[:documents], mask=np.arange(documents) < unnamed)
-    return doc_ids, directory[documents:], stream_vbyte.decode(control, data, tokens)
+    return _Frame(doc_ids, directory[documents:], decode(*np.split(coded, [control_size(tokens)]), tokens))
 
 
-def _count_tokens(texts: DataFrame, tokenize: Tokenize) -> DataFrame:
-    """Every id that occurs, with its rank. There are no more rows than the tokenizer has ids."""
+def _write_shard(uri: str, shard: int, frames: Iterable[_Frame]) -> Iterator[tuple[_Frame, Columns]]:
+    """Write a new file into the folder at ``uri``. Yields each frame with its entry for the list of frames."""
+    name, (files, root) = f"{shard:06}-{uuid.uuid4().hex[:12]}.bin", FileSystem.from_uri(uri)
+    files.create_dir(root)
+    with files.open_output_stream(f"{root}/{name}") as output:
+        for frame in frames:
+            entry = {"shard": shard, "file": name, "offset": output.tell(), "tokens": len(frame.values)}
+            entry["size"] = output.write(_pack(frame))
+            yield frame, {column: [value] for column, value in entry.items()}
+
+
+def _read_frame(uri: str, entry: dict) -> _Frame:
+    files, root = FileSystem.from_uri(uri)
+    with files.open_input_file(f"{root}/{entry['file']}") as shard:
+        return _unpack(shard.read_at(entry["size"], entry["offset"]))
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _write_ids(ordered: DataFrame, encoder: Callable[[], TextEncoder], end_id: int, uri: str) -> DataFrame:
+    """Write a shard of plain ids per partition. Each frame's entry also says how often its ids occur."""
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        occurrences = np.bincount(tokenize(batch["text"])[0])
-        return {"token_id": np.flatnonzero(occurrences), "occurrences": occurrences[occurrences > 0]}
+    def encoded(batch: pa.RecordBatch) -> _Frame:
+        ids, bounds = encoder().encode(batch["text"])
+        return _Frame(batch["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id))
 
-    counts = map_portions(texts, count, "token_id long, occurrences long", capacity=FRAME_TEXT_BYTES)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        frames = (encoded(batch[rows]) for batch in batches for rows in text_portions(batch["text"], FRAME_TEXT_BYTES))
+        for frame, entry in _write_shard(uri, TaskContext.get().partitionId(), frames):
+            counts = np.bincount(frame.values)
+            yield {**entry, "token_id": [np.flatnonzero(counts)], "occurrences": [counts[counts > 0]]}
+
+    return map_batches(ordered, write, f"{_ENTRY}, token_id array<long>, occurrences array<long>")
+
+
+def _ranks(entries: DataFrame) -> DataFrame:
+    """Every id that occurs, with its rank. There are no more rows than the tokenizer has ids."""
+    counts = entries.select(F.inline(F.arrays_zip("token_id", "occurrences")))
     totals = counts.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
     return totals.selectExpr("row_number() over (order by occurrences desc, token_id) - 1 as rank", "*")
 
@@ -80,31 +121,24 @@ def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
     return ranks.sort_by("rank")["token_id"].to_numpy().astype("<u4")
 
 
-def _write_shards(ordered: DataFrame, tokenize: Tokenize, ids_by_rank: np.ndarray, folder: str) -> DataFrame:
-    shards_uri = as_uri(ordered.sparkSession, f"{folder}/shards")
+def _write_ranks(entries: DataFrame, ids_by_rank: np.ndarray, source_uri: str, uri: str) -> DataFrame:
+    """Copy shards of plain ids with each id replaced by its rank."""
     rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
+    def ranked(entry: dict) -> _Frame:
+        frame = _read_frame(source_uri, entry)
+        return frame._replace(values=rank_of.take(frame.values))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first = next(batches, None)
-        if first is None:
-            return
-        shard = TaskContext.get().partitionId()
-        name = f"{shard:06}-{uuid.uuid4().hex[:12]}.bin"
-        files, root = FileSystem.from_uri(shards_uri)
-        files.create_dir(root)
-        with files.open_output_stream(f"{root}/{name}") as output:
-            for batch in chain([first], batches):
-                for rows in text_portions(batch["text"], FRAME_TEXT_BYTES):
-                    ids, lengths = tokenize(batch["text"][rows])
-                    offset = output.tell()
-                    size = output.write(_pack_frame(batch["doc_id"][rows], lengths, rank_of[ids]))
-                    entry = {"shard": shard, "file": name, "offset": offset, "size": size, "tokens": len(ids)}
-                    yield {column: [value] for column, value in entry.items()}
-
-    return map_batches(ordered, write, "shard long, file string, offset long, size long, tokens long")
+        for shard, own in groupby(_entries(batches), itemgetter("shard")):
+            yield from (entry for _, entry in _write_shard(uri, shard, map(ranked, own)))
+
+    listed = deal_out(entries.select("shard", "file", "offset", "size"), "shard")
+    return map_batches(listed.sortWithinPartitions("shard", "offset"), write, _ENTRY)
 
 
+@staging_scope()
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shards: int | None = None
 ) -> None:
@@ -112,25 +146,21 @@ def write_token_files(
 
     A null or empty text gives the end id alone. Rows without an id come first; rows with the same id are
     all written, in an order fixed by their texts. Other columns are ignored, and an empty table gives an
-    output without frames. ``folder`` must be new, on a file system that Spark and PyArrow both reach.
-    There are at most ``shards`` files, by default one per shuffle partition.
+    output without frames. ``folder`` must be new. It and the session's shared folder must be on file systems
+    that PyArrow reaches too. There are at most ``shards`` files, by default one per shuffle partition.
 
-    Texts are encoded once to count and once to write, which is cheaper than storing all ids in between.
+    Ranks are known only when all ids are counted, so the ids wait in scratch files and are then recoded.
     """
-    spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(spark, lambda: TextEncoder(definition))
-
-    def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = encoder().encode(texts)
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-
+    spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder, waiting = per_worker(spark, lambda: TextEncoder(definition)), as_uri(spark, staging_folder(spark))
+    shards, order = shards or int(spark.conf.get("spark.sql.shuffle.partitions")), ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    _count_tokens(spread(texts.select("text")), tokenize).write.parquet(f"{folder}/ranks")
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    _write_shards(ordered, tokenize, _ids_by_rank(spark, folder), folder).write.parquet(f"{folder}/frames")
+    with releasing_shuffles(spark):
+        entries = staged(_write_ids(ordered, encoder, end_id, waiting))
+    _ranks(entries).write.parquet(f"{folder}/ranks")
+    listed = _write_ranks(entries, _ids_by_rank(spark, folder), waiting, as_uri(spark, f"{folder}/shards"))
+    listed.write.parquet(f"{folder}/frames")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -139,23 +169,20 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     The columns are ``doc_id``, ``start`` (the number of ids before it), ``n_tokens``, ``ids_crc32`` (of its
     ids as little-endian unsigned 32-bit integers) and, unless only these are wanted, ``ids``.
     """
-    shards_uri, ids_by_rank = as_uri(spark, f"{folder}/shards"), _ids_by_rank(spark, folder)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        files, root = FileSystem.from_uri(shards_uri)
-        for frame in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_input_file(f"{root}/{frame['file']}") as shard:
-                doc_ids, lengths, ranks = _unpack_frame(shard.read_at(frame["size"], frame["offset"]))
-            ids, bounds = ids_by_rank[ranks], bounds_of(lengths)
-            yield {
-                "doc_id": doc_ids,
-                "start": frame["start"] + bounds[:-1],
-                "n_tokens": lengths,
-                "ids_crc32": [zlib.crc32(document) for document in np.split(ids, bounds[1:-1])],
-                "ids": as_lists(ids, bounds),
-            }
-
-    frames = spark.read.parquet(f"{folder}/frames").withColumn("place", F.expr("(shard << 40) + offset"))
-    placed = sums_before(frames, [], "place", {"start": F.col("tokens")}, _SHARDS_PER_BLOCK << 40)
+    uri, ids_by_rank = as_uri(spark, f"{folder}/shards"), _ids_by_rank(spark, folder)
+
+    def documents(entry: dict) -> Columns:
+        frame = _read_frame(uri, entry)
+        ids, bounds = ids_by_rank.take(frame.values), bounds_of(frame.lengths)
+        return {
+            "doc_id": frame.doc_ids,
+            "start": entry["start"] + bounds[:-1],
+            "n_tokens": frame.lengths,
+            "ids_crc32": [zlib.crc32(document) for document in np.split(ids, bounds[1:-1])],
+            "ids": as_lists(ids, bounds),
+        }
+
+    entries = spark.read.parquet(f"{folder}/frames").withColumn("place", F.expr("(shard << 40) + offset"))
+    placed = sums_before(entries, [], "place", {"start": F.col("tokens")}, _SHARDS_PER_BLOCK << 40)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return map_batches(deal_out(placed, "place"), read, schema)
+    return map_batches(deal_out(placed, "place"), lambda batches: map(documents, _entries(batches)), schema)
