@@ -27,7 +27,7 @@ MIN_EVIDENCE = 14.0
 MIN_PARTNER_SHARE = 0.2
 
 _STEPS, _STEP_ROWS, _LEARNING_RATE = 500, 256, 0.15
-_DROPOUT, _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 0.25, 1.0
+_DROPOUT, _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 0.1, 1.0
 _PORTION_BYTES = 1024 * 1024
 
 
