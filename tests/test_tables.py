@@ -76,14 +76,23 @@ def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, make
 def test_a_keyed_table_is_rewritten_only_when_it_has_doubled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "FOLDER_COST_BYTES", 0)
     table = KeyedTable(spark, str(tmp_path), "key bigint, version int", ["key"], ["version"], compact_after=1)
-    for batch_no, size in enumerate([10_000, 4000, 4000, 4000, 4000]):
+    for batch_no, size in enumerate([10_000, 2000, 2000, 9000, 2000]):
         keys = spark.range(size, numPartitions=1).selectExpr(f"xxhash64(id, {batch_no}) as key", "0 as version")
         table.upsert(keys, batch_no)
     assert [write.number // 2 for write in Table(spark, str(tmp_path)).writes() if write.full] == [3]
 
-    found = table.read(matching=keys.select("key").limit(2))
-    assert found.count() == 2
-    assert "In(key," in found._jdf.queryExecution().executedPlan().toString()
+
+def test_a_small_lookup_reads_no_batch_that_lacks_its_keys(spark, tmp_path):
+    table, scanned = KeyedTable(spark, str(tmp_path), "key string, version int", ["key"], ["version"]), []
+    for batch_no in range(8):
+        keys = spark.range(500, numPartitions=1).selectExpr(f"hex(xxhash64(id, {batch_no})) as key", "0 as version")
+        table.upsert(keys, batch_no)
+        if batch_no:
+            found = table._near(table._versions.read(), keys.select("key").limit(3))
+            assert len(found.collect()) == 3
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            scanned.append(scan.metrics().apply("numOutputRows").value())
+    assert max(scanned) <= 1000
 
 
 def test_scratch_space_is_in_the_shared_folder_and_goes_with_its_scope(spark):

@@ -12,7 +12,7 @@ table or the new one. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from threadmill.sources.folders import NewFolder, exists, finished_folders, size
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false"}
+_BLOOM_FILTER = "parquet.bloom.filter"
 
 # What opening a folder costs a reader, in bytes read, and how many keys a lookup hands to the Parquet scan.
 FOLDER_COST_BYTES = 4 * 1024 * 1024
@@ -57,12 +58,18 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str | None = None, form: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str | None = None,
+        form: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.form = form
+        self._options = {**_WRITE_OPTIONS, **(options or {})}
         self._own_current: list[NewFolder] = []
         self._own_replaced: list[NewFolder] = []
 
@@ -117,7 +124,7 @@ class Table:
         elif self.has(number):
             return 0
         folder, written = NewFolder(self.spark, self.root, f"{number:010d}-{kind}"), Observation()
-        rows.observe(written, F.expr("count(*) as rows")).write.save(folder.path, self.form, **_WRITE_OPTIONS)
+        rows.observe(written, F.expr("count(*) as rows")).write.save(folder.path, self.form, **self._options)
         if check is not None:
             check(self._load([folder.path]))
         touch(self.spark, f"{folder.path}/_SUCCESS")
@@ -150,8 +157,9 @@ class KeyedTable:
         order: Sequence[str],
         compact_after: int = 32,
     ):
+        filters = dict.fromkeys([f"{_BLOOM_FILTER}.enabled#{keys[0]}", f"{_BLOOM_FILTER}.adaptive.enabled"], "true")
         # Batch n is write 2n. Write 2n + 1 is the compaction that may follow it.
-        self._versions = Table(spark, root, schema)
+        self._versions = Table(spark, root, schema, options=filters)
         self._keys = keys
         self._order = order
         self._compact_after = compact_after
@@ -182,7 +190,7 @@ class KeyedTable:
         """The current rows; with ``matching``, a table of distinct values, only those that it names.
 
         ``prune`` is applied to the scan. It may drop columns, and rows that are known not to win. Files
-        are sorted by key, so a lookup of few keys skips the parts of them that cannot hold one.
+        are sorted by key and have Bloom filters, so a lookup of few keys skips the parts that cannot hold one.
         """
         before = None if before_batch is None else 2 * before_batch
         rows, writes = self._versions.read(before), len(self._versions.paths(before))

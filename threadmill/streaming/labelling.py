@@ -104,6 +104,17 @@ def _matched(events: DataFrame, deadline: timedelta) -> DataFrame:
     return first_answers(records.dropna(subset="record_no"), outputs.dropna(subset="output_id"), deadline)
 
 
+def _within_reach(arrived: DataFrame, events: KeyedTable, deadline: timedelta, batch_no: int) -> DataFrame:
+    """The earlier records whose match a batch can change, and the earlier outputs that could answer them."""
+    moment, reach = F.unix_micros("happened_at"), deadline // timedelta(microseconds=1)
+    spans = arrived.dropna(subset="comment_id").groupBy("comment_id")
+    spans = spans.agg(F.min(moment).alias("earliest"), F.max(moment).alias("latest"))
+    history = events.read(matching=spans.select("comment_id"), before_batch=batch_no)
+    until = F.col("latest") + F.when(F.isnull("record_no"), reach).otherwise(0)
+    near = join_lookup(history, spans, ["comment_id"]).where(moment.between(F.col("earliest") - reach, until))
+    return near.select(*arrived.columns)
+
+
 def match_scoring(
     comments: DataFrame,
     outputs: DataFrame,
@@ -114,7 +125,7 @@ def match_scoring(
     """Keep ``matches``: for every record with a text, the first model output within ``deadline``.
 
     Either side may come first, however late. Their ids and times are kept in ``events``, and each batch
-    matches the comments it touches again.
+    matches again only those records of its comments that lie within the deadline of its own times.
     """
     spark = comments.sparkSession
     events = KeyedTable(spark, f"{output}/events", _EVENTS, _EVENT_KEY, ["happened_at"])
@@ -123,8 +134,7 @@ def match_scoring(
     def store(batch: DataFrame, batch_no: int) -> None:
         events.upsert(batch.distinct(), batch_no)
         arrived = events.changes(batch_no)
-        touched = arrived.select("comment_id").dropna().distinct()
-        history = arrived.union(events.read(matching=touched, before_batch=batch_no))
+        history = arrived.union(_within_reach(arrived, events, deadline, batch_no))
         matches.upsert(_matched(history, deadline).selectExpr("*", f"{batch_no}L as batch_no"), batch_no)
 
     collected = comments.where("comment is not null").selectExpr(
