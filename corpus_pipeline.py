@@ -2,8 +2,11 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the labels and the
 benchmark. It works on all that the stage before it kept, and all but the last return the columns of ``docs``.
+Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from threadmill.llm.mixing import plan_mix
 from threadmill.llm.quality_classifier import keep_good
 from threadmill.llm.queries import MIN_QUALITY, quality_model, source_weights, table, tokenized
 from threadmill.operators.scaling import spread
+from threadmill.session import build_session
 from threadmill.sources.folders import scratch_folder, staged, staging_scope
 
 
@@ -62,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for _, stage in filters:
         docs = staged(stage(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, folder)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show how much it wrote."""
+    parser = ArgumentParser(description="Turn a table of documents into binary token files.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    written = run(build_session(args.local), args.data, args.output)
+    written.selectExpr("count(*) as documents", "sum(n_tokens) as tokens").show()
+
+
+if __name__ == "__main__":
+    main()
