@@ -124,8 +124,8 @@ def test_the_threshold_is_exact(spark):
 
 def test_one_document_of_each_group_stays_as_it_is(spark):
     text = prose(random.Random(1), 200)
-    staying = [(-3, text, "own"), (-3, text, "own"), (None, text, "own"), (5, None, "own"), (6, "", "own")]
-    going = [(1, text.upper(), "own"), (2, text + " and more", "own")]
+    staying = [(-3, text, "own"), (None, text, "own"), (5, None, "own"), (6, "", "own")]
+    going = [(-3, text, "own"), (1, text.upper(), "own"), (2, text + " and more", "own")]
     docs = frame(spark, staying + going, "doc_id long, text string, component_id string")
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted(staying, key=str)
 

@@ -141,6 +141,12 @@ def group_documents(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs``, unchanged, less those that links lead from to a smaller ``doc_id``."""
-    later = group_documents(docs, similarity).where("component_id < doc_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    """The rows of ``docs``, unchanged, less those from which links lead to a smaller ``doc_id``.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    groups = group_documents(docs, similarity)
+    later = groups.where("component_id < doc_id").select("doc_id")
+    firsts = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    ids_are_unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return firsts if ids_are_unique else firsts.dropDuplicates(["doc_id", "text"])
