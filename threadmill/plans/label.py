@@ -107,11 +107,11 @@ def label_comments(
         last_record = store.read().where("origin = 'new'").agg(F.max("source_no")).first()[0]
         texts = texts if last_record is None else texts.where(F.col("record_no") > last_record)
 
-    def last_result_no() -> int:
+    def take_over() -> tuple[int, int]:
         _start_from(store, earlier)
-        return store.read().selectExpr("zeroifnull(max(result_no))").first()[0]
+        return store.read().selectExpr("count(*)", "zeroifnull(max(result_no))").first()
 
-    last_result, portions = together(spark, last_result_no, lambda: _portions(texts, labeller, portion_rows))
+    (before, last_result), portions = together(spark, take_over, lambda: _portions(texts, labeller, portion_rows))
     origin = ("'new' as origin", "record_no as source_no", f"{last_result + 1}L + place as result_no")
     for portion in portions:
         count += store.append(labeller.label(portion).selectExpr("*", *origin).select(*earlier.columns))
@@ -119,8 +119,9 @@ def label_comments(
         if after_save is not None:
             after_save(store.read_write(store.writes()[-1].number))
     saved = store.read()
-    total = export_results(saved, f"{output}/results_json").count if json_copy else saved.count()
-    log.info("Processed %d comments; %d results are saved", count, total)
+    if json_copy:
+        export_results(saved, f"{output}/results_json")
+    log.info("Processed %d comments; %d results are saved", count, before + count)
     return Labelled(saved, count)
 
 
