@@ -27,7 +27,6 @@ from threadmill.sources.folders import NewFolder, exists, finished_folders, size
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false"}
-_BLOOM_FILTER = "parquet.bloom.filter"
 
 # What opening a folder costs a reader, in bytes read, and how many keys a lookup hands to the Parquet scan.
 FOLDER_COST_BYTES = 4 * 1024 * 1024
@@ -157,7 +156,11 @@ class KeyedTable:
         order: Sequence[str],
         compact_after: int = 32,
     ):
-        filters = dict.fromkeys([f"{_BLOOM_FILTER}.enabled#{keys[0]}", f"{_BLOOM_FILTER}.adaptive.enabled"], "true")
+        filters = {
+            f"parquet.bloom.filter.enabled#{keys[0]}": "true",
+            f"parquet.bloom.filter.candidates.number#{keys[0]}": "10",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
         # Batch n is write 2n. Write 2n + 1 is the compaction that may follow it.
         self._versions = Table(spark, root, schema, options=filters)
         self._keys = keys
