@@ -25,14 +25,19 @@ def tokens(text: Column | str) -> Column:
 def letter_grams(text: Column | str) -> Column:
     """The letters and letter triples of a text, with a space standing for each word boundary.
 
-    They identify a language even from words never seen before (Cavnar and Trenkle, 1994). A text with any
-    letter also has :data:`ANY_LETTERS`, by which a model can tell it from a text without.
+    They identify a language even from words never seen before (Cavnar and Trenkle, 1994).
     """
     padded = F.concat(F.lit(" "), F.array_join(tokens(text), " "), F.lit(" "))
-    letters = F.regexp_extract_all(padded, F.lit(rf"^{ANY_LETTERS}(?=\p{{L}})|\p{{L}}"), 0)
+    letters = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}"), 0)
     return F.concat(letters, F.regexp_extract_all(padded, F.lit("(?=(...))."), 1))
 
 
+def marked_letter_grams(text: Column | str) -> Column:
+    """:func:`letter_grams`, followed by :data:`ANY_LETTERS` if there are any."""
+    has_letters = F.regexp_like(text, F.lit(TOKEN_PATTERN)).cast("int")
+    return F.concat(letter_grams(text), F.array_repeat(F.lit(ANY_LETTERS), has_letters))
+
+
 def strip_padding(text: Column | str) -> Column:
     """The text without white space at either end. Byte order marks and zero-width spaces stay."""
     return F.btrim(text, F.lit(PADDING))

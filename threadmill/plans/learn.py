@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import ANY_LETTERS, letter_grams
+from threadmill.functions.text import ANY_LETTERS, marked_letter_grams
 from threadmill.models.classes import Classes
 from threadmill.models.labeller import Labeller, add_labels, with_tokens
 from threadmill.models.language import LanguageDetector
@@ -58,7 +58,7 @@ def load_models(spark: SparkSession, folder: str, tasks: Sequence[str]) -> dict[
 
 def load_detector(spark: SparkSession, folder: str) -> LanguageDetector:
     """The last language detector that was learned into ``folder``."""
-    return LanguageDetector(load_models(spark, folder, ["language"])["language"], letter_grams)
+    return LanguageDetector(load_models(spark, folder, ["language"])["language"], marked_letter_grams)
 
 
 def save_and_reload(tables: ModelTables, tasks: Sequence[str], output: str) -> dict[str, WeightModel]:
@@ -127,13 +127,13 @@ def train_detector(samples: DataFrame, output: str) -> LanguageDetector:
     Unless there were none, the detector gives every text with a letter one of their languages.
     """
     tagged = samples.where("text is not null and lang is not null")
-    examples = tagged.select(F.lit("language"), "lang", letter_grams("text"))
+    examples = tagged.select(F.lit("language"), "lang", marked_letter_grams("text"))
     classes, weights = train(examples.toDF("task", "label", "tokens"))
     # With this known but weightless token, the biases decide for a text in an unseen script.
     neutral = classes.select("task", "label_pos", F.lit(ANY_LETTERS), F.lit(0), F.lit(0))
     weights = weights.where(F.col("token") != ANY_LETTERS).union(neutral)
     models = save_and_reload(ModelTables(classes, weights), ["language"], output)
-    return LanguageDetector(models["language"], letter_grams)
+    return LanguageDetector(models["language"], marked_letter_grams)
 
 
 def learn_languages(samples: DataFrame, output: str) -> Learned:
