@@ -99,7 +99,8 @@ def _drawn_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: in
             blocks = permuted(ranges(before, counts), quotas[source], scramble(scramble(source) + seed))
             yield {"source_no": source, "block": blocks, "shard": np.full(len(source), shard)}
 
-    return map_batches(spark.range(shards), draw, "source_no int, block long, shard int")
+    # Spark would judge this table's size by the few rows that it is made from, and broadcast it.
+    return map_batches(spark.range(shards), draw, "source_no int, block long, shard int").hint("merge")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
