@@ -8,6 +8,7 @@ rest of the vocabulary, however large that grows.
 
 import math
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,15 @@ def _score_words(counts: DataFrame, model: PieceModel, denominator: float) -> Da
     return map_portions(counts, score, f"word binary, seen long, {_SUM_TYPES}", "word")
 
 
+def _commonest(vocabulary: DataFrame, limit: int) -> dict[str, pa.Array]:
+    """The columns of at most ``limit`` short words. A histogram finds the cut, so no task sorts them all."""
+    short = vocabulary.where(F.length("word") <= _MAX_COMMON_BYTES).withColumn("band", F.floor(4 * F.log2("seen")))
+    bands = sorted(short.groupBy("band").count().collect(), reverse=True)
+    fitting = [band for (band, _), total in zip(bands, accumulate(size for _, size in bands)) if total <= limit]
+    common = short.where(F.col("band").isin(fitting)).select("word", *_SUMS).toArrow()
+    return {name: common[name].combine_chunks() for name in common.column_names}
+
+
 def _sum_common_words(texts: DataFrame, common: Mapping[str, pa.Array]) -> DataFrame:
     """For each text: the sums over its words that are in ``common``, and a list of its ``rare`` ones."""
     shared = per_worker(texts.sparkSession, lambda: common)
@@ -102,9 +112,7 @@ def _sum_common_words(texts: DataFrame, common: Mapping[str, pa.Array]) -> DataF
 
 def _sum_words(texts: DataFrame, vocabulary: DataFrame, common_words: int) -> DataFrame:
     """For each text: ``n_tokens`` and the sums of the vocabulary's figures over its words."""
-    short = vocabulary.where(F.length("word") <= _MAX_COMMON_BYTES)
-    common = short.orderBy(F.desc("seen")).limit(common_words).drop("seen").toArrow()
-    partial = _sum_common_words(texts, {name: common[name].combine_chunks() for name in common.column_names})
+    partial = _sum_common_words(texts, _commonest(vocabulary, common_words))
     partial = staged(partial.withColumn("row", F.monotonically_increasing_id()))
     rest = (
         partial.select("row", F.explode("rare").alias("word"))
