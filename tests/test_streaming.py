@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
@@ -148,3 +149,51 @@ def test_failed_pages_and_threads_without_an_id_are_quarantined(spark, make, arr
         (0, "no_comment_id"),
         (1, "gone"),
     ]
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_a_newer_record_takes_back_what_its_predecessor_added(make, arrive, tmp_path, joined):
+    labeller = make.labeller()
+    if joined:
+        labeller = replace(labeller, models={"sentiment": replace(labeller.models["sentiment"], inline=None)})
+    steps = [
+        ([(1, "a", "bad"), (5, "a", "good"), *[(2, None, "bad")] * 2], [("1 star", 1, 2), ("5 stars", 1, 5)]),
+        ([(3, "a", "bad"), (4, None, "good")], [("1 star", 1, 2), ("5 stars", 2, 9)]),
+        ([(6, "a", None)], [("1 star", 1, 2), ("5 stars", 1, 4)]),
+    ]
+    for records, expected in steps:
+        rows = [
+            {"record_no": n, "comment_id": key, "comment": text, "like_count": n, "published_at": at(0)}
+            for n, key, text in records
+        ]
+        days = labelling.total_daily_sentiment(arrive("stored_comments", rows), labeller, str(tmp_path)).result()
+        assert rows_of(days, "sentiment", "n", "likes") == expected
+
+
+def test_a_batch_of_ratings_touches_only_the_state_of_its_own_comments(spark, make, arrive, tmp_path):
+    for first in range(0, 200, 50):
+        rows = [{"record_no": n, "comment_id": "hot" if n % 2 else str(n)} for n in range(first, first + 50)]
+        arrive("stored_comments", [{**row, "comment": "good", "published_at": at(0)} for row in rows])
+    comments = Dataset(spark, tmp_path).stream("stored_comments", files_per_batch=1)
+    job = labelling.total_daily_sentiment(comments, make.labeller(), str(tmp_path))
+    assert rows_of(job.result(), "n") == [101]
+    assert [batch.stateOperators[0].numRowsUpdated for batch in job.query.recentProgress] == [26] * 4
+
+
+def test_a_large_batch_of_outputs_reads_only_the_days_within_its_deadline(spark, arrive, tmp_path):
+    per_day, minutes = 1500, 24 * 60
+    for day in range(6):
+        rows = [{"record_no": day * per_day + n, "comment_id": str(n)} for n in range(per_day)]
+        arrive("stored_comments", [{**row, "comment": "", "collected_at": at(day * minutes + 9)} for row in rows])
+    late = [{"output_id": n, "comment_id": str(n), "scored_at": at(2 * minutes)} for n in range(per_day)]
+    for rows in ([{"output_id": -1}], late):
+        comments = Dataset(spark, tmp_path).stream("stored_comments", files_per_batch=2)
+        matches = labelling.match_scoring(comments, arrive("model_outputs", rows), str(tmp_path)).result()
+    assert rows_of(matches.where("not overdue"), "record_no") == list(range(per_day, 2 * per_day))
+
+    events = Table(spark, str(tmp_path / "events"))
+    last = events.writes()[-1].number
+    nearby = events.read(before=last).where(labelling._on_nearby_days(events.read_write(last), timedelta(days=1)))
+    assert len(nearby.collect()) == 2 * per_day
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4 * per_day + 1

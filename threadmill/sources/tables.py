@@ -144,7 +144,8 @@ class KeyedTable:
 
     An upsert stores only its own rows, and readers pick the winners. Every ``compact_after`` upserts, the
     winners are written as a whole table again if the upserts have grown as large as the last whole table. So
-    all the rewriting together stays in proportion to what was upserted.
+    all the rewriting together stays in proportion to what was upserted. Files are sorted by ``cluster_by``
+    before the keys, so that a filter on those columns skips the rest.
     """
 
     def __init__(
@@ -155,6 +156,7 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         compact_after: int = 32,
+        cluster_by: Sequence[str] = (),
     ):
         filters = {
             f"parquet.bloom.filter.enabled#{keys[0]}": "true",
@@ -165,6 +167,7 @@ class KeyedTable:
         self._versions = Table(spark, root, schema, options=filters)
         self._keys = keys
         self._order = order
+        self._layout = [*cluster_by, *keys]
         self._compact_after = compact_after
 
     def has(self, batch_no: int) -> bool:
@@ -173,12 +176,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows``, which hold each key at most once. A batch already stored is skipped."""
-        self._versions.append(rows.sortWithinPartitions(*self._keys), 2 * batch_no)
+        self._versions.append(rows.sortWithinPartitions(*self._layout), 2 * batch_no)
         base, *upserts = self._versions.paths()
         if upserts and len(upserts) % self._compact_after == 0:
             size = partial(size_in_bytes, rows.sparkSession)
             if sum(FOLDER_COST_BYTES + size(path) for path in upserts) >= size(base):
-                self._versions.replace(self.read().orderBy(*self._keys), 2 * batch_no + 1)
+                self._versions.replace(self.read().orderBy(*self._layout), 2 * batch_no + 1)
 
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that one batch stored."""

@@ -1,0 +1,47 @@
+"""From a stream of versions to a stream of corrections, with one entry per key in Spark's state store."""
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_BEFORE_ALL = -(1 << 63)
+
+
+def _newest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (chunk.sort_values(["version", "value"]).drop_duplicates("key", keep="last") for chunk in chunks)
+
+
+def _supersede(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    arrived = max(max(zip(chunk["version"].tolist(), chunk["value"].tolist())) for chunk in chunks)
+    known = state.getOption
+    if known is None or known < arrived:
+        state.update(arrived)
+        yield pd.DataFrame({"new": [arrived[1]], "old": [known and known[1]]})
+
+
+def corrections(versions: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The other columns of each row that becomes its key's greatest in ``order``, with ``n`` = 1, and those of
+    the row that it supersedes, with ``n`` = -1. Summing ``n`` therefore counts the current rows.
+
+    ``order`` is an integer column in which null is least. The values break ties, and a copy changes nothing.
+    A batch reads the state of its own keys only. Tasks drop superseded rows before the shuffle, so a hot key
+    sends one row per Arrow batch.
+    """
+    values = versions.drop(*keys, order).schema
+    packed = versions.select(
+        F.to_json(F.struct(*keys)).alias("key"),
+        F.coalesce(F.col(order).cast("long"), F.lit(_BEFORE_ALL)).alias("version"),
+        F.to_json(F.struct(*values.names)).alias("value"),
+    )
+    changed = (
+        packed.mapInPandas(_newest_of_each_chunk, packed.schema)
+        .groupBy("key")
+        .applyInPandasWithState(
+            _supersede, "new string, old string", "version long, value string", "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    signed = changed.selectExpr("stack(2, new, 1L, old, -1L) as (value, n)").where("value is not null")
+    return signed.select(F.from_json("value", values).alias("row"), "n").select("row.*", "n")

@@ -1,27 +1,28 @@
 """Labelling comments as they arrive, and following their ratings and scoring."""
 
+import math
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import utc_date
+from threadmill.limits import rows_if_small
 from threadmill.models.labeller import Labeller
+from threadmill.models.weights import WeightModel
 from threadmill.operators.matching import SCORING_DEADLINE, first_answers
 from threadmill.operators.scaling import join_lookup, spread
 from threadmill.operators.versions import latest, with_lone_no
-from threadmill.sources.tables import KeyedTable, Table
-from threadmill.streaming.runner import StreamJob, start
+from threadmill.sources.folders import staged
+from threadmill.sources.tables import MAX_PUSHED_KEYS, KeyedTable, Table
+from threadmill.streaming.corrections import corrections
+from threadmill.streaming.runner import StreamJob, discard, start
 
 _COMMENT_KEY = ["comment_id", "lone_no"]
-_RATINGS = (
-    "comment_id string, lone_no bigint, record_no bigint, "
-    "rating struct<published_on: date, sentiment: string, likes: bigint>"
-)
 _DAYS = "published_on date, sentiment string, n bigint, likes bigint"
 _EVENT_KEY = ["comment_id", "record_no", "output_id"]
-_EVENTS = "record_no bigint, output_id bigint, comment_id string, happened_at timestamp"
+_EVENTS = "record_no bigint, output_id bigint, comment_id string, happened_at timestamp, day int"
 _MATCHES = (
     "record_no bigint, comment_id string, output_id bigint, scored_at timestamp, "
     "overdue boolean, batch_no bigint"
@@ -43,31 +44,8 @@ def label_arrivals(
     return StreamJob(start(records, output, store, every), results.read)
 
 
-def _rated(records: DataFrame, labeller: Labeller) -> DataFrame:
-    """Each comment's last record with its ``rating``, which is null without a text or a date."""
-    texts = with_lone_no(records, "record_no").select(
-        *_COMMENT_KEY,
-        "record_no",
-        F.when(F.isnotnull("comment"), utc_date("published_at")).alias("published_on"),
-        F.expr("zeroifnull(like_count) as likes"),
-        F.expr("coalesce(comment, '') as comment"),
-    )
-    rating = "nvl2(published_on, struct(published_on, sentiment, likes), null) as rating"
-    rater = replace(labeller, models={"sentiment": labeller.models["sentiment"]})
-    rated = rater.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating)
-    return latest(rated, _COMMENT_KEY, ["record_no"])
-
-
-def _corrections(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """What the ratings that ``arrived`` add to the daily totals, and take back of ``known`` ones."""
-    replaced = known.withColumnsRenamed({"record_no": "known_no", "rating": "known"})
-    return (
-        join_lookup(arrived, replaced, _COMMENT_KEY, "left")
-        .where("known_no is null or known_no < record_no")
-        .selectExpr("inline(array((rating as change, 1L as n), (known as change, -1L as n)))")
-        .where("change is not null")
-        .selectExpr("change.published_on", "change.sentiment", "n", "n * change.likes as likes")
-    )
+def _day(time: str) -> Column:
+    return F.unix_date(utc_date(time))
 
 
 def total_daily_sentiment(
@@ -75,27 +53,39 @@ def total_daily_sentiment(
 ) -> StreamJob:
     """Keep ``days``: comments and likes per day of publication and sentiment, over current records only.
 
-    ``ratings`` remembers what each comment contributes, so a newer record takes back its predecessor's
-    part and no text is ever rated twice.
+    The state remembers what each comment contributes, so a newer record takes back its predecessor's part,
+    and a batch reads no history but that of its own comments. A model that needs a join cannot run in the
+    stream itself. The state then holds texts instead of ratings, and a restart needs the same model.
     """
-    spark = comments.sparkSession
-    ratings = KeyedTable(spark, f"{output}/ratings", _RATINGS, _COMMENT_KEY, ["record_no"])
-    days = Table(spark, f"{output}/days", _DAYS)
+    days, model = Table(comments.sparkSession, f"{output}/days", _DAYS), labeller.models["sentiment"]
+    rater = replace(labeller, models={"sentiment": model})
+    in_stream = not isinstance(model, WeightModel) or model.inline is not None
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        ratings.upsert(_rated(spread(batch), labeller), batch_no)
-        arrived = ratings.changes(batch_no)
-        known = ratings.read(matching=arrived.select(*_COMMENT_KEY), before_batch=batch_no)
+    # A record without a text or a date has no day. It counts nowhere, but still supersedes.
+    records = with_lone_no(comments, "record_no").select(
+        *_COMMENT_KEY,
+        "record_no",
+        F.when(F.isnotnull("comment"), _day("published_at")).alias("day"),
+        F.expr("zeroifnull(like_count) as likes"),
+        F.expr("coalesce(comment, '') as comment"),
+    )
+    versions = rater.label(records).drop("comment") if in_stream else records
+    changes = corrections(versions, _COMMENT_KEY, "record_no").where("day is not null")
+
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        if days.has(batch_no):
+            discard(batch)
+            return
+        rated = batch if in_stream else rater.label(staged(batch))
         totals = (
-            _corrections(arrived, known)
+            rated.selectExpr("date_from_unix_date(day) as published_on", "sentiment", "n", "n * likes as likes")
             .union(days.read(before=batch_no))
             .groupBy("published_on", "sentiment")
             .agg(F.sum("n").alias("n"), F.sum("likes").alias("likes"))
         )
         days.replace(totals.where("n > 0"), batch_no)
 
-    records = comments.select("record_no", "comment_id", "comment", "published_at", "like_count")
-    return StreamJob(start(records, output, store, every), days.read)
+    return StreamJob(start(changes, output, publish, every), days.read)
 
 
 def _matched(events: DataFrame, deadline: timedelta) -> DataFrame:
@@ -104,12 +94,23 @@ def _matched(events: DataFrame, deadline: timedelta) -> DataFrame:
     return first_answers(records.dropna(subset="record_no"), outputs.dropna(subset="output_id"), deadline)
 
 
+def _on_nearby_days(arrived: DataFrame, deadline: timedelta) -> Column:
+    """A filter for the scan: the days of the records that a batch can answer, and of their other outputs."""
+    found = rows_if_small(arrived.select("day").dropna().distinct(), MAX_PUSHED_KEYS)
+    if found is None:
+        return F.lit(True)
+    steps = range(math.ceil(deadline / timedelta(days=1)) + 1)
+    before, after = ({day + sign * step for (day,) in found for step in steps} for sign in (-1, 1))
+    return F.col("day").isin(before | after) & (F.isnull("record_no") | F.col("day").isin(before))
+
+
 def _within_reach(arrived: DataFrame, events: KeyedTable, deadline: timedelta, batch_no: int) -> DataFrame:
     """The earlier records whose match a batch can change, and the earlier outputs that could answer them."""
     moment, reach = F.unix_micros("happened_at"), deadline // timedelta(microseconds=1)
     spans = arrived.dropna(subset="comment_id").groupBy("comment_id")
     spans = spans.agg(F.min(moment).alias("earliest"), F.max(moment).alias("latest"))
-    history = events.read(matching=spans.select("comment_id"), before_batch=batch_no)
+    nearby = _on_nearby_days(arrived, deadline)
+    history = events.read(spans.select("comment_id"), batch_no, prune=lambda rows: rows.where(nearby))
     until = F.col("latest") + F.when(F.isnull("record_no"), reach).otherwise(0)
     near = join_lookup(history, spans, ["comment_id"]).where(moment.between(F.col("earliest") - reach, until))
     return near.select(*arrived.columns)
@@ -124,15 +125,15 @@ def match_scoring(
 ) -> StreamJob:
     """Keep ``matches``: for every record with a text, the first model output within ``deadline``.
 
-    Either side may come first, however late. Their ids and times are kept in ``events``, and each batch
-    matches again only those records of its comments that lie within the deadline of its own times.
+    Either side may come first, however late. Their ids and times are kept in ``events``, sorted by day. A batch
+    reads only the days within the deadline of its own, and matches again its comments' records there.
     """
     spark = comments.sparkSession
-    events = KeyedTable(spark, f"{output}/events", _EVENTS, _EVENT_KEY, ["happened_at"])
+    events = KeyedTable(spark, f"{output}/events", _EVENTS, _EVENT_KEY, ["happened_at"], cluster_by=["day"])
     matches = KeyedTable(spark, f"{output}/matches", _MATCHES, ["record_no"], ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        events.upsert(batch.distinct(), batch_no)
+        events.upsert(batch.distinct().withColumn("day", _day("happened_at")), batch_no)
         arrived = events.changes(batch_no)
         history = arrived.union(_within_reach(arrived, events, deadline, batch_no))
         matches.upsert(_matched(history, deadline).selectExpr("*", f"{batch_no}L as batch_no"), batch_no)
