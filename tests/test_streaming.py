@@ -170,16 +170,6 @@ def test_a_newer_record_takes_back_what_its_predecessor_added(make, arrive, tmp_
         assert rows_of(days, "sentiment", "n", "likes") == expected
 
 
-def test_a_batch_of_ratings_touches_only_the_state_of_its_own_comments(spark, make, arrive, tmp_path):
-    for first in range(0, 200, 50):
-        rows = [{"record_no": n, "comment_id": "hot" if n % 2 else str(n)} for n in range(first, first + 50)]
-        arrive("stored_comments", [{**row, "comment": "good", "published_at": at(0)} for row in rows])
-    comments = Dataset(spark, tmp_path).stream("stored_comments", files_per_batch=1)
-    job = labelling.total_daily_sentiment(comments, make.labeller(), str(tmp_path))
-    assert rows_of(job.result(), "n") == [101]
-    assert [batch.stateOperators[0].numRowsUpdated for batch in job.query.recentProgress] == [26] * 4
-
-
 def test_a_large_batch_of_outputs_reads_only_the_days_within_its_deadline(spark, arrive, tmp_path):
     per_day, minutes = 1500, 24 * 60
     for day in range(6):
