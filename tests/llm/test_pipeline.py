@@ -64,6 +64,14 @@ def test_a_whole_run_equals_the_stages_and_leaves_its_files(spark, folder, outpu
     assert read_token_files(spark, str(tmp_path)).count() == len(digests)
 
 
+def test_the_command_line_writes_the_same_files(spark, folder, outputs, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda cores: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path)])
+    corpus_pipeline.main()
+    assert sorted(read_token_files(spark, str(tmp_path), with_ids=False).collect()) == sorted(outputs["token_files"])
+    assert f"{sum(row.n_tokens for row in outputs['token_files'])}|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
 def test_empty_tables_and_odd_rows_pass_all_stages(spark, tmp_path, texts):
     rows = [(n % 9 or None, text, None, None, None) for n, text in enumerate(texts)]
