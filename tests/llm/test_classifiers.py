@@ -81,6 +81,32 @@ def test_interactions_are_learned_that_linear_weights_miss(spark):
     assert accuracy(0) < 0.8
 
 
+def test_interactions_are_learned_for_each_of_twelve_groups(spark):
+    # Every invented group is named in a twelfth of the toxic texts, and as often in harmless ones.
+    chance = random.Random(9)
+    cases = [(n % 12, n // 12 % 2) for n in range(2880)]
+    docs = documents(spark, [f"{prose(chance, 12)} {chr(97 + a)}orgs are {['damp', 'dusty'][b]}" for a, b in cases])
+    labels = frame(spark, [(n, int(a % 2 == b)) for n, (a, b) in enumerate(cases[:2400])], LABELS)
+    scored = by_id(score_toxicity(docs, fit_toxicity(docs, labels)))
+    right = [(scored[n].score >= 0.5) == (a % 2 == b) for n, (a, b) in enumerate(cases)]
+    assert all(np.mean(right[2400 + group :: 12]) >= 0.9 for group in range(12))
+
+
+def test_a_rare_insult_of_a_minority_language_counts(spark):
+    # The language and its insult are made up. Only three labelled texts have that insult.
+    chance, minority = random.Random(10), str.maketrans("bdklmnprst", "cfghjqvwxz")
+
+    def foreign(toxic: int) -> str:
+        return prose(chance, 40).lower().translate(minority) + " zopencazo" * toxic
+
+    cases = [(prose(chance, 40) + " dunderheads" * (n % 5 == 0), int(n % 5 == 0)) for n in range(300)]
+    cases += [(foreign(n < 3), int(n < 3)) for n in range(20)]
+    labels = frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(cases)], LABELS)
+    model = fit_toxicity(documents(spark, [text for text, _ in cases]), labels)
+    scored = by_id(score_toxicity(documents(spark, [foreign(n % 2) for n in range(20)]), model))
+    assert sorted(n for n, row in scored.items() if row.score >= 0.5) == list(range(1, 20, 2))
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts(spark):
     chance = random.Random(7)
     docs = documents(spark, [prose(chance, 40) + " dunderheads" * (n % 5 == 0) for n in range(300)])

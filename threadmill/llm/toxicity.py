@@ -2,16 +2,18 @@
 
 Besides a weight, every term has a short vector, and each pair of terms in a text adds the product of
 their vectors. So the model can learn that a word is harmless alone and abusive beside a group's name.
+Every term of the labelled texts takes part, however rare; penalties keep the model from fitting their noise.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import as_binaries, bytes_of, distinct, owners, ranges, scramble
+from threadmill.llm.arrays import as_binaries, bounds_of, bytes_of, distinct, owners, ranges, scramble
 from threadmill.llm.samples import labelled_sample
 from threadmill.llm.tasks import Columns, map_portions, per_worker, releasing_shuffles, with_text_columns
 from threadmill.llm.words import ALPHANUMERIC, Words, hashes
@@ -20,11 +22,8 @@ from threadmill.sources.folders import staged, staging_scope
 
 MAX_LABELLED_ROWS = 20_000
 STEM_BYTES = (5, 6, 7)
-
-# A term enters the model if its G statistic is unlikely to be chance, or if so many toxic texts have it
-# that it may matter as another term's partner.
-MIN_EVIDENCE = 14.0
-MIN_PARTNER_SHARE = 0.2
+# Terms are hashed into so many buckets that few share one. A model stores those that its texts fill.
+TERM_BUCKETS = 1 << 24
 
 _STEPS, _STEP_ROWS, _LEARNING_RATE = 500, 256, 0.15
 _DROPOUT, _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 0.1, 1.0
@@ -32,13 +31,13 @@ _PORTION_BYTES = 1024 * 1024
 
 
 def _terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash and those of its first bytes, which its inflections share, with the word's number."""
+    """Each word's bucket and those of its first bytes, which its inflections share, with the word's number."""
     spelling, bounds = bytes_of(vocabulary)
     padded = np.append(spelling, np.zeros(8, np.uint8))
     heads = np.ndarray(len(spelling), "<u8", padded, strides=1)[bounds[:-1]]
     terms = [hashes(vocabulary), *(scramble(heads & (1 << 8 * size) - 1) for size in STEM_BYTES)]
     word, kind = np.nonzero(np.diff(bounds)[:, None] >= np.array([0, *STEM_BYTES]))
-    return np.stack(terms)[kind, word].view(np.int64), word
+    return (np.stack(terms)[kind, word] % TERM_BUCKETS).view(np.int64), word
 
 
 def _texts_with_terms(words: Words, word_of: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,16 +48,30 @@ def _texts_with_terms(words: Words, word_of: np.ndarray, terms: np.ndarray) -> t
     return np.divmod(distinct(np.repeat(text, counts) << 32 | terms[ranges(bounds[word], counts)]), 1 << 32)
 
 
-def _presence(texts: pa.Array, known: np.ndarray) -> np.ndarray:
-    """One row per text: which of the ``known`` terms, a sorted array of hashes, it has."""
-    present = np.zeros((len(texts), len(known)), bool)
-    if len(known):
-        words = Words(texts, ALPHANUMERIC)
-        terms, word_of = _terms(words.vocabulary)
-        places = np.searchsorted(known[:-1], terms)
-        matched = known[places] == terms
-        present[_texts_with_terms(words, word_of[matched], places[matched])] = True
-    return present
+@dataclass(frozen=True)
+class _SparseRows:
+    """A matrix of zeros and ones: the ``columns`` of the ones, which ``bounds`` cuts into rows."""
+
+    columns: np.ndarray
+    bounds: np.ndarray
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(self.bounds) - 1, *values.shape[1:]))
+        filled = np.flatnonzero(np.diff(self.bounds))
+        totals[filled] = np.add.reduceat(values.take(self.columns, axis=0), self.bounds[filled], dtype=np.float64)
+        return totals
+
+
+def _presence(texts: pa.Array, known: np.ndarray) -> _SparseRows:
+    """One row per text: which of the ``known`` terms, a sorted array of buckets, it has."""
+    if not len(known):
+        return _SparseRows(np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
+    words = Words(texts, ALPHANUMERIC)
+    terms, word_of = _terms(words.vocabulary)
+    places = np.searchsorted(known[:-1], terms)
+    matched = known[places] == terms
+    text, term = _texts_with_terms(words, word_of[matched], places[matched])
+    return _SparseRows(term, bounds_of(np.bincount(text, minlength=len(texts))))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -67,78 +80,99 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A bias, and for each of the sorted term hashes a weight and a row of factors."""
+    """A bias, and for each of the sorted term buckets a weight and a row of factors."""
 
     terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _own(self) -> np.ndarray:
+        return self.weights - 0.5 * np.einsum("ij,ij->i", self.factors, self.factors)
+
+    def logits(self, present: _SparseRows | np.ndarray) -> np.ndarray:
         """The sum over all pairs is half of the summed vectors' square less their own squares."""
-        own = self.weights - 0.5 * np.square(self.factors).sum(axis=1)
-        return self.bias + present @ own + 0.5 * np.square(present @ self.factors).sum(axis=1)
+        return self.bias + present @ self._own + 0.5 * np.square(present @ self.factors).sum(axis=1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.logits(_presence(texts, self.terms).astype(np.float64))).round(12)
+        return _sigmoid(self.logits(_presence(texts, self.terms))).round(12)
 
 
-def _telling_terms(sample: DataFrame, rows: int, toxic_rows: int) -> np.ndarray:
-    """The terms with evidence behind them. Any other would only fit the sample's noise."""
+def _term_counts(sample: DataFrame) -> list[np.ndarray]:
+    """All terms in ascending order, the number of texts with each, and the mean number of terms in those."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"], ALPHANUMERIC)
         terms, word_of = _terms(words.vocabulary)
         terms, numbers = np.unique(terms, return_inverse=True)
         text, term = _texts_with_terms(words, word_of, numbers)
-        toxic = term[batch["label"].to_numpy()[text] == 1]
-        return {"term": terms, "texts": np.bincount(term), "toxic": np.bincount(toxic, minlength=len(terms))}
-
-    def log_likelihood(toxic: str, texts: str) -> str:
-        parts = (f"({toxic})", f"({texts} - ({toxic}))")
-        return " + ".join(f"zeroifnull({part} * ln(try_divide({part}, {texts})))" for part in parts)
+        return {"term": terms, "texts": np.bincount(term), "partners": np.bincount(term, np.bincount(text)[text])}
 
-    apart = f"{log_likelihood('toxic', 'texts')} + {log_likelihood(f'{toxic_rows} - toxic', f'{rows} - texts')}"
-    evidence = F.expr(f"2 * ({apart} - ({log_likelihood(str(toxic_rows), str(rows))}))")
-    chosen = (
-        map_portions(sample, count, "term long, texts long, toxic long")
+    counts = (
+        map_portions(sample, count, "term long, texts long, partners double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((evidence >= MIN_EVIDENCE) | (F.col("toxic") >= max(2, MIN_PARTNER_SHARE * toxic_rows)))
+        .agg(F.sum("texts"), F.sum("partners") / F.sum("texts"))
     )
-    return np.sort(chosen.select("term").toArrow()["term"].to_numpy())
+    return [column.to_numpy() for column in counts.toArrow().sort_by("term").columns]
 
 
-def _descend(model: FactorizationMachine, packed_rows: np.ndarray, labels: np.ndarray) -> None:
-    """Lower the penalised log loss with Adam, in place.
+def _adam(
+    moments: np.ndarray, rows: np.ndarray, gradient: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Update these ``rows`` of both moments; their mean gradient, and the rate at which to follow it."""
+    mean, square = moments.take(rows, axis=1)
+    mean += 0.1 * (gradient - mean)
+    square += 0.01 * (np.square(gradient) - square)
+    moments[0][rows], moments[1][rows] = mean, square
+    rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+    return mean, rate / (np.sqrt(square) + 1e-4)
 
-    Penalties grow with the root of a term's frequency, as the noise in its gradient does. Terms are
-    dropped at random, so that one insult counts even though most toxic texts have several.
+
+def _descend(
+    model: FactorizationMachine, texts: _SparseRows, labels: np.ndarray, frequency: np.ndarray, partners: np.ndarray
+) -> None:
+    """Lower the penalised log loss with proximal Adam, in place. A step touches only the terms of its rows.
+
+    Penalties grow with the root of a term's frequency, as the noise in its gradient does, and that of the
+    weights also with the error that is left. The many pairs of rare terms in a long text could learn it by
+    heart, so vectors cost more and move more slowly the more ``partners`` they meet.
+
+    Every other row loses terms at random, so that one insult counts even though most toxic texts have
+    several. The rest stay whole, as texts are when they are scored.
     """
-    random, size = np.random.default_rng(0), len(model.terms)
-    frequency = np.stack([(packed_rows >> bit & 1).sum(axis=0) for bit in range(7, -1, -1)], 1).ravel()[:size]
-    noise = np.sqrt(frequency) / len(labels)
-    parameters = (model.bias, model.weights, model.factors)
-    moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+    random, lengths = np.random.default_rng(0), np.diff(texts.bounds)
+    bias_moments, weight_moments, factor_moments = (
+        np.zeros((2, *values.shape), np.float32) for values in (model.bias, model.weights, model.factors)
+    )
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_STEP_ROWS)
-        present = np.unpackbits(packed_rows[rows], axis=1, count=size).view(bool)
-        present[present] = random.random(np.count_nonzero(present)) >= _DROPOUT
-        present = present.astype(np.float32)
-        error = (_sigmoid(model.logits(present)) - labels[rows]) / _STEP_ROWS
-        by_term = error @ present
-        by_pair = present.T @ (error[:, None] * (present @ model.factors))
-        gradients = (
-            error.sum(),
-            by_term + _WEIGHT_PENALTY * noise * np.sign(model.weights),
-            by_pair + (_FACTOR_PENALTY * noise - by_term)[:, None] * model.factors,
-        )
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (np.square(gradient) - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-4)
+        row, term = owners(bounds_of(lengths[rows])), texts.columns[ranges(texts.bounds[rows], lengths[rows])]
+        kept = random.random(len(row)) >= _DROPOUT * (row & 1)
+        row, (seen, term, counts) = row[kept], np.unique(term[kept], return_inverse=True, return_counts=True)
+        present = _SparseRows(term, bounds_of(np.bincount(row, minlength=_STEP_ROWS)))
+        weights, factors = model.weights[seen], model.factors.take(seen, axis=0)
+
+        logits = FactorizationMachine(model.terms[seen], model.bias, weights, factors).logits(present)
+        error = (_sigmoid(logits) - labels[rows]) / _STEP_ROWS
+        pulls = (error, *(error * (present @ factors).T))
+        by_term, by_pair = np.hsplit(np.stack([np.bincount(term, pull[row]) for pull in pulls], 1), [1])
+        # Each occurrence pays its share of the term's penalty.
+        noise = counts / (np.sqrt(frequency[seen]) * _STEP_ROWS * (1 - _DROPOUT / 2))
+
+        mean, rate = _adam(bias_moments, np.arange(1), error.sum(), step)
+        model.bias[:] -= rate * mean
+
+        mean, rate = _adam(weight_moments, seen, by_term[:, 0], step)
+        penalty = max(_WEIGHT_PENALTY, _STEP_ROWS * np.sqrt(np.square(error).mean())) * noise
+        weights -= rate * mean
+        model.weights[seen] = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty, 0)
+
+        mean, rate = _adam(factor_moments, seen, by_pair - by_term * factors, step)
+        penalty = _FACTOR_PENALTY * (1 + partners[seen] / frequency[seen]) * noise
+        rate /= np.sqrt(partners[seen])[:, None]
+        model.factors[seen] = (factors - rate * mean) / (1 + rate * penalty[:, None])
 
 
 @staging_scope()
@@ -147,18 +181,18 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit on a :func:`~threadmill.llm.samples.labelled_sample` of at most ``max_rows`` documents.
 
-    Copies of a text count once. Spark counts and tests the sample's terms, and what is collected is one bit
-    per document and telling term. ``factors`` is the length of the terms' vectors; 0 leaves a linear
+    Copies of a text count once. Spark counts the sample's terms, and what is collected is four bytes for each
+    distinct term of a document. ``factors`` is the length of the terms' vectors; 0 leaves a linear
     model. Without labelled rows, the model finds nothing toxic.
     """
     with releasing_shuffles(docs.sparkSession):
         sample = spread(staged(labelled_sample(docs, labels, max_rows).select("text", "label").distinct()))
         rows, toxic_rows = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-        terms = _telling_terms(sample, rows, toxic_rows)
+        terms, frequency, partners = _term_counts(sample)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        bits = np.packbits(_presence(batch["text"], terms), axis=1)
-        return {"label": batch["label"], "bits": as_binaries(bits, np.arange(len(bits) + 1) * bits.shape[1])}
+        present = _presence(batch["text"], terms)
+        return {"label": batch["label"], "terms": as_binaries(present.columns.astype("<i4"), 4 * present.bounds)}
 
     model = FactorizationMachine(
         terms,
@@ -167,9 +201,10 @@ def fit_toxicity(
         factors=0.01 * np.random.default_rng(0).standard_normal((len(terms), factors), np.float32),
     )
     if len(terms):
-        table = map_portions(sample, describe, "label float, bits binary", capacity=_PORTION_BYTES).toArrow()
-        table = table.sort_by([("bits", "ascending"), ("label", "ascending")])
-        _descend(model, bytes_of(table["bits"].combine_chunks())[0].reshape(rows, -1), table["label"].to_numpy())
+        table = map_portions(sample, describe, "label float, terms binary", capacity=_PORTION_BYTES).toArrow()
+        table = table.sort_by([("terms", "ascending"), ("label", "ascending")])
+        content, bounds = bytes_of(table["terms"].combine_chunks())
+        _descend(model, _SparseRows(content.view("<i4"), bounds // 4), table["label"].to_numpy(), frequency, partners)
     return model
 
 
