@@ -3,12 +3,15 @@
 Words about one subject occur together. The leading principal components of the words' similarities, rotated
 until each rests on few words, are the subjects (Rohe and Zeng, 2023). The similarity matrix is never built:
 each step of a subspace iteration is one pass of Spark over the texts. Every word takes part, by its hash, and
-is weighted down the commoner it is.
+is weighted down the commoner it is. Hashes serve only to find the axes: a last pass gives each word its own
+loadings, from the words that it stands with.
 """
 
 import logging
 import sys
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from threadmill.limits import require_positive
 from threadmill.models.training import ModelTables
 from threadmill.models.weights import HUNDREDTHS
-from threadmill.operators.scaling import first_per_key, spread
+from threadmill.operators.scaling import deal_out, first_per_key, spread
 from threadmill.sources.folders import staged
 
 # This module's functions travel with their tasks, so workers need no copy of the package.
@@ -57,13 +60,26 @@ def _varimax(axes: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.
     return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few texts at a time, with the positions at which their ``buckets`` start and the last ones end."""
+    for batch in batches:
+        for first in range(0, len(batch), _TEXTS_AT_ONCE):
+            portion = batch[first : first + _TEXTS_AT_ONCE]
+            bounds = portion["buckets"].offsets.to_numpy()
+            yield portion, bounds - bounds[0]
+
+
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    order = np.argsort(rows)
+    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    total[rows[order[firsts]]] += np.add.reduceat(values[order], firsts)
+
+
 def _add_products(total: np.ndarray, rows: np.ndarray, bounds: np.ndarray, basis: np.ndarray) -> None:
     """Add to each of a text's ``rows`` of ``total`` the mean of its rows of ``basis``."""
     sizes = np.diff(bounds)
     means = np.add.reduceat(basis[rows], bounds[:-1]) / sizes[:, None].astype(basis.dtype)
-    order = np.argsort(rows)
-    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    total[rows[order[firsts]]] += np.add.reduceat(np.repeat(means, sizes, axis=0)[order], firsts)
+    _add_rows(total, rows, np.repeat(means, sizes, axis=0))
 
 
 def _multiply(texts: DataFrame, buckets: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -73,11 +89,8 @@ def _multiply(texts: DataFrame, buckets: np.ndarray, basis: np.ndarray) -> np.nd
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, axes = shared.value
         total = np.zeros_like(axes)
-        for batch in batches:
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                lists = batch[0][first : first + _TEXTS_AT_ONCE]
-                bounds = lists.offsets.to_numpy()
-                _add_products(total, np.searchsorted(known, lists.flatten()), bounds - bounds[0], axes)
+        for portion, bounds in _portions(batches):
+            _add_products(total, np.searchsorted(known, portion["buckets"].flatten()), bounds, axes)
         for first in range(0, len(total), _ROWS_PER_BLOCK):
             yield pa.record_batch({"first": [first], "sums": [total[first:][:_ROWS_PER_BLOCK].tobytes()]})
 
@@ -88,7 +101,8 @@ def _multiply(texts: DataFrame, buckets: np.ndarray, basis: np.ndarray) -> np.nd
         yield pa.record_batch({"first": part["first"][:1], "sums": [total.astype(np.float32).tobytes()]})
 
     schema = "first long, sums binary"
-    blocks = texts.mapInArrow(products, schema).groupBy("first").applyInArrow(add_up, schema).collect()
+    partial = texts.select("buckets").mapInArrow(products, schema)
+    blocks = partial.groupBy("first").applyInArrow(add_up, schema).collect()
     shared.destroy()
     return np.frombuffer(b"".join(sums for _, sums in sorted(blocks)), np.float32).reshape(-1, width)
 
@@ -123,28 +137,85 @@ def _chance_strength(own_strengths: np.ndarray, texts: int) -> float:
     return max(MIN_STRENGTH, 1.05 * edge)
 
 
-def _loadings(texts: DataFrame, max_subjects: int) -> pa.Table:
-    """For each subject, strongest first, its buckets with their relative ``loading`` and their ``weight``."""
+def _company(texts: DataFrame, buckets: np.ndarray, axes: np.ndarray, column: int) -> DataFrame:
+    """Partial sums of each word's mass, and of the ``axes`` of the other words in its texts."""
+    shared = texts.sparkSession.sparkContext.broadcast((buckets, axes))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, basis = shared.value
+        for portion, bounds in _portions(batches):
+            words, sizes = portion["words"].flatten().dictionary_encode(), np.diff(bounds)
+            rows, mass = words.indices.to_numpy(), np.repeat(1 / sizes, sizes)
+            own = basis[np.searchsorted(known, portion["buckets"].flatten())]
+            others = np.repeat(np.add.reduceat(own, bounds[:-1]), sizes, axis=0) - own
+            total = np.zeros((len(words.dictionary), basis.shape[1]), np.float32)
+            _add_rows(total, rows, others * mass[:, None].astype(np.float32))
+            cells = [row.tobytes() for row in total]
+            yield pa.record_batch({"token": words.dictionary, "mass": np.bincount(rows, mass), "cells": cells})
+
+    company = staged(texts.mapInArrow(sums, "token string, mass double, cells binary").withColumn("at", F.lit(column)))
+    shared.destroy()
+    return company
+
+
+def _word_loadings(company: Iterable[DataFrame], strengths: np.ndarray, rotation: np.ndarray, count: int) -> DataFrame:
+    """Each subject's words with their relative ``loading`` and their ``weight``.
+
+    The eigenvector equation is solved for every word, given the others in its texts. So a word owes nothing
+    to those that merely share its bucket.
+    """
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(len(strengths) + 1))
+        for batch in batches:
+            for row in batch.to_pylist():
+                total, cells = totals[row["token"]], np.frombuffer(row["cells"], np.float32)
+                total[row["at"] : row["at"] + len(cells)] += cells
+                total[-1] += row["mass"]
+        sums, mass = np.hsplit(np.stack(list(totals.values())), [-1])
+        scale = 1 / np.sqrt(mass + MASS_OFFSET)
+        values = scale * sums / (strengths - mass / (mass + MASS_OFFSET)) @ rotation
+        yield pa.record_batch({"token": list(totals), "scale": scale[:, 0], "loads": list(values.astype(np.float32))})
+
+    parts = reduce(DataFrame.union, company)
+    groups = 1 + parts.agg(F.approx_count_distinct("token")).first()[0] // _ROWS_PER_BLOCK
+    grouped = deal_out(parts.withColumn("block", F.pmod(F.xxhash64("token"), F.lit(groups))), "block").groupBy("block")
+    words = staged(grouped.applyInArrow(solve, "token string, scale double, loads array<float>"))
+    cells = words.selectExpr("token", "scale", "posexplode(loads) as (label_pos, value)").where("value > 0")
+    return (
+        cells.join(F.broadcast(cells.groupBy("label_pos").agg(F.max("value").alias("top"))), "label_pos")
+        .where(F.col("value") / F.col("top") >= MIN_RELATIVE_LOADING)
+        .selectExpr(
+            "label_pos",
+            "token",
+            f"bigint(rint({HUNDREDTHS} * sqrt({count}) * scale * value)) as weight",
+            "round(value / top, 3) as loading",
+        )
+    )
+
+
+def _loadings(texts: DataFrame, max_subjects: int) -> DataFrame:
+    """For each subject, strongest first, its words with their relative ``loading`` and their ``weight``."""
     cells = texts.selectExpr("explode(buckets) as bucket", "1 / size(buckets) as mass")
     table = cells.groupBy("bucket").agg(F.sum("mass"), F.sum(F.sqrt("mass"))).toArrow().sort_by("bucket")
     (buckets, mass, total), count = (column.to_numpy() for column in table.columns), texts.count()
     scale = (1 / np.sqrt(mass + MASS_OFFSET)).astype(np.float32)[:, None]
+    nothing = texts.sparkSession.createDataFrame([], "label_pos int, token string, weight long, loading double")
+    if not count:
+        return nothing
 
-    subjects = np.zeros((0, 0))
-    if count:
-        chance = _chance_strength(mass / (mass + MASS_OFFSET), count)
-        strengths, axes = _strong_axes(
-            lambda basis: scale * _multiply(texts, buckets, scale * basis), len(buckets), chance, max_subjects
-        )
-        subjects = _varimax(axes)
-        # Words that are merely common also form an axis. Without the average text, it has no strength left.
-        net = strengths @ np.square(axes.T @ subjects) - np.square(total @ (scale * subjects)) / count
-        subjects = subjects[:, np.argsort(-net, kind="stable")[: np.count_nonzero(net > MIN_STRENGTH)]]
-    relative = subjects / subjects.max(axis=0, initial=0)
-    rows, numbers = members = np.nonzero(relative >= MIN_RELATIVE_LOADING)
-    weights = np.rint(HUNDREDTHS * np.sqrt(count) * (scale * subjects)[members]).astype(np.int64)
-    loadings = relative[members].astype(np.float64).round(3)
-    return pa.table({"bucket": buckets[rows], "label_pos": numbers, "loading": loadings, "weight": weights})
+    chance = _chance_strength(mass / (mass + MASS_OFFSET), count)
+    strengths, axes = _strong_axes(
+        lambda basis: scale * _multiply(texts, buckets, scale * basis), len(buckets), chance, max_subjects
+    )
+    if not len(strengths):
+        return nothing
+    subjects = _varimax(axes)
+    rotation = axes.T @ subjects
+    # Words that are merely common also form an axis. Without the average text, it has no strength left.
+    net = strengths @ np.square(rotation) - np.square(total @ (scale * subjects)) / count
+    rotation = rotation[:, np.argsort(-net, kind="stable")[: np.count_nonzero(net > MIN_STRENGTH)]]
+    return _word_loadings([_company(texts, buckets, scale * axes, 0)], strengths, rotation, count)
 
 
 def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> ModelTables:
@@ -154,18 +225,13 @@ def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> Mod
     """
     require_positive(max_subjects=max_subjects)
     filled = spread(word_sets.where("size(words) > 0"))
-    words = staged(filled.selectExpr("explode(words) as token").groupBy("token").count())
-    folded = words.count() > WORD_BUCKETS
+    folded = filled.selectExpr("explode(words)").distinct().count() > WORD_BUCKETS
 
     def bucket(word: Column) -> Column:
         return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)) if folded else F.xxhash64(word)
 
-    loadings = _loadings(staged(filled.select(F.transform("words", bucket).alias("buckets"))), max_subjects)
-    # Words share buckets only if they outnumber them. A bucket's loading is then that of its commonest word.
-    commonest = F.expr("max_by(token, struct(count, token)) as token")
-    named = words.groupBy(bucket(F.col("token")).alias("bucket")).agg(commonest)
-    members = named.join(word_sets.sparkSession.createDataFrame(loadings), "bucket")
-    members = staged(members.selectExpr(f"'{TASK}' as task", "int(label_pos)", "token", "weight", "loading"))
+    texts = staged(filled.select("words", F.transform("words", bucket).alias("buckets")))
+    members = staged(_loadings(texts, max_subjects).selectExpr(f"'{TASK}' as task", "*"))
     keywords = first_per_key(members, ["label_pos"], [F.desc("loading"), "token"], KEYWORDS, "place")
     label = F.expr("array_join(sort_array(collect_list(struct(place, token))).token, ' ') as label")
     return ModelTables(
