@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import pytest
@@ -201,6 +201,13 @@ def test_the_search_widens_until_it_has_all_subjects(make, tmp_path):
     assert subjects_among(make, texts, tmp_path) == [(words, 60) for words in subjects]
 
 
+def test_hundreds_of_equally_strong_subjects_are_all_found(make, tmp_path):
+    rng, subjects = random.Random(9), [INVENTED_WORDS[first : first + 6] for first in range(0, 1800, 6)]
+    texts = [list(three) for words in subjects for three in combinations(words, 3)]
+    rng.shuffle(texts)
+    assert subjects_among(make, texts, tmp_path) == [(words, 20) for words in subjects]
+
+
 def test_words_that_share_a_bucket_keep_their_own_loadings(spark, make, tmp_path, monkeypatch):
     monkeypatch.setattr("threadmill.models.subjects.WORD_BUCKETS", 1024)
     rng, subjects = random.Random(8), [INVENTED_WORDS[first : first + 6] for first in range(0, 24, 6)]

@@ -5,21 +5,23 @@ until each rests on few words, are the subjects (Rohe and Zeng, 2023). The simil
 each step of a subspace iteration is one pass of Spark over the texts. Every word takes part, by its hash, and
 is weighted down the commoner it is. Hashes serve only to find the axes: a last pass gives each word its own
 loadings, from the words that it stands with.
+
+A matrix with a row per bucket is a DataFrame of *blocks*: the number of the ``first`` row, and the ``cells`` of
+``height`` rows. Only a few of its columns are held in one place at a time, so subjects need no cap.
 """
 
-import logging
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadmill.limits import require_positive
 from threadmill.models.training import ModelTables
 from threadmill.models.weights import HUNDREDTHS
 from threadmill.operators.scaling import deal_out, first_per_key, spread
@@ -28,14 +30,12 @@ from threadmill.sources.folders import staged
 # This module's functions travel with their tasks, so workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-log = logging.getLogger(__name__)
-
 TASK = "subject"
 KEYWORDS = 8
 
-# These two bound the basis that is broadcast, at four bytes for each bucket and subject.
+# These two bound the part of the basis that is broadcast, at four bytes for each bucket and axis.
 WORD_BUCKETS = 1 << 18
-MAX_SUBJECTS = 256
+_AXES_AT_ONCE = 80
 
 # Added to every word's mass, so that a few chance meetings of rare words do not look like a subject.
 MASS_OFFSET = 1.0
@@ -47,17 +47,41 @@ _FIRST_WIDTH, _SPARE_AXES, _PASSES = 80, 16, 9
 _TEXTS_AT_ONCE, _ROWS_PER_BLOCK = 2048, 2048
 
 
-def _varimax(axes: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
-    """Rotate orthonormal axes until each has few large loadings, and point these upwards (Kaiser, 1958)."""
-    rotated, reached = axes, 0.0
+def _cells(block: Row) -> np.ndarray:
+    return np.frombuffer(block.cells, np.float32).reshape(-1, block.height).T.astype(np.float64)
+
+
+def _summed(blocks: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``value`` over the blocks of a matrix."""
+    return blocks.rdd.map(lambda block: value(_cells(block))).treeReduce(np.add)
+
+
+def _slices(blocks: DataFrame, mix: np.ndarray) -> Iterator[np.ndarray]:
+    """A matrix times ``mix``, a few columns at a time."""
+    for part in np.hsplit(mix, range(_AXES_AT_ONCE, mix.shape[1], _AXES_AT_ONCE)):
+        mixed = blocks.rdd.map(lambda block, part=part: (block.first, (_cells(block) @ part).astype(np.float32)))
+        yield np.vstack([cells for _, cells in sorted(mixed.collect())])
+
+
+def _side_by_side(matrices: Iterable[DataFrame]) -> DataFrame:
+    """One staged matrix with the columns of all these. Cells lie column by column, so they are just joined."""
+    parts = reduce(DataFrame.union, (blocks.withColumn("part", F.lit(n)) for n, blocks in enumerate(matrices)))
+    cells = "aggregate(sort_array(collect_list(struct(part, cells))).cells, X'', (a, b) -> concat(a, b)) as cells"
+    return staged(deal_out(parts, "first").groupBy("first", "height").agg(F.expr(cells)))
+
+
+def _varimax(blocks: DataFrame, mix: np.ndarray, size: int, steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
+    """The rotation that gives each orthonormal axis of ``blocks @ mix`` few large, positive loadings (Kaiser, 1958)."""
+    rotation, reached = np.eye(mix.shape[1]), 0.0
     for _ in range(steps):
-        squares = rotated * rotated
-        left, gains, right = np.linalg.svd(axes.T @ (rotated * (squares - squares.mean(axis=0))))
-        rotated = axes @ (left @ right)
+        cubes = _summed(blocks, lambda cells, turn=mix @ rotation: cells.T @ (np.square(axes := cells @ turn) * axes))
+        left, gains, right = np.linalg.svd(mix.T @ cubes - rotation / size)
+        rotation = left @ right
         if gains.sum() <= reached * (1 + tolerance):
             break
         reached = gains.sum()
-    return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
+    skews = _summed(blocks, lambda cells, turn=mix @ rotation: ((cells @ turn) ** 3).sum(axis=0))
+    return rotation * np.where(skews < 0, -1, 1)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -82,12 +106,12 @@ def _add_products(total: np.ndarray, rows: np.ndarray, bounds: np.ndarray, basis
     _add_rows(total, rows, np.repeat(means, sizes, axis=0))
 
 
-def _multiply(texts: DataFrame, buckets: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The matrix of how much the ``buckets`` occur together in ``texts``, times ``basis``."""
-    shared, width = texts.sparkSession.sparkContext.broadcast((buckets, basis)), basis.shape[1]
+def _multiply(texts: DataFrame, buckets: np.ndarray, scale: np.ndarray, basis: np.ndarray, shift: float) -> DataFrame:
+    """The similarities of the ``buckets`` in ``texts``, less ``shift`` on the diagonal, times ``basis``."""
+    shared = texts.sparkSession.sparkContext.broadcast((buckets, scale, scale * basis))
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, axes = shared.value
+        known, _, axes = shared.value
         total = np.zeros_like(axes)
         for portion, bounds in _portions(batches):
             _add_products(total, np.searchsorted(known, portion["buckets"].flatten()), bounds, axes)
@@ -98,36 +122,45 @@ def _multiply(texts: DataFrame, buckets: np.ndarray, basis: np.ndarray) -> np.nd
         total = 0
         for part in parts:
             total += sum(np.frombuffer(sums.as_py(), np.float32).astype(np.float64) for sums in part["sums"])
-        yield pa.record_batch({"first": part["first"][:1], "sums": [total.astype(np.float32).tobytes()]})
+        first = part["first"][0].as_py()
+        _, scales, axes = (values[first:][:_ROWS_PER_BLOCK] for values in shared.value)
+        cells = (scales * total.reshape(axes.shape) - shift * axes / scales).astype(np.float32)
+        yield pa.record_batch({"first": [first], "height": [len(cells)], "cells": [cells.T.tobytes()]})
 
-    schema = "first long, sums binary"
-    partial = texts.select("buckets").mapInArrow(products, schema)
-    blocks = partial.groupBy("first").applyInArrow(add_up, schema).collect()
+    partial = deal_out(texts.select("buckets").mapInArrow(products, "first long, sums binary"), "first")
+    blocks = staged(partial.groupBy("first").applyInArrow(add_up, "first long, height long, cells binary"))
     shared.destroy()
-    return np.frombuffer(b"".join(sums for _, sums in sorted(blocks)), np.float32).reshape(-1, width)
+    return blocks
 
 
 def _strong_axes(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, chance: float, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues above ``chance`` with their vectors. The basis is widened until it holds them all."""
-    random, image, width = np.random.default_rng(0), np.zeros((size, 0), np.float32), _FIRST_WIDTH
+    multiply: Callable[[np.ndarray, float], DataFrame], size: int, chance: float
+) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """All eigenvalues above ``chance``, and a matrix with the mix of its columns that gives their vectors.
+
+    The basis is widened until it has room to spare.
+    """
+    random, width, basis, held = np.random.default_rng(0), min(_FIRST_WIDTH, size), (), 0
     while True:
-        width = min(width, size, limit + _SPARE_AXES)
-        image = np.hstack([image, random.standard_normal((size, width - image.shape[1]), np.float32)])
-        for step in range(_PASSES if width < size else 1):
-            basis = np.linalg.qr(image)[0]
-            product = multiply(basis)
-            # Every other step damps the middle of the noise instead of its lower end.
-            image = product - np.float32(step % 2 * chance / 2) * basis
-        strengths, turns = np.linalg.eigh(basis.T @ product)
-        strong = np.flatnonzero(strengths > chance)
-        if len(strong) + _SPARE_AXES <= width or width == min(size, limit + _SPARE_AXES):
-            break
-        width *= 2
-    if len(strong) > limit:
-        log.warning("There are more than %d subjects; raise max_subjects to see the weaker ones", limit)
-    return strengths[strong[-limit:]], basis @ turns[:, strong[-limit:]]
+        widths = np.diff([*range(held, width, _AXES_AT_ONCE), width])
+        fresh = (random.standard_normal((size, more), np.float32) / size**0.5 for more in widths)
+        basis = chain(basis, fresh)
+        for step in range(_PASSES):
+            # Every other step damps the middle of the noise instead of its lower end. The last one does not.
+            products = [multiply(part, step % 2 * chance / 2) for part in basis]
+            image = _side_by_side(products) if len(products) > 1 else products[0]
+            squares, turns = np.linalg.eigh(_summed(image, lambda cells: cells.T @ cells))
+            # Directions that have shrunk to the size of rounding errors cannot be made orthonormal.
+            real = squares > 1e-12 * squares.max()
+            strengths = np.sqrt(squares[real])
+            mix = turns[:, real] / strengths
+            basis, held = _slices(image, mix), len(strengths)
+            if not held:
+                break
+        strong = strengths > chance
+        if np.count_nonzero(strong) + _SPARE_AXES <= width or width == size:
+            return strengths[strong], image, mix[:, strong]
+        width = min(2 * width, size)
 
 
 def _chance_strength(own_strengths: np.ndarray, texts: int) -> float:
@@ -194,7 +227,7 @@ def _word_loadings(company: Iterable[DataFrame], strengths: np.ndarray, rotation
     )
 
 
-def _loadings(texts: DataFrame, max_subjects: int) -> DataFrame:
+def _loadings(texts: DataFrame) -> DataFrame:
     """For each subject, strongest first, its words with their relative ``loading`` and their ``weight``."""
     cells = texts.selectExpr("explode(buckets) as bucket", "1 / size(buckets) as mass")
     table = cells.groupBy("bucket").agg(F.sum("mass"), F.sum(F.sqrt("mass"))).toArrow().sort_by("bucket")
@@ -205,25 +238,26 @@ def _loadings(texts: DataFrame, max_subjects: int) -> DataFrame:
         return nothing
 
     chance = _chance_strength(mass / (mass + MASS_OFFSET), count)
-    strengths, axes = _strong_axes(
-        lambda basis: scale * _multiply(texts, buckets, scale * basis), len(buckets), chance, max_subjects
+    strengths, blocks, mix = _strong_axes(
+        lambda basis, shift: _multiply(texts, buckets, scale, basis, shift), len(buckets), chance
     )
     if not len(strengths):
         return nothing
-    subjects = _varimax(axes)
-    rotation = axes.T @ subjects
+    rotation, average, company = _varimax(blocks, mix, len(buckets)), [], []
+    for axes in _slices(blocks, mix):
+        company.append(_company(texts, buckets, scale * axes, len(average)))
+        average.extend(total @ (scale * axes))
     # Words that are merely common also form an axis. Without the average text, it has no strength left.
-    net = strengths @ np.square(rotation) - np.square(total @ (scale * subjects)) / count
+    net = strengths @ np.square(rotation) - np.square(average @ rotation) / count
     rotation = rotation[:, np.argsort(-net, kind="stable")[: np.count_nonzero(net > MIN_STRENGTH)]]
-    return _word_loadings([_company(texts, buckets, scale * axes, 0)], strengths, rotation, count)
+    return _word_loadings(company, strengths, rotation, count)
 
 
-def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> ModelTables:
+def find_subjects(word_sets: DataFrame) -> ModelTables:
     """A weight model of the subjects in the arrays of distinct ``words``. Labels are the keywords.
 
-    It has every subject that is stronger than chance, or the ``max_subjects`` strongest with a warning.
+    It has every subject that is stronger than chance.
     """
-    require_positive(max_subjects=max_subjects)
     filled = spread(word_sets.where("size(words) > 0"))
     folded = filled.selectExpr("explode(words)").distinct().count() > WORD_BUCKETS
 
@@ -231,7 +265,7 @@ def find_subjects(word_sets: DataFrame, max_subjects: int = MAX_SUBJECTS) -> Mod
         return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)) if folded else F.xxhash64(word)
 
     texts = staged(filled.select("words", F.transform("words", bucket).alias("buckets")))
-    members = staged(_loadings(texts, max_subjects).selectExpr(f"'{TASK}' as task", "*"))
+    members = staged(_loadings(texts).selectExpr(f"'{TASK}' as task", "*"))
     keywords = first_per_key(members, ["label_pos"], [F.desc("loading"), "token"], KEYWORDS, "place")
     label = F.expr("array_join(sort_array(collect_list(struct(place, token))).token, ' ') as label")
     return ModelTables(

@@ -7,7 +7,7 @@ from threadmill.functions.constants import constant_array
 from threadmill.functions.emoji import EmojiNames
 from threadmill.functions.logits import best_index
 from threadmill.functions.text import tokens
-from threadmill.models.subjects import MAX_SUBJECTS, TASK, find_subjects
+from threadmill.models.subjects import TASK, find_subjects
 from threadmill.operators.scaling import share_of_total, spread
 from threadmill.operators.versions import current_records
 from threadmill.plans.learn import save_and_reload
@@ -22,9 +22,7 @@ def _words(text: Column, emoji: EmojiNames) -> Column:
 
 
 @staging_scope()
-def discover_themes(
-    comments: DataFrame, emoji: EmojiNames, output: str, max_subjects: int = MAX_SUBJECTS
-) -> DataFrame:
+def discover_themes(comments: DataFrame, emoji: EmojiNames, output: str) -> DataFrame:
     """One row per subject among the current comments: its keywords, size and most typical comment.
 
     Comments with no subject word form the group with a null ``subject_no``. Texts with the same words
@@ -33,7 +31,7 @@ def discover_themes(
     """
     current = current_records(comments, "comment").where("comment is not null")
     texts = staged(current.withColumn("words", _words(F.col("comment"), emoji)))
-    tables = find_subjects(staged(texts.select("words").distinct()), max_subjects)
+    tables = find_subjects(staged(texts.select("words").distinct()))
     model = save_and_reload(tables, [TASK], output)[TASK]
 
     scores = F.col("scores")
