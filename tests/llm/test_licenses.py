@@ -42,6 +42,12 @@ def test_every_notice_matches_itself_fully_and_a_shortened_one_less(found):
     assert all(0.5 <= match.score < 1 for match in found[1].matches)
 
 
+def test_a_key_phrase_earns_its_label_without_the_optional_words(spark):
+    scanned = by_id(scan_licenses(documents(spark, ["MIT License", "The MIT License", "A license from MIT"])))
+    assert [[match.label for match in scanned[n].matches] for n in range(3)] == [["mit"], ["mit"], []]
+    assert 0 < scanned[0].matches[0].score < scanned[1].matches[0].score < 0.5
+
+
 def test_the_scan_runs_no_python(scanned):
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))

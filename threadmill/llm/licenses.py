@@ -21,7 +21,6 @@ from threadmill.operators.scaling import with_costly_column
 MAX_TEMPLATE_WORDS = 100_000
 MAX_ANCHORS = 4
 SLACK_WORDS = 3
-MIN_SCORE = 0.5
 
 _POSTINGS = (
     "anchor string, offset int, template int, label string, exact boolean, votes_needed int, "
@@ -79,7 +78,7 @@ def _anchor_hits(docs: DataFrame, anchors: list[str], reach: int) -> DataFrame:
     return hits.select("doc_id", "version", "n_words", F.inline_outer("hits"))
 
 
-def _verified(min_score: float) -> Column:
+def _verified() -> Column:
     """For a start on which anchors agree: the match, or null if the words there do not bear it out."""
     slack = F.when(F.col("exact"), 0).otherwise(SLACK_WORDS)
     begin = F.col("start") - slack - F.col("hit.first")
@@ -90,17 +89,15 @@ def _verified(min_score: float) -> Column:
     found = F.filter("weights", lambda weight: F.array_contains(window, weight.word))
     score = F.round(F.aggregate(found, F.lit(0.0), lambda total, weight: total + weight.share), 9)
     holds = (F.col("votes") >= F.col("votes_needed")) & F.forall("key_phrases", lambda key: spelled.contains(key))
-    return F.when(holds & (score >= min_score), F.struct("start", "label", "exact", score.alias("score")))
+    return F.when(holds, F.struct("start", "label", "exact", score.alias("score")))
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """For each document: ``doc_id``, ``n_words`` and all its ``matches`` in the order of the text.
 
     Words ignore ASCII case and punctuation. A match has the word at which the template would ``start``,
-    counted from 0, its ``label``, whether it is an ``exact`` phrase, and a ``score`` of at least
-    ``min_score``: the share of the template's words, weighted by rarity, that stand there.
+    counted from 0, its ``label``, whether it is an ``exact`` phrase, and a ``score``: the share of the
+    template's words, weighted by rarity, that stand there. Key phrases decide a match, whatever its score.
 
     A null or empty text has no words and no matches. Rows equal in ``doc_id`` and ``text`` give one result;
     a null id is an id like any other. Further columns are ignored. The index is broadcast, so the templates
@@ -123,5 +120,5 @@ def scan_licenses(
         .agg(F.size(F.collect_set("offset")).alias("votes"), F.min(F.struct("first", "context")).alias("hit"))
         .join(F.broadcast(index.drop("anchor", "offset").distinct()), "template", "left")
     )
-    matches = F.sort_array(F.collect_list(_verified(min_score))).alias("matches")
+    matches = F.sort_array(F.collect_list(_verified())).alias("matches")
     return aligned.groupBy(*document).agg(matches).select("doc_id", F.col("n_words").cast("long"), "matches")
