@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 from pyarrow import Table
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,14 @@ def prose(chance: random.Random, words: int, vocabulary: int = 3000) -> str:
     return "".join(word() + ending for ending in [*endings, "."]).capitalize()
 
 
+@cache
+def very_long_text() -> str:
+    """Three megabytes of prose."""
+    chance = random.Random(0)
+    words = prose(chance, 20_000, vocabulary=90_000).split(" ")
+    return " ".join(chance.choices(words, k=420_000))
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str, partitions: int = 2) -> DataFrame:
     """Rows as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
