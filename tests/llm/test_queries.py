@@ -19,6 +19,8 @@ DOCUMENT_QUERIES = [
     "cleaning_report",
     "likelihood_scores",
     "near_duplicate_groups",
+    "importance_ranks",
+    "byte_token_digests",
 ]
 
 
@@ -66,3 +68,10 @@ def test_query_gives_one_right_row_per_document(results, name, tables):
     assert sorted(row.doc_id for row in rows) == sorted(row.doc_id for row in documents)
     if name in ("license_report", "toxicity_scores", "quality_scores"):
         assert all(0 <= row.score <= 1 for row in rows)
+
+
+@pytest.mark.parametrize("name", ["filter_interactions"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_audit_accounts_for_every_document_in_every_order(results, name, tables):
+    rows, documents = results[name, tables].result()
+    assert sum(row.removed + row.kept * (row.step == 5) for row in rows) == 120 * len(documents)

@@ -12,8 +12,11 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, packed_ids
 from threadmill.llm.chat import render_chats, repair_roles
 from threadmill.llm.decontamination import find_contamination
+from threadmill.llm.filter_audit import audit_filters
+from threadmill.llm.importance import rank_by_importance
 from threadmill.llm.jaccard_join import group_documents
 from threadmill.llm.lattice import read_piece_scores
 from threadmill.llm.licenses import scan_licenses
@@ -38,6 +41,7 @@ TABLES = {
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECES = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 MIN_QUALITY, MIN_TOXICITY = 0.7, 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -271,3 +275,102 @@ reached(doc_id, other) AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its place in a weighted draw of 5% of the corpus."""
+    ranked = rank_by_importance(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+IMPORTANCE_RANKS_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, false AS wanted, {_words_sql(ALPHANUMERIC)} AS words FROM documents
+    UNION ALL SELECT NULL, true, {_words_sql(ALPHANUMERIC)} FROM benchmark
+),
+runs AS (
+    SELECT doc_id, wanted,
+           unnest([array_to_string(words[i + 1 : i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS feature
+    FROM texts, range(1, 4) AS sizes(size)
+),
+spelled AS (
+    SELECT feature, flatten([[(('0x' || pair)::INT >> i) & 1 FOR i IN range(8)]
+                             FOR pair IN regexp_extract_all(hex(feature), '..')]) AS bits
+    FROM (SELECT DISTINCT feature FROM runs)
+),
+hashed AS (
+    SELECT feature, xor(list_reduce(bits, lambda crc, b: xor(crc >> 1, 3988292384 * xor(crc & 1, b)), 4294967295),
+                        4294967295) % 10000 AS bucket
+    FROM spelled
+),
+features AS (FROM runs JOIN hashed USING (feature)),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(NOT wanted)::DOUBLE AS s, count_if(wanted)::DOUBLE AS t FROM features GROUP BY ALL)
+),
+scored AS (
+    SELECT doc_id, n_words >= 20 AS eligible, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln((('0x' || sha256('42:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE)
+                                         / 4294967296)))::BIGINT AS score
+    FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE NOT wanted)
+    LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id, n_words
+)
+SELECT doc_id, n_features, weight, score, if(eligible AND place <= 5 * peers // 100, place, NULL) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+             count(*) OVER (PARTITION BY eligible) AS peers
+      FROM scored)
+"""
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document through byte-level BPE and back: the digests of its ids and of the bytes decoded from them."""
+    vocabulary = Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS))
+    encoded = encode_texts(spread(table(spark, data_dir, "documents").select("doc_id", "text")), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, and each step of all 120 orders of five filters: what is kept, removed and lost."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE orders(letters) AS (
+    SELECT []::VARCHAR[]
+    UNION ALL SELECT list_append(letters, letter) FROM orders, unnest(split('ABCDE', '')) AS filters(letter)
+    WHERE letter NOT IN letters
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '{BETWEEN_SPACES}') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           [letter FOR letter IN [
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+               if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')
+           ] IF letter <> ''] AS failed
+    FROM texts
+),
+steps AS (
+    SELECT *, letters[step] AS letter, letter IN failed AS fails, list_has_any(letters[:step - 1], failed) AS fell
+    FROM judged, orders, range(1, 6) AS numbers(step) WHERE len(letters) = 5
+)
+SELECT part, array_to_string(letters, '') AS filter_order, step::INT AS step,
+       count(*) FILTER (NOT fails AND NOT fell) AS kept, count(*) FILTER (fails AND NOT fell) AS removed,
+       count(*) FILTER (fails AND fell) AS redundant, count(*) FILTER (failed = [letter]) AS unique_fails,
+       count(*) FILTER (fails AND NOT fell AND good) AS good_lost,
+       count(*) FILTER (fails AND NOT fell AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps GROUP BY part, letters, step, letter
+"""

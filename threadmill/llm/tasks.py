@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,8 +39,9 @@ def per_worker(spark: SparkSession, load: Callable[[], Value]) -> Callable[[], V
 
 
 def text_portions(texts: pa.Array, capacity: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of about ``capacity`` bytes of text. A longer text is a slice of its own and stays whole."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    """Slices of about ``capacity`` bytes of text, or tokens. A longer text is a slice of its own and stays whole."""
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    lengths = measure(texts).fill_null(0).to_numpy().astype(np.int64)
     return portions(lengths + _BYTES_PER_ROW, capacity)
 
 
@@ -75,9 +76,13 @@ def map_portions(
 
 
 def with_text_columns(
-    docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, capacity: int = PORTION_BYTES
+    docs: DataFrame,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    capacity: int = PORTION_BYTES,
+    source: Column | None = None,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from portions of the column ``text``.
+    """Add the columns of ``schema``, which ``compute`` derives from portions of ``source``, by default ``text``.
 
     Only the texts go to Python. Columns of ``docs`` with the same names are replaced; all others stay.
     """
@@ -90,9 +95,9 @@ def with_text_columns(
         structs = [part.to_struct_array() for part in parts]
         return pa.chunked_array(structs, pa.struct(arrow_schema)).combine_chunks()
 
-    holder = "_" * (1 + max(map(len, docs.columns)))
+    holder, source = "_" * (1 + max(map(len, docs.columns))), F.col("text").cast("string") if source is None else source
     # Marked so that a filter on the result does not make Catalyst evaluate the function twice.
-    computed = docs.withColumn(holder, text_columns.asNondeterministic()(F.col("text").cast("string")))
+    computed = docs.withColumn(holder, text_columns.asNondeterministic()(source))
     return computed.withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
 
 
