@@ -1,81 +1,144 @@
-"""Streaming JSON files in pieces. The damaged files are made up for the tests."""
+"""Reading and writing large JSON files in parallel. The damaged files are made up for the tests."""
 
 import json
-import tracemalloc
+import random
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import at, rows_of
 from threadmill.functions.emoji import EmojiNames
 from threadmill.plans import imports, restore
-from threadmill.sources.json_files import export_comments, export_results
-from threadmill.sources.json_pieces import ARRAY, LINES, file_pieces, read_json_folder
+from threadmill.schemas import RESULT_COLUMNS
+from threadmill.sources import json_splits
+from threadmill.sources.json_arrays import array_index, export_comment_array, export_result_array
+from threadmill.sources.json_files import audit_files, export_comments, export_results, readable_entries
+from threadmill.sources.json_pieces import ARRAY, LINES, read_json_folder
 from threadmill.sources.tables import Table
 
-RECORDS = [{"comment": 'é😀 "}],\\\n', "n": [-1.5e3, True, {}]}, None, {"comment": None}]
+RECORDS = [{"comment": 'é😀 "}],\\\n', "n": [-1.5e3, True, {}]}, None, {"comment": "\\" * 4}, {"comment": None}]
 
 
-def read(path, form=ARRAY, piece_chars=3):
-    """A file's records, or its flaw."""
-    records = []
-    for piece in file_pieces(path.as_uri(), form, piece_chars):
-        if "flaw" in piece:
-            return piece["flaw"]
-        assert piece["first_pos"] == len(records)
-        records += json.loads(piece["content"])
-    return records
+def read_all(spark, folder: Path, contents: list[bytes], **options) -> list:
+    """For each file, the comments of its entries in the order of ``pos``, or its status if it is unreadable."""
+    (folder / "in").mkdir()
+    for number, content in enumerate(contents):
+        (folder / "in" / f"{number}.json").write_bytes(content)
+    files = read_json_folder(spark, str(folder / "in"), "comments", **options)
+    numbered = files.withColumn("file_id", F.regexp_extract("path", r"(\d+)\.json$", 1).cast("long"))
+    found = defaultdict(list)
+    for number, pos, comment in rows_of(readable_entries(numbered, "comment string", str(folder / "bad")).drop("kind")):
+        assert pos == len(found[number])
+        found[number].append(comment)
+    unreadable = dict(rows_of(Table(spark, str(folder / "bad")).read(), "file_id", "status"))
+    assert not unreadable.keys() & found.keys()
+    return [unreadable.get(number, found[number]) for number in range(len(contents))]
 
 
 def plainly(text):
     try:
-        value = json.loads(text)
+        # Half a surrogate pair has no UTF-8 form, and becomes a question mark.
+        value = json.loads(json.dumps(json.loads(text), ensure_ascii=False).encode(errors="replace"))
     except ValueError:
         return "corrupt" if text.strip() else "blank"
     is_records = isinstance(value, list) and all(entry is None or isinstance(entry, dict) for entry in value)
-    return value if is_records else "corrupt"
+    return [(entry or {}).get("comment") for entry in value] if is_records else "corrupt"
 
 
-@pytest.mark.parametrize("piece_chars", [1, 7, 4096])
-@pytest.mark.parametrize("escaped", [False, True])
-def test_every_cut_and_insertion_is_judged_as_by_a_whole_parse(tmp_path, piece_chars, escaped):
-    whole, file = json.dumps(RECORDS, indent=1, ensure_ascii=escaped), tmp_path / "f.json"
+@pytest.mark.parametrize("split_bytes, escaped", [(5, False), (23, True), (None, False)])
+def test_every_cut_and_insertion_is_judged_as_by_a_whole_parse(spark, tmp_path, split_bytes, escaped):
+    whole = json.dumps(RECORDS, ensure_ascii=escaped)
     texts = [whole[:cut] + junk + whole[cut:] for cut in range(len(whole) + 1) for junk in ' x,]}"\\']
-    for text in [*texts, *(whole[:cut] for cut in range(len(whole))), "[]", "{}", whole + whole]:
-        file.write_text(text, encoding="utf-8")
-        assert read(file, ARRAY, piece_chars) == plainly(text), text
-
-
-@pytest.mark.parametrize("content", [b'[{"n": NaN}]', b'[{"s": "\xff"}]', b"[{}]\xc3", b"\xef\xbb\xbf[]"])
-def test_what_is_not_json_in_utf8_is_corrupt(tmp_path, content):
-    (tmp_path / "f.json").write_bytes(content)
-    assert read(tmp_path / "f.json") == "corrupt"
-
-
-@pytest.mark.parametrize("text, expected", [("", []), ('{}\r\n\n{"a": 1}', [{}, {"a": 1}]), ("{}\n{", "corrupt")])
-def test_lines_are_read_whole_or_not_at_all(tmp_path, text, expected):
-    (tmp_path / "f.json").write_text(text)
-    assert read(tmp_path / "f.json", LINES) == expected
-
-
-@pytest.mark.parametrize("opening", ["[", '[{"comment": oops},'])
-def test_memory_does_not_grow_with_the_file(tmp_path, opening):
-    (tmp_path / "f.json").write_text(opening + ",".join([json.dumps({"comment": "x" * 500})] * 20_000) + "]")
-    tracemalloc.start()
-    pieces = sum("content" in piece for piece in file_pieces((tmp_path / "f.json").as_uri(), ARRAY))
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert peak < 500_000 and (pieces > 1000) == (opening == "[")
-
-
-def test_positions_run_on_across_pieces_and_late_damage_voids_them_all(spark, tmp_path, caplog):
-    text = json.dumps([{"likeCount": n} for n in range(3000)], indent=2)
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "whole.json").write_text(text)
-    (tmp_path / "in" / "junk.json").write_text(text + "]")
-    files = read_json_folder(spark, str(tmp_path / "in"), "comments")
+    texts += [*(whole[:cut] for cut in range(len(whole))), "[]", "{}", whole + whole, f"{whole},{whole}", " " * 99]
+    found = read_all(spark, tmp_path, [text.encode() for text in texts], split_bytes=split_bytes)
+    assert dict(zip(texts, found)) == {text: plainly(text) for text in texts}
+
+
+def test_a_range_may_begin_at_any_byte(spark, tmp_path):
+    texts = [json.dumps(RECORDS * 2, indent=indent, ensure_ascii=False) for indent in (None, 2)]
+    texts.append(json.dumps([{"comment": "\\" * 2100 + '",{'}, {}]))
+    assert read_all(spark, tmp_path, [text.encode() for text in texts], split_bytes=1) == list(map(plainly, texts))
+
+
+@pytest.mark.parametrize("split_bytes", [3, None])
+def test_what_is_not_json_in_utf8_is_corrupt(spark, tmp_path, split_bytes):
+    contents = [b'[{},{"n": NaN}]', b'[{},{"s": "\xff"}]', b"[{},{}]\xc3", b"\xef\xbb\xbf[{},{}]"]
+    assert read_all(spark, tmp_path, contents, split_bytes=split_bytes) == ["corrupt"] * 4
+
+
+def test_lines_are_read_whole_or_not_at_all(spark, tmp_path):
+    cases = {
+        b"": [],
+        b'{}\r\n\n \n{"comment": "a"}': [None, "a"],
+        b"{}\n{": "corrupt",
+        b"{}\n{},{}": "corrupt",
+        b"{} junk\n{}": "corrupt",
+        b'{"comment": "\xff"}': "corrupt",
+    }
+    assert read_all(spark, tmp_path, list(cases), form=LINES) == list(cases.values())
+
+
+def test_no_task_holds_much_more_than_one_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_splits, "MAX_ENTRY_BYTES", 1000)
+    entries = ",".join([json.dumps({"comment": "x" * 500})] * 4000)
+    for name, text in {"whole": f"[{entries}]", "open": f'[{{"a}},{entries}]', "nested": f"[[{entries}]]"}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    files = read_json_folder(spark, str(tmp_path), "comments")
+    pieces = rows_of(files.where("flaw is null"), F.length("content"), F.spark_partition_id())
+    assert max(pieces)[0] < json_splits.MIN_SPLIT_BYTES + 1000
+    assert len({task for _, task in pieces}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(audit_files(files), "status", "entries") == [("corrupt", 0), ("oversized", 0), ("readable", 4000)]
+
+
+@pytest.mark.parametrize("form", [ARRAY, LINES])
+def test_positions_run_on_across_tasks_and_late_damage_voids_them_all(spark, tmp_path, caplog, form):
+    session, records = spark.newSession(), [{"likeCount": n} for n in range(3000)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    text = json.dumps(records, indent=2) if form == ARRAY else "\n\n".join(map(json.dumps, records))
+    for name, content in {"a/whole": text, "a/b/again": text, "junk": text.replace("2990", "29x0")}.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / f"{name}.json").write_text(content)
+    files = read_json_folder(session, str(tmp_path / "in"), "comments", form=form, split_bytes=5000)
     imported = imports.import_comment_files(files, str(tmp_path / "out"))
-    assert rows_of(imported.rows, "pos", "like_count") == [(n, n) for n in range(3000)]
+    assert rows_of(imported.rows, "pos", "like_count") == [(n, n) for n in range(3000) for _ in "ab"]
     assert "junk.json is corrupt" in caplog.text
+    if form == LINES:
+        plan = files._jdf.queryExecution().executedPlan().toString()
+        assert files.rdd.getNumPartitions() > 30 and not any(word in plan for word in ("Python", "Arrow", "Exchange"))
+
+
+@pytest.mark.parametrize("can_concatenate", [True, False])
+def test_a_saved_array_is_byte_for_byte_that_of_a_single_machine(spark, make, tmp_path, monkeypatch, can_concatenate):
+    if not can_concatenate:
+        monkeypatch.setattr("threadmill.sources.folders._CAN_CONCATENATE", "no.such.capability")
+    chance, marks = random.Random(1), [*map(chr, range(0x23)), "\\", "\\u001F", ',"theme":', "}", "\x7f\u2028é😀/", "$1"]
+    entries = [
+        {name: chance.choice([None, "".join(chance.choices(marks, k=n % 9))]) for name in RESULT_COLUMNS}
+        for n in range(3000)
+    ]
+    session, results = spark.newSession(), make.results(*entries).toArrow()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    saved = export_result_array(session.createDataFrame(results).repartition(5), str(tmp_path))
+
+    content = Path(saved.path).read_bytes()
+    assert (content, saved.count) == (json.dumps(entries, ensure_ascii=False, indent=2).encode(), 3000)
+    assert sorted(path.name for path in Path(saved.path).parent.iterdir()) == ["_SUCCESS", "results.json"]
+    index = rows_of(array_index(spark, saved.path))
+    assert [(pos, json.loads(entry)) for pos, _, entry in index] == list(enumerate(entries))
+    assert all(content.startswith(entry.encode(), start) for _, start, entry in index)
+
+
+def test_a_rerun_replaces_the_array_and_a_failed_one_leaves_it_whole(spark, make, tmp_path):
+    assert Path(export_comment_array(make.comments(), str(tmp_path / "file")).path).read_bytes() == b"[]"
+    comments = make.comments(("a", "first"), ("b", "second"))
+    export_comment_array(comments, str(tmp_path / "file"))
+    with pytest.raises(PySparkException):
+        export_comment_array(comments.withColumn("author", F.expr("raise_error(comment)")), str(tmp_path / "file"))
+    imported = imports.import_comment_files(read_json_folder(spark, str(tmp_path / "file"), "comments"), str(tmp_path))
+    assert rows_of(imported.rows, "pos", "comment") == [(0, "first"), (1, "second")]
 
 
 def test_the_corpus_is_restored_from_the_current_exports(spark, make, tmp_path):

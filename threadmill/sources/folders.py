@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
 _staged_in_scope: ContextVar[list["NewFolder"]] = ContextVar("staged_in_scope")
 
 
@@ -22,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI, with the file system and working folder that Spark would assume for it."""
     files, location = _locate(spark, path)
@@ -29,13 +36,19 @@ def as_uri(spark: SparkSession, path: str) -> str:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files in a folder."""
+    """The size of a file, or of all files in a folder."""
     files, location = _locate(spark, path)
     return files.getContentSummary(location).getLength()
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """Up to ``count`` bytes from the start of a file; none for a folder."""
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files below a folder; 0 if it is missing."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getFileCount() if files.exists(location) else 0
+
+
+def read_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file; none if there is no such file."""
     files, location = _locate(spark, path)
     if not files.isFile(location):
         return b""
@@ -43,16 +56,68 @@ def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         return bytes(stream.readNBytes(count))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small new file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     files, location = _locate(spark, path)
     files.createNewFile(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob. They come from the JVM in one piece, which is far faster than one by one."""
+    files, location = _locate(spark, pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(location))
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
 def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
     """The folder names in ``parent`` that start with ``prefix`` and hold a ``_SUCCESS`` marker, sorted."""
-    files, pattern = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
+    return sorted(marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/{prefix}*/_SUCCESS"))
+
+
+def _copy(spark: SparkSession, source: str, output, cut: int = 0) -> None:
+    """Stream a file, less its last ``cut`` bytes, into an open one, inside the JVM."""
+    files, location = _locate(spark, source)
+    with closing(files.open(location)) as stream:
+        wanted = size_in_bytes(spark, source) - cut
+        getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge(stream, output, 0, wanted)
+
+
+def _concatenate(spark: SparkSession, sources: list[str], target: str) -> None:
+    files, location = _locate(spark, target)
+    if files.hasPathCapability(location, _CAN_CONCATENATE):
+        listed = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(sources))
+        listed[:] = [_locate(spark, source)[1] for source in sources]
+        files.createNewFile(location)
+        files.concat(location, listed)
+        return
+    with closing(files.create(location, False)) as output:
+        for source in sources:
+            _copy(spark, source, output)
+
+
+def join_parts(spark: SparkSession, folder: str, target: str, opening: bytes, ending: bytes, cut: int) -> None:
+    """Make a new file of ``opening``, the parts that Spark wrote to ``folder`` less ``cut`` bytes, and ``ending``.
+
+    A file system that can join files, as HDFS does, moves only the last part's data for that. Elsewhere the bytes
+    are streamed through a small buffer.
+    """
+    in_order = sorted(matching_paths(spark, f"{folder}/part-*"), key=lambda name: (len(name), name))
+    *parts, last = [name for name in in_order if size_in_bytes(spark, name)]
+    files, tail = _locate(spark, f"{folder}/tail")
+    with closing(files.create(tail, False)) as output:
+        _copy(spark, last, output, cut)
+        output.write(ending)
+    write_bytes(spark, f"{folder}/head", opening)
+    _concatenate(spark, [f"{folder}/head", *parts, f"{folder}/tail"], f"{folder}/joined")
+    if not files.rename(*(_locate(spark, path)[1] for path in (f"{folder}/joined", target))):
+        raise OSError(f"could not make {target}")
 
 
 class NewFolder:

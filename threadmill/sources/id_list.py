@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.scaling import accumulate_before
 from threadmill.schemas import TABLES
-from threadmill.sources.folders import exists, first_bytes
+from threadmill.sources.folders import exists, read_bytes
 from threadmill.sources.tables import Saved, Table, empty_table, save
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() as place_in_split",
     )
     numbered = accumulate_before(lines, [], "place_in_split", F.col("split"), {"earlier": F.lit(1)}, F.sum)
-    if first_bytes(spark, path, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+    if read_bytes(spark, path, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
         # Spark's reader drops the mark, but it is not white space, so the line keeps it.
         numbered = numbered.withColumn("line", F.expr("if(earlier is null, '\ufeff' || line, line)"))
     return numbered.selectExpr("zeroifnull(earlier) + 1 as line_no", "line")

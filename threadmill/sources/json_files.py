@@ -1,13 +1,13 @@
 """JSON exchange files: arrays from single-machine runs and JSON Lines come in, JSON Lines go out.
 
 Files are given as the table ``json_files``, or as :func:`~threadmill.sources.json_pieces.read_json_folder`
-cuts them into pieces.
+cuts them into pieces. :mod:`~threadmill.sources.json_arrays` writes arrays again.
 """
 
 import logging
-import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.strict_json import parse_whole
@@ -15,59 +15,81 @@ from threadmill.functions.times import format_instant, parse_instant
 from threadmill.operators.scaling import with_costly_column
 from threadmill.schemas import RESULT_COLUMNS
 from threadmill.sources.folders import staged
-from threadmill.sources.tables import Saved, save
+from threadmill.sources.tables import Saved, Table, save
 
 log = logging.getLogger(__name__)
 
-WARNINGS_PER_CHUNK = 10_000
+# The quarantine table lists every unreadable file; the log names this many.
+MAX_WARNINGS = 10_000
+MAX_BROADCAST_SPLITS = 1_000_000
+_FILE = ["file_id", "kind"]
 
 
-def parse_files(files: DataFrame, record: str) -> DataFrame:
+def parse_pieces(files: DataFrame, record: str) -> DataFrame:
     """Replace ``content`` by its ``entries``, with the fields of ``record``, and by a ``status``.
 
-    A file is ``readable`` if it is exactly one JSON array. Otherwise it is ``missing``, ``blank`` or
-    ``corrupt`` and has no entries, not even those before the damage.
+    A piece is ``readable`` if it is exactly one JSON array, and a line if it has exactly one record. Otherwise it is
+    ``missing``, ``blank`` or ``corrupt`` and has no entries, not even those before the damage.
     """
     if "first_pos" not in files.columns:
-        files = files.selectExpr("*", "0L as first_pos", "string(null) as flaw")
+        files = files.selectExpr("*", "0L as first_pos", "string(null) as flaw", "bigint(null) as split")
     return with_costly_column(files, "parsed", parse_whole("content", f"array<struct<{record}>>")).selectExpr(
-        "file_id",
-        "kind",
+        *_FILE,
         "path",
         """case when flaw is not null then flaw
-                when parsed is not null then 'readable'
+                when parsed is not null and (split is null or size(parsed) = 1) then 'readable'
                 when content is null then 'missing'
                 when btrim(content, ' \\t\\r\\n') = '' then 'blank'
                 else 'corrupt' end as status""",
         "first_pos",
+        "split",
         "coalesce(parsed, array()) as entries",
     )
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status, its number of entries and how many of them have a comment."""
-    pieces = parse_files(files, "comment string").groupBy("file_id", "kind", "status")
-    return pieces.agg(
-        F.expr("sum(size(entries)) as entries"),
-        F.expr("sum(size(array_compact(entries.comment))) as with_comment"),
+    whole = "every(status = 'readable')"
+    return parse_pieces(files, "comment string").groupBy(*_FILE).agg(
+        F.expr("coalesce(min(nullif(status, 'readable')), 'readable') as status"),
+        F.expr(f"if({whole}, sum(size(entries)), 0) as entries"),
+        F.expr(f"if({whole}, sum(size(array_compact(entries.comment))), 0) as with_comment"),
     )
 
 
+def _numbered_across_splits(entries: DataFrame) -> DataFrame:
+    """Shift the ``pos`` of lines, which only runs on within a split, by what the splits before it hold."""
+    earlier = Window.partitionBy(*_FILE).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    splits = entries.where("split is not null").groupBy(*_FILE, "split")
+    counted = splits.agg(F.count("*").alias("lines"), F.min("pos").alias("first"))
+    shifts = staged(counted.select(*_FILE, "split", shift.alias("shift")))
+    if not (count := shifts.count()):
+        return entries
+    shifted = entries.join(F.broadcast(shifts) if count <= MAX_BROADCAST_SPLITS else shifts, [*_FILE, "split"], "left")
+    return shifted.withColumn("pos", F.expr("pos + zeroifnull(shift)"))
+
+
 def readable_entries(files: DataFrame, record: str, quarantine: str) -> DataFrame:
-    """One row per entry of the readable files, numbered from 0 within its file by ``pos``.
+    """One row per entry of the files whose pieces are all readable, numbered from 0 within its file by ``pos``.
 
-    The other files are warned of and listed in the table at ``quarantine``. The parsed files are staged, so
+    The other files are warned of and listed in the table at ``quarantine``. The parsed entries are staged, so
     each is parsed once for both.
     """
-    parsed = staged(parse_files(files, record))
-    unreadable = save(parsed.where("status != 'readable'").drop("first_pos", "entries"), quarantine)
+    pieces = parse_pieces(files, record).withColumn("path", F.expr("if(status = 'readable', null, path)"))
+    parsed = staged(pieces.selectExpr("* except (entries)", "posexplode_outer(entries) as (place, entry)"))
+    flawed = parsed.where("status != 'readable'").groupBy(*_FILE, "path").agg(F.min("status").alias("status"))
+    unreadable = save(flawed, quarantine)
     if unreadable.count:
-        chunks = math.ceil(unreadable.count / WARNINGS_PER_CHUNK)
-        for path, status in unreadable.rows.select("path", "status").repartition(chunks).toLocalIterator():
+        for path, status in unreadable.rows.select("path", "status").take(MAX_WARNINGS):
             log.warning("%s is %s and counts as empty", path, status)
         log.warning("%d files are unreadable; they are listed in %s", unreadable.count, unreadable.path)
-    entries = parsed.selectExpr("*", "posexplode(entries) as (place, entry)")
-    return entries.selectExpr("file_id", "kind", "first_pos + place as pos", "entry.*")
+
+    entries = parsed.where("place is not null").withColumn("pos", F.expr("first_pos + place"))
+    if "first_pos" in files.columns:
+        entries = _numbered_across_splits(entries)
+        entries = entries.join(unreadable.rows, _FILE, "left_anti") if unreadable.count else entries
+    return entries.select(*_FILE, "pos", "entry.*")
 
 
 def typed_comments(entries: DataFrame) -> DataFrame:
@@ -105,6 +127,24 @@ def comment_records(comments: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def result_records(results: DataFrame) -> DataFrame:
+    """The five exchange fields of each result."""
+    return results.select(*RESULT_COLUMNS)
+
+
+def export_changes(table: Table, path: str, records: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the export at ``path`` equal to the ``records`` of a table, writing only what it does not have yet.
+
+    A write of the export takes the number of the last one of the table that it covers.
+    """
+    export = Table(table.spark, path, form="json")
+    first = export.next_number()
+    if fresh := [write for write in table.current_writes() if write.number >= first]:
+        rows = records(table.load([write.path for write in fresh]))
+        count = (export.replace if fresh[0].full else export.append)(rows, fresh[-1].number)
+        log.info("Exported %d records to %s", count, path)
+
+
 def export_comments(comments: DataFrame, path: str) -> Saved:
     """Replace the export at ``path`` by the exchange fields, nulls written and nothing escaped."""
     return _export(comment_records(comments), path)
@@ -112,4 +152,4 @@ def export_comments(comments: DataFrame, path: str) -> Saved:
 
 def export_results(results: DataFrame, path: str) -> Saved:
     """Replace the export at ``path`` by the text and the four labels of each result."""
-    return _export(results.select(*RESULT_COLUMNS), path)
+    return _export(result_records(results), path)

@@ -1,16 +1,13 @@
-"""Reading JSON files of any size from a folder, in memory that does not grow with them.
+"""JSON files of any size as *pieces*: small JSON arrays, which all tasks share the work of parsing.
 
-A task streams through a file, checks it, and cuts it between records into small JSON arrays. From there on
-the pieces are rows like any others, and all tasks share the work of typing them.
+Nothing here parses a record. :mod:`~threadmill.sources.json_files` does that once, in the JVM, and drops every
+piece of a file in which any is damaged.
 """
 
-import codecs
-import json
-import re
 import sys
 from collections.abc import Iterator
 from fnmatch import fnmatch
-from itertools import chain
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,140 +17,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from threadmill.functions.constants import constant_table
 from threadmill.operators.scaling import deal_out
-from threadmill.sources.folders import as_uri, staged
+from threadmill.sources.folders import as_uri, exists, is_file, size_in_bytes, staged
+from threadmill.sources.json_splits import entry_ranges, read_pieces
 from threadmill.sources.tables import Table
 
 # This module's functions travel with their tasks, so workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARRAY, LINES = FORMS = ("array", "lines")
-# Small enough for the thousands of rows that Spark reads from Parquet at once.
-PIECE_CHARS = 8192
-
-_PIECE = pa.schema({"path": "string", "content": "string", "first_pos": "int64", "flaw": "string"})
-_SPACE = re.compile(r"[ \t\r\n]*")
-# An error this close to the end of what has been read may only mean that a word or an escape is cut in two.
-_LONGEST_WORD = 16
-
-
-class _Window:
-    """The part of a UTF-8 stream that is being read."""
-
-    def __init__(self, stream: pa.NativeFile, size: int):
-        self._stream, self._size, self._text, self._at = stream, size, "", 0
-        self._utf8 = codecs.getincrementaldecoder("utf-8")()
-        # NaN and Infinity are not JSON, and ``int`` refuses them.
-        self._json = json.JSONDecoder(parse_constant=int)
-
-    def _extend(self) -> bool:
-        rest = self._text[self._at :]
-        more = self._stream.read(max(self._size, len(rest)))
-        self._text, self._at = rest + self._utf8.decode(more, final=not more), 0
-        return bool(more)
-
-    def peek(self) -> str:
-        """The next character that is not white space; empty at the end."""
-        while True:
-            self._at = _SPACE.match(self._text, self._at).end()
-            if self._at < len(self._text) or not self._extend():
-                return self._text[self._at : self._at + 1]
-
-    def take(self, mark: str) -> bool:
-        """Step over ``mark`` if it comes next."""
-        found = self.peek() == mark
-        self._at += found
-        return found
-
-    def record(self) -> str:
-        """The text of the next value, which must be an object or null."""
-        if self.peek() not in ("{", "n"):
-            raise ValueError("expected a record")
-        while True:
-            try:
-                start, self._at = self._at, self._json.raw_decode(self._text, self._at)[1]
-                return self._text[start : self._at]
-            except json.JSONDecodeError as error:
-                cut_off = error.pos >= len(self._text) - _LONGEST_WORD or error.msg.startswith("Unterminated")
-                if not (cut_off and self._extend()):
-                    raise
-
-
-def _records(window: _Window, form: str) -> Iterator[str]:
-    if form == LINES:
-        while window.peek():
-            yield window.record()
-        return
-    if not window.take("["):
-        raise ValueError("expected an array")
-    more = window.peek() != "]"
-    while more:
-        yield window.record()
-        more = window.take(",")
-    if not window.take("]") or window.peek():
-        raise ValueError("expected the end of the array and of the file")
-
-
-def file_pieces(uri: str, form: str, piece_chars: int = PIECE_CHARS) -> Iterator[dict]:
-    """A file as pieces with ``first_pos`` and ``content``, followed by its ``flaw`` if it has one."""
-    files, path = FileSystem.from_uri(uri)
-    if not files.get_file_info(path).is_file:
-        yield {"flaw": "missing"}
-        return
-    with files.open_input_stream(path) as stream:
-        window, held, size, first_pos = _Window(stream, piece_chars), [], 0, 0
-        try:
-            if form == ARRAY and not window.peek():
-                yield {"flaw": "blank"}
-                return
-            for record in _records(window, form):
-                if size >= piece_chars:
-                    yield {"first_pos": first_pos, "content": f"[{','.join(held)}]"}
-                    held, size, first_pos = [], 0, first_pos + len(held)
-                held.append(record)
-                size += len(record)
-            yield {"first_pos": first_pos, "content": f"[{','.join(held)}]"}
-        except (ValueError, RecursionError):
-            yield {"flaw": "corrupt"}
-
-
-def _list_files(spark: SparkSession, roots: list[str], pattern: str) -> DataFrame:
-    """The URIs of the matching files below the folders among ``roots``, and of the other roots themselves."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for root in chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            files, path = FileSystem.from_uri(root)
-            names = [""]
-            if files.get_file_info(path).type == FileType.Directory:
-                found = files.get_file_info(FileSelector(path, recursive=True))
-                names = [f.path[len(path) :] for f in found if f.is_file and fnmatch(f.base_name, pattern)]
-            visible = [root + quote(name) for name in names if not re.search("/[._]", name)]
-            yield pa.record_batch({"path": pa.array(visible, pa.string())})
-
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(roots))).mapInArrow(walk, "path string")
+
+_PIECE = "path string, content string, first_pos long, flaw string, split long"
+# A folder has no size.
+_LISTED = pa.schema({"path": "string", "size": "int64"})
+
+
+def one_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of a file, as a URI, and its ``size``."""
+    row = {"path": as_uri(spark, path), "size": size_in_bytes(spark, path)}
+    return constant_table(spark, [row], "path string, size long")
+
+
+def _files_below(spark: SparkSession, roots: list[str], pattern: str) -> DataFrame:
+    """The matching, visible files in some folder trees. Tasks list the folders of each level side by side."""
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            files, folder = FileSystem.from_uri(uri)
+            wanted = [
+                {"path": f"{uri}/{quote(child.base_name)}", "size": child.size if child.is_file else None}
+                for child in files.get_file_info(FileSelector(folder))
+                if not child.base_name.startswith((".", "_"))
+                and (child.type == FileType.Directory or child.is_file and fnmatch(child.base_name, pattern))
+            ]
+            yield pa.RecordBatch.from_pylist(wanted, _LISTED)
+
+    folders, levels = constant_table(spark, [{"path": as_uri(spark, root)} for root in roots], "path string"), []
+    while True:
+        levels.append(staged(folders.mapInArrow(children, from_arrow_schema(_LISTED))))
+        if levels[-1].where("size is null").isEmpty():
+            return reduce(DataFrame.union, levels).where("size is not null")
+        folders = deal_out(levels[-1].where("size is null"))
+
+
+def _array_pieces(spark: SparkSession, roots: list[str], pattern: str | None, split_bytes: int | None) -> DataFrame:
+    files = _files_below(spark, roots, pattern) if pattern else one_file(spark, *roots)
+    return read_pieces(entry_ranges(files, split_bytes)).withColumn("split", F.lit(None).cast("long"))
+
+
+def _line_pieces(spark: SparkSession, roots: list[str], pattern: str | None) -> DataFrame:
+    lines = spark.read.text(roots, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return lines.where(F.col("value").rlike("[^ \t\r]")).selectExpr(
+        "_metadata.file_path as path",
+        "concat('[', value, ']') as content",
+        "monotonically_increasing_id() as first_pos",
+        "string(null) as flaw",
+        "_metadata.file_block_start as split",
+    )
 
 
 def read_json_folder(
-    spark: SparkSession, path: str, kind: str, pattern: str = "*.json", form: str = ARRAY
+    spark: SparkSession, path: str, kind: str, pattern: str = "*.json", form: str = ARRAY, split_bytes: int | None = None
 ) -> DataFrame:
     """A file, the matching files below a folder, or the current version of an export, for the importers.
 
-    ``form`` says whether each file is one JSON ``array`` or has a record on each of its ``lines``. The result
-    has the columns of the table ``json_files``, where ``file_id`` is a hash of the path. A readable file has a
-    row per piece, whose ``first_pos`` counts the records before it. Any other file has just one, with its
-    ``flaw``; a path that does not exist is one missing file. Tasks open the files with PyArrow.
+    The result has the columns of the table ``json_files``, where ``file_id`` is a hash of the path, and a row per
+    piece. ``flaw`` is set if a piece is known to be unusable; a path that does not exist is one missing file.
+
+    In the ``form`` "array", each file is one JSON array. Tasks read ranges of about ``split_bytes`` through PyArrow,
+    and ``first_pos`` counts the records before a piece. Files with a record on each of their "lines" are split
+    and read by Spark itself. There a piece is a line, and ``first_pos`` only runs on within its ``split``.
     """
     if form not in FORMS:
         raise ValueError(f"form must be one of {FORMS}, not {form!r}")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for piece in file_pieces(uri, form):
-                yield pa.RecordBatch.from_pylist([{"path": uri, **piece}], _PIECE)
-
-    roots = [as_uri(spark, root) for root in Table(spark, path).paths() or [path]]
-    files = deal_out(_list_files(spark, roots, pattern), "path")
-    pieces = staged(files.mapInArrow(cut, from_arrow_schema(_PIECE)))
-    flawed = pieces.where("flaw is not null")
-    usable = pieces.join(flawed.select("path"), "path", "left_anti").union(flawed)
-    return usable.select(F.xxhash64("path").alias("file_id"), F.lit(kind).alias("kind"), "*")
+    roots, pattern = Table(spark, path).locations(), None if is_file(spark, path) else pattern
+    if not exists(spark, path):
+        pieces = constant_table(spark, [{"path": as_uri(spark, path), "flaw": "missing"}], _PIECE)
+    elif form == ARRAY:
+        pieces = _array_pieces(spark, roots, pattern, split_bytes)
+    else:
+        pieces = _line_pieces(spark, roots, pattern)
+    return pieces.withColumn("kind", F.lit(kind)).selectExpr(
+        "xxhash64(path) as file_id",
+        "kind",
+        "path",
+        "string(content) as content",
+        "first_pos",
+        "if(not is_valid_utf8(string(content)), 'corrupt', flaw) as flaw",
+        "split",
+    )

@@ -12,21 +12,22 @@ table or the new one. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.limits import rows_if_small
 from threadmill.operators.scaling import join_lookup
 from threadmill.operators.versions import latest
-from threadmill.sources.folders import NewFolder, exists, finished_folders, size_in_bytes, touch
+from threadmill.sources.folders import NewFolder, exists, finished_folders, matching_paths, size_in_bytes, touch
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false"}
+_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false", "lineSep": "\n"}
 
 # What opening a folder costs a reader, in bytes read, and how many keys a lookup hands to the Parquet scan.
 FOLDER_COST_BYTES = 4 * 1024 * 1024
@@ -68,7 +69,7 @@ class Table:
         self.root = root
         self.schema = schema
         self.form = form
-        self._options = {**_WRITE_OPTIONS, **(options or {})}
+        self._options = {**_OPTIONS, **(options or {})}
         self._own_current: list[NewFolder] = []
         self._own_replaced: list[NewFolder] = []
 
@@ -83,54 +84,78 @@ class Table:
         """Whether the write ``number`` has finished."""
         return bool(self.writes(number))
 
-    def paths(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table now, or did before the write number ``before``."""
+    def next_number(self) -> int:
+        """The number behind that of the last finished write."""
+        return max((write.number for write in self.writes()), default=-1) + 1
+
+    def current_writes(self, before: int | None = None) -> list[Write]:
+        """The writes that make up the table now, or did before the write number ``before``."""
         writes = [write for write in self.writes() if before is None or write.number < before]
         start = max((write.number for write in writes if write.full), default=0)
-        return [write.path for write in writes if write.number >= start]
+        return [write for write in writes if write.number >= start]
+
+    def paths(self, before: int | None = None) -> list[str]:
+        """The folders of the :meth:`current_writes`."""
+        return [write.path for write in self.current_writes(before)]
+
+    def locations(self) -> list[str]:
+        """Where the table's files are: in its :meth:`paths`, or else as plain files at ``root``."""
+        if paths := self.paths():
+            return paths
+        begun = matching_paths(self.spark, f"{self.root}/{'[0-9]' * 10}-{{full,part}}-*")
+        return [self.root] if exists(self.spark, self.root) and not begun else []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows. Plain files at ``root`` are read as they are; a missing table is empty."""
-        paths = self.paths(before)
-        if not paths and before is None and exists(self.spark, self.root):
-            paths = [self.root]
-        return self._load(paths)
+        return self.load(self.locations() if before is None else self.paths(before))
 
     def read_write(self, number: int) -> DataFrame:
         """The rows of one write."""
-        return self._load([write.path for write in self.writes(number)])
+        return self.load([write.path for write in self.writes(number)])
+
+    def load(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not paths:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table at {self.root}")
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.load(paths, self.form, self.schema, **self._options)
 
     def replace(self, rows: DataFrame, number: int | None = None, check: Check | None = None) -> int:
         """Make ``rows`` the whole table, unless ``check`` raises on seeing them as they were written."""
-        return self._write(rows, "full", number, check)
+        return self._write(rows, True, number, check)
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add ``rows`` to the table."""
-        return self._write(rows, "part", number)
+        return self._write(rows, False, number)
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table at {self.root}")
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.load(paths, self.form, self.schema, lineSep="\n")
+    @contextmanager
+    def writing(self, number: int, full: bool) -> Iterator[str]:
+        """A new folder to fill, which becomes the write ``number`` if the block ends well. This lists nothing."""
+        folder = NewFolder(self.spark, self.root, f"{number:010d}-{'full' if full else 'part'}")
+        yield folder.path
+        touch(self.spark, f"{folder.path}/_SUCCESS")
+        if full:
+            self._retire_own_writes()
+        self._own_current.append(folder)
+
+    def store(self, rows: DataFrame, folder: str, **aggregates: Column) -> dict[str, Any]:
+        """Write ``rows`` to a new folder. Returns their number as ``rows``, and the values of ``aggregates``."""
+        written, figures = Observation(), {"rows": F.count("*"), **aggregates}
+        observed = rows.observe(written, *(value.alias(name) for name, value in figures.items()))
+        observed.write.save(folder, self.form, **self._options)
+        return written.get
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None, check: Check | None = None) -> int:
+    def _write(self, rows: DataFrame, full: bool, number: int | None, check: Check | None = None) -> int:
         if self.schema is None:
             self.schema = rows.schema
-        if number is None:
-            number = max((write.number for write in self.writes()), default=-1) + 1
-        elif self.has(number):
+        if number is not None and self.has(number):
             return 0
-        folder, written = NewFolder(self.spark, self.root, f"{number:010d}-{kind}"), Observation()
-        rows.observe(written, F.expr("count(*) as rows")).write.save(folder.path, self.form, **self._options)
-        if check is not None:
-            check(self._load([folder.path]))
-        touch(self.spark, f"{folder.path}/_SUCCESS")
-        if kind == "full":
-            self._retire_own_writes()
-        self._own_current.append(folder)
-        return written.get["rows"]
+        with self.writing(self.next_number() if number is None else number, full) as folder:
+            count = self.store(rows, folder)["rows"]
+            if check is not None:
+                check(self.load([folder]))
+        return count
 
     def _retire_own_writes(self) -> None:
         """Remove what this object wrote two versions ago. Readers may still be using the version between."""
