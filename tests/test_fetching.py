@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import chain, failed_page, hits, page, rows_of, thread, threads
 from threadmill.operators.pages import SEARCH, THREADS
-from threadmill.plans import collect, fetch, stages
+from threadmill.plans import collect, fetch, instalments, stages
+from threadmill.sources.journal import Journal
 from threadmill.sources.live import LiveService
 from threadmill.sources.services import RecordedService
 from threadmill.sources.tables import Table
@@ -22,13 +23,13 @@ class WatchedService:
 
     def __init__(self, service, stop_at=None):
         self.feed, self.service, self.stop_at, self.calls = service.feed, service, stop_at, []
-        self.allowance = service.allowance
+        self.allowance, self.refusal = service.allowance, service.refusal
 
-    def fetch(self, requests, spent):
+    def fetch(self, requests, spent, journal):
         if len(self.calls) == self.stop_at:
             raise InterruptedError
         self.calls.append((spent, rows_of(requests, self.feed.key, "first_page", "cursor", "max_pages")))
-        return self.service.fetch(requests, spent)
+        return self.service.fetch(requests, spent, journal)
 
 
 def test_a_search_requests_no_page_beyond_its_cap(make, tmp_path):
@@ -94,13 +95,16 @@ def live(spark, tmp_path, monkeypatch):
     """Builds live services whose transport answers in process, and reads back what they asked."""
     monkeypatch.setitem(spark.sparkContext.environment, "TEST_SITE_KEY", MADE_UP_KEY)
     journal, item = tmp_path / "requests.jsonl", thread("en")
-    renewed = tmp_path / "renewed"
+    renewed, crashing = tmp_path / "renewed", tmp_path / "crashing"
 
     def transport(url, headers):
         with journal.open("a") as file:
             file.write(json.dumps([url, headers]) + "\n")
         asked = dict(parse_qsl(urlsplit(url).query))
         key, number = asked.get("videoId") or asked["q"], int(asked.get("pageToken", 0))
+        if crashing.exists() and crashing.read_text() == str(number):
+            crashing.write_text("")
+            raise MemoryError("the worker is lost with a request under way")
         if key == "unreachable":
             raise TimeoutError(f"timed out with {headers}")
         if key in ("commentsDisabled", "quotaExceeded") and number == 1 and not renewed.exists():
@@ -112,6 +116,14 @@ def live(spark, tmp_path, monkeypatch):
     class Site:
         renew_quota = staticmethod(renewed.touch)
 
+        @staticmethod
+        def crash_once_at(page_no):
+            crashing.write_text(str(page_no))
+
+        @staticmethod
+        def pages_asked():
+            return [int(dict(parse_qsl(urlsplit(url).query)).get("pageToken", 0)) for url, _ in Site.requests()]
+
         @staticmethod
         def service(feed, allowance=100, key_variable="TEST_SITE_KEY", workers=2):
             return LiveService(
@@ -198,7 +210,7 @@ def test_the_body_of_an_unrequested_key_is_never_touched(make, tmp_path):
 
 def test_a_worker_stops_asking_once_the_quota_is_spent(spark, live, tmp_path):
     requests = spark.sql(
-        "select explode(array('quotaExceeded', 'fine')) as video_id, "
+        "select explode(array('quotaExceeded', 'waiting')) as video_id, "
         "0 as first_page, '' as cursor, 9 as max_pages"
     )
     assert rows_of(live.service(THREADS, workers=1).fetch(requests), "video_id") == ["quotaExceeded"] * 2
@@ -209,3 +221,49 @@ def test_a_missing_access_key_is_an_error(make, live, tmp_path):
         fetch.fetch_all(
             make.columns(video_id=["v"]), live.service(THREADS, key_variable="UNSET_VARIABLE"), str(tmp_path)
         )
+
+
+@pytest.mark.parametrize("torn", [False, True])
+def test_a_task_that_is_run_again_repeats_no_saved_page_and_keeps_to_its_part(spark, make, live, tmp_path, torn):
+    cursors, journal = fetch.first_cursors(make.columns(video_id=["long"]), THREADS), Journal(spark, str(tmp_path))
+    attempt = live.service(THREADS, allowance=7).fetch(cursors, 0, journal.for_round(1))
+    live.crash_once_at(3)
+    with pytest.raises(PySparkException, match="the worker is lost"):
+        attempt.collect()
+    for file in tmp_path.glob("answers/1/0/*.json"):
+        if torn and json.loads(file.read_text())["page_no"] == 2:
+            file.write_text(file.read_text()[:20])
+
+    assert rows_of(attempt, "page_no") == list(range(5 if torn else 6))
+    assert live.pages_asked() == [0, 1, 2, 3, *((2, 3, 4) if torn else (3, 4, 5))]
+    assert journal.requests() == 7
+    assert not any(MADE_UP_KEY in file.read_text() for file in tmp_path.glob("answers/**/*.json"))
+
+
+@pytest.mark.parametrize("renewed, last_page", [(True, 8), (False, 4)])
+def test_a_restart_takes_in_what_a_failed_round_had_saved(make, live, tmp_path, renewed, last_page):
+    cursors = fetch.first_cursors(make.columns(video_id=["long"]), THREADS)
+    inputs = cursors, live.service(THREADS, allowance=6), fetch.WholeChain(THREADS), str(tmp_path)
+    live.crash_once_at(3)
+    with pytest.raises(PySparkException, match="the worker is lost"):
+        fetch.fetch_until(*inputs)
+    run = fetch.fetch_until(*inputs, renewed)
+    assert live.pages_asked() == [0, 1, 2, 3, *range(3, last_page + 1)]
+    assert (rows_of(fetch.page_log(run.pages, THREADS), "page_no"), run.open_keys) == (list(range(last_page + 1)), 1)
+    assert run.pages.where("fetched_at is null").isEmpty()
+
+
+def test_instalments_go_on_after_a_lost_worker_and_a_spent_quota(spark, make, live, tmp_path):
+    def run(*ids):
+        service = live.service(THREADS, workers=1)
+        return instalments.collect_next(make.lines(*ids), make.comments(), service, make.rule(), 4, str(tmp_path))
+
+    live.crash_once_at(1)
+    with pytest.raises(PySparkException):
+        run("fine")
+    assert (run("fine", "quotaExceeded"), len(live.requests())) == ((3, 3), 4)
+    assert run("fine", "quotaExceeded") == (2, 1)
+    live.renew_quota()
+    assert run("fine", "quotaExceeded") == (2, 2)
+    stored = Table(spark, str(tmp_path / "comments")).read()
+    assert rows_of(stored, "video_id", "pos") == [(video, n) for video in ("fine", "quotaExceeded") for n in range(3)]

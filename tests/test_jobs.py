@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from tests.builders import PLAIN_WORDS, at, chain, failed_page, hits, page, rows_of, thread, threads
 from threadmill.models.classes import load_classes
 from threadmill.plans import collect, discover, extract, imports, label, maintain, stages
+from threadmill.plans.portions import Pace
 from threadmill.schemas import COMMENT_RECORD, LABEL_TASKS, RESULT_RECORD
 from threadmill.sources.tables import Table
 
@@ -42,7 +43,7 @@ class WatchedLabeller:
 
     def __init__(self, labeller, stop_at=None):
         self.labeller, self.stop_at, self.portions = labeller, stop_at, []
-        self.portion_rows_per_core = labeller.portion_rows_per_core
+        self.first_portion_per_core = labeller.first_portion_per_core
 
     def label(self, comments):
         if len(self.portions) == self.stop_at:
@@ -151,12 +152,12 @@ def test_labels_saved_before_a_stop_survive_it(make, labeller, tmp_path, written
     results = make.results({"comment_id": "a", "comment": "0"})
     with pytest.raises(Stop):
         label.label_comments(
-            comments, results, WatchedLabeller(labeller, stop_at=1), str(tmp_path), portion_rows=2
+            comments, results, WatchedLabeller(labeller, stop_at=1), str(tmp_path), Pace(rows=2)
         )
     assert written("results", "comment") == ["0", "1 good:joy:", "2"]
 
     watched = WatchedLabeller(labeller)
-    run = label.label_comments(comments, results, watched, str(tmp_path), portion_rows=2)
+    run = label.label_comments(comments, results, watched, str(tmp_path), Pace(rows=2))
     assert (run.labelled, watched.portions) == (2, [["3 why show", "4"]])
     assert len(set(rows_of(run.store, "result_no"))) == 5
     assert written("results_json", schema=RESULT_RECORD, form="json") == [
@@ -176,7 +177,7 @@ def test_resumed_labelling_scores_only_what_has_no_result(make, labeller, tmp_pa
     inputs = comments, make.results({"comment_id": "a", "comment": "0"}, {"comment": "no id"})
     runs = [WatchedLabeller(labeller, stop_at=1), WatchedLabeller(labeller), WatchedLabeller(labeller)]
     with pytest.raises(Stop):
-        label.label_missing(*inputs, runs[0], str(tmp_path), portion_rows=1)
+        label.label_missing(*inputs, runs[0], str(tmp_path), Pace(rows=1))
     label.label_missing(*inputs, runs[1], str(tmp_path))
     store = label.label_missing(*inputs, runs[2], str(tmp_path)).store
     assert [run.portions for run in runs] == [[["1"]], [["2"]], []]

@@ -131,6 +131,39 @@ def in_batches(models: Sequence[WeightModel], batch_size: int = BATCH_SIZE) -> B
     return BatchModel([label for model in models for label in model.labels], load, batch_size)
 
 
+def in_pairs(model: WeightModel, batch_size: int = BATCH_SIZE) -> BatchModel:
+    """A theme weight model run on (text, theme) pairs in NumPy; a pattern for other entailment models."""
+    if model.inline is None:
+        raise ValueError("only a weight model that fits into a task can run in batches")
+    labels, biases, vectors = model.labels, model.classes.biases, dict(model.inline)
+    budgets = model.budgets or (sys.maxsize,) * len(labels)
+
+    def load() -> PredictPairs:
+        find_tokens, nothing = regex.compile(TOKEN_PATTERN).findall, [0] * len(labels)
+
+        def logit_by_theme(text: str) -> dict[str, float]:
+            words = find_tokens(text.lower())[: max(budgets)]
+            running = np.cumsum([biases, *(vectors.get(word, nothing) for word in words)], axis=0)
+            scores = running[np.minimum(budgets, len(words)), np.arange(len(labels))] / HUNDREDTHS
+            return {label: score for score, label in sorted(zip(scores.tolist(), labels))}
+
+        def predict(pairs: list[tuple[str, str]]) -> np.ndarray:
+            by_text = {text: logit_by_theme(text) for text in dict(pairs)}
+            return np.reshape([(by_text[text][theme], 0) for text, theme in pairs], (-1, 2))
+
+        return predict
+
+    return entailment_model(labels, load, batch_size=batch_size)
+
+
+def as_batch_models(models: Mapping[str, WeightModel], batch_size: int = BATCH_SIZE) -> dict[str, BatchModel]:
+    """Each task's weight model behind the interface of a user's own model."""
+    return {
+        task: in_pairs(model, batch_size) if task == "theme" else in_batches([model], batch_size)
+        for task, model in models.items()
+    }
+
+
 def add_batched_logits(
     texts: DataFrame, models: Mapping[str, WeightModel], batch_size: int = BATCH_SIZE
 ) -> DataFrame:

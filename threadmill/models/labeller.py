@@ -17,9 +17,9 @@ from threadmill.operators.scaling import with_costly_column
 from threadmill.schemas import LABEL_TASKS
 from threadmill.session import together
 
-# About what a core labels in a few seconds: with weight tables, and with models that run in Python.
+# What a core is given before its speed has been measured: with weight tables, and with models of unknown cost.
 FAST_PORTION_ROWS = 25_000
-SLOW_PORTION_ROWS = 64
+SLOW_PORTION_ROWS = 32
 
 
 class TextModel(Protocol):
@@ -79,11 +79,16 @@ class Labeller:
         return cls(names, models)
 
     @property
-    def portion_rows_per_core(self) -> int:
-        """How many texts a core should label between two saves."""
+    def first_portion_per_core(self) -> int:
+        """How many texts a core should label before the first save."""
         fast = all(isinstance(model, WeightModel) for model in self.models.values())
         return FAST_PORTION_ROWS if fast else SLOW_PORTION_ROWS
 
+    @property
+    def is_projection(self) -> bool:
+        """Whether every row is labelled on its own, without a join. Only then can labelling be part of a stream."""
+        return not any(isinstance(model, WeightModel) and model.inline is None for model in self.models.values())
+
     def logits(self, comments: DataFrame) -> DataFrame:
         """The rows with a text, emoji replaced, and a column ``<task>_logits`` per task."""
         return add_logits(model_inputs(comments, self.emoji), self.models).drop("tokens")

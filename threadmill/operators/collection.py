@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import percentage, strip_padding
 from threadmill.limits import require_positive
 from threadmill.models.language import LanguageDetector
-from threadmill.operators.pages import PLACE_IN_CHAIN, THREADS, follow_chain, parse_thread_pages
+from threadmill.operators.pages import PLACE_IN_CHAIN, THREADS, follow_chain, pages_between, parse_thread_pages
 from threadmill.operators.scaling import deal_out, join_lookup, reduce_for_keys, sums_before
 from threadmill.operators.versions import drop_copies
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH
 from threadmill.sources.folders import staged
 
-# The first stretch of a chain that is read could hold the cap ten times over.
+# The first stretch of a chain that is read could hold the cap ten times over. Stretches end where page bands do.
 FIRST_STRETCH_IN_CAPS = 10
-STRETCH_GROWTH = 30
+STRETCH_GROWTH = 10
 
 LINES_PER_BLOCK = 100_000
 LISTINGS_PER_TASK = 256
@@ -119,12 +119,14 @@ def pages_read(
 
     Nearly every video ends or reaches its cap early. So chains are read in stretches of growing length,
     each only for the videos that are still open and from the counts that they have reached. No page is
-    parsed twice, and the long tail of a popular video is never parsed.
+    parsed twice, and the long tail of a popular video is never parsed. If ``pages`` is filed by band, no file is
+    opened twice either.
     """
     sift = partial(sifted_pages, rule=rule, fields=fields, seen_fields=seen_fields)
-    stretches, start, end = [], 0, FIRST_STRETCH_IN_CAPS * math.ceil(rule.cap / THREADS.page_size)
+    last_needed = FIRST_STRETCH_IN_CAPS * math.ceil(rule.cap / THREADS.page_size) - 1
+    stretches, start, end = [], 0, STRETCH_GROWTH ** len(str(last_needed))
     while True:
-        near = pages.where(f"page_no >= {start} and page_no < {end}")
+        near = pages_between(pages, start, end)
         sifted = sift(near) if videos is None else reduce_for_keys(near, videos.select("video_id"), sift)
         stretches.append(staged(cut_at_cap(sifted, rule.cap, start, videos)))
         videos = (
@@ -245,10 +247,15 @@ def language_counts(ids: DataFrame, read: DataFrame) -> DataFrame:
 
 
 def language_report(ids: DataFrame, read: DataFrame) -> DataFrame:
-    """The languages of a run with their shares, ranked by count and then by first appearance."""
+    """The :func:`ranked_languages` of a run."""
+    return ranked_languages(language_counts(ids, read))
+
+
+def ranked_languages(counts: DataFrame) -> DataFrame:
+    """Each ``lang`` with its share, ranked by its count ``n`` and then by where it was ``first_seen``."""
     all_languages = Window.partitionBy()
     total = F.sum("n").over(all_languages)
-    return language_counts(ids, read).select(
+    return counts.select(
         "lang",
         "n",
         total.alias("total"),

@@ -27,6 +27,7 @@ PLACE_IN_CHAIN = "shiftleft(bigint(page_no), 32) + item_no"
 
 # A task scans at most this many consecutive pages of one key.
 PAGES_PER_BLOCK = 1024
+BAND = "page_band"
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,20 @@ _THREAD_ITEM = """struct<
             publishedAt: string, likeCount: bigint>>>>"""
 
 
+def page_band(page_no: Column) -> Column:
+    """The band by which a page is filed: the number of digits of its ``page_no``."""
+    return F.length(page_no.cast("string"))
+
+
+def pages_between(pages: DataFrame, start: int, stop: int) -> DataFrame:
+    """The pages from ``start`` up to ``stop``. If the table has bands, only the files of theirs are opened."""
+    near = pages.where(f"page_no >= {start} and page_no < {stop}")
+    if BAND not in pages.columns:
+        return near
+    first, last = page_band(F.lit(start)), page_band(F.lit(stop - 1))
+    return near.where(F.isnull(BAND) | F.col(BAND).between(first, last)).drop(BAND)
+
+
 def _with_content(pages: DataFrame, body_type: str) -> DataFrame:
     content = F.when(F.isnull("error"), parse_whole("body", body_type))
     failure = f"coalesce(get(error.details, 0).reason, error.message, '{BAD_BODY}')"

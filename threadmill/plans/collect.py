@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.collection import (
@@ -24,9 +24,11 @@ from threadmill.plans.fetch import WantedComments, fetch_until, restart_cursors
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, COMMENT_DETAILS, TABLES
 from threadmill.session import together
 from threadmill.sources.folders import staged, staging_scope
-from threadmill.sources.json_files import export_comments
+from threadmill.sources.json_files import comment_records, export_changes
+from threadmill.sources.page_store import PageTable
 from threadmill.sources.services import PageService
-from threadmill.sources.tables import Saved, Table, empty_table, save
+from threadmill.sources.tables import Saved, Table, save
+from threadmill.sources.working_copy import Store, WorkingCopy, rows_in
 
 log = logging.getLogger(__name__)
 
@@ -61,57 +63,72 @@ def _new_records(ids: DataFrame, read: DataFrame, cap: int, last_record: int) ->
     return threads.selectExpr(*origin, record_no, *COMMENT_COLUMNS, "fetched_at as collected_at")
 
 
-def _publish(
-    ids: DataFrame, read: DataFrame, stored: DataFrame, cap: int, output: str, json_copy: bool
-) -> Collected:
-    spark = ids.sparkSession
-    store = Table(spark, f"{output}/comments", WORKING_STORE)
+def working_store(spark: SparkSession, stored: Store, output: str) -> WorkingCopy:
+    """The table ``comments`` under ``output``, brought up to date with the store ``stored``."""
+    table = Table(spark, f"{output}/comments", WORKING_STORE)
+    store = WorkingCopy(table, "record_no", _earlier_records, ("record_no", *COMMENT_COLUMNS))
+    store.take_over(stored)
+    return store
 
-    def write_store() -> tuple[int, int]:
-        copied, last_record = stored.selectExpr("count(*)", "zeroifnull(max(record_no))").first()
-        total = store.replace(_earlier_records(stored).union(_new_records(ids, read, cap, last_record)))
-        if json_copy:
-            export_comments(store.read(), f"{output}/comments_json")
-        return total - copied, total
 
-    (added, total), failures, *_ = together(
-        spark,
-        write_store,
+def append_threads(store: WorkingCopy, ids: DataFrame, read: DataFrame, cap: int, run_name: str | None) -> int:
+    """Append the kept threads in one step, unless the last run to do so had this name. Returns their number."""
+    if not run_name or store.note.get("run_name") != run_name:
+        store.append(_new_records(ids, read, cap, store.last_no), run_name=run_name or "", added=F.count("*"))
+    return store.note["added"]
+
+
+def _report(ids: DataFrame, read: DataFrame, cap: int, output: str) -> None:
+    failures, *_ = together(
+        ids.sparkSession,
         lambda: save(failed_requests(read, THREADS), f"{output}/failed_requests"),
         lambda: save(language_report(ids, read), f"{output}/language_report"),
         lambda: save(run_counts(ids, read, cap), f"{output}/run_counts"),
     )
-    log.info("Added %d comments, making %d; %d videos failed", added, total, failures.count)
-    return Collected(store.read(), added)
+    log.info("%d videos failed", failures.count)
 
 
 @staging_scope()
 def collect_comments(
     lines: DataFrame,
     pages: DataFrame,
-    stored: DataFrame,
+    stored: Store,
     rule: CollectionRule,
     output: str,
     json_copy: bool = True,
+    run_name: str | None = None,
 ) -> Collected:
     """Append the comments of every listed line to a working copy of the store ``stored``.
 
     Nothing is deduplicated: an id listed twice is collected twice, and so is a comment already stored.
-    Writes ``comments``, its copy ``comments_json``, ``failed_requests``, ``language_report`` and
-    ``run_counts`` under ``output``. The stored and the new comments are published in one step. With no listed
-    id it writes nothing.
+    Writes ``comments``, its copy ``comments_json``, and this run's ``failed_requests``, ``language_report`` and
+    ``run_counts`` under ``output``. With no listed id it writes nothing.
+
+    The store is copied once. Every further run on the same ``output`` writes only its own comments, in one step,
+    so a stop leaves the table as it was before or after. A run that is repeated under its ``run_name`` appends once.
     """
-    listed = listed_ids(lines)
+    spark, listed = lines.sparkSession, listed_ids(lines)
     if listed.isEmpty():
         log.warning("No video ids are listed, so nothing is collected")
-        return Collected(_earlier_records(stored), 0)
+        return Collected(_earlier_records(rows_in(stored)), 0)
 
-    ids, read = together(
-        lines.sparkSession,
-        lambda: staged(number_ids(listed)),
+    def exported(copy: WorkingCopy) -> WorkingCopy:
+        if json_copy:
+            export_changes(copy.table, f"{output}/comments_json", comment_records)
+        return copy
+
+    def publish() -> Collected:
+        added = append_threads(store, ids, read, rule.cap, run_name)
+        log.info("Added %d comments, making %d", added, store.note["rows"])
+        return Collected(exported(store).table.read(), added)
+
+    read, ids, store = together(
+        spark,
         lambda: pages_read(pages, rule, THREAD_FIELDS, listed),
+        lambda: staged(number_ids(listed)),
+        lambda: exported(working_store(spark, stored, output)),
     )
-    return _publish(ids, read, stored, rule.cap, output, json_copy)
+    return together(spark, publish, lambda: _report(ids, read, rule.cap, output))[0]
 
 
 @staging_scope()
@@ -124,10 +141,11 @@ def collect_with_trace(lines: DataFrame, pages: DataFrame, rule: CollectionRule,
     spark = lines.sparkSession
     ids = staged(number_ids(earliest(listed_ids(lines), ["video_id"], ["line_no"])))
     read = pages_read(pages, rule, THREAD_FIELDS, ids, seen_fields=("comment_id", "comment"))
-    trace, _ = together(
+    trace, *_ = together(
         spark,
         lambda: save(examined_threads(read, "comment_id", "comment"), f"{output}/examined"),
-        lambda: _publish(ids, read, empty_table(spark, TABLES["stored_comments"]), rule.cap, output, False),
+        lambda: save(_new_records(ids, read, rule.cap, 0), f"{output}/comments"),
+        lambda: _report(ids, read, rule.cap, output),
     )
     return trace
 
@@ -159,9 +177,9 @@ def fetch_remaining(lines: DataFrame, service: PageService, rule: CollectionRule
     Each run starts from the restart plan for the pages of the runs before it. Run it whenever the
     allowance is renewed, until ``open_requests`` holds only failures that will not go away.
     """
-    pages = Table(lines.sparkSession, f"{output}/thread_pages", TABLES["thread_pages"])
+    pages = PageTable(lines.sparkSession, f"{output}/thread_pages", THREADS)
     run_no = len(pages.writes())
-    cursors = restart_cursors(plan_restart(lines, pages.read(), rule, output).rows, rule.cap)
+    cursors = restart_cursors(plan_restart(lines, pages.banded(), rule, output).rows, rule.cap)
     fetched = fetch_until(cursors, service, WantedComments(rule), f"{output}/runs/{run_no}")
     pages.append(fetched.pages, run_no)
     return pages.read()

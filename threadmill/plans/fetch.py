@@ -5,34 +5,37 @@ pages so far. So fetching goes in rounds. In each, a key asks for the pages that
 item on them counts. The raw pages are saved before anything reads them.
 
 Tables written under the output folder: ``pages``, the raw answers, and ``progress``, each page's count
-and cursor. Running again on the same folder continues after the last finished write. That is also how a
-run goes on whose allowance or quota ran out: the keys that it could not finish stay open.
+and cursor. Running again on the same folder continues after the last finished write, and first takes in what
+the ``journal`` holds of an unfinished one. That is also how a run goes on whose allowance or quota ran out: the
+keys that it could not finish stay open.
 """
 
 import logging
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.limits import require_positive
 from threadmill.operators.collection import CollectionRule, tagged_pages
-from threadmill.operators.pages import QUOTA_EXCEEDED, Feed, follow_chain, parse_pages, parse_search_pages
+from threadmill.operators.pages import Feed, follow_chain, parse_pages, parse_search_pages
 from threadmill.operators.scaling import spread
 from threadmill.operators.versions import latest
-from threadmill.schemas import TABLES, VIDEOS_PER_TOPIC
+from threadmill.schemas import VIDEOS_PER_TOPIC
+from threadmill.sources.folders import staged
+from threadmill.sources.journal import Journal
+from threadmill.sources.page_store import PageTable
 from threadmill.sources.services import PageService
 from threadmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _PAGE_COLUMNS = ("page_no", "fetch_id", "items", "next_token", "reason")
-_PROGRESS = (
+PROGRESS = (
     "page_no int, fetch_id bigint, items int, next_token string, reason string, "
     "round_no int, kept int, resume struct<first_page int, cursor string, found array<string>>"
 )
-_REFUSED = f"reason <=> '{QUOTA_EXCEEDED}'"
 
 PageSource = DataFrame | PageService
 
@@ -136,8 +139,9 @@ def restart_cursors(open_requests: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def _page_table(keys: DataFrame, feed: Feed, output: str) -> Table:
-    return Table(keys.sparkSession, f"{output}/pages", TABLES[f"{feed.name}_pages"])
+def run_tables(spark: SparkSession, feed: Feed, output: str) -> tuple[PageTable, Table]:
+    """The tables ``pages`` and ``progress`` under ``output``."""
+    return PageTable(spark, f"{output}/pages", feed), Table(spark, f"{output}/progress", f"{feed.key} string, {PROGRESS}")
 
 
 def _progress_of(pages: DataFrame, goal: Goal, service: PageService, round_no: int) -> DataFrame:
@@ -147,58 +151,65 @@ def _progress_of(pages: DataFrame, goal: Goal, service: PageService, round_no: i
     if service.allowance is None:
         # Such a service gives all that it has, so a key that got fewer pages than it asked for has no more.
         resume = f"if(page_no - first_page + 1 = max_pages, {resume}, null)"
-    else:
-        resume = f"if({_REFUSED}, (page_no as first_page, page_token as cursor, found), {resume})"
+    if service.refusal is not None:
+        resume = f"if(reason = '{service.refusal}', (page_no as first_page, page_token as cursor, found), {resume})"
     kept = "kept" if goal.cap is None else f"int(least(kept, {goal.cap})) as kept"
     return pages.selectExpr(
         service.feed.key, *_PAGE_COLUMNS, f"{round_no} as round_no", kept, f"{resume} as resume"
     )
 
 
-def _open_cursors(cursors: DataFrame, progress: Table, service: PageService, round_no: int) -> DataFrame:
-    """Where the keys go on that are not done after ``round_no`` rounds."""
-    key = service.feed.key
+def _resumed(pages: DataFrame, feed: Feed) -> DataFrame:
+    return pages.where("resume is not null").select(feed.key, "kept", "resume.*")
 
-    def resumed(pages: DataFrame) -> DataFrame:
-        return pages.where("resume is not null").select(key, "kept", "resume.*")
 
-    if not round_no:
-        return cursors
-    if service.allowance is None:
-        return resumed(progress.read_write(round_no))
-    # A key may have had no turn in the last round, or in any.
-    last_pages = latest(progress.read(), [key], ["round_no", "page_no"])
-    return resumed(last_pages).unionByName(cursors.join(last_pages, key, "left_anti"))
+def open_cursors(cursors: DataFrame, progress: DataFrame, feed: Feed, *outer_order: str) -> DataFrame:
+    """The ``cursors`` moved on by the pages in ``progress``, less those of the keys that are done."""
+    last_pages = latest(progress, [feed.key], [*outer_order, "round_no", "page_no"])
+    moved = last_pages.selectExpr(feed.key, "(kept, resume) as moved")
+    place = "coalesce(moved, (kept, (first_page, cursor, found) as resume)) as place"
+    return _resumed(cursors.join(moved, feed.key, "left").selectExpr(feed.key, place).select(feed.key, "place.*"), feed)
 
 
-def fetch_until(cursors: DataFrame, service: PageService, goal: Goal, output: str) -> Fetched:
+def fetch_until(cursors: DataFrame, service: PageService, goal: Goal, output: str, renewed: bool = True) -> Fetched:
     """Fetch from ``cursors`` on until each key reaches its goal, fails or runs out of pages.
 
     What a round leaves of the service's allowance goes to the next. The run ends early, with keys open,
-    when the allowance is spent or the site refuses a request for lack of quota.
+    when the allowance is spent or the site refuses a request for lack of quota. Unless the allowance has been
+    ``renewed``, the requests of earlier calls on the same ``output`` count against it too.
+
+    Earlier progress is read once. From then on, each round only hands the open cursors to the next.
     """
-    feed = service.feed
-    pages = _page_table(cursors, feed, output)
-    progress = Table(cursors.sparkSession, f"{output}/progress", f"{feed.key} string, {_PROGRESS}")
+    spark, feed, rationed = cursors.sparkSession, service.feed, service.allowance is not None
+    (pages, progress), journal = run_tables(spark, feed, output), Journal(spark, f"{output}/journal")
     needed = [] if goal.cap is None else [f"int(ceil(({goal.cap} - kept) / {feed.page_size})) as max_pages"]
 
-    round_no, spent, stopped = max((write.number for write in progress.writes()), default=0), 0, False
-    requests = _open_cursors(cursors, progress, service, round_no).selectExpr("*", *needed)
-    while not (stopped or round_no and requests.isEmpty()):
-        round_no += 1
-        fetched = 0 if pages.has(round_no) else pages.append(service.fetch(requests, spent), round_no)
+    round_no, stopped = max(progress.next_number() - 1, 0), False
+    spent = 0 if renewed else max(pages.read().count(), journal.requests())
+    if round_no:
+        cursors = staged(open_cursors(cursors, progress.read(), feed))
+    while not (stopped or round_no and cursors.isEmpty()):
+        round_no, requests = round_no + 1, cursors.selectExpr("*", *needed)
+        begun_before = pages.has(round_no) or journal.requests(round_no) > 0
+        if begun_before:
+            pages.append(journal.answers(round_no, pages.schema), round_no)
+        else:
+            fetched = pages.append(service.fetch(requests, spent, journal.for_round(round_no)), round_no)
+            spent += max(fetched, journal.requests(round_no))
         advanced = goal.advance(pages.read_write(round_no), requests)
         answered = progress.append(_progress_of(advanced, goal, service, round_no), round_no)
-        spent += fetched
-        if service.allowance is not None:
-            refused = fetched and not progress.read_write(round_no).where(_REFUSED).isEmpty()
-            stopped = refused or not answered or spent >= service.allowance
-        requests = _open_cursors(cursors, progress, service, round_no).selectExpr("*", *needed)
 
-    open_keys = requests.count() if stopped else 0
+        last_round = progress.read_write(round_no)
+        # Under an allowance, a key may have had no turn.
+        cursors = staged(open_cursors(cursors, last_round, feed)) if rationed else _resumed(last_round, feed)
+        if rationed:
+            refused = service.refusal and not last_round.where(F.col("reason") == service.refusal).isEmpty()
+            stopped = spent >= service.allowance or not begun_before and (refused or not answered)
+
+    open_keys = cursors.count() if stopped else 0
     log.info("Fetched %d %s pages", spent, feed.name)
     if open_keys:
-        log.warning("%d keys are still open; run again on %s to go on with them", open_keys, output)
+        log.warning("%d keys are still open; run again to go on with them", open_keys)
     return Fetched(pages.read(), progress.read(), open_keys)
 
 
@@ -207,9 +218,9 @@ def fetch_all(keys: DataFrame, service: PageService, output: str) -> DataFrame:
     cursors = first_cursors(keys, service.feed)
     if service.allowance is not None:
         return fetch_until(cursors, service, WholeChain(service.feed), output).pages
-    pages = _page_table(keys, service.feed, output)
+    pages, _ = run_tables(keys.sparkSession, service.feed, output)
     if not pages.has(1):
-        pages.append(service.fetch(cursors, 0), 1)
+        pages.append(service.fetch(cursors, 0, Journal(keys.sparkSession, f"{output}/journal").for_round(1)), 1)
     return pages.read()
 
 
@@ -223,7 +234,7 @@ def pages_for(keys: DataFrame, source: PageSource, goal: Goal, output: str) -> D
     fetched = fetch_until(first_cursors(keys, source.feed), source, goal, output)
     if fetched.open_keys:
         raise FetchUnfinished(f"{fetched.open_keys} keys still lack {source.feed.name} pages")
-    return fetched.pages
+    return run_tables(keys.sparkSession, source.feed, output)[0].banded()
 
 
 def page_log(pages: DataFrame, feed: Feed) -> DataFrame:

@@ -2,29 +2,29 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.constants import constant_table
 from threadmill.functions.text import stars
-from threadmill.limits import require_positive
 from threadmill.models.batch import BATCH_SIZE
 from threadmill.models.labeller import Labeller
-from threadmill.operators.scaling import deal_out, join_lookup, spread, sums_before
+from threadmill.operators.scaling import deal_out
 from threadmill.operators.versions import records_by_id, results_by_id
+from threadmill.plans.portions import Pace, portions
 from threadmill.schemas import RESULT_COLUMNS, RESULT_RECORD
 from threadmill.session import together
 from threadmill.sources.folders import staged, staging_scope
-from threadmill.sources.json_files import export_results, readable_entries
+from threadmill.sources.json_files import export_changes, export_results, readable_entries, result_records
 from threadmill.sources.tables import Saved, Table, save
+from threadmill.sources.working_copy import Ledger, Store, WorkingCopy, rows_in
 
 log = logging.getLogger(__name__)
 
-MIN_PORTIONS = 2
 REPORTED_SAVES = 20
-RECORDS_PER_BLOCK = 250_000
 
 _RESULT = ("result_no", "comment_id", *RESULT_COLUMNS)
 _PROGRESS = (
@@ -40,166 +40,124 @@ class Labelled(NamedTuple):
     labelled: int
 
 
-def _portions(records: DataFrame, labeller: Labeller, portion_rows: int | None) -> Iterator[DataFrame]:
-    """The records in portions by ascending ``record_no``, each with its ``place`` among them all.
-
-    They are filed by portion once, so no portion scans the source again. By default a portion is as much
-    as the models label in a few seconds, and never all of the work.
-    """
-    count = records.count()
-    if portion_rows is None:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        portion_rows = min(cores * labeller.portion_rows_per_core, math.ceil(max(count, 1) / MIN_PORTIONS))
-    require_positive(portion_rows=portion_rows)
-    placed = sums_before(records, [], "record_no", {"place": F.lit(1)}, RECORDS_PER_BLOCK)
-    filed = staged(placed.withColumn("portion", F.expr(f"place div {portion_rows}")), partition_by="portion")
-    return (spread(filed.where(filed.portion == number)) for number in range(math.ceil(count / portion_rows)))
-
-
-def _earlier_results(results: DataFrame, comments: DataFrame, carry: Sequence[str]) -> DataFrame:
-    origin = ("'stored' as origin", "result_no as source_no")
-    blanks = {name: F.lit(None).cast(comments.schema[name].dataType) for name in carry}
-    return results.selectExpr(*origin, *_RESULT).withColumns(blanks)
-
-
-def _start_from(store: Table, earlier: DataFrame) -> None:
-    """Make ``earlier`` the stored rows of a working copy, and keep behind them what earlier runs labelled."""
-    if not store.writes():
-        store.replace(earlier)
-        return
-    copied, own = (store.read().where(f"origin = '{origin}'") for origin in ("stored", "new"))
-    if copied.count() == earlier.count() and earlier.exceptAll(copied).isEmpty():
-        return
-    # The caller may have fed the labelled rows back into the store.
-    own = join_lookup(own, earlier.select(*_RESULT), _RESULT, "left_anti")
-    last_stored = earlier.selectExpr("zeroifnull(max(result_no))").first()[0]
-    first_own = own.selectExpr("zeroifnull(min(result_no))").first()[0]
-    moved = own.withColumn("result_no", F.col("result_no") - first_own + last_stored + 1)
-    store.replace(earlier.unionByName(moved))
+def _save_portion(store: WorkingCopy, labelled: DataFrame) -> int:
+    """Append new results. The note of the save is also the cursor from which a restart goes on."""
+    rating = stars(F.col("sentiment"))
+    return store.append(
+        labelled,
+        save_no=store.note.get("save_no", 0) + 1,
+        last_record_no=F.max("source_no"),
+        labelled=F.count("*") + store.note.get("labelled", 0),
+        results_saved=F.count("*") + store.note["rows"],
+        rated=F.count(rating),
+        stars=F.sum(rating),
+    )
 
 
 @staging_scope()
 def label_comments(
     comments: DataFrame,
-    results: DataFrame,
+    results: Store,
     labeller: Labeller,
     output: str,
+    pace: Pace = Pace(),
     carry: Sequence[str] = (),
-    portion_rows: int | None = None,
     json_copy: bool = True,
-    after_save: Callable[[DataFrame], None] | None = None,
+    after_save: Callable[[Mapping[str, Any]], None] | None = None,
 ) -> Labelled:
     """Label every record that has a text and append the labels to a working copy of ``results``.
 
     Earlier results exempt nothing; see :func:`label_missing` for that. New rows also get the ``carry``
     columns of their record. Writes ``results`` and its copy ``results_json`` under ``output``, and nothing
-    if there is no text. Records are saved in ascending portions, each of which ``after_save`` is shown. A run
-    on the same ``output`` takes over any change in ``results`` and continues behind the last record saved.
+    if there is no text. Records are saved in ascending portions, and ``after_save`` is shown the note of each.
+    A run on the same ``output`` takes over any change in ``results`` and continues behind the last record saved.
     """
-    spark, earlier = comments.sparkSession, _earlier_results(results, comments, carry)
+    spark, blanks = comments.sparkSession, {name: F.lit(None).cast(comments.schema[name].dataType) for name in carry}
+
+    def adopt(stored: DataFrame) -> DataFrame:
+        return stored.selectExpr("'stored' as origin", "result_no as source_no", *_RESULT).withColumns(blanks)
+
+    earlier = adopt(rows_in(results))
     texts = comments.where("comment is not null").select("record_no", "comment_id", "comment", *carry)
     if texts.isEmpty():
         log.warning("There are no comments, so nothing is labelled")
         return Labelled(earlier, 0)
 
-    store, count = Table(spark, f"{output}/results", earlier.schema), 0
-    if store.writes():
-        last_record = store.read().where("origin = 'new'").agg(F.max("source_no")).first()[0]
-        texts = texts if last_record is None else texts.where(F.col("record_no") > last_record)
-
-    def take_over() -> tuple[int, int]:
-        _start_from(store, earlier)
-        return store.read().selectExpr("count(*)", "zeroifnull(max(result_no))").first()
-
-    (before, last_result), portions = together(spark, take_over, lambda: _portions(texts, labeller, portion_rows))
-    origin = ("'new' as origin", "record_no as source_no", f"{last_result + 1}L + place as result_no")
-    for portion in portions:
-        count += store.append(labeller.label(portion).selectExpr("*", *origin).select(*earlier.columns))
+    store, count = WorkingCopy(Table(spark, f"{output}/results", earlier.schema), "result_no", adopt, _RESULT), 0
+    if "last_record_no" in store.note:
+        texts = texts.where(F.col("record_no") > store.note["last_record_no"])
+    _, pending = together(
+        spark, lambda: store.take_over(results), lambda: portions(texts, "record_no", pace, labeller.first_portion_per_core)
+    )
+    origin = ("'new' as origin", "record_no as source_no", f"{store.last_no + 1}L + place as result_no")
+    for portion in pending:
+        count += _save_portion(store, labeller.label(portion).selectExpr("*", *origin).select(*earlier.columns))
         log.info("Saved the labels of %d comments", count)
         if after_save is not None:
-            after_save(store.read_write(store.writes()[-1].number))
-    saved = store.read()
+            after_save(store.note)
     if json_copy:
-        export_results(saved, f"{output}/results_json")
-    log.info("Processed %d comments; %d results are saved", count, before + count)
-    return Labelled(saved, count)
+        export_changes(store.table, f"{output}/results_json", result_records)
+    log.info("Processed %d comments; %d results are saved", count, store.note["rows"])
+    return Labelled(store.table.read(), count)
 
 
 def label_with_progress(
-    comments: DataFrame, results: DataFrame, labeller: Labeller, output: str, batches: int | None = None
+    comments: DataFrame, results: Store, labeller: Labeller, output: str, batches: int | None = None
 ) -> DataFrame:
     """:func:`label_comments` with a save after every ``batches`` of eight comments, and a log of the saves.
 
     By default there are at most twenty. Each adds a row to ``progress`` under ``output`` at once, so the run
     can be followed from outside. A restart gives the same log, even after a stop between a save and its row.
     """
-    spark = comments.sparkSession
-    progress, store = Table(spark, f"{output}/progress", _PROGRESS), Table(spark, f"{output}/results")
-    total, earlier = together(spark, comments.where("comment is not null").count, results.count)
+    spark, total = comments.sparkSession, comments.where("comment is not null").count()
+    progress = Ledger(Table(spark, f"{output}/progress", _PROGRESS))
     if batches is None:
         batches = math.ceil(max(total, 1) / (REPORTED_SAVES * BATCH_SIZE))
-    portion_rows = batches * BATCH_SIZE
-
-    def report(portion: DataFrame) -> None:
-        saves = len(progress.writes())
-        before = progress.read_write(saves).first().labelled if saves else 0
-        labelled = F.count("*") + before
-        row = portion.agg(
-            F.lit(saves + 1).alias("save_no"),
-            F.max("source_no").alias("last_record_no"),
-            labelled.alias("labelled"),
-            (total - labelled).alias("remaining"),
-            (earlier + labelled).alias("results_saved"),
-            F.avg(stars(F.col("sentiment"))).alias("mean_stars"),
-        )
-        progress.append(row, saves + 1)
-
-    if store.writes():
-        reported = progress.read().agg(F.max("last_record_no")).scalar()
-        behind = reported.isNull() | (F.col("source_no") > reported)
-        unreported = store.read().where("origin = 'new'").where(behind)
-        if not unreported.isEmpty():
-            report(unreported)
-    label_comments(comments, results, labeller, output, (), portion_rows, json_copy=False, after_save=report)
-    return progress.read()
+
+    def report(note: Mapping[str, Any]) -> None:
+        if note.get("save_no", 0) > progress.note["rows"]:
+            mean_stars = note["stars"] / note["rated"] if note["rated"] else None
+            row = {**note, "remaining": total - note["labelled"], "mean_stars": mean_stars}
+            progress.append(constant_table(spark, [row], _PROGRESS))
+
+    report(Ledger(Table(spark, f"{output}/results")).note)
+    label_comments(comments, results, labeller, output, Pace(rows=batches * BATCH_SIZE), (), False, report)
+    return progress.table.read()
+
+
+def _unlabelled(comments: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The current records that have a text and no result. Only ids are shuffled to find them."""
+    numbers = records_by_id(comments).join(labelled, "comment_id", "left_anti").select("record_no")
+    texts = comments.where("comment is not null").select("record_no", "comment_id", "comment")
+    return staged(texts.join(staged(numbers), "record_no", "left_semi").dropDuplicates(["comment_id"]))
 
 
 @staging_scope()
-def label_missing(
-    comments: DataFrame, results: DataFrame, labeller: Labeller, output: str, portion_rows: int | None = None
-) -> Labelled:
+def label_missing(comments: DataFrame, results: Store, labeller: Labeller, output: str, pace: Pace = Pace()) -> Labelled:
     """Keep one result per ``comment_id``, labelling only the comments that have none.
 
     The table ``results`` under ``output`` takes over the current rows of ``results`` at the start of every
     run and then grows in portions. What is in it is never scored again, so a run can be stopped and
     restarted at any point.
     """
-    spark = comments.sparkSession
-    store = Table(spark, f"{output}/results", f"comment_id string, origin string, {RESULT_RECORD}")
-    earlier = results_by_id(results, *RESULT_COLUMNS).selectExpr(
-        "comment_id", "'stored' as origin", *RESULT_COLUMNS
-    )
 
-    def take_over() -> None:
-        if not store.writes():
-            store.replace(earlier)
-        elif not earlier.exceptAll(store.read()).isEmpty():
-            store.replace(earlier.union(store.read().join(earlier, "comment_id", "left_anti")))
+    def adopt(stored: DataFrame) -> DataFrame:
+        return results_by_id(stored, *RESULT_COLUMNS).selectExpr("comment_id", "'stored' as origin", *RESULT_COLUMNS)
 
+    table = Table(comments.sparkSession, f"{output}/results", f"comment_id string, origin string, {RESULT_RECORD}")
+    store, count = WorkingCopy(table, "result_no", adopt, ["comment_id"]), 0
     _, (without_id, without_text) = together(
-        spark,
-        take_over,
+        table.spark,
+        lambda: store.take_over(results),
         lambda: comments.selectExpr("count_if(comment_id is null)", "count_if(comment is null)").first(),
     )
     log.info("%d records lack a comment_id and %d lack a text", without_id, without_text)
 
-    unlabelled, count = records_by_id(comments, "comment").join(store.read(), "comment_id", "left_anti"), 0
-    for portion in _portions(staged(unlabelled.where("comment is not null")), labeller, portion_rows):
-        labelled = labeller.label(portion)
-        count += store.append(labelled.selectExpr("comment_id", "'new' as origin", *RESULT_COLUMNS))
+    for portion in portions(_unlabelled(comments, table.read()), "record_no", pace, labeller.first_portion_per_core):
+        count += store.append(labeller.label(portion).selectExpr("comment_id", "'new' as origin", *RESULT_COLUMNS))
         log.info("Saved the labels of %d comments", count)
     log.info("Labelled %d comments that had no result", count)
-    return Labelled(store.read(), count)
+    return Labelled(table.read(), count)
 
 
 @staging_scope()

@@ -82,11 +82,11 @@ class TopicsToLabels:
         goal = WantedComments(self.rule)
         pages = pages_for(listed_ids(lines), self.threads, goal, f"{self.output}/threads")
         no_comments = empty_table(spark, TABLES["stored_comments"])
-        collect_comments(lines, pages, no_comments, self.rule, self.output, self.json_copies)
+        collect_comments(lines, pages, no_comments, self.rule, self.output, self.json_copies, run_name="collect")
 
     def _label(self) -> None:
         spark = self.topics.sparkSession
         comments = Table(spark, f"{self.output}/comments", WORKING_STORE).read()
         no_results = empty_table(spark, TABLES["stored_results"])
         carry = ("video_id", "pos")
-        label_comments(comments, no_results, self.labeller, self.output, carry, json_copy=self.json_copies)
+        label_comments(comments, no_results, self.labeller, self.output, carry=carry, json_copy=self.json_copies)

@@ -9,10 +9,11 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import count, islice
+from typing import Self
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from threadmill.limits import require_positive
 from threadmill.operators.pages import QUOTA_EXCEEDED, SEARCH, Feed
 from threadmill.schemas import TABLES
+from threadmill.sources.folders import scratch_folder
+from threadmill.sources.journal import Journal, RoundJournal, WorkerJournal
 
 # This module's functions travel with their tasks, so workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,42 +66,54 @@ class _Client:
     """One worker's connection to one listing. ``url`` lacks only the topic or video id at its end."""
 
     url: str
+    key_column: str
     key_variable: str
     transport: Transport
     seconds_per_request: float
 
-    def pages(self, key: str, first_page: int, cursor: str | None) -> Iterator[dict]:
-        """The pages from a cursor on. Each is requested only when the caller asks for it."""
+    def pages(self, key: str, first_page: int, cursor: str | None, journal: WorkerJournal, part: int) -> Iterator[dict]:
+        """The pages from a cursor on, as the caller asks for them: saved ones, then new ones while ``part`` lasts."""
         for page_no in count(first_page):
-            body, error = self._request(key, cursor)
-            now = datetime.now(UTC)
-            identity = hashlib.blake2b(repr((key, page_no, now)).encode(), digest_size=8)
-            yield {
-                "fetch_id": int.from_bytes(identity.digest(), signed=True),
-                "page_no": page_no,
-                "page_token": cursor,
-                "fetched_at": now,
-                "body": body,
-                "error": error,
-            }
-            cursor = _json_field(body, "nextPageToken")
+            page = journal.answer(key, page_no)
+            if page is None:
+                if journal.requests >= part:
+                    return
+                page = self._new_page(key, page_no, cursor, journal)
+            yield page
+            cursor = _json_field(page["body"], "nextPageToken")
             if not cursor:
                 return
 
-    def _request(self, key: str, cursor: str | None) -> tuple[str | None, dict | None]:
+    def _new_page(self, key: str, page_no: int, cursor: str | None, journal: WorkerJournal) -> dict:
         secret = os.environ.get(self.key_variable)
         if not secret:
             raise RuntimeError(f"the workers' environment has no {self.key_variable}")
+        journal.announce()
+        next_turn = time.monotonic() + self.seconds_per_request
+        body, error = self._request(key, cursor, secret)
+        now = datetime.now(UTC)
+        identity = hashlib.blake2b(repr((key, page_no, now)).encode(), digest_size=8)
+        page = {
+            "fetch_id": int.from_bytes(identity.digest(), signed=True),
+            self.key_column: key,
+            "page_no": page_no,
+            "page_token": cursor,
+            "fetched_at": now,
+            "body": body,
+            "error": error,
+        }
+        journal.keep(key, page)
+        time.sleep(max(next_turn - time.monotonic(), 0))
+        return page
+
+    def _request(self, key: str, cursor: str | None, secret: str) -> tuple[str | None, dict | None]:
         url = self.url + urllib.parse.quote_plus(key)
         if cursor:
             url += "&" + urllib.parse.urlencode({"pageToken": cursor})
-        next_turn = time.monotonic() + self.seconds_per_request
         try:
             status, body = self.transport(url, {"X-Goog-Api-Key": secret})
         except (OSError, HTTPException) as failure:
             return None, {"message": f"No answer: {failure}".replace(secret, "***"), "details": None}
-        finally:
-            time.sleep(max(next_turn - time.monotonic(), 0))
         if status == 200:
             return body, None
         message = f"HTTP {status}: {_json_field(body, 'error', 'message') or body}"
@@ -120,7 +135,8 @@ class LiveService:
     ``allowance`` is the number of requests that a run may make and ``requests_per_second`` its pace; both
     are divided among the workers. A worker stops when its part is spent or the site says that the quota
     is, and the keys that it leaves stay open for the next round or run. A task that is lost and run again
-    repeats its own requests, so keep speculative execution off.
+    takes its saved pages from the journal, and has only what is left of its part. Two attempts that run at the
+    same time would not see each other, so speculative execution is refused.
 
     The access key is read from the workers' environment and sent in a header. It never appears in a plan,
     an address or a stored row.
@@ -133,10 +149,15 @@ class LiveService:
     api_url: str = API_URL
     key_variable: str = KEY_VARIABLE
     transport: Transport = https_get
+    refusal = QUOTA_EXCEEDED
 
     def __post_init__(self) -> None:
         require_positive(allowance=self.allowance, workers=self.workers)
 
+    def within(self, allowance: int) -> Self:
+        """See :meth:`PageService.within`."""
+        return replace(self, allowance=allowance)
+
     def _client(self) -> _Client:
         size = self.feed.page_size
         if self.feed == SEARCH:
@@ -144,10 +165,14 @@ class LiveService:
         else:
             listing = f"commentThreads?part=snippet&textFormat=plainText&maxResults={size}&videoId="
         pace = self.workers / self.requests_per_second
-        return _Client(f"{self.api_url}/{listing}", self.key_variable, self.transport, pace)
-
-    def fetch(self, requests: DataFrame, spent: int = 0) -> DataFrame:
-        """See :meth:`PageService.fetch`. Every action on the result makes the requests again, so save it."""
+        return _Client(f"{self.api_url}/{listing}", self.feed.key, self.key_variable, self.transport, pace)
+
+    def fetch(self, requests: DataFrame, spent: int = 0, journal: RoundJournal | None = None) -> DataFrame:
+        """See :meth:`PageService.fetch`. Without a ``journal``, one in scratch space is used."""
+        spark = requests.sparkSession
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("turn spark.speculation off for live fetching")
+        journal = journal or Journal(spark, scratch_folder(spark)).for_round(1)
         key, client, left = self.feed.key, self._client(), max(self.allowance - spent, 0)
         # No worker is left without a part of the allowance, so every round gets somewhere.
         workers = max(1, requests.limit(min(self.workers, left)).count())
@@ -155,18 +180,20 @@ class LiveService:
         arrow_schema = to_arrow_schema(schema)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            worker = TaskContext.get().partitionId()
+            own, part = WorkerJournal(journal, worker), len(range(worker, left, workers))
             wanted = (
-                {key: request[key], **page}
+                page
                 for batch in batches
                 for request in batch.to_pylist()
                 for page in islice(
-                    client.pages(request[key], request["first_page"], request["cursor"]),
+                    client.pages(request[key], request["first_page"], request["cursor"], own, part),
                     request.get("max_pages"),
                 )
             )
-            own_part = len(range(TaskContext.get().partitionId(), left, workers))
-            pages = _until_quota_is_spent(islice(wanted, own_part))
+            pages = _until_quota_is_spent(wanted)
             while rows := list(islice(pages, PAGES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-        return requests.repartition(workers).mapInArrow(answer, schema)
+        # Every attempt of a task meets its keys in the same order, and so reaches all that was saved.
+        return requests.repartition(workers).sortWithinPartitions(key).mapInArrow(answer, schema)

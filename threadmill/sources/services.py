@@ -1,32 +1,39 @@
 """What answers page requests, and a service that answers them from a recording."""
 
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.pages import Feed, follow_chain, parse_outcomes
-from threadmill.operators.scaling import join_lookup, only_keys
+from threadmill.operators.scaling import accumulate_before, join_lookup, only_keys
 from threadmill.operators.versions import drop_copies
 from threadmill.sources.folders import staged
+from threadmill.sources.journal import RoundJournal
 
 
 class PageService(Protocol):
     """Answers requests for the pages of one feed, ``feed.page_size`` items to a page.
 
     ``allowance`` is the number of pages that one run may fetch. A service that has one may leave requests
-    unanswered, to be made again. With None, a page that it does not give does not exist.
+    unanswered, to be made again. With None, a page that it does not give does not exist. ``refusal`` is the
+    reason with which the service puts a request off until a later run; every other failure is final.
     """
 
     feed: Feed
     allowance: int | None
+    refusal: str | None
 
-    def fetch(self, requests: DataFrame, spent: int) -> DataFrame:
+    def within(self, allowance: int) -> Self:
+        """The same service with another allowance."""
+
+    def fetch(self, requests: DataFrame, spent: int, journal: RoundJournal) -> DataFrame:
         """The raw pages for ``requests``, in the layout of ``search_pages`` or ``thread_pages``.
 
         A request names its key, ``first_page`` and the ``cursor`` for that page. The service follows the
         cursors from there, for at most ``max_pages`` if the table has that column. It stops after a page
-        that failed and never retries. ``spent`` is the number of pages that the run already fetched.
+        that failed and never retries. ``spent`` is the number of requests that the run has already made.
+        A service whose requests cost something records them in the ``journal``.
         """
 
 
@@ -37,17 +44,35 @@ class RecordedService:
     for are dropped at the scan.
     """
 
-    allowance = None
+    refusal = None
 
-    def __init__(self, feed: Feed, pages: DataFrame):
-        self.feed = feed
+    def __init__(self, feed: Feed, pages: DataFrame, allowance: int | None = None):
+        self.feed, self.allowance = feed, allowance
         self._pages = pages
         self._filed: DataFrame | None = None
 
-    def fetch(self, requests: DataFrame, spent: int = 0) -> DataFrame:
-        """See :meth:`PageService.fetch`. A page that was never recorded ends its key without a row."""
+    def within(self, allowance: int) -> Self:
+        """See :meth:`PageService.within`."""
+        return type(self)(self.feed, self._pages, allowance)
+
+    def fetch(self, requests: DataFrame, spent: int = 0, journal: RoundJournal | None = None) -> DataFrame:
+        """See :meth:`PageService.fetch`. A page that was never recorded gives no row and costs nothing."""
+        wanted = self._wanted(requests, spent)
+        if self.allowance is not None:
+            wanted = self._first(wanted, self.allowance - spent)
+        return wanted.select(*self._pages.columns)
+
+    @staticmethod
+    def _first(wanted: DataFrame, count: int) -> DataFrame:
+        """``count`` of the wanted pages: every key's first before any key's second, and so on."""
+        turns = wanted.withColumn("turn", F.expr("(page_no - first_page as depth, xxhash64(fetch_id) as luck, fetch_id)"))
+        block = F.expr("(turn.depth, shiftright(turn.luck, 52))")
+        counted = accumulate_before(turns, [], "turn", block, {"earlier": F.lit(1)}, F.sum)
+        return counted.where(f"zeroifnull(earlier) < {count}")
+
+    def _wanted(self, requests: DataFrame, spent: int) -> DataFrame:
         if "max_pages" not in requests.columns:
-            return self._from_first_page(self._chains(requests), requests).select(*self._pages.columns)
+            return self._from_first_page(self._chains(requests), requests)
         if self._filed is None or not spent:
             # The first requests of a run name all its keys.
             self._filed = self._file_by_page_no(self._chains(requests))
@@ -57,8 +82,7 @@ class RecordedService:
             F.col("bits").between(lowest.bit_length(), highest.bit_length())
             & F.col("page_no").between(lowest, highest)
         )
-        wanted = self._from_first_page(near, requests).where("page_no < first_page + max_pages")
-        return wanted.select(*self._pages.columns)
+        return self._from_first_page(near, requests).where("page_no < first_page + max_pages")
 
     def _chains(self, requests: DataFrame) -> DataFrame:
         """The raw pages of the requested keys' chains."""
