@@ -9,6 +9,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.builders import at, failed_page, hits, page, rows_of, thread, threads
 from tests.comparison import STATED_IN_SQL, assert_matches_sql
+from threadmill.models.batch import in_pairs
 from threadmill.models.language import LanguageDetector
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.tables import Table
@@ -96,6 +97,33 @@ def test_a_restart_labels_only_what_is_new(make, arrive, tmp_path):
     assert counts == [8, 17, 17]
 
 
+def test_labels_go_through_the_file_sink_and_its_compacted_log(spark, make, arrive, tmp_path):
+    ready_made = make.labeller()
+    labeller = replace(ready_made, models={**ready_made.models, "theme": in_pairs(ready_made.models["theme"])})
+    for number in range(10):
+        arrive("stored_comments", [{"record_no": number, "comment": "good show"}])
+    job = labelling.label_arrivals(Dataset(spark, tmp_path).stream("stored_comments", 1), labeller, str(tmp_path))
+    job.query.awaitTermination()
+    assert [path.name for path in (tmp_path / "results").iterdir() if path.is_dir()] == ["_spark_metadata"]
+    assert (tmp_path / "results" / "_spark_metadata" / "9.compact").exists()
+    # What a task of a batch that never finished would leave behind.
+    make.file(tmp_path / "results" / "part-lost.parquet", "stored_comments", [{"record_no": 99}])
+    assert rows_of(job.read(), "record_no", "theme") == [(number, "TV Shows") for number in range(10)]
+
+
+def test_joined_models_label_batch_by_batch_and_never_mix_with_the_sink(make, arrive, tmp_path):
+    inline = make.labeller()
+    joined = replace(inline, models={task: replace(model, inline=None) for task, model in inline.models.items()})
+    for number, labeller in enumerate([joined, inline]):
+        comments = arrive("stored_comments", [{"record_no": number, "comment": "good"}])
+        labels = labelling.label_arrivals(comments, labeller, str(tmp_path / "a")).result()
+        forget_last_commit(tmp_path / "a")
+    assert rows_of(labels, "record_no", "sentiment") == [(0, "5 stars"), (1, "5 stars")]
+    labelling.label_arrivals(comments, inline, str(tmp_path / "b")).result()
+    with pytest.raises(ValueError, match="new output folder"):
+        labelling.label_arrivals(comments, joined, str(tmp_path / "b"))
+
+
 def test_the_language_monitor_also_works_with_a_joined_detector(make, arrive, tmp_path):
     detector = LanguageDetector(replace(make.rule().detector.model, inline=None))
     first, published = page("v", 0, threads("en de en")), []

@@ -13,8 +13,9 @@ from threadmill.models.labeller import Labeller
 from threadmill.operators.matching import SCORING_DEADLINE, first_answers
 from threadmill.operators.scaling import join_lookup, spread
 from threadmill.operators.versions import latest, with_lone_no
+from threadmill.sources.folders import exists
 from threadmill.sources.tables import MAX_PUSHED_KEYS, KeyedTable, Table
-from threadmill.streaming.runner import StreamJob, start
+from threadmill.streaming.runner import StreamJob, start, start_appending
 
 _COMMENT_KEY = ["comment_id", "lone_no"]
 _RATINGS = (
@@ -33,15 +34,27 @@ _MATCHES = (
 def label_arrivals(
     comments: DataFrame, labeller: Labeller, output: str, every: str | None = None
 ) -> StreamJob:
-    """Append the labels of every arriving record that has a text to ``results``, exactly once."""
-    labels = ", ".join(f"{task} string" for task in labeller.models)
+    """Append the labels of every arriving record that has a text to ``results``, exactly once.
+
+    The labels are a projection of the stream and go through Spark's file sink, so a batch costs the same however
+    many came before. A weight table that must be joined cannot be part of a stream. With one, each batch is
+    labelled on its own and gets a folder, and an output that was begun like that stays so.
+    """
+    spark, labels = comments.sparkSession, ", ".join(f"{task} string" for task in labeller.models)
     layout = f"record_no bigint, comment_id string, video_id string, comment string, {labels}"
-    results = Table(comments.sparkSession, f"{output}/results", layout)
+    results = Table(spark, f"{output}/results", layout)
+    records = comments.select("record_no", "comment_id", "video_id", "comment")
+
+    if labeller.is_projection and not results.writes():
+        # A batch may be one large file or thousands of tiny ones. Either way every core gets its share.
+        labelled = labeller.label(records.repartition(spark.sparkContext.defaultParallelism))
+        return StreamJob(start_appending(labelled, output, results.root, every), lambda: results.load([results.root]))
+    if exists(spark, f"{results.root}/_spark_metadata"):
+        raise ValueError(f"{output} was begun with models that need no join; choose a new output folder")
 
     def store(batch: DataFrame, batch_no: int) -> None:
         results.append(labeller.label(spread(batch)), batch_no)
 
-    records = comments.select("record_no", "comment_id", "video_id", "comment")
     return StreamJob(start(records, output, store, every), results.read)
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadmill.sources.folders import staging_scope
 from threadmill.sources.tables import KeyedTable
@@ -52,6 +52,18 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _triggered(rows: DataFrame, every: str | None) -> DataStreamWriter:
+    return rows.writeStream.trigger(**{"availableNow": True} if every is None else {"processingTime": every})
+
+
+def start_appending(rows: DataFrame, output: str, path: str, every: str | None) -> StreamingQuery:
+    """Like :func:`start`, but append to plain Parquet files at ``path`` through Spark's own sink.
+
+    Its log lists the finished files and compacts itself, and Spark reads exactly those when it is given ``path``.
+    """
+    return _triggered(rows, every).start(path, "parquet", checkpointLocation=f"{output}/checkpoint")
+
+
 def start(
     rows: DataFrame,
     output: str,
@@ -60,8 +72,7 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Handle a batch ``every`` so often, such as ``"1 minute"``; without it, catch up and end."""
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(staging_scope()(handle_batch)).trigger(**trigger)
+    writer = _triggered(rows, every).outputMode(mode).foreachBatch(staging_scope()(handle_batch))
     with _starting, _state_defaults(rows.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")
 
