@@ -63,6 +63,22 @@ def test_learned_models_label_a_stream(run, tmp_path):
     assert set() < set(rows_of(backfilled)) < set(rows_of(streamed, *backfilled.columns))
 
 
+def test_filed_pages_and_instalments_collect_the_same_comments(run, tmp_path):
+    options = ("--comments", tmp_path / "none", "--cap", 5)
+    run("pages", "file-pages")
+    at_once = run("a", "collect", "--pages", tmp_path / "pages", *options)("comments")
+    for allowance in (3, 1000):
+        in_runs = run("b", "collect-next", "--recorded", "--allowance", allowance, *options)("comments")
+    assert rows_of(in_runs, "video_id", "pos", "comment") == sorted(set(rows_of(at_once, "video_id", "pos", "comment")))
+
+
+def test_updated_results_are_saved_as_arrays_and_imported_again(run, tmp_path):
+    updated = run("a", "relabel", "--save-seconds", 5)("results")
+    run("b", "export-arrays", "--results", tmp_path / "a/results")
+    files = ("--comment-files", tmp_path / "b/comment_file", "--result-files", tmp_path / "b/result_file")
+    assert rows_of(run("c", "import-files", *files)("results"), "comment", "theme") == rows_of(updated, "comment", "theme")
+
+
 def test_queries_and_streams_run_by_name(run):
     assert run("q", "query", "label_distribution")().columns == ["task", "label", "known", "n", "share"]
     assert "en" in rows_of(run("s", "stream", "languages")("languages"), "lang")

@@ -7,20 +7,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from threadmill.models.batch import BATCH_SIZE
+from threadmill.models.builtin import builtin_detector
 from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
 from threadmill.models.pretrained import pretrained_models
 from threadmill.operators.collection import CollectionRule, listed_ids
 from threadmill.operators.discovery import distinct_topics
 from threadmill.operators.pages import SEARCH, THREADS, Feed
-from threadmill.plans import collect, discover, fetch, imports, label, learn, restore, stages
+from threadmill.plans import collect, discover, fetch, imports, instalments, label, learn, prepare, relabel, restore, stages
+from threadmill.plans.portions import SAVE_SECONDS, Pace
 from threadmill.queries import all_queries
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH, LABEL_TASKS, TABLES, VIDEOS_PER_TOPIC
 from threadmill.session import build_session
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.id_list import read_id_lines
+from threadmill.sources.json_arrays import export_comment_array, export_result_array
 from threadmill.sources.json_pieces import ARRAY, FORMS, read_json_folder
 from threadmill.sources.live import LiveService
+from threadmill.sources.page_store import PageTable
+from threadmill.sources.services import RecordedService
 from threadmill.sources.tables import Table, save
 from threadmill.sources.topics import DEFAULT_CATEGORY, default_topics
 from threadmill.streaming import collection, discovery, labelling, monitors
@@ -38,7 +43,8 @@ _OPTIONS = {
     "--merge": {"action": "store_true", "help": "merge by comment id instead of appending"},
     "--live": {"type": int, "metavar": "N", "help": "fetch from the site, at most N requests per feed"},
     "--allowance": {"type": int, "required": True, "help": "requests that this run may make"},
-    "--pages": {"help": "pages saved by the fetch command, instead of thread_pages"},
+    "--pages": {"help": "pages saved by the fetch or file-pages command, instead of thread_pages"},
+    "--recorded": {"action": "store_true", "help": "let thread_pages answer the requests instead of the site"},
     "--comments": {"help": "comment store, instead of stored_comments; a missing one is empty"},
     "--results": {"help": "results store, instead of stored_results; a missing one is empty"},
     "--comment-files": {"required": True, "help": "JSON file of comments, or a folder of them"},
@@ -47,7 +53,8 @@ _OPTIONS = {
     "--pretrained": {"help": "folder of four downloaded models, instead of model_weights"},
     "--learned": {"help": "folder of four models saved by the learn command, instead of model_weights"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "texts per call of a downloaded model"},
-    "--portion-rows": {"type": int, "help": "save the results after about this many comments"},
+    "--save-seconds": {"type": float, "default": SAVE_SECONDS, "help": "save the results about this often"},
+    "--portion-rows": {"type": int, "help": "save after this many comments instead"},
     "--only-missing": {"action": "store_true", "help": "label only comments that have no result"},
     "--stage": {"choices": stages.STAGES, "action": "append", "help": "run only this stage; may be repeated"},
     "--json": {"action": "store_true", "help": "also save comments and results as JSON Lines"},
@@ -77,8 +84,12 @@ def _pages(data: Dataset, args: Namespace, feed: Feed) -> fetch.PageSource:
     return data.texts(f"{feed.name}_pages") if args.live is None else LiveService(feed, args.live)
 
 
-def _store(data: Dataset, path: str | None, name: str) -> DataFrame:
-    return data.store(name) if path is None else Table(data.spark, path, TABLES[name]).read()
+def _store(data: Dataset, path: str | None, name: str) -> Table:
+    return data.store(name) if path is None else Table(data.spark, path, TABLES[name])
+
+
+def _stores(data: Dataset, args: Namespace) -> tuple[Table, Table]:
+    return _store(data, args.comments, "stored_comments"), _store(data, args.results, "stored_results")
 
 
 def _lines(data: Dataset, args: Namespace) -> DataFrame:
@@ -86,7 +97,10 @@ def _lines(data: Dataset, args: Namespace) -> DataFrame:
 
 
 def _detector(data: Dataset, args: Namespace) -> LanguageDetector:
-    return learn.load_detector(data.spark, args.detector) if args.detector else data.detector()
+    if args.detector:
+        return learn.load_detector(data.spark, args.detector)
+    ready_made = data.detector()
+    return ready_made if ready_made.model.labels else builtin_detector(data.spark)
 
 
 def _rule(data: Dataset, args: Namespace) -> CollectionRule:
@@ -125,18 +139,50 @@ def _fetch(data: Dataset, args: Namespace) -> None:
 def _collect(data: Dataset, args: Namespace) -> None:
     """Collect the comments of the listed videos."""
     lines, rule = _lines(data, args), _rule(data, args)
-    source = _store(data, args.pages, "thread_pages") if args.pages else _pages(data, args, THREADS)
+    source = PageTable(data.spark, args.pages, THREADS).banded() if args.pages else _pages(data, args, THREADS)
     pages = fetch.pages_for(listed_ids(lines), source, fetch.WantedComments(rule), f"{args.output}/threads")
-    job = collect.merge_comments if args.merge else collect.collect_comments
-    job(lines, pages, _store(data, args.comments, "stored_comments"), rule, args.output)
+    stored = _store(data, args.comments, "stored_comments")
+    if args.merge:
+        collect.merge_comments(lines, pages, stored.read(), rule, args.output)
+    else:
+        collect.collect_comments(lines, pages, stored, rule, args.output)
+
+
+def _collect_next(data: Dataset, args: Namespace) -> None:
+    """Spend one allowance on the listed videos, going on where the last run stopped, and store their comments."""
+    recorded = RecordedService(THREADS, data.table("thread_pages")) if args.recorded else None
+    service, stored = recorded or LiveService(THREADS, args.allowance), _store(data, args.comments, "stored_comments")
+    instalments.collect_next(_lines(data, args), stored, service, _rule(data, args), args.allowance, args.output)
+
+
+def _file_pages(data: Dataset, args: Namespace) -> None:
+    """Add the recorded thread pages to a table filed by page band, which collection reads faster."""
+    PageTable(data.spark, args.output, THREADS).append(data.table("thread_pages"))
+
+
+def _prepare(data: Dataset, args: Namespace) -> None:
+    """Detect the language of every fetched comment, and name the emoji in the wanted ones."""
+    prepare.prepare_texts(data.table("thread_pages"), args.output, _detector(data, args), data.emoji(), args.language)
 
 
 def _label(data: Dataset, args: Namespace) -> None:
     """Give the stored comments their four labels."""
-    comments = _store(data, args.comments, "stored_comments")
-    results = _store(data, args.results, "stored_results")
+    comments, results = _stores(data, args)
     job = label.label_missing if args.only_missing else label.label_comments
-    job(comments, results, _labeller(data, args), args.output, portion_rows=args.portion_rows)
+    job(comments.read(), results, _labeller(data, args), args.output, Pace(args.save_seconds, args.portion_rows))
+
+
+def _relabel(data: Dataset, args: Namespace) -> None:
+    """Label again the results whose text has changed or whose labels are not the models' own."""
+    stores, pace = (store.read() for store in _stores(data, args)), Pace(args.save_seconds, args.portion_rows)
+    relabel.relabel_stale(*stores, _labeller(data, args), args.output, pace)
+
+
+def _export_arrays(data: Dataset, args: Namespace) -> None:
+    """Save each store as one indented JSON array, for single-machine runs."""
+    comments, results = _stores(data, args)
+    export_comment_array(comments.read(), f"{args.output}/comment_file")
+    export_result_array(results.read(), f"{args.output}/result_file")
 
 
 def _run(data: Dataset, args: Namespace) -> None:
@@ -173,9 +219,8 @@ def _learn_languages(data: Dataset, args: Namespace) -> None:
 
 def _learn(data: Dataset, args: Namespace) -> None:
     """Train four light models on the stored results and label the comments that have none."""
-    comments = _store(data, args.comments, "stored_comments")
-    results = _store(data, args.results, "stored_results")
-    learn.backfill_labels(comments, results, data.classes(), data.labeller(), args.output)
+    comments, results = _stores(data, args)
+    learn.backfill_labels(comments.read(), results.read(), data.classes(), data.labeller(), args.output)
 
 
 def _stream(data: Dataset, args: Namespace) -> None:
@@ -210,16 +255,22 @@ def build_parser() -> ArgumentParser:
     models = ("--pretrained", "--learned", "--batch-size")
     keeping = ("--detector", "--language", "--cap")
     files = ("--comment-files", "--result-files", "--format")
+    stores, saving = ("--comments", "--results"), ("--save-seconds", "--portion-rows")
     command("discover", _discover, *searching, "--live")
     command("fetch", _fetch, "--ids", *keeping, "--allowance")
     command("collect", _collect, "--ids", "--pages", "--comments", *keeping, "--merge", "--live")
-    command("label", _label, "--comments", "--results", "--only-missing", "--portion-rows", *models)
+    command("collect-next", _collect_next, "--ids", "--comments", *keeping, "--allowance", "--recorded")
+    command("file-pages", _file_pages)
+    command("prepare", _prepare, "--detector", "--language")
+    command("label", _label, *stores, "--only-missing", *saving, *models)
+    command("relabel", _relabel, *stores, *saving, *models)
+    command("export-arrays", _export_arrays, *stores)
     command("run", _run, "--stage", "--json", *searching, *keeping, "--live", *models)
     command("import-files", _import_files, *files)
     command("label-files", _label_files, *files, *models)
     command("restore", _restore, *files)
     command("learn-languages", _learn_languages)
-    command("learn", _learn, "--comments", "--results")
+    command("learn", _learn, *stores)
     command("stream", _stream, "--every", *keeping, *models).add_argument("name", choices=_STREAMS)
     command("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     return parser

@@ -27,6 +27,11 @@ def _ranges(characters: Iterable[str], run: Callable[[int, str], object]) -> lis
     return [f"{_escaped(stretch[0][1])}-{_escaped(stretch[-1][1])}" for stretch in stretches]
 
 
+def character_class(characters: Iterable[str]) -> str:
+    """A Java regular expression for exactly these characters."""
+    return f"[{''.join(_ranges(characters, lambda place, character: ord(character) - place))}]"
+
+
 def _piece_pattern(sequences: Iterable[str]) -> str:
     """A Java regular expression that cuts a text into the longest listed sequences and the rest.
 
@@ -45,9 +50,7 @@ def _piece_pattern(sequences: Iterable[str]) -> str:
     narrow = _escaped("".join(start for start in endings if start.isascii()))
     wide = _ranges((start for start in endings if not start.isascii()), lambda _, start: len(start.encode()))
     alternatives = [f"[^{narrow}{''.join(wide)}]++"]
-    for rests, characters in starts.items():
-        neighbours = _ranges(characters, lambda place, start: ord(start) - place)
-        alternatives.append(f"[{''.join(neighbours)}](?:{rests})")
+    alternatives += [f"{character_class(characters)}(?:{rests})" for rests, characters in starts.items()]
     return "(?s)" + "|".join([*alternatives, "."])
 
 

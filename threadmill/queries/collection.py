@@ -1,10 +1,12 @@
 """Fetching thread pages and collecting their comments."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import audits, collection
 from threadmill.operators.pages import THREAD_FIELDS, THREADS
-from threadmill.plans import collect, extract, fetch
+from threadmill.plans import collect, extract, fetch, instalments, prepare
 from threadmill.queries import sql_terms
 from threadmill.queries.sql_terms import COLLECTION, DETAILS, LISTED, PAGES, STORES, TAGGED_THREADS
 from threadmill.sources.dataset import Dataset
@@ -256,3 +258,25 @@ SELECT *, 'kept' AS action FROM old ANTI JOIN fresh USING (comment_id)
 UNION ALL SELECT *, 'inserted' FROM fresh ANTI JOIN old USING (comment_id)
 UNION ALL SELECT *, 'unchanged' FROM (FROM fresh INTERSECT FROM old)
 UNION ALL SELECT *, 'updated' FROM (FROM fresh EXCEPT FROM old) SEMI JOIN old USING (comment_id)"""
+
+
+def collect_within_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of as many collection runs as it takes, each allowed one for every second listed video."""
+    data = Dataset(spark, data_dir)
+    lines, stored = data.table("video_id_lines"), data.store("stored_comments")
+    allowance = math.ceil(collection.listed_ids(lines).select("video_id").distinct().count() / 2) or 1
+    service = RecordedService(THREADS, data.table("thread_pages"))
+    requests = instalments.collect_in_runs(lines, stored, service, data.english_rule(), allowance, scratch_folder(spark))
+    return requests.select("video_id", "page_no", "fetch_id", "added", "reason", "run_no", "store_rows")
+
+
+# The columns of that log which do not depend on the run that took a page.
+NEEDED_PAGES_SQL = f"""WITH {COLLECTION}
+SELECT video_id, page_no, fetch_id, (SELECT count(*) FROM kept k WHERE k.fetch_id = p.fetch_id) AS added, reason
+FROM pages_read p WHERE video_id IN (SELECT video_id FROM listed)"""
+
+
+def prepare_text_without_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every thread's language and the English ones' texts for the models, by the built-in detector and emoji names."""
+    threads = prepare.prepare_texts(Dataset(spark, data_dir).table("thread_pages"), scratch_folder(spark))
+    return threads.select("video_id", "page_no", "item_no", "comment", "lang", "model_text")

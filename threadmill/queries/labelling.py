@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.models.batch import add_batched_logits
-from threadmill.models.labeller import model_inputs
+from threadmill.models.batch import add_batched_logits, as_batch_models
+from threadmill.models.labeller import Labeller, model_inputs
 from threadmill.operators import scoring
 from threadmill.operators.collection import kept_threads, pages_read
-from threadmill.plans import label
+from threadmill.plans import label, relabel
 from threadmill.plans.stages import TopicsToLabels
 from threadmill.queries.sql_terms import (
     COLLECTION,
@@ -19,7 +19,7 @@ from threadmill.queries.sql_terms import (
     scores_of,
     tokens_of,
 )
-from threadmill.schemas import CLASSIFIER_TASKS
+from threadmill.schemas import CLASSIFIER_TASKS, LABEL_TASKS
 from threadmill.session import together
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.folders import scratch_folder
@@ -190,10 +190,8 @@ FROM kept JOIN model_labels USING (comment) GROUP BY sentiment"""
 def label_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: the results store after adding four labels for every stored text."""
     data = Dataset(spark, data_dir)
-    comments, results = data.store("stored_comments"), data.store("stored_results")
-    return label.label_comments(comments, results, data.labeller(), scratch_folder(spark)).store.drop(
-        "result_no"
-    )
+    comments, results = data.store("stored_comments").read(), data.store("stored_results")
+    return label.label_comments(comments, results, data.labeller(), scratch_folder(spark)).store.drop("result_no")
 
 
 LABEL_COMMENTS_SQL = f"""WITH {_SCORED_STORE}
@@ -205,7 +203,7 @@ FROM stored_comments JOIN model_labels USING (comment)"""
 def label_comments_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per comment, after labelling only those that had none."""
     data = Dataset(spark, data_dir)
-    comments, results = data.store("stored_comments"), data.store("stored_results")
+    comments, results = data.store("stored_comments").read(), data.store("stored_results")
     return label.label_missing(comments, results, data.labeller(), scratch_folder(spark)).store
 
 
@@ -219,7 +217,7 @@ WHERE comment_id IS NOT NULL"""
 def labelling_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a labelling run that saves up to twenty times: how far each save got, and its mean rating."""
     data = Dataset(spark, data_dir)
-    comments, results = data.store("stored_comments"), data.store("stored_results")
+    comments, results = data.store("stored_comments").read(), data.store("stored_results")
     return label.label_with_progress(comments, results, data.labeller(), scratch_folder(spark))
 
 
@@ -234,6 +232,27 @@ SELECT save_no::INT AS save_no, max(record_no) AS last_record_no,
 FROM placed GROUP BY save_no, total"""
 
 
+def relabel_stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current results, after models that run in batches have redone changed texts and invalid labels."""
+    data = Dataset(spark, data_dir)
+    ready_made, comments, results = data.labeller(), data.table("stored_comments"), data.table("stored_results")
+    own = Labeller(ready_made.emoji, as_batch_models(ready_made.models))
+    return relabel.relabel_stale(comments, results, own, scratch_folder(spark)).results
+
+
+_VALID = "coalesce({task} IN (SELECT label FROM model_classes WHERE task = '{task}'), false) AS valid_{task}"
+_MENDED = "if(action = 'relabelled' OR (action = 'repaired' AND NOT valid_{task}), m.{task}, r.{task}) AS {task}"
+RELABEL_STALE_RESULTS_SQL = f"""WITH {STORES}, {model_labels_of("labelled")},
+judged AS (SELECT *, {", ".join(_VALID.format(task=task) for task in LABEL_TASKS)} FROM results)
+SELECT * EXCLUDE (action), action FROM (
+    SELECT result_no, r.comment_id, coalesce(n.text, r.comment) AS comment,
+           CASE WHEN n.text IS NULL THEN 'unchecked' WHEN r.comment IS DISTINCT FROM n.text THEN 'relabelled'
+                WHEN valid_{" AND valid_".join(LABEL_TASKS)} THEN 'kept' ELSE 'repaired' END AS action,
+           {", ".join(_MENDED.format(task=task) for task in LABEL_TASKS)}
+    FROM judged r LEFT JOIN records c USING (comment_id) LEFT JOIN named n ON n.comment = c.comment
+    LEFT JOIN model_labels m ON m.comment = c.comment)"""
+
+
 def label_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three on JSON files: the earlier results, and labels for every entry of the comment files."""
     data = Dataset(spark, data_dir)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.operators import audits
 from threadmill.plans import imports, maintain
 from threadmill.queries.sql_terms import DETAILS, FILES, KNOWN_LABELS, LABELS, PAGES, STORES, instant_of
-from threadmill.sources import json_files
+from threadmill.schemas import RESULT_COLUMNS
+from threadmill.session import together
+from threadmill.sources import json_arrays, json_files
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.folders import scratch_folder
 
@@ -74,6 +76,47 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_RESULTS_JSON_SQL = f"SELECT comment, {LABELS} FROM stored_results"
 
 
+def save_original_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stores, each saved as one indented JSON array: every entry's place and text, as read from the files."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark)
+
+    def saved(kind: str, export) -> DataFrame:
+        file = export(data.table(f"stored_{kind}"), f"{output}/{kind}")
+        return json_arrays.array_index(spark, file.path).selectExpr(f"'{kind}' as kind", "*")
+
+    comments, results = together(
+        spark,
+        lambda: saved("comments", json_arrays.export_comment_array),
+        lambda: saved("results", json_arrays.export_result_array),
+    )
+    return comments.union(results)
+
+
+def _entry_of(**fields: str) -> str:
+    """SQL for an indented object with these values."""
+    lower_case = r"[if(starts_with(unit, '\'), lower(unit), unit) FOR unit IN regexp_extract_all({}, '\\u....|\\.|[^\\]+')]"
+    values = {name: lower_case.format(f"coalesce(to_json({value})::VARCHAR, 'null')") for name, value in fields.items()}
+    lines = ", ".join(f"""'    "{name}": ' || array_to_string({value}, '')""" for name, value in values.items())
+    return f"'{{' || chr(10) || concat_ws(',' || chr(10), {lines}) || chr(10) || '  }}'"
+
+
+_COMMENT_ENTRY = _entry_of(
+    videoId="video_id",
+    comment="comment",
+    author="author",
+    authorChannelId="author_channel_id",
+    publishedAt="strftime(make_timestamp(epoch_us(published_at)), '%Y-%m-%dT%H:%M:%SZ')",
+    likeCount="like_count",
+    replyCount="reply_count",
+)
+SAVE_ORIGINAL_JSON_FILES_SQL = f"""
+SELECT kind, row_number() OVER in_order - 1 AS pos,
+       (sum(4 + strlen(entry)) OVER in_order - strlen(entry))::BIGINT AS start_byte, entry
+FROM (SELECT 'comments' AS kind, record_no AS number, {_COMMENT_ENTRY} AS entry FROM stored_comments
+      UNION ALL SELECT 'results', result_no, {_entry_of(**{name: name for name in RESULT_COLUMNS})} FROM stored_results)
+WINDOW in_order AS (PARTITION BY kind ORDER BY number)"""
+
+
 def compact_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store without the duplicates that reruns appended."""
     return maintain.compact_comments(Dataset(spark, data_dir).table("stored_comments"), scratch_folder(spark))

@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.emoji import EmojiNames
+from threadmill.functions.unicode_emoji import UnicodeEmoji
+from threadmill.models.builtin import builtin_detector
 from threadmill.models.classes import Classes, load_classes
 from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
+from threadmill.models.weights import load_weight_models
 from threadmill.operators.collection import CollectionRule
 from threadmill.operators.scaling import spread
 from threadmill.schemas import LABEL_TASKS, TABLES
+from threadmill.session import together
+from threadmill.sources.folders import exists
 from threadmill.sources.tables import Table
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -23,13 +28,17 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """Scan a table."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def store(self, name: str) -> DataFrame:
-        """Scan a store that jobs add to. Before the first run it is missing, and so empty."""
-        return Table(self.spark, f"{self.folder}/{name}.parquet", TABLES[name]).read()
+    def store(self, name: str) -> Table:
+        """A store that jobs add to. Before the first run it is missing, and so empty."""
+        return Table(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
 
     def texts(self, name: str) -> DataFrame:
         """Scan a table for parsing or scoring, which is worth using every core for."""
@@ -51,11 +60,13 @@ class Dataset:
         return load_classes(self.table("model_classes"))
 
     def emoji(self) -> EmojiNames:
-        """The emoji names."""
-        return EmojiNames.from_table(self.table("emoji_names"))
+        """The folder's emoji names, or else the built-in ones."""
+        return EmojiNames.from_table(self.table("emoji_names")) if self.has("emoji_names") else UnicodeEmoji()
 
     def detector(self) -> LanguageDetector:
-        """The ready-made language detector."""
+        """The ready-made language detector, or the built-in one if the folder has no models."""
+        if not self.has("model_classes"):
+            return builtin_detector(self.spark)
         return LanguageDetector.from_tables(self.table("model_classes"), self.table("model_weights"))
 
     def english_rule(self) -> CollectionRule:
@@ -64,5 +75,5 @@ class Dataset:
 
     def labeller(self, tasks: Sequence[str] = LABEL_TASKS) -> Labeller:
         """The ready-made models for ``tasks``."""
-        tables = map(self.table, ("emoji_names", "model_classes", "model_weights"))
-        return Labeller.from_tables(*tables, tasks)
+        classes, weights = self.table("model_classes"), self.table("model_weights")
+        return Labeller(*together(self.spark, self.emoji, lambda: load_weight_models(classes, weights, tasks)))
