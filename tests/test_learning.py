@@ -208,17 +208,14 @@ def test_hundreds_of_equally_strong_subjects_are_all_found(make, tmp_path):
     assert subjects_among(make, texts, tmp_path) == [(words, 20) for words in subjects]
 
 
-def test_words_that_share_a_bucket_keep_their_own_loadings(spark, make, tmp_path, monkeypatch):
-    monkeypatch.setattr("threadmill.models.subjects.WORD_BUCKETS", 1024)
-    rng, subjects = random.Random(8), [INVENTED_WORDS[first : first + 6] for first in range(0, 24, 6)]
-    hashed = spark.createDataFrame(zip(INVENTED_WORDS), "word string").selectExpr("word", "pmod(xxhash64(word), 1024)")
-    bucket, word, filler = dict(hashed.collect()), subjects[0][0], INVENTED_WORDS[24:1224]
-    commoner = next(other for other in INVENTED_WORDS[1224:] if bucket[other] == bucket[word])
-    texts = [rng.sample(subjects[n % 4], 3) + rng.sample(filler, 3) for n in range(1200)]
-    texts += [[first, *rng.sample(filler, 5)] for first in [word] * 10 + [commoner] * 200]
-    texts += [rng.sample(filler, 6) for _ in range(4000)]
-    expected = [(None, 4200), (subjects[0], 310), *((words, 300) for words in subjects[1:])]
-    assert subjects_among(make, texts, tmp_path) == expected
+def test_a_rare_subject_is_found_in_a_vocabulary_spread_over_many_blocks(make, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadmill.models.subjects.WORDS_PER_BLOCK", 2048)
+    rng, subject = random.Random(8), INVENTED_WORDS[:6]
+    filler = [word + ending for word in INVENTED_WORDS for ending in "xy"]
+    texts = [rng.sample(filler, 6) for _ in range(8000)]
+    texts += [rng.sample(subject, 3) + rng.sample(INVENTED_WORDS[6:], 3) for _ in range(60)]
+    texts += [[subject[0], *rng.sample(filler, 5)] for _ in range(10)]
+    assert subjects_among(make, texts, tmp_path) == [(None, 8000), (subject, 70)]
 
 
 def test_planted_subjects_are_found_despite_spam(make, tmp_path):

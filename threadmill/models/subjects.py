@@ -1,31 +1,32 @@
 """Finding subjects in unlabelled texts.
 
 Words about one subject occur together. The leading principal components of the words' similarities, rotated
-until each rests on few words, are the subjects (Rohe and Zeng, 2023). The similarity matrix is never built:
-each step of a subspace iteration is one pass of Spark over the texts. Every word takes part, by its hash, and
-is weighted down the commoner it is. Hashes serve only to find the axes: a last pass gives each word its own
-loadings, from the words that it stands with.
+until each rests on few words, are the subjects (Rohe and Zeng, 2023). Every word takes part as itself, and is
+weighted down the commoner it is.
 
-A matrix with a row per bucket is a DataFrame of *blocks*: the number of the ``first`` row, and the ``cells`` of
-``height`` rows. Only a few of its columns are held in one place at a time, so subjects need no cap.
+The similarity matrix is never built. A *basis* is a table with a row of ``cells`` per word, and a step of the
+subspace iteration is a join: each block of texts gets the rows of its own words, works out what it adds to them,
+and Spark sums that by word. Nothing as large as the vocabulary is collected or broadcast.
 """
 
+import hashlib
+import math
 import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.models.training import ModelTables
 from threadmill.models.weights import HUNDREDTHS
 from threadmill.operators.scaling import deal_out, first_per_key, spread
 from threadmill.sources.folders import staged
+from threadmill.sources.tables import empty_table
 
 # This module's functions travel with their tasks, so workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,188 +34,175 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TASK = "subject"
 KEYWORDS = 8
 
-# These two bound the part of the basis that is broadcast, at four bytes for each bucket and axis.
-WORD_BUCKETS = 1 << 18
-_AXES_AT_ONCE = 80
-
 # Added to every word's mass, so that a few chance meetings of rare words do not look like a subject.
 MASS_OFFSET = 1.0
 # A word on its own has strength 1. A subject word has a fair part of its subject's top loading.
 MIN_STRENGTH = 1.3
 MIN_RELATIVE_LOADING = 0.3
 
-_FIRST_WIDTH, _SPARE_AXES, _PASSES = 80, 16, 9
-_TEXTS_AT_ONCE, _ROWS_PER_BLOCK = 2048, 2048
+# The occurrences of words in a block of texts. This bounds what a task holds and has no effect on the result.
+WORDS_PER_BLOCK = 1 << 16
+_FIRST_WIDTH, _SPARE_AXES, _PASSES, _LEADING_WORDS_PER_AXIS = 80, 16, 9, 16
 
+# ``scale`` weights a word down, ``mean`` is its part in the sum of all texts, and ``blocks`` counts those it is in.
+_BASIS = "token string, scale double, mean double, blocks long, cells array<float>"
 
-def _cells(block: Row) -> np.ndarray:
-    return np.frombuffer(block.cells, np.float32).reshape(-1, block.height).T.astype(np.float64)
+Rows = pa.Table | pa.RecordBatch
+Value = Callable[[Rows], np.ndarray]
 
 
-def _summed(blocks: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``value`` over the blocks of a matrix."""
-    return blocks.rdd.map(lambda block: value(_cells(block))).treeReduce(np.add)
+def _cells(words: Rows) -> np.ndarray:
+    return pc.list_flatten(words["cells"]).to_numpy().reshape(len(words), -1).astype(np.float64)
 
 
-def _slices(blocks: DataFrame, mix: np.ndarray) -> Iterator[np.ndarray]:
-    """A matrix times ``mix``, a few columns at a time."""
-    for part in np.hsplit(mix, range(_AXES_AT_ONCE, mix.shape[1], _AXES_AT_ONCE)):
-        mixed = blocks.rdd.map(lambda block, part=part: (block.first, (_cells(block) @ part).astype(np.float32)))
-        yield np.vstack([cells for _, cells in sorted(mixed.collect())])
+def _with_cells(words: Rows, cells: np.ndarray) -> Rows:
+    bounds = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+    lists = pa.ListArray.from_arrays(bounds, cells.astype(np.float32).ravel())
+    return words.select(["token", "scale", "mean", "blocks"]).append_column("cells", lists)
 
 
-def _side_by_side(matrices: Iterable[DataFrame]) -> DataFrame:
-    """One staged matrix with the columns of all these. Cells lie column by column, so they are just joined."""
-    parts = reduce(DataFrame.union, (blocks.withColumn("part", F.lit(n)) for n, blocks in enumerate(matrices)))
-    cells = "aggregate(sort_array(collect_list(struct(part, cells))).cells, X'', (a, b) -> concat(a, b)) as cells"
-    return staged(deal_out(parts, "first").groupBy("first", "height").agg(F.expr(cells)))
+def _mapped(basis: DataFrame, cells: Value) -> DataFrame:
+    return basis.mapInArrow(lambda batches: (_with_cells(words, cells(words)) for words in batches), _BASIS)
 
 
-def _varimax(blocks: DataFrame, mix: np.ndarray, size: int, steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
-    """The rotation that gives each orthonormal axis of ``blocks @ mix`` few large, positive loadings (Kaiser, 1958)."""
-    rotation, reached = np.eye(mix.shape[1]), 0.0
-    for _ in range(steps):
-        cubes = _summed(blocks, lambda cells, turn=mix @ rotation: cells.T @ (np.square(axes := cells @ turn) * axes))
-        left, gains, right = np.linalg.svd(mix.T @ cubes - rotation / size)
-        rotation = left @ right
-        if gains.sum() <= reached * (1 + tolerance):
-            break
-        reached = gains.sum()
-    skews = _summed(blocks, lambda cells, turn=mix @ rotation: ((cells @ turn) ** 3).sum(axis=0))
-    return rotation * np.where(skews < 0, -1, 1)
+def _summed(basis: DataFrame, value: Value) -> np.ndarray:
+    """The sum of a matrix-valued function over all rows of a basis. Each task sends one matrix."""
 
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if np.ndim(total := sum(map(value, batches))):
+            yield pa.record_batch({"total": [list(total)]})
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A few texts at a time, with the positions at which their ``buckets`` start and the last ones end."""
-    for batch in batches:
-        for first in range(0, len(batch), _TEXTS_AT_ONCE):
-            portion = batch[first : first + _TEXTS_AT_ONCE]
-            bounds = portion["buckets"].offsets.to_numpy()
-            yield portion, bounds - bounds[0]
+    return sum(map(np.stack, basis.mapInArrow(task_sum, "total array<array<double>>").toArrow()["total"].to_numpy()))
 
 
-def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(rows)
-    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    total[rows[order[firsts]]] += np.add.reduceat(values[order], firsts)
+def _widened(basis: DataFrame, mix: np.ndarray, width: int, size: int) -> DataFrame:
+    """The basis times ``mix``, and random axes of about unit length behind it. A word's spelling is its seed."""
+    more = width - mix.shape[1]
 
+    def cells(words: Rows) -> np.ndarray:
+        noise = b"".join(hashlib.shake_128(token.encode()).digest(width)[-more:] for token in words["token"].to_pylist())
+        uniform = np.frombuffer(noise, np.uint8).reshape(-1, more) / 255 - 0.5
+        return np.hstack([_cells(words) @ mix, uniform * math.sqrt(12 / size)])
 
-def _add_products(total: np.ndarray, rows: np.ndarray, bounds: np.ndarray, basis: np.ndarray) -> None:
-    """Add to each of a text's ``rows`` of ``total`` the mean of its rows of ``basis``."""
-    sizes = np.diff(bounds)
-    means = np.add.reduceat(basis[rows], bounds[:-1]) / sizes[:, None].astype(basis.dtype)
-    _add_rows(total, rows, np.repeat(means, sizes, axis=0))
+    return staged(_mapped(basis, cells))
 
 
-def _multiply(texts: DataFrame, buckets: np.ndarray, scale: np.ndarray, basis: np.ndarray, shift: float) -> DataFrame:
-    """The similarities of the ``buckets`` in ``texts``, less ``shift`` on the diagonal, times ``basis``."""
-    shared = texts.sparkSession.sparkContext.broadcast((buckets, scale, scale * basis))
+def _multiply(texts: DataFrame, routes: DataFrame, basis: DataFrame, mix: np.ndarray, shift: float) -> DataFrame:
+    """The similarities of the words in ``texts``, less ``shift`` on the diagonal, times the basis, times ``mix``."""
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, _, axes = shared.value
-        total = np.zeros_like(axes)
-        for portion, bounds in _portions(batches):
-            _add_products(total, np.searchsorted(known, portion["buckets"].flatten()), bounds, axes)
-        for first in range(0, len(total), _ROWS_PER_BLOCK):
-            yield pa.record_batch({"first": [first], "sums": [total[first:][:_ROWS_PER_BLOCK].tobytes()]})
+    def products(block: pa.Table, words: pa.Table) -> pa.Table:
+        """Every word of a text gains the mean of that text's rows."""
+        rows = pc.index_in(pc.list_flatten(block["words"]), value_set=words["token"].combine_chunks()).to_numpy()
+        sizes, order = pc.list_value_length(block["words"]).to_numpy(), np.argsort(rows)
+        text_of, firsts = np.repeat(np.arange(len(sizes)), sizes)[order], np.flatnonzero(np.diff(rows[order], prepend=-1))
+        scale, blocks = (words[name].to_numpy()[:, None] for name in ("scale", "blocks"))
+        cells = _cells(words) @ mix
+        for axes in np.hsplit(cells, range(_FIRST_WIDTH, mix.shape[1], _FIRST_WIDTH)):
+            sums = np.add.reduceat((scale * axes).astype(np.float32)[rows], np.cumsum(sizes) - sizes)
+            gains = np.add.reduceat((sums / sizes[:, None].astype(np.float32))[text_of], firsts)
+            axes[:] = scale * gains - shift * axes / blocks
+        return _with_cells(words, cells)
 
-    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for part in parts:
-            total += sum(np.frombuffer(sums.as_py(), np.float32).astype(np.float64) for sums in part["sums"])
-        first = part["first"][0].as_py()
-        _, scales, axes = (values[first:][:_ROWS_PER_BLOCK] for values in shared.value)
-        cells = (scales * total.reshape(axes.shape) - shift * axes / scales).astype(np.float32)
-        yield pa.record_batch({"first": [first], "height": [len(cells)], "cells": [cells.T.tobytes()]})
-
-    partial = deal_out(texts.select("buckets").mapInArrow(products, "first long, sums binary"), "first")
-    blocks = staged(partial.groupBy("first").applyInArrow(add_up, "first long, height long, cells binary"))
-    shared.destroy()
-    return blocks
+    sides = (deal_out(side, "block").groupBy("block") for side in (texts, routes.join(basis, "token")))
+    parts = next(sides).cogroup(next(sides)).applyInArrow(products, _BASIS)
+    sums = ", ".join(f"float(sum(cells[{axis}]))" for axis in range(mix.shape[1]))
+    return staged(parts.groupBy("token", "scale", "mean", "blocks").agg(F.expr(f"array({sums}) as cells")))
 
 
 def _strong_axes(
-    multiply: Callable[[np.ndarray, float], DataFrame], size: int, chance: float
+    multiply: Callable[[DataFrame, np.ndarray, float], DataFrame], basis: DataFrame, size: int, chance: float
 ) -> tuple[np.ndarray, DataFrame, np.ndarray]:
-    """All eigenvalues above ``chance``, and a matrix with the mix of its columns that gives their vectors.
+    """All eigenvalues above ``chance``, and a basis with the mix of its columns that gives their vectors.
 
-    The basis is widened until it has room to spare.
+    The basis is widened until it has room to spare, so subjects need no cap.
     """
-    random, width, basis, held = np.random.default_rng(0), min(_FIRST_WIDTH, size), (), 0
+    width, mix = min(_FIRST_WIDTH, size), np.zeros((0, 0))
     while True:
-        widths = np.diff([*range(held, width, _AXES_AT_ONCE), width])
-        fresh = (random.standard_normal((size, more), np.float32) / size**0.5 for more in widths)
-        basis = chain(basis, fresh)
+        basis, mix = _widened(basis, mix, width, size), np.eye(width)
         for step in range(_PASSES):
             # Every other step damps the middle of the noise instead of its lower end. The last one does not.
-            products = [multiply(part, step % 2 * chance / 2) for part in basis]
-            image = _side_by_side(products) if len(products) > 1 else products[0]
-            squares, turns = np.linalg.eigh(_summed(image, lambda cells: cells.T @ cells))
+            basis = multiply(basis, mix, step % 2 * chance / 2)
+            squares, turns = np.linalg.eigh(_summed(basis, lambda words: (cells := _cells(words)).T @ cells))
             # Directions that have shrunk to the size of rounding errors cannot be made orthonormal.
             real = squares > 1e-12 * squares.max()
             strengths = np.sqrt(squares[real])
             mix = turns[:, real] / strengths
-            basis, held = _slices(image, mix), len(strengths)
-            if not held:
+            if not len(strengths):
                 break
         strong = strengths > chance
         if np.count_nonzero(strong) + _SPARE_AXES <= width or width == size:
-            return strengths[strong], image, mix[:, strong]
+            return strengths[strong], basis, mix[:, strong]
         width = min(2 * width, size)
 
 
-def _chance_strength(own_strengths: np.ndarray, texts: int) -> float:
-    """A little more than the strength that unrelated words reach (Silverstein and Choi, 1995)."""
-    trials = own_strengths.max() * (1 + np.geomspace(1e-3, 1e2, 60))
-    edge = min(trial * (1 + (own_strengths / (trial - own_strengths)).sum() / texts) for trial in trials)
-    return max(MIN_STRENGTH, 1.05 * edge)
+def _varimax(summed: Callable[[Value], np.ndarray], rotation: np.ndarray, size: int, steps: int = 100) -> np.ndarray:
+    """Improve a rotation of orthonormal axes until it gives each few large loadings (Kaiser, 1958)."""
+
+    def pull(words: Rows, turn: np.ndarray) -> np.ndarray:
+        turned = (cells := _cells(words)) @ turn
+        return cells.T @ (np.square(turned) * turned)
 
+    reached = 0.0
+    for _ in range(steps):
+        left, gains, right = np.linalg.svd(summed(partial(pull, turn=rotation)) - rotation / size)
+        rotation = left @ right
+        if gains.sum() <= reached * (1 + 1e-4):
+            break
+        reached = gains.sum()
+    return rotation
 
-def _company(texts: DataFrame, buckets: np.ndarray, axes: np.ndarray, column: int) -> DataFrame:
-    """Partial sums of each word's mass, and of the ``axes`` of the other words in its texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((buckets, axes))
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, basis = shared.value
-        for portion, bounds in _portions(batches):
-            words, sizes = portion["words"].flatten().dictionary_encode(), np.diff(bounds)
-            rows, mass = words.indices.to_numpy(), np.repeat(1 / sizes, sizes)
-            own = basis[np.searchsorted(known, portion["buckets"].flatten())]
-            others = np.repeat(np.add.reduceat(own, bounds[:-1]), sizes, axis=0) - own
-            total = np.zeros((len(words.dictionary), basis.shape[1]), np.float32)
-            _add_rows(total, rows, others * mass[:, None].astype(np.float32))
-            cells = [row.tobytes() for row in total]
-            yield pa.record_batch({"token": words.dictionary, "mass": np.bincount(rows, mass), "cells": cells})
+def _rotation(axes: DataFrame, strengths: np.ndarray, size: int, texts: int) -> np.ndarray:
+    """The turn of the orthonormal ``axes`` into subjects with positive loadings, strongest first."""
+    # The few words with the largest loadings all but settle it, which leaves few passes over all words.
+    length = F.expr("aggregate(cells, 0d, (total, cell) -> total + cell * cell)")
+    leading = axes.orderBy(length.desc(), "token").limit(_LEADING_WORDS_PER_AXIS * len(strengths)).toArrow()
+    rotation = _varimax(lambda value: value(leading), np.eye(len(strengths)), size)
+    rotation = _varimax(partial(_summed, axes), rotation, size)
 
-    company = staged(texts.mapInArrow(sums, "token string, mass double, cells binary").withColumn("at", F.lit(column)))
-    shared.destroy()
-    return company
+    def moments(words: Rows) -> np.ndarray:
+        turned = _cells(words) @ rotation
+        return np.stack([(turned**3).sum(axis=0), words["mean"].to_numpy() @ turned])
 
+    skews, average = _summed(axes, moments)
+    # Words that are merely common also form an axis. Without the average text, it has no strength left.
+    net = strengths @ np.square(rotation) - np.square(average) / texts
+    return (rotation * np.where(skews < 0, -1, 1))[:, np.argsort(-net, kind="stable")[: np.sum(net > MIN_STRENGTH)]]
 
-def _word_loadings(company: Iterable[DataFrame], strengths: np.ndarray, rotation: np.ndarray, count: int) -> DataFrame:
-    """Each subject's words with their relative ``loading`` and their ``weight``.
 
-    The eigenvector equation is solved for every word, given the others in its texts. So a word owes nothing
-    to those that merely share its bucket.
-    """
+def _chance_strength(words: DataFrame, texts: int) -> float:
+    """A little more than the strength that unrelated words reach (Silverstein and Choi, 1995)."""
+    alike = words.groupBy(F.round(F.log("scale"), 2)).agg(F.min("scale"), F.count("*"))
+    _, scales, counts = (column.to_numpy() for column in alike.toArrow().columns)
+    own = 1 - MASS_OFFSET * np.square(scales)
+    trials = own.max() * (1 + np.geomspace(1e-3, 1e2, 60))
+    edge = min(trial * (1 + counts @ (own / (trial - own)) / texts) for trial in trials)
+    return max(MIN_STRENGTH, 1.05 * edge)
+
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(len(strengths) + 1))
-        for batch in batches:
-            for row in batch.to_pylist():
-                total, cells = totals[row["token"]], np.frombuffer(row["cells"], np.float32)
-                total[row["at"] : row["at"] + len(cells)] += cells
-                total[-1] += row["mass"]
-        sums, mass = np.hsplit(np.stack(list(totals.values())), [-1])
-        scale = 1 / np.sqrt(mass + MASS_OFFSET)
-        values = scale * sums / (strengths - mass / (mass + MASS_OFFSET)) @ rotation
-        yield pa.record_batch({"token": list(totals), "scale": scale[:, 0], "loads": list(values.astype(np.float32))})
-
-    parts = reduce(DataFrame.union, company)
-    groups = 1 + parts.agg(F.approx_count_distinct("token")).first()[0] // _ROWS_PER_BLOCK
-    grouped = deal_out(parts.withColumn("block", F.pmod(F.xxhash64("token"), F.lit(groups))), "block").groupBy("block")
-    words = staged(grouped.applyInArrow(solve, "token string, scale double, loads array<float>"))
-    cells = words.selectExpr("token", "scale", "posexplode(loads) as (label_pos, value)").where("value > 0")
+def _loadings(word_sets: DataFrame) -> DataFrame:
+    """For each subject, strongest first, its words with their relative ``loading`` and their ``weight``."""
+    count, occurrences = word_sets.selectExpr("count(*)", "sum(size(words))").first()
+    nothing = empty_table(word_sets.sparkSession, "label_pos int, token string, weight long, loading double")
+    if not count:
+        return nothing
+    block = F.pmod(F.xxhash64("words"), F.lit(math.ceil(occurrences / WORDS_PER_BLOCK)))
+    texts = word_sets.select(block.alias("block"), "words")
+    shares = spread(texts).selectExpr("block", "explode(words) as token", "1 / size(words) as mass")
+    routes = staged(shares.groupBy("block", "token").agg(F.sum("mass").alias("mass"), F.expr("sum(sqrt(mass)) as sum")))
+    scale = f"pow(sum(mass) + {MASS_OFFSET}d, -0.5d)"
+    figures = (f"{scale} as scale", f"{scale} * sum(sum) as mean", "count(*) as blocks")
+    words = staged(routes.groupBy("token").agg(*map(F.expr, figures)))
+
+    size, blank = words.count(), words.withColumn("cells", F.array().cast("array<float>"))
+    multiply = partial(_multiply, texts, routes.select("block", "token"))
+    strengths, basis, mix = _strong_axes(multiply, blank, size, _chance_strength(words, count))
+    if not len(strengths):
+        return nothing
+    axes = staged(_mapped(basis, lambda rows: _cells(rows) @ mix))
+    rotation = _rotation(axes, strengths, size, count)
+    turned = staged(_mapped(axes, lambda rows: _cells(rows) @ rotation))
+    cells = turned.selectExpr("token", "scale", "posexplode(cells) as (label_pos, value)").where("value > 0")
     return (
         cells.join(F.broadcast(cells.groupBy("label_pos").agg(F.max("value").alias("top"))), "label_pos")
         .where(F.col("value") / F.col("top") >= MIN_RELATIVE_LOADING)
@@ -227,45 +215,12 @@ def _word_loadings(company: Iterable[DataFrame], strengths: np.ndarray, rotation
     )
 
 
-def _loadings(texts: DataFrame) -> DataFrame:
-    """For each subject, strongest first, its words with their relative ``loading`` and their ``weight``."""
-    cells = texts.selectExpr("explode(buckets) as bucket", "1 / size(buckets) as mass")
-    table = cells.groupBy("bucket").agg(F.sum("mass"), F.sum(F.sqrt("mass"))).toArrow().sort_by("bucket")
-    (buckets, mass, total), count = (column.to_numpy() for column in table.columns), texts.count()
-    scale = (1 / np.sqrt(mass + MASS_OFFSET)).astype(np.float32)[:, None]
-    nothing = texts.sparkSession.createDataFrame([], "label_pos int, token string, weight long, loading double")
-    if not count:
-        return nothing
-
-    chance = _chance_strength(mass / (mass + MASS_OFFSET), count)
-    strengths, blocks, mix = _strong_axes(
-        lambda basis, shift: _multiply(texts, buckets, scale, basis, shift), len(buckets), chance
-    )
-    if not len(strengths):
-        return nothing
-    rotation, average, company = _varimax(blocks, mix, len(buckets)), [], []
-    for axes in _slices(blocks, mix):
-        company.append(_company(texts, buckets, scale * axes, len(average)))
-        average.extend(total @ (scale * axes))
-    # Words that are merely common also form an axis. Without the average text, it has no strength left.
-    net = strengths @ np.square(rotation) - np.square(average @ rotation) / count
-    rotation = rotation[:, np.argsort(-net, kind="stable")[: np.count_nonzero(net > MIN_STRENGTH)]]
-    return _word_loadings(company, strengths, rotation, count)
-
-
 def find_subjects(word_sets: DataFrame) -> ModelTables:
     """A weight model of the subjects in the arrays of distinct ``words``. Labels are the keywords.
 
     It has every subject that is stronger than chance.
     """
-    filled = spread(word_sets.where("size(words) > 0"))
-    folded = filled.selectExpr("explode(words)").distinct().count() > WORD_BUCKETS
-
-    def bucket(word: Column) -> Column:
-        return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)) if folded else F.xxhash64(word)
-
-    texts = staged(filled.select("words", F.transform("words", bucket).alias("buckets")))
-    members = staged(_loadings(texts).selectExpr(f"'{TASK}' as task", "*"))
+    members = staged(_loadings(word_sets.where("size(words) > 0")).selectExpr(f"'{TASK}' as task", "*"))
     keywords = first_per_key(members, ["label_pos"], [F.desc("loading"), "token"], KEYWORDS, "place")
     label = F.expr("array_join(sort_array(collect_list(struct(place, token))).token, ' ') as label")
     return ModelTables(
