@@ -6,7 +6,9 @@ the cuts, and the parts are repaired apart. So no task holds a whole conversatio
 the cheapest overall. Only roles go to Python; the texts are merged and rendered by Spark.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,8 @@ from pyspark.sql.types import DataType
 
 from threadmill.limits import require_positive
 from threadmill.llm.role_automaton import ASSISTANT, START, SYSTEM, USER, RepairCosts, RoleRepairer
-from threadmill.operators.scaling import join_lookup
+from threadmill.operators.scaling import join_lookup, sums_before
+from threadmill.sources.folders import staged
 
 PART_TURNS = 4096
 BETWEEN_MERGED = "\n\n"
@@ -27,98 +30,133 @@ OPENING, CLOSING = "<|im_start|>%s\n", "<|im_end|>\n"
 # Other names that chat logs use for the three roles.
 ROLE_NAMES = {SYSTEM: ("developer",), USER: ("human",), ASSISTANT: ("bot", "model")}
 
+_FIGURES = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
 _CROSSINGS = "array<struct<old string, new string, cost long>>"
 _CUTS = "array<struct<part long, entry string, last string>>"
-_REPAIR = (
-    "messages array<struct<role string, first int, turns int, continues boolean>>, "
-    "cost long, n_relabelled long"
-)
+_RUNS = f"array<struct<role string, first int, continues boolean, {' long, '.join(_FIGURES)} long>>"
 
 
 def _per_row(function: Callable, kind: str, *columns: str) -> Column:
+    """``function`` of the columns. Most chats have one of a few sequences of roles, and each is worked out once."""
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
     def each_row(arguments: pa.Array) -> pa.Array:
-        return pa.array([function(*row.values()) for row in arguments.to_pylist()], arrow_type)
+        rows = arguments.to_pylist()
+        numbers = pa.array(map(repr, rows), pa.large_string()).dictionary_encode().indices
+        examples = dict(zip(numbers.to_pylist(), rows))
+        return pa.array([function(*row.values()) for row in examples.values()], arrow_type).take(numbers)
 
     # Marked so that Catalyst does not evaluate it once for every use of the result.
     return each_row.asNondeterministic()(F.struct(*columns))
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
+def _parts(turns: DataFrame) -> DataFrame:
     name = F.lower(F.trim(F.col("role").cast("string")))
     role = F.coalesce(*(F.when(name.isin(known, *others), known) for known, others in ROLE_NAMES.items()))
     turn = F.struct("turn", role.alias("role"), F.expr("coalesce(string(text), '') as text"))
-    part = F.expr(f"greatest(turn, 0) div {part_turns} as part")
-    return turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
-def _cuts(parts: DataFrame, repairer: RoleRepairer) -> DataFrame:
-    return (
+def _repaired(parts: DataFrame, repairer: RoleRepairer) -> DataFrame:
+    """Each part's ``runs``: its share of the messages, with their content and figures."""
+
+    def with_content(run: Column) -> Column:
+        texts = F.slice("turns.text", run.first + 1, run.n_turns.cast("int"))
+        return run.withField("content", F.array_join(texts, BETWEEN_MERGED))
+
+    planned = parts.withColumn("runs", _per_row(repairer.repair, _RUNS, "turns.role", "entry", "last"))
+    return planned.select("conv_id", "part", "entry", F.transform("runs", with_content).alias("runs"))
+
+
+def _repaired_in_parts(turns: DataFrame, repairer: RoleRepairer, part_turns: int) -> DataFrame:
+    numbered, key = turns.withColumn("number", F.coalesce("turn", F.lit(-(2**63)))), ["conv_id", "number"]
+    places = sums_before(numbered.select(key).distinct(), ["conv_id"], "number", {"place": F.lit(1)}, part_turns)
+    parts = staged(_parts(join_lookup(numbered, places, key).withColumn("part", F.expr(f"place div {part_turns}"))))
+    cuts = (
         parts.withColumn("crossings", _per_row(repairer.crossings, _CROSSINGS, "turns.role"))
         .groupBy("conv_id")
         .agg(F.expr("sort_array(collect_list(struct(part, crossings))) as summaries"))
         .withColumn("cuts", _per_row(repairer.cuts, _CUTS, "summaries"))
         .select("conv_id", F.inline("cuts"))
     )
+    return staged(_repaired(join_lookup(parts, cuts, ["conv_id", "part"]), repairer))
 
 
-def repair_roles(
-    turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turns: int = PART_TURNS
-) -> DataFrame:
-    """Repair the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
+def _cut_between_exchanges(parts: DataFrame) -> DataFrame:
+    """Hand what precedes a part's first new exchange back to the part in which that earlier exchange began."""
+    answered = f"coalesce(get(runs, place - 1).role, entry) = '{ASSISTANT}'"
+    openings = f"transform(runs, (run, place) -> part = 0 or run.role = '{USER}' and {answered})"
+    marked = parts.withColumn("lead", F.expr(f"int(array_position(array_append({openings}, true), true) - 1)"))
+    earlier = "partition by conv_id order by part rows between unbounded preceding and 1 preceding"
+    homes = marked.selectExpr("conv_id", "part", f"max(if(lead < size(runs), part, null)) over ({earlier}) as home")
+    pieces = "array((home as owner, slice(runs, 1, lead) as own), (part as owner, slice(runs, lead + 1, size(runs)) as own))"
+    return (
+        join_lookup(marked, homes, ["conv_id", "part"])
+        .selectExpr("conv_id", "part", f"inline({pieces})")
+        .where("size(own) > 0")
+        .groupBy("conv_id", "owner")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(part, own))).own) as runs"))
+        .withColumnRenamed("owner", "part")
+    )
 
-    There is a row for each ``conv_id`` and ``part``, a stretch of ``part_turns`` turn numbers, so an
-    ordinary conversation is one row that both ``opens`` and ``closes`` it. The row has the legal
-    ``messages`` (``role``, ``content``, and whether one ``continues`` from the part before), ``n_turns``,
-    ``n_merged``, ``n_relabelled``, ``n_inserted`` and the ``cost``. No text is lost: merged turns are
-    joined by a blank line.
+
+def _as_chats(rows: DataFrame) -> DataFrame:
+    starts = "filter(sequence(1, size(runs) + 1), place -> not get(runs, place - 1).continues <=> true) as starts"
+    content = f"array_join(slice(runs, start, starts[n + 1] - start).content, '{BETWEEN_MERGED}')"
+    message = f"(start, n) -> (runs[start - 1].role as role, {content} as content)"
+    return rows.selectExpr("*", starts).selectExpr(
+        "conv_id",
+        "part",
+        f"transform(slice(starts, 1, size(starts) - 1), {message}) as messages",
+        *(f"aggregate(runs.{name}, 0L, (total, own) -> total + own) as {name}" for name in _FIGURES),
+    )
+
+
+def repair_roles(turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turns: int = PART_TURNS) -> DataFrame:
+    """Repair the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``). Every row is a legal chat.
+
+    It has the ``messages`` (``role``, ``content``), ``n_turns``, ``n_merged``, ``n_relabelled``, ``n_inserted`` and
+    the ``cost``. No text is lost, however long: merged turns are joined by a blank line. A conversation of up to
+    ``part_turns`` turns is one row with ``part`` 0, whatever their numbers. A longer one gets a row for about every
+    so many, cut only after an answer, and its rows in the order of ``part`` are the cheapest repair of the whole.
 
     Repeated rows count once. Turns without a number come first, and turns that share one are ordered by
     role and text. A null text is empty, a null or unknown role is assigned, and turns without a
     ``conv_id`` form one conversation. Equally cheap repairs are settled the same way on every run. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     require_positive(part_turns=part_turns)
-    repairer, parts = RoleRepairer(costs), _parts(turns, part_turns)
-    long = turns.where(F.col("turn") >= part_turns).select("conv_id").distinct()
-    cuts = _cuts(join_lookup(parts, long, ["conv_id"], "left_semi"), repairer)
+    repairer, turns = RoleRepairer(costs), turns.select("conv_id", "turn", "role", "text")
+    long = staged(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"))
 
-    def message(run: Column) -> Column:
-        content = F.array_join(F.slice("turns.text", run.first + 1, run.turns), BETWEEN_MERGED)
-        return F.struct(run.role.alias("role"), content.alias("content"), run.continues.alias("continues"))
+    def whole(short: DataFrame) -> DataFrame:
+        parts = _parts(short.selectExpr("*", "0L as part")).selectExpr("*", f"'{START}' as entry", "string(null) as last")
+        return _as_chats(_repaired(parts, repairer))
 
-    return (
-        join_lookup(parts, cuts, ["conv_id", "part"], "left")
-        .fillna(START, ["entry"])
-        .withColumn("repair", _per_row(repairer.repair, _REPAIR, "turns.role", "entry", "last"))
-        .withColumn("messages", F.transform("repair.messages", message))
-        .selectExpr(
-            "conv_id",
-            "part",
-            f"entry = '{START}' as opens",
-            "last is null as closes",
-            "messages",
-            "bigint(size(turns)) as n_turns",
-            "bigint(size(turns) - size(filter(repair.messages, run -> run.turns > 0))) as n_merged",
-            "repair.n_relabelled",
-            "bigint(size(filter(repair.messages, run -> run.turns = 0))) as n_inserted",
-            "repair.cost",
-        )
-    )
+    if long.isEmpty():
+        return whole(turns)
+    in_parts = _repaired_in_parts(join_lookup(turns, long, ["conv_id"], "left_semi"), repairer, part_turns)
+    return whole(join_lookup(turns, long, ["conv_id"], "left_anti")).union(_as_chats(_cut_between_exchanges(in_parts)))
 
 
-def render_chats(chats: DataFrame, opening: str = OPENING, closing: str = CLOSING) -> DataFrame:
+def render_chats(
+    chats: DataFrame, opening: str = OPENING, closing: str = CLOSING, marks: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``text``: each repaired message between ``opening``, whose ``%s`` is the role, and ``closing``.
 
-    The texts of a conversation's parts, joined in their order, are the text of the whole.
+    No content can forge a turn. Where it holds one of the ``marks``, by default what opens and closes a message,
+    that mark's first character is written as a character reference such as ``&#60;``. ``n_escaped`` counts these.
     """
+    marks = list(filter(None, [opening.partition("%s")[0].strip(), closing.strip()] if marks is None else marks))
+    references = {f"{re.escape(mark[0])}(?={re.escape(mark[1:])})": f"&#{ord(mark[0])};" for mark in marks}
+
+    def rendered(message: Column) -> Column:
+        content = reduce(lambda text, pair: F.regexp_replace(text, *pair), references.items(), message.content)
+        return F.concat(F.format_string(opening, message.role), content, F.lit(closing))
 
-    def rendered(message: Column, place: Column) -> Column:
-        header = F.format_string(opening, message.role)
-        lead = F.when(message.continues, BETWEEN_MERGED).when(F.col("opens") & (place == 0), header)
-        return F.concat(lead.otherwise(F.concat(F.lit(closing), header)), message.content)
+    def count(total: Column, message: Column) -> Column:
+        return total + F.regexp_count(message.content, F.lit("|".join(references) or "(?!)"))
 
-    ending = F.when(F.col("closes"), closing).otherwise("")
-    return chats.withColumn("text", F.concat(F.array_join(F.transform("messages", rendered), ""), ending))
+    text = F.array_join(F.transform("messages", rendered), "")
+    return chats.withColumns({"text": text, "n_escaped": F.aggregate("messages", F.lit(0).cast("long"), count)})

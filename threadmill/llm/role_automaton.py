@@ -27,6 +27,10 @@ class RepairCosts:
     insert: int = 2
     relabel: int = 3
 
+    def naming(self, given: str | None, role: str) -> int:
+        """The price of giving a turn ``role``."""
+        return 0 if role == given else self.relabel if given else self.assign
+
 
 class _Move(NamedTuple):
     cost: int
@@ -49,9 +53,8 @@ def _moves(given: str | None, costs: RepairCosts) -> dict[tuple[str, str], _Move
     for old in STATES:
         for opened in _walks(old, len(ROLES)):
             if (new := (old, *opened)[-1]) != START:
-                naming = 0 if new == given else costs.relabel if given else costs.assign
                 placing = costs.insert * (len(opened) - 1) if opened else costs.merge
-                options.append((_Move(naming + placing, opened), (old, new)))
+                options.append((_Move(costs.naming(given, new) + placing, opened), (old, new)))
     return {ends: move for move, ends in sorted(options, reverse=True)}
 
 
@@ -75,6 +78,7 @@ class RoleRepairer:
     """Dynamic programming over the turns of a part of a conversation, and over the parts of a long one."""
 
     def __init__(self, costs: RepairCosts):
+        self._costs = costs
         self._moves = {given: _moves(given, costs) for given in (None, *ROLES)}
         self._closing_costs = {state: costs.insert * len(_closing(state)) for state in STATES}
 
@@ -100,23 +104,25 @@ class RoleRepairer:
         states = [*self._states(steps, START, None)[:-1], None]
         return [(part["part"], *ends) for part, ends in zip(parts, pairwise(states))]
 
-    def repair(self, roles: Sequence[str | None], entry: str, last: str | None) -> dict:
-        """A part's messages, each a role and a run of its turns, and the cost of the repairs."""
+    def _message(self, role: str, first: int, given: Sequence[str | None], continues: bool) -> dict:
+        merged = max(len(given) - (not continues), 0)
+        naming = sum(self._costs.naming(each, role) for each in given)
+        figures = {
+            "n_turns": len(given),
+            "n_merged": merged,
+            "n_relabelled": sum(each != role for each in given),
+            "n_inserted": int(not given),
+            "cost": naming + self._costs.merge * merged if given else self._costs.insert,
+        }
+        return {"role": role, "first": first, "continues": continues, **figures}
+
+    def repair(self, roles: Sequence[str | None], entry: str, last: str | None) -> list[dict]:
+        """A part's messages: each a role, a run of turns from ``first`` on, and the repairs that it took."""
         states = self._states(self._steps(roles), entry, last)
-        messages, cost = [], 0 if last else self._closing_costs[states[-1]]
-
-        def begin(role: str, turn: int, continues: bool = False) -> None:
-            messages.append({"role": role, "first": turn, "turns": 0, "continues": continues})
-
-        for turn, (given, ends) in enumerate(zip(roles, pairwise(states))):
-            move = self._moves[given][ends]
-            for role in move.opened:
-                begin(role, turn)
-            if not messages:
-                begin(entry, turn, continues=True)
-            messages[-1]["turns"] += 1
-            cost += move.cost
-        for role in () if last else _closing(states[-1]):
-            begin(role, len(roles))
-        relabelled = sum(given != new for given, new in zip(roles, states[1:]))
-        return {"messages": messages, "cost": cost, "n_relabelled": relabelled}
+        moves = (self._moves[given][ends] for given, ends in zip(roles, pairwise(states)))
+        starts = [(role, turn, False) for turn, move in enumerate(moves) for role in move.opened]
+        if not starts or starts[0][1] > 0:
+            starts.insert(0, (entry, 0, True))
+        starts += [(role, len(roles), False) for role in (() if last else _closing(states[-1]))]
+        stops = [*(first for _, first, _ in starts[1:]), len(roles)]
+        return [self._message(role, at, roles[at:stop], goes_on) for (role, at, goes_on), stop in zip(starts, stops)]
