@@ -1,12 +1,14 @@
 """The line rules on made-up pages."""
 
 import random
+import re
 
 import pytest
 
-from tests.llm.corpus import by_id, documents, frame, prose
-from threadmill.llm.line_cleaning import LineRules, clean_lines
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, very_long_text
+from threadmill.llm.line_cleaning import BOILERPLATE, MENU_ENTRIES, MENU_SEPARATORS, LineRules, clean_lines
 from threadmill.llm.queries import cleaning_report, table
+from threadmill.llm.words import BETWEEN_SPACES
 
 BODY = prose(random.Random(1), 80).replace("\n", " ")
 
@@ -21,6 +23,10 @@ LINES = {
     "Home | About us | Contact.": (0, 1, 0),
     "» Read more...": (0, 1, 0),
     "This site uses cookies.": (0, 0, 1),
+    "Good design in today's cities matters to everyone.": (0, 0, 0),
+    "She smiled because cookies were on the table.": (0, 0, 0),
+    "We measure it in terms of user growth.": (0, 0, 0),
+    "Sign in to comment.": (0, 0, 1),
     "© 2020 | All Rights Reserved | Imprint": (1, 1, 1),
 }
 
@@ -37,6 +43,34 @@ def test_failing_lines_are_removed_and_the_document_stays(cleaned, doc_id, line)
     assert row.kept and row.clean_text == (BODY if any(LINES[line]) else row.text)
 
 
+def plainly_fails(line: str, earlier: set[str]) -> bool:
+    words = re.findall(BETWEEN_SPACES, line)
+    ends_sentence = line.rstrip(" \t\v\f\r").rstrip("\"'”’»)]").endswith(tuple(".!?…。！？؟।"))
+    noisy = sum(bool(re.search("[!?]{2}|[#*$%&|<>]{2}", word)) for word in words)
+    separators = sum(word in MENU_SEPARATORS for word in words)
+    return bool(words) and (
+        (len(words) < 12 and not ends_sentence)
+        or 10 * noisy > 3 * len(words)
+        or (separators > 1 and len(words) - separators <= 3 * (separators + 1))
+        or re.sub(r"^\W+|\W+$", "", line).lower() in MENU_ENTRIES
+        or (len(words) <= 20 and bool(re.search(rf"\b({'|'.join(BOILERPLATE)})\b", line.lower())))
+        or line in earlier
+    )
+
+
+def test_cleaned_texts_equal_those_of_judging_line_by_line(spark):
+    chance = random.Random(2)
+    lines = [*LINES, *(prose(chance, words).replace("\n", " ")[: -(words % 2) or None] for words in range(1, 40))]
+    texts = [*ODD_TEXTS[1:], very_long_text(), *("\n".join(chance.choices(lines, k=n)) for n in range(60))]
+    for doc_id, row in by_id(clean_lines(documents(spark, texts))).items():
+        staying, earlier = [], set()
+        for line in texts[doc_id].split("\n"):
+            staying += [line] * (not plainly_fails(line, earlier))
+            earlier.add(line)
+        left = len("".join(re.findall(BETWEEN_SPACES, " ".join(staying))))
+        assert (row.clean_text, row.kept) == ("\n".join(staying), not row.base_failed and 10 * left >= 6 * row.word_chars)
+
+
 def test_a_document_is_rejected_only_above_the_allowed_loss(spark):
     texts = ["abcde.\nabcd", "abcde.\nabcde", "ab.\n\nab.\ncd."]
     rows = by_id(clean_lines(documents(spark, texts), LineRules(min_words=1)))

@@ -120,7 +120,9 @@ def _failures(lines: _Lines, vocabulary: pa.Array, rules: LineRules) -> dict[str
     noisy = 100 * lines.total(_matches(vocabulary, _PILED_PUNCTUATION)) > rules.max_noisy_percent * n_words
     separators = lines.total(_matches(vocabulary, f"^{_any_phrase(MENU_SEPARATORS)}$"))
     menu = (separators > 1) & (n_words - separators <= rules.max_words_per_menu_entry * (separators + 1))
-    stock = _matches(lines.texts, _any_phrase(rules.boilerplate)) & (n_words <= rules.max_boilerplate_words)
+    whole_words = rf"(?:^|[^\pL\pN]){_any_phrase(rules.boilerplate)}(?:$|[^\pL\pN])"
+    stock = n_words <= rules.max_boilerplate_words
+    stock[stock] = _matches(lines.texts.filter(stock), whole_words)
     return {
         "punctuation": (n_words > 0) & (unfinished | noisy),
         "navigation": menu | _matches(lines.texts, rf"^[^\pL\pN]*{_any_phrase(MENU_ENTRIES)}[^\pL\pN]*$"),
@@ -166,7 +168,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     * punctuation, if it is short and ends no sentence, or too many of its words carry piled-up marks;
     * navigation, if it is a menu of short entries, or a lone entry such as "Read more";
-    * boilerplate, if it is short and has a stock phrase, or equals an earlier line of its text.
+    * boilerplate, if it is short and has a stock phrase as whole words, or equals an earlier line of its text.
 
     ``n_<rule>_lines`` count these, ``clean_text`` has the other lines, and ``lost_share`` is the removed
     share of ``word_chars``, the code points in words. ``n_words``, ``n_symbols``, ``n_dup_lines`` and
@@ -175,7 +177,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     they lose too much.
 
     Every row gets its own result, repeated or not, and columns with these names are replaced. A null or
-    empty text stays as it is, counts 0 throughout and is not kept.
+    empty text stays as it is, counts 0 throughout and is not kept. A very long one takes about 30 times its size in
+    memory, and an empty table gives no rows.
     """
     cleaned = with_text_columns(docs, lambda texts: _clean(texts, rules), _RESULTS)
     return cleaned.withColumn("clean_text", F.coalesce("clean_text", "text"))
