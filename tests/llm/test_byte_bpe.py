@@ -89,12 +89,13 @@ def test_a_vocabulary_without_all_bytes_is_refused():
         Vocabulary.from_ranks({b"a": 0})
 
 
-def test_odd_long_and_repeated_rows_come_back_exactly(spark, vocabulary):
+@pytest.mark.parametrize("packed", [False, True])
+def test_odd_long_and_repeated_rows_come_back_exactly(spark, vocabulary, packed):
     texts = [*ODD_TEXTS, *ODD_TEXTS, very_long_text()]
     docs = documents(spark, texts).selectExpr("*", "'x' as ids", "'y' as head", "'own' as other")
-    for doc_id, row in by_id(decode_ids(encode_texts(docs, vocabulary), vocabulary)).items():
+    for doc_id, row in by_id(decode_ids(encode_texts(docs, vocabulary, packed=packed), vocabulary)).items():
         text = texts[doc_id] or ""
-        assert row.ids == plain_encoder()(text)
+        assert ([n for (n,) in struct.iter_unpack("<I", row.ids)] if packed else row.ids) == plain_encoder()(text)
         assert (row.decoded, row.decoded_text, row.head, row.tail, row.other) == (text.encode(), text, b"", b"", "own")
 
 

@@ -17,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -151,7 +151,12 @@ def _loose_ends(content: bytes) -> tuple[int, int]:
 
 
 def _flattened(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all lists, with -1 for a null one, and their bounds. A null list is empty."""
+    """The ids of all lists or packed rows, with -1 for a null one, and their bounds. A null row is empty."""
+    if not pa.types.is_list(ids.type):
+        content, bounds = bytes_of(ids)
+        if (bounds % 4).any():
+            raise ValueError("packed ids take four bytes each")
+        return content.view("<u4"), bounds // 4
     return ids.flatten().fill_null(-1).to_numpy(), bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
 
 
@@ -171,9 +176,10 @@ class Decoder:
         return {"decoded": decoded, "head": head, "tail": tail}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False, packed: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, and on request their ``offsets`` in code points.
 
+    The ids are an array or, ``packed``, little-endian unsigned 32-bit integers, as trainers read them.
     The tokens that share a character all span it. There are no special tokens, so their names are ordinary text.
     Bytes that are not valid UTF-8 count as U+FFFD. A null or empty text has no ids. A very long text takes about
     20 times its size in memory, and a stretch without any space about 150 times. Every row gets its own result,
@@ -183,9 +189,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = F
 
     def encode(texts: pa.Array) -> Columns:
         ids = encoder().encode(texts)
-        return {"ids": ids, "offsets": encoder().offsets(texts, ids) if with_offsets else None}
+        values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy().astype(np.int64)
+        return {
+            "ids": as_binaries(values, 4 * bounds) if packed else ids,
+            "offsets": encoder().offsets(texts, ids) if with_offsets else None,
+        }
 
-    schema = "ids array<int>" + ", offsets array<struct<start: int, end: int>>" * with_offsets
+    schema = f"ids {'binary' if packed else 'array<int>'}" + ", offsets array<struct<start: int, end: int>>" * with_offsets
     return with_text_columns(docs, encode, schema, _PORTION_BYTES, F.make_valid_utf8(F.col("text").cast("string")))
 
 
@@ -195,10 +205,11 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Bytes are joined before they are read, so a character that is split over tokens comes back whole. A stretch
     of ids may also begin or end inside a character. Those loose bytes are its head and tail, and a tail followed
     by the next stretch's head gives the character. Any other invalid bytes, and ids that are null or unknown,
-    become U+FFFD. A null list is empty. Long and repeated rows and other columns are as in :func:`encode_texts`.
+    become U+FFFD. A null list is empty. Packed ids, long and repeated rows and other columns are as in
+    :func:`encode_texts`.
     """
-    decoder = per_worker(rows.sparkSession, lambda: Decoder(vocabulary))
-    schema = "decoded binary, head int, tail int"
+    ready = Decoder(vocabulary)
+    decoder, schema = per_worker(rows.sparkSession, lambda: ready), "decoded binary, head int, tail int"
     decoded = with_text_columns(rows, lambda ids: decoder().decode(ids), schema, source=F.col("ids"))
     whole_characters = "substring(decoded, head + 1, length(decoded) - head - tail)"
     parts = {
@@ -207,14 +218,3 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "tail": "substring(decoded, length(decoded) - tail + 1, tail)",
     }
     return decoded.withColumns({name: F.expr(part) for name, part in parts.items()})
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, as trainers read them. Null gives no bytes."""
-
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        values, bounds = _flattened(id_lists)
-        return as_binaries(values.astype("<i4", copy=False), 4 * bounds).cast(pa.binary())
-
-    return pack(ids)

@@ -12,7 +12,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, packed_ids
+from threadmill.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
 from threadmill.llm.chat import render_chats, repair_roles
 from threadmill.llm.decontamination import find_contamination
 from threadmill.llm.filter_audit import audit_filters
@@ -325,12 +325,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, do
 def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document through byte-level BPE and back: the digests of its ids and of the bytes decoded from them."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS))
-    encoded = encode_texts(spread(table(spark, data_dir, "documents").select("doc_id", "text")), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    texts = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return decode_ids(encode_texts(texts, vocabulary, packed=True), vocabulary).selectExpr(
+        "doc_id", "length(ids) div 4 as n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(decoded, 256) as decoded_sha256"
     )
 
 
