@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the labels and the
 benchmark. It works on all that the stage before it kept, and all but the last return the columns of ``docs``.
+Every stage reads whole texts, however long, accepts nulls in any column, and gives an empty table for an empty one.
+Further columns pass through the first four untouched, whatever their names.
+
 Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
@@ -15,35 +18,57 @@ from threadmill.llm.jaccard_join import drop_near_duplicates
 from threadmill.llm.mixing import plan_mix
 from threadmill.llm.quality_classifier import keep_good
 from threadmill.llm.queries import MIN_QUALITY, quality_model, source_weights, table, tokenized
+from threadmill.llm.token_files import AS_STORED, read_token_files
 from threadmill.operators.scaling import spread
 from threadmill.session import build_session
-from threadmill.sources.folders import scratch_folder, staged, staging_scope
+from threadmill.sources.folders import scratch_folder, staging_folder, staging_scope
+from threadmill.sources.tables import Table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Neighbours that tie all vote, and repeated rows share their fate. A null or empty text scores the share of good
+    documents among the labelled ones. Without labels, everything stays.
+    """
     return keep_good(spread(docs), quality_model(docs, sf_dir), MIN_QUALITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents that are linked by 80% of their five-word shingles.
+
+    The first is the least ``doc_id``. Of rows that repeat both id and text, one stays. Null and wordless texts, and
+    rows without an id, are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop the documents that hold nothing else."""
+    """Cut benchmark passages out of the texts, and drop the documents that hold nothing else.
+
+    Overlapping passages go together, and ``n_chars`` follows the text. Null and empty texts stay as they are, and
+    repeated rows are each cleaned alike.
+    """
     cleaned = decontaminate(spread(docs), table(spark, sf_dir, "benchmark"))
     return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources have their weights."""
+    """Leave out or repeat whole documents until the sources have their weights, and shuffle them in shards.
+
+    Null is a source of its own. Null and wordless texts are never drawn, every repeated row is a document, and a
+    hash of id and text decides between equals.
+    """
     return plan_mix(docs, source_weights).rows(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write token files, by default to scratch space, and list the documents as read back from them."""
-    return tokenized(docs, folder or scratch_folder(spark))
+    """Write token files, by default to scratch space, and list the documents as read back from them.
+
+    The rows stay in the order of their files, repeats and equal ids included, so the mix is not sorted away again.
+    A null or empty text gives the end id alone, and columns other than id and text are left behind.
+    """
+    return tokenized(docs, folder or scratch_folder(spark), AS_STORED)
 
 
 STAGES = [
@@ -59,20 +84,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each reads its predecessor's result from Parquet.
 
-    The token files go to the new ``folder``; without one they last until the application ends.
+    Under ``folder``, each stage's result stays in a table of its name, and a stopped run goes on with the first
+    unfinished stage. Without one, only the token files are kept, until the application ends.
     """
-    docs = table(spark, sf_dir, "documents")
-    *filters, (_, write) = STAGES
-    for _, stage in filters:
-        docs = staged(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, folder)
+    docs, root = table(spark, sf_dir, "documents"), folder or staging_folder(spark)
+    *filters, (last_name, write) = STAGES
+    for name, stage in filters:
+        result = Table(spark, f"{root}/{name}")
+        if not result.writes():
+            with staging_scope():
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
+
+    files = Table(spark, f"{folder or scratch_folder(spark)}/{last_name}")
+    if not files.writes():
+        with files.writing(0, full=True) as new_folder:
+            write(spark, docs, sf_dir, new_folder)
+    return read_token_files(spark, *files.paths(), with_ids=False)
 
 
 def main() -> None:
     """Run the pipeline from the command line and show how much it wrote."""
     parser = ArgumentParser(description="Turn a table of documents into binary token files.")
     parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("output", help="folder for the stages and the token files")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     args = parser.parse_args()
     written = run(build_session(args.local), args.data, args.output)

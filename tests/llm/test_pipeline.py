@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, prose, write_tables
+from tests.llm.corpus import ODD_TEXTS, prose, very_long_text, write_tables
 from threadmill.llm.queries import table
 from threadmill.llm.token_files import read_token_files
 from threadmill.sources.folders import staged
+from threadmill.sources.tables import Table
 
 CLEAN, JUNK, COPIES, LEAK, ONLY_LEAK = range(120), range(120, 150), range(150, 160), 160, 161
 
@@ -58,21 +59,31 @@ def test_the_mix_has_its_weights_and_all_of_it_is_written(outputs):
     assert ids(outputs["token_files"]) == ids(outputs["mixing"])
 
 
-def test_a_whole_run_equals_the_stages_and_leaves_its_files(spark, folder, outputs, tmp_path):
-    digests = corpus_pipeline.run(spark, folder, str(tmp_path)).collect()
-    assert sorted(digests) == sorted(outputs["token_files"])
-    assert read_token_files(spark, str(tmp_path)).count() == len(digests)
+def test_a_stopped_run_goes_on_from_the_command_line_and_keeps_the_mix_shuffled(
+    spark, folder, outputs, tmp_path, monkeypatch, capsys
+):
+    def stop(*_):
+        raise InterruptedError
 
+    stages, stopping = corpus_pipeline.STAGES, [(name, stop) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + stopping[3:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
 
-def test_the_command_line_writes_the_same_files(spark, folder, outputs, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:3] + stages[3:])
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda cores: spark)
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path)])
     corpus_pipeline.main()
-    assert sorted(read_token_files(spark, str(tmp_path), with_ids=False).collect()) == sorted(outputs["token_files"])
     assert f"{sum(row.n_tokens for row in outputs['token_files'])}|" in capsys.readouterr().out
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping)
+    assert sorted(corpus_pipeline.run(spark, folder, str(tmp_path)).collect()) == sorted(outputs["token_files"])
+    written = read_token_files(spark, *Table(spark, str(tmp_path / "token_files")).paths()).orderBy("start")
+    mix = corpus_pipeline.mix_sources(spark, Table(spark, str(tmp_path / "decontamination")).read(), folder)
+    assert [row.doc_id for row in written.collect()] == [row.doc_id for row in mix.collect()] != ids(outputs["mixing"])
 
-@pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
+
+@pytest.mark.parametrize("texts", [[], [very_long_text(), *ODD_TEXTS * 2]])
 def test_empty_tables_and_odd_rows_pass_all_stages(spark, tmp_path, texts):
     rows = [(n % 9 or None, text, None, None, None) for n, text in enumerate(texts)]
     folder = write_tables(spark, tmp_path, documents=rows + rows[-1:])

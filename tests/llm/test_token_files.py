@@ -2,6 +2,7 @@
 
 import random
 import struct
+import unicodedata
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -9,16 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, very_long_text
 from threadmill.llm import stream_vbyte, tokenizing
 from threadmill.llm.queries import TOKENIZER, table, token_digests, tokenizer_file
-from threadmill.llm.token_files import read_token_files, write_token_files
+from threadmill.llm.token_files import AS_STORED, read_token_files, write_token_files
 
 
 def plain_ids(texts: list[str | None], name: str = TOKENIZER) -> list[list[int]]:
@@ -57,6 +59,27 @@ def test_the_word_cache_never_changes_an_id(name, monkeypatch):
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
 
 
+def test_letters_that_decompose_keep_the_punctuation_behind_them():
+    letters = filter(str.isalpha, map(chr, range(0x80, 0x20000)))
+    changing = [letter for letter in letters if unicodedata.normalize("NFC", letter).lower() != letter]
+    texts = ["TÜRKİYE CUMHURİYETİ.", "ANKARA ÜNİVERSİTESİ, 2020", *(f"A{letter}. {letter}'!" for letter in changing)]
+    ids, bounds = tokenizing.TextEncoder(Path(tokenizer_file(TOKENIZER)).read_text()).encode(pa.array(texts))
+    assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == plain_ids(texts)
+
+
+def test_a_stored_order_is_kept_across_files_and_splits(spark, tmp_path):
+    chance, session = random.Random(2), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300000")
+    rows = [{"doc_id": chance.randrange(9), "text": prose(chance, 9)} for _ in range(40)]
+    rows[25]["text"] = very_long_text()
+    for name, part in {"a": rows[:5], "b": rows[5:35], "c": rows[35:]}.items():
+        pq.write_table(pa.Table.from_pylist(part), tmp_path / f"{name}.parquet", row_group_size=4)
+    docs, folder = session.read.parquet(str(tmp_path)), str(tmp_path / "out")
+    write_token_files(docs, folder, tokenizer_file(TOKENIZER), 2, order=AS_STORED)
+    read = read_token_files(session, folder).orderBy("start").collect()
+    assert [row.ids[:-1] for row in read] == plain_ids([row["text"] for row in rows])
+
+
 def test_the_digests_are_those_of_plain_tokenizing(spark, data_root):
     folder = str(data_root / "sf0.001")
     doc_ids, texts = zip(*sorted(table(spark, folder, "documents").select("doc_id", "text").collect()))

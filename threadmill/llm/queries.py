@@ -26,7 +26,7 @@ from threadmill.llm.mixing import MixRule, plan_mix
 from threadmill.llm.quality_classifier import NeighbourModel, fit_neighbours, score_quality
 from threadmill.llm.samples import fold
 from threadmill.llm.shingles import Similarity
-from threadmill.llm.token_files import read_token_files, write_token_files
+from threadmill.llm.token_files import BY_ID, read_token_files, write_token_files
 from threadmill.llm.toxicity import fit_toxicity, score_toxicity
 from threadmill.llm.words import ALPHANUMERIC, BETWEEN_SPACES
 from threadmill.operators.scaling import spread
@@ -61,9 +61,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenized(docs: DataFrame, folder: str) -> DataFrame:
+def tokenized(docs: DataFrame, folder: str, order: str = BY_ID) -> DataFrame:
     """Write ``docs`` as token files, and return each document's place and checksum as read from them."""
-    write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID)
+    write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, order=order)
     return read_token_files(docs.sparkSession, folder, with_ids=False)
 
 
@@ -184,7 +184,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, as ChatML text, and what the repair took."""
     repaired = repair_roles(table(spark, data_dir, "conversations"))
-    return render_chats(repaired).drop("messages", "opens", "closes")
+    return render_chats(repaired).drop("messages")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -26,11 +26,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import as_lists, bounds_of
+from threadmill.llm.arrays import as_lists, bounds_of, first_of_runs
 from threadmill.llm.stream_vbyte import control_size, decode, encode
 from threadmill.llm.tasks import Columns, map_batches, per_worker, releasing_shuffles, text_portions
 from threadmill.llm.tokenizing import TextEncoder
@@ -39,13 +38,14 @@ from threadmill.sources.folders import as_uri, staged, staging_folder, staging_s
 
 FRAME_TEXT_BYTES = 6 * 1024 * 1024
 _SHARDS_PER_BLOCK = 256
+BY_ID, AS_STORED = ORDERS = ("doc_id", "stored")
 
 # Magic bytes; then the numbers of documents, of leading documents without an id, and of tokens.
 _HEADER = "<8sQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"TMTOKEN1"
 
-_ENTRY = "shard long, file string, offset long, size long, tokens long"
+_PLACE = "file string, offset long, size long"
 
 
 class _Frame(NamedTuple):
@@ -93,20 +93,41 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _write_ids(ordered: DataFrame, encoder: Callable[[], TextEncoder], end_id: int, uri: str) -> DataFrame:
-    """Write a shard of plain ids per partition. Each frame's entry also says how often its ids occur."""
+def _in_stretches(docs: DataFrame, order: str, shards: int) -> DataFrame:
+    """``doc_id`` and ``text``, and the name of each row's ``stretch``. The stretches sort as their rows are to."""
+    texts, partition = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), F.spark_partition_id()
+    if order == AS_STORED:
+        name = F.format_string("%s %020d %010d", F.input_file_name(), F.input_file_block_start(), partition)
+        return texts.withColumn("stretch", name)
+    keys = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(shards, *keys).sortWithinPartitions(*keys)
+    return ordered.withColumn("stretch", F.format_string("%010d", partition))
+
+
+def _frame_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each frame, all from one stretch."""
+    for batch in batches:
+        starts = np.flatnonzero(first_of_runs(batch["stretch"].dictionary_encode().indices.to_numpy()))
+        for start, stop in pairwise([*starts, len(batch)]):
+            own = batch[start:stop]
+            yield from (own[rows] for rows in text_portions(own["text"], FRAME_TEXT_BYTES))
+
+
+def _write_ids(texts: DataFrame, encoder: Callable[[], TextEncoder], end_id: int, uri: str) -> DataFrame:
+    """Write a file of plain ids per stretch. Each frame's entry also says how often its ids occur."""
 
     def encoded(batch: pa.RecordBatch) -> _Frame:
         ids, bounds = encoder().encode(batch["text"])
         return _Frame(batch["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        frames = (encoded(batch[rows]) for batch in batches for rows in text_portions(batch["text"], FRAME_TEXT_BYTES))
-        for frame, entry in _write_shard(uri, TaskContext.get().partitionId(), frames):
-            counts = np.bincount(frame.values)
-            yield {**entry, "token_id": [np.flatnonzero(counts)], "occurrences": [counts[counts > 0]]}
+        for stretch, own in groupby(_frame_rows(batches), lambda rows: rows["stretch"][0].as_py()):
+            for frame, entry in _write_shard(uri, 0, map(encoded, own)):
+                counts = np.bincount(frame.values)
+                tally = {"token_id": [np.flatnonzero(counts)], "occurrences": [counts[counts > 0]]}
+                yield {**entry, **tally, "stretch": [stretch]}
 
-    return map_batches(ordered, write, f"{_ENTRY}, token_id array<long>, occurrences array<long>")
+    return map_batches(texts, write, f"stretch string, {_PLACE}, token_id array<long>, occurrences array<long>")
 
 
 def _ranks(entries: DataFrame) -> DataFrame:
@@ -122,7 +143,7 @@ def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
 
 
 def _write_ranks(entries: DataFrame, ids_by_rank: np.ndarray, source_uri: str, uri: str) -> DataFrame:
-    """Copy shards of plain ids with each id replaced by its rank."""
+    """Copy each stretch of plain ids to a numbered shard, with each id replaced by its rank."""
     rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
@@ -134,30 +155,35 @@ def _write_ranks(entries: DataFrame, ids_by_rank: np.ndarray, source_uri: str, u
         for shard, own in groupby(_entries(batches), itemgetter("shard")):
             yield from (entry for _, entry in _write_shard(uri, shard, map(ranked, own)))
 
-    listed = deal_out(entries.select("shard", "file", "offset", "size"), "shard")
-    return map_batches(listed.sortWithinPartitions("shard", "offset"), write, _ENTRY)
+    shards = entries.select("stretch").distinct().selectExpr("*", "row_number() over (order by stretch) - 1 as shard")
+    listed = deal_out(entries.join(shards, "stretch").select("shard", "file", "offset", "size"), "shard")
+    return map_batches(listed.sortWithinPartitions("shard", "offset"), write, f"shard long, {_PLACE}, tokens long")
 
 
 @staging_scope()
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shards: int | None = None
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shards: int | None = None, order: str = BY_ID
 ) -> None:
-    """Encode the whole ``text`` of every row, append ``end_id``, and write all in ascending ``doc_id`` order.
+    """Encode the whole ``text`` of every row, append ``end_id``, and write all in the given ``order``.
+
+    By ``doc_id``, there are at most ``shards`` files, by default one per shuffle partition. Rows without an id come
+    first, and rows with the same id are in an order fixed by their texts. A table that is read from files can
+    instead stay as it is ``stored``, file by file in the order of their names. That keeps a shuffled mix
+    shuffled, and moves no text.
 
-    A null or empty text gives the end id alone. Rows without an id come first; rows with the same id are
-    all written, in an order fixed by their texts. Other columns are ignored, and an empty table gives an
-    output without frames. ``folder`` must be new. It and the session's shared folder must be on file systems
-    that PyArrow reaches too. There are at most ``shards`` files, by default one per shuffle partition.
+    Repeated rows are all written. A null or empty text gives the end id alone, and a very long one is a frame of
+    its own. Other columns are ignored, and an empty table gives an output without frames. ``folder`` must be new.
+    It and the session's shared folder must be on file systems that PyArrow reaches too.
 
     Ranks are known only when all ids are counted, so the ids wait in scratch files and are then recoded.
     """
+    if order not in ORDERS:
+        raise ValueError(f"order must be one of {ORDERS}, not {order!r}")
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     encoder, waiting = per_worker(spark, lambda: TextEncoder(definition)), as_uri(spark, staging_folder(spark))
-    shards, order = shards or int(spark.conf.get("spark.sql.shuffle.partitions")), ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    texts = _in_stretches(docs, order, shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
     with releasing_shuffles(spark):
-        entries = staged(_write_ids(ordered, encoder, end_id, waiting))
+        entries = staged(_write_ids(texts, encoder, end_id, waiting))
     _ranks(entries).write.parquet(f"{folder}/ranks")
     listed = _write_ranks(entries, _ids_by_rank(spark, folder), waiting, as_uri(spark, f"{folder}/shards"))
     listed.write.parquet(f"{folder}/frames")
