@@ -5,13 +5,17 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, write_tables
-from threadmill.llm import queries
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, very_long_text, words_of, write_tables
+from threadmill.llm import queries, toxicity
+from threadmill.llm.arrays import scramble
 from threadmill.llm.quality_classifier import NeighbourModel, fit_neighbours, keep_good, score_quality
 from threadmill.llm.samples import labelled_sample
 from threadmill.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
+from threadmill.llm.words import ALPHANUMERIC
 
 LABELS = "doc_id long, label int"
 CLASSIFIERS = {
@@ -116,6 +120,51 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark):
     assert [n for n, row in scored.items() if row.score >= 0.5] == [0]
 
 
+def test_joined_clean_documents_stay_clean_and_one_toxic_one_among_them_is_found(spark, data_root):
+    docs, labels = (queries.table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where("doc_id % 5 > 0").selectExpr("doc_id", "toxic as label"))
+    unseen = score_toxicity(docs.join(labels, "doc_id").where("doc_id % 5 = 0"), model).orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in unseen if row.toxic == (row.score >= 0.5) == label] for label in (0, 1))
+    chance = random.Random(1)
+    joined = [chance.sample(clean, 50) + toxic[n : n + n % 2] + chance.sample(clean, 50) for n in range(40)]
+    flagged = model.scores(pa.array(["\n".join(texts) for texts in joined])) >= 0.5
+    assert flagged[0::2].sum() <= 1 and flagged[1::2].sum() >= 18
+
+
+def test_averaged_machines_score_a_text_as_its_worst_window_does_by_brute_force(monkeypatch):
+    monkeypatch.setattr(toxicity, "WINDOW_STEP", 4)
+    monkeypatch.setattr(toxicity, "TERM_BUCKETS", 97)
+    chance, draw = random.Random(2), np.random.default_rng(2).standard_normal
+    machines = [FactorizationMachine(np.arange(n, n + 60), draw(1), draw(60) / 9, draw((60, 3)) / 9) for n in (0, 30)]
+
+    def buckets(word: bytes) -> list[int]:
+        stems = [int.from_bytes(word[:size], "little") for size in toxicity.STEM_BYTES if len(word) >= size]
+        return [term % 97 for term in (xxh3_64_intdigest(word), *scramble(np.array(stems, np.uint64)).tolist())]
+
+    def logit(model: FactorizationMachine, window: list[str]) -> float:
+        own = [place for place, term in enumerate(model.terms) if any(term in buckets(w.encode()) for w in window)]
+        pairs = sum(model.factors[a] @ model.factors[b] for a, b in combinations(own, 2))
+        return model.bias[0] + model.weights[own].sum() + pairs
+
+    def score(text: str | None) -> float:
+        words = words_of(text, ALPHANUMERIC)
+        windows = [words[start : start + 8] for start in range(0, max(len(words) - 4, 1), 4)]
+        return 1 / (1 + np.exp(-max(np.mean([logit(model, each) for model in machines]) for each in windows)))
+
+    texts = [*ODD_TEXTS[:-1], *(prose(chance, words) for words in range(1, 19))]
+    assert toxicity._averaged(machines).scores(pa.array(texts)) == pytest.approx(list(map(score, texts)), abs=1e-6)
+
+
+def test_shards_leave_out_only_the_texts_that_do_not_fit(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, 20) + " dunderheads" * (n % 4 == 0) for n in range(401)] + [very_long_text()]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(100, 402)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels, max_shards=3, shard_bytes=20_000)
+    scored = by_id(score_toxicity(documents(spark, [*texts[:100], very_long_text() + " Dunderheads."]), model))
+    assert model.factors.shape[1] == 12
+    assert sorted(n for n, row in scored.items() if row.score >= 0.5) == list(range(0, 101, 4))
+
+
 def test_the_vote_is_that_of_the_nearest_neighbours_and_all_tied_with_them():
     chance = np.random.default_rng(1)
     vectors = np.repeat(chance.standard_normal((20, 4)), 2, axis=0)

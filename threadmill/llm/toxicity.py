@@ -3,9 +3,14 @@
 Besides a weight, every term has a short vector, and each pair of terms in a text adds the product of
 their vectors. So the model can learn that a word is harmless alone and abusive beside a group's name.
 Every term of the labelled texts takes part, however rare; penalties keep the model from fitting their noise.
+
+The number of pairs grows with the square of a text's length. So the machine reads overlapping *windows* of a fixed
+size, and a text is as toxic as its worst one.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -13,21 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import as_binaries, bounds_of, bytes_of, distinct, owners, ranges, scramble
+from threadmill.limits import require_positive
+from threadmill.llm.arrays import bounds_of, bytes_of, distinct, owners, ranges, scramble
 from threadmill.llm.samples import labelled_sample
-from threadmill.llm.tasks import Columns, map_portions, per_worker, releasing_shuffles, with_text_columns
+from threadmill.llm.tasks import Columns, map_batches, per_worker, releasing_shuffles, text_portions, with_text_columns
 from threadmill.llm.words import ALPHANUMERIC, Words, hashes
-from threadmill.operators.scaling import spread
 from threadmill.sources.folders import staged, staging_scope
 
-MAX_LABELLED_ROWS = 20_000
-STEM_BYTES = (5, 6, 7)
+MAX_LABELLED_ROWS, MAX_SHARDS, SHARD_BYTES = 20_000, 8, 12 * 1024 * 1024
+# A window starts every so many words and is twice as long.
+WINDOW_STEP = 128
+STEM_BYTES = (4, 5, 6, 7)
 # Terms are hashed into so many buckets that few share one. A model stores those that its texts fill.
 TERM_BUCKETS = 1 << 24
 
-_STEPS, _STEP_ROWS, _LEARNING_RATE = 500, 256, 0.15
-_DROPOUT, _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 0.1, 1.0
-_PORTION_BYTES = 1024 * 1024
+_STEPS, _STEPS_PER_CHOICE, _STEP_ROWS, _LEARNING_RATE = 300, 50, 256, 0.15
+_DROPOUT, _WEIGHT_PENALTY, _FACTOR_PENALTY, _NEGLIGIBLE = 0.6, 0.1, 1.0, 1e-3
+_PORTION_BYTES, _ROWS_AT_ONCE = 1024 * 1024, 1024
 
 
 def _terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,12 +47,13 @@ def _terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.stack(terms)[kind, word] % TERM_BUCKETS).view(np.int64), word
 
 
-def _texts_with_terms(words: Words, word_of: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term's number, given terms that are listed by ascending word."""
-    text, word = np.divmod(distinct(owners(words.bounds) << 32 | words.ids), 1 << 32)
-    bounds = np.searchsorted(word_of, np.arange(len(words.vocabulary) + 1))
-    counts = np.diff(bounds)[word]
-    return np.divmod(distinct(np.repeat(text, counts) << 32 | terms[ranges(bounds[word], counts)]), 1 << 32)
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a window and a word, and the bounds that cut the windows into texts. Each text has one."""
+    bounds = bounds_of(np.maximum((words.counts - 1) // WINDOW_STEP, 1))
+    text = owners(bounds)
+    starts = words.bounds[text] + WINDOW_STEP * (np.arange(len(text)) - bounds[text])
+    sizes = np.minimum(words.bounds[text + 1] - starts, 2 * WINDOW_STEP)
+    return *np.divmod(distinct(owners(bounds_of(sizes)) << 32 | words.ids[ranges(starts, sizes)]), 1 << 32), bounds
 
 
 @dataclass(frozen=True)
@@ -58,20 +66,27 @@ class _SparseRows:
     def __matmul__(self, values: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(self.bounds) - 1, *values.shape[1:]))
         filled = np.flatnonzero(np.diff(self.bounds))
-        totals[filled] = np.add.reduceat(values.take(self.columns, axis=0), self.bounds[filled], dtype=np.float64)
+        for first in range(0, len(filled), _ROWS_AT_ONCE):
+            rows = filled[first : first + _ROWS_AT_ONCE]
+            start, stop = self.bounds[rows[0]], self.bounds[rows[-1] + 1]
+            cells = values.take(self.columns[start:stop], axis=0)
+            totals[rows] = np.add.reduceat(cells, self.bounds[rows] - start, dtype=np.float64)
         return totals
 
 
-def _presence(texts: pa.Array, known: np.ndarray) -> _SparseRows:
-    """One row per text: which of the ``known`` terms, a sorted array of buckets, it has."""
-    if not len(known):
-        return _SparseRows(np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
+def _presence(texts: pa.Array, known: np.ndarray | None = None) -> tuple[_SparseRows, np.ndarray]:
+    """A row per window with its terms' buckets, or their places among the sorted ``known`` ones; and the texts' bounds."""
     words = Words(texts, ALPHANUMERIC)
     terms, word_of = _terms(words.vocabulary)
-    places = np.searchsorted(known[:-1], terms)
-    matched = known[places] == terms
-    text, term = _texts_with_terms(words, word_of[matched], places[matched])
-    return _SparseRows(term, bounds_of(np.bincount(text, minlength=len(texts))))
+    if known is not None:
+        places = np.searchsorted(known, terms)
+        matched = np.append(known, -1)[places] == terms
+        terms, word_of = places[matched], word_of[matched]
+    window, word, text_bounds = _windows(words)
+    firsts = np.searchsorted(word_of, np.arange(len(words.vocabulary) + 1))
+    counts = np.diff(firsts)[word]
+    window, term = np.divmod(distinct(np.repeat(window, counts) << 32 | terms[ranges(firsts[word], counts)]), 1 << 32)
+    return _SparseRows(term.astype(np.int32), bounds_of(np.bincount(window, minlength=text_bounds[-1]))), text_bounds
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -97,25 +112,28 @@ class FactorizationMachine:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.logits(_presence(texts, self.terms))).round(12)
+        present, bounds = _presence(texts, self.terms)
+        return _sigmoid(np.maximum.reduceat(self.logits(present), bounds[:-1])).round(12)
 
 
-def _term_counts(sample: DataFrame) -> list[np.ndarray]:
-    """All terms in ascending order, the number of texts with each, and the mean number of terms in those."""
+def _averaged(models: Sequence[FactorizationMachine]) -> FactorizationMachine:
+    """The machine whose logits are the mean of these. Their vectors stand side by side in it."""
+    terms = distinct(np.concatenate([model.terms for model in models]))
+    weights = np.zeros(len(terms), np.float32)
+    factors = np.zeros((len(terms), len(models), models[0].factors.shape[1]), np.float32)
+    for number, model in enumerate(models):
+        places = np.searchsorted(terms, model.terms)
+        weights[places] += model.weights / len(models)
+        factors[places, number] = model.factors / math.sqrt(len(models))
+    bias = np.mean([model.bias for model in models], axis=0)
+    return FactorizationMachine(terms, bias, weights, factors.reshape(len(terms), math.prod(factors.shape[1:])))
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"], ALPHANUMERIC)
-        terms, word_of = _terms(words.vocabulary)
-        terms, numbers = np.unique(terms, return_inverse=True)
-        text, term = _texts_with_terms(words, word_of, numbers)
-        return {"term": terms, "texts": np.bincount(term), "partners": np.bincount(term, np.bincount(text)[text])}
 
-    counts = (
-        map_portions(sample, count, "term long, texts long, partners double")
-        .groupBy("term")
-        .agg(F.sum("texts"), F.sum("partners") / F.sum("texts"))
-    )
-    return [column.to_numpy() for column in counts.toArrow().sort_by("term").columns]
+def _blame(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The running sum of each window's softmax share of its text. The shares of text n lie between n and n + 1."""
+    text = owners(bounds)
+    powers = np.exp(logits - np.maximum.reduceat(logits, bounds[:-1])[text])
+    return np.cumsum(powers / np.add.reduceat(powers, bounds[:-1])[text])
 
 
 def _adam(
@@ -130,32 +148,39 @@ def _adam(
     return mean, rate / (np.sqrt(square) + 1e-4)
 
 
-def _descend(
-    model: FactorizationMachine, texts: _SparseRows, labels: np.ndarray, frequency: np.ndarray, partners: np.ndarray
-) -> None:
+def _descend(model: FactorizationMachine, windows: _SparseRows, bounds: np.ndarray, labels: np.ndarray) -> None:
     """Lower the penalised log loss with proximal Adam, in place. A step touches only the terms of its rows.
 
+    Labels belong to texts. Each text of a step is stood in for by one window, the likelier the worse it looks so far.
+
     Penalties grow with the root of a term's frequency, as the noise in its gradient does, and that of the
-    weights also with the error that is left. The many pairs of rare terms in a long text could learn it by
+    weights also with the error that is left. The many pairs of rare terms in a window could learn it by
     heart, so vectors cost more and move more slowly the more ``partners`` they meet.
 
     Every other row loses terms at random, so that one insult counts even though most toxic texts have
     several. The rest stay whole, as texts are when they are scored.
     """
-    random, lengths = np.random.default_rng(0), np.diff(texts.bounds)
+    random, lengths = np.random.default_rng(0), np.diff(windows.bounds)
+    share = np.repeat(1 / np.diff(bounds), np.diff(bounds))
+    frequency = np.bincount(windows.columns, np.repeat(share, lengths))
+    partners = np.bincount(windows.columns, np.repeat(share * lengths, lengths)) / frequency
+    frequency = np.maximum(frequency, 1)
     bias_moments, weight_moments, factor_moments = (
         np.zeros((2, *values.shape), np.float32) for values in (model.bias, model.weights, model.factors)
     )
     for step in range(1, _STEPS + 1):
-        rows = random.integers(len(labels), size=_STEP_ROWS)
-        row, term = owners(bounds_of(lengths[rows])), texts.columns[ranges(texts.bounds[rows], lengths[rows])]
+        if step % _STEPS_PER_CHOICE == 1:
+            blame = _blame(replace(model).logits(windows), bounds)
+        texts = random.integers(len(labels), size=_STEP_ROWS)
+        rows = np.searchsorted(blame, texts + random.random(_STEP_ROWS)).clip(bounds[texts], bounds[texts + 1] - 1)
+        row, term = owners(bounds_of(lengths[rows])), windows.columns[ranges(windows.bounds[rows], lengths[rows])]
         kept = random.random(len(row)) >= _DROPOUT * (row & 1)
         row, (seen, term, counts) = row[kept], np.unique(term[kept], return_inverse=True, return_counts=True)
         present = _SparseRows(term, bounds_of(np.bincount(row, minlength=_STEP_ROWS)))
         weights, factors = model.weights[seen], model.factors.take(seen, axis=0)
 
         logits = FactorizationMachine(model.terms[seen], model.bias, weights, factors).logits(present)
-        error = (_sigmoid(logits) - labels[rows]) / _STEP_ROWS
+        error = (_sigmoid(logits) - labels[texts]) / _STEP_ROWS
         pulls = (error, *(error * (present @ factors).T))
         by_term, by_pair = np.hsplit(np.stack([np.bincount(term, pull[row]) for pull in pulls], 1), [1])
         # Each occurrence pays its share of the term's penalty.
@@ -175,44 +200,71 @@ def _descend(
         model.factors[seen] = (factors - rate * mean) / (1 + rate * penalty[:, None])
 
 
+def _fit_shard(texts: pa.Array, labels: np.ndarray, factors: int) -> FactorizationMachine:
+    """A machine for as many texts as a task holds, less the terms that the penalties have left without effect."""
+    bias = np.log(np.float32([(labels.sum() + 0.1) / (len(labels) - labels.sum() + 1)]))
+    parts = [_presence(texts[rows]) for rows in text_portions(texts, _PORTION_BYTES)] or [_presence(texts)]
+    terms = distinct(np.concatenate([distinct(present.columns) for present, _ in parts]))
+    start = 0.01 * np.random.default_rng(0).standard_normal((len(terms), factors), np.float32)
+    model = FactorizationMachine(terms, bias, np.zeros(len(terms), np.float32), start)
+    if len(terms):
+        columns = np.concatenate([np.searchsorted(terms, present.columns).astype(np.int32) for present, _ in parts])
+        window_bounds = bounds_of(np.concatenate([np.diff(present.bounds) for present, _ in parts]))
+        text_bounds = bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
+        _descend(model, _SparseRows(columns, window_bounds), text_bounds, labels)
+    used = np.abs(np.column_stack([model.weights, model.factors])).max(axis=1) > _NEGLIGIBLE
+    return FactorizationMachine(terms[used], bias, model.weights[used], model.factors[used])
+
+
 @staging_scope()
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, factors: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_LABELLED_ROWS,
+    factors: int = 4,
+    max_shards: int = MAX_SHARDS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> FactorizationMachine:
     """Fit on a :func:`~threadmill.llm.samples.labelled_sample` of at most ``max_rows`` documents.
 
-    Copies of a text count once. Spark counts the sample's terms, and what is collected is four bytes for each
-    distinct term of a document. ``factors`` is the length of the terms' vectors; 0 leaves a linear
-    model. Without labelled rows, the model finds nothing toxic.
+    The sample is dealt at random into up to ``max_shards`` shards, each of which takes whole texts while they fit
+    into ``shard_bytes``. A task fits each shard, and only the machines are collected, to be averaged. So no process
+    needs more memory for longer texts. Copies of a text count once. ``factors`` is the length of the terms'
+    vectors; 0 leaves a linear model. Without labelled rows, the model finds nothing toxic.
     """
+    require_positive(max_shards=max_shards, shard_bytes=shard_bytes)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        taken, room = [], shard_bytes
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if len(row["text"]) <= room:
+                taken.append(row)
+                room -= len(row["text"])
+        if taken:
+            shard = pa.RecordBatch.from_pylist(taken)
+            model = _fit_shard(shard["text"], shard["label"].to_numpy(), factors)
+            yield {name: [getattr(model, name).ravel()] for name in ("terms", "bias", "weights", "factors")}
+
     with releasing_shuffles(docs.sparkSession):
-        sample = spread(staged(labelled_sample(docs, labels, max_rows).select("text", "label").distinct()))
-        rows, toxic_rows = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-        terms, frequency, partners = _term_counts(sample)
-
-    def describe(batch: pa.RecordBatch) -> Columns:
-        present = _presence(batch["text"], terms)
-        return {"label": batch["label"], "terms": as_binaries(present.columns.astype("<i4"), 4 * present.bounds)}
-
-    model = FactorizationMachine(
-        terms,
-        bias=np.log(np.float32([(toxic_rows + 0.1) / (rows - toxic_rows + 1)])),
-        weights=np.zeros(len(terms), np.float32),
-        factors=0.01 * np.random.default_rng(0).standard_normal((len(terms), factors), np.float32),
-    )
-    if len(terms):
-        table = map_portions(sample, describe, "label float, terms binary", capacity=_PORTION_BYTES).toArrow()
-        table = table.sort_by([("terms", "ascending"), ("label", "ascending")])
-        content, bounds = bytes_of(table["terms"].combine_chunks())
-        _descend(model, _SparseRows(content.view("<i4"), bounds // 4), table["label"].to_numpy(), frequency, partners)
-    return model
+        texts = labelled_sample(docs, labels, max_rows).selectExpr("binary(coalesce(text, '')) as text", "label")
+        sample = staged(texts.distinct())
+        size = sample.selectExpr("zeroifnull(sum(length(text)))").first()[0]
+        shards = min(size // shard_bytes + 1, max_shards)
+        dealt = sample.repartitionById(shards, F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
+        schema = "terms array<int>, bias array<float>, weights array<float>, factors array<float>"
+        fitted = map_batches(dealt.sortWithinPartitions(F.xxhash64("text"), "label"), fit, schema).toArrow()
+
+    models = []
+    for terms, bias, weights, flat in zip(*(column.to_numpy() for column in fitted.columns)):
+        models.append(FactorizationMachine(terms, bias, weights, flat.reshape(len(terms), factors)))
+    return _averaged(models or [_fit_shard(pa.array([], pa.binary()), np.zeros(0), factors)])
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add ``score``, from 0 to 1, which depends on the whole ``text`` and on no other column.
+    """Add ``score``, from 0 to 1, which depends on every window of the ``text`` and on no other column.
 
-    A null or empty text has no terms and gets the score of the bias. Repeated rows get equal scores, and
-    an earlier column ``score`` is replaced.
+    A null or empty text has no terms and gets the score of the bias. A very long one takes about 60 times its size
+    in memory. Repeated rows get equal scores, an earlier column ``score`` is replaced, and an empty table stays so.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
     return with_text_columns(docs, lambda texts: {"score": shared().scores(texts)}, "score double", _PORTION_BYTES)
