@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, very_long_text, words_of
 from threadmill.llm.decontamination import decontaminate, find_contamination
 from threadmill.llm.fm_index import FMIndex, suffix_array
 from threadmill.llm.words import ALPHANUMERIC
@@ -73,3 +73,10 @@ def test_removal_keeps_everything_else_as_it_was(spark):
     assert cleaned.columns == docs.columns
     expected = [(1, "Keep this. ! And this.", "mine", "own")] * 2 + rows[2:]
     assert sorted(map(tuple, cleaned.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_passage_at_the_very_end_of_a_very_long_text_is_found(spark):
+    passage = " ".join(f"item{number}" for number in range(12))
+    docs = documents(spark, [f"{very_long_text()} {passage}"])
+    (row,) = find_contamination(docs, frame(spark, [(7, passage)], BENCHMARK)).collect()
+    assert (row.spans, row.item_ids, row.clean_text) == ([(row.n_words - 12, 12)], ["7"], very_long_text() + " ")

@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.limits import require_positive
-from threadmill.llm.arrays import as_lists, distinct, owners, ranges, sums
+from threadmill.llm.arrays import as_lists, distinct, owners, ranges, scramble, sums
 from threadmill.llm.fm_index import FMIndex
 from threadmill.llm.tasks import PORTION_BYTES, Columns, per_worker, text_portions, with_text_columns
-from threadmill.llm.words import ALPHANUMERIC, Words
+from threadmill.llm.words import ALPHANUMERIC, Words, hashes
 from threadmill.sources.folders import as_uri, scratch_folder
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_SHARD_BYTES = 4 * 1024 * 1024
 _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
+_PAIR_BITS = 22
 
 _FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>, "
@@ -30,18 +32,38 @@ _FINDINGS = (
 )
 
 
-def _item_blocks(benchmark: DataFrame, max_broadcast_bytes: int) -> Callable[[], Iterable[pa.RecordBatch]]:
-    """A way for tasks to go through the benchmark: from memory if it is small, else from shared files."""
-    spark = benchmark.sparkSession
-    items = benchmark.selectExpr("string(item_id) as item_id", "string(text) as text").where("text != ''")
-    size = items.selectExpr("zeroifnull(sum(octet_length(concat_ws('', item_id, text)) + 16))").first()[0]
-    if size <= max_broadcast_bytes:
+def _pair_buckets(words: Words) -> np.ndarray:
+    """A hash of each word together with the next one."""
+    hashed = hashes(words.vocabulary)
+    return ((scramble(hashed)[words.ids[:-1]] ^ hashed[words.ids[1:]]) >> np.uint64(64 - _PAIR_BITS)).astype(np.int32)
+
+
+class _Items:
+    """Some items of the benchmark as word ids, and for each length of window the words at which one starts."""
+
+    def __init__(self, rows: pa.RecordBatch, width: int):
+        words = Words(rows["text"], ALPHANUMERIC)
+        self.item_ids, self.vocabulary, self.ids, self.bounds = rows["item_id"], words.vocabulary, words.ids, words.bounds
+        self.pairs, self.starts, lengths = _pair_buckets(words), {}, np.minimum(words.counts, width)
+        for length in distinct(lengths[lengths > 0]).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            self.starts[length] = ranges(words.bounds[chosen], words.counts[chosen] - length + 1).astype(np.int32)
+
+
+def _item_blocks(items: DataFrame, width: int, in_memory: bool) -> Callable[[], Iterable[_Items]]:
+    """A way for tasks to go through the benchmark: prepared once per worker, or else anew from shared files."""
+
+    def prepared(batches: Iterable[pa.RecordBatch]) -> Iterator[_Items]:
+        return (_Items(batch[rows], width) for batch in batches for rows in text_portions(batch["text"]))
+
+    spark = items.sparkSession
+    if in_memory:
         table = items.toArrow().combine_chunks()
-        return per_worker(spark, lambda: table.to_batches())
+        return per_worker(spark, lambda: list(prepared(table.to_batches())))
     path = f"{scratch_folder(spark)}/items"
     items.write.parquet(path)
     uri = as_uri(spark, path)
-    return lambda: dataset(uri).to_batches(batch_size=1024, batch_readahead=1, fragment_readahead=1)
+    return lambda: prepared(dataset(uri).to_batches(batch_size=1024, batch_readahead=1, fragment_readahead=1))
 
 
 class _Shard:
@@ -53,25 +75,25 @@ class _Shard:
         self._indexed_bounds = words.bounds + np.arange(len(words.bounds))
         self._reach = np.zeros(len(words.ids), np.int64)
         self._items: list[set[str]] = [set() for _ in range(len(texts))]
-
-    def _windows(self, texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length of window: its items and symbols, unless the shard lacks one of the words."""
-        items = Words(texts, ALPHANUMERIC)
-        places = pc.index_in(self._words.vocabulary, value_set=items.vocabulary).fill_null(-1).to_numpy()
-        symbol_of = np.zeros(len(items.vocabulary), np.int32)
-        symbol_of[places[places >= 0]] = np.flatnonzero(places >= 0) + _FIRST_WORD
-        symbols, lengths = symbol_of[items.ids], np.minimum(items.counts, width)
-        for length in distinct(lengths[lengths > 0]):
-            chosen = np.flatnonzero(lengths == length)
-            counts = items.counts[chosen] - length + 1
-            phrases = symbols[ranges(items.bounds[chosen], counts)[:, None] + np.arange(length)]
-            possible = phrases.all(axis=1)
-            yield np.repeat(chosen, counts)[possible], phrases[possible]
-
-    def search(self, items: pa.RecordBatch, width: int) -> None:
+        self._has_pair = np.zeros(1 << _PAIR_BITS, bool)
+        self._has_pair[_pair_buckets(words)] = True
+
+    def _windows(self, items: _Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length of window: its items and symbols, unless the shard lacks a word or a pair of neighbours."""
+        for length, starts in items.starts.items():
+            for step in range(length - 1):
+                starts = starts[self._has_pair[items.pairs[step:][starts]]]
+            if len(starts):
+                used, word_nos = np.unique(items.ids[starts[:, None] + np.arange(length)], return_inverse=True)
+                places = pc.index_in(items.vocabulary.take(used), value_set=self._words.vocabulary)
+                phrases = pc.add(places, _FIRST_WORD).fill_null(0).to_numpy()[word_nos.reshape(-1, length)]
+                possible = phrases.all(axis=1)
+                yield np.searchsorted(items.bounds, starts[possible], "right") - 1, phrases[possible]
+
+    def search(self, items: _Items) -> None:
         """Record every occurrence of the items' windows. Equal windows are located only once."""
-        item_ids, documents = items["item_id"].to_pylist(), len(self._items)
-        for item_of, phrases in self._windows(items["text"], width):
+        documents = len(self._items)
+        for item_of, phrases in self._windows(items):
             first, count = self._index.search(phrases)
             found = np.flatnonzero(count)
             rows, example, window_of = np.unique(first[found], return_index=True, return_inverse=True)
@@ -86,7 +108,7 @@ class _Shard:
             fan_out = np.diff(bounds)[window_of]
             holder = holders[ranges(bounds[window_of], fan_out)] % documents
             for pair in distinct(np.repeat(item_of[found], fan_out) * documents + holder).tolist():
-                self._items[pair % documents].add(item_ids[pair // documents])
+                self._items[pair % documents].add(items.item_ids[pair // documents].as_py())
 
     def _text_without(self, document: int, firsts: np.ndarray, stops: np.ndarray) -> str:
         words = self._words
@@ -122,7 +144,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = PORTION_BYTES,
+    shard_bytes: int | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to every row what its ``text`` shares with the items (``item_id``, ``text``) of ``benchmark``.
@@ -134,30 +156,34 @@ def find_contamination(
     text without those runs).
 
     Null and empty texts have no words and stay as they are; as items they match nothing. An item without
-    an id hits words but is not listed. Repeated rows each get their own result.
+    an id hits words but is not listed. Repeated rows each get their own result, and either table may be empty.
 
     A shard holds about ``shard_bytes`` of text, or one longer document, and takes about 30 times that in
-    memory while it is built. Raise it for a large benchmark, which every shard searches in full.
+    memory while it is built. Every shard goes through the whole benchmark, so by default it grows with that.
     """
+    items = benchmark.selectExpr("string(item_id) as item_id", "string(text) as text").where("text != ''")
+    size = items.selectExpr("zeroifnull(sum(octet_length(concat_ws('', item_id, text)) + 16))").first()[0]
+    shard_bytes = min(max(size // 4, PORTION_BYTES), MAX_SHARD_BYTES) if shard_bytes is None else shard_bytes
     require_positive(window_words=window_words, shard_bytes=shard_bytes)
-    blocks = _item_blocks(benchmark, max_broadcast_bytes)
+    blocks = _item_blocks(items, window_words, size <= max_broadcast_bytes)
 
     def examine(texts: pa.Array) -> Columns:
         shard = _Shard(texts)
         for block in blocks():
-            for rows in text_portions(block["text"]):
-                shard.search(block[rows], window_words)
+            shard.search(block)
         return shard.findings()
 
     found = with_text_columns(docs, examine, _FINDINGS, shard_bytes)
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int | None = None
+) -> DataFrame:
     """``docs`` with the benchmark passages cut out of ``text``, less the rows that hold nothing else.
 
     All other columns, and all rows without such a passage, stay as they are.
     """
     packed = docs.select(F.struct("*").alias("row"), "text")
-    left = find_contamination(packed, benchmark, window_words).where("n_hit = 0 or n_hit < n_words")
+    left = find_contamination(packed, benchmark, window_words, shard_bytes).where("n_hit = 0 or n_hit < n_words")
     return left.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
