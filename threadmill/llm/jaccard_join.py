@@ -27,6 +27,8 @@ from threadmill.operators.scaling import join_lookup, spread
 from threadmill.sources.folders import staged
 
 BLOCK_SETS = 1024
+# The copies of one text are spread over this many keys when they learn their class.
+_SALTS = 1024
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -90,8 +92,9 @@ def _join(docs: DataFrame, similarity: Similarity, spanning: bool, block_sets: i
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     members = _members(texts, _first_regions(filled), similarity.shingle_words)
 
-    firsts = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    classes = join_lookup(sketches.drop("lists"), firsts, ["fingerprint"], "left").selectExpr(
+    salt, least = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)), "min(min(doc_id)) over (partition by fingerprint)"
+    firsts = filled.groupBy("fingerprint", salt.alias("salt")).agg(F.expr(least).alias("first"))
+    classes = join_lookup(sketches.withColumn("salt", salt), firsts, ["fingerprint", "salt"], "left").selectExpr(
         "doc_id", "n_shingles", "if(first < doc_id, first, doc_id) as class_id"
     )
     return classes, join_regions(members, similarity, spanning, block_sets)
@@ -125,8 +128,8 @@ def group_documents(
     ``block_sets`` bounds what a task holds and has no effect on the result.
 
     A null or wordless text has an empty set, which links with nothing. Rows that share an id are one
-    document with the links of all their texts, and a row without an id is in no group. Other columns are
-    ignored.
+    document with the links of all their texts, and a row without an id is in no group. A very long text takes
+    about 30 times its size in memory. Other columns are ignored, and an empty table gives no rows.
     """
 
     def groups() -> DataFrame:
