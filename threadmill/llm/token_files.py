@@ -114,26 +114,29 @@ def _frame_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _write_ids(texts: DataFrame, encoder: Callable[[], TextEncoder], end_id: int, uri: str) -> DataFrame:
-    """Write a file of plain ids per stretch. Each frame's entry also says how often its ids occur."""
+    """Write a file of plain ids per stretch. A task gives a row for each frame, and then one for each id it met."""
 
     def encoded(batch: pa.RecordBatch) -> _Frame:
         ids, bounds = encoder().encode(batch["text"])
         return _Frame(batch["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(0, np.int64)
         for stretch, own in groupby(_frame_rows(batches), lambda rows: rows["stretch"][0].as_py()):
             for frame, entry in _write_shard(uri, 0, map(encoded, own)):
-                counts = np.bincount(frame.values)
-                tally = {"token_id": [np.flatnonzero(counts)], "occurrences": [counts[counts > 0]]}
-                yield {**entry, **tally, "stretch": [stretch]}
+                earlier, counts = counts, np.bincount(frame.values, minlength=len(counts))
+                counts[: len(earlier)] += earlier
+                yield {**entry, "stretch": [stretch], "token_id": [None], "occurrences": [None]}
+        met = np.flatnonzero(counts)
+        no_frame = dict.fromkeys(("stretch", "file", "offset", "size"), pa.nulls(len(met)))
+        yield {**no_frame, "token_id": met, "occurrences": counts[met]}
 
-    return map_batches(texts, write, f"stretch string, {_PLACE}, token_id array<long>, occurrences array<long>")
+    return map_batches(texts, write, f"stretch string, {_PLACE}, token_id long, occurrences long")
 
 
 def _ranks(entries: DataFrame) -> DataFrame:
     """Every id that occurs, with its rank. There are no more rows than the tokenizer has ids."""
-    counts = entries.select(F.inline(F.arrays_zip("token_id", "occurrences")))
-    totals = counts.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
+    totals = entries.dropna(subset="token_id").groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
     return totals.selectExpr("row_number() over (order by occurrences desc, token_id) - 1 as rank", "*")
 
 
@@ -155,7 +158,8 @@ def _write_ranks(entries: DataFrame, ids_by_rank: np.ndarray, source_uri: str, u
         for shard, own in groupby(_entries(batches), itemgetter("shard")):
             yield from (entry for _, entry in _write_shard(uri, shard, map(ranked, own)))
 
-    shards = entries.select("stretch").distinct().selectExpr("*", "row_number() over (order by stretch) - 1 as shard")
+    stretches = entries.select("stretch").dropna().distinct()
+    shards = stretches.selectExpr("stretch", "row_number() over (order by stretch) - 1 as shard")
     listed = deal_out(entries.join(shards, "stretch").select("shard", "file", "offset", "size"), "shard")
     return map_batches(listed.sortWithinPartitions("shard", "offset"), write, f"shard long, {_PLACE}, tokens long")
 
