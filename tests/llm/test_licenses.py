@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.llm.corpus import by_id, documents, frame
+from tests.llm.corpus import by_id, documents, frame, very_long_text
 from threadmill.llm.license_templates import TEMPLATES, Template
 from threadmill.llm.licenses import scan_licenses
 
@@ -48,6 +48,21 @@ def test_a_key_phrase_earns_its_label_without_the_optional_words(spark):
     assert 0 < scanned[0].matches[0].score < scanned[1].matches[0].score < 0.5
 
 
+def test_a_restricted_licence_never_passes_for_a_free_one(spark):
+    restricted = "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"
+    cases = {
+        restricted: ["cc-by-nc-nd"],
+        f"{restricted}. {'Other words. ' * 9} Pictures: Creative Commons Attribution 4.0": ["cc-by-nc-nd", "cc-by"],
+        "CC BY-NC-SA 3.0": ["cc-by-nc-sa", "cc-by"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
+        f"{very_long_text()} BSD-3-Clause": ["bsd-3-clause"],
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License": ["gpl-3.0", "gpl"],
+    }
+    scanned = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [[match.label for match in scanned[n].matches] for n in range(len(cases))] == list(cases.values())
+
+
 def test_the_scan_runs_no_python(scanned):
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))

@@ -1,6 +1,8 @@
 """Short notices by which documents name their licence."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,6 @@ NOTICES = (
         ("Redistribution and use", "source and binary forms"),
     ),
     Template("cc-by", "licensed under a Creative Commons Attribution License", ("Creative Commons Attribution",)),
-    Template("cc-by-nc", "Licensed under CC BY-NC", ("CC BY-NC",)),
-    Template("cc-by-sa", "Licensed under CC BY-SA", ("CC BY-SA",)),
     Template("cc0", "CC0 1.0 Universal Public Domain Dedication", ("CC0 1.0",)),
     Template("gpl-3.0", "licensed under the GNU General Public License, version 3", ("GNU General", "version 3")),
     Template(
@@ -59,4 +59,29 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = EXACT_PHRASES + NOTICES
+# The conditions that Creative Commons licences add to attribution, their spellings, and how they are combined.
+CC_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+CC_VARIANTS = ("nc", "nd", "sa", "nc-nd", "nc-sa")
+
+# SPDX identifiers that name their licence even without the tag before them.
+IDENTIFIERS = ("AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+
+
+def _families() -> Iterator[Template]:
+    for variant in CC_VARIANTS:
+        yield Template(f"cc-by-{variant}", f"Licensed under CC BY-{variant}", (f"CC BY-{variant}",))
+        for spelled in product(*map(CC_CONDITIONS.get, variant.split("-"))):
+            name = f"Attribution-{'-'.join(spelled)}"
+            yield Template(f"cc-by-{variant}", f"licensed under a Creative Commons {name}", (name,))
+    for identifier in IDENTIFIERS:
+        yield Template(identifier.lower(), f"SPDX-License-Identifier: {identifier}", (identifier,))
+    for version in (2, 3):
+        header = f"GNU General Public License as published by the Free Software Foundation, either version {version}"
+        yield Template(f"gpl-{version}.0", header, ("GNU General Public", f"either version {version}"))
+
+
+TEMPLATES = (*EXACT_PHRASES, *NOTICES, *_families())

@@ -4,6 +4,7 @@
    words are its *anchors*, and the index lists where each anchor stands in it.
 2. Each anchor in a document is looked up, and votes for the place at which the template would start.
 3. Where most anchors agree on a start, the words around it must hold the template's key phrases.
+4. A match gives way to a more specific one at the same place.
 """
 
 import json
@@ -14,9 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.binding import let
 from threadmill.llm.license_templates import TEMPLATES, Template
 from threadmill.llm.words import ALPHANUMERIC, lower_words
-from threadmill.operators.scaling import with_costly_column
+from threadmill.sources.folders import staged
 
 MAX_TEMPLATE_WORDS = 100_000
 MAX_ANCHORS = 4
@@ -32,10 +34,16 @@ def _words(text: str) -> list[str]:
     return re.findall(ALPHANUMERIC, text.encode().lower().decode())
 
 
-def _rarity(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+def _licence_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each text's ``words``, with an empty one for any that no template has. Staged, so texts are split only once."""
+    text = F.col("text").cast("string")
+    words = F.transform(lower_words(text, ALPHANUMERIC), lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+    return staged(docs.select("doc_id", F.xxhash64(text).alias("version"), words.alias("words")))
+
+
+def _rarity(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The smoothed inverse document frequency of each word. The empty word counts the documents."""
-    present = F.array_intersect(lower_words(F.col("text"), ALPHANUMERIC), F.lit(vocabulary))
-    counts = dict(docs.select(F.explode(F.array_append(present, ""))).groupBy("col").count().collect())
+    counts = dict(texts.select(F.explode(F.array_union("words", F.lit([""])))).groupBy("col").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
@@ -62,7 +70,7 @@ def _postings(number: int, template: Template, rarity: Mapping[str, float]) -> l
     return [{"anchor": words[offset], "offset": offset, **details} for offset in anchors]
 
 
-def _anchor_hits(docs: DataFrame, anchors: list[str], reach: int) -> DataFrame:
+def _anchor_hits(texts: DataFrame, anchors: list[str], reach: int) -> DataFrame:
     """A row per anchor in a text, with the ``context`` of ``reach`` words on each side; one if it has none."""
     words = F.col("words")
 
@@ -72,9 +80,8 @@ def _anchor_hits(docs: DataFrame, anchors: list[str], reach: int) -> DataFrame:
         named = {"anchor": F.get(words, place), "place": place, "first": first, "context": context}
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
-    places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place)))
-    split = with_costly_column(docs, "words", lower_words(F.col("text"), ALPHANUMERIC))
-    hits = split.select("doc_id", "version", F.size(words).alias("n_words"), F.transform(places, hit).alias("hits"))
+    places = F.array_compact(F.transform(words, lambda word, place: F.when((word != "") & word.isin(anchors), place)))
+    hits = texts.select("doc_id", "version", F.size(words).alias("n_words"), F.transform(places, hit).alias("hits"))
     return hits.select("doc_id", "version", "n_words", F.inline_outer("hits"))
 
 
@@ -89,7 +96,22 @@ def _verified() -> Column:
     found = F.filter("weights", lambda weight: F.array_contains(window, weight.word))
     score = F.round(F.aggregate(found, F.lit(0.0), lambda total, weight: total + weight.share), 9)
     holds = (F.col("votes") >= F.col("votes_needed")) & F.forall("key_phrases", lambda key: spelled.contains(key))
-    return F.when(holds, F.struct("start", "label", "exact", score.alias("score")))
+    return F.when(holds, F.struct("start", "label", "exact", score.alias("score"), "length"))
+
+
+def _most_specific(matches: Column, templates: Sequence[Template]) -> Column:
+    """Sorted matches without those that overlap one whose label extends theirs. Exact phrases always stay."""
+    # Each template matches once at most at any start, so only this many neighbours on either side can overlap.
+    near = len(templates) * max(len(_words(template.notice)) for template in templates)
+
+    def stays(match: Column, place: Column) -> Column:
+        def narrows(other: Column) -> Column:
+            overlaps = (other.start < match.start + match.length) & (match.start < other.start + other.length)
+            return overlaps & other.label.startswith(F.concat(match.label, F.lit("-")))
+
+        return match.exact | ~F.exists(F.slice(matches, F.greatest(place - near, F.lit(0)) + 1, 2 * near + 1), narrows)
+
+    return F.transform(F.filter(matches, stays), lambda match: match.dropFields("length"))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -98,16 +120,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     Words ignore ASCII case and punctuation. A match has the word at which the template would ``start``,
     counted from 0, its ``label``, whether it is an ``exact`` phrase, and a ``score``: the share of the
     template's words, weighted by rarity, that stand there. Key phrases decide a match, whatever its score.
+    So that a restricted licence never passes for a free one, "cc-by-nc" displaces "cc-by" where they overlap.
 
-    A null or empty text has no words and no matches. Rows equal in ``doc_id`` and ``text`` give one result;
-    a null id is an id like any other. Further columns are ignored. The index is broadcast, so the templates
-    may have at most ``MAX_TEMPLATE_WORDS`` words. Texts are never shuffled, only the surroundings of anchors.
+    A null or empty text has no words and no matches, and a very long one is scanned to its end. Rows equal in
+    ``doc_id`` and ``text`` give one result, a null id is an id like any other, and an empty table gives no rows.
+    Further columns are ignored. The index is broadcast, so the templates may have at most ``MAX_TEMPLATE_WORDS``
+    words. Texts are never shuffled, only the surroundings of anchors.
     """
     notices = [_words(template.notice) for template in templates]
     if not 0 < sum(map(len, notices)) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"expected templates of 1 to {MAX_TEMPLATE_WORDS} words in all")
-    texts = docs.select("doc_id", F.col("text").cast("string")).withColumn("version", F.xxhash64("text"))
-    rarity = _rarity(texts, sorted({word for notice in notices for word in notice}))
+    vocabulary = sorted({word for notice in notices for word in notice})
+    texts = _licence_words(docs, vocabulary)
+    rarity = _rarity(texts, vocabulary)
     postings = [row for number, template in enumerate(templates) for row in _postings(number, template, rarity)]
     listed = F.from_json(F.lit(json.dumps(postings)), f"array<struct<{_POSTINGS}>>")
     index = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
@@ -121,4 +146,5 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         .join(F.broadcast(index.drop("anchor", "offset").distinct()), "template", "left")
     )
     matches = F.sort_array(F.collect_list(_verified())).alias("matches")
-    return aligned.groupBy(*document).agg(matches).select("doc_id", F.col("n_words").cast("long"), "matches")
+    specific = let(F.col("matches"), lambda found: _most_specific(found, templates)).alias("matches")
+    return aligned.groupBy(*document).agg(matches).select("doc_id", F.col("n_words").cast("long"), specific)

@@ -24,7 +24,10 @@ _IS_WORD_BYTE = {
 
 def lower_words(text: Column, pattern: str) -> Column:
     """The array of a text's words, with A to Z in lower case. Null has no words."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    whole = F.coalesce(text, F.lit(""))
+    # ``lower`` is many times faster, but would also change letters beyond ASCII.
+    is_ascii = (F.octet_length(whole) == F.length(whole)) & F.is_valid_utf8(whole)
+    lowered = F.when(is_ascii, F.lower(whole)).otherwise(F.translate(whole, ascii_uppercase, ascii_lowercase))
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
