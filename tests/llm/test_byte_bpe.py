@@ -70,7 +70,8 @@ def test_every_character_is_split_from_its_neighbours_as_in_the_second_implement
     ranks = SINGLE_BYTES | {bytes(pair): n for n, pair in enumerate(product(b"a1.", range(256)), 256)}
     codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
     texts = [f"a{chr(code)}1{chr(code)}.{chr(code)}" for code in codes]
-    assert Encoder(Vocabulary.from_ranks(ranks)).encode(pa.array(texts)).to_pylist() == list(map(by_ranks(ranks), texts))
+    encoded = Encoder(Vocabulary.from_ranks(ranks)).encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(by_ranks(ranks), texts))
 
 
 @pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"[ab ]{1,7}"])
@@ -109,7 +110,8 @@ def test_tokens_that_share_a_character_all_span_it(spark):
 def test_stretches_that_cut_characters_can_be_joined_again(spark):
     whole = list("a😀é漢".encode())
     cuts = [(start, stop, whole[start:stop]) for stop in range(len(whole) + 1) for start in range(stop + 1)]
-    decoded = decode_ids(frame(spark, cuts, "start int, stop int, ids array<long>"), Vocabulary.from_ranks(SINGLE_BYTES))
+    stretches = frame(spark, cuts, "start int, stop int, ids array<long>")
+    decoded = decode_ids(stretches, Vocabulary.from_ranks(SINGLE_BYTES))
     for row in decoded.collect():
         assert row.head + row.decoded_text.encode() + row.tail == row.decoded == bytes(row.ids)
         assert row.decoded_text == bytes(row.ids).decode(errors="ignore")
@@ -119,7 +121,8 @@ def test_null_and_unknown_ids_and_invalid_bytes_are_marked(spark):
     rows = [(0, None), (1, [97, None, -1, 256, 2**40, 300]), (2, [97, 0xC3, 97])]
     vocabulary = Vocabulary.from_ranks(SINGLE_BYTES | {b"ok": 300})
     decoded = by_id(decode_ids(frame(spark, rows, "doc_id long, ids array<long>"), vocabulary))
-    assert [decoded[n].decoded_text.replace("\N{REPLACEMENT CHARACTER}", "?") for n in range(3)] == ["", "a????ok", "a?a"]
+    texts = [decoded[n].decoded_text.replace("\N{REPLACEMENT CHARACTER}", "?") for n in range(3)]
+    assert texts == ["", "a????ok", "a?a"]
 
 
 def test_the_digests_are_those_of_plain_encoding(spark, data_root):

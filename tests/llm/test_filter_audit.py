@@ -105,7 +105,7 @@ def test_each_filter_has_its_exact_limit(spark):
         "a|b": "AD",
     }
     masks = dict(failure_masks(documents(spark, list(cases)).selectExpr("*", "'' as source")).drop("part").collect())
-    assert [masks[n] for n in range(len(cases))] == [sum(1 << FILTERS.index(c) for c in each) for each in cases.values()]
+    assert masks == {n: sum(1 << FILTERS.index(letter) for letter in failed) for n, failed in enumerate(cases.values())}
 
 
 def test_the_audit_equals_running_the_filters_in_every_order(spark):
@@ -117,7 +117,8 @@ def test_the_audit_equals_running_the_filters_in_every_order(spark):
 
     texts = [*ODD_TEXTS, *(text() for _ in range(60))]
     rows = [(n if n % 17 else None, chance.choice(texts), chance.choice([None, "", "a", "é"])) for n in range(-9, 150)]
-    rows += [*rows[:20], (5, "shares only its id", "a"), *((n, very_long_text() + "!" * (n % 2), "a") for n in range(3))]
+    rows += [*rows[:20], (5, "shares only its id", "a")]
+    rows += [(n, very_long_text() + "!" * (n % 2), "a") for n in range(3)]
     labels = [(n % 120 or None, chance.choice([0, 1, None]), chance.choice([0, 1, None])) for n in range(160)]
     docs = frame(spark, rows, DOCS, 3).selectExpr("*", "1 as part", "2 as mask", "3 as copies", "4 as text_hash")
     audit = audit_filters(docs, frame(spark, labels, TABLES["labels"]).selectExpr("*", "5 as part", "6 as good"))

@@ -61,7 +61,8 @@ def test_ranks_are_those_of_one_sort_however_it_is_cut(spark, limit, segment_row
 
 @pytest.mark.parametrize("value", ["id", "-id", "if(id % 3 = 0, 0, xxhash64(id))"])
 def test_no_segment_has_over_twice_its_share(spark, value):
-    runs = spark.range(24_000, numPartitions=6).selectExpr(f"{value} as value", "id").sortWithinPartitions("value", "id")
+    rows = spark.range(24_000, numPartitions=6).selectExpr(f"{value} as value", "id")
+    runs = rows.sortWithinPartitions("value", "id")
     splitters = regular_sampling.regular_splitters(runs, 24_000, 1000)
     sizes = np.bincount(np.searchsorted(splitters, regular_sampling._packed(runs.toArrow())))
     assert len(sizes) >= 24 and sizes.max() <= 2000

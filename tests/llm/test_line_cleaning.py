@@ -68,7 +68,8 @@ def test_cleaned_texts_equal_those_of_judging_line_by_line(spark):
             staying += [line] * (not plainly_fails(line, earlier))
             earlier.add(line)
         left = len("".join(re.findall(BETWEEN_SPACES, " ".join(staying))))
-        assert (row.clean_text, row.kept) == ("\n".join(staying), not row.base_failed and 10 * left >= 6 * row.word_chars)
+        assert row.clean_text == "\n".join(staying)
+        assert row.kept == (not row.base_failed and 10 * left >= 6 * row.word_chars)
 
 
 def test_a_document_is_rejected_only_above_the_allowed_loss(spark):

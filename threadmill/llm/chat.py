@@ -90,10 +90,10 @@ def _cut_between_exchanges(parts: DataFrame) -> DataFrame:
     marked = parts.withColumn("lead", F.expr(f"int(array_position(array_append({openings}, true), true) - 1)"))
     earlier = "partition by conv_id order by part rows between unbounded preceding and 1 preceding"
     homes = marked.selectExpr("conv_id", "part", f"max(if(lead < size(runs), part, null)) over ({earlier}) as home")
-    pieces = "array((home as owner, slice(runs, 1, lead) as own), (part as owner, slice(runs, lead + 1, size(runs)) as own))"
+    pieces = "(home as owner, slice(runs, 1, lead) as own), (part as owner, slice(runs, lead + 1, size(runs)) as own)"
     return (
         join_lookup(marked, homes, ["conv_id", "part"])
-        .selectExpr("conv_id", "part", f"inline({pieces})")
+        .selectExpr("conv_id", "part", f"inline(array({pieces}))")
         .where("size(own) > 0")
         .groupBy("conv_id", "owner")
         .agg(F.expr("flatten(sort_array(collect_list(struct(part, own))).own) as runs"))
@@ -131,7 +131,8 @@ def repair_roles(turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turn
     long = staged(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"))
 
     def whole(short: DataFrame) -> DataFrame:
-        parts = _parts(short.selectExpr("*", "0L as part")).selectExpr("*", f"'{START}' as entry", "string(null) as last")
+        ends = (f"'{START}' as entry", "string(null) as last")
+        parts = _parts(short.selectExpr("*", "0L as part")).selectExpr("*", *ends)
         return _as_chats(_repaired(parts, repairer))
 
     if long.isEmpty():

@@ -43,7 +43,8 @@ class _Items:
 
     def __init__(self, rows: pa.RecordBatch, width: int):
         words = Words(rows["text"], ALPHANUMERIC)
-        self.item_ids, self.vocabulary, self.ids, self.bounds = rows["item_id"], words.vocabulary, words.ids, words.bounds
+        self.item_ids, self.vocabulary = rows["item_id"], words.vocabulary
+        self.ids, self.bounds = words.ids, words.bounds
         self.pairs, self.starts, lengths = _pair_buckets(words), {}, np.minimum(words.counts, width)
         for length in distinct(lengths[lengths > 0]).tolist():
             chosen = np.flatnonzero(lengths == length)

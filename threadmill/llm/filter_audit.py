@@ -128,5 +128,5 @@ def interaction_report(counts: DataFrame, filters: str = FILTERS) -> DataFrame:
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame, rules: FilterRules = FilterRules()) -> DataFrame:
-    """The :func:`interaction_report` for the five filters of :func:`failure_masks`, which also says what odd rows do."""
+    """The :func:`interaction_report` for the five filters. Odd rows fare as :func:`failure_masks` says."""
     return interaction_report(mask_counts(failure_masks(docs, rules), labels))

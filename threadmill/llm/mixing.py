@@ -176,6 +176,7 @@ def plan_mix(docs: DataFrame, weights: Weights, rule: MixRule = MixRule()) -> Mi
     weights. There may be at most ``MAX_SOURCES``, and null is one of them. Sizes count the words between
     white space, so null and empty texts have size 0 and are never drawn. Every row is a document, also
     one that is repeated or lacks an id. Other columns play no part, and an empty table gives an empty mix.
+    A very long text goes whole into the shard that draws its first block.
     """
     require_positive(max_repeats=rule.max_repeats, shard_words=rule.shard_words, block_words=rule.block_words)
     spark = docs.sparkSession

@@ -133,7 +133,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
 
     All neighbours that tie for the last place vote. A null or empty text is equally far from all, and so
     gets the share of label 1 in the sample. A model without labelled rows knows nothing against any text
-    and gives 1. Repeated rows get equal scores, and an earlier column ``score`` is replaced.
+    and gives 1. Repeated rows get equal scores, and an earlier column ``score`` is replaced. Terms count by
+    their share of a text, so a very long one is judged like any other. An empty table stays so.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
     return with_text_columns(docs, lambda texts: {"score": shared().scores(texts)}, "score double", _PORTION_BYTES)

@@ -327,7 +327,10 @@ def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.from_rank_file(tokenizer_file(BYTE_RANKS))
     texts = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
     return decode_ids(encode_texts(texts, vocabulary, packed=True), vocabulary).selectExpr(
-        "doc_id", "length(ids) div 4 as n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(decoded, 256) as decoded_sha256"
+        "doc_id",
+        "length(ids) div 4 as n_tokens",
+        "sha2(ids, 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
     )
 
 

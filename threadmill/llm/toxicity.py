@@ -75,7 +75,7 @@ class _SparseRows:
 
 
 def _presence(texts: pa.Array, known: np.ndarray | None = None) -> tuple[_SparseRows, np.ndarray]:
-    """A row per window with its terms' buckets, or their places among the sorted ``known`` ones; and the texts' bounds."""
+    """Per window, its terms' buckets or their places among the sorted ``known`` ones; and the texts' bounds."""
     words = Words(texts, ALPHANUMERIC)
     terms, word_of = _terms(words.vocabulary)
     if known is not None:
