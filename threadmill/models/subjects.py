@@ -6,7 +6,7 @@ weighted down the commoner it is.
 
 The similarity matrix is never built. A *basis* is a table with a row of ``cells`` per word, and a step of the
 subspace iteration is a join: each block of texts gets the rows of its own words, works out what it adds to them,
-and Spark sums that by word. Nothing as large as the vocabulary is collected or broadcast.
+and that is summed by word. Nothing as large as the vocabulary is collected or broadcast.
 """
 
 import hashlib
@@ -45,26 +45,61 @@ WORDS_PER_BLOCK = 1 << 16
 _FIRST_WIDTH, _SPARE_AXES, _PASSES, _LEADING_WORDS_PER_AXIS = 80, 16, 9, 16
 
 # ``scale`` weights a word down, ``mean`` is its part in the sum of all texts, and ``blocks`` counts those it is in.
-_BASIS = "token string, scale double, mean double, blocks long, cells array<float>"
+_BASIS = "token string, scale double, mean double, blocks long, cells binary"
 
 Rows = pa.Table | pa.RecordBatch
 Value = Callable[[Rows], np.ndarray]
 
 
 def _cells(words: Rows) -> np.ndarray:
-    return pc.list_flatten(words["cells"]).to_numpy().reshape(len(words), -1).astype(np.float64)
+    """Cells are packed 32-bit floats, which Spark moves many times faster than arrays."""
+    return np.frombuffer(b"".join(words["cells"].to_pylist()), np.float32).reshape(len(words), -1).astype(np.float64)
 
 
 def _with_cells(words: Rows, cells: np.ndarray) -> Rows:
-    bounds = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
-    lists = pa.ListArray.from_arrays(bounds, cells.astype(np.float32).ravel())
-    return words.select(["token", "scale", "mean", "blocks"]).append_column("cells", lists)
+    content = pa.py_buffer(cells.astype(np.float32, order="C"))
+    packed = pa.Array.from_buffers(pa.binary(4 * cells.shape[1]), len(cells), [None, content]).cast(pa.binary())
+    return words.select(["token", "scale", "mean", "blocks"]).append_column("cells", packed)
+
+
+def _add_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the cells of rows that are sorted by word. A batch's last word is carried over into the next."""
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        firsts = np.flatnonzero(np.diff(rows["token"].dictionary_encode().indices, prepend=-1))
+        sums = _with_cells(rows.take(firsts), _run_sums(_cells(rows), firsts)).cast(batch.schema)
+        carried = [sums[-1:]]
+        yield sums[:-1]
+    yield from carried
+
+
+def _run_sums(values: np.ndarray, firsts: np.ndarray, picks: np.ndarray | None = None) -> np.ndarray:
+    """The sums of the runs of rows, or of ``picks`` among them, that start at ``firsts``.
+
+    Runs of one length are summed together, which is several times faster than ``np.add.reduceat`` on short ones.
+    """
+    picks = np.arange(len(values)) if picks is None else picks
+    lengths, sums = np.diff(firsts, append=len(picks)), np.empty((len(firsts), values.shape[1]), values.dtype)
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        sums[runs] = values[picks[firsts[runs] + np.arange(length)[:, None]]].sum(axis=0)
+    return sums
 
 
 def _mapped(basis: DataFrame, cells: Value) -> DataFrame:
     return basis.mapInArrow(lambda batches: (_with_cells(words, cells(words)) for words in batches), _BASIS)
 
 
+def _unpacked(basis: DataFrame, mix: np.ndarray) -> DataFrame:
+    """``token``, ``scale``, and the cells times ``mix`` as the array ``loads``."""
+
+    def unpack(words: Rows) -> Rows:
+        return words.select(["token", "scale"]).append_column("loads", pa.array(list(_cells(words) @ mix)))
+
+    return basis.mapInArrow(lambda batches: map(unpack, batches), "token string, scale double, loads array<double>")
+
+
 def _summed(basis: DataFrame, value: Value) -> np.ndarray:
     """The sum of a matrix-valued function over all rows of a basis. Each task sends one matrix."""
 
@@ -80,7 +115,7 @@ def _widened(basis: DataFrame, mix: np.ndarray, width: int, size: int) -> DataFr
     more = width - mix.shape[1]
 
     def cells(words: Rows) -> np.ndarray:
-        noise = b"".join(hashlib.shake_128(token.encode()).digest(width)[-more:] for token in words["token"].to_pylist())
+        noise = b"".join(hashlib.shake_128(word.encode()).digest(width)[-more:] for word in words["token"].to_pylist())
         uniform = np.frombuffer(noise, np.uint8).reshape(-1, more) / 255 - 0.5
         return np.hstack([_cells(words) @ mix, uniform * math.sqrt(12 / size)])
 
@@ -94,19 +129,19 @@ def _multiply(texts: DataFrame, routes: DataFrame, basis: DataFrame, mix: np.nda
         """Every word of a text gains the mean of that text's rows."""
         rows = pc.index_in(pc.list_flatten(block["words"]), value_set=words["token"].combine_chunks()).to_numpy()
         sizes, order = pc.list_value_length(block["words"]).to_numpy(), np.argsort(rows)
-        text_of, firsts = np.repeat(np.arange(len(sizes)), sizes)[order], np.flatnonzero(np.diff(rows[order], prepend=-1))
+        text_of = np.repeat(np.arange(len(sizes)), sizes)[order]
+        firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
         scale, blocks = (words[name].to_numpy()[:, None] for name in ("scale", "blocks"))
         cells = _cells(words) @ mix
         for axes in np.hsplit(cells, range(_FIRST_WIDTH, mix.shape[1], _FIRST_WIDTH)):
-            sums = np.add.reduceat((scale * axes).astype(np.float32)[rows], np.cumsum(sizes) - sizes)
-            gains = np.add.reduceat((sums / sizes[:, None].astype(np.float32))[text_of], firsts)
+            sums = _run_sums((scale * axes).astype(np.float32), np.cumsum(sizes) - sizes, rows)
+            gains = _run_sums(sums / sizes[:, None].astype(np.float32), firsts, text_of)
             axes[:] = scale * gains - shift * axes / blocks
         return _with_cells(words, cells)
 
-    sides = (deal_out(side, "block").groupBy("block") for side in (texts, routes.join(basis, "token")))
-    parts = next(sides).cogroup(next(sides)).applyInArrow(products, _BASIS)
-    sums = ", ".join(f"float(sum(cells[{axis}]))" for axis in range(mix.shape[1]))
-    return staged(parts.groupBy("token", "scale", "mean", "blocks").agg(F.expr(f"array({sums}) as cells")))
+    own_texts, own_words = (deal_out(side, "block").groupBy("block") for side in (texts, basis.join(routes, "token")))
+    parts = own_texts.cogroup(own_words).applyInArrow(products, _BASIS)
+    return staged(deal_out(parts, "token").sortWithinPartitions("token").mapInArrow(_add_by_word, _BASIS))
 
 
 def _strong_axes(
@@ -127,19 +162,20 @@ def _strong_axes(
             real = squares > 1e-12 * squares.max()
             strengths = np.sqrt(squares[real])
             mix = turns[:, real] / strengths
-            if not len(strengths):
+            strong = strengths > chance
+            too_narrow = width < min(np.count_nonzero(strong) + _SPARE_AXES, size)
+            if too_narrow or not len(strengths):
                 break
-        strong = strengths > chance
-        if np.count_nonzero(strong) + _SPARE_AXES <= width or width == size:
+        if not too_narrow:
             return strengths[strong], basis, mix[:, strong]
         width = min(2 * width, size)
 
 
-def _varimax(summed: Callable[[Value], np.ndarray], rotation: np.ndarray, size: int, steps: int = 100) -> np.ndarray:
+def _varimax(summed: Callable[[Callable], np.ndarray], rotation: np.ndarray, size: int, steps: int = 100) -> np.ndarray:
     """Improve a rotation of orthonormal axes until it gives each few large loadings (Kaiser, 1958)."""
 
-    def pull(words: Rows, turn: np.ndarray) -> np.ndarray:
-        turned = (cells := _cells(words)) @ turn
+    def pull(cells: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        turned = cells @ turn
         return cells.T @ (np.square(turned) * turned)
 
     reached = 0.0
@@ -155,10 +191,11 @@ def _varimax(summed: Callable[[Value], np.ndarray], rotation: np.ndarray, size:
 def _rotation(axes: DataFrame, strengths: np.ndarray, size: int, texts: int) -> np.ndarray:
     """The turn of the orthonormal ``axes`` into subjects with positive loadings, strongest first."""
     # The few words with the largest loadings all but settle it, which leaves few passes over all words.
-    length = F.expr("aggregate(cells, 0d, (total, cell) -> total + cell * cell)")
-    leading = axes.orderBy(length.desc(), "token").limit(_LEADING_WORDS_PER_AXIS * len(strengths)).toArrow()
-    rotation = _varimax(lambda value: value(leading), np.eye(len(strengths)), size)
-    rotation = _varimax(partial(_summed, axes), rotation, size)
+    rotation, length = np.eye(len(strengths)), F.expr("aggregate(loads, 0d, (total, load) -> total + load * load)")
+    longest = _unpacked(axes, rotation).orderBy(length.desc(), "token").limit(_LEADING_WORDS_PER_AXIS * len(rotation))
+    leading = np.stack(longest.toArrow()["loads"].to_numpy())
+    rotation = _varimax(lambda value: value(leading), rotation, size)
+    rotation = _varimax(lambda value: _summed(axes, lambda words: value(_cells(words))), rotation, size)
 
     def moments(words: Rows) -> np.ndarray:
         turned = _cells(words) @ rotation
@@ -194,15 +231,15 @@ def _loadings(word_sets: DataFrame) -> DataFrame:
     figures = (f"{scale} as scale", f"{scale} * sum(sum) as mean", "count(*) as blocks")
     words = staged(routes.groupBy("token").agg(*map(F.expr, figures)))
 
-    size, blank = words.count(), words.withColumn("cells", F.array().cast("array<float>"))
+    size, blank = words.count(), words.withColumn("cells", F.lit(b""))
     multiply = partial(_multiply, texts, routes.select("block", "token"))
     strengths, basis, mix = _strong_axes(multiply, blank, size, _chance_strength(words, count))
     if not len(strengths):
         return nothing
     axes = staged(_mapped(basis, lambda rows: _cells(rows) @ mix))
     rotation = _rotation(axes, strengths, size, count)
-    turned = staged(_mapped(axes, lambda rows: _cells(rows) @ rotation))
-    cells = turned.selectExpr("token", "scale", "posexplode(cells) as (label_pos, value)").where("value > 0")
+    loads = _unpacked(axes, rotation)
+    cells = loads.selectExpr("token", "scale", "posexplode(loads) as (label_pos, value)").where("value > 0")
     return (
         cells.join(F.broadcast(cells.groupBy("label_pos").agg(F.max("value").alias("top"))), "label_pos")
         .where(F.col("value") / F.col("top") >= MIN_RELATIVE_LOADING)
