@@ -3,7 +3,6 @@
 import unicodedata
 from collections import Counter
 
-import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -101,8 +100,10 @@ def test_collection_and_labelling_fall_back_on_both(spark, make, tmp_path, monke
         return Table(spark, str(tmp_path / "out" / table)).read()
 
     assert rows_of(run("texts", "prepare"), "model_text", "like_count") == [("this is so good :fire:", 3)]
-    assert rows_of(Table(spark, str(tmp_path / "out/language_report")).read(), "lang_rank", "lang") == [(1, "en"), (2, "de")]
+    report = Table(spark, str(tmp_path / "out/language_report")).read()
+    assert rows_of(report, "lang_rank", "lang") == [(1, "en"), (2, "de")]
     for name, table in zip(("model_classes", "model_weights"), make.plain_models()):
         table.where("task != 'language'").write.parquet(str(tmp_path / f"{name}.parquet"))
     assert rows_of(run("comments", "collect"), "comment") == ["this is so good 🔥"]
-    assert rows_of(run("results", "label", "--comments", str(tmp_path / "out/comments")), "comment") == ["this is so good :fire:"]
+    labelled = run("results", "label", "--comments", str(tmp_path / "out/comments"))
+    assert rows_of(labelled, "comment") == ["this is so good :fire:"]

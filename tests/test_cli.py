@@ -76,7 +76,8 @@ def test_updated_results_are_saved_as_arrays_and_imported_again(run, tmp_path):
     updated = run("a", "relabel", "--save-seconds", 5)("results")
     run("b", "export-arrays", "--results", tmp_path / "a/results")
     files = ("--comment-files", tmp_path / "b/comment_file", "--result-files", tmp_path / "b/result_file")
-    assert rows_of(run("c", "import-files", *files)("results"), "comment", "theme") == rows_of(updated, "comment", "theme")
+    imported = run("c", "import-files", *files)("results")
+    assert rows_of(imported, "comment", "theme") == rows_of(updated, "comment", "theme")
 
 
 def test_queries_and_streams_run_by_name(run):

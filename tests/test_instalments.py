@@ -35,7 +35,8 @@ def test_every_run_spends_its_allowance_on_needed_pages_only(spark, data_root, a
 
 
 def test_a_run_that_stops_after_its_append_is_finished_without_another(spark, make, tmp_path):
-    pages = [*chain("v", threads("en.0 de"), threads("en.1 en.2"), threads("en.3")), failed_page("w", 0, "quotaExceeded")]
+    pages = chain("v", threads("en.0 de"), threads("en.1 en.2"), threads("en.3"))
+    pages.append(failed_page("w", 0, "quotaExceeded"))
     service, stored = RecordedService(THREADS, make.table("thread_pages", pages)), make.comments(("old", "x"))
 
     def run(*ids, answering=service):

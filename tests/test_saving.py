@@ -122,7 +122,8 @@ def test_a_second_collection_writes_only_its_own_comments(spark, make, tmp_path)
     pages = make.table("thread_pages", [*chain("v", threads("en en")), *chain("w", threads("en"))])
     stored, rule = make.comments(*[("old", "x")] * 5), make.rule()
     in_place = Table(spark, str(tmp_path / "comments"), TABLES["stored_comments"])
-    for video, source, name, added in [("v", stored, None, 2), *[("w", stored, "once", 1)] * 2, ("v", in_place, None, 2)]:
+    runs = [("v", stored, None, 2), ("w", stored, "once", 1), ("w", stored, "once", 1), ("v", in_place, None, 2)]
+    for video, source, name, added in runs:
         run = collect.collect_comments(make.lines(video), pages, source, rule, str(tmp_path), run_name=name)
         assert run.added == added
     assert write_sizes(spark, tmp_path / "comments") == [5, 2, 1, 2]

@@ -14,7 +14,19 @@ from threadmill.models.pretrained import pretrained_models
 from threadmill.operators.collection import CollectionRule, listed_ids
 from threadmill.operators.discovery import distinct_topics
 from threadmill.operators.pages import SEARCH, THREADS, Feed
-from threadmill.plans import collect, discover, fetch, imports, instalments, label, learn, prepare, relabel, restore, stages
+from threadmill.plans import (
+    collect,
+    discover,
+    fetch,
+    imports,
+    instalments,
+    label,
+    learn,
+    prepare,
+    relabel,
+    restore,
+    stages,
+)
 from threadmill.plans.portions import SAVE_SECONDS, Pace
 from threadmill.queries import all_queries
 from threadmill.schemas import COMMENTS_PER_VIDEO, ENGLISH, LABEL_TASKS, TABLES, VIDEOS_PER_TOPIC

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.emoji import EmojiNames, character_class
 
 _SKIN_TONES = dict(zip("🏻🏼🏽🏾🏿", ("light", "medium-light", "medium", "medium-dark", "dark")))
-_SELECTOR, _JOINER, _KEYCAP, _BLACK_FLAG, _END_OF_TAGS = "️", "‍", "⃣", "\U0001f3f4", "\U000e007f"
+_SELECTOR, _JOINER, _KEYCAP = "\N{VARIATION SELECTOR-16}", "\N{ZERO WIDTH JOINER}", "\N{COMBINING ENCLOSING KEYCAP}"
+_BLACK_FLAG, _END_OF_TAGS = "\N{WAVING BLACK FLAG}", "\N{CANCEL TAG}"
 
 # Flags are spelled in special letters: two for a country, and a run of tags for one of its regions.
 _COUNTRY_LETTERS = "".join(chr(0x1F1E6 + place) for place in range(len(ascii_lowercase)))
@@ -38,16 +39,16 @@ class UnicodeEmoji(EmojiNames):
     def __init__(self) -> None:
         super().__init__(_single_names())
         element = f"{character_class(self._names)}{_SELECTOR}?+{character_class(_SKIN_TONES)}?+"
-        ordinary = r"[^0-9#*©®‼-㊙\x{1f000}-\x{1ffff}]++"
+        ordinary = r"[^0-9#*©®\x{203c}-\x{3299}\x{1f000}-\x{1ffff}]++"
         self._pattern = f"(?s){ordinary}|{_KEY}|{_FLAG}|{element}(?:{_JOINER}{element})*+|."
 
     def name(self, emoji: Column) -> Column:
         """The name of one emoji, null for a piece of ordinary text."""
         special = _COUNTRY_LETTERS + _REGION_LETTERS + _BLACK_FLAG + _END_OF_TAGS
         place = F.translate(emoji, special, 2 * ascii_lowercase + digits)
-        parts = F.regexp_extract_all(emoji, F.lit(f"[^{_SELECTOR}{_JOINER}]"), 0)
+        first, parts = F.left(emoji, F.lit(1)), F.regexp_extract_all(emoji, F.lit(f"[^{_SELECTOR}{_JOINER}]"), 0)
         return (
-            F.when(emoji.rlike(f"^{_KEY}"), F.concat(F.lit("keycap_"), F.left(emoji, F.lit(1))))
+            F.when(emoji.rlike(f"^{_KEY}"), F.concat(F.lit("keycap_"), first))
             .when(emoji.rlike(f"^(?:{_FLAG})"), F.concat(F.lit("flag_"), place))
-            .when(self._lookup(F.left(emoji, F.lit(1))).isNotNull(), F.array_join(F.transform(parts, self._lookup), "+"))
+            .when(self._lookup(first).isNotNull(), F.array_join(F.transform(parts, self._lookup), "+"))
         )

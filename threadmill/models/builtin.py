@@ -33,15 +33,16 @@ def cues(text: Column) -> Column:
         matches = F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)
         return F.transform(matches, lambda match: F.concat(F.lit(mark), value(match)))
 
-    letters = found(r"([\xdf-ۿẠ-ỿ])", "+")
-    blocks = found(r"([\p{L}&&[^\x00-ͯ]])\p{L}{0,2}", "#", lambda first: F.shiftright(F.ascii(first), _BLOCK_BITS))
+    letters = found(r"([\xdf-\x{6ff}\x{1ea0}-\x{1eff}])", "+")
+    blocks = found(r"([\p{L}&&[^\x00-\x{36f}]])\p{L}{0,2}", "#", lambda own: F.shiftright(F.ascii(own), _BLOCK_BITS))
     beyond_ascii = F.when(F.octet_length(text) > F.length(text), F.concat(letters, blocks)).otherwise(F.array())
     return F.concat(tokens(text), found(r"\p{L}{5,}+(?<=(...))", "-"), beyond_ascii)
 
 
 def _evidence() -> Iterator[tuple[str, str, float]]:
     for language, words in COMMON_WORDS.items():
-        yield from ((word, language, math.log(TOP_WORD_ODDS / (rank + 3))) for rank, word in enumerate(words.split(), 1))
+        for rank, word in enumerate(words.split(), 1):
+            yield word, language, math.log(TOP_WORD_ODDS / (rank + 3))
     for language, endings in ENDINGS.items():
         yield from ((f"-{ending}", language, ENDING_EVIDENCE) for ending in endings.split())
     for language, letters in OWN_LETTERS.items():

@@ -141,7 +141,8 @@ def restart_cursors(open_requests: DataFrame, cap: int) -> DataFrame:
 
 def run_tables(spark: SparkSession, feed: Feed, output: str) -> tuple[PageTable, Table]:
     """The tables ``pages`` and ``progress`` under ``output``."""
-    return PageTable(spark, f"{output}/pages", feed), Table(spark, f"{output}/progress", f"{feed.key} string, {PROGRESS}")
+    progress = Table(spark, f"{output}/progress", f"{feed.key} string, {PROGRESS}")
+    return PageTable(spark, f"{output}/pages", feed), progress
 
 
 def _progress_of(pages: DataFrame, goal: Goal, service: PageService, round_no: int) -> DataFrame:

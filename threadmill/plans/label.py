@@ -87,7 +87,9 @@ def label_comments(
     if "last_record_no" in store.note:
         texts = texts.where(F.col("record_no") > store.note["last_record_no"])
     _, pending = together(
-        spark, lambda: store.take_over(results), lambda: portions(texts, "record_no", pace, labeller.first_portion_per_core)
+        spark,
+        lambda: store.take_over(results),
+        lambda: portions(texts, "record_no", pace, labeller.first_portion_per_core),
     )
     origin = ("'new' as origin", "record_no as source_no", f"{store.last_no + 1}L + place as result_no")
     for portion in pending:
@@ -129,11 +131,13 @@ def _unlabelled(comments: DataFrame, labelled: DataFrame) -> DataFrame:
     """The current records that have a text and no result. Only ids are shuffled to find them."""
     numbers = records_by_id(comments).join(labelled, "comment_id", "left_anti").select("record_no")
     texts = comments.where("comment is not null").select("record_no", "comment_id", "comment")
-    return staged(texts.join(staged(numbers), "record_no", "left_semi").dropDuplicates(["comment_id"]))
+    return staged(texts.join(staged(numbers), "record_no", "left_semi"))
 
 
 @staging_scope()
-def label_missing(comments: DataFrame, results: Store, labeller: Labeller, output: str, pace: Pace = Pace()) -> Labelled:
+def label_missing(
+    comments: DataFrame, results: Store, labeller: Labeller, output: str, pace: Pace = Pace()
+) -> Labelled:
     """Keep one result per ``comment_id``, labelling only the comments that have none.
 
     The table ``results`` under ``output`` takes over the current rows of ``results`` at the start of every

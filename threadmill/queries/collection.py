@@ -266,7 +266,8 @@ def collect_within_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, stored = data.table("video_id_lines"), data.store("stored_comments")
     allowance = math.ceil(collection.listed_ids(lines).select("video_id").distinct().count() / 2) or 1
     service = RecordedService(THREADS, data.table("thread_pages"))
-    requests = instalments.collect_in_runs(lines, stored, service, data.english_rule(), allowance, scratch_folder(spark))
+    rule, output = data.english_rule(), scratch_folder(spark)
+    requests = instalments.collect_in_runs(lines, stored, service, rule, allowance, output)
     return requests.select("video_id", "page_no", "fetch_id", "added", "reason", "run_no", "store_rows")
 
 

@@ -94,7 +94,8 @@ def save_original_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entry_of(**fields: str) -> str:
     """SQL for an indented object with these values."""
-    lower_case = r"[if(starts_with(unit, '\'), lower(unit), unit) FOR unit IN regexp_extract_all({}, '\\u....|\\.|[^\\]+')]"
+    units = r"regexp_extract_all({}, '\\u....|\\.|[^\\]+')"
+    lower_case = rf"[if(starts_with(unit, '\'), lower(unit), unit) FOR unit IN {units}]"
     values = {name: lower_case.format(f"coalesce(to_json({value})::VARCHAR, 'null')") for name, value in fields.items()}
     lines = ", ".join(f"""'    "{name}": ' || array_to_string({value}, '')""" for name, value in values.items())
     return f"'{{' || chr(10) || concat_ws(',' || chr(10), {lines}) || chr(10) || '  }}'"

@@ -41,7 +41,8 @@ def _entries(records: DataFrame) -> DataFrame:
     """Each flat record as an indented object. Quotes in values are escaped, so no value can pass for a field."""
     compact = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("text"))
     opened = F.expr(r"""regexp_replace(rtrim('}', text), '([{,])("\\w+":)', '$1\n    $2 ')""")
-    return compact.select(F.concat(opened, F.lit("\n  }")).alias("text")).select(_with_lower_case_escapes(F.col("text")))
+    closed = compact.select(F.concat(opened, F.lit("\n  }")).alias("text"))
+    return closed.select(_with_lower_case_escapes(F.col("text")))
 
 
 def export_array(records: DataFrame, order: str, path: str, name: str) -> SavedArray:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadmill.functions.constants import constant_table
 from threadmill.operators.scaling import deal_out
-from threadmill.sources.folders import as_uri, exists, is_file, size_in_bytes, staged
+from threadmill.sources.folders import as_uri, is_file, size_in_bytes, staged
 from threadmill.sources.json_splits import entry_ranges, read_pieces
 from threadmill.sources.tables import Table
 
@@ -78,7 +78,12 @@ def _line_pieces(spark: SparkSession, roots: list[str], pattern: str | None) ->
 
 
 def read_json_folder(
-    spark: SparkSession, path: str, kind: str, pattern: str = "*.json", form: str = ARRAY, split_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    pattern: str = "*.json",
+    form: str = ARRAY,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """A file, the matching files below a folder, or the current version of an export, for the importers.
 
@@ -92,7 +97,7 @@ def read_json_folder(
     if form not in FORMS:
         raise ValueError(f"form must be one of {FORMS}, not {form!r}")
     roots, pattern = Table(spark, path).locations(), None if is_file(spark, path) else pattern
-    if not exists(spark, path):
+    if not roots:
         pieces = constant_table(spark, [{"path": as_uri(spark, path), "flaw": "missing"}], _PIECE)
     elif form == ARRAY:
         pieces = _array_pieces(spark, roots, pattern, split_bytes)

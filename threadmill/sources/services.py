@@ -65,9 +65,9 @@ class RecordedService:
     @staticmethod
     def _first(wanted: DataFrame, count: int) -> DataFrame:
         """``count`` of the wanted pages: every key's first before any key's second, and so on."""
-        turns = wanted.withColumn("turn", F.expr("(page_no - first_page as depth, xxhash64(fetch_id) as luck, fetch_id)"))
+        turn = F.expr("(page_no - first_page as depth, xxhash64(fetch_id) as luck, fetch_id)")
         block = F.expr("(turn.depth, shiftright(turn.luck, 52))")
-        counted = accumulate_before(turns, [], "turn", block, {"earlier": F.lit(1)}, F.sum)
+        counted = accumulate_before(wanted.withColumn("turn", turn), [], "turn", block, {"earlier": F.lit(1)}, F.sum)
         return counted.where(f"zeroifnull(earlier) < {count}")
 
     def _wanted(self, requests: DataFrame, spent: int) -> DataFrame:
