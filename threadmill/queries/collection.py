@@ -245,7 +245,7 @@ def collect_comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         data.texts("thread_pages"),
         data.store("stored_comments"),
     )
-    return collect.merge_comments(lines, pages, stored, data.english_rule(), scratch_folder(spark))
+    return collect.merge_comments(lines, pages, stored.read(), data.english_rule(), scratch_folder(spark))
 
 
 COLLECT_COMMENTS_UPSERT_SQL = f"""WITH {COLLECTION}, {STORES},
