@@ -27,7 +27,7 @@ from threadmill.llm.tasks import Columns, per_worker, text_portions, with_text_c
 # Contractions, and runs of letters, digits, other marks or white space; all but the last may take a space first.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PORTION_BYTES, _BYTES_PER_CALL, _CHUNKS_PER_LINE = 4 * 1024 * 1024, 128 * 1024, 64
+_PORTION_BYTES, _BYTES_PER_CALL, _CHUNKS_PER_LINE = 2 * 1024 * 1024, 128 * 1024, 64
 # The bytes with which the UTF-8 form of a white space character can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
@@ -176,7 +176,9 @@ class Decoder:
         return {"decoded": decoded, "head": head, "tail": tail}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False, packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False, packed: bool = False
+) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, and on request their ``offsets`` in code points.
 
     The ids are an array or, ``packed``, little-endian unsigned 32-bit integers, as trainers read them.
@@ -195,7 +197,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = F
             "offsets": encoder().offsets(texts, ids) if with_offsets else None,
         }
 
-    schema = f"ids {'binary' if packed else 'array<int>'}" + ", offsets array<struct<start: int, end: int>>" * with_offsets
+    spans = ", offsets array<struct<start: int, end: int>>" if with_offsets else ""
+    schema = f"ids {'binary' if packed else 'array<int>'}{spans}"
     return with_text_columns(docs, encode, schema, _PORTION_BYTES, F.make_valid_utf8(F.col("text").cast("string")))
 
 
@@ -210,7 +213,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ready = Decoder(vocabulary)
     decoder, schema = per_worker(rows.sparkSession, lambda: ready), "decoded binary, head int, tail int"
-    decoded = with_text_columns(rows, lambda ids: decoder().decode(ids), schema, source=F.col("ids"))
+    decoded = with_text_columns(rows, lambda ids: decoder().decode(ids), schema, _PORTION_BYTES // 4, F.col("ids"))
     whole_characters = "substring(decoded, head + 1, length(decoded) - head - tail)"
     parts = {
         "head": "substring(decoded, 1, head)",
