@@ -2,9 +2,10 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.builders import at, failed_page, hits, page, rows_of, thread, threads
@@ -13,7 +14,8 @@ from threadmill.models.batch import in_pairs
 from threadmill.models.language import LanguageDetector
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.tables import Table
-from threadmill.streaming import collection, discovery, labelling, monitors
+from threadmill.streaming import collection, discovery, labelling, monitors, runner
+from threadmill.streaming.state import FAN_OUT
 
 # Per query: the tables that arrive, the models that the stream needs, and the function that starts it.
 STREAMS = {
@@ -206,12 +208,67 @@ def test_a_large_batch_of_outputs_reads_only_the_days_within_its_deadline(spark,
     late = [{"output_id": n, "comment_id": str(n), "scored_at": at(2 * minutes)} for n in range(per_day)]
     for rows in ([{"output_id": -1}], late):
         comments = Dataset(spark, tmp_path).stream("stored_comments", files_per_batch=2)
-        matches = labelling.match_scoring(comments, arrive("model_outputs", rows), str(tmp_path)).result()
+        job = labelling.match_scoring(comments, arrive("model_outputs", rows), str(tmp_path))
+        matches = job.result()
     assert rows_of(matches.where("not overdue"), "record_no") == list(range(per_day, 2 * per_day))
 
-    events = Table(spark, str(tmp_path / "events"))
-    last = events.writes()[-1].number
-    nearby = events.read(before=last).where(labelling._on_nearby_days(events.read_write(last), timedelta(days=1)))
-    assert len(nearby.collect()) == 2 * per_day
-    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 4 * per_day + 1
+    written = Table(spark, str(tmp_path / "matches"))
+    assert rows_of(written.read_write(written.writes()[-1].number), "record_no") == list(range(per_day, 3 * per_day))
+    assert "symmetricHashJoin" in [operator.operatorName for operator in job.query.lastProgress.stateOperators]
+
+
+def test_a_long_chain_is_extended_and_cut_by_updating_one_node_per_level(make, arrive, tmp_path):
+    rule, length = make.rule(cap=4), FAN_OUT**2 + 3 * FAN_OUT
+    wanted, gap = [FAN_OUT - 2, FAN_OUT - 1, 2 * FAN_OUT, length - 2, length - 1], FAN_OUT**2
+    chain = [page("v", n, threads(f"en.{n}" if n in wanted else "de")) for n in range(length)]
+    far = page("v", 2**31 - 1, threads("en"))
+    steps = [
+        ([*chain[:gap], *chain[gap + 1 :], far], wanted[:3]),
+        ([chain[gap]], wanted[:4]),
+        ([failed_page("v", FAN_OUT)], wanted[:2]),
+    ]
+    for rows, expected in steps:
+        job = collection.collect_capped(arrive("thread_pages", rows), rule, str(tmp_path))
+        assert rows_of(job.result(), "pos", "page_no") == list(enumerate(expected))
+    assert {operator.numRowsUpdated for operator in job.query.lastProgress.stateOperators} == {1}
+
+
+def test_a_chain_that_outgrows_the_tree_below_its_cap_fails_instead_of_falling_short(make, arrive, tmp_path):
+    pages = arrive("thread_pages", [page("v", n, threads("en")) for n in range(FAN_OUT + 1)])
+    collect = partial(collection.collect_capped, pages, max_pages=FAN_OUT)
+    assert collect(make.rule(cap=FAN_OUT), str(tmp_path / "a")).result().count() == FAN_OUT
+    with pytest.raises(StreamingQueryException, match="raise max_pages"):
+        collect(make.rule(cap=FAN_OUT + 1), str(tmp_path / "b")).wait()
+
+
+def test_a_batch_of_many_videos_opens_no_earlier_output(spark, make, arrive, tmp_path):
+    rule, videos, kept = make.rule(), range(5000), Table(spark, str(tmp_path / "kept"))
+    for page_no in (1, 0):
+        for file in (tmp_path / "kept").glob("*/*.parquet"):
+            file.write_text("damaged on purpose, so that any reader fails")
+        pages = arrive("thread_pages", [page(str(video), page_no, threads("en")) for video in videos])
+        collection.collect_capped(pages, rule, str(tmp_path)).wait()
+    assert rows_of(kept.read_write(kept.writes()[-1].number).selectExpr("size(items)")) == [2] * len(videos)
+
+
+def test_a_feeder_labels_pages_with_joined_models_and_may_repeat_a_batch(make, arrive, tmp_path):
+    rule = make.rule(cap=2)
+    rule = replace(rule, detector=LanguageDetector(replace(rule.detector.model, inline=None)))
+    first = [page("v", 1, threads("de")), page("v", 2, threads("en.bad en.good"))]
+    for rows in (first, [page("v", 0, threads("en.good"))]):
+        pages = arrive("thread_pages", rows)
+        kept = collection.collect_capped(pages, rule, str(tmp_path), labeller=make.labeller()).result()
+        forget_last_commit(tmp_path / "prepared")
+    assert rows_of(kept, "pos", "page_no", "sentiment") == [(0, 0, "5 stars"), (1, 2, "1 star")]
+
+
+def test_a_failing_feeder_ends_its_job(arrive, tmp_path):
+    def fail(batch):
+        return batch.selectExpr("bigint(raise_error('the model is gone')) as record_no")
+
+    comments, output, every = arrive("stored_comments", [{"record_no": 1}]), str(tmp_path), "1 second"
+    rows, feeder = runner.prepared(comments, fail, "record_no bigint", False, output, every)
+    query = runner.start(rows, output, lambda batch, _: runner.discard(batch), every)
+    with pytest.raises(StreamingQueryException, match="the model is gone"):
+        runner.StreamJob(query, lambda: rows, feeder).result()
+    assert not query.isActive

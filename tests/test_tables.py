@@ -69,8 +69,6 @@ def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, make
         table.upsert(make.columns(key=list(keys), version=[version] * len(keys)), batch_no)
     assert len(Table(spark, str(tmp_path)).paths()) == 2
     assert rows_of(table.read()) == [("a", 9), ("b", 5), ("c", 1), ("d", 2)]
-    assert rows_of(table.read(matching=make.columns(key=["a"]), before_batch=2)) == [("a", 5)]
-    assert rows_of(table.changes(2)) == [("a", 9)]
 
 
 def test_a_keyed_table_is_rewritten_only_when_it_has_doubled(spark, tmp_path, monkeypatch):
@@ -82,19 +80,6 @@ def test_a_keyed_table_is_rewritten_only_when_it_has_doubled(spark, tmp_path, mo
     assert [write.number // 2 for write in Table(spark, str(tmp_path)).writes() if write.full] == [3]
 
 
-def test_a_small_lookup_reads_no_batch_that_lacks_its_keys(spark, tmp_path):
-    table, scanned = KeyedTable(spark, str(tmp_path), "key string, version int", ["key"], ["version"]), []
-    for batch_no in range(8):
-        keys = spark.range(500, numPartitions=1).selectExpr(f"hex(xxhash64(id, {batch_no})) as key", "0 as version")
-        table.upsert(keys, batch_no)
-        if batch_no:
-            found = table._near(table._versions.read(), keys.select("key").limit(3))
-            assert len(found.collect()) == 3
-            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-            scanned.append(scan.metrics().apply("numOutputRows").value())
-    assert max(scanned) <= 1000
-
-
 def test_scratch_space_is_in_the_shared_folder_and_goes_with_its_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     with folders.staging_scope():

@@ -240,7 +240,7 @@ def _stream(data: Dataset, args: Namespace) -> None:
     job, tables, needs = _STREAMS[args.name]
     makers = {"labeller": _labeller, "detector": _detector, "rule": _rule, "language": lambda *_: args.language}
     given = {name: makers[name](data, args) for name in needs}
-    job(*map(data.stream, tables), **given, output=args.output, every=args.every).query.awaitTermination()
+    job(*map(data.stream, tables), **given, output=args.output, every=args.every).wait()
 
 
 def _query(data: Dataset, args: Namespace) -> None:

@@ -63,6 +63,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is already there."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     files, location = _locate(spark, path)

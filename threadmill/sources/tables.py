@@ -21,17 +21,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.limits import rows_if_small
-from threadmill.operators.scaling import join_lookup
 from threadmill.operators.versions import latest
 from threadmill.sources.folders import NewFolder, exists, finished_folders, matching_paths, size_in_bytes, touch
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
 _OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "ignoreNullFields": "false", "lineSep": "\n"}
 
-# What opening a folder costs a reader, in bytes read, and how many keys a lookup hands to the Parquet scan.
+# What opening a folder costs a reader, in bytes read.
 FOLDER_COST_BYTES = 4 * 1024 * 1024
-MAX_PUSHED_KEYS = 1000
 
 Check = Callable[[DataFrame], None]
 
@@ -169,8 +166,7 @@ class KeyedTable:
 
     An upsert stores only its own rows, and readers pick the winners. Every ``compact_after`` upserts, the
     winners are written as a whole table again if the upserts have grown as large as the last whole table. So
-    all the rewriting together stays in proportion to what was upserted. Files are sorted by ``cluster_by``
-    before the keys, so that a filter on those columns skips the rest.
+    all the rewriting together stays in proportion to what was upserted.
     """
 
     def __init__(
@@ -181,18 +177,11 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         compact_after: int = 32,
-        cluster_by: Sequence[str] = (),
     ):
-        filters = {
-            f"parquet.bloom.filter.enabled#{keys[0]}": "true",
-            f"parquet.bloom.filter.candidates.number#{keys[0]}": "10",
-            "parquet.bloom.filter.adaptive.enabled": "true",
-        }
         # Batch n is write 2n. Write 2n + 1 is the compaction that may follow it.
-        self._versions = Table(spark, root, schema, options=filters)
+        self._versions = Table(spark, root, schema)
         self._keys = keys
         self._order = order
-        self._layout = [*cluster_by, *keys]
         self._compact_after = compact_after
 
     def has(self, batch_no: int) -> bool:
@@ -201,49 +190,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows``, which hold each key at most once. A batch already stored is skipped."""
-        self._versions.append(rows.sortWithinPartitions(*self._layout), 2 * batch_no)
+        self._versions.append(rows, 2 * batch_no)
         base, *upserts = self._versions.paths()
         if upserts and len(upserts) % self._compact_after == 0:
             size = partial(size_in_bytes, rows.sparkSession)
             if sum(FOLDER_COST_BYTES + size(path) for path in upserts) >= size(base):
-                self._versions.replace(self.read().orderBy(*self._layout), 2 * batch_no + 1)
+                self._versions.replace(self.read(), 2 * batch_no + 1)
 
-    def changes(self, batch_no: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._versions.read_write(2 * batch_no)
-
-    def read(
-        self,
-        matching: DataFrame | None = None,
-        before_batch: int | None = None,
-        prune: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """The current rows; with ``matching``, a table of distinct values, only those that it names.
-
-        ``prune`` is applied to the scan. It may drop columns, and rows that are known not to win. Files
-        are sorted by key and have Bloom filters, so a lookup of few keys skips the parts that cannot hold one.
-        """
-        before = None if before_batch is None else 2 * before_batch
-        rows, writes = self._versions.read(before), len(self._versions.paths(before))
-        if prune is not None:
-            rows = prune(rows)
-        if matching is not None and writes > 1:
-            rows = self._near(rows, matching)
-        if matching is not None:
-            rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        if writes <= 1:
-            return rows
-        return latest(rows, self._keys, self._order).select(*rows.columns)
-
-    def _near(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        """``rows`` behind a filter that reaches the scan, if ``matching`` has few values of its first column."""
-        column = matching.columns[0]
-        found = rows_if_small(matching.select(column).distinct(), MAX_PUSHED_KEYS)
-        if found is None:
-            return rows
-        values = [value for (value,) in found]
-        listed = F.col(column).isin([value for value in values if value is not None])
-        return rows.where(listed | F.isnull(column) if None in values else listed)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        paths = self._versions.paths()
+        rows = self._versions.load(paths)
+        return rows if len(paths) <= 1 else latest(rows, self._keys, self._order).select(*rows.columns)
 
 
 class Saved(NamedTuple):

@@ -1,30 +1,29 @@
 """Collecting comments while thread pages arrive, in any order and more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
-from threadmill.operators.collection import CollectionRule, kept_threads, sifted_pages, tagged_pages
-from threadmill.operators.pages import FETCH_ORDER, THREAD_FIELDS, THREADS, follow_chain
+from threadmill.operators.collection import CollectionRule, sifted_pages, tagged_pages
+from threadmill.operators.pages import FETCH_ORDER, THREAD_FIELDS
 from threadmill.operators.scaling import spread
 from threadmill.operators.versions import latest
 from threadmill.schemas import COMMENT, COMMENT_COLUMNS, ENGLISH
 from threadmill.session import together
 from threadmill.sources.folders import staged
 from threadmill.sources.tables import KeyedTable, Table
-from threadmill.streaming.runner import StreamJob, start
+from threadmill.streaming.runner import StreamJob, prepared, start, upsert_updates
+from threadmill.streaming.state import MAX_PAGES, chain_heads
 
 _VERSION_ORDER = (*FETCH_ORDER, "item_no")
 _COMMENTS = f"{COMMENT}, fetched_at timestamp, fetch_id bigint, item_no int"
 
 _PAGE_KEY = ["video_id", "page_no"]
-_THREAD = "item_no int, comment_id string, comment string"
-_ANSWERS = (
-    "video_id string, page_no int, fetched_at timestamp, fetch_id bigint, next_token string, "
-    f"batch_no bigint, wanted int, kept array<struct<{_THREAD}>>"
-)
-_SHOWN = "video_id string, page_no int, batch_no bigint, fetch_id bigint, kept_before bigint"
+_THREAD = "page_no int, item_no int, comment_id string, comment string"
+_PAGE = "video_id string, page_no int, version array<bigint>, leads_on boolean"
 
 
 def _newest_threads(rows: DataFrame, language: str) -> DataFrame:
@@ -65,52 +64,26 @@ def upsert_threads(
     return StreamJob(start(pages, output, store, every), lambda: comments.read().drop("fetch_id", "item_no"))
 
 
-def _new_answers(batch: DataFrame, rule: CollectionRule, batch_no: int) -> DataFrame:
-    sifted = sifted_pages(spread(batch), rule, ["comment_id", "comment"]).selectExpr(
-        *_PAGE_KEY, *FETCH_ORDER, "next_token", f"{batch_no}L as batch_no", "size(kept) as wanted", "kept"
-    )
-    return latest(sifted, _PAGE_KEY, FETCH_ORDER)
-
-
-def _moved_pages(answers: KeyedTable, shown: KeyedTable, cap: int, batch_no: int) -> DataFrame:
-    """The pages that a batch adds to the kept ones, replaces, shifts or (with null values) takes out."""
-
-    def without_texts(pages: DataFrame) -> DataFrame:
-        return pages.drop("kept")
-
-    touched = answers.changes(batch_no).select("video_id").distinct()
-    chains = follow_chain(answers.read(touched, prune=without_texts), THREADS, kept_before=F.col("wanted"))
-    due = chains.where(f"wanted > 0 and kept_before < {cap}")
-    return (
-        due.alias("due")
-        .join(shown.read(touched, batch_no, without_texts).alias("old"), _PAGE_KEY, "full")
-        .where("not (due.fetch_id <=> old.fetch_id and due.kept_before <=> old.kept_before)")
-        .selectExpr(*_PAGE_KEY, "due.fetch_id", "due.kept_before", "due.batch_no as arrived_in")
-    )
-
-
-def _with_texts(moved: DataFrame, answers: KeyedTable, cap: int, batch_no: int) -> DataFrame:
-    """The moved pages with their threads up to the cap. Batches older than all of them are not read."""
-    oldest = moved.selectExpr("min(arrived_in)").scalar()
-    texts = answers.read(
-        moved.select(*_PAGE_KEY), prune=lambda pages: pages.where(F.col("batch_no") >= oldest)
-    )
-    return moved.join(texts.select(*_PAGE_KEY, "kept"), _PAGE_KEY, "left").selectExpr(
+def _wanted_threads(pages: DataFrame, rule: CollectionRule) -> DataFrame:
+    """Each page with its threads in the wanted language as ``items``."""
+    placed = "thread -> struct(page_no, thread.item_no, thread.comment_id, thread.comment)"
+    return sifted_pages(pages, rule, ["comment_id", "comment"]).selectExpr(
         *_PAGE_KEY,
-        f"{batch_no}L as batch_no",
-        "fetch_id",
-        "kept_before",
-        f"filter(kept, (thread, place) -> kept_before + place < {cap}) as kept",
+        "array(unix_micros(fetched_at), fetch_id) as version",
+        "next_token is not null as leads_on",
+        f"cast(transform(kept, {placed}) as array<struct<{_THREAD}>>) as items",
     )
 
 
 def _with_labels(pages: DataFrame, labeller: Labeller) -> DataFrame:
-    """The pages with the emoji of their ``kept`` threads named, and their labels added."""
-    page = pages.drop("kept").columns
-    labelled = labeller.label(spread(pages).select(*page, F.inline("kept")))
-    threads = F.sort_array(F.collect_list(F.struct(*labelled.columns[len(page) :]))).alias("kept")
-    withdrawn = pages.where("kept is null").select(*page)
-    return labelled.groupBy(*page).agg(threads).unionByName(withdrawn, allowMissingColumns=True)
+    """The newest version of each page, with the emoji of its ``items`` named and their labels added."""
+    newest = staged(latest(pages, _PAGE_KEY, ["version"]))
+    page = newest.drop("items").columns
+    items = spread(newest).select(F.struct(*page).alias("page"), F.inline("items"))
+    labelled = labeller.label(items)
+    threads = F.sort_array(F.collect_list(F.struct(*labelled.drop("page").columns))).alias("items")
+    filled = labelled.groupBy("page").agg(threads).select("page.*", "items")
+    return filled.unionByName(newest.where("size(items) = 0").select(*page), allowMissingColumns=True)
 
 
 def collect_capped(
@@ -119,23 +92,29 @@ def collect_capped(
     output: str,
     every: str | None = None,
     labeller: Labeller | None = None,
+    max_pages: int = MAX_PAGES,
 ) -> StreamJob:
     """Keep ``kept``, each video's first comments by ``rule``, over everything that has arrived.
 
-    A late or refetched page can cut or extend a chain, so every page's latest answer stays in ``pages``.
-    A batch works out the chains of the videos it touches from counts alone, and then rewrites, in one step,
-    only the pages whose place has changed. With a ``labeller``, their comments are labelled on the way.
+    A late or refetched page can cut or extend a chain, so the wanted threads of every page's latest answer stay
+    in the state store. A batch publishes, in one step, the kept comments of the videos that it touches. With a
+    ``labeller``, threads are labelled when their page arrives, and not again when their place changes.
+    A video that is still below its cap after ``max_pages`` unbroken pages fails the stream.
     """
-    spark = pages.sparkSession
-    answers = KeyedTable(spark, f"{output}/pages", _ANSWERS, _PAGE_KEY, FETCH_ORDER)
     labels = "".join(f", {task} string" for task in labeller.models) if labeller else ""
-    layout = f"{_SHOWN}, kept array<struct<{_THREAD}{labels}>>"
-    shown = KeyedTable(spark, f"{output}/kept", layout, _PAGE_KEY, ["batch_no"])
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        answers.upsert(_new_answers(batch, rule, batch_no), batch_no)
-        moved = staged(_moved_pages(answers, shown, rule.cap, batch_no))
-        changed = _with_texts(moved, answers, rule.cap, batch_no)
-        shown.upsert(_with_labels(staged(changed), labeller) if labeller else changed, batch_no)
-
-    return StreamJob(start(pages, output, store, every), lambda: kept_threads(shown.read()))
+    items = f"items array<struct<{_THREAD}{labels}>>"
+    layout = f"video_id string, {items}, batch_no bigint"
+    kept = KeyedTable(pages.sparkSession, f"{output}/kept", layout, ["video_id"], ["batch_no"])
+
+    def prepare(arrived: DataFrame) -> DataFrame:
+        wanted = _wanted_threads(arrived, rule)
+        return _with_labels(wanted, labeller) if labeller else wanted
+
+    def read() -> DataFrame:
+        threads = kept.read().selectExpr("video_id", "posexplode(items) as (pos, thread)")
+        return threads.selectExpr("video_id", "bigint(pos) as pos", "thread.*")
+
+    in_stream = labeller is None and rule.detector.model.inline is not None
+    answers, feeder = prepared(pages, prepare, f"{_PAGE}, {items}", in_stream, output, every)
+    heads = chain_heads(answers, "video_id", rule.cap, max_pages)
+    return StreamJob(start(heads, output, partial(upsert_updates, kept), every, "update"), read, feeder)

@@ -1,30 +1,28 @@
 """Labelling comments as they arrive, and following their ratings and scoring."""
 
-import math
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import utc_date
-from threadmill.limits import rows_if_small
 from threadmill.models.labeller import Labeller
 from threadmill.operators.matching import SCORING_DEADLINE, first_answers
-from threadmill.operators.scaling import join_lookup, spread
-from threadmill.operators.versions import latest, with_lone_no
-from threadmill.sources.folders import exists
-from threadmill.sources.tables import MAX_PUSHED_KEYS, KeyedTable, Table
-from threadmill.streaming.runner import StreamJob, start, start_appending
+from threadmill.operators.scaling import spread
+from threadmill.operators.versions import with_lone_no
+from threadmill.sources.folders import exists, staged
+from threadmill.sources.tables import KeyedTable, Table
+from threadmill.streaming.runner import StreamJob, discard, prepared, start, start_appending, upsert_updates
+from threadmill.streaming.state import replacements, with_history
 
 _COMMENT_KEY = ["comment_id", "lone_no"]
 _RATINGS = (
-    "comment_id string, lone_no bigint, record_no bigint, "
-    "rating struct<published_on: date, sentiment: string, likes: bigint>"
+    "comment_id string, lone_no bigint, "
+    "rating struct<record_no: bigint, published_on: date, sentiment: string, likes: bigint>"
 )
 _DAYS = "published_on date, sentiment string, n bigint, likes bigint"
-_EVENT_KEY = ["comment_id", "record_no", "output_id"]
-_EVENTS = "record_no bigint, output_id bigint, comment_id string, happened_at timestamp, day int"
 _MATCHES = (
     "record_no bigint, comment_id string, output_id bigint, scored_at timestamp, "
     "overdue boolean, batch_no bigint"
@@ -58,8 +56,8 @@ def label_arrivals(
     return StreamJob(start(records, output, store, every), results.read)
 
 
-def _rated(records: DataFrame, labeller: Labeller) -> DataFrame:
-    """Each comment's last record with its ``rating``, which is null without a text or a date."""
+def _rated(records: DataFrame, rater: Labeller) -> DataFrame:
+    """Each record's ``rating``. It has no day, and so counts nowhere, without a text or a date."""
     texts = with_lone_no(records, "record_no").select(
         *_COMMENT_KEY,
         "record_no",
@@ -67,20 +65,14 @@ def _rated(records: DataFrame, labeller: Labeller) -> DataFrame:
         F.expr("zeroifnull(like_count) as likes"),
         F.expr("coalesce(comment, '') as comment"),
     )
-    rating = "nvl2(published_on, struct(published_on, sentiment, likes), null) as rating"
-    rater = replace(labeller, models={"sentiment": labeller.models["sentiment"]})
-    rated = rater.label(texts).selectExpr(*_COMMENT_KEY, "record_no", rating)
-    return latest(rated, _COMMENT_KEY, ["record_no"])
+    return rater.label(texts).selectExpr(*_COMMENT_KEY, "struct(record_no, published_on, sentiment, likes) as rating")
 
 
-def _corrections(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """What the ratings that ``arrived`` add to the daily totals, and take back of ``known`` ones."""
-    replaced = known.withColumnsRenamed({"record_no": "known_no", "rating": "known"})
+def _corrections(changes: DataFrame) -> DataFrame:
+    """What the ratings that hold ``now`` add to the daily totals, and what those from ``before`` take back."""
     return (
-        join_lookup(arrived, replaced, _COMMENT_KEY, "left")
-        .where("known_no is null or known_no < record_no")
-        .selectExpr("inline(array((rating as change, 1L as n), (known as change, -1L as n)))")
-        .where("change is not null")
+        changes.selectExpr("inline(array((now as change, 1L as n), (before as change, -1L as n)))")
+        .where("change.published_on is not null")
         .selectExpr("change.published_on", "change.sentiment", "n", "n * change.likes as likes")
     )
 
@@ -90,19 +82,18 @@ def total_daily_sentiment(
 ) -> StreamJob:
     """Keep ``days``: comments and likes per day of publication and sentiment, over current records only.
 
-    ``ratings`` remembers what each comment contributes, so a newer record takes back its predecessor's
+    The state store remembers what each comment contributes, so a newer record takes back its predecessor's
     part and no text is ever rated twice.
     """
-    spark = comments.sparkSession
-    ratings = KeyedTable(spark, f"{output}/ratings", _RATINGS, _COMMENT_KEY, ["record_no"])
-    days = Table(spark, f"{output}/days", _DAYS)
+    days = Table(comments.sparkSession, f"{output}/days", _DAYS)
+    rater = replace(labeller, models={"sentiment": labeller.models["sentiment"]})
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        ratings.upsert(_rated(spread(batch), labeller), batch_no)
-        arrived = ratings.changes(batch_no)
-        known = ratings.read(matching=arrived.select(*_COMMENT_KEY), before_batch=batch_no)
+    def store(changes: DataFrame, batch_no: int) -> None:
+        if days.has(batch_no):
+            discard(changes)
+            return
         totals = (
-            _corrections(arrived, known)
+            _corrections(changes)
             .union(days.read(before=batch_no))
             .groupBy("published_on", "sentiment")
             .agg(F.sum("n").alias("n"), F.sum("likes").alias("likes"))
@@ -110,35 +101,28 @@ def total_daily_sentiment(
         days.replace(totals.where("n > 0"), batch_no)
 
     records = comments.select("record_no", "comment_id", "comment", "published_at", "like_count")
-    return StreamJob(start(records, output, store, every), days.read)
-
-
-def _matched(events: DataFrame, deadline: timedelta) -> DataFrame:
-    records = events.selectExpr("record_no", "comment_id", "happened_at as collected_at")
-    outputs = events.selectExpr("output_id", "comment_id", "happened_at as scored_at")
-    return first_answers(records.dropna(subset="record_no"), outputs.dropna(subset="output_id"), deadline)
-
+    ratings, feeder = prepared(records, partial(_rated, rater=rater), _RATINGS, rater.is_projection, output, every)
+    changes = replacements(ratings, _COMMENT_KEY, "rating")
+    return StreamJob(start(changes, output, store, every, "update"), days.read, feeder)
 
-def _on_nearby_days(arrived: DataFrame, deadline: timedelta) -> Column:
-    """A filter for the scan: the days of the records that a batch can answer, and of their other outputs."""
-    found = rows_if_small(arrived.select("day").dropna().distinct(), MAX_PUSHED_KEYS)
-    if found is None:
-        return F.lit(True)
-    steps = range(math.ceil(deadline / timedelta(days=1)) + 1)
-    before, after = ({day + sign * step for (day,) in found for step in steps} for sign in (-1, 1))
-    return F.col("day").isin(before | after) & (F.isnull("record_no") | F.col("day").isin(before))
 
+def _events(comments: DataFrame, outputs: DataFrame, deadline: timedelta) -> DataFrame:
+    """Records and outputs by ``period``, such that an output is in the period of every record that it can answer.
 
-def _within_reach(arrived: DataFrame, events: KeyedTable, deadline: timedelta, batch_no: int) -> DataFrame:
-    """The earlier records whose match a batch can change, and the earlier outputs that could answer them."""
-    moment, reach = F.unix_micros("happened_at"), deadline // timedelta(microseconds=1)
-    spans = arrived.dropna(subset="comment_id").groupBy("comment_id")
-    spans = spans.agg(F.min(moment).alias("earliest"), F.max(moment).alias("latest"))
-    nearby = _on_nearby_days(arrived, deadline)
-    history = events.read(spans.select("comment_id"), batch_no, prune=lambda rows: rows.where(nearby))
-    until = F.col("latest") + F.when(F.isnull("record_no"), reach).otherwise(0)
-    near = join_lookup(history, spans, ["comment_id"]).where(moment.between(F.col("earliest") - reach, until))
-    return near.select(*arrived.columns)
+    A record without a comment id has nothing to wait for, and gets a period to itself.
+    """
+    length = max(1, deadline // timedelta(microseconds=1))
+    records = comments.where("comment is not null").selectExpr(
+        "comment_id",
+        f"nvl2(comment_id, unix_micros(collected_at) div {length}, record_no) as period",
+        "record_no",
+        "collected_at",
+    )
+    own = f"unix_micros(scored_at) div {length}"
+    answers = outputs.where("comment_id is not null").selectExpr(
+        "comment_id", f"explode(array({own} - 1, {own})) as period", "output_id", "scored_at"
+    )
+    return records.unionByName(answers, allowMissingColumns=True)
 
 
 def match_scoring(
@@ -150,21 +134,15 @@ def match_scoring(
 ) -> StreamJob:
     """Keep ``matches``: for every record with a text, the first model output within ``deadline``.
 
-    Either side may come first, however late. Their ids and times are kept in ``events``, sorted by day. A batch
-    reads only the days within the deadline of its own, and matches again its comments' records there.
+    Either side may come first, however late. The state store holds their ids and times by comment and by period,
+    which is as long as the deadline. A batch matches again only the records in the periods that it touches.
     """
-    spark = comments.sparkSession
-    events = KeyedTable(spark, f"{output}/events", _EVENTS, _EVENT_KEY, ["happened_at"], cluster_by=["day"])
-    matches = KeyedTable(spark, f"{output}/matches", _MATCHES, ["record_no"], ["batch_no"])
+    matches = KeyedTable(comments.sparkSession, f"{output}/matches", _MATCHES, ["record_no"], ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        events.upsert(batch.distinct().withColumn("day", F.unix_date(utc_date("happened_at"))), batch_no)
-        arrived = events.changes(batch_no)
-        history = arrived.union(_within_reach(arrived, events, deadline, batch_no))
-        matches.upsert(_matched(history, deadline).selectExpr("*", f"{batch_no}L as batch_no"), batch_no)
+        events = staged(batch)
+        records = events.dropna(subset="record_no").select("record_no", "comment_id", "collected_at").distinct()
+        upsert_updates(matches, first_answers(records, events.dropna(subset="output_id"), deadline), batch_no)
 
-    collected = comments.where("comment is not null").selectExpr(
-        "record_no", "bigint(null) as output_id", "comment_id", "collected_at as happened_at"
-    )
-    both = collected.union(outputs.selectExpr("null", "output_id", "comment_id", "scored_at"))
-    return StreamJob(start(both, output, store, every), lambda: matches.read().drop("batch_no"))
+    touched = with_history(_events(comments, outputs, deadline), ["comment_id", "period"])
+    return StreamJob(start(touched, output, store, every), lambda: matches.read().drop("batch_no"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from threadmill.sources.folders import staging_scope
+from threadmill.operators.scaling import spread
+from threadmill.sources.folders import make_folder, staging_scope
 from threadmill.sources.tables import KeyedTable
 
 # State is kept without a watermark, so it belongs on disk rather than on the heap.
@@ -22,20 +23,40 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Some aggregates are meant to read the updates of another. Without a watermark, none of those is dropped.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started stream. ``read`` gives its result as of the last finished batch, at any time."""
+    """A started stream. ``read`` gives its result as of the last finished batch, at any time.
+
+    ``feeder`` is the stream that prepares its input, if there is one.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    feeder: StreamingQuery | None = None
+
+    def stop(self) -> None:
+        """Stop the stream and its feeder. Starting it on the same output goes on from here."""
+        for query in filter(None, (self.feeder, self.query)):
+            query.stop()
+
+    def wait(self) -> None:
+        """Wait until the stream ends. If it or its feeder fails, both stop and the failure is raised."""
+        try:
+            while not self.query.awaitTermination(1):
+                if self.feeder and (failure := self.feeder.exception()):
+                    raise failure
+        finally:
+            self.stop()
 
     def result(self) -> DataFrame:
         """Wait until the stream ends, and read its result."""
-        self.query.awaitTermination()
+        self.wait()
         return self.read()
 
 
@@ -77,6 +98,33 @@ def start(
         return writer.start(checkpointLocation=f"{output}/checkpoint")
 
 
+def prepared(
+    rows: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    schema: str,
+    in_stream: bool,
+    output: str,
+    every: str | None,
+) -> tuple[DataFrame, StreamingQuery | None]:
+    """A stream of ``prepare`` applied to ``rows``, and the feeder that this takes unless it can run ``in_stream``.
+
+    Work that joins and regroups a batch cannot precede an aggregate in the same stream. A feeder then does it
+    batch by batch and hands the rows on as files. It may hand on a batch twice, so copies must do no harm.
+    """
+    if in_stream:
+        return prepare(rows), None
+    spark, path = rows.sparkSession, f"{output}/prepared/rows"
+    make_folder(spark, path)
+
+    def hand_on(batch: DataFrame, _: int) -> None:
+        prepare(spread(batch)).write.parquet(path, mode="append")
+
+    feeder = start(rows, f"{output}/prepared", hand_on, every)
+    if every is None:
+        feeder.awaitTermination()
+    return spark.readStream.schema(schema).parquet(path), feeder
+
+
 def discard(batch: DataFrame) -> None:
     """Compute a replayed batch without storing it. Spark advances its state only for a computed batch."""
     batch.write.save(format="noop", mode="append")
