@@ -1,6 +1,7 @@
 """The two classifiers, judged on rows that they did not learn from. The abusive texts are made up."""
 
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -175,6 +176,36 @@ def test_the_vote_is_that_of_the_nearest_neighbours_and_all_tied_with_them():
         assert score == pytest.approx(np.average(model.labels[nearest], weights=np.exp(2 * vectors[nearest] @ vector)))
 
 
+def plain_terms(text: str | None) -> np.ndarray:
+    """A text's term weights, counted word by word."""
+    words, counts, last_shape = (text or "").encode().split(), np.zeros(2048), 0
+    for previous, word in zip([None, *words], words):
+        shape = re.sub(rb"[0-9]", b"0", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", word)))
+        term = bytes([2 * last_shape + (word == previous), shape[0], shape[(len(word) - 1) // 2], shape[-1]])
+        counts[xxh3_64_intdigest(word) % 1024] += 1
+        counts[1024 + int(scramble(np.array([int.from_bytes(term)]))[0]) % 1024] += 1
+        last_shape = shape[-1]
+    return np.sqrt(counts / max(1, len(words)))
+
+
+def test_quality_scores_equal_those_of_comparing_each_text_with_every_labelled_one(spark):
+    chance = random.Random(11)
+    junk = [chance.randrange(12) for _ in range(130)]
+    texts = [*(prose(chance, 40) + " BUY!! 4U" * count for count in junk), *ODD_TEXTS, very_long_text()[:400_000]]
+    labels = [int(count < chance.randrange(12)) for count in junk[:90]]
+    docs = documents(spark, texts)
+    model = fit_neighbours(docs, frame(spark, list(enumerate(labels)), LABELS))
+    latent = [plain_terms(text) @ model.projection for text in texts]
+    latent = [vector / (np.linalg.norm(vector) or 1) for vector in latent]
+    assert model.vectors == pytest.approx(np.array(latent[:90]), abs=1e-3)
+
+    for doc_id, row in by_id(score_quality(docs, model)).items():
+        ranked = sorted(((latent[doc_id] @ other, label) for other, label in zip(model.vectors, labels)), reverse=True)
+        votes = [(np.exp(cosine / 0.05), label) for cosine, label in ranked if cosine >= ranked[14][0] - 1e-9]
+        share = sum(weight * label for weight, label in votes) / sum(weight for weight, _ in votes)
+        assert row.score == pytest.approx(share, abs=1e-6)
+
+
 def test_filtering_drops_junk_and_keeps_rows_as_they_are(spark):
     chance = random.Random(8)
 

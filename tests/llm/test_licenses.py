@@ -1,10 +1,15 @@
 """Licence scans of made-up texts."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
-from tests.llm.corpus import by_id, documents, frame, very_long_text
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, very_long_text, words_of
 from threadmill.llm.license_templates import TEMPLATES, Template
 from threadmill.llm.licenses import scan_licenses
+from threadmill.llm.words import ALPHANUMERIC
 
 CASES = {
     "Intro words. Licensed under the Apache License, Version 2.0. More.": [(2, "apache-2.0")],
@@ -63,6 +68,46 @@ def test_a_restricted_licence_never_passes_for_a_free_one(spark):
     assert [[match.label for match in scanned[n].matches] for n in range(len(cases))] == list(cases.values())
 
 
+def plain_matches(words: list[str], rarity) -> list[tuple]:
+    """Lay every template over every place of a text, without an index."""
+    matches = []
+    for template in TEMPLATES:
+        notice, exact = words_of(template.notice, ALPHANUMERIC), not template.key_phrases
+        phrases = [words_of(phrase, ALPHANUMERIC) for phrase in template.key_phrases] or [notice]
+        mandatory = [(offset, word) for offset, word in enumerate(notice) if any(word in each for each in phrases)]
+        anchors = sorted(mandatory, key=lambda anchor: -rarity(anchor[1]))[: min(4, (len(mandatory) + 1) // 2)]
+        slack, placed = 0 if exact else 3, dict(enumerate(words))
+        for start in range(-len(notice), len(words)):
+            if 2 * sum(placed.get(start + offset) == word for offset, word in anchors) <= len(anchors):
+                continue
+            near = words[max(0, start - slack) : start + len(notice) + slack]
+            if all(any(near[at : at + len(each)] == each for at in range(len(near))) for each in phrases):
+                score = sum(rarity(word) for word in notice if word in near) / sum(map(rarity, notice))
+                matches.append((start, template.label, exact, score, start + len(notice)))
+    return [
+        (start, label, exact, pytest.approx(score))
+        for start, label, exact, score, end in sorted(matches)
+        if exact or not any(name.startswith(f"{label}-") and a < end and start < b for a, name, _, _, b in matches)
+    ]
+
+
+def test_the_index_finds_what_trying_every_place_finds_in_garbled_notices(spark):
+    chance = random.Random(1)
+
+    def garbled(template: Template) -> str:
+        edits = (chance.choices([word, "", f"{word} also"], [14, 1, 1])[0] for word in template.notice.split())
+        return " ".join(edits)
+
+    texts = [*ODD_TEXTS, *(". ".join(map(garbled, chance.choices(TEMPLATES, k=n % 4))) for n in range(160))]
+    split = [words_of(text, ALPHANUMERIC) for text in texts]
+    holders = Counter(word for words in split for word in set(words))
+    scanned = by_id(scan_licenses(documents(spark, texts)))
+    for doc_id, words in enumerate(split):
+        expected = plain_matches(words, lambda word: 1 + math.log((1 + len(texts)) / (1 + holders[word])))
+        assert scanned[doc_id] == (doc_id, len(words), expected)
+    assert sum(len(row.matches) for row in scanned.values()) > 150
+
+
 def test_the_scan_runs_no_python(scanned):
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))

@@ -4,15 +4,17 @@ import random
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import ODD_TEXTS, frame, prose, very_long_text, words_of
 from threadmill.llm.mixing import MixRule, capped_shares, permuted, plan_mix, shard_quotas
 from threadmill.llm.queries import source_weights
+from threadmill.llm.words import BETWEEN_SPACES
 
 DOCS = "doc_id long, text string, source string, shard string"
 SMALL_SHARDS = MixRule(shard_words=2000, block_words=50)
@@ -75,6 +77,42 @@ def test_every_source_meets_its_target_to_the_word(spark, rows):
     assert Counter((row.doc_id, row.taken) for row in again) == Counter((row.doc_id, row.taken) for row in report)
 
 
+def plain_targets(sizes: Counter) -> dict:
+    """Share all words by weight, cut what is above a cap, and share that among the others until nothing is."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
+    targets, excess = dict.fromkeys(sizes, Fraction(0)), Fraction(sizes.total())
+    while excess:
+        for source, weight in weights.items():
+            targets[source] += excess * weight / sum(weights.values())
+        full = [source for source in weights if targets[source] > 3 * sizes[source]]
+        excess = sum(targets[source] - 3 * sizes[source] for source in full)
+        targets |= {source: 3 * sizes[source] for source in full}
+        weights = {source: weight for source, weight in weights.items() if source not in full}
+    return targets
+
+
+def test_the_shards_take_what_going_round_each_source_takes(spark):
+    chance = random.Random(3)
+    texts = [very_long_text(), *ODD_TEXTS, *(prose(chance, chance.randrange(1, 900)) for _ in range(200))]
+    sources = chance.choices(["", "A", "b", "c", "é", None], [1, 2, 4, 8, 30, 3], k=len(texts))
+    sources[:2] = "long", "wordless"
+    sizes, source_sizes = [len(words_of(text, BETWEEN_SPACES)) for text in texts], Counter()
+    for source, size in zip(sources, sizes):
+        source_sizes[source] += size
+    targets = plain_targets(source_sizes)
+
+    docs = frame(spark, [(n, *row, "own") for n, row in enumerate(zip(texts, sources))], DOCS)
+    report = plan_mix(docs, source_weights, MixRule(whole_documents=False, shard_words=40_000)).taken().collect()
+    left, taken = {source: round(target) for source, target in targets.items()}, Counter()
+    for _, n in 3 * sorted((row.order, row.doc_id) for row in report):
+        words = min(sizes[n], left[sources[n]])
+        taken[n] += words
+        left[sources[n]] -= words
+    assert sorted((row.doc_id, row.size, row.source_size, row.target, row.taken) for row in report) == [
+        (n, sizes[n], source_sizes[source], float(targets[source]), taken[n]) for n, source in enumerate(sources)
+    ]
+
+
 def test_shards_hold_whole_unchanged_documents_of_all_sources(spark, rows):
     docs = frame(spark, rows, DOCS)
     mixed = plan_mix(docs, {"a": 1, "é": 1}, SMALL_SHARDS).rows(docs, "number").collect()
