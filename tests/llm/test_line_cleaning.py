@@ -72,6 +72,20 @@ def test_cleaned_texts_equal_those_of_judging_line_by_line(spark):
         assert row.kept == (not row.base_failed and 10 * left >= 6 * row.word_chars)
 
 
+def test_a_widely_shared_line_goes_in_any_language_but_copies_keep_theirs(spark):
+    chance, rules = random.Random(3), LineRules(min_sharing_texts=20)
+    footer, rare, own = "Alle Rechte vorbehalten.", "Danke fürs Lesen.", "That is all."
+    bodies = [prose(chance, 60).replace("\n", " ") for _ in range(70)]
+    footed = [f"\n{body}\n{footer}" for body in bodies[:19]]
+    spared = [f"A text of short lines.\n{footer}", *(f"{body}\n{rare}" for body in bodies[20:39] * 2), None, ""]
+    spared += [f"{BODY}\n{own}\n{edited}" for edited in bodies[40:]]
+    docs = documents(spark, spared + footed, partitions=3)
+    cleaned = [row for _, row in sorted(by_id(clean_lines(docs, rules)).items())]
+    assert [row.clean_text for row in cleaned] == spared + [f"\n{body}" for body in bodies[:19]]
+    assert [row.n_boilerplate_lines for row in cleaned] == [0] * len(spared) + [1] * len(footed)
+    assert clean_lines(docs, LineRules(min_sharing_texts=None)).where("clean_text != text").isEmpty()
+
+
 def test_a_document_is_rejected_only_above_the_allowed_loss(spark):
     texts = ["abcde.\nabcd", "abcde.\nabcde", "ab.\n\nab.\ncd."]
     rows = by_id(clean_lines(documents(spark, texts), LineRules(min_words=1)))

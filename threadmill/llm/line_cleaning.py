@@ -4,6 +4,7 @@ The line rules follow those published for C4 (Raffel et al., 2020) and RefinedWe
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, owners, sums
-from threadmill.llm.tasks import Columns, with_text_columns
+from threadmill.llm.tasks import Columns, staged_result, with_text_columns
 from threadmill.llm.words import BETWEEN_SPACES, Words
+from threadmill.operators.scaling import join_lookup
+from threadmill.sources.folders import staged
 
 SYMBOLS = "#*$%&|<>"
 
@@ -40,6 +43,9 @@ BOILERPLATE = (
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*[\s\v]*$"""
 _PILED_PUNCTUATION = r"[!?]{2}|[#*$%&|<>]{2}"
 
+# The texts that hold one line are spread over this many keys when they learn how many they are.
+_SALTS = 1024
+
 _RESULTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, n_punctuation_lines long, n_navigation_lines long, "
@@ -59,6 +65,36 @@ class LineRules:
     max_words_per_menu_entry: int = 3
     max_boilerplate_words: int = 20
     boilerplate: tuple[str, ...] = BOILERPLATE
+    min_sharing_texts: int | None = 100
+    min_sharing_ratio: int = 10
+
+
+def _shared_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """The hash of each text that has short lines which many other texts have too, and those lines' numbers.
+
+    Only hashes are shuffled. Copies of a text count once. Near copies share their long lines as well, so a short
+    line counts only if it is far more widespread than those of its text.
+    """
+    text, short = F.col("text").cast("string"), rf"^\s*+(?:\S++\s*+){{0,{rules.max_boilerplate_words}}}+\z"
+    numbered = docs.select(F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
+    lines = staged(
+        numbered.where(F.col("line").rlike(r"\S"))
+        .groupBy("version", F.xxhash64("line").alias("mark"), F.col("line").rlike(short).alias("short"))
+        .agg(F.min("number").alias("number"))
+    ).withColumn("salt", F.pmod("version", F.lit(_SALTS)))
+    counts = lines.groupBy("mark", "salt").agg(F.expr("sum(count(*)) over (partition by mark) as holders"))
+    suspect = f"short and holders >= {rules.min_sharing_texts}"
+    return (
+        join_lookup(lines, staged(counts.where("holders > 1")), ["mark", "salt"], "left")
+        .groupBy("version")
+        .agg(
+            F.expr("avg(ifnull(holders, 1)) filter (where not short) as usual"),
+            F.expr(f"collect_list(struct(number, holders)) filter (where {suspect}) as suspects"),
+        )
+        .selectExpr("version", f"filter(suspects, line -> line.holders >= {rules.min_sharing_ratio} * usual) as found")
+        .where("size(found) > 0")
+        .select("version", "found.number")
+    )
 
 
 def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
@@ -130,7 +166,7 @@ def _failures(lines: _Lines, vocabulary: pa.Array, rules: LineRules) -> dict[str
     }
 
 
-def _clean(texts: pa.Array, rules: LineRules) -> Columns:
+def _clean(texts: pa.Array, shared: pa.ListArray | None = None, *, rules: LineRules) -> Columns:
     words = Words(texts, BETWEEN_SPACES, lower=False)
     lines = _Lines(words)
     spelling, spelling_bounds = bytes_of(words.vocabulary)
@@ -138,6 +174,9 @@ def _clean(texts: pa.Array, rules: LineRules) -> Columns:
     symbols = lines.total(sums(np.isin(np.arange(256), list(SYMBOLS.encode()))[spelling], spelling_bounds))
 
     failures = _failures(lines, words.vocabulary, rules)
+    if shared is not None:
+        first_lines = np.repeat(lines.bounds[:-1], shared.value_lengths().fill_null(0).to_numpy())
+        failures["boilerplate"][first_lines + shared.flatten().to_numpy()] = True
     removed = np.logical_or.reduce(list(failures.values()))
     word_chars, lost = sums(characters, lines.bounds), sums(characters * removed, lines.bounds)
     repeats = _words_in_repeated_triples(words)
@@ -168,7 +207,12 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     * punctuation, if it is short and ends no sentence, or too many of its words carry piled-up marks;
     * navigation, if it is a menu of short entries, or a lone entry such as "Read more";
-    * boilerplate, if it is short and has a stock phrase as whole words, or equals an earlier line of its text.
+    * boilerplate, if it equals an earlier line of its text, or is short and either has a stock phrase as whole
+      words or is widely shared.
+
+    A line is widely shared if ``min_sharing_texts`` different texts in ``docs`` have it, and that is
+    ``min_sharing_ratio`` times as many as have its own text's long lines on average. This finds footers and banners
+    in any language, and spares copies and texts without long lines. Set the former to None to shuffle nothing.
 
     ``n_<rule>_lines`` count these, ``clean_text`` has the other lines, and ``lost_share`` is the removed
     share of ``word_chars``, the code points in words. ``n_words``, ``n_symbols``, ``n_dup_lines`` and
@@ -180,5 +224,12 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     empty text stays as it is, counts 0 throughout and is not kept. A very long one takes about 30 times its size in
     memory, and an empty table gives no rows.
     """
-    cleaned = with_text_columns(docs, lambda texts: _clean(texts, rules), _RESULTS)
+    clean = partial(_clean, rules=rules)
+    if rules.min_sharing_texts is None:
+        cleaned = with_text_columns(docs, clean, _RESULTS)
+    else:
+        version, numbers = ("_" * max(map(len, docs.columns)) + name for name in ("version", "numbers"))
+        shared = staged_result(docs.sparkSession, partial(_shared_lines, docs, rules)).toDF(version, numbers)
+        marked = join_lookup(docs.withColumn(version, F.expr("xxhash64(string(text))")), shared, [version], "left")
+        cleaned = with_text_columns(marked, clean, _RESULTS, beside=[F.col(numbers)]).drop(version, numbers)
     return cleaned.withColumn("clean_text", F.coalesce("clean_text", "text"))

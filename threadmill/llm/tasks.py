@@ -1,6 +1,6 @@
 """Running vectorised Python inside Spark tasks in bounded memory."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
@@ -77,27 +77,30 @@ def map_portions(
 
 def with_text_columns(
     docs: DataFrame,
-    compute: Callable[[pa.Array], Columns],
+    compute: Callable[..., Columns],
     schema: str,
     capacity: int = PORTION_BYTES,
     source: Column | None = None,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from portions of ``source``, by default ``text``.
 
-    Only the texts go to Python. Columns of ``docs`` with the same names are replaced; all others stay.
+    Only the texts go to Python, and the values ``beside`` them as further arguments. Columns of ``docs`` with the
+    same names are replaced; all others stay.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def text_columns(texts: pa.Array) -> pa.Array:
-        parts = [_batch(compute(texts[rows]), arrow_schema) for rows in text_portions(texts, capacity)]
+    def text_columns(*inputs: pa.Array) -> pa.Array:
+        cut = ([values[rows] for values in inputs] for rows in text_portions(inputs[0], capacity))
+        parts = [_batch(compute(*portion), arrow_schema) for portion in cut]
         structs = [part.to_struct_array() for part in parts]
         return pa.chunked_array(structs, pa.struct(arrow_schema)).combine_chunks()
 
     holder, source = "_" * (1 + max(map(len, docs.columns))), F.col("text").cast("string") if source is None else source
     # Marked so that a filter on the result does not make Catalyst evaluate the function twice.
-    computed = docs.withColumn(holder, text_columns.asNondeterministic()(source))
+    computed = docs.withColumn(holder, text_columns.asNondeterministic()(source, *beside))
     return computed.withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
 
 
