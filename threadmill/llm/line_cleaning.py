@@ -43,7 +43,7 @@ BOILERPLATE = (
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*[\s\v]*$"""
 _PILED_PUNCTUATION = r"[!?]{2}|[#*$%&|<>]{2}"
 
-# The texts that hold one line are spread over this many keys when they learn how many they are.
+# The texts that hold one line, and the copies of one text, are spread over this many keys in a join.
 _SALTS = 1024
 
 _RESULTS = (
@@ -97,6 +97,21 @@ def _shared_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
+def _with_shared_lines(docs: DataFrame, rules: LineRules, name: str) -> DataFrame:
+    """Add the numbers of each text's widely shared lines. Their table grows with the corpus, so it is not broadcast."""
+    keys = {
+        f"{name}_version": F.expr("xxhash64(string(text))"),
+        f"{name}_salt": F.pmod(F.xxhash64("doc_id" if "doc_id" in docs.columns else "text"), F.lit(_SALTS)),
+    }
+
+    def salted() -> DataFrame:
+        copies = docs.select(*keys.values()).toDF("version", "salt").distinct()
+        return copies.join(_shared_lines(docs, rules), "version")
+
+    shared = staged_result(docs.sparkSession, salted).toDF(*keys, name).hint("shuffle_hash")
+    return join_lookup(docs.withColumns(keys), shared, list(keys), "left").drop(*keys)
+
+
 def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
     found = pc.match_substring_regex(strings.view(pa.large_string()), pattern)
     return found.to_numpy(zero_copy_only=False)
@@ -212,7 +227,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     A line is widely shared if ``min_sharing_texts`` different texts in ``docs`` have it, and that is
     ``min_sharing_ratio`` times as many as have its own text's long lines on average. This finds footers and banners
-    in any language, and spares copies and texts without long lines. Set the former to None to shuffle nothing.
+    in any language, and spares copies and texts without long lines. It shuffles the texts once; with
+    ``min_sharing_texts=None``, nothing is shuffled.
 
     ``n_<rule>_lines`` count these, ``clean_text`` has the other lines, and ``lost_share`` is the removed
     share of ``word_chars``, the code points in words. ``n_words``, ``n_symbols``, ``n_dup_lines`` and
@@ -228,8 +244,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     if rules.min_sharing_texts is None:
         cleaned = with_text_columns(docs, clean, _RESULTS)
     else:
-        version, numbers = ("_" * max(map(len, docs.columns)) + name for name in ("version", "numbers"))
-        shared = staged_result(docs.sparkSession, partial(_shared_lines, docs, rules)).toDF(version, numbers)
-        marked = join_lookup(docs.withColumn(version, F.expr("xxhash64(string(text))")), shared, [version], "left")
-        cleaned = with_text_columns(marked, clean, _RESULTS, beside=[F.col(numbers)]).drop(version, numbers)
+        shared = "_" * (1 + max(map(len, docs.columns)))
+        marked = _with_shared_lines(docs, rules, shared)
+        cleaned = with_text_columns(marked, clean, _RESULTS, beside=[F.col(shared)]).drop(shared)
     return cleaned.withColumn("clean_text", F.coalesce("clean_text", "text"))
