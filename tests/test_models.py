@@ -108,6 +108,16 @@ def test_a_users_model_is_loaded_once_per_worker(spark, tmp_path):
     assert len(workers) == len(set(workers)) < 40
 
 
+def test_one_worker_runs_all_models_of_a_task(make):
+    def load():
+        return lambda texts: [[os.getpid(), len(text)] for text in texts]
+
+    own = replace(make.labeller(), models={task: BatchModel(["worker", "length"], load) for task in LABEL_TASKS})
+    rows = own.logits(make.comments(("a", "one"), ("b", "😂"), ("c", None))).collect()
+    assert sorted(row.theme_logits[1] for row in rows) == [len("one"), len(":joy:")]
+    assert all(row[f"{task}_logits"] == row.theme_logits for row in rows for task in LABEL_TASKS)
+
+
 def test_zero_shot_themes_compare_entailment_within_each_pair(make):
     pair_logits = {"about Gaming": [6, 0, 5], "about Music": [-1, -1, 1], "about Movies": [0, 0, 0]}
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import regex
 from numpy.typing import ArrayLike
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import TOKEN_PATTERN
@@ -56,9 +56,13 @@ class BatchModel:
 
     def add_logits(self, texts: DataFrame, output: str) -> DataFrame:
         """Add the logits for the column ``comment``."""
+        return add_worker_logits(texts, {output: self})
+
+    def logits(self, spark: SparkSession) -> Column:
+        """The logits for the column ``comment``."""
         if self._slot is None:
             # A worker keeps its copy of a broadcast value between tasks, and with it the loaded model.
-            self._slot = texts.sparkSession.sparkContext.broadcast({"load": cloudpickle.dumps(self._load)})
+            self._slot = spark.sparkContext.broadcast({"load": cloudpickle.dumps(self._load)})
         slot, classes, batch_size = self._slot, len(self.labels), self.batch_size
 
         @F.arrow_udf("array<double>")
@@ -69,8 +73,18 @@ class BatchModel:
             offsets = np.arange(len(logits) + 1, dtype=np.int32) * classes
             return pa.ListArray.from_arrays(offsets, logits.ravel())
 
-        # Spark cannot plan a Python function whose argument holds lambdas, as the naming of emoji does.
-        return with_costly_column(texts, "comment", F.col("comment")).withColumn(output, batch_logits("comment"))
+        return batch_logits("comment")
+
+
+def add_worker_logits(texts: DataFrame, models: Mapping[str, BatchModel]) -> DataFrame:
+    """Add each model's logits for ``comment``, in a column named by its key.
+
+    A task sends its texts once, to one Python worker that runs all the models. With a step per model there would be
+    a worker per model and core, and since Spark hands them out at random, each would end up loading every model.
+    """
+    # Spark cannot plan a Python function whose argument holds lambdas, as the naming of emoji does.
+    plain = with_costly_column(texts, "comment", F.col("comment"))
+    return plain.withColumns({output: model.logits(texts.sparkSession) for output, model in models.items()})
 
 
 def entailment_model(

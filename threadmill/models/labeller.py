@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.emoji import EmojiNames
 from threadmill.functions.logits import best_label
 from threadmill.functions.text import tokens
+from threadmill.models.batch import BatchModel, add_worker_logits
 from threadmill.models.weights import WeightModel, add_joined_logits, add_joint_logits, load_weight_models
 from threadmill.operators.scaling import with_costly_column
 from threadmill.schemas import LABEL_TASKS
@@ -44,7 +45,9 @@ def add_logits(texts: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     tables = {column: model for column, model in columns.items() if isinstance(model, WeightModel)}
     inline = {column: model for column, model in tables.items() if model.inline is not None}
     joined = {column: model for column, model in tables.items() if model.inline is None}
+    batched = {column: model for column, model in columns.items() if isinstance(model, BatchModel)}
     scored = add_joined_logits(texts, joined) if joined else texts
+    scored = add_worker_logits(scored, batched) if batched else scored
     scored = add_joint_logits(scored, inline) if len(inline) > 1 else scored
     for column, model in columns.items():
         if column not in scored.columns:
