@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, frame, prose
+from tests.llm.corpus import by_id, documents, frame, prose, very_long_text
 from threadmill.llm.lattice import END, PieceModel, read_piece_scores
 from threadmill.llm.lm_scoring import score_documents
 from threadmill.llm.queries import PIECES, tokenizer_file
@@ -80,6 +80,15 @@ def test_documents_get_their_marginal_probability(spark, prior_uses, common_word
     assert Counter(row[:5] for row in scored) == counts
 
 
+def test_a_very_long_text_scores_as_its_two_halves_do(spark):
+    text, pieces = very_long_text(), read_piece_scores(tokenizer_file(PIECES))
+    middle = text.index(" ", len(text) // 2)
+    docs = documents(spark, [text, "", text[:middle], text[middle:]])
+    whole, empty, head, tail = sorted(score_documents(docs, pieces, F.lit(True)).collect())
+    assert whole.n_tokens == len(text.split()) + 1
+    assert whole.score + empty.score == pytest.approx(head.score + tail.score)
+
+
 def test_learning_favours_held_out_texts_of_the_same_kind(spark):
     chance, pieces = random.Random(1), read_piece_scores(tokenizer_file(PIECES))
     texts = [prose(chance, 300) for _ in range(100)]
