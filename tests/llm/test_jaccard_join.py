@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words_of
-from threadmill.llm import voronoi
+from threadmill.llm import regions, voronoi
 from threadmill.llm.jaccard_join import drop_near_duplicates, group_documents, similar_documents
-from threadmill.llm.shingles import PARTS_PER_SPARE, Similarity, shingle_sets, signatures
+from threadmill.llm.shingles import PARTS_PER_SPARE, Similarity, shingle_sets, signatures, telling_shingles
 from threadmill.llm.words import BETWEEN_SPACES
 
 PAIRS_OF_WORDS = Similarity(shingle_words=2, percent=80)
@@ -41,6 +42,15 @@ def crowded_corpus() -> list[str | None]:
     return texts
 
 
+def templated_pages(count: int, values: int = 10**9) -> list[str]:
+    """Pages of 100 words that differ in eight fields, which is a little too much for a link."""
+    chance = random.Random(count)
+    return [
+        " ".join(f"value{chance.randrange(values)}" if place % 12 == 6 else f"w{place}" for place in range(100))
+        for _ in range(count)
+    ]
+
+
 def plain_links(texts: list[str | None], similarity: Similarity) -> dict[tuple[int, int], float]:
     def shingles(words: list[str]) -> set[tuple[str, ...]]:
         starts = range(max(len(words) - similarity.shingle_words + 1, 1))
@@ -116,6 +126,50 @@ def test_no_link_between_different_sets_is_lost(spark, percent):
     assert sorted(pairs) == sorted((*pair, value) for pair, value in expected.items())
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=2), st.integers(1, 5), st.integers(20, 100))
+def test_linked_sets_with_telling_shingles_share_one(sets, sampled, percent):
+    arrays = [np.array(sorted(each), np.uint64) for each in sets]
+    shingles, bounds = telling_shingles(arrays, arrays[:sampled], percent)
+    for (a, listed_a), (b, listed_b) in combinations(zip(sets, map(set, np.split(shingles, bounds[1:-1]))), 2):
+        if listed_a and listed_b and 100 * len(a & b) >= percent * len(a | b):
+            assert listed_a & listed_b
+
+
+def test_a_task_compares_the_pages_of_a_template_only_with_those_that_could_link(monkeypatch):
+    texts = templated_pages(1000)
+    sets = np.fromiter(shingle_sets(pa.array([*texts, texts[7] + " more"]), 2), object)
+    measured, measure = [], voronoi.linked_pairs
+    monkeypatch.setattr(voronoi, "linked_pairs", lambda a, b, s: measured.append(len(a) * len(b)) or measure(a, b, s))
+    ((_, roots, _),) = voronoi.join_region(sets, np.ones(len(sets), bool), PAIRS_OF_WORDS, spanning=True)
+    assert roots.tolist() == [*range(1000), 7]
+    assert sum(measured) <= 2 * len(sets)
+
+
+@pytest.mark.parametrize("spanning", [True, False])
+def test_the_pages_of_a_template_keep_their_links_without_meeting_in_all_pairs(spark, monkeypatch, spanning):
+    chance, texts = random.Random(2), templated_pages(700, values=3000)
+    texts += [edited(chance, text, chance.randrange(1, 7)) for text in texts[:30]]
+    # The bare template has few shingles of its own, and links with the pages that fill in only their first fields.
+    for last in (0, 10, 20, 30, 60):
+        texts.append(" ".join(word for n, word in enumerate(texts[last].split()) if n < last or word.startswith("w")))
+    links, pairs, join = plain_links(texts, PAIRS_OF_WORDS), [], regions._join_in_tasks
+
+    def counting(members, *settings):
+        by_region = members.groupBy("region").agg(F.expr("count_if(home) * count(*) as pairs"))
+        pairs.append(by_region.groupBy().sum("pairs").first()[0])
+        return join(members, *settings)
+
+    monkeypatch.setattr(regions, "_join_in_tasks", counting)
+    if spanning:
+        grouped = sorted(group_documents(documents(spark, texts), PAIRS_OF_WORDS, block_sets=64).collect())
+        assert [row.component_id for row in grouped] == plain_components(len(texts), links)
+    else:
+        found = similar_documents(documents(spark, texts), PAIRS_OF_WORDS, block_sets=64).collect()
+        assert sorted(found) == sorted((*pair, value) for pair, value in links.items())
+    assert len(links) >= 25 and pairs[0] < len(texts) ** 2 / 10
+
+
 def test_the_threshold_is_exact(spark):
     words = [f"w{number}" for number in range(100)]
     texts = [" ".join(words), " ".join(words[:85]), " ".join(words[16:])]

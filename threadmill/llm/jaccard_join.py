@@ -5,7 +5,8 @@
    tell them apart. The first regions therefore come from :func:`~threadmill.llm.shingles.signatures`,
    which lose no link: a set is replicated to the region of the first document with each of its signatures.
 3. A region too large for a task is divided into the Voronoi cells of sampled pivots, with the sets in each
-   cell's window replicated into it, level after level. One that pivots cannot divide is cut into tiles.
+   cell's window replicated into it, level after level. One that pivots cannot divide, such as the pages of one
+   template, is parted by its rare shingles, and what remains of it is cut into tiles.
 4. Tasks go on dividing their regions in the same way, and measure the remaining pairs exactly.
 
 Shingles are compared by 64-bit hashes.

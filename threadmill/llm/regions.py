@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.shingles import Similarity
+from threadmill.llm.arrays import as_lists
+from threadmill.llm.shingles import Similarity, telling_shingles
 from threadmill.llm.tasks import Columns, map_batches
 from threadmill.llm.voronoi import SAMPLE_SETS, assign, choose_pivots, join_region, linked_pairs, saves_work
-from threadmill.operators.scaling import deal_out
+from threadmill.operators.scaling import deal_out, join_lookup
 from threadmill.sources.folders import staged
 
 MAX_LEVELS = 4
@@ -28,7 +29,7 @@ _LINKS_PER_BATCH = 65_536
 _MEMBER = ["region", "doc_id", "home", "shingles"]
 _LINK = ["left", "right", "similarity"]
 
-# From a region's sample and a block of its rows: which rows go on, whether at home, and a number for each.
+# From a region's sample and a block of its rows: which rows go on, whether at home, and a value for each.
 Placement = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, pa.Array]]
 
 
@@ -60,15 +61,15 @@ def _join_in_tasks(members: DataFrame, similarity: Similarity, spanning: bool) -
     return map_batches(ordered, join, "left long, right long, similarity double")
 
 
-def _place(crowded: DataFrame, placement: Placement, number: str) -> DataFrame:
+def _place(crowded: DataFrame, placement: Placement, name: str, kind: str = "long") -> DataFrame:
     """Apply ``placement`` to every block. All blocks of a region get the same sample of its home rows."""
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("sampled", "descending"), ("doc_id", "ascending"), ("shingles", "ascending")])
         sampled = rows["sampled"].to_numpy().sum()
-        chosen, home, numbers = placement(rows[:sampled], rows[sampled:])
+        chosen, home, values = placement(rows[:sampled], rows[sampled:])
         rows = rows[sampled:].take(chosen)
-        return pa.table([rows["region"], rows["doc_id"], home, rows["shingles"], numbers], [*_MEMBER, number])
+        return pa.table([rows["region"], rows["doc_id"], home, rows["shingles"], values], [*_MEMBER, name])
 
     luck = F.xxhash64("doc_id", "region")
     rows = crowded.select(*_MEMBER, F.lit(False).alias("sampled"), F.pmod(luck, "blocks").alias("block"))
@@ -78,7 +79,7 @@ def _place(crowded: DataFrame, placement: Placement, number: str) -> DataFrame:
         .agg(F.min(F.struct(luck, F.struct(*_MEMBER).alias("row"))).alias("drawn"))
         .selectExpr("drawn.row.*", "true", "explode(sequence(0, blocks - 1))")
     )
-    schema = f"region long, doc_id long, home boolean, shingles binary, {number} long"
+    schema = f"region long, doc_id long, home boolean, shingles binary, {name} {kind}"
     return staged(rows.union(samples).groupBy("region", "block").applyInArrow(place, schema))
 
 
@@ -123,6 +124,47 @@ def _sizes(members: DataFrame, block_sets: int) -> DataFrame:
     return staged(sizes.where("has_pair").drop("has_pair"))
 
 
+def _meetings(told: DataFrame, block_sets: int) -> DataFrame:
+    """The new regions in which a document ``meets`` all others of its region that have one of its ``telling``
+    shingles, and the ``copies`` of it that they take. Shingles with the same first holder share such a region.
+    """
+    held = told.selectExpr("region", "doc_id", "explode(telling) as shingle")
+    holders = held.groupBy("region", "shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = join_lookup(held, holders.where("first < last"), ["region", "shingle"])
+    visits = staged(shared.selectExpr("region", "doc_id", "xxhash64(first, region) as meeting").distinct())
+    sizes = visits.groupBy("meeting").agg(F.expr(f"ceil(count(*) / {block_sets}) as blocks"))
+    return (
+        join_lookup(visits, sizes, ["meeting"])
+        .groupBy("region", "doc_id")
+        .agg(F.collect_list("meeting").alias("meets"), F.sum("blocks").alias("copies"))
+    )
+
+
+def _sift(members: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Part the pages of one template, which are all about equally far from any pivot, by what else they hold.
+
+    Sets with telling shingles become visitors, and meet each other only in the regions of those shingles. A set
+    stays at home if tiles would take fewer copies of it, and a region stays as it is unless it loses home rows.
+    """
+    large = _sizes(members, block_sets).where("home_blocks > 1")
+    if large.isEmpty():
+        return members
+
+    def tell(sample: pa.Table, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        sets, sampled = (_sets(table["shingles"].to_pylist()) for table in (rows, sample))
+        shingles, bounds = telling_shingles(sets, sampled, similarity.percent)
+        return np.arange(len(rows)), rows["home"].to_numpy(), as_lists(shingles.view(np.int64), bounds)
+
+    told = _place(members.join(large, "region"), tell, "telling", "array<long>")
+    planned = join_lookup(told.join(large, "region"), _meetings(told, block_sets), ["region", "doc_id"], "left")
+    rows = staged(planned.selectExpr(*_MEMBER, "meets", "size(telling) > 0 and nvl(copies, 0) <= home_blocks as apart"))
+    verdicts = rows.groupBy("region").agg(F.expr("count_if(not apart) < count_if(home) as sifted"))
+    rows = rows.join(staged(verdicts), "region")
+    staying = rows.selectExpr("region", "doc_id", "if(sifted, not apart, home)", "shingles")
+    meeting = rows.where("sifted and apart").selectExpr("explode(meets)", "doc_id", "home", "shingles")
+    return members.join(large, "region", "left_anti").union(staying).union(meeting)
+
+
 def _tiles(members: DataFrame, block_sets: int) -> DataFrame:
     """A region for each two blocks of which the first holds home rows: exact wherever pivots do not help."""
     visitor_blocks = "(blocks - home_blocks + 1)"
@@ -157,6 +199,6 @@ def join_regions(members: DataFrame, similarity: Similarity, spanning: bool, blo
             undivided.append(placed.where("cell is null").select(_MEMBER))
             members = placed.dropna(subset="cell").withColumn("region", F.xxhash64("region", "cell")).drop("cell")
     if undivided:
-        small.append(_tiles(reduce(DataFrame.union, undivided), block_sets))
+        small.append(_tiles(_sift(reduce(DataFrame.union, undivided), similarity, block_sets), block_sets))
     joined = _join_in_tasks(reduce(DataFrame.union, small), similarity, spanning)
     return reduce(DataFrame.union, links, joined).where("left != right")

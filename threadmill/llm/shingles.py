@@ -1,13 +1,13 @@
 """Sets of word shingles, and signatures that two similar sets are certain to share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from threadmill.llm.arrays import distinct, scramble
+from threadmill.llm.arrays import bounds_of, distinct, first_of_runs, scramble, sums
 from threadmill.llm.words import BETWEEN_SPACES, Words, hashes
 
 _MIN_PARTS = 8
@@ -51,6 +51,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     ]
 
 
+def telling_shingles(
+    sets: Sequence[np.ndarray], sample: Sequence[np.ndarray], percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A list of shingles for each set, and their bounds. Two linked sets whose lists are not empty share an entry.
+
+    The *template* is what any two sets of the ``sample`` have in common. If two sets share nothing else and yet
+    link, one of them has enough of the template to link with another of its own size. Such a set lists nothing,
+    and every other set lists all its shingles outside the template.
+    """
+    sampled, shingles = np.sort(np.concatenate(sample)), np.concatenate(sets)
+    template, sizes = distinct(sampled[~first_of_runs(sampled)]), np.array([len(each) for each in sets])
+    outside = np.searchsorted(template, shingles) == np.searchsorted(template, shingles, "right")
+    own = sums(outside, bounds_of(sizes))
+    lists = (100 + percent) * (sizes - own) < 2 * percent * sizes
+    return shingles[outside & np.repeat(lists, sizes)], bounds_of(own * lists)
+
+
 def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Numbers of parts, each with signatures. Two different sets that link have a number of parts in common
     for which they share more than ``parts / PARTS_PER_SPARE`` signatures.

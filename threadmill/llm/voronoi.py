@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from threadmill.llm.arrays import bounds_of, distinct, owners
-from threadmill.llm.shingles import Similarity
+from threadmill.llm.shingles import Similarity, telling_shingles
 
 # Sets that are farther than this from every pivot form the outer cell.
 CELL_RADIUS = 0.5
@@ -89,15 +89,20 @@ def saves_work(members: np.ndarray, homes: np.ndarray) -> bool:
     return members.sum(axis=0) @ homes.sum(axis=0) < _MAX_WORK_LEFT * len(members) * homes.sum()
 
 
-def _leaves(sets: np.ndarray, rows: np.ndarray, home: np.ndarray, radius: float) -> Iterator[tuple]:
-    """Divide a region by pivots again and again. Yields blocks of rows whose pairs remain to be measured."""
+def _leaves(sets: np.ndarray, rows: np.ndarray, home: np.ndarray, similarity: Similarity) -> Iterator[tuple]:
+    """Divide a region by pivots again and again. Yields blocks of rows whose pairs remain to be measured.
+
+    Where pivots save nothing, the sets with too many shingles that no other has need not meet each other.
+    """
     if len(rows) > LEAF_SETS and home.sum() > SAMPLE_SETS:
         sample = sets[np.random.default_rng(0).choice(rows[home], SAMPLE_SETS, replace=False)]
-        members, homes = assign(sets[rows], home, sample[choose_pivots(sample)], radius)
+        members, homes = assign(sets[rows], home, sample[choose_pivots(sample)], similarity.radius)
         if saves_work(members, homes):
             for inside, at_home in zip(members.T, homes.T):
-                yield from _leaves(sets, rows[inside], at_home[inside], radius)
+                yield from _leaves(sets, rows[inside], at_home[inside], similarity)
             return
+        plain = np.diff(telling_shingles(sets[rows], sets[rows], similarity.percent)[1]) == 0
+        home = min(home, plain, key=np.count_nonzero)
     ordered = np.concatenate([rows[home], rows[~home]])
     for first in range(0, home.sum(), LEAF_SETS):
         block = ordered[first : min(first + LEAF_SETS, home.sum())]
@@ -121,13 +126,14 @@ def join_region(sets: np.ndarray, home: np.ndarray, similarity: Similarity, span
     """
     rows = np.arange(len(sets))
     roots = rows.copy()
-    for left, right in _leaves(sets, rows, home, similarity.radius):
+    for left, right in _leaves(sets, rows, home, similarity):
         if spanning and np.ptp(roots[np.concatenate([left, right])]) == 0:
             continue
         in_left, in_right, similarities = linked_pairs(sets[left], sets[right], similarity)
         if spanning:
             _unite(roots, left[in_left], right[in_right])
         else:
-            yield left[in_left], right[in_right], similarities
+            wanted = home[left[in_left]] | home[right[in_right]]
+            yield left[in_left[wanted]], right[in_right[wanted]], similarities[wanted]
     if spanning:
         yield rows, roots, np.full(len(rows), np.nan)
