@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, very_long_text
+from threadmill.llm import byte_bpe
 from threadmill.llm.byte_bpe import SPLIT_PATTERN, Encoder, Vocabulary, byte_characters, decode_ids, encode_texts
 from threadmill.llm.queries import BYTE_RANKS, byte_token_digests, table, tokenizer_file
 
@@ -85,6 +86,18 @@ def test_merges_behave_as_ranks_do_even_if_no_training_would_give_them(seed, pat
     assert encoded.to_pylist() == list(map(by_ranks(ranks, pattern), texts))
 
 
+@pytest.mark.parametrize("chunk_bytes", [0, 5, 4096])
+def test_long_stretches_without_a_space_are_cut_without_changing_an_id(encoder, monkeypatch, chunk_bytes):
+    chance, pieces = random.Random(1), [*"ab7_'{}.\n\t\x00\x1c、。，漢字語ですé²\u3040\u3000", "'s", "'ll", "😀"]
+    texts = ["".join(chance.choices(pieces, k=size)) for size in (60_000, 0, 3, 9000)]
+    texts.append("。".join(map(chr, range(0x3000, 0xA000))))
+    given, encode = [], encoder._encode_chunks
+    monkeypatch.setattr(byte_bpe, "_LONG_CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(encoder, "_encode_chunks", lambda chunks: given.append(chunks.to_pylist()) or encode(chunks))
+    assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts] == list(map(plain_encoder(), texts))
+    assert max(map(len, given[0])) < chunk_bytes + 500
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary.from_ranks({b"a": 0})

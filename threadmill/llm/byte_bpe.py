@@ -9,7 +9,8 @@ import base64
 import codecs
 import json
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -31,6 +32,10 @@ _PORTION_BYTES, _BYTES_PER_CALL, _CHUNKS_PER_LINE = 2 * 1024 * 1024, 128 * 1024,
 # The bytes with which the UTF-8 form of a white space character can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
+_LONG_CHUNK_BYTES = 4096
+# An ASCII letter or digit, a hiragana or a Han character, before any other ASCII or an ideographic comma or stop.
+_WORD_END = re.compile(r"(?:[0-9A-Za-z]|\xe3\x81[\x81-\xbf]|[\xe5-\xe8]..)(?=[^0-9A-Za-z\x80-\xff]|、|。|，)".encode())
+
 
 def byte_characters() -> str:
     """A character for each byte: the byte itself if it is visible in Latin-1, else the next one from U+0100 on."""
@@ -93,11 +98,21 @@ class Vocabulary:
         return pa.array(map(spelled.get, range(max(spelled) + 1)), pa.large_binary())
 
 
+def _word_ends(content: np.ndarray, cuts: np.ndarray) -> Iterator[int]:
+    """Further places at which a match of :data:`SPLIT_PATTERN` ends, enough to part the long chunks."""
+    for chunk in np.flatnonzero(np.diff(cuts) > _LONG_CHUNK_BYTES):
+        place = cuts[chunk]
+        while found := _WORD_END.search(content, place + _LONG_CHUNK_BYTES, cuts[chunk + 1]):
+            place = found.end()
+            yield place
+
+
 class Encoder:
     """Encodes batches of valid UTF-8 texts.
 
     :data:`SPLIT_PATTERN` always starts a match at a space that no white space follows. Texts are cut into
-    *chunks* there, and the library gets each distinct chunk of a batch once. Other patterns get whole texts.
+    *chunks* there, and the library gets each distinct chunk of a batch once. Long stretches without a space,
+    such as Chinese or minified code, are cut at the ends of words as well. Other patterns get whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -129,6 +144,8 @@ class Encoder:
         """The ids of each text. Null is the empty text."""
         content, bounds = bytes_of(texts)
         cuts = distinct(np.concatenate([bounds, self._sure_starts(content, bounds)]))
+        if self._cuts_at_spaces and (further := list(_word_ends(content, cuts))):
+            cuts = np.insert(cuts, np.searchsorted(cuts, further), further)
         chunks = as_binaries(content, cuts).dictionary_encode()
         by_chunk = self._encode_chunks(chunks.dictionary).take(chunks.indices)
         return as_lists(by_chunk.values, by_chunk.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
@@ -184,7 +201,7 @@ def encode_texts(
     The ids are an array or, ``packed``, little-endian unsigned 32-bit integers, as trainers read them.
     The tokens that share a character all span it. There are no special tokens, so their names are ordinary text.
     Bytes that are not valid UTF-8 count as U+FFFD. A null or empty text has no ids. A very long text takes about
-    20 times its size in memory, and a stretch without any space about 150 times. Every row gets its own result,
+    20 times its size in memory, and a stretch that cannot be cut about 150 times. Every row gets its own result,
     repeated or not, and an empty table gives none. Columns with the new names are replaced; all others stay.
     """
     encoder = per_worker(docs.sparkSession, lambda: Encoder(vocabulary))
