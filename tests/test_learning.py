@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.comparison import QUERIES, sql_rows
+from tests.traffic import shuffled_bytes
 from threadmill.functions.emoji import EmojiNames
 from threadmill.models.classes import Classes
 from threadmill.models.training import ModelTables
@@ -218,6 +219,33 @@ def test_a_rare_subject_is_found_in_a_vocabulary_spread_over_many_blocks(make, t
     assert subjects_among(make, texts, tmp_path) == [(None, 8000), (subject, 70)]
 
 
+def test_more_texts_are_not_shuffled_again_in_every_pass(make, tmp_path):
+    rng, subjects = random.Random(3), [INVENTED_WORDS[first : first + 6] for first in range(0, 72, 6)]
+
+    def shuffled(count):
+        texts = [rng.sample(subjects[n % 12], 4) + rng.sample(INVENTED_WORDS[72:200], 4) for n in range(count)]
+        found, moved = shuffled_bytes(lambda: subjects_among(make, texts, tmp_path / str(count)))
+        assert found == [(words, count // 12) for words in subjects]
+        return moved
+
+    assert (shuffled(24_000) - shuffled(6000)) / 18_000 < 300
+
+
+def test_subjects_do_not_depend_on_blocks_and_lanes(make, tmp_path, monkeypatch):
+    rng, subjects = random.Random(5), [INVENTED_WORDS[first : first + 6] for first in range(0, 24, 6)]
+    # With 73 words there are 73 axes, which no number of lanes divides evenly.
+    texts = [rng.sample(subjects[n % 4], 3) + rng.sample(INVENTED_WORDS[24:73], 3) for n in range(1200)]
+
+    def weights(folder):
+        assert subjects_among(make, texts, folder) == [(words, 300) for words in subjects]
+        model = learn.load_models(make.spark, str(folder), ["subject"])["subject"]
+        return {row[:2]: row[2] for row in rows_of(model.table, "label_pos", "token", "weight")}
+
+    whole = weights(tmp_path / "whole")
+    monkeypatch.setattr("threadmill.models.subjects.WORDS_PER_BLOCK", 16_384)
+    assert weights(tmp_path / "cut") == pytest.approx(whole, abs=1)
+
+
 def test_planted_subjects_are_found_despite_spam(make, tmp_path):
     rng = random.Random(4)
     subjects = [[first + second for second in "abcdef"] for first in "abcdefghijkl"]

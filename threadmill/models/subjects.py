@@ -7,13 +7,19 @@ weighted down the commoner it is.
 The similarity matrix is never built. A *basis* is a table with a row of ``cells`` per word, and a step of the
 subspace iteration is a join: each block of texts gets the rows of its own words, works out what it adds to them,
 and that is summed by word. Nothing as large as the vocabulary is collected or broadcast.
+
+A word's row is hundreds of times the size of one of its occurrences, and travels to every block that has the word. So
+texts are packed once into few, large blocks, which stay where they are for all steps. To keep the cores busy all the
+same, several *lanes* work on one block, each on its own share of the axes.
 """
 
 import hashlib
 import math
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 
 from threadmill.models.training import ModelTables
 from threadmill.models.weights import HUNDREDTHS
-from threadmill.operators.scaling import deal_out, first_per_key, spread
+from threadmill.operators.scaling import deal_out, first_per_key, spread, sums_before
 from threadmill.sources.folders import staged
 from threadmill.sources.tables import empty_table
 
@@ -41,19 +47,32 @@ MIN_STRENGTH = 1.3
 MIN_RELATIVE_LOADING = 0.3
 
 # The occurrences of words in a block of texts. This bounds what a task holds and has no effect on the result.
-WORDS_PER_BLOCK = 1 << 16
+WORDS_PER_BLOCK = 1 << 24
+# A task unpacks one piece at a time. Pieces with fewer uses per word count as larger, which bounds a block's words too.
+_PIECES_PER_BLOCK, _USES_PER_WORD, _MAX_LANES = 16, 16, 4
 _FIRST_WIDTH, _SPARE_AXES, _PASSES, _LEADING_WORDS_PER_AXIS = 80, 16, 9, 16
 
 # ``scale`` weights a word down, ``mean`` is its part in the sum of all texts, and ``blocks`` counts those it is in.
 _BASIS = "token string, scale double, mean double, blocks long, cells binary"
+# Packed texts: their ``sizes``, and their words as ``codes``, which are places in ``tokens``.
+_PIECE = "load long, tokens array<string>, sizes binary, codes binary"
 
 Rows = pa.Table | pa.RecordBatch
 Value = Callable[[Rows], np.ndarray]
 
 
-def _cells(words: Rows) -> np.ndarray:
+class _Blocks(NamedTuple):
+    """The ``pieces`` by ``slot``, which numbers the lanes of all blocks, and the ``routes`` from words to blocks."""
+
+    pieces: DataFrame
+    routes: DataFrame
+    lanes: int
+    partitions: int
+
+
+def _cells(words: Rows, kind: type = np.float64) -> np.ndarray:
     """Cells are packed 32-bit floats, which Spark moves many times faster than arrays."""
-    return np.frombuffer(b"".join(words["cells"].to_pylist()), np.float32).reshape(len(words), -1).astype(np.float64)
+    return np.frombuffer(b"".join(words["cells"].to_pylist()), np.float32).reshape(len(words), -1).astype(kind)
 
 
 def _with_cells(words: Rows, cells: np.ndarray) -> Rows:
@@ -62,28 +81,37 @@ def _with_cells(words: Rows, cells: np.ndarray) -> Rows:
     return words.select(["token", "scale", "mean", "blocks"]).append_column("cells", packed)
 
 
-def _add_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the cells of rows that are sorted by word. A batch's last word is carried over into the next."""
+def _add_by_word(batches: Iterator[pa.RecordBatch], lanes: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Sum the cells of rows that are sorted by word and lane, and set each word's lanes side by side.
+
+    A batch's last word is carried over into the next.
+    """
+
+    def added(rows: pa.RecordBatch) -> pa.RecordBatch:
+        runs = rows["token"].dictionary_encode().indices.to_numpy() * lanes + rows["lane"].to_numpy()
+        firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+        words = rows.take(firsts[::lanes])
+        return _with_cells(words, _run_sums(_cells(rows), firsts).reshape(len(words), -1)[:, :width])
+
     carried = []
     for batch in batches:
         rows = pa.concat_batches([*carried, batch])
-        firsts = np.flatnonzero(np.diff(rows["token"].dictionary_encode().indices, prepend=-1))
-        sums = _with_cells(rows.take(firsts), _run_sums(_cells(rows), firsts)).cast(batch.schema)
-        carried = [sums[-1:]]
-        yield sums[:-1]
-    yield from carried
+        last = pc.index(rows["token"], rows["token"][-1]).as_py()
+        carried = [rows[last:]]
+        if last:
+            yield added(rows[:last])
+    yield from map(added, carried)
 
 
-def _run_sums(values: np.ndarray, firsts: np.ndarray, picks: np.ndarray | None = None) -> np.ndarray:
-    """The sums of the runs of rows, or of ``picks`` among them, that start at ``firsts``.
+def _run_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sums of the runs of rows that start at ``firsts``.
 
     Runs of one length are summed together, which is several times faster than ``np.add.reduceat`` on short ones.
     """
-    picks = np.arange(len(values)) if picks is None else picks
-    lengths, sums = np.diff(firsts, append=len(picks)), np.empty((len(firsts), values.shape[1]), values.dtype)
+    lengths, sums = np.diff(firsts, append=len(values)), np.empty((len(firsts), values.shape[1]), values.dtype)
     for length in np.unique(lengths):
         runs = np.flatnonzero(lengths == length)
-        sums[runs] = values[picks[firsts[runs] + np.arange(length)[:, None]]].sum(axis=0)
+        sums[runs] = values[firsts[runs] + np.arange(length)[:, None]].sum(axis=0)
     return sums
 
 
@@ -122,26 +150,100 @@ def _widened(basis: DataFrame, mix: np.ndarray, width: int, size: int) -> DataFr
     return staged(_mapped(basis, cells))
 
 
-def _multiply(texts: DataFrame, routes: DataFrame, basis: DataFrame, mix: np.ndarray, shift: float) -> DataFrame:
-    """The similarities of the words in ``texts``, less ``shift`` on the diagonal, times the basis, times ``mix``."""
+def _compressed(numbers: pa.Array) -> bytes:
+    return pa.compress(numbers.to_numpy().astype(np.int32).tobytes(), "zstd", asbytes=True)
+
 
-    def products(block: pa.Table, words: pa.Table) -> pa.Table:
+def _numbers(compressed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(compressed.as_buffer(), "zstd").read(), np.int32).astype(np.intp)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], piece_size: int) -> Iterator[pa.RecordBatch]:
+    """Pack whole texts into pieces of about ``piece_size`` occurrences."""
+
+    def piece(parts: list[pa.ListArray]) -> pa.RecordBatch:
+        texts = pa.concat_arrays(parts)
+        coded = texts.flatten().dictionary_encode()
+        return pa.record_batch(
+            {
+                "load": [max(len(coded), _USES_PER_WORD * len(coded.dictionary))],
+                "tokens": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
+                "sizes": [_compressed(texts.value_lengths())],
+                "codes": [_compressed(coded.indices)],
+            }
+        )
+
+    held, room = [], piece_size
+    for batch in batches:
+        texts = batch["words"]
+        while len(texts):
+            ends = np.cumsum(texts.value_lengths())
+            taken = min(int(np.searchsorted(ends, room)) + 1, len(texts))
+            held, texts, room = [*held, texts[:taken]], texts[taken:], room - ends[taken - 1]
+            if room <= 0:
+                yield piece(held)
+                held, room = [], piece_size
+    if held:
+        yield piece(held)
+
+
+@contextmanager
+def _in_blocks(word_sets: DataFrame) -> Iterator[_Blocks]:
+    """Pack the texts and keep them dealt out to their lanes. A lost partition is read again from the staged pieces."""
+    piece_size = math.ceil(WORDS_PER_BLOCK / _PIECES_PER_BLOCK)
+    packed = word_sets.select("words").mapInArrow(partial(_pack, piece_size=piece_size), _PIECE)
+    pieces = staged(packed.withColumn("piece_no", F.monotonically_increasing_id()))
+    loads = sums_before(pieces.select("piece_no", "load"), [], "piece_no", {"before": F.col("load")}, piece_size)
+    places = staged(loads.selectExpr("piece_no", "load", f"int(before div {WORDS_PER_BLOCK}) as block"))
+    blocks, load = places.selectExpr("max(block) + 1", "sum(load)").first()
+    lanes = min(_MAX_LANES, math.ceil(load / piece_size))
+    partitions = min(blocks * lanes, int(word_sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    placed = pieces.join(places, "piece_no")
+    routes = staged(placed.selectExpr("block", "explode(tokens) as token").distinct())
+    slots = f"explode(sequence(block * {lanes}, (block + 1) * {lanes} - 1)) as slot"
+    copies = placed.selectExpr(slots, "tokens", "sizes", "codes")
+    kept = copies.repartitionById(partitions, "slot").sortWithinPartitions("slot").persist()
+    try:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        kept.count()
+        yield _Blocks(kept, routes, lanes, partitions)
+    finally:
+        kept.unpersist()
+
+
+def _multiply(blocks: _Blocks, basis: DataFrame, mix: np.ndarray, shift: float) -> DataFrame:
+    """The similarities of the words in ``blocks``, less ``shift`` on the diagonal, times the basis, times ``mix``."""
+    lanes, width = blocks.lanes, mix.shape[1]
+
+    def products(pieces: pa.Table, words: pa.Table) -> pa.Table:
         """Every word of a text gains the mean of that text's rows."""
-        rows = pc.index_in(pc.list_flatten(block["words"]), value_set=words["token"].combine_chunks()).to_numpy()
-        sizes, order = pc.list_value_length(block["words"]).to_numpy(), np.argsort(rows)
-        text_of = np.repeat(np.arange(len(sizes)), sizes)[order]
-        firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        scale, blocks = (words[name].to_numpy()[:, None] for name in ("scale", "blocks"))
-        cells = _cells(words) @ mix
-        for axes in np.hsplit(cells, range(_FIRST_WIDTH, mix.shape[1], _FIRST_WIDTH)):
-            sums = _run_sums((scale * axes).astype(np.float32), np.cumsum(sizes) - sizes, rows)
-            gains = _run_sums(sums / sizes[:, None].astype(np.float32), firsts, text_of)
-            axes[:] = scale * gains - shift * axes / blocks
-        return _with_cells(words, cells)
-
-    own_texts, own_words = (deal_out(side, "block").groupBy("block") for side in (texts, basis.join(routes, "token")))
-    parts = own_texts.cogroup(own_words).applyInArrow(products, _BASIS)
-    return staged(deal_out(parts, "token").sortWithinPartitions("token").mapInArrow(_add_by_word, _BASIS))
+        found = pc.index_in(pc.list_flatten(pieces["tokens"]), value_set=words["token"].combine_chunks()).to_numpy()
+        own_rows = np.split(found, np.cumsum(pc.list_value_length(pieces["tokens"]).to_numpy())[:-1])
+        scale, cells = words["scale"].to_numpy(), _cells(words, np.float32)
+        total = cells * (-shift / words["blocks"].to_numpy()[:, None]).astype(np.float32)
+        for rows, sizes, codes in zip(own_rows, map(_numbers, pieces["sizes"]), map(_numbers, pieces["codes"])):
+            firsts, text_of = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+            axes = np.multiply(cells[rows].T, scale[rows], order="C")
+            for axis in axes:
+                axis[:] = np.bincount(codes, (np.add.reduceat(axis[codes], firsts) / sizes)[text_of])
+            total[rows] += (axes * scale[rows]).T
+        return _with_cells(words, total).append_column("lane", words["lane"])
+
+    padded = np.pad(mix, [(0, 0), (0, -width % lanes)])
+    lane_bytes = 4 * padded.shape[1] // lanes
+    own_words = (
+        _mapped(basis, lambda words: _cells(words) @ padded)
+        .join(blocks.routes, "token")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .withColumn("cells", F.expr(f"substring(cells, lane * {lane_bytes} + 1, {lane_bytes})"))
+        .selectExpr(f"block * {lanes} + lane as slot", "* except (block)")
+        .repartitionById(blocks.partitions, "slot")
+    )
+    slots = blocks.pieces.groupBy("slot").cogroup(own_words.groupBy("slot"))
+    parts = slots.applyInArrow(products, f"{_BASIS}, lane int")
+    by_word = deal_out(parts, "token").sortWithinPartitions("token", "lane")
+    return staged(by_word.mapInArrow(partial(_add_by_word, lanes=lanes, width=width), _BASIS))
 
 
 def _strong_axes(
@@ -219,21 +321,17 @@ def _chance_strength(words: DataFrame, texts: int) -> float:
 
 def _loadings(word_sets: DataFrame) -> DataFrame:
     """For each subject, strongest first, its words with their relative ``loading`` and their ``weight``."""
-    count, occurrences = word_sets.selectExpr("count(*)", "sum(size(words))").first()
+    count = word_sets.count()
     nothing = empty_table(word_sets.sparkSession, "label_pos int, token string, weight long, loading double")
     if not count:
         return nothing
-    block = F.pmod(F.xxhash64("words"), F.lit(math.ceil(occurrences / WORDS_PER_BLOCK)))
-    texts = word_sets.select(block.alias("block"), "words")
-    shares = spread(texts).selectExpr("block", "explode(words) as token", "1 / size(words) as mass")
-    routes = staged(shares.groupBy("block", "token").agg(F.sum("mass").alias("mass"), F.expr("sum(sqrt(mass)) as sum")))
+    shares = spread(word_sets).selectExpr("explode(words) as token", "1 / size(words) as mass")
     scale = f"pow(sum(mass) + {MASS_OFFSET}d, -0.5d)"
-    figures = (f"{scale} as scale", f"{scale} * sum(sum) as mean", "count(*) as blocks")
-    words = staged(routes.groupBy("token").agg(*map(F.expr, figures)))
-
-    size, blank = words.count(), words.withColumn("cells", F.lit(b""))
-    multiply = partial(_multiply, texts, routes.select("block", "token"))
-    strengths, basis, mix = _strong_axes(multiply, blank, size, _chance_strength(words, count))
+    figures = shares.groupBy("token").agg(F.expr(f"{scale} as scale"), F.expr(f"{scale} * sum(sqrt(mass)) as mean"))
+    with _in_blocks(word_sets) as blocks:
+        words = staged(figures.join(blocks.routes.groupBy("token").agg(F.count("*").alias("blocks")), "token"))
+        size, blank = words.count(), words.withColumn("cells", F.lit(b""))
+        strengths, basis, mix = _strong_axes(partial(_multiply, blocks), blank, size, _chance_strength(words, count))
     if not len(strengths):
         return nothing
     axes = staged(_mapped(basis, lambda rows: _cells(rows) @ mix))
