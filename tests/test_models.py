@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import sys
 from collections import Counter
 from dataclasses import replace
@@ -15,15 +16,16 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.builders import rows_of
+from tests.builders import chain, rows_of, thread
+from tests.traffic import shuffled_bytes
 from threadmill.limits import small_rows
 from threadmill.models import pretrained, weights
 from threadmill.models.batch import BatchModel, entailment_model, in_batches, predict_in_batches
 from threadmill.models.labeller import Labeller
 from threadmill.models.language import LanguageDetector
 from threadmill.models.mllib import FittedModel
-from threadmill.operators import scoring
-from threadmill.operators.collection import thread_languages
+from threadmill.operators import scaling, scoring
+from threadmill.operators.collection import tagged_pages, thread_languages
 from threadmill.schemas import LABEL_TASKS
 from threadmill.sources.dataset import Dataset
 
@@ -44,6 +46,39 @@ def test_models_too_large_to_inline_are_joined_with_the_same_result(data):
     assert rows_of(replace(inline, models=joined).logits(texts)) == rows_of(inline.logits(texts))
 
 
+def test_models_too_large_for_a_task_are_cut_into_parts_with_the_same_result(data, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 50)
+    tables = data.table("model_classes"), data.table("model_weights")
+    cut = weights.load_weight_models(*tables, ["language", *LABEL_TASKS], max_inline_rows=3)
+    assert all(model.parts > 1 for model in cut.values())
+
+    pages, detector = data.table("thread_pages"), LanguageDetector(cut.pop("language"))
+    assert rows_of(thread_languages(pages, detector)) == rows_of(thread_languages(pages, data.detector()))
+    texts, inline = data.table("stored_comments").select("record_no", "comment"), data.labeller()
+    assert rows_of(replace(inline, models=cut).logits(texts)) == rows_of(inline.logits(texts))
+
+
+@pytest.mark.parametrize("task_bytes, bytes_per_token", [(1000, 0), (60, 3)])
+def test_a_large_detector_shuffles_no_row_per_token(make, monkeypatch, task_bytes, bytes_per_token):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", task_bytes)
+    rng, words = random.Random(1), ["de", "en", "es", "fr", "xx"]
+    texts = [[" ".join(rng.choices(words, k=200)) for _ in range(50)] + ["", "xx"] for _ in range(20)]
+    pages = make.table("thread_pages", chain("v", *([thread(text) for text in page] for page in texts), []))
+    model = weights.load_weight_models(*make.plain_models(), ["language"], max_inline_rows=3)["language"]
+    tagged = tagged_pages(pages, LanguageDetector(model))
+    rows, moved = shuffled_bytes(lambda: rows_of(tagged, "page_no", "threads"))
+    assert rows == rows_of(tagged_pages(pages, make.rule().detector), "page_no", "threads")
+    assert moved <= bytes_per_token * 200_000
+
+
+def test_a_model_without_weights_knows_no_text(make):
+    classes, weight_table = make.plain_models()
+    others = weight_table.where("task != 'language'")
+    model = weights.load_weight_models(classes, others, ["language", *LABEL_TASKS], max_inline_rows=3)["language"]
+    tagged = LanguageDetector(model).tag(make.comments(("a", "en"), ("b", None)))
+    assert rows_of(tagged, "lang", "score") == [("unknown", None)] * 2
+
+
 def test_a_task_without_classes_gives_no_label(make):
     classes, weight_table = make.plain_models()
     tables = classes.where("task = 'sentiment'"), weight_table

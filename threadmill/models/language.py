@@ -44,6 +44,10 @@ class LanguageDetector:
         """Add ``lang`` and ``score`` to each of the ``threads`` of parsed pages."""
         if self.model.inline is not None:
             return with_costly_column(pages, "threads", self._tagged_threads)
+        if self.model.parts == 1:
+            scores = self.model.scores_of_each(F.transform("threads", lambda thread: self.features(thread.comment)))
+            tagged = F.zip_with("threads", "_scores", self._with_verdict)
+            return with_costly_column(pages.withColumn("_scores", scores), "threads", tagged).drop("_scores")
         page = [name for name in pages.columns if name != "threads"]
         tagged = self.tag(pages.select(*page, F.inline_outer("threads")))
         thread = F.struct(*(name for name in tagged.columns if name not in page))

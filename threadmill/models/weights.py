@@ -6,9 +6,10 @@ numbers add up to the same score in any order, so ties and labels never depend o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 import regex
 from pyspark.sql import Column, DataFrame, Row
@@ -19,6 +20,7 @@ from threadmill.functions.constants import constant_array, constant_lookup
 from threadmill.functions.text import TOKEN_PATTERN
 from threadmill.limits import rows_if_small
 from threadmill.models.classes import Classes, load_classes
+from threadmill.models.weight_sums import broadcast_sums, count_parts, joined_sums
 from threadmill.operators.scaling import join_lookup
 from threadmill.schemas import CLASSIFIER_TASKS
 from threadmill.session import together
@@ -29,7 +31,7 @@ HUNDREDTHS = 100
 TEXT_BUDGET = 512
 PAIR_BUDGET = 128
 
-# Weights travel inside the plan up to these sizes. Larger models are joined instead.
+# Weights travel inside the plan up to these sizes. Larger models are broadcast, or joined if no task can hold them.
 MAX_INLINE_ROWS = 200_000
 MAX_INLINE_CELLS = 200_000
 
@@ -56,14 +58,29 @@ class WeightModel:
         """The same model reading whole texts."""
         return replace(self, budgets=())
 
+    @cached_property
+    def parts(self) -> int:
+        """The number of tasks that it takes to hold the weights. A model of one part needs no shuffle."""
+        return 1 if self.inline is not None else count_parts(_by_token([self]))
+
+    @cached_property
+    def _broadcast_scores(self) -> Callable[[Column], Column]:
+        return broadcast_sums(_by_token([self]), self.classes.biases, _column_budgets([self]))
+
     def scores(self, tokens: Column) -> Column:
         """One score per class, or null if no token has a weight. Only for inline models."""
         return self._total(F.transform(tokens, constant_lookup(self.inline, "array<bigint>")))
 
+    def scores_of_each(self, texts: Column) -> Column:
+        """:meth:`scores` for each array of tokens in the array ``texts``. Only for models of one part."""
+        return self._broadcast_scores(F.transform(texts, self._within_budget) if self.budgets else texts)
+
     def add_scores(self, texts: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Add :meth:`scores` as the column ``output``, for a model of any size."""
         if self.inline is not None:
             return texts.withColumn(output, self.scores(tokens))
+        if self.parts == 1:
+            return texts.withColumn(output, F.explode(self.scores_of_each(F.array(tokens))))
         return _add_joined_scores(texts, tokens, {output: self})
 
     def add_logits(self, texts: DataFrame, output: str) -> DataFrame:
@@ -100,31 +117,50 @@ class WeightModel:
         masked = F.zip_with(vector, budgets, lambda weight, budget: weight * (place < budget).cast("int"))
         return F.when(place < min(self.budgets), vector).otherwise(masked)
 
-    def summed_scores(self, own: str) -> Column:
-        """The scores as an aggregate of the rows (``place``, ``label_pos``, ``weight``) that are ``own``."""
-        scores = []
-        for index, (position, bias) in enumerate(zip(self.classes.positions, self.classes.biases)):
-            counted = f"{own} and place < {self.budgets[index]}" if self.budgets else own
-            scores.append(F.expr(f"{bias} + sum(if({counted} and label_pos = {position}, weight, 0))"))
-        return F.array(*scores)
+
+def _by_token(models: Sequence[WeightModel]) -> DataFrame:
+    """Each token's ``weights`` and their ``columns``, which number the classes of all ``models`` in a row."""
+    tables, first = [], 0
+    for model in models:
+        place = F.array_position(constant_array(model.classes.positions, "int"), F.col("label_pos"))
+        tables.append(model.table.select("token", (first + place - 1).cast("int").alias("column"), "weight"))
+        first += len(model.labels)
+    return (
+        reduce(DataFrame.union, tables)
+        .where("token is not null")
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("column", F.zeroifnull("weight").alias("weight"))).alias("entries"))
+        .selectExpr("token", "entries.column as columns", "entries.weight as weights")
+    )
+
+
+def _column_budgets(models: Sequence[WeightModel]) -> list[int]:
+    return [budget for model in models for budget in model.budgets or [sys.maxsize] * len(model.labels)]
 
 
 def _add_joined_scores(texts: DataFrame, tokens: Column, models: Mapping[str, WeightModel]) -> DataFrame:
-    """Join the weights of all ``models`` at once to the tokens of the distinct texts, known by a digest."""
-    if all(model.budgets for model in models.values()):
-        tokens = F.slice(tokens, 1, max(max(model.budgets) for model in models.values()))
+    """Join the weights of all ``models`` at once to the tokens of the texts, which are known by a digest."""
+    listed = list(models.values())
+    if all(model.budgets for model in listed):
+        tokens = F.slice(tokens, 1, max(max(model.budgets) for model in listed))
     keyed = texts.withColumn("_text", F.unhex(F.sha2(F.to_json(tokens), 256)))
-    distinct = keyed.select("_text", tokens.alias("_tokens")).distinct()
-    occurrences = distinct.selectExpr("_text", "posexplode(_tokens) as (place, token)")
-    tables = (model.table.withColumn("model_no", F.lit(n)) for n, model in enumerate(models.values()))
-    sums = (model.summed_scores(f"model_no = {n}") for n, model in enumerate(models.values()))
-    scored = join_lookup(occurrences, reduce(DataFrame.union, tables), ["token"]).groupBy("_text").agg(*sums)
-    return join_lookup(keyed, scored.toDF("_text", *models), ["_text"], "left").drop("_text")
+    asked = keyed.select("_text", tokens).toDF("key", "tokens")
+    sums = joined_sums(asked, _by_token(listed), _column_budgets(listed), sum(model.parts for model in listed))
+    scores, first = [], 1
+    for model in listed:
+        own, biases = F.slice("sums", first, len(model.labels)), constant_array(model.classes.biases, "bigint")
+        scores.append(F.zip_with(own, biases, lambda a, b: a + b))
+        first += len(model.labels)
+    return join_lookup(keyed, sums.select("key", *scores).toDF("_text", *models), ["_text"], "left").drop("_text")
 
 
 def add_joined_logits(texts: DataFrame, models: Mapping[str, WeightModel]) -> DataFrame:
-    """Add the logits of models of any size under their keys, with one join for all of them."""
-    scored = _add_joined_scores(texts, F.col("tokens"), models)
+    """Add the logits of models of any size under their keys, with one join for all that need it."""
+    large = {name: model for name, model in models.items() if model.parts > 1}
+    scored = _add_joined_scores(texts, F.col("tokens"), large) if large else texts
+    for name, model in models.items():
+        if name not in large:
+            scored = model.add_scores(scored, F.col("tokens"), name)
     return scored.withColumns({name: model.logits_of_scores(F.col(name)) for name, model in models.items()})
 
 
