@@ -113,6 +113,22 @@ def test_the_scan_runs_no_python(scanned):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
 
 
+def test_words_are_staged_only_for_texts_that_may_match(spark):
+    texts = ["All rights reserved", "reserved all my rights", "all of the rights", "other words", "", None]
+    scanned = scan_licenses(documents(spark, texts))
+    kept = spark.read.parquet(*scanned.inputFiles()).where("words is not null")
+    assert sorted(by_id(kept)) == [0, 1]
+    counts = [(row.n_words, len(row.matches)) for row in sorted(scanned.collect())]
+    assert counts == [(3, 1), (4, 0), (4, 0), (2, 0), (0, 0), (0, 0)]
+
+
+def test_texts_that_cannot_match_still_give_one_row_each(spark):
+    rows = [(None, None), (None, ""), (1, None), (1, "the rights"), (1, "no notice"), (2, "no notice")]
+    scanned = scan_licenses(frame(spark, rows * 2, "doc_id long, text string"))
+    expected = [(doc_id, len(words_of(text, ALPHANUMERIC)), 0) for doc_id, text in rows]
+    assert Counter((row.doc_id, row.n_words, len(row.matches)) for row in scanned.collect()) == Counter(expected)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "cc by", "x", 9), (1, "cc by", "y", 9), (1, "other", "x", 9), (None, "a cc by", None, None)]
     scanned = scan_licenses(frame(spark, rows, "doc_id long, text string, words string, start int"))

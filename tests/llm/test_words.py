@@ -32,6 +32,12 @@ def test_column_expressions_find_the_same_words(spark):
     assert [row[1:] for row in sorted(found.collect())] == expected
 
 
+@pytest.mark.parametrize("pattern", [BETWEEN_SPACES, ALPHANUMERIC, "[a-c]+"])
+def test_every_character_parts_words_as_the_pattern_says(spark, pattern):
+    text = "A".join(map(chr, [*range(0x200), 0x212A, 0x1F600]))
+    assert documents(spark, [text]).select(lower_words(F.col("text"), pattern)).first()[0] == words_of(text, pattern)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 9)), st.integers(1, 12))
 def test_lists_that_lie_end_to_end(lengths, capacity):

license_report: spend less CPU on each word of the licence scan

Symptom: The licence scan took 448 CPU seconds a GB, though most texts name no licence.
Evidence: On 0.10 GB, splitting and staging every word took 29 JVM seconds, and the two passes that read all words back took 11 more.
Fix: Split with a character class that Java looks up in one step, and stage word positions only for texts that hold all key words of some notice. Word counts and rarity still cover every text.
Effect: at 0.6 GB of input CPU 690 -> 398 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.61 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4352 -> 1383 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.14 GB, longest task 90 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 392 -> 327 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.binding import let
+from threadmill.functions.constants import constant_array
 from threadmill.llm.license_templates import TEMPLATES, Template
 from threadmill.llm.words import ALPHANUMERIC, lower_words
 from threadmill.sources.folders import staged
@@ -34,16 +35,31 @@ def _words(text: str) -> list[str]:
     return re.findall(ALPHANUMERIC, text.encode().lower().decode())
 
 
-def _licence_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each text's ``words``, with an empty one for any that no template has. Staged, so texts are split only once."""
+def _may_match(known: Column, templates: Sequence[Template]) -> Column:
+    """Whether the ``known`` words of a text include all words of some template's key phrases."""
+    mandatory = [_words(" ".join(template.key_phrases or [template.notice])) for template in templates]
+    return F.exists(
+        constant_array(mandatory, "array<string>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains(known, word)),
+    )
+
+
+def _licence_words(docs: DataFrame, vocabulary: list[str], templates: Sequence[Template]) -> DataFrame:
+    """Each text's ``n_words`` and which words of the templates are ``known`` in it. Staged, so texts are split once.
+
+    Only a text that may match keeps its ``words`` in order, with an empty one for any that no template has.
+    """
     text = F.col("text").cast("string")
-    words = F.transform(lower_words(text, ALPHANUMERIC), lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
-    return staged(docs.select("doc_id", F.xxhash64(text).alias("version"), words.alias("words")))
+    split = docs.select("doc_id", F.xxhash64(text).alias("version"), lower_words(text, ALPHANUMERIC).alias("words"))
+    known = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
+    counted = split.withColumns({"n_words": F.size("words"), "known": known})
+    words = F.transform("words", lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+    return staged(counted.withColumn("words", F.when(_may_match(F.col("known"), templates), words)))
 
 
 def _rarity(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The smoothed inverse document frequency of each word. The empty word counts the documents."""
-    counts = dict(texts.select(F.explode(F.array_union("words", F.lit([""])))).groupBy("col").count().collect())
+    counts = dict(texts.select(F.explode(F.array_union("known", F.lit([""])))).groupBy("col").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
@@ -81,7 +97,7 @@ def _anchor_hits(texts: DataFrame, anchors: list[str], reach: int) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
     places = F.array_compact(F.transform(words, lambda word, place: F.when((word != "") & word.isin(anchors), place)))
-    hits = texts.select("doc_id", "version", F.size(words).alias("n_words"), F.transform(places, hit).alias("hits"))
+    hits = texts.select("doc_id", "version", "n_words", F.transform(places, hit).alias("hits"))
     return hits.select("doc_id", "version", "n_words", F.inline_outer("hits"))
 
 
@@ -131,7 +147,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     if not 0 < sum(map(len, notices)) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"expected templates of 1 to {MAX_TEMPLATE_WORDS} words in all")
     vocabulary = sorted({word for notice in notices for word in notice})
-    texts = _licence_words(docs, vocabulary)
+    texts = _licence_words(docs, vocabulary, templates)
     rarity = _rarity(texts, vocabulary)
     postings = [row for number, template in enumerate(templates) for row in _postings(number, template, rarity)]
     listed = F.from_json(F.lit(json.dumps(postings)), f"array<struct<{_POSTINGS}>>")

@@ -21,6 +21,12 @@ _IS_WORD_BYTE = {
     for pattern in (BETWEEN_SPACES, ALPHANUMERIC)
 }
 
+# The same patterns with every separator listed. Java tries ranges in turn, but finds listed characters in one step.
+_WITHOUT_RANGES = {
+    pattern: "[^" + "".join(rf"\x{byte:02X}" for byte in range(128) if not is_word_byte[byte]) + "]+"
+    for pattern, is_word_byte in _IS_WORD_BYTE.items()
+}
+
 
 def lower_words(text: Column, pattern: str) -> Column:
     """The array of a text's words, with A to Z in lower case. Null has no words."""
@@ -28,7 +34,7 @@ def lower_words(text: Column, pattern: str) -> Column:
     # ``lower`` is many times faster, but would also change letters beyond ASCII.
     is_ascii = (F.octet_length(whole) == F.length(whole)) & F.is_valid_utf8(whole)
     lowered = F.when(is_ascii, F.lower(whole)).otherwise(F.translate(whole, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
+    return F.regexp_extract_all(lowered, F.lit(_WITHOUT_RANGES.get(pattern, pattern)), 0)
 
 
 def word_count(text: Column) -> Column:
