@@ -159,3 +159,33 @@ def test_the_corpus_is_restored_from_the_current_exports(spark, make, tmp_path):
     ]
     assert set(corpus.rows.toArrow()["published_at"].to_pylist()) == {at(0.5)}
     assert rows_of(Table(spark, str(tmp_path / "out" / "unmatched_results")).read(), "theme") == ["d", "e"]
+
+
+def restored_from(spark, make, folder: Path, comments: list, results: list) -> tuple[list, list]:
+    """Each restored text with its number of matches, and the texts of the results that are set aside."""
+    files = [
+        {"file_id": number, "kind": kind, "path": kind, "content": json.dumps([{"comment": text} for text in texts])}
+        for number, (kind, texts) in enumerate({"comments": comments, "results": results}.items())
+    ]
+    corpus = restore.restore_corpus(make.table("json_files", files), EmojiNames({"😂": "joy"}), str(folder))
+    aside = Table(spark, str(folder / "unmatched_results")).read()
+    return rows_of(corpus.rows, "comment", "matches"), rows_of(aside, "comment")
+
+
+def test_each_restored_table_names_and_hashes_a_text_once(spark, make, tmp_path, monkeypatch):
+    plans, save = [], restore.save
+
+    def save_and_keep_plan(rows, root):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return save(rows, root)
+
+    monkeypatch.setattr(restore, "save", save_and_keep_plan)
+    corpus, aside = restored_from(spark, make, tmp_path, ["😂", "😂", ":joy:", "a"], [":joy:", ":joy:", "b", "b"])
+    assert (corpus, aside) == ([(":joy:", 2), ("a", 0), ("😂", 2), ("😂", 2)], ["b", "b"])
+    assert [(plan.count("regexp_extract_all("), plan.count("sha2(")) for plan in plans] == [(1, 2), (1, 2)]
+
+
+@pytest.mark.parametrize("comments", [[], [None, None]])
+def test_all_results_are_set_aside_if_no_comment_has_a_text(spark, make, tmp_path, comments):
+    corpus, aside = restored_from(spark, make, tmp_path, comments, [None, None, ""])
+    assert (corpus, aside) == ([(None, 0)] * len(comments), [None, None, ""])

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.emoji import EmojiNames
@@ -15,6 +15,11 @@ from threadmill.sources.tables import Saved, save
 log = logging.getLogger(__name__)
 
 
+def _keyed(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``text_key``, a digest of ``text``. Filter on other columns: a filter on this one computes it again."""
+    return rows.withColumn("text_key", F.unhex(F.sha2(text, 256)))
+
+
 def restore_corpus(files: DataFrame, emoji: EmojiNames, output: str) -> Saved:
     """Import comment and result files, and give each comment the labels of the results for its text.
 
@@ -29,16 +34,15 @@ def restore_corpus(files: DataFrame, emoji: EmojiNames, output: str) -> Saved:
         lambda: import_comment_files(files, output).rows,
         lambda: import_result_files(files, None, output).rows,
     )
-    comments = spread(comments).withColumn("text_key", F.unhex(F.sha2(emoji.replace(F.col("comment")), 256)))
-    results = results.withColumn("text_key", F.unhex(F.sha2("comment", 256)))
+    named = emoji.replace(F.col("comment"))
+    comments, results = _keyed(spread(comments), named), _keyed(results, F.col("comment"))
 
-    labels = commonest_labels(results.dropna(subset="text_key"), "text_key").withColumnRenamed("n", "matches")
+    labels = commonest_labels(results.dropna(subset="comment"), "text_key").withColumnRenamed("n", "matches")
     restored = join_lookup(comments, labels, ["text_key"], "left").fillna(0, ["matches"])
-    unmatched = join_lookup(results, comments.select("text_key").dropna().distinct(), ["text_key"], "left_anti")
-    corpus, aside = together(
-        spark,
-        lambda: save(restored.drop("file_id", "pos", "text_key"), f"{output}/corpus"),
-        lambda: save(unmatched.drop("text_key"), f"{output}/unmatched_results"),
-    )
+    corpus = save(restored.drop("file_id", "pos", "text_key"), f"{output}/corpus")
+
+    matched = _keyed(corpus.rows.where("matches > 0"), named).select("text_key").distinct()
+    unmatched = join_lookup(results, matched, ["text_key"], "left_anti")
+    aside = save(unmatched.drop("text_key"), f"{output}/unmatched_results")
     log.info("Restored %d comments; %d results match none of them", corpus.count, aside.count)
     return corpus
