@@ -132,6 +132,29 @@ def test_a_second_collection_writes_only_its_own_comments(spark, make, tmp_path)
     assert (len(set(numbers)), "".join(videos[5:])) == (10, "vvwvv")
 
 
+def test_the_first_copy_reads_the_comment_store_once(spark, make, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    stored = make.comments(*[("old", "x")] * 5)
+    copy = collect.working_store(spark, stored.mapInArrow(counted, stored.schema), str(tmp_path))
+    assert (copy.note["rows"], rows_read.value) == (5, 5)
+
+
+@pytest.mark.parametrize("count, extra", [(0, {}), (2, {}), (2, {"origin": "new"})])
+def test_a_store_with_odd_rows_is_known_again_after_its_first_copy(spark, make, tmp_path, count, extra):
+    records = [{"record_no": 1, "comment_id": None, "comment": None}, {"record_no": 7, "comment": ""}] * count
+    stored = make.table("stored_comments", records).withColumns({name: F.lit(value) for name, value in extra.items()})
+    first, second = (collect.working_store(spark, stored, str(tmp_path)) for _ in range(2))
+    assert tuple(first.note["source"]) == tuple(second.note["source"])
+    assert len(second.table.writes()) == 1
+    assert write_sizes(spark, tmp_path / "comments") == [len(records)]
+
+
 def test_relabelling_asks_each_model_only_once_for_what_it_must(make, labeller, tmp_path):
     asked, stopping = tmp_path / "asked", tmp_path / "stopping"
 

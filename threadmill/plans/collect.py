@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 # The comment store with the origin of each row: the earlier store's record, or a line of the id list.
 WORKING_STORE = f"origin string, source_no bigint, pos bigint, {TABLES['stored_comments']}"
+_STORED_COLUMNS = ("record_no", *COMMENT_COLUMNS, "collected_at")
 
 
 class Collected(NamedTuple):
@@ -52,7 +53,7 @@ class Account(NamedTuple):
 
 def _earlier_records(stored: DataFrame) -> DataFrame:
     origin = ("'stored' as origin", "record_no as source_no", "0L as pos")
-    return stored.selectExpr(*origin, "record_no", *COMMENT_COLUMNS, "collected_at")
+    return stored.selectExpr(*origin, *_STORED_COLUMNS)
 
 
 def _new_records(ids: DataFrame, read: DataFrame, cap: int, last_record: int) -> DataFrame:
@@ -66,7 +67,7 @@ def _new_records(ids: DataFrame, read: DataFrame, cap: int, last_record: int) ->
 def working_store(spark: SparkSession, stored: Store, output: str) -> WorkingCopy:
     """The table ``comments`` under ``output``, brought up to date with the store ``stored``."""
     table = Table(spark, f"{output}/comments", WORKING_STORE)
-    store = WorkingCopy(table, "record_no", _earlier_records, ("record_no", *COMMENT_COLUMNS))
+    store = WorkingCopy(table, "record_no", _earlier_records, ("record_no", *COMMENT_COLUMNS), verbatim=_STORED_COLUMNS)
     store.take_over(stored)
     return store
 

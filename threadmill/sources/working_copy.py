@@ -90,12 +90,20 @@ class WorkingCopy(Ledger):
 
     ``number`` names the store's row numbers, and ``adopt`` turns rows of the store into rows of the copy. Rows that
     agree in the columns ``same`` are one row, of which the store's version counts. A copy that has the column
-    ``number`` keeps it free of repeats, and :attr:`last_no` says where to go on.
+    ``number`` keeps it free of repeats, and :attr:`last_no` says where to go on. If ``adopt`` keeps every row,
+    ``verbatim`` may name the columns that it passes on unchanged.
     """
 
-    def __init__(self, table: Table, number: str, adopt: Callable[[DataFrame], DataFrame], same: Sequence[str]):
+    def __init__(
+        self,
+        table: Table,
+        number: str,
+        adopt: Callable[[DataFrame], DataFrame],
+        same: Sequence[str],
+        verbatim: Sequence[str] = (),
+    ):
         super().__init__(table)
-        self._numbered_by, self._adopt, self._same = number, adopt, same
+        self._numbered_by, self._adopt, self._same, self._verbatim = number, adopt, same, verbatim
 
     @property
     def last_no(self) -> int:
@@ -109,6 +117,8 @@ class WorkingCopy(Ledger):
         scan, which shuffles only a digest per task, shows whether its earlier rows are still the same. Then just
         the rows that it has gained are appended. Only a store that was rewritten, or that has gained rows which
         the copy already holds, is copied anew; what the job added stays, unless the store now has it.
+
+        The first copy of a store that has only ``verbatim`` columns takes the version as it is written, in one scan.
         """
         spark, known = self.table.spark, Version(*self.note["source"]) if "source" in self.note else None
         if known and isinstance(store, Table) and as_uri(spark, store.root) == as_uri(spark, self.table.root):
@@ -119,6 +129,10 @@ class WorkingCopy(Ledger):
 
         rows, number = rows_in(store), F.col(self._numbered_by)
         is_old, hashes = (number <= (known and known.last_no)).eqNullSafe(True), _row_hash(rows.columns)
+        if not known and set(rows.columns) <= set(self._verbatim):
+            self.replace(self._adopt(rows), source=F.struct(F.max(number), _digest(hashes), F.lit(files)))
+            return
+
         last_no, whole, old = rows.select(F.max(number), _digest(hashes), _digest(F.when(is_old, hashes))).first()
         version, gained = Version(last_no, whole, files), self._adopt(rows.where(~is_old))
         if known and whole == known.rows:
